@@ -141,6 +141,11 @@ class EffectModel:
         """Like `predict`, but take an unknown effect to be 0, so that every row gets an answer."""
         return self._with_predictions(self._with_effects(rows, "left").fillna(0.0, self._effects))
 
+    def baselines(self, pairs: DataFrame) -> DataFrame:
+        """The distinct pairs that the model can score, with its raw prediction as ``baseline``."""
+        scored = self.predict_seen(pairs.select("user_id", "movie_id").distinct())
+        return scored.selectExpr("user_id", "movie_id", "raw_prediction AS baseline")
+
     def residuals(self, ratings: DataFrame) -> DataFrame:
         """The ratings that the model can score, with what it leaves unexplained in ``residual``."""
         residual = F.col("rating") - F.col("raw_prediction")
@@ -204,7 +209,8 @@ class EffectModel:
         scored = lookup(scored, users, "user_id", how, max_rows=self.n_users, like=rows)
         if self.years is None:
             return scored
-        return join_years(scored, self.years.selectExpr("movie_year", "effect AS year_effect"))
+        years = self.years.withColumnsRenamed({"n": "year_n", "effect": "year_effect"})
+        return join_years(scored, years)
 
     def _with_predictions(self, rows: DataFrame) -> DataFrame:
         raw = sum(map(F.col, self._effects), number(self.summary.mu))
@@ -237,11 +243,18 @@ def fit_effects(
 
 def fit_after_movies(train: DataFrame, residuals: MovieResiduals, penalty: float) -> EffectModel:
     """Finish a fit whose per-movie sums over ``train`` are already known."""
-    summary, movies = residuals.summary, residuals.shrunk(penalty).drop("residual_sum")
-    rated = lookup(train, movies.select("movie_id", "effect"), "movie_id", max_rows=summary.n_movies)
-    effect = shrunk_mean(F.col("rating") - number(summary.mu) - F.col("effect"), penalty)
-    users = stage(rated.groupBy("user_id").agg(F.count("*").alias("n"), effect.alias("effect")))
-    model = EffectModel(summary, float(penalty), users.count(), movies, users)
+    movies = residuals.shrunk(penalty).drop("residual_sum")
+    model = fit_users(train, residuals.summary, movies, penalty)
     if "movie_year" not in movies.columns:
         return model
     return replace(model, years=stage(model.next_effect(model.residuals(train), ["movie_year"])))
+
+
+def fit_users(
+    train: DataFrame, summary: TrainingSummary, movies: DataFrame, penalty: float
+) -> EffectModel:
+    """Fit user effects on what the given movie effects leave."""
+    rated = lookup(train, movies.select("movie_id", "effect"), "movie_id", max_rows=summary.n_movies)
+    effect = shrunk_mean(F.col("rating") - number(summary.mu) - F.col("effect"), penalty)
+    users = stage(rated.groupBy("user_id").agg(F.count("*").alias("n"), effect.alias("effect")))
+    return EffectModel(summary, float(penalty), users.count(), movies, users)

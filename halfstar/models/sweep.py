@@ -37,11 +37,12 @@ class Sweep:
 
     Besides ``rating`` and ``mu`` they have ``movie_n`` and ``movie_sum``, then, as far as fitted,
     ``user_n``, ``user_sums``, ``year_n`` and ``year_sums``. The arrays line up with ``penalties``.
+    ``summary`` describes the training set, if all rows share one.
     """
 
-    summary: TrainingSummary
     penalties: Sequence[float]
     rows: DataFrame
+    summary: TrainingSummary | None = None
 
     def prediction(self, through: str, penalty: float | None = None) -> Column:
         """``mu`` plus the effects up to and including ``through``; an unknown effect counts as 0.
@@ -90,7 +91,7 @@ def sweep_movies(
         max_rows=residuals.summary.n_ratings,
         like=test,
     )
-    return Sweep(residuals.summary, penalties, rows)
+    return Sweep(penalties, rows, residuals.summary)
 
 
 def sweep_effects(
@@ -118,7 +119,7 @@ def sweep_effects(
     if catalogue is not None:
         with_users = with_group_totals(fitted, fitted, ["user_id"], totals, is_hot)
         rows = join_years(rows, with_users.groupBy("movie_year").agg(*_year_totals(penalties)))
-    return Sweep(residuals.summary, penalties, rows)
+    return Sweep(penalties, rows, residuals.summary)
 
 
 def separate_penalty_surface(sweep: Sweep, user_penalties: Sequence[float]) -> DataFrame:

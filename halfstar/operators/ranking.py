@@ -11,6 +11,12 @@ from halfstar.operators.joins import lookup
 from halfstar.sources.scratch import stage
 
 
+def first_rows(rows: DataFrame, order: Sequence[Column | str], k: int) -> DataFrame:
+    """The first ``k`` rows of the whole table, numbered from 1 in ``place``."""
+    place = F.row_number().over(Window.orderBy(*order))
+    return rows.orderBy(*order).limit(k).select(place.alias("place"), "*")
+
+
 def top_k(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 in ``place``.
 

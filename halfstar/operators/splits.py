@@ -93,7 +93,7 @@ def nested_split(
     if outer.name == inner.name:
         raise ValueError("The two draws need different names.")
     sets = _return_unseen(_split(_with_tickets(ratings, outer, inner), outer))
-    return sets, _split(sets.dev, inner)
+    return Holdout(*(rows.drop(inner.ticket_column) for rows in sets)), _split(sets.dev, inner)
 
 
 def flag_unseen(rows: DataFrame, train: DataFrame, max_train_rows: int | None = None) -> DataFrame:

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import Any, NamedTuple
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 
@@ -73,3 +76,17 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(len(actions)) as pool:
         futures = [pool.submit(in_job_group(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+def portable(function: Callable) -> Callable:
+    """Have ``function`` travel with its tasks, so that executors need no copy of the library.
+
+    It may use its own module's helpers, but none from elsewhere in the library.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
+    return function
+
+
+def map_batches(rows: DataFrame, function: Callable, schema: pa.Schema, **arguments) -> DataFrame:
+    """Pass each task's Arrow batches through ``function``, which yields batches of ``schema``."""
+    return rows.mapInArrow(partial(portable(function), **arguments), from_arrow_schema(schema))
