@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import number, replace_out_of_range, shrunk_mean, unseen_label
 from halfstar.operators.joins import lookup
-from halfstar.session import literal_frame
+from halfstar.session import literal_frame, pin
 from halfstar.sources.outputs import Snapshot
 from halfstar.sources.scratch import stage
 
@@ -172,7 +172,7 @@ class EffectModel:
             table.selectExpr(f"'{name}' AS dimension", f"BIGINT({key}) AS group_id", "n", "effect")
             for name, key, table in tables
         )
-        return reduce(DataFrame.unionByName, stacked)
+        return reduce(DataFrame.unionByName, stacked).where("n > 0")
 
     def tables(self) -> dict[str, DataFrame]:
         """The tables to publish for `load` to restore the model."""
@@ -247,7 +247,7 @@ def fit_after_movies(train: DataFrame, residuals: MovieResiduals, penalty: float
     model = fit_users(train, residuals.summary, movies, penalty)
     if "movie_year" not in movies.columns:
         return model
-    return replace(model, years=stage(model.next_effect(model.residuals(train), ["movie_year"])))
+    return replace(model, years=pin(model.next_effect(model.residuals(train), ["movie_year"])))
 
 
 def fit_users(

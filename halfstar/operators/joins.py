@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,8 @@ from halfstar.session import BROADCAST_BYTES, HOT_KEY_ROWS, shuffle_partitions
 _MAX_HOT_KEYS = 1_000
 # Hot keys are looked for in a sample that holds about this many rows of each.
 _SAMPLED_ROWS_PER_HOT_KEY = 200
+# Salts land on tasks at random, so it takes many per task to fill them evenly.
+_SALTS_PER_TASK = 64
 
 _FIELD_BYTES = 8
 _ROW_OVERHEAD_BYTES = 32
@@ -45,16 +48,20 @@ def lookup(
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table, max_rows):
         return rows.join(F.broadcast(table), keys, how)
-    is_hot = hot_key_test(rows if like is None else like, keys)
-    if is_hot is None:
+    key_hash, hot = _hot_keys(rows if like is None else like, keys)
+    if not hot:
         return rows.join(table, keys, how)
 
-    # Salting by input partition also splits identical rows, and a retried task salts the same way.
-    n_salts = shuffle_partitions(rows.sparkSession)
-    salt = F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0)))
-    salted = rows.withColumn("_salt", salt)
-    return salted.join(table.withColumn("_salt", every_salt), [*keys, "_salt"], how).drop("_salt")
+    # The hot keys share a fixed number of salts in proportion to their size.
+    per_row = _SALTS_PER_TASK * shuffle_partitions(rows.sparkSession) / sum(hot.values())
+    shares = ", ".join(f"BIGINT('{key}'), {math.ceil(n * per_row)}" for key, n in hot.items())
+    n_salts = F.when(key_hash.isin(list(hot)), F.expr(f"map({shares})")[key_hash]).otherwise(1)
+    # The input partition tells identical rows apart, and unlike a random number it is the same
+    # when a task is retried.
+    other_columns = [name for name in rows.columns if name not in keys]
+    salt = F.pmod(F.hash(F.spark_partition_id(), *other_columns[:1]), n_salts)
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return rows.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def with_group_totals(
@@ -81,17 +88,22 @@ def with_group_totals(
 
 
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A never-null test for the most frequent keys of ``rows``, or None if no key is hot.
+    """A never-null test for the most frequent keys of ``rows``, or None if no key is hot."""
+    key_hash, hot = _hot_keys(rows, keys)
+    return key_hash.isin(list(hot)) if hot else None
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[Column, dict[int, int]]:
+    """A hash of the keys, and its hot values with their counts in a sample.
 
-    The keys are estimated from a sample. That only picks the route a row takes, never the result.
+    The sample only picks the route that a row takes, never the result.
     """
     threshold = HOT_KEY_ROWS.get(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
     key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
     counts = rows.select(*keys).sample(fraction, seed=0).groupBy(key_hash.alias("key")).count()
     hot = counts.where(F.col("count") >= threshold * fraction).orderBy(F.desc("count"))
-    hashes = [row.key for row in hot.limit(_MAX_HOT_KEYS).collect()]
-    return key_hash.isin(hashes) if hashes else None
+    return key_hash, dict(hot.limit(_MAX_HOT_KEYS).collect())
 
 
 def fits_broadcast(table: DataFrame, max_rows: int | None = None) -> bool:

@@ -8,7 +8,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import reduce
+from functools import cached_property, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -64,10 +64,31 @@ class Holdout(NamedTuple):
     validation: DataFrame
 
 
-class TrainTest(NamedTuple):
+@dataclass(frozen=True)
+class Split:
+    """The ``n`` rows of a table, divided into ``train`` and ``drawn``."""
+
     train: DataFrame
-    test: DataFrame
-    dropped: DataFrame
+    drawn: DataFrame
+    n: int
+
+    @property
+    def test(self) -> DataFrame:
+        """The drawn rows whose user and movie each occur in ``train``."""
+        return self._flagged.where("unseen IS NULL").drop("unseen")
+
+    @property
+    def dropped(self) -> DataFrame:
+        """The other drawn rows, which no model of ``train`` can score."""
+        return self._flagged.where("unseen IS NOT NULL").drop("unseen")
+
+    def returning_unseen(self) -> Holdout:
+        """The same split without losses: the rows that would be dropped go back."""
+        return Holdout(dev=self.train.unionByName(self.dropped), validation=self.test)
+
+    @cached_property
+    def _flagged(self) -> DataFrame:
+        return stage(flag_unseen(self.drawn, self.train, self.n))
 
 
 def stratified_draw(ratings: DataFrame, draw: Draw = VALIDATION_DRAW) -> DataFrame:
@@ -78,21 +99,21 @@ def stratified_draw(ratings: DataFrame, draw: Draw = VALIDATION_DRAW) -> DataFra
 
 def holdout(ratings: DataFrame, draw: Draw = VALIDATION_DRAW) -> Holdout:
     """Hold out a sample. Drawn rows whose user or movie the others lack go back to ``dev``."""
-    return _return_unseen(_split(_with_tickets(ratings, draw), draw))
+    return train_test(ratings, draw).returning_unseen()
 
 
-def train_test(dev: DataFrame, draw: Draw = TEST_DRAW) -> TrainTest:
-    """Hold out a sample. Drawn rows whose user or movie the others lack are ``dropped``."""
+def train_test(dev: DataFrame, draw: Draw = TEST_DRAW) -> Split:
+    """Hold out a sample. Drawn rows whose user or movie the others lack are dropped."""
     return _split(_with_tickets(dev, draw), draw)
 
 
 def nested_split(
     ratings: DataFrame, outer: Draw = VALIDATION_DRAW, inner: Draw = TEST_DRAW
-) -> tuple[Holdout, TrainTest]:
+) -> tuple[Holdout, Split]:
     """`holdout`, then `train_test` of its development set, staging the ratings only once."""
     if outer.name == inner.name:
         raise ValueError("The two draws need different names.")
-    sets = _return_unseen(_split(_with_tickets(ratings, outer, inner), outer))
+    sets = _split(_with_tickets(ratings, outer, inner), outer).returning_unseen()
     return Holdout(*(rows.drop(inner.ticket_column) for rows in sets)), _split(sets.dev, inner)
 
 
@@ -129,20 +150,10 @@ def _with_tickets(ratings: DataFrame, *draws: Draw) -> DataFrame:
     return stage(ratings.withColumns(tickets))
 
 
-def _split(ticketed: DataFrame, draw: Draw) -> TrainTest:
+def _split(ticketed: DataFrame, draw: Draw) -> Split:
     marked, n = _mark_drawn(ticketed, draw)
     columns = [name for name in ticketed.columns if name != draw.ticket_column]
-    kept = marked.where("NOT drawn").select(columns)
-    drawn = stage(flag_unseen(marked.where("drawn").select(columns), kept, n))
-    return TrainTest(
-        train=kept,
-        test=drawn.where("unseen IS NULL").select(columns),
-        dropped=drawn.where("unseen IS NOT NULL").select(columns),
-    )
-
-
-def _return_unseen(parts: TrainTest) -> Holdout:
-    return Holdout(dev=parts.train.unionByName(parts.dropped), validation=parts.test)
+    return Split(marked.where("NOT drawn").select(columns), marked.where("drawn").select(columns), n)
 
 
 def _mark_drawn(ticketed: DataFrame, draw: Draw) -> tuple[DataFrame, int]:
@@ -151,12 +162,12 @@ def _mark_drawn(ticketed: DataFrame, draw: Draw) -> tuple[DataFrame, int]:
     Sorting by stratum would leave all the work to four tasks. Instead the last ticket within each
     quota is looked up, and every row compares its own ticket with that one.
     """
-    n, stratum = _strata(ticketed)
-    rows = ticketed.withColumn("stratum", stratum)
+    n, edges = _stratum_edges(ticketed)
+    strata = range(1, len(edges) + 2)
+    rows = ticketed.withColumn("stratum", _per_stratum(edges, dict(zip(strata, strata))))
     if n == 0:
         return rows.withColumn("drawn", F.lit(False)), n
 
-    ticket = F.col(draw.ticket_column)
     # Tickets are uniform, so the last one drawn lies within a few standard errors of the fraction.
     expected, margin = float(draw.fraction) * _TICKET_RANGE, 3 * _TICKET_RANGE / math.sqrt(n)
     _, cutoffs = order_statistics(
@@ -165,7 +176,8 @@ def _mark_drawn(ticketed: DataFrame, draw: Draw) -> tuple[DataFrame, int]:
         likely_range=(expected - margin, expected + margin),
         buckets=_TICKET_BUCKETS,
     )
-    last_ticket = _per_stratum({group: span.low for (group, _), span in cutoffs.items()})
+    ticket = F.col(draw.ticket_column)
+    last_ticket = _per_stratum(edges, {group: span.low for (group, _), span in cutoffs.items()})
     marked = rows.withColumn("drawn", ticket <= last_ticket)
 
     places_left = {
@@ -176,20 +188,22 @@ def _mark_drawn(ticketed: DataFrame, draw: Draw) -> tuple[DataFrame, int]:
     if not places_left:
         return marked, n
     # A quota ends among rows with the same ticket, usually copies. Only those rows get ranked.
-    is_tied = F.col("stratum").isin(list(places_left)) & (ticket == last_ticket)
+    is_tied = (ticket == last_ticket) & F.col("stratum").isin(list(places_left))
     tied = with_place(rows.where(is_tied), [draw.digest(), "rating"], by=["stratum"])
-    tied = tied.withColumn("drawn", F.col("place") <= _per_stratum(places_left)).drop("place")
-    return marked.where(~is_tied).unionByName(tied), n
+    tied = tied.withColumn("drawn", F.col("place") <= _per_stratum(edges, places_left))
+    return marked.where(~is_tied).unionByName(stage(tied.drop("place"))), n
 
 
-def _strata(ratings: DataFrame) -> tuple[int, Column]:
-    """The row count, and each row's right-closed interval between distinct rating quartiles."""
+def _stratum_edges(ratings: DataFrame) -> tuple[int, list[float]]:
+    """The row count, and the rating at which each stratum but the last ends."""
     values = ratings.selectExpr("0 AS group", "rating AS value", "1 AS weight")
     n, breaks = quantiles(values, STRATUM_BREAKS, (SCALE_LOW, SCALE_HIGH)).get(0, (0, []))
-    inner_breaks = sorted(set(breaks))[1:-1]
-    return n, sum(((F.col("rating") > edge).cast("int") for edge in inner_breaks), F.lit(1))
+    return n, sorted(set(breaks))[1:-1]
 
 
-def _per_stratum(values: dict[int, int]) -> Column:
-    cases = " ".join(f"WHEN {stratum} THEN {value}" for stratum, value in values.items())
-    return F.expr(f"CASE stratum {cases} END")
+def _per_stratum(edges: list[float], values: dict[int, int]) -> Column:
+    """The value given for the row's stratum, or 0 if none is."""
+    result = F.lit(values.get(len(edges) + 1, 0))
+    for stratum in range(len(edges), 0, -1):
+        result = F.when(F.col("rating") <= edges[stratum - 1], values.get(stratum, 0)).otherwise(result)
+    return result

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from halfstar.operators.profile import count_defects, enrich, profile_columns
 from halfstar.operators.ranking import first_rows
+from halfstar.session import pin
 from halfstar.sources.outputs import Output
 from halfstar.sources.tables import read_catalogue, read_ratings, read_table
 
@@ -32,8 +33,7 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def preview_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the first six enriched ratings, in an order that does not depend on storage."""
     order = [F.asc_nulls_last(name) for name in ("user_id", "movie_id", "ts", "rating")]
-    first = first_rows(read_table(spark, data_dir, "ratings"), order, PREVIEW_ROWS)
-    first = spark.createDataFrame(first.toArrow())
+    first = pin(first_rows(read_table(spark, data_dir, "ratings"), order, PREVIEW_ROWS))
     movie_ids = [row.movie_id for row in first.collect()]
     movies = read_catalogue(spark, data_dir).where(F.col("movie_id").isin(movie_ids))
     preview = first.join(F.broadcast(movies), "movie_id", "left")

@@ -40,7 +40,9 @@ def unseen_key_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that both splits keep the distribution of ratings, and see what the inner one drops."""
     outer, inner = splits.nested_split(read_ratings(spark, data_dir))
-    rows = splits.label_subsets(validation=outer.validation, **inner._asdict())
+    rows = splits.label_subsets(
+        validation=outer.validation, train=inner.train, test=inner.test, dropped=inner.dropped
+    )
     cells = stage(
         rows.groupBy("subset", "rating").agg(
             F.count("*").alias("n"),

@@ -53,6 +53,6 @@ def final_validation(spark: SparkSession, data_dir: str, output: str | None = No
 def _train(spark: SparkSession, data_dir: str, folder: Output) -> _Trained:
     catalogue = read_catalogue(spark, data_dir)
     outer, inner = nested_split(read_ratings(spark, data_dir))
-    curves = selection.tuning_curves(inner.train, inner.test, catalogue)
+    curves = selection.tuning_curves(inner.train, inner.drawn, catalogue)
     curves = folder.publish("tuning", {"curves": curves})["curves"]
     return _Trained(curves, selection.fit_final_model(outer.dev, catalogue, curves), outer.validation)

@@ -57,8 +57,8 @@ def analyse_archives(spark: SparkSession, path: str, output: str | None = None)
         folder.publish_once("exploration", tag, lambda: exploration_tables(dev, catalogue))
 
     def tune() -> Tables:
-        train, test, _ = train_test(dev)
-        return {"curves": selection.tuning_curves(train, test, catalogue)}
+        inner = train_test(dev)
+        return {"curves": selection.tuning_curves(inner.train, inner.drawn, catalogue)}
 
     def model() -> Snapshot:
         curves = folder.publish_once("tuning", tag, tune)["curves"]

@@ -45,6 +45,12 @@ SESSION_OPTIONS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording a Python call site for every Column triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs repeat the same stages many times. Reusing their generated classes keeps them compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Rating rows are so narrow that one megabyte of Parquet is already worth a task.
+    "spark.sql.files.openCostInBytes": str(1 << 20),
     "spark.ui.enabled": "false",
 }
 
@@ -70,6 +76,11 @@ def literal_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: st
     return spark.createDataFrame(pa.table(columns), fields)
 
 
+def pin(rows: DataFrame) -> DataFrame:
+    """Compute a table whose size has a small, fixed bound, and keep it as literal rows."""
+    return literal_frame(rows.sparkSession, rows.collect(), rows.schema.toDDL())
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     in_job_group = inheritable_thread_target(spark)

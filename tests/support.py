@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
@@ -107,6 +108,12 @@ def tuples(rows: DataFrame) -> list[tuple]:
     return sorted(found, key=lambda row: [(value is None, value) for value in row])
 
 
+def largest_partition_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task of the last stage produces."""
+    sizes = Counter(row[-1] for row in rows.selectExpr("*", "spark_partition_id()").collect())
+    return max(sizes.values()) / sizes.total()
+
+
 def _in_order(table: pa.Table) -> pa.Table:
     exact = [column for column in table.columns if not pa.types.is_floating(column.type)]
     rough = [pc.round(column, 7) for column in table.columns if pa.types.is_floating(column.type)]
