@@ -1,180 +1,59 @@
-"""Regressions that bring in what the catalogue says about a movie: its genres and its year."""
+"""Estimating a movie's mean rating from what the catalogue says: its genres and its year."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-
 from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.catalogue import genre_list
-from halfstar.functions.ratings import SCALE_HIGH, SCALE_LOW, clamp_to_scale, number
-from halfstar.models.effects import DEFAULT_PENALTY, EffectModel
-from halfstar.operators.joins import hot_key_test, lookup, with_group_totals
-from halfstar.session import concurrently
-from halfstar.sources.scratch import stage
+from halfstar.functions.ratings import SCALE_HIGH, SCALE_LOW, clamp_to_scale
+from halfstar.models.effects import DEFAULT_PENALTY
 
-# Genre names are hashed into this many slots, which bounds the width of the models whatever the
+# Genre names are hashed into this many slots, which bounds the width of a model whatever the
 # catalogue holds.
-_GENRE_SLOTS = 512
+GENRE_SLOTS = 512
+
 # Years outside this range are typing errors, and count as its nearer end.
-_PLAUSIBLE_YEARS = (1900, 2050)
-# The ridge penalties, as the number of rows whose evidence they outweigh.
-_CONTENT_RIDGE = 20.0
-_FEATURE_RIDGE = 100.0
+_FIRST_YEAR, _LAST_YEAR = 1900, 2050
+# The ridge penalty, as the number of well-rated movies whose evidence it outweighs.
+_RIDGE = 20.0
 
 
 def estimate_from_content(movie_means: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Add ``estimate`` to the catalogue: a mean rating predicted from genres and year alone.
+    """Add ``estimate`` to the catalogue, by ridge regression on genres, decade and year.
 
     Args:
-        movie_means: the ``n`` and ``mean_rating`` of each rated ``movie_id``. A movie weighs by
-            how reliable its mean is, which levels off, so that blockbusters do not set the rule.
+        movie_means: a stored table of each rated ``movie_id`` with ``n`` and ``mean_rating``. A
+            movie weighs by how reliable its mean is. That levels off, so that a few blockbusters
+            do not set the rule for everything else.
     """
-    first, last = _PLAUSIBLE_YEARS
-    year = F.expr(f"if(movie_year IS NULL, NULL, least(greatest(movie_year, {first}), {last}))")
+    described = _with_features(catalogue)
+    weight = F.col("n") / (F.col("n") + DEFAULT_PENALTY)
+    examples = described.join(movie_means, "movie_id").withColumn("weight", weight)
+    total_weight = examples.agg(F.sum("weight")).first()[0]
+    if total_weight is None:
+        return catalogue.withColumn("estimate", F.lit((SCALE_LOW + SCALE_HIGH) / 2))
+
+    regression = LinearRegression(
+        labelCol="mean_rating", weightCol="weight", solver="normal", regParam=_RIDGE / total_weight
+    )
+    estimate = clamp_to_scale(F.col("prediction")).alias("estimate")
+    return regression.fit(examples).transform(described).select(*catalogue.columns, estimate)
+
+
+def _with_features(catalogue: DataFrame) -> DataFrame:
+    year = F.col("movie_year")
+    year = F.when(year < _FIRST_YEAR, _FIRST_YEAR).when(year > _LAST_YEAR, _LAST_YEAR).otherwise(year)
     # No genre name holds a '|', so the decade's token cannot be mistaken for one.
     decade = F.concat_ws("|", F.lit("|decade"), F.floor(year / 10))
     described = catalogue.withColumns(
         {
             "tokens": F.array_append(F.coalesce(genre_list(), F.array()), decade),
-            "era": F.zeroifnull((year - (first + last) / 2) / 100),
+            "era": F.zeroifnull((year - (_FIRST_YEAR + _LAST_YEAR) / 2) / 100),
         }
     )
-    hasher = HashingTF(inputCol="tokens", outputCol="flags", numFeatures=_GENRE_SLOTS, binary=True)
-    described = hasher.transform(described)
-
-    examples = described.join(movie_means, "movie_id").withColumns(
-        {"label": F.col("mean_rating"), "weight": F.col("n") / (F.col("n") + DEFAULT_PENALTY)}
-    )
-    total_weight = examples.agg(F.zeroifnull(F.sum("weight"))).first()[0]
-    middle = (SCALE_LOW + SCALE_HIGH) / 2
-    regression = _fit_ridge(examples, ["flags", "era"], _CONTENT_RIDGE, total_weight, middle)
-    estimate = clamp_to_scale(F.col("fitted")).alias("estimate")
-    return regression(described).select(*catalogue.columns, estimate)
-
-
-def predict_from_features(
-    model: EffectModel, ratings: DataFrame, catalogue: DataFrame, pairs: DataFrame
-) -> DataFrame:
-    """Correct each distinct pair's ``baseline`` by a regression on content, activity and likings.
-
-    ``model`` is the movie-and-user model of ``ratings``. A training row's features are computed as
-    if that row were missing; otherwise they would give its rating away and be trusted too much.
-    """
-    features = _Features.build(model, ratings, catalogue)
-    examples = features.describe(ratings, leave_out=True).withColumns(
-        {"label": F.col("rating") - F.col("baseline"), "weight": F.lit(1.0)}
-    )
-    names = list(_FEATURES)
-    examples = stage(examples.select(*(F.col(name).cast("float") for name in names), "label", "weight"))
-    regression = _fit_ridge(examples, names, _FEATURE_RIDGE, model.summary.n_ratings, 0.0)
-
-    pairs = features.describe(pairs.select("user_id", "movie_id").distinct(), leave_out=False)
-    prediction = clamp_to_scale(F.col("baseline") + F.col("fitted")).alias("prediction")
-    return regression(pairs).select("user_id", "movie_id", "baseline", prediction)
-
-
-# The regression's inputs. A doubt runs from 1 for an unrated movie or user towards 0.
-_FEATURES = {
-    "movie_effect": "movie_effect",
-    "user_effect": "user_effect",
-    "doubtful_movie_effect": "movie_effect * movie_doubt",
-    "doubtful_user_effect": "user_effect * user_doubt",
-    "movie_activity": "ln(1 + movie_n)",
-    "user_activity": "ln(1 + user_n)",
-    "content": "content",
-    "doubtful_content": "content * movie_doubt",
-    "mean_liking": "liking / greatest(n_genres, 1)",
-    "total_liking": "liking",
-}
-
-
-@dataclass(frozen=True)
-class _Features:
-    """Computes `_FEATURES` for any rows from what one training set shows."""
-
-    model: EffectModel
-    movies: DataFrame
-    genre_totals: DataFrame
-    is_hot_user: Column | None
-
-    @classmethod
-    def build(cls, model: EffectModel, ratings: DataFrame, catalogue: DataFrame) -> _Features:
-        mu, n = number(model.summary.mu), F.col("n")
-        mean = mu + F.col("effect") * (n + model.penalty) / n
-        estimates, is_hot_user = concurrently(
-            ratings.sparkSession,
-            lambda: estimate_from_content(model.movies.withColumn("mean_rating", mean), catalogue),
-            lambda: hot_key_test(ratings, ["user_id"]),
-        )
-        slots = F.transform(genre_list(), lambda name: F.pmod(F.hash(name), F.lit(_GENRE_SLOTS)))
-        movies = stage(
-            estimates.select("movie_id", F.col("estimate") - mu, F.array_distinct(slots)).toDF(
-                "movie_id", "content", "slots"
-            )
-        )
-        rated = lookup(model.predict_seen(ratings), movies, "movie_id", "inner", like=ratings)
-        genre_totals = (
-            rated.withColumn("slot", F.explode("slots"))
-            .groupBy("user_id", "slot")
-            .agg(
-                F.count("*").alias("n"),
-                F.sum(F.col("rating") - mu - F.col("movie_effect")).alias("total"),
-            )
-        )
-        return cls(model, movies, stage(genre_totals), is_hot_user)
-
-    def describe(self, rows: DataFrame, leave_out: bool) -> DataFrame:
-        """Add ``baseline`` and the features, without the row's own rating if ``leave_out``."""
-        model, penalty = self.model, f"{self.model.penalty!r}D"
-        described = lookup(model.predict_seen(rows), self.movies, "movie_id", like=rows)
-        tastes = F.expr("map_from_entries(collect_list((slot, struct(n, total)))) AS tastes")
-        described = with_group_totals(
-            described, self.genre_totals, ["user_id"], [tastes], self.is_hot_user, "left"
-        )
-
-        # What the row itself adds to its movie's sum, and to its user's sums.
-        own_rows, own_movie, own_user = 0, "0", "0"
-        if leave_out:
-            own_rows, own_movie, own_user = 1, "(rating - mu)", "(rating - mu - movie_effect)"
-        described = described.withColumn("mu", number(model.summary.mu))
-        described = described.withColumn("own_user", F.expr(own_user))
-        for side, own in (("movie", own_movie), ("user", "own_user")):
-            weight = f"({side}_n - {own_rows} + {penalty})"
-            remaining = {
-                f"{side}_effect": f"({side}_effect * ({side}_n + {penalty}) - {own}) / {weight}",
-                f"{side}_doubt": f"{penalty} / {weight}",
-                f"{side}_n": f"{side}_n - {own_rows}",
-            }
-            described = _with_expressions(described, remaining)
-
-        others = f"(tastes[slot].n - {own_rows})"
-        liking = f"(tastes[slot].total - own_user - {others} * user_effect) / ({others} + {penalty})"
-        derived = {
-            "baseline": "mu + movie_effect + user_effect",
-            "content": "zeroifnull(content)",
-            "n_genres": "array_size(slots)",
-            "liking": f"zeroifnull(aggregate(slots, 0D, (sum, slot) -> sum + coalesce({liking}, 0D)))",
-        }
-        return _with_expressions(_with_expressions(described, derived), _FEATURES)
-
-
-def _with_expressions(rows: DataFrame, expressions: dict[str, str]) -> DataFrame:
-    return rows.withColumns({name: F.expr(text) for name, text in expressions.items()})
-
-
-def _fit_ridge(
-    examples: DataFrame, inputs: Sequence[str], ridge: float, total_weight: float, fallback: float
-) -> Callable[[DataFrame], DataFrame]:
-    """Fit ``label`` by ``weight``. The result adds ``fitted``: ``fallback`` without examples."""
-    if not total_weight:
-        return lambda rows: rows.withColumn("fitted", F.lit(fallback))
-    assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
-    regression = LinearRegression(
-        weightCol="weight", predictionCol="fitted", solver="normal", regParam=ridge / total_weight
-    ).fit(assembler.transform(examples))
-    return lambda rows: regression.transform(assembler.transform(rows))
+    hasher = HashingTF(inputCol="tokens", outputCol="flags", numFeatures=GENRE_SLOTS, binary=True)
+    assembler = VectorAssembler(inputCols=["flags", "era"], outputCol="features")
+    return assembler.transform(hasher.transform(described))

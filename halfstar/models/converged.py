@@ -7,57 +7,72 @@ reads the ratings twice, like one step of refitting each side in turn, but far f
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.ratings import number, shrunk_mean
+from halfstar.functions.ratings import shrunk_mean
 from halfstar.models.effects import DEFAULT_PENALTY, EffectModel, fit_effects, fit_users
-from halfstar.operators.joins import lookup
+from halfstar.operators.joins import RepeatedLookup
 from halfstar.sources.scratch import stage
 
 # The effects are settled once refitting any one of them would move it by less than this.
 TOLERANCE = 0.0009
 
+_MAX_STEPS = 500
+
 
 def fit_jointly(
-    ratings: DataFrame,
-    penalty: float = DEFAULT_PENALTY,
-    tolerance: float = TOLERANCE,
-    max_steps: int = 500,
+    ratings: DataFrame, penalty: float = DEFAULT_PENALTY, tolerance: float = TOLERANCE
 ) -> EffectModel:
     """Minimize the squared error plus ``penalty`` times the sum of all squared effects."""
     if penalty <= 0:
         raise ValueError("The joint fit has a unique answer only with a positive penalty.")
     start = fit_effects(ratings, penalty=penalty)
-    unexplained = start.residuals(ratings).groupBy("movie_id").agg(F.sum("residual").alias("sum"))
-    # A movie's pull is the downhill slope of the loss; pull / weight is how far a refit moves it.
-    movies = stage(
-        start.movies.join(unexplained, "movie_id").select(
-            *start.movies.columns, (F.col("sum") - penalty * F.col("effect")).alias("pull")
-        )
-    ).withColumn("direction", F.lit(0.0))
+    links = ratings.select("user_id", "movie_id")
+    with (
+        RepeatedLookup(links, "movie_id", start.summary.n_movies) as by_movie,
+        RepeatedLookup(links, "user_id", start.n_users) as by_user,
+    ):
+
+        def with_raters(movies: DataFrame, users: DataFrame) -> DataFrame:
+            """Add ``raters``: the sum of the users' ``effect`` over each movie's ratings."""
+            totals = by_user(users).groupBy("movie_id").agg(F.sum("effect").alias("raters"))
+            return stage(movies.join(totals, "movie_id"))
+
+        def with_response(movies: DataFrame) -> DataFrame:
+            """Add how far each pull falls if movies move by ``direction`` and users follow."""
+            shifted = by_movie(movies.select("movie_id", "direction")).groupBy("user_id")
+            users = shifted.agg(shrunk_mean("direction", penalty).alias("effect"))
+            response = (F.col("n") + penalty) * F.col("direction") - F.col("raters")
+            return with_raters(movies, users).withColumn("response", response).drop("raters")
+
+        # The movies were at rest before the users were fitted, so only the users pull on them.
+        movies = with_raters(start.movies, start.users)
+        movies = movies.withColumn("pull", -F.col("raters")).drop("raters")
+        movies = _conjugate_gradients(movies, with_response, penalty, tolerance)
+    return fit_users(ratings, start.summary, movies.select(start.movies.columns), penalty)
+
+
+def _conjugate_gradients(
+    movies: DataFrame,
+    with_response: Callable[[DataFrame], DataFrame],
+    penalty: float,
+    tolerance: float,
+) -> DataFrame:
+    """Move each ``effect`` until its ``pull``, the downhill slope of the loss, has died down."""
     pull, direction, response = F.col("pull"), F.col("direction"), F.col("response")
-    move = pull / (F.col("n") + penalty)
-
-    previous_energy = float("inf")
-    for _ in range(max_steps):
-        largest_move, energy = movies.agg(F.max(F.abs(move)), F.sum(pull * move)).first()
-        if largest_move is None or largest_move <= tolerance:
-            return fit_users(ratings, start.summary, movies.select(start.movies.columns), penalty)
-        movies = movies.withColumn("direction", move + energy / previous_energy * direction)
-        movies = stage(_with_response(ratings, movies, start))
+    refit_move = pull / (F.col("n") + penalty)
+    movies, previous_energy = movies.withColumn("direction", F.lit(0.0)), math.inf
+    for _ in range(_MAX_STEPS):
+        largest, energy = movies.agg(F.max(F.abs(refit_move)), F.sum(pull * refit_move)).first()
+        if largest is None or largest <= tolerance:
+            return movies
+        movies = movies.withColumn("direction", refit_move + energy / previous_energy * direction)
+        movies = with_response(movies)
         length = energy / movies.agg(F.sum(direction * response)).first()[0]
         moved = {"effect": F.col("effect") + length * direction, "pull": pull - length * response}
         movies, previous_energy = movies.withColumns(moved).drop("response"), energy
-    raise RuntimeError(f"The effects did not settle within {max_steps} steps.")
-
-
-def _with_response(ratings: DataFrame, movies: DataFrame, model: EffectModel) -> DataFrame:
-    """Add how much each pull falls when the movies move by ``direction`` and the users follow."""
-    directions = movies.select("movie_id", "direction")
-    shifted = lookup(ratings, directions, "movie_id", max_rows=model.summary.n_movies)
-    users = shifted.groupBy("user_id").agg(shrunk_mean("direction", model.penalty).alias("shift"))
-    followed = lookup(ratings, users, "user_id", max_rows=model.n_users)
-    absorbed = followed.groupBy("movie_id").agg(F.sum("shift").alias("absorbed"))
-    response = (F.col("n") + model.penalty) * F.col("direction") - F.col("absorbed")
-    return movies.join(absorbed, "movie_id").select(*movies.columns, response.alias("response"))
+    raise RuntimeError(f"The effects did not settle within {_MAX_STEPS} steps.")

@@ -203,9 +203,8 @@ class EffectModel:
     def _with_effects(self, rows: DataFrame, how: str) -> DataFrame:
         movies = self.movies.withColumnsRenamed({"n": "movie_n", "effect": "movie_effect"})
         users = self.users.withColumnsRenamed({"n": "user_n", "effect": "user_effect"})
-        if self.years is not None:
-            rows = rows.drop("movie_year")
-        scored = lookup(rows, movies, "movie_id", how, max_rows=self.summary.n_movies)
+        scored = rows if self.years is None else rows.drop("movie_year")
+        scored = lookup(scored, movies, "movie_id", how, max_rows=self.summary.n_movies, like=rows)
         scored = lookup(scored, users, "user_id", how, max_rows=self.n_users, like=rows)
         if self.years is None:
             return scored

@@ -22,7 +22,7 @@ from halfstar.models.factors import FactorModel, Side
 from halfstar.models.recommend import LIST_LENGTH
 from halfstar.operators.joins import lookup
 from halfstar.operators.ranking import top_k, with_place
-from halfstar.session import portable, shuffle_partitions
+from halfstar.session import deal_groups, portable, shuffle_partitions
 from halfstar.sources.scratch import stage
 
 PAGE_SIZE = 512
@@ -87,23 +87,22 @@ class _PageSearch:
         rated = rated.groupBy("user_id", "page").agg(F.collect_set("slot").alias("rated"))
 
         n_tasks = shuffle_partitions(requests.sparkSession)
-        n_shards = max(math.ceil(n_users / _USERS_PER_SHARD), math.ceil(4 * n_tasks / n_pages))
-        requests = requests.withColumn("shard", F.pmod(F.xxhash64("user_id"), F.lit(n_shards)))
-        tile = ["page", "shard"]
-        pages = requests.select(tile).distinct().join(chart, "page").repartition(n_tasks, *tile)
-        requests = requests.join(rated, ["user_id", "page"], "left").repartition(n_tasks, *tile)
+        n_shards = max(math.ceil(n_users / _USERS_PER_SHARD), math.ceil(n_tasks / n_pages))
+        shard = F.pmod(F.xxhash64("user_id"), F.lit(n_shards))
+        requests = requests.withColumn("tile", F.col("page") * n_shards + shard)
+        users = requests.join(rated, ["user_id", "page"], "left")
+        users = users.select("tile", "user_id", "factors", "rated")
+        movies = requests.selectExpr("page", "tile AS movie_tile").distinct().join(chart, "page")
 
         best_of_page, k = portable(_best_of_page), self.k
 
         def score(users: pa.Table, movies: pa.Table) -> pa.Table:
             return best_of_page(users, movies, k)
 
-        users = requests.selectExpr(*tile, "user_id", "factors", "rated").groupBy(*tile)
-        movies = pages.selectExpr(
-            "page AS movie_page", "shard AS movie_shard", "movie_id", "slot", "bias", "factors"
-        )
-        return users.cogroup(movies.groupBy("movie_page", "movie_shard")).applyInArrow(
-            score, _PICK_SCHEMA
+        return (
+            deal_groups(users, ["tile"], F.col("tile"))
+            .cogroup(deal_groups(movies, ["movie_tile"], F.col("movie_tile")))
+            .applyInArrow(score, _PICK_SCHEMA)
         )
 
 

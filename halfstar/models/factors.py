@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import clamp_to_scale, number
 from halfstar.models.effects import EffectModel
-from halfstar.operators.joins import lookup
+from halfstar.operators.joins import RepeatedLookup, lookup
 from halfstar.session import map_batches
 from halfstar.sources.scratch import stage
 
@@ -73,29 +73,31 @@ def fit_factors(
     """Learn biases and factors, starting from ``effects`` fitted on the same ratings."""
     if settings.rank < 1 or settings.iterations < 1 or settings.penalty <= 0:
         raise ValueError(f"Rank, iterations and penalty must be positive: {settings}")
-    mu = effects.summary.mu
+    mu, n_movies, n_users = effects.summary.mu, effects.summary.n_movies, effects.n_users
     centred = ratings.select("user_id", "movie_id", (F.col("rating") - number(mu)).alias("centred"))
     movies = _initial_movies(effects, settings)
-    for _ in range(settings.iterations):
-        users = _refit(centred, "user_id", effects.n_users, movies, effects.penalty, settings)
-        movies = _refit(centred, "movie_id", movies.n, users, effects.penalty, settings)
-    return FactorModel(mu, settings.rank, users, movies)
-
-
-def _initial_movies(effects: EffectModel, settings: FactorSettings) -> Side:
+    with (
+        RepeatedLookup(centred, "movie_id", n_movies) as by_movie,
+        RepeatedLookup(centred, "user_id", n_users) as by_user,
+    ):
+        for _ in range(settings.iterations):
+            users = _refit(by_movie(movies), "user_id", effects.penalty, settings)
+            movies = _refit(by_user(users), "movie_id", effects.penalty, settings)
+    sides = Side("user_id", n_users, users), Side("movie_id", n_movies, movies)
+    return FactorModel(mu, settings.rank, *sides)
+
+
+def _initial_movies(effects: EffectModel, settings: FactorSettings) -> DataFrame:
     """Movie effects as biases, and factors hashed from the id to lie between -0.5 and 0.5."""
     means = [
         f"xxhash64({settings.seed}, {i}, movie_id) / pow(2, 64) AS {name}"
         for i, name in enumerate(_numbered("f", settings.rank))
     ]
     variances = [f"0D AS {name}" for name in _numbered("v", settings.rank)]
-    table = effects.movies.selectExpr("movie_id", "effect AS bias", *means, *variances)
-    return Side("movie_id", effects.summary.n_movies, table)
+    return effects.movies.selectExpr("movie_id", "effect AS bias", *means, *variances)
 
 
-def _refit(
-    centred: DataFrame, key: str, n: int, other: Side, bias_penalty: float, settings: FactorSettings
-) -> Side:
+def _refit(rated: DataFrame, key: str, bias_penalty: float, settings: FactorSettings) -> DataFrame:
     """Solve one ridge regression per ``key`` on a constant and the other side's factors."""
     rank = settings.rank
     inputs = ["1D", *_numbered("f", rank)]
@@ -104,18 +106,15 @@ def _refit(
         for i, j in zip(*np.triu_indices(rank + 1))
     ]
     targets = [f"sum({name} * (centred - bias))" for name in inputs]
-    equations = (
-        lookup(centred, other.table, other.key, "inner", max_rows=other.n)
-        .groupBy(key)
-        .agg(*(F.expr(f"{total} AS sum_{i}") for i, total in enumerate(gram + targets)))
-    )
+    totals = (F.expr(f"{total} AS sum_{i}") for i, total in enumerate(gram + targets))
+    equations = rated.groupBy(key).agg(*totals)
     fields = ["bias", *_numbered("f", rank), *_numbered("v", rank)]
     schema = pa.schema([(key, pa.int64()), *((name, pa.float64()) for name in fields)])
     penalties = [bias_penalty] + [settings.penalty] * rank
     solved = map_batches(
         equations, _solve, schema, names=schema.names, penalties=penalties, noise=settings.noise
     )
-    return Side(key, n, stage(solved))
+    return stage(solved)
 
 
 def _solve(

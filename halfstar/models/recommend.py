@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import number, ranking_score
 from halfstar.models.effects import EffectModel, join_years
+from halfstar.operators.aggregates import aggregate_rows
 from halfstar.operators.joins import lookup
 from halfstar.operators.ranking import first_rows, top_k, with_place
 from halfstar.sources.scratch import stage
@@ -78,16 +79,16 @@ def judge_lists(
         .where("n_listed > 0 AND n_liked > 0")
     )
     scores = [
-        F.struct(
-            F.lit(k).alias("k"),
-            F.count("*").alias("n_users"),
-            F.expr(f"avg(DOUBLE(hits_{k} > 0)) AS hit_rate"),
-            F.expr(f"avg(hits_{k} / {k}) AS mean_precision"),
-            F.expr(f"avg(hits_{k} / n_liked) AS mean_recall"),
-        )
+        {
+            "k": F.lit(k),
+            "n_users": F.count("*"),
+            "hit_rate": F.avg((F.col(f"hits_{k}") > 0).cast("double")),
+            "mean_precision": F.avg(F.col(f"hits_{k}") / k),
+            "mean_recall": F.avg(F.col(f"hits_{k}") / F.col("n_liked")),
+        }
         for k in cutoffs
     ]
-    return users.agg(F.array(*scores).alias("scores")).select(F.inline("scores"))
+    return aggregate_rows(users, scores)
 
 
 def _movie_scores(model: EffectModel) -> DataFrame:

@@ -12,6 +12,7 @@ from halfstar.functions.dates import has_plausible_time, rating_date
 from halfstar.functions.ratings import number
 from halfstar.models.effects import DEFAULT_PENALTY, check_penalty
 from halfstar.models.sweep import PENALTY_GRID, Sweep, user_totals
+from halfstar.operators.aggregates import rating_totals
 from halfstar.operators.joins import hot_key_test, lookup, with_group_totals
 from halfstar.session import concurrently
 from halfstar.sources.scratch import stage
@@ -75,10 +76,9 @@ def backtest(ratings: DataFrame, penalty: float = DEFAULT_PENALTY) -> DataFrame:
     rows = ratings.where(has_plausible_time()).select(
         "user_id", "movie_id", "rating", F.year(rating_date()).alias("year")
     )
-    totals = [F.count("*").alias("n"), F.sum("rating").alias("total")]
     cells, is_hot = concurrently(
         ratings.sparkSession,
-        lambda: stage(rows.groupBy("movie_id", "year").agg(*totals)),
+        lambda: stage(rating_totals(rows, "movie_id", "year")),
         lambda: hot_key_test(rows, ["user_id"]),
     )
     calendar = sorted(cells.groupBy("year").agg(F.sum("n"), F.sum("total")).collect())

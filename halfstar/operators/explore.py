@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import activity_band, number, ranking_score
+from halfstar.operators.aggregates import rating_totals, sums
 from halfstar.operators.boxes import box_statistics
 from halfstar.operators.histograms import fixed_count, fixed_width, histogram, zoomed_histogram
 from halfstar.operators.joins import lookup
@@ -24,13 +25,13 @@ ZOOM_MAX_MOVIES = 500
 
 def summary_by(ratings: DataFrame, dimension: str) -> DataFrame:
     """``n`` ratings and ``mean_rating`` of every 'user' or of every 'movie'."""
-    return _as_dimension(_totals(ratings, f"{dimension}_id"), dimension, f"{dimension}_id")
+    return _as_dimension(rating_totals(ratings, f"{dimension}_id"), dimension, f"{dimension}_id")
 
 
 def summary_by_year(ratings: DataFrame, catalogue: DataFrame) -> DataFrame:
     """The same per release year, added up from the movies so that no rating has to be joined."""
-    movies = _totals(ratings, "movie_id").join(catalogue, "movie_id", "left")
-    years = movies.groupBy("movie_year").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+    movies = rating_totals(ratings, "movie_id").join(catalogue, "movie_id", "left")
+    years = movies.groupBy("movie_year").agg(*sums("n", "total"))
     return _as_dimension(years, "year", "movie_year")
 
 
@@ -134,10 +135,6 @@ def dimension_overview(groups: DataFrame) -> DataFrame:
     return ranges.join(extreme_groups(groups).groupBy("dimension").agg(*gaps), "dimension")
 
 
-def _totals(ratings: DataFrame, key: str) -> DataFrame:
-    return ratings.groupBy(key).agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
-
-
 def _as_dimension(totals: DataFrame, dimension: str, key: str) -> DataFrame:
     return totals.selectExpr(
         f"'{dimension}' AS dimension", f"BIGINT({key}) AS group_id", "n", "total / n AS mean_rating"

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
+from typing import NamedTuple
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +26,9 @@ _FIELD_BYTES = 8
 _ROW_OVERHEAD_BYTES = 32
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
+# The hot keys found so far, so that a frame that is joined again is not sampled again.
+_sampled: WeakKeyDictionary[DataFrame, dict[tuple, _HotKeys]] = WeakKeyDictionary()
+
 
 def lookup(
     rows: DataFrame,
@@ -40,28 +46,42 @@ def lookup(
 
     Args:
         how: 'left', 'inner', 'left_semi' or 'left_anti'.
-        max_rows: a known bound on the table's row count. Without it the table is scanned once
-            more to be measured, so it should be a stored one.
+        max_rows: a known bound on the table's row count. Without it, or with columns of variable
+            width, the table is scanned once more to be measured, so it should be a stored one.
         like: a frame with the keys of ``rows`` that is cheaper to sample, such as ``rows``
             before earlier joins.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table, max_rows):
         return rows.join(F.broadcast(table), keys, how)
-    key_hash, hot = _hot_keys(rows if like is None else like, keys)
-    if not hot:
-        return rows.join(table, keys, how)
-
-    # The hot keys share a fixed number of salts in proportion to their size.
-    per_row = _SALTS_PER_TASK * shuffle_partitions(rows.sparkSession) / sum(hot.values())
-    shares = ", ".join(f"BIGINT('{key}'), {math.ceil(n * per_row)}" for key, n in hot.items())
-    n_salts = F.when(key_hash.isin(list(hot)), F.expr(f"map({shares})")[key_hash]).otherwise(1)
-    # The input partition tells identical rows apart, and unlike a random number it is the same
-    # when a task is retried.
-    other_columns = [name for name in rows.columns if name not in keys]
-    salt = F.pmod(F.hash(F.spark_partition_id(), *other_columns[:1]), n_salts)
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return rows.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
+    hot = _hot_keys(rows if like is None else like, keys)
+    return hot.salt(rows).join(hot.copy(table), hot.join_keys, how).drop("_salt")
+
+
+class RepeatedLookup(AbstractContextManager):
+    """An inner `lookup` of one table after another for the same rows, as in an iterative fit.
+
+    If the tables are too large to broadcast, the rows are salted, shuffled and sorted only once and
+    stay cached that way, so that each join moves just the table. Use it in a ``with`` block.
+    """
+
+    def __init__(self, rows: DataFrame, key: str, max_rows: int) -> None:
+        self._rows, self._key, self._max_rows = rows, key, max_rows
+        self._placed: DataFrame | None = None
+
+    def __call__(self, table: DataFrame) -> DataFrame:
+        if fits_broadcast(table, self._max_rows):
+            return self._rows.join(F.broadcast(table), self._key)
+        hot = _hot_keys(self._rows, [self._key])
+        if self._placed is None:
+            n_tasks = shuffle_partitions(table.sparkSession)
+            placed = hot.salt(self._rows).repartition(n_tasks, *hot.join_keys)
+            self._placed = placed.sortWithinPartitions(*hot.join_keys).persist()
+        return self._placed.join(hot.copy(table).hint("merge"), hot.join_keys).drop("_salt")
+
+    def __exit__(self, *_: object) -> None:
+        if self._placed is not None:
+            self._placed.unpersist()
 
 
 def with_group_totals(
@@ -82,28 +102,15 @@ def with_group_totals(
     keys = list(keys)
     if is_hot is None:
         return rows.join(source.repartition(*keys).groupBy(keys).agg(*totals), keys, how)
-    ordinary = with_group_totals(rows.where(~is_hot), source.where(~is_hot), keys, totals, None, how)
+    cold = with_group_totals(rows.where(~is_hot), source.where(~is_hot), keys, totals, None, how)
     hot_totals = source.where(is_hot).groupBy(keys).agg(*totals)
-    return ordinary.unionByName(rows.where(is_hot).join(F.broadcast(hot_totals), keys, how))
+    return cold.unionByName(rows.where(is_hot).join(F.broadcast(hot_totals), keys, how))
 
 
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A never-null test for the most frequent keys of ``rows``, or None if no key is hot."""
-    key_hash, hot = _hot_keys(rows, keys)
-    return key_hash.isin(list(hot)) if hot else None
-
-
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[Column, dict[int, int]]:
-    """A hash of the keys, and its hot values with their counts in a sample.
-
-    The sample only picks the route that a row takes, never the result.
-    """
-    threshold = HOT_KEY_ROWS.get(rows.sparkSession)
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
-    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-    counts = rows.select(*keys).sample(fraction, seed=0).groupBy(key_hash.alias("key")).count()
-    hot = counts.where(F.col("count") >= threshold * fraction).orderBy(F.desc("count"))
-    return key_hash, dict(hot.limit(_MAX_HOT_KEYS).collect())
+    hot = _hot_keys(rows, keys)
+    return hot.is_hot if hot.n_salts else None
 
 
 def fits_broadcast(table: DataFrame, max_rows: int | None = None) -> bool:
@@ -112,17 +119,70 @@ def fits_broadcast(table: DataFrame, max_rows: int | None = None) -> bool:
     fields = table.schema.fields
     row_bytes = _ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(fields)
     variable = [field for field in fields if isinstance(field.dataType, _VARIABLE_WIDTH)]
-    if max_rows is not None and not variable:
+    if max_rows is not None and (not variable or max_rows * row_bytes > limit):
         return max_rows * row_bytes <= limit
     size = sum((_bytes(table[field.name], field.dataType) for field in variable), F.lit(row_bytes))
     return (table.agg(F.sum(size)).first()[0] or 0) <= limit
 
 
+class _HotKeys(NamedTuple):
+    """The hot values of ``key_hash``, a hash of ``keys``, each with its number of salts."""
+
+    keys: list[str]
+    key_hash: Column
+    n_salts: dict[int, int]
+
+    @property
+    def is_hot(self) -> Column:
+        return self.key_hash.isin(list(self.n_salts))
+
+    @property
+    def join_keys(self) -> list[str]:
+        return [*self.keys, "_salt"] if self.n_salts else self.keys
+
+    def salt(self, rows: DataFrame) -> DataFrame:
+        """Give each row one of its key's salts."""
+        if not self.n_salts:
+            return rows
+        # The input partition tells identical rows apart. Unlike a random number, it is the same
+        # when a task is retried.
+        others = [name for name in rows.columns if name not in self.keys]
+        scatter = F.hash(F.spark_partition_id(), *others[:1])
+        return rows.withColumn("_salt", F.pmod(scatter, self._own_salts()))
+
+    def copy(self, table: DataFrame) -> DataFrame:
+        """Repeat each row with every one of its key's salts."""
+        if not self.n_salts:
+            return table
+        return table.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._own_salts() - 1)))
+
+    def _own_salts(self) -> Column:
+        entries = ", ".join(f"BIGINT('{value}'), {n}" for value, n in self.n_salts.items())
+        return F.when(self.is_hot, F.expr(f"map({entries})")[self.key_hash]).otherwise(1)
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> _HotKeys:
+    """Find the hot keys in a sample, which only picks the route of a row, never the result."""
+    spark, known = rows.sparkSession, _sampled.setdefault(rows, {})
+    threshold = HOT_KEY_ROWS.get(spark)
+    if (threshold, *keys) not in known:
+        fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
+        key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+        counts = rows.select(*keys).sample(fraction, seed=0).groupBy(key_hash).count()
+        counts = counts.where(F.col("count") >= threshold * fraction).orderBy(F.desc("count"))
+        hot = dict(counts.limit(_MAX_HOT_KEYS).collect())
+        # The hot keys share a fixed number of salts in proportion to their size.
+        salts_per_row = _SALTS_PER_TASK * shuffle_partitions(spark) / max(sum(hot.values()), 1)
+        n_salts = {value: math.ceil(n * salts_per_row) for value, n in hot.items()}
+        known[threshold, *keys] = _HotKeys(list(keys), key_hash, n_salts)
+    return known[threshold, *keys]
+
+
 def _bytes(value: Column, kind: DataType) -> Column:
     if isinstance(kind, (StringType, BinaryType)):
-        return F.zeroifnull(F.octet_length(value))
+        return F.zeroifnull(F.octet_length(value)) + _FIELD_BYTES
     if isinstance(kind, StructType):
-        return sum((_bytes(value[field.name], field.dataType) for field in kind), F.lit(0))
+        return sum((_bytes(value[part.name], part.dataType) for part in kind), F.lit(_FIELD_BYTES))
     if isinstance(kind, MapType):
         keys = _bytes(F.map_keys(value), ArrayType(kind.keyType))
         return keys + _bytes(F.map_values(value), ArrayType(kind.valueType))

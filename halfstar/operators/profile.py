@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructField
 
 from halfstar.functions.ratings import is_counted
+from halfstar.operators.aggregates import aggregate_rows, sums
 from halfstar.operators.joins import lookup
 
 
@@ -18,12 +17,6 @@ def enrich(ratings: DataFrame, catalogue: DataFrame) -> DataFrame:
     return lookup(ratings, catalogue, "movie_id").select(*ratings.columns, *added)
 
 
-def aggregate_rows(rows: DataFrame, results: Sequence[Mapping[str, Column]]) -> DataFrame:
-    """One row per mapping of column names to aggregates, from a single pass, even over no rows."""
-    structs = [F.struct(*(total.alias(name) for name, total in row.items())) for row in results]
-    return rows.agg(F.array(*structs).alias("results")).select(F.inline("results"))
-
-
 def profile_columns(rows: DataFrame) -> DataFrame:
     """One row per column with its type and its number of nulls and NaNs."""
     columns = [
@@ -51,15 +44,15 @@ def count_defects(ratings: DataFrame, catalogue: DataFrame) -> DataFrame:
     }
     distinct = ratings.groupBy("user_id", "movie_id", "rating", "ts").agg(F.count("*").alias("n"))
     pairs = distinct.groupBy("user_id", "movie_id").agg(
-        F.sum("n").alias("n"), *_rows_with(row_defects), _surplus().alias("repeated_row")
+        *sums("n"), *_rows_with(row_defects), _surplus().alias("repeated_row")
     )
     counts = ["n", *row_defects, "repeated_row"]
-    movies = pairs.groupBy("movie_id").agg(*_totals(counts), _surplus().alias("repeated_pair"))
+    movies = pairs.groupBy("movie_id").agg(*sums(*counts), _surplus().alias("repeated_pair"))
 
     listed = catalogue.select("movie_id", F.isnull("movie_year").alias("lacks_year"))
     movie_defects = {"unlisted_movie": F.isnull("lacks_year"), "no_year": F.col("lacks_year")}
     totals = movies.join(listed, "movie_id", "left").agg(
-        *_totals([*counts, "repeated_pair"]), *_rows_with(movie_defects)
+        *sums(*counts, "repeated_pair"), *_rows_with(movie_defects)
     )
     defects = totals.unpivot("n", None, "defect", "n_rows")
     return defects.select("defect", "n_rows", F.try_divide("n_rows", "n").alias("share"))
@@ -72,11 +65,8 @@ def _is_missing(rows: DataFrame, field: StructField) -> Column:
 
 
 def _rows_with(defects: dict[str, Column]) -> list[Column]:
-    return [F.zeroifnull(F.sum(F.when(has, F.col("n")))).alias(name) for name, has in defects.items()]
-
-
-def _totals(names: Sequence[str]) -> list[Column]:
-    return [F.zeroifnull(F.sum(name)).alias(name) for name in names]
+    n = F.col("n")
+    return [F.zeroifnull(F.sum(F.when(has, n))).alias(name) for name, has in defects.items()]
 
 
 def _surplus() -> Column:

@@ -7,21 +7,16 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.functions.catalogue import genre_list
-from halfstar.functions.dates import period_number
 from halfstar.functions.ratings import SCALE_HIGH, SCALE_LOW, activity_band, number, rmse
 from halfstar.models.effects import DEFAULT_PENALTY, fit_effects
+from halfstar.models.extensions import try_genre_likings, try_time_effects
 from halfstar.models.sweep import sweep_effects, sweep_movies
 from halfstar.models.validation import backtest
-from halfstar.operators.joins import lookup
-from halfstar.operators.profile import aggregate_rows
-from halfstar.sources.scratch import stage
-from halfstar.sources.tables import read_catalogue, read_probe, read_ratings
+from halfstar.operators.aggregates import aggregate_rows
+from halfstar.sources.tables import RATING_COLUMNS, read_catalogue, read_probe, read_ratings
 
 PLAIN = 0.0
 PLAIN_AND_SHRUNK = (PLAIN, DEFAULT_PENALTY)
-# The lengths of the periods that get a time effect: a week, a month and a year.
-PERIOD_DAYS = (7, 30, 365)
 
 
 def plain_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,12 +43,19 @@ def shrunk_movie_score(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def probe_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every scorable probe rating with the shrunk model, before and after adjustment."""
+    model = fit_effects(read_ratings(spark, data_dir), read_catalogue(spark, data_dir))
+    scored = model.predict_seen(read_probe(spark, data_dir))
+    return scored.select(*RATING_COLUMNS, "raw_prediction", "prediction")
+
+
 def range_adjustment_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how many predictions leave the rating scale and what replacing them gains."""
     raw = F.col("raw_prediction")
     side = F.when(raw > SCALE_HIGH, "above").when(raw < SCALE_LOW, "below").otherwise("inside")
     return (
-        _scored_probe(spark, data_dir)
+        probe_predictions(spark, data_dir)
         .groupBy(side.alias("range_side"))
         .agg(
             F.count("*").alias("n"),
@@ -68,7 +70,7 @@ def prediction_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check, half star by half star, whether predictions match the ratings really given."""
     stars = F.floor(F.col("prediction") * 2 + 0.5) / 2
     return (
-        _scored_probe(spark, data_dir)
+        probe_predictions(spark, data_dir)
         .groupBy(stars.alias("stars"))
         .agg(
             F.count("*").alias("n"),
@@ -121,61 +123,13 @@ def model_gain_significance(spark: SparkSession, data_dir: str) -> DataFrame:
 def genre_effect_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether each user's liking for genres, which the final model lacks, lowers the error."""
     ratings, probe = read_ratings(spark, data_dir), read_probe(spark, data_dir)
-    genres = read_catalogue(spark, data_dir).select("movie_id", genre_list().alias("genres"))
-    model = fit_effects(ratings)
-
-    def by_genre(rows: DataFrame, like: DataFrame) -> DataFrame:
-        listed = lookup(rows, genres, "movie_id", like=like)
-        return listed.withColumn("genre", F.explode_outer("genres"))
-
-    # Equal probe rows travel as one, so that each can be put together again from its genres.
-    row = ["user_id", "movie_id", "residual"]
-    tested = stage(model.residuals(probe).groupBy(*row).count())
-    judged = lookup(ratings, tested.select("user_id").distinct(), "user_id", "left_semi", max_rows=model.n_users)
-    likings = model.next_effect(by_genre(model.residuals(judged), ratings), ["user_id", "genre"])
-    liked = lookup(by_genre(tested, tested), stage(likings.drop("n")), ["user_id", "genre"])
-    rows = liked.groupBy(*row, "count").agg(F.avg(F.zeroifnull("effect")).alias("liking"))
-
-    errors = {"base": F.col("residual"), "genre": F.col("residual") - F.col("liking")}
-    scores = [
-        {
-            "model": F.lit(name),
-            "n": F.zeroifnull(F.sum("count")),
-            "rmse": F.sqrt(F.sum(F.col("count") * error * error) / F.sum("count")),
-        }
-        for name, error in errors.items()
-    ]
-    return aggregate_rows(rows, scores)
+    return try_genre_likings(fit_effects(ratings), ratings, probe, read_catalogue(spark, data_dir))
 
 
 def time_effect_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether the time of rating, which the final model lacks, lowers the error."""
     ratings, probe = read_ratings(spark, data_dir), read_probe(spark, data_dir)
-    model = fit_effects(ratings)
-    # Ratings without a time share a period, under a number that no real period can reach.
-    periods = {
-        f"period_{days}": F.coalesce(period_number(days), F.lit(2**62)) for days in PERIOD_DAYS
-    }
-    residuals = model.residuals(ratings).withColumns(periods)
-    residuals = residuals.unpivot("residual", list(periods), "length", "period")
-    effects = stage(model.next_effect(residuals, ["length", "period"]))
-    n_periods = effects.count()
-
-    probe = probe.withColumns(periods)
-    scored = model.predict_seen(probe)
-    for name in periods:
-        table = effects.where(F.col("length") == name).select("period", "effect")
-        scored = lookup(scored, table.toDF(name, f"{name}_effect"), name, max_rows=n_periods, like=probe)
-    scores = [
-        {
-            "period_days": F.lit(days),
-            "n": F.count("*"),
-            "rmse_base": rmse("raw_prediction"),
-            "rmse_time": rmse(F.col("raw_prediction") + F.zeroifnull(f"period_{days}_effect")),
-        }
-        for days in PERIOD_DAYS
-    ]
-    return aggregate_rows(scored, scores)
+    return try_time_effects(fit_effects(ratings), ratings, probe)
 
 
 def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,11 +137,6 @@ def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest(read_ratings(spark, data_dir))
 
 
-def _scored_probe(spark: SparkSession, data_dir: str) -> DataFrame:
-    model = fit_effects(read_ratings(spark, data_dir), read_catalogue(spark, data_dir))
-    return model.predict_seen(read_probe(spark, data_dir))
-
-
 def _model_scores(scored: DataFrame, **predictions: Column) -> DataFrame:
     scores = [
         {"model": F.lit(name), "n": F.count("*"), "rmse": rmse(prediction)}

@@ -36,6 +36,11 @@ SHRUNK_MOVIE_SCORE_SQL = query(
         JOIN (SELECT movie_id, avg(rating) AS movie_mean FROM train GROUP BY 1) USING (movie_id)""",
 )
 
+PROBE_PREDICTIONS_SQL = query(
+    _SHRUNK,
+    "SELECT user_id, movie_id, rating, ts, by_year AS raw_prediction, prediction FROM tested",
+)
+
 RANGE_ADJUSTMENT_IMPACT_SQL = query(
     _SHRUNK,
     f"""SELECT CASE WHEN by_year > 5 THEN 'above' WHEN by_year < 0 THEN 'below' ELSE 'inside' END

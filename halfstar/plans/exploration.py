@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.functions.catalogue import genre_list
-from halfstar.functions.dates import has_plausible_time, rating_date
-from halfstar.operators import explore
-from halfstar.operators.joins import lookup
+from halfstar.operators import explore, trends
 from halfstar.operators.splits import holdout
 from halfstar.session import concurrently
 from halfstar.sources.outputs import Output
@@ -78,63 +75,14 @@ def spread_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def genre_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how much and how well each genre is rated. Movies without one count under null."""
-    genres = read_catalogue(spark, data_dir).select("movie_id", genre_list().alias("genres"))
-    rated = lookup(read_ratings(spark, data_dir), genres, "movie_id")
-    audiences = _by_genre(rated).agg(F.count_distinct("user_id").alias("n_users"))
-
-    # Everything but the number of users adds up from per-movie figures.
-    movies = read_ratings(spark, data_dir).groupBy("movie_id").agg(
-        F.count("*").alias("n"),
-        F.sum("rating").alias("total"),
-        F.sum(F.col("rating") ** 2).alias("squares"),
-    )
-    totals = _by_genre(movies.join(genres, "movie_id", "left")).agg(
-        F.sum("n").alias("n"),
-        F.count("*").alias("n_movies"),
-        F.sum("total").alias("total"),
-        F.sum("squares").alias("squares"),
-    )
-    audiences = audiences.withColumnRenamed("genre", "audience_genre")
-    return totals.join(audiences, F.expr("genre <=> audience_genre")).selectExpr(
-        "genre",
-        "n",
-        "n_users",
-        "n_movies",
-        "total / n AS mean_rating",
-        "sqrt(try_divide(greatest(squares - total * total / n, 0), n - 1)) AS sd_rating",
-    )
+    """Show how much, and how well, each genre is rated."""
+    return trends.summary_by_genre(read_ratings(spark, data_dir), read_catalogue(spark, data_dir))
 
 
 def monthly_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track rating volume, new users and the drift of the mean rating from month to month."""
-    dated = read_ratings(spark, data_dir).where(has_plausible_time())
-    visits = dated.groupBy("user_id", F.trunc(rating_date(), "month").alias("month_start")).agg(
-        F.count("*").alias("n"), F.sum("rating").alias("total")
-    )
-    # Both windows span months, of which 130 years have 1,560.
-    is_new = F.col("month_start") == F.min("month_start").over(Window.partitionBy("user_id"))
-    months = (
-        visits.withColumn("is_new", is_new)
-        .groupBy("month_start")
-        .agg(
-            F.sum("n").alias("n"),
-            F.count("*").alias("n_users"),
-            F.count_if("is_new").alias("n_new_users"),
-            F.sum("total").alias("total"),
-        )
-    )
-    so_far = Window.orderBy("month_start")
-    means = {
-        "mean_rating": F.col("total") / F.col("n"),
-        "running_mean": F.sum("total").over(so_far) / F.sum("n").over(so_far),
-    }
-    return months.withColumns(means).drop("total")
+    return trends.summary_by_month(read_ratings(spark, data_dir))
 
 
 def _all_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return explore.group_summary(read_ratings(spark, data_dir), read_catalogue(spark, data_dir))
-
-
-def _by_genre(rows: DataFrame) -> GroupedData:
-    return rows.withColumn("genre", F.explode_outer("genres")).groupBy("genre")

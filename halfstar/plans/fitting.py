@@ -17,6 +17,11 @@ def plain_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_effects(ratings, catalogue, penalty=0).effects()
 
 
+def shrunk_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit movie, user and year effects at the default penalty: the model that is served."""
+    return fit_effects(read_ratings(spark, data_dir), read_catalogue(spark, data_dir)).effects()
+
+
 def effect_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the distribution of the unpenalized movie, user and year effects, in 30 bins each."""
     bins = histogram(plain_effects(spark, data_dir), "effect", fixed_count(), by="dimension")

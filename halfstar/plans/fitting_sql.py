@@ -4,6 +4,8 @@ from halfstar.plans.sql_parts import ALL_EFFECTS, THIRTY_BINS, TRAIN, bins, effe
 
 PLAIN_EFFECTS_SQL = query(TRAIN, effects("SELECT 0"), f"SELECT * FROM {ALL_EFFECTS}")
 
+SHRUNK_EFFECTS_SQL = query(TRAIN, effects(), f"SELECT * FROM {ALL_EFFECTS}")
+
 EFFECT_HISTOGRAMS_SQL = query(
     TRAIN,
     effects("SELECT 0"),

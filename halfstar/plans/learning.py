@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.models.content import estimate_from_content, predict_from_features
+from halfstar.models.content import estimate_from_content
 from halfstar.models.effects import fit_effects
 from halfstar.models.factor_search import recommend_by_factors
 from halfstar.models.factors import fit_factors
+from halfstar.models.features import predict_from_features
 from halfstar.sources.scratch import stage
 from halfstar.sources.tables import read_catalogue, read_probe, read_ratings
 

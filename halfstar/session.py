@@ -10,7 +10,8 @@ from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -98,6 +99,13 @@ def portable(function: Callable) -> Callable:
     return function
 
 
+def deal_groups(rows: DataFrame, keys: Sequence[str], group_no: Column) -> GroupedData:
+    """Group by ``keys``, dealing the groups out to tasks in turn. Hashing a few would clump them."""
+    n_tasks = shuffle_partitions(rows.sparkSession)
+    dealt = rows.withColumn("_task", F.pmod(group_no, F.lit(n_tasks)).cast("int"))
+    return dealt.repartitionById(n_tasks, "_task").groupBy("_task", *keys)
+
+
 def map_batches(rows: DataFrame, function: Callable, schema: pa.Schema, **arguments) -> DataFrame:
     """Pass each task's Arrow batches through ``function``, which yields batches of ``schema``."""
     return rows.mapInArrow(partial(portable(function), **arguments), from_arrow_schema(schema))

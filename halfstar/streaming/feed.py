@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.dates import has_plausible_time, rating_date
 from halfstar.models.effects import DEFAULT_PENALTY
+from halfstar.operators.aggregates import rating_totals
 from halfstar.operators.merge import UpsertTable, newest_rows
 from halfstar.operators.ranking import top_k
 from halfstar.sources.outputs import Output
@@ -34,8 +35,7 @@ def stream_movie_effects(spark: SparkSession, data_dir: str, output: str | None
     Only counts and totals are stored. Every event moves the overall mean, and with it all effects,
     so these are derived when the table is read.
     """
-    totals = runner.unique_events(spark, data_dir).groupBy("movie_id")
-    totals = totals.agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
+    totals = rating_totals(runner.unique_events(spark, data_dir), "movie_id")
     movies = _upsert(totals, Output(spark, output), "movie_totals", ["movie_id"], ["n"])
 
     n, total = F.col("n"), F.col("total")

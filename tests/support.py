@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import os
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -114,6 +115,13 @@ def largest_partition_share(rows: DataFrame) -> float:
     return max(sizes.values()) / sizes.total()
 
 
+def final_plan(rows: DataFrame) -> str:
+    """The physical plan as text: the one that ran, if the frame has been collected."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue().partition("\n+- == Initial Plan ==")[0]
+
+
 def _in_order(table: pa.Table) -> pa.Table:
     exact = [column for column in table.columns if not pa.types.is_floating(column.type)]
     rough = [pc.round(column, 7) for column in table.columns if pa.types.is_floating(column.type)]

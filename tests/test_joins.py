@@ -1,9 +1,15 @@
 import pytest
 from pyspark.sql import functions as F
 
-from halfstar.operators.joins import fits_broadcast, hot_key_test, lookup, with_group_totals
+from halfstar.operators.joins import (
+    RepeatedLookup,
+    fits_broadcast,
+    hot_key_test,
+    lookup,
+    with_group_totals,
+)
 from halfstar.session import BROADCAST_BYTES
-from tests.support import AS_IF_HUGE, largest_partition_share, settings, tuples
+from tests.support import AS_IF_HUGE, final_plan, largest_partition_share, settings, tuples
 
 
 @pytest.fixture
@@ -39,6 +45,14 @@ def test_no_task_of_a_shuffled_join_gets_a_whole_hot_key(spark, skewed, table):
         assert largest_partition_share(totalled) < 0.16
 
 
+def test_a_repeated_lookup_shuffles_only_the_tables(spark, skewed, table):
+    with settings(spark, AS_IF_HUGE), RepeatedLookup(skewed, "key", max_rows=900) as by_key:
+        for current in (table, table.where("key % 2 = 1")):
+            joined = by_key(current)
+            assert tuples(joined) == tuples(skewed.join(current, "key"))
+        assert final_plan(joined).count("ENSURE_REQUIREMENTS") == 1
+
+
 def test_even_keys_are_not_hot(spark, table):
     with settings(spark, AS_IF_HUGE):
         assert hot_key_test(table, ["key"]) is None
