@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import number, replace_out_of_range, shrunk_mean, unseen_label
-from halfstar.operators.joins import lookup
+from halfstar.operators.joins import fits_broadcast, lookup, rows_for
 from halfstar.session import literal_frame, pin
 from halfstar.sources.outputs import Snapshot
 from halfstar.sources.scratch import stage
@@ -163,6 +163,19 @@ class EffectModel:
         movies = stage(self.movies.unionByName(unrated, allowMissingColumns=True))
         return replace(self, movies=movies, summary=self.summary._replace(n_movies=movies.count()))
 
+    def narrowed_to(self, batch: DataFrame, n_rows: int) -> EffectModel:
+        """Keep only the effects that a small batch needs, so that scoring it moves no others."""
+
+        def narrow(table: DataFrame, key: str, size: int) -> tuple[DataFrame, int]:
+            if size <= n_rows or fits_broadcast(table, size):
+                return table, size
+            return rows_for(table, batch, [key], n_rows), n_rows
+
+        movies, n_movies = narrow(self.movies, "movie_id", self.summary.n_movies)
+        users, n_users = narrow(self.users, "user_id", self.n_users)
+        summary = self.summary._replace(n_movies=n_movies)
+        return replace(self, summary=summary, n_users=n_users, movies=movies, users=users)
+
     def effects(self) -> DataFrame:
         """All effects in one table: ``dimension``, ``group_id``, ``n`` and ``effect``."""
         tables = [("movie", "movie_id", self.movies), ("user", "user_id", self.users)]

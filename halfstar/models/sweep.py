@@ -22,7 +22,7 @@ from halfstar.models.effects import (
     join_years,
     movie_totals,
 )
-from halfstar.operators.joins import hot_key_test, lookup, with_group_totals
+from halfstar.operators.joins import hot_key_test, lookup, rows_for, with_group_totals
 from halfstar.session import concurrently, literal_frame
 
 # The penalties that tuning tries: 0, 0.25, ..., 10.
@@ -82,16 +82,8 @@ def sweep_movies(
     """Sweep movie effects alone, over the test rows whose user and movie occur in ``train``."""
     _check_grid(penalties)
     residuals = centre_movies(movie_totals(train))
-    users = train.select("user_id").distinct()
-    rows = lookup(
-        _with_movie_sums(test, residuals, "inner"),
-        users,
-        "user_id",
-        "left_semi",
-        max_rows=residuals.summary.n_ratings,
-        like=test,
-    )
-    return Sweep(penalties, rows, residuals.summary)
+    rows = rows_for(test, train, ["user_id"], residuals.summary.n_ratings)
+    return Sweep(penalties, _with_movie_sums(rows, residuals, "inner"), residuals.summary)
 
 
 def sweep_effects(
@@ -109,7 +101,7 @@ def sweep_effects(
     residuals, is_hot = concurrently(
         train.sparkSession,
         lambda: centre_movies(movie_totals(train), catalogue),
-        lambda: hot_key_test(train, ["user_id"]),
+        lambda: hot_key_test(train.select("user_id").union(test.select("user_id")), ["user_id"]),
     )
     how = "left" if keep_unseen else "inner"
     fitted = _with_movie_sums(train, residuals, "inner")

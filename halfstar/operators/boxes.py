@@ -14,13 +14,14 @@ from halfstar.sources.scratch import stage
 OUTLIER_REACH = 1.5
 
 
-def box_statistics(ratings: DataFrame) -> DataFrame:
+def box_statistics(ratings: DataFrame, weight: str | None = None) -> DataFrame:
     """Quartiles, whiskers and the number of outliers of ``rating`` per integer ``group``.
 
     A whisker ends at the furthest rating that is no outlier, but never inside the box.
+    ``weight`` names a column that says how many ratings each row stands for.
     """
     frequencies = ratings.groupBy("group", F.col("rating").alias("value"))
-    frequencies = stage(frequencies.agg(F.count("*").alias("weight")))
+    frequencies = stage(frequencies.agg(F.sum(weight or F.lit(1)).alias("weight")))
     quartiles = quantiles(frequencies, (0.25, 0.5, 0.75), (SCALE_LOW, SCALE_HIGH))
     boxes = literal_frame(
         ratings.sparkSession,

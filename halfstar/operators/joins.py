@@ -58,6 +58,14 @@ def lookup(
     return hot.salt(rows).join(hot.copy(table), hot.join_keys, how).drop("_salt")
 
 
+def rows_for(rows: DataFrame, wanted: DataFrame, on: Sequence[str], max_rows: int) -> DataFrame:
+    """Those of ``rows`` whose keys occur in ``wanted``, which has at most ``max_rows`` rows.
+
+    If the wanted keys can be broadcast, ``rows`` is only scanned and not shuffled.
+    """
+    return lookup(rows, wanted.select(*on).distinct(), on, "left_semi", max_rows=max_rows)
+
+
 class RepeatedLookup(AbstractContextManager):
     """An inner `lookup` of one table after another for the same rows, as in an iterative fit.
 

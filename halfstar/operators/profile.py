@@ -13,24 +13,40 @@ from halfstar.operators.joins import lookup
 
 def enrich(ratings: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Add the catalogue's columns to every rating; they are null for an unlisted movie."""
-    added = [name for name in catalogue.columns if name != "movie_id"]
+    added = catalogue.drop("movie_id").columns
     return lookup(ratings, catalogue, "movie_id").select(*ratings.columns, *added)
 
 
-def profile_columns(rows: DataFrame) -> DataFrame:
-    """One row per column with its type and its number of nulls and NaNs."""
+def profile_columns(rows: DataFrame, weight: str | None = None) -> DataFrame:
+    """One row per column with its type and its number of nulls and NaNs.
+
+    ``weight`` names a column that says how many rows each row stands for.
+    """
+    n = F.lit(1) if weight is None else F.col(weight)
     columns = [
         {
             "column_name": F.lit(field.name),
             "data_type": F.lit(field.dataType.simpleString()),
-            "n_rows": F.count("*"),
-            "n_missing": F.count_if(_is_missing(rows, field)),
+            "n_rows": F.zeroifnull(F.sum(n)),
+            "n_missing": F.zeroifnull(F.sum(F.when(_is_missing(rows, field), n))),
         }
         for field in rows.schema
+        if field.name != weight
     ]
     return aggregate_rows(rows, columns).withColumn("any_missing", F.col("n_missing") > 0)
 
 
+def profile_enriched(ratings: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """The profile of what `enrich` would give, joining one row per movie and pattern of gaps."""
+    others = [field for field in ratings.schema if field.name != "movie_id"]
+    patterns = ratings.groupBy("movie_id", *(_is_missing(ratings, field) for field in others)).agg(
+        F.count("*").alias("n"), *(F.max(field.name).alias(field.name) for field in others)
+    )
+    enriched = patterns.join(catalogue, "movie_id", "left")
+    columns = [*ratings.columns, *catalogue.drop("movie_id").columns]
+    return profile_columns(enriched.select(*columns, "n"), weight="n")
+
+
 def count_defects(ratings: DataFrame, catalogue: DataFrame) -> DataFrame:
     """One row per kind of ``defect``, with the number and ``share`` of ratings that have it.
 

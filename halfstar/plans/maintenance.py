@@ -33,7 +33,7 @@ def upsert_latest_ratings(spark: SparkSession, data_dir: str, output: str | None
     outcome = (
         F.when(F.isnull("event_id"), "kept").when(F.col("in_history"), "updated").otherwise("inserted")
     )
-    return table.compact().select(*RATING_COLUMNS, outcome.alias("outcome"))
+    return table.read().select(*RATING_COLUMNS, outcome.alias("outcome"))
 
 
 def merge_movie_edits(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -49,7 +49,7 @@ def merge_movie_edits(spark: SparkSession, data_dir: str, output: str | None = N
         table.merge(read_catalogue(spark, data_dir).to(edits.schema))
     table.merge(edits)
 
-    listed = table.compact().where("edit_kind IS DISTINCT FROM 'remove'")
+    listed = table.read().where("edit_kind IS DISTINCT FROM 'remove'")
     return listed.select("movie_id", "title", "genres", "movie_year", "edit_id")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.operators.profile import count_defects, enrich, profile_columns
+from halfstar.operators.profile import count_defects, enrich, profile_enriched
 from halfstar.operators.ranking import first_rows
 from halfstar.session import pin
 from halfstar.sources.outputs import Output
@@ -21,13 +21,13 @@ def movie_release_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_ratings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store every rating, good or bad, with its movie's title, genres and release year."""
-    tables = {"ratings": _enriched(spark, data_dir)}
-    return Output(spark, output).publish("enriched", tables)["ratings"]
+    enriched = enrich(read_table(spark, data_dir, "ratings"), read_catalogue(spark, data_dir))
+    return Output(spark, output).publish("enriched", {"ratings": enriched})["ratings"]
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the size, column types and missing values of the enriched ratings."""
-    return profile_columns(_enriched(spark, data_dir))
+    return profile_enriched(read_table(spark, data_dir, "ratings"), read_catalogue(spark, data_dir))
 
 
 def preview_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +55,3 @@ def rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("rating").alias("min_rating"),
         F.max("rating").alias("max_rating"),
     )
-
-
-def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:
-    return enrich(read_table(spark, data_dir, "ratings"), read_catalogue(spark, data_dir))

@@ -60,14 +60,15 @@ def stream_weekly_most_rated(
         .agg(F.count("*").alias("n"), F.avg("rating").alias("mean_rating"))
     )
 
-    def rank(changed: DataFrame, tag: str) -> None:
+    def rank(batch: runner.Batch) -> None:
+        contenders = batch.rows
         if (stored := folder.latest(name)) is not None:
-            both = changed.unionByName(stored["chart"].drop("place"))
-            changed = newest_rows(both, ["week_start", "movie_id"], ["n"])
-        chart = top_k(changed, ["week_start"], [F.desc("n"), "movie_id"], CHART_LENGTH)
-        folder.publish_once(name, tag, lambda: {"chart": chart})
+            both = contenders.unionByName(stored["chart"].drop("place"))
+            contenders = newest_rows(both, ["week_start", "movie_id"], ["n"])
+        chart = top_k(contenders, ["week_start"], [F.desc("n"), "movie_id"], CHART_LENGTH)
+        folder.publish_once(name, batch.tag, lambda: {"chart": chart})
 
-    runner.for_each_batch(counts, folder, name, rank, mode="update")
+    runner.for_each_batch(counts, folder, name, rank)
     return folder[name]["chart"].select("week_start", "place", "movie_id", "n", "mean_rating")
 
 
@@ -76,5 +77,5 @@ def _upsert(
 ) -> DataFrame:
     """Merge every batch into a table that keeps each key's highest version, and read that table."""
     table = UpsertTable(output, name, keys, lambda rows: newest_rows(rows, keys, version))
-    runner.for_each_batch(stream, output, name, lambda batch, _: table.merge(batch), mode="update")
+    runner.for_each_batch(stream, output, name, lambda batch: table.merge(batch.rows))
     return table.read().select(stream.columns)

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.models.effects import EffectModel
-from halfstar.operators.joins import lookup
+from halfstar.operators.joins import lookup, rows_for
 from halfstar.operators.merge import UpsertTable, newest_rows
 from halfstar.sources.outputs import Output
 from halfstar.sources.scratch import stage
@@ -36,65 +36,69 @@ def learn_online(events: DataFrame, model: EffectModel, output: Output) -> DataF
     Returns one row per event: the ``prediction`` made before learning from it, and the
     ``fixed_prediction`` of the uncorrected model for comparison.
     """
-    corrections = UpsertTable(output, "corrections", _KEYS, lambda rows: newest_rows(rows, _KEYS, ["n"]))
+    log, corrections = "online_predictions", UpsertTable(output, "corrections", _KEYS, _most_learnt)
 
-    def learn(batch: DataFrame, tag: str) -> None:
+    def learn(batch: runner.Batch) -> None:
+        predict = partial(_predict, batch, model, corrections)
         # The nudges follow from the stored predictions alone, so a replay cannot learn twice.
-        predicted = runner.append_once(
-            output, "online_predictions", tag, lambda: _predict(batch, model, corrections)
-        )
-        corrections.merge(_nudge(predicted, model.penalty))
+        predicted = runner.append_once(output, log, batch.tag, predict)
+        corrections.merge(_nudge(predicted, batch.n, model.penalty))
 
     runner.for_each_batch(events, output, corrections.name, learn)
-    return runner.read_log(output, "online_predictions").select(
+    return runner.read_log(output, log).select(
         "event_id", "user_id", "movie_id", "rating", "logged_at", "prediction", "fixed_prediction"
     )
 
 
-def _predict(batch: DataFrame, model: EffectModel, corrections: UpsertTable) -> DataFrame:
+def _predict(batch: runner.Batch, model: EffectModel, corrections: UpsertTable) -> DataFrame:
     """Score a batch, keeping each row's groups with their counts and shifts so far."""
     groups = {f"{dimension}_group": F.expr(group) for dimension, group in _GROUPS.items()}
-    scored = rows = stage(model.predict_with_fallback(batch).withColumns(groups))
-    n_rows = rows.count()
-    known = corrections.read() if corrections.exists() else None
+    scored = model.narrowed_to(batch.rows, batch.n).predict_with_fallback(batch.rows)
+    scored = _with_corrections(scored.withColumns(groups), batch.n, corrections)
+    raw = sum((F.col(f"{dimension}_shift") for dimension in _GROUPS), F.col("raw_prediction"))
+    outcome = {
+        "fixed_prediction": F.col("prediction"),
+        "prediction": model.summary.adjust(raw),
+        "error": F.col("rating") - raw,
+    }
+    return scored.withColumns(outcome).drop("raw_prediction")
+
+
+def _with_corrections(rows: DataFrame, n_rows: int, corrections: UpsertTable) -> DataFrame:
+    """Add ``<dimension>_new`` and ``<dimension>_shift``, which are 0 for an untouched group."""
+    if not corrections.exists():
+        zeros = (("0L", "new"), ("0D", "shift"))
+        return rows.selectExpr("*", *(f"{zero} AS {d}_{name}" for d in _GROUPS for zero, name in zeros))
+
+    known = corrections.read()
+    corrected = rows = stage(rows)
     for dimension in _GROUPS:
         group, state = f"{dimension}_group", [f"{dimension}_new", f"{dimension}_shift"]
-        if known is None:
-            scored = scored.withColumns(dict(zip(state, (F.expr("0L"), F.expr("0D")))))
-            continue
         table = known.where(F.col("dimension") == dimension).select("group_id", "n", "shift")
-        touched = rows.select(group).distinct()
-        table = lookup(table.toDF(group, *state), touched, group, "left_semi", max_rows=n_rows)
-        scored = lookup(scored, table, group, max_rows=n_rows, like=rows).fillna(0, state)
-
-    raw = sum((F.col(f"{dimension}_shift") for dimension in _GROUPS), F.col("raw_prediction"))
-    return scored.withColumns(
-        {
-            "fixed_prediction": F.col("prediction"),
-            "prediction": model.summary.adjust(raw),
-            "error": F.col("rating") - raw,
-        }
-    ).drop("raw_prediction")
+        table = rows_for(table.toDF(group, *state), rows, [group], n_rows)
+        corrected = lookup(corrected, table, group, max_rows=n_rows, like=rows).fillna(0, state)
+    return corrected
 
 
-def _nudge(predicted: DataFrame, penalty: float) -> DataFrame:
+def _nudge(predicted: DataFrame, n_rows: int, penalty: float) -> DataFrame:
     """The new corrections of the groups in a scored batch.
 
     An effect moves by its rows' summed error over its whole count plus the penalty. That makes it
     the shrunk mean of the old and new residuals together. Users then learn from the error that
     movies leave, and years from what users leave.
     """
-    n_rows, rows, updates = predicted.count(), predicted, []
+    rows, updates = predicted, []
     for dimension in _GROUPS:
         group = f"{dimension}_group"
         n_new = F.max(f"{dimension}_new") + F.count("*")
         step = F.sum("error") / (F.zeroifnull(F.max(f"{dimension}_n")) + n_new + penalty)
-        steps = stage(
-            rows.groupBy(group).agg(
-                n_new.alias("n"), step.alias("step"), (F.max(f"{dimension}_shift") + step).alias("shift")
-            )
-        )
-        updates.append(steps.selectExpr(f"'{dimension}' AS dimension", f"{group} AS group_id", "n", "shift"))
+        shift = F.max(f"{dimension}_shift") + step
+        steps = stage(rows.groupBy(group).agg(n_new, step, shift).toDF(group, "n", "step", "shift"))
+        updates.append(steps.select(F.lit(dimension), group, "n", "shift"))
         rows = lookup(rows, steps.select(group, "step"), group, max_rows=n_rows, like=predicted)
         rows = rows.withColumn("error", F.col("error") - F.col("step")).drop("step")
-    return reduce(DataFrame.unionByName, updates)
+    return reduce(DataFrame.union, updates).toDF(*_KEYS, "n", "shift")
+
+
+def _most_learnt(corrections: DataFrame) -> DataFrame:
+    return newest_rows(corrections, _KEYS, ["n"])

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.operators.asof import with_next_event
-from halfstar.operators.joins import lookup
+from halfstar.operators.joins import rows_for
 from halfstar.operators.merge import UpsertTable, oldest_rows
 from halfstar.sources.outputs import Output
 from halfstar.sources.scratch import stage
@@ -39,8 +39,8 @@ def stream_request_outcomes(
         allowMissingColumns=True,
     )
 
-    def match(batch: DataFrame, tag: str) -> None:
-        arrived = runner.append_once(folder, "traffic", tag, batch.distinct)
+    def match(batch: runner.Batch) -> None:
+        arrived = runner.append_once(folder, "traffic", batch.tag, batch.rows.distinct)
         outcomes.merge(_matches(_affected(runner.read_log(folder, "traffic"), arrived)))
 
     runner.for_each_batch(traffic, folder, name, match)
@@ -56,8 +56,7 @@ def _affected(log: DataFrame, arrived: DataFrame) -> DataFrame:
     limits = (F.min("at") - HORIZON).cast("string"), (F.max("at") + HORIZON).cast("string")
     n_arrived, *limits = arrived.agg(F.count("*"), *limits).first()
     recent = log.where(F.col("at").between(*(F.lit(at).cast("timestamp_ntz") for at in limits)))
-    pairs = arrived.select(_PAIR).distinct()
-    return stage(lookup(recent, pairs, _PAIR, "left_semi", max_rows=n_arrived))
+    return stage(rows_for(recent, arrived, _PAIR, n_arrived))
 
 
 def _matches(traffic: DataFrame) -> DataFrame:

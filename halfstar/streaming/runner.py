@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -12,8 +13,13 @@ from halfstar.session import literal_frame
 from halfstar.sources.outputs import Output, read_across
 from halfstar.sources.tables import stream_table
 
-# Takes a micro-batch and a tag that is the same whenever that batch is replayed.
-BatchHandler = Callable[[DataFrame, str], None]
+
+class Batch(NamedTuple):
+    """A cached micro-batch of ``n`` rows. Its ``tag`` is the same whenever it is replayed."""
+
+    rows: DataFrame
+    n: int
+    tag: str
 
 
 def counted_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,24 +53,24 @@ def finish(*queries: StreamingQuery) -> None:
 
 
 def for_each_batch(
-    stream: DataFrame, output: Output, name: str, handle: BatchHandler, mode: str = "append"
+    stream: DataFrame, output: Output, name: str, handle: Callable[[Batch], None]
 ) -> None:
-    """Pass every micro-batch to ``handle``, which must publish under ``name`` and be replayable.
+    """Pass the new and changed rows of every micro-batch to ``handle``.
 
-    If nothing has ever arrived, it is given an empty batch, so that its tables exist.
+    It must publish under ``name``, and do no harm if it gets the same batch again. If nothing has
+    ever arrived, it is given an empty batch, so that its tables exist.
     """
 
-    def consume(batch: DataFrame, batch_id: int) -> None:
-        # Running the batch exactly once commits its state, however often the handler reads it.
-        batch.persist().count()
+    def consume(rows: DataFrame, batch_id: int) -> None:
+        # Counting runs the whole batch, which commits its state even if a replay is then skipped.
         try:
-            handle(batch, f"batch-{batch_id}")
+            handle(Batch(rows, rows.persist().count(), f"batch-{batch_id}"))
         finally:
-            batch.unpersist()
+            rows.unpersist()
 
-    finish(start(stream.writeStream.outputMode(mode).foreachBatch(consume), output, name))
+    finish(start(stream.writeStream.outputMode("update").foreachBatch(consume), output, name))
     if output.latest(name) is None:
-        handle(literal_frame(output.spark, [], stream.schema.toDDL()), "empty")
+        handle(Batch(literal_frame(output.spark, [], stream.schema.toDDL()), 0, "empty"))
 
 
 def append_once(output: Output, name: str, tag: str, build: Callable[[], DataFrame]) -> DataFrame:

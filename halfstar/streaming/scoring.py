@@ -19,9 +19,10 @@ def stream_score_requests(spark: SparkSession, data_dir: str, output: str | None
     model = fixed_model(folder, "serving_model", lambda: fit_serving_model(spark, data_dir))
     requests = stream_table(spark, data_dir, "score_requests").drop("requested_at")
 
-    def answer(batch: DataFrame, tag: str) -> None:
-        answers = model.predict_with_fallback(batch).select(*batch.columns, "prediction")
-        runner.append_once(folder, name, tag, lambda: answers)
+    def answer(batch: runner.Batch) -> None:
+        scored = model.narrowed_to(batch.rows, batch.n).predict_with_fallback(batch.rows)
+        answers = scored.select(*requests.columns, "prediction")
+        runner.append_once(folder, name, batch.tag, lambda: answers)
 
     runner.for_each_batch(requests.dropDuplicates(["request_id"]), folder, name, answer)
     return runner.read_log(folder, name)
@@ -32,16 +33,16 @@ def stream_daily_error(spark: SparkSession, data_dir: str, output: str | None =
     folder, name = Output(spark, output), "daily_errors"
     model = fixed_model(folder, "monitored_model", lambda: fit_effects(read_ratings(spark, data_dir)))
 
-    def record(batch: DataFrame, tag: str) -> None:
+    def record(batch: runner.Batch) -> None:
+        scored = model.narrowed_to(batch.rows, batch.n).predict(batch.rows)
         error = F.col("prediction") - F.col("rating")
-        days = model.predict(batch).groupBy(F.col("logged_at").cast("date").alias("log_date"))
-        sums = days.agg(
+        sums = scored.groupBy(F.col("logged_at").cast("date").alias("log_date")).agg(
             F.count("prediction").alias("n_scored"),
             F.count("unseen").alias("n_unseen"),
             F.sum(error).alias("errors"),
             F.sum(error * error).alias("squared_errors"),
         )
-        runner.append_once(folder, name, tag, lambda: sums)
+        runner.append_once(folder, name, batch.tag, lambda: sums)
 
     runner.for_each_batch(runner.unique_events(spark, data_dir), folder, name, record)
     n_scored = F.sum("n_scored")
