@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.functions.ratings import number, rmse
+from halfstar.functions.ratings import number
 from halfstar.models.effects import (
     MovieResiduals,
     TrainingSummary,
@@ -23,20 +23,18 @@ from halfstar.models.effects import (
     movie_totals,
 )
 from halfstar.operators.joins import hot_key_test, lookup, rows_for, with_group_totals
-from halfstar.session import concurrently, literal_frame
+from halfstar.session import concurrently
 
 # The penalties that tuning tries: 0, 0.25, ..., 10.
 PENALTY_GRID = tuple(step / 4 for step in range(41))
 
-EFFECT_ORDER = ("movie", "user", "year")
-
 
 @dataclass(frozen=True)
 class Sweep:
-    """Test rows, each with the sums from which its prediction follows at every penalty.
+    """Test rows, each with what it takes to predict it at every penalty.
 
     Besides ``rating`` and ``mu`` they have ``movie_n`` and ``movie_sum``, then, as far as fitted,
-    ``user_n``, ``user_sums``, ``year_n`` and ``year_sums``. The arrays line up with ``penalties``.
+    ``user_n``, ``user_effects`` and ``year_effects``. The arrays line up with ``penalties``.
     ``summary`` describes the training set, if all rows share one.
     """
 
@@ -53,26 +51,26 @@ class Sweep:
             position, shrinkage = "position", "penalty"
         else:
             position, shrinkage = self.penalties.index(penalty), _double(penalty)
-        effects = [
-            f"movie_sum / (movie_n + {shrinkage})",
-            f"user_sums[{position}] / (user_n + {shrinkage})",
-            f"year_sums[{position}] / (year_n + {shrinkage})",
-        ][: EFFECT_ORDER.index(through) + 1]
-        return F.expr(" + ".join(["mu", *(f"coalesce({effect}, 0D)" for effect in effects)]))
+        effects = {
+            "movie": f"movie_sum / (movie_n + {shrinkage})",
+            "user": f"user_effects[{position}]",
+            "year": f"year_effects[{position}]",
+        }
+        used = list(effects.values())[: list(effects).index(through) + 1]
+        return F.expr(" + ".join(["mu", *(f"coalesce({effect}, 0D)" for effect in used)]))
 
     def curve(self, predictions: Mapping[str, Column]) -> DataFrame:
         """One row per ``penalty``: the ``n`` rows scored and each named prediction's error."""
-        grid = F.expr(f"array({', '.join(map(_double, self.penalties))})")
-        errors = (
-            self.rows.select("*", F.posexplode(grid).alias("position", "penalty"))
-            .groupBy("position")
-            .agg(F.count("*").alias("n"), *(rmse(p).alias(name) for name, p in predictions.items()))
-        )
+        every_penalty = F.posexplode(_grid(self.penalties)).alias("position", "penalty")
+        errors = {name: prediction - F.col("rating") for name, prediction in predictions.items()}
+        roots = [F.expr(f"sqrt(avg(`{name}` * `{name}`)) AS `{name}`") for name in predictions]
+        scored = self.rows.select("*", every_penalty).withColumns(errors)
+        scores = scored.groupBy("position").agg(F.count("*").alias("n"), *roots)
+
         # An empty row per penalty keeps the curve whole when there is nothing to score.
-        blank = [(position, penalty, 0) for position, penalty in enumerate(self.penalties)]
-        blank = literal_frame(errors.sparkSession, blank, "position INT, penalty DOUBLE, n BIGINT")
+        blank = self.rows.sparkSession.range(0, 1, 1, 1).select(every_penalty, F.expr("0L AS n"))
         columns = [F.max(name).alias(name) for name in ("penalty", "n", *predictions)]
-        padded = errors.unionByName(blank.coalesce(1), allowMissingColumns=True)
+        padded = scores.unionByName(blank, allowMissingColumns=True)
         return padded.groupBy("position").agg(*columns).drop("position")
 
 
@@ -110,22 +108,21 @@ def sweep_effects(
     rows = with_group_totals(rows, fitted, ["user_id"], totals, is_hot, how)
     if catalogue is not None:
         with_users = with_group_totals(fitted, fitted, ["user_id"], totals, is_hot)
-        rows = join_years(rows, with_users.groupBy("movie_year").agg(*_year_totals(penalties)))
+        rows = join_years(rows, _year_effects(with_users, residuals.movies, penalties))
     return Sweep(penalties, rows, residuals.summary)
 
 
 def separate_penalty_surface(sweep: Sweep, user_penalties: Sequence[float]) -> DataFrame:
     """The error at every ``movie_penalty`` of the sweep combined with every ``user_penalty``."""
     _check_grid(user_penalties)
+    user_sum = F.expr("user_effects[position] * (user_n + penalty)")
     predictions = {
-        f"rmse_{i}": sweep.prediction("movie")
-        + F.expr(f"user_sums[position] / (user_n + {_double(penalty)})")
+        f"rmse_{i}": sweep.prediction("movie") + user_sum / (F.col("user_n") + penalty)
         for i, penalty in enumerate(user_penalties)
     }
     cells = ", ".join(f"{_double(penalty)}, rmse_{i}" for i, penalty in enumerate(user_penalties))
-    surface = sweep.curve(predictions).selectExpr(
-        "penalty AS movie_penalty", f"stack({len(predictions)}, {cells}) AS (user_penalty, rmse)", "n"
-    )
+    unpivoted = f"stack({len(predictions)}, {cells}) AS (user_penalty, rmse)"
+    surface = sweep.curve(predictions).selectExpr("penalty AS movie_penalty", unpivoted, "n")
     return surface.select("movie_penalty", "user_penalty", "n", "rmse")
 
 
@@ -143,25 +140,27 @@ def best_points(curves: DataFrame, models: Sequence[str]) -> DataFrame:
 
 
 def user_totals(penalties: Sequence[float]) -> list[Column]:
-    """Aggregates: a user's count, and per penalty the sum of what movie effects leave."""
-    return _totals("user", [_after_movie(penalty) for penalty in penalties])
+    """Aggregates over a user's training rows: ``user_n``, and ``user_effects`` by penalty."""
+    effects = ", ".join(
+        f"sum(rating - mu - movie_sum / (movie_n + {penalty})) / (count(*) + {penalty})"
+        for penalty in map(_double, penalties)
+    )
+    return [F.count("*").alias("user_n"), F.expr(f"array({effects}) AS user_effects")]
 
 
-def _year_totals(penalties: Sequence[float]) -> list[Column]:
-    residuals = [
-        f"{_after_movie(penalty)} - user_sums[{position}] / (user_n + {_double(penalty)})"
+def _year_effects(with_users: DataFrame, movies: DataFrame, penalties: Sequence[float]) -> DataFrame:
+    """Per year: what its movies' effects leave, less the effects of the users who rated them."""
+    n, residual_sum = F.col("n"), F.col("residual_sum")
+    # Both parts are added up by one aggregate, so the movies enter it with the sign reversed.
+    overshoot = F.transform(_grid(penalties), lambda penalty: -residual_sum * penalty / (n + penalty))
+    parts = with_users.selectExpr("movie_year", "0L AS n", "user_effects AS part").union(
+        movies.select("movie_year", n, overshoot)
+    )
+    effects = ", ".join(
+        f"-sum(get(part, {position})) / (sum(n) + {_double(penalty)})"
         for position, penalty in enumerate(penalties)
-    ]
-    return _totals("year", residuals)
-
-
-def _totals(dimension: str, residuals: Sequence[str]) -> list[Column]:
-    sums = F.expr(f"array({', '.join(f'sum({residual})' for residual in residuals)})")
-    return [F.count("*").alias(f"{dimension}_n"), sums.alias(f"{dimension}_sums")]
-
-
-def _after_movie(penalty: float) -> str:
-    return f"rating - mu - movie_sum / (movie_n + {_double(penalty)})"
+    )
+    return parts.groupBy("movie_year").agg(F.expr(f"array({effects}) AS year_effects"))
 
 
 def _with_movie_sums(rows: DataFrame, residuals: MovieResiduals, how: str) -> DataFrame:
@@ -178,5 +177,9 @@ def _check_grid(penalties: Sequence[float]) -> None:
         check_penalty(penalty)
 
 
+def _grid(penalties: Sequence[float]) -> Column:
+    return F.expr(f"array({', '.join(map(_double, penalties))})")
+
+
 def _double(value: float) -> str:
     return f"{float(value)!r}D"

@@ -14,7 +14,7 @@ from halfstar.models.effects import DEFAULT_PENALTY, check_penalty
 from halfstar.models.sweep import PENALTY_GRID, Sweep, user_totals
 from halfstar.operators.aggregates import rating_totals
 from halfstar.operators.joins import hot_key_test, lookup, with_group_totals
-from halfstar.session import concurrently
+from halfstar.session import concurrently, literal_frame
 from halfstar.sources.scratch import stage
 
 
@@ -84,7 +84,7 @@ def backtest(ratings: DataFrame, penalty: float = DEFAULT_PENALTY) -> DataFrame:
     calendar = sorted(cells.groupBy("year").agg(F.sum("n"), F.sum("total")).collect())
     if len(calendar) < 2:
         schema = "test_year INT, n_train BIGINT, n_scored BIGINT, n_unseen BIGINT, rmse DOUBLE"
-        return ratings.sparkSession.createDataFrame([], schema)
+        return literal_frame(ratings.sparkSession, [], schema)
     years, counts, sums = zip(*calendar)
     test_years, n_train = list(years[1:]), list(accumulate(counts[:-1]))
     means = [total / n for total, n in zip(accumulate(sums), n_train)]

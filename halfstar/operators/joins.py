@@ -115,6 +115,15 @@ def with_group_totals(
     return cold.unionByName(rows.where(is_hot).join(F.broadcast(hot_totals), keys, how))
 
 
+def cluster_by(rows: DataFrame, key: str) -> DataFrame:
+    """Bring each key's rows together, but spread those of a hot key.
+
+    A wide aggregate by ``key`` then shuffles about one partial result per key, and not one per row.
+    """
+    hot = _hot_keys(rows, [key])
+    return hot.salt(rows).repartition(*hot.join_keys).drop("_salt")
+
+
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A never-null test for the most frequent keys of ``rows``, or None if no key is hot."""
     hot = _hot_keys(rows, keys)
