@@ -51,7 +51,7 @@ def jobs() -> dict[str, Job]:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="halfstar", description="Movie-rating analytics on Spark.")
+    parser = argparse.ArgumentParser(prog="halfstar", description="Rating analytics on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in jobs().items():
         purpose = inspect.getdoc(job)

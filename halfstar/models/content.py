@@ -45,7 +45,8 @@ def estimate_from_content(movie_means: DataFrame, catalogue: DataFrame) -> DataF
 
 def _with_features(catalogue: DataFrame) -> DataFrame:
     year = F.col("movie_year")
-    year = F.when(year < _FIRST_YEAR, _FIRST_YEAR).when(year > _LAST_YEAR, _LAST_YEAR).otherwise(year)
+    clamped = F.least(F.greatest(year, F.lit(_FIRST_YEAR)), F.lit(_LAST_YEAR))
+    year = F.when(year.isNotNull(), clamped)
     # No genre name holds a '|', so the decade's token cannot be mistaken for one.
     decade = F.concat_ws("|", F.lit("|decade"), F.floor(year / 10))
     described = catalogue.withColumns(

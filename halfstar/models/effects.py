@@ -266,7 +266,7 @@ def fit_users(
     train: DataFrame, summary: TrainingSummary, movies: DataFrame, penalty: float
 ) -> EffectModel:
     """Fit user effects on what the given movie effects leave."""
-    rated = lookup(train, movies.select("movie_id", "effect"), "movie_id", max_rows=summary.n_movies)
+    rated = lookup(train, movies.drop("movie_year"), "movie_id", max_rows=summary.n_movies)
     effect = shrunk_mean(F.col("rating") - number(summary.mu) - F.col("effect"), penalty)
     users = stage(rated.groupBy("user_id").agg(F.count("*").alias("n"), effect.alias("effect")))
     return EffectModel(summary, float(penalty), users.count(), movies, users)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.ratings import clamp_to_scale, number
 from halfstar.models.factors import FactorModel, Side
 from halfstar.models.recommend import LIST_LENGTH
-from halfstar.operators.joins import lookup
+from halfstar.operators.joins import lookup, rows_for
 from halfstar.operators.ranking import top_k, with_place
 from halfstar.session import deal_groups, portable, shuffle_partitions
 from halfstar.sources.scratch import stage
@@ -35,39 +35,23 @@ _LENGTH_STEPS = 64
 # Covers the rounding error of a score when it is compared with a bound.
 _SLACK = 1e-9
 
-_PICK_SCHEMA = "user_id BIGINT, place INT, movie_id BIGINT, score DOUBLE"
+_PICK_SCHEMA = "user_id BIGINT, bias DOUBLE, place INT, movie_id BIGINT, score DOUBLE"
 
 
 def recommend_by_factors(
     model: FactorModel, ratings: DataFrame, k: int = LIST_LENGTH, page_size: int = PAGE_SIZE
 ) -> DataFrame:
     """For every user of the model, the ``k`` best movies that they lack in ``ratings``."""
-    users, movies = (_vectors(side, model) for side in (model.users, model.movies))
-    typical, longest = users.selectExpr(
-        "zeroifnull(percentile_approx(length, 0.9))", "zeroifnull(max(length))"
-    ).first()
-    promise = F.col("bias") + typical * F.col("length")
-    chart = with_place(movies, [promise.desc(), "movie_id"]).selectExpr(
-        *movies.columns, f"(place - 1) div {page_size} AS page", f"(place - 1) % {page_size} AS slot"
-    )
-    search = _PageSearch(stage(chart), model.movies.n, ratings, k)
-    picks = stage(search.best(users.withColumn("page", F.lit(0).cast("long")), model.users.n, 1))
+    users, movies = _vectors(model.users, model), _vectors(model.movies, model)
+    lengths = F.percentile_approx("length", 0.9), F.max("length")
+    typical, longest = users.agg(*map(F.zeroifnull, lengths)).first()
+    search = _PageSearch(_paged_chart(movies, typical, page_size), model.movies.n, ratings, k)
+    picks = stage(search.best(users.selectExpr("*", "0L AS page"), model.users.n, n_pages=1))
 
     to_beat = picks.where(F.col("place") == k).selectExpr("user_id", "score AS to_beat")
-    searching = _with_last_page(users.join(to_beat, "user_id", "left"), search.chart, longest)
-    searching = stage(searching.where("last_page > 0"))
-    n_searching, last_page = searching.agg(F.count("*"), F.max("last_page")).first()
-    if n_searching:
-        requests = searching.withColumn("page", F.expr("explode(sequence(1L, last_page))"))
-        ids = searching.select("user_id")
-        done, open_ = (
-            lookup(picks, ids, "user_id", how, max_rows=n_searching)
-            for how in ("left_anti", "left_semi")
-        )
-        rivals = open_.unionByName(search.best(requests, n_searching, last_page + 1))
-        picks = done.unionByName(top_k(rivals, ["user_id"], [F.desc("score"), "movie_id"], k))
+    unsettled = _with_last_page(users.join(to_beat, "user_id", "left"), search.chart, longest)
+    picks = search.improve(picks, stage(unsettled.where("last_page > 0")))
 
-    picks = lookup(picks, users.select("user_id", "bias"), "user_id", max_rows=model.users.n, like=users)
     prediction = clamp_to_scale(number(model.mu) + F.col("bias") + F.col("score"))
     return picks.select("user_id", "place", "movie_id", prediction.alias("prediction"))
 
@@ -79,6 +63,19 @@ class _PageSearch:
     ratings: DataFrame
     k: int
 
+    def improve(self, picks: DataFrame, unsettled: DataFrame) -> DataFrame:
+        """Let the pages up to each unsettled user's ``last_page`` compete with their picks."""
+        n_users, last_page = unsettled.agg(F.count("*"), F.max("last_page")).first()
+        if n_users == 0:
+            return picks
+        requests = unsettled.withColumn("page", F.expr("explode(sequence(1L, last_page))"))
+        contested = rows_for(picks, unsettled, ["user_id"], n_users)
+        rivals = contested.unionByName(self.best(requests, n_users, last_page + 1))
+        user_ids = unsettled.select("user_id")
+        settled = lookup(picks, user_ids, "user_id", "left_anti", max_rows=n_users)
+        winners = top_k(rivals, ["user_id"], [F.desc("score"), "movie_id"], self.k)
+        return settled.unionByName(winners)
+
     def best(self, requests: DataFrame, n_users: int, n_pages: int) -> DataFrame:
         """The best unrated movies for each requested ``user_id`` and ``page`` below ``n_pages``."""
         chart = self.chart.where(F.col("page") < n_pages)
@@ -91,7 +88,7 @@ class _PageSearch:
         shard = F.pmod(F.xxhash64("user_id"), F.lit(n_shards))
         requests = requests.withColumn("tile", F.col("page") * n_shards + shard)
         users = requests.join(rated, ["user_id", "page"], "left")
-        users = users.select("tile", "user_id", "factors", "rated")
+        users = users.select("tile", "user_id", "bias", "factors", "rated")
         movies = requests.selectExpr("page", "tile AS movie_tile").distinct().join(chart, "page")
 
         best_of_page, k = portable(_best_of_page), self.k
@@ -112,26 +109,38 @@ def _vectors(side: Side, model: FactorModel) -> DataFrame:
     return side.table.selectExpr(side.key, "bias", f"array({', '.join(names)}) AS factors", length)
 
 
+def _paged_chart(movies: DataFrame, taste_length: float, page_size: int) -> DataFrame:
+    """The movies with their ``page`` and ``slot``, by their promise for tastes of that length."""
+    promise = F.col("bias") + taste_length * F.col("length")
+    chart = with_place(movies, [promise.desc(), "movie_id"])
+    position = (f"(place - 1) div {page_size} AS page", f"(place - 1) % {page_size} AS slot")
+    return stage(chart.selectExpr(*movies.columns, *position))
+
+
 def _with_last_page(users: DataFrame, chart: DataFrame, longest: float) -> DataFrame:
     """Add a ``last_page`` after which no movie can reach the user's score ``to_beat``.
 
     Bounds are kept for pages 1, 2-3, 4-7 and so on, so their table has a fixed, small size.
     """
     step_length = longest / _LENGTH_STEPS + _SLACK
-    steps = chart.where("page > 0").withColumn("step", F.expr(f"explode(sequence(0, {_LENGTH_STEPS}))"))
-    bounds = steps.groupBy("step", F.length(F.bin("page"))).agg(
-        F.max(F.col("bias") + F.col("step") * step_length * F.col("length") + _SLACK).alias("bound"),
-        F.max("page").alias("page"),
+    bound = F.col("bias") + F.col("step") * step_length * F.col("length") + _SLACK
+    bounds = (
+        chart.where("page > 0")
+        .withColumn("step", F.expr(f"explode(sequence(0, {_LENGTH_STEPS}))"))
+        .groupBy("step", F.length(F.bin("page")))
+        .agg(F.struct(F.max(bound).alias("bound"), F.max("page").alias("last")).alias("pages"))
+        .groupBy("step")
+        .agg(F.collect_list("pages").alias("bounds"))
     )
-    bounds = bounds.groupBy("step").agg(F.collect_list(F.struct("bound", "page")).alias("bounds"))
     stepped = users.withColumn("step", F.ceil(F.col("length") / step_length).cast("int"))
     reachable = "filter(bounds, pages -> to_beat IS NULL OR pages.bound >= to_beat)"
     return stepped.join(F.broadcast(bounds), "step").selectExpr(
-        "user_id", "factors", f"array_max({reachable}.page) AS last_page"
+        "user_id", "bias", "factors", f"array_max({reachable}.last) AS last_page"
     )
 
 
 def _best_of_page(users: pa.Table, movies: pa.Table, k: int) -> pa.Table:
+    """Score one shard of users against one page. Equal scores go to the smaller movie id."""
     movies = movies.sort_by("movie_id")
     column_of_slot = np.argsort(movies["slot"].to_numpy())
     factors, biases = _matrix(movies["factors"]), movies["bias"].to_numpy()
@@ -147,6 +156,7 @@ def _best_of_page(users: pa.Table, movies: pa.Table, k: int) -> pa.Table:
             best = scores.argmax(axis=1)
             pick = {
                 "user_id": block["user_id"],
+                "bias": block["bias"],
                 "place": np.full(block.num_rows, place, dtype=np.int32),
                 "movie_id": movies["movie_id"].take(best),
                 "score": scores[rows, best],

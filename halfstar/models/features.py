@@ -111,7 +111,7 @@ def _describe(model: EffectModel, pairs: DataFrame) -> DataFrame:
 
 
 def _fit_ridge(examples: DataFrame, target: str) -> Column:
-    """The combination of `FEATURES` that best gives ``target``, from one pass of summed products."""
+    """The combination of `FEATURES` that best gives ``target``, from one pass of sums."""
     inputs = examples.selectExpr(*(f"{text} AS x{i}" for i, text in enumerate((*FEATURES, target))))
     upper = np.triu_indices(len(FEATURES) + 1)
     sums = inputs.selectExpr(*(f"zeroifnull(sum(x{i} * x{j}))" for i, j in zip(*upper))).first()

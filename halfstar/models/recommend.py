@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.ratings import number, ranking_score
 from halfstar.models.effects import EffectModel, join_years
 from halfstar.operators.aggregates import aggregate_rows
-from halfstar.operators.joins import lookup
+from halfstar.operators.joins import lookup, rows_for
 from halfstar.operators.ranking import first_rows, top_k, with_place
 from halfstar.sources.scratch import stage
 
@@ -35,7 +35,7 @@ def recommend(model: EffectModel, ratings: DataFrame, k: int = LIST_LENGTH) -> D
     rated = ratings.join(F.broadcast(first_page), "movie_id", "left")
     masks = rated.groupBy("user_id").agg(_mask().alias("mask"))
     users = stage(masks.join(model.users, "user_id"))
-    is_served = F.bit_count(F.bitwise_not("mask")) >= k
+    is_served = F.bit_count("mask") + k <= _PAGE
 
     picks = users.where(is_served).select(
         "user_id", "effect", F.posexplode(_free_bits(k)).alias("index", "slot")
@@ -62,18 +62,16 @@ def judge_lists(
     pair = ["user_id", "movie_id"]
     liked = stage(probe.where(F.col("rating") >= LIKED_FROM).select(pair).distinct())
     n_liked = liked.count()
-    known = lookup(ratings.select(pair), liked, pair, "left_semi", max_rows=n_liked).distinct()
-    liked = stage(liked.join(known, pair, "left_anti").withColumn("is_liked", F.lit(True)))
+    known = rows_for(ratings.select(pair), liked, pair, n_liked).distinct()
+    new = liked.join(known, pair, "left_anti").withColumn("is_liked", F.lit(True))
 
-    judged = liked.select("user_id").distinct()
-    listed = lookup(lists, judged, "user_id", "left_semi", max_rows=n_liked, like=judged)
-    listed = lookup(listed.select(*pair, "place"), liked, pair, max_rows=n_liked, like=liked)
     users = (
-        listed.unionByName(liked, allowMissingColumns=True)
+        rows_for(lists, liked, ["user_id"], n_liked)
+        .join(new, pair, "full")
         .groupBy("user_id")
         .agg(
             F.count("place").alias("n_listed"),
-            F.count_if(F.isnull("place")).alias("n_liked"),
+            F.count("is_liked").alias("n_liked"),
             *(F.expr(f"count_if(is_liked AND place <= {k}) AS hits_{k}") for k in cutoffs),
         )
         .where("n_listed > 0 AND n_liked > 0")
@@ -110,18 +108,20 @@ def _pick_from_all_pages(
     pages = users.selectExpr(
         "user_id", "effect", f"explode(sequence(0, least(n + {k}, {n_movies}) div {_PAGE})) AS page"
     )
-    open_pages = pages.join(masks, ["user_id", "page"], "left").fillna(0, "mask").where("mask <> -1")
-    free = top_k(open_pages, ["user_id"], ["page"], k).withColumn("bit", F.explode(_free_bits(k)))
+    pages = pages.join(masks, ["user_id", "page"], "left").fillna(0, "mask")
+    open_pages = top_k(pages.where(F.bit_count("mask") < _PAGE), ["user_id"], ["page"], k)
+    free = open_pages.withColumn("bit", F.explode(_free_bits(k)))
     free = free.selectExpr("user_id", "effect", f"page * {_PAGE} + bit AS slot")
     return top_k(free, ["user_id"], ["slot"], k)
 
 
 def _name_movies(picks: DataFrame, chart: DataFrame, n_slots: int) -> DataFrame:
-    named = lookup(picks, chart.select("slot", "movie_id", "score"), "slot", "inner", max_rows=n_slots)
+    named = lookup(picks, chart.drop("place"), "slot", "inner", max_rows=n_slots)
     return named.select("user_id", "place", "movie_id", "score", "effect")
 
 
 def _mask() -> Column:
+    """Aggregate: one set bit for every ``slot``, at its position within its page."""
     return F.expr(f"zeroifnull(bit_or(shiftleft(1L, INT(slot % {_PAGE}))))")
 
 

@@ -31,7 +31,9 @@ class RefreshableModel:
     stored ratings; the original history is never needed a second time.
     """
 
-    def __init__(self, output: Output, catalogue: DataFrame, penalty: float = DEFAULT_PENALTY) -> None:
+    def __init__(
+        self, output: Output, catalogue: DataFrame, penalty: float = DEFAULT_PENALTY
+    ) -> None:
         self.output = output
         self.catalogue = catalogue
         self.penalty = penalty

@@ -127,7 +127,10 @@ def separate_penalty_surface(sweep: Sweep, user_penalties: Sequence[float]) -> D
 
 
 def mark_best(curve: DataFrame, penalties: Sequence[str] = ("penalty",)) -> DataFrame:
-    """Add ``is_best`` to a tuning curve: the lowest ``rmse``, ties going to smaller penalties."""
+    """Add ``is_best`` to a tuning curve: the lowest ``rmse``, ties going to smaller penalties.
+
+    A curve has one row per grid point, so a single window can hold it.
+    """
     place = F.row_number().over(Window.orderBy(F.asc_nulls_last("rmse"), *penalties))
     return curve.withColumn("is_best", (place == 1) & F.isnotnull("rmse"))
 
@@ -148,11 +151,13 @@ def user_totals(penalties: Sequence[float]) -> list[Column]:
     return [F.count("*").alias("user_n"), F.expr(f"array({effects}) AS user_effects")]
 
 
-def _year_effects(with_users: DataFrame, movies: DataFrame, penalties: Sequence[float]) -> DataFrame:
+def _year_effects(
+    with_users: DataFrame, movies: DataFrame, penalties: Sequence[float]
+) -> DataFrame:
     """Per year: what its movies' effects leave, less the effects of the users who rated them."""
-    n, residual_sum = F.col("n"), F.col("residual_sum")
+    n, total = F.col("n"), F.col("residual_sum")
     # Both parts are added up by one aggregate, so the movies enter it with the sign reversed.
-    overshoot = F.transform(_grid(penalties), lambda penalty: -residual_sum * penalty / (n + penalty))
+    overshoot = F.transform(_grid(penalties), lambda penalty: -total * penalty / (n + penalty))
     parts = with_users.selectExpr("movie_year", "0L AS n", "user_effects AS part").union(
         movies.select("movie_year", n, overshoot)
     )

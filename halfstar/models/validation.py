@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import accumulate
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.dates import has_plausible_time, rating_date
@@ -66,6 +66,14 @@ def cross_validate(
     return sweep.curve({"rmse": sweep.prediction("user")})
 
 
+class _Cutoff(NamedTuple):
+    """A test year, with the number and the mean of the ratings before it."""
+
+    year: int
+    n_train: int
+    mu: float
+
+
 def backtest(ratings: DataFrame, penalty: float = DEFAULT_PENALTY) -> DataFrame:
     """Predict each calendar year but the first from a model fitted on all the years before it.
 
@@ -81,47 +89,47 @@ def backtest(ratings: DataFrame, penalty: float = DEFAULT_PENALTY) -> DataFrame:
         lambda: stage(rating_totals(rows, "movie_id", "year")),
         lambda: hot_key_test(rows, ["user_id"]),
     )
-    calendar = sorted(cells.groupBy("year").agg(F.sum("n"), F.sum("total")).collect())
-    if len(calendar) < 2:
+    cutoffs = _cutoffs(cells)
+    if not cutoffs:
         schema = "test_year INT, n_train BIGINT, n_scored BIGINT, n_unseen BIGINT, rmse DOUBLE"
         return literal_frame(ratings.sparkSession, [], schema)
-    years, counts, sums = zip(*calendar)
-    test_years, n_train = list(years[1:]), list(accumulate(counts[:-1]))
-    means = [total / n for total, n in zip(accumulate(sums), n_train)]
-
-    # A level is mu plus the movie's effect as of a test year; null while the movie is unrated.
-    levels = [
-        F.expr(
-            f"{mu!r}D + sum(total - n * {mu!r}D) FILTER (WHERE year < {year})"
-            f" / (sum(n) FILTER (WHERE year < {year}) + {penalty!r}D) AS level_{year}"
-        )
-        for year, mu in zip(test_years, means)
-    ]
-    rows = lookup(rows, stage(cells.groupBy("movie_id").agg(*levels)), "movie_id")
-    user_effects = ", ".join(
-        f"sum(rating - level_{year}) FILTER (WHERE year < {year})"
-        f" / (count_if(year < {year}) + {penalty!r}D)"
-        for year in test_years
-    )
-    position = (F.array_position(F.lit(test_years), F.col("year")) - 1).cast("int")
-    tested = rows.where(F.col("year") > years[0]).withColumn("position", position)
-    level = F.get(F.array(*(f"level_{year}" for year in test_years)), "position")
-    scored = with_group_totals(
-        tested.select("user_id", "rating", "year", "position", level.alias("level")),
-        rows,
-        ["user_id"],
-        [F.expr(f"array({user_effects}) AS user_effects")],
-        is_hot,
-    ).withColumn("prediction", F.expr("level + user_effects[position]"))
-
-    error = F.col("prediction") - F.col("rating")
-    return (
-        scored.groupBy(F.col("year").alias("test_year"), "position")
-        .agg(
-            F.get(F.lit(n_train), "position").cast("long").alias("n_train"),
-            F.count("prediction").alias("n_scored"),
-            F.count_if(F.isnull("prediction")).alias("n_unseen"),
-            F.sqrt(F.avg(error * error)).alias("rmse"),
-        )
-        .drop("position")
+
+    levels = cells.groupBy("movie_id").agg(*(_movie_level(cutoff, penalty) for cutoff in cutoffs))
+    rows = lookup(rows, stage(levels), "movie_id")
+    years, n_train, _ = map(list, zip(*cutoffs))
+    position = (F.array_position(F.lit(years), F.col("year")) - 1).cast("int")
+    level = F.get(F.array(*(f"level_{year}" for year in years)), position).alias("level")
+    tested = rows.where(F.col("year") >= years[0]).select("user_id", "rating", "year", level)
+    user_effects = F.array(*(_user_effect(year, penalty) for year in years)).alias("user_effects")
+    scored = with_group_totals(tested, rows, ["user_id"], [user_effects], is_hot)
+
+    error = F.col("level") + F.get("user_effects", position) - F.col("rating")
+    per_year = scored.groupBy("year").agg(
+        F.get(F.lit(n_train), position).cast("long").alias("n_train"),
+        F.count(error).alias("n_scored"),
+        F.count_if(error.isNull()).alias("n_unseen"),
+        F.sqrt(F.avg(error * error)).alias("rmse"),
     )
+    return per_year.withColumnRenamed("year", "test_year")
+
+
+def _cutoffs(cells: DataFrame) -> list[_Cutoff]:
+    cutoffs, n_before, total_before = [], 0, 0.0
+    for year, n, total in sorted(cells.groupBy("year").sum("n", "total").collect()):
+        if n_before:
+            cutoffs.append(_Cutoff(year, n_before, total_before / n_before))
+        n_before, total_before = n_before + n, total_before + total
+    return cutoffs
+
+
+def _movie_level(cutoff: _Cutoff, penalty: float) -> Column:
+    """Aggregate over a movie's years: the mean plus its effect as of then, or null if unrated."""
+    before, mu = f"FILTER (WHERE year < {cutoff.year})", f"{cutoff.mu!r}D"
+    effect = f"sum(total - n * {mu}) {before} / (sum(n) {before} + {penalty!r}D)"
+    return F.expr(f"{mu} + {effect} AS level_{cutoff.year}")
+
+
+def _user_effect(year: int, penalty: float) -> Column:
+    """Aggregate over a user's ratings: their effect as of ``year``, or null if they had none."""
+    before = f"FILTER (WHERE year < {year})"
+    return F.expr(f"sum(rating - level_{year}) {before} / (count(*) {before} + {penalty!r}D)")

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.operators.aggregates import sums
 from halfstar.operators.joins import lookup
 from halfstar.session import BLOCK_ROWS, map_batches
 from halfstar.sources.scratch import stage
@@ -32,12 +33,11 @@ def rating_components(ratings: DataFrame) -> DataFrame:
     anchored = lookup(ratings, users.select("user_id", "node"), "user_id")
     links = _distinct_links(anchored, "movie_id", "node")
 
-    movies = ratings.select("movie_id").distinct()
-    nodes = _merge_nodes(
-        movies.selectExpr(
-            "movie_id AS node", "movie_id AS component_id", "0 AS n_users", "1 AS n_movies", "0 AS n_ratings"
-        ).union(users.selectExpr("node", "node", "1", "0", "n"))
-    )
+    # A node is a set of users and movies that are known to be connected, named after one movie.
+    movies = ratings.selectExpr("movie_id AS node", "1 AS n_movies").distinct()
+    raters = users.selectExpr("node", "1 AS n_users", "n AS n_ratings")
+    members = movies.unionByName(raters, allowMissingColumns=True)
+    nodes = _merge_nodes(members.withColumn("component_id", F.col("node")))
 
     block_rows = BLOCK_ROWS.get(ratings.sparkSession)
     for seed in count(1):
@@ -64,7 +64,7 @@ def _contract(links: DataFrame, roots: DataFrame, n_roots: int) -> DataFrame:
 
 
 def _merge_nodes(nodes: DataFrame) -> DataFrame:
-    sizes = (F.sum(name).alias(name) for name in ("n_users", "n_movies", "n_ratings"))
+    sizes = sums("n_users", "n_movies", "n_ratings")
     return nodes.groupBy("node").agg(F.min("component_id").alias("component_id"), *sizes)
 
 

@@ -102,9 +102,9 @@ def extreme_group_boxes(
     # Ratings are counted per movie and value before they are joined with the catalogue.
     movies = ratings.groupBy("movie_id", "rating").count()
     movies = lookup(movies, catalogue.select("movie_id", "movie_year"), "movie_id", like=ratings)
-    keyed = ratings.selectExpr("'user' AS kind", "user_id AS id", "rating", "1L AS count").union(
-        movies.selectExpr("stack(2, 'movie', movie_id, 'year', BIGINT(movie_year))", "rating", "count")
-    )
+    movie_and_year = "stack(2, 'movie', movie_id, 'year', BIGINT(movie_year)) AS (kind, id)"
+    keyed = ratings.selectExpr("'user' AS kind", "user_id AS id", "rating", "1L AS count")
+    keyed = keyed.unionByName(movies.selectExpr(movie_and_year, "rating", "count"))
     in_cohort = keyed.join(F.broadcast(members), F.expr("kind = dimension AND id <=> group_id"))
     boxes = members.join(box_statistics(in_cohort, weight="count"), "group").drop("group")
     return boxes.withColumn("overall_mean", number(mean))

@@ -54,7 +54,7 @@ def fixed_count(count: int = 30) -> BinRule:
 
 
 def round_width(extent: Extent) -> Bins:
-    """About as many bins as Sturges' rule asks for, with edges on the multiples of a round width."""
+    """About as many bins as Sturges' rule asks for, with edges on multiples of a round width."""
     if extent.is_flat:
         return Bins(FLAT_WIDTH, 0.0)
     raw = (extent.high - extent.low) / math.ceil(math.log2(extent.n) + 1)
@@ -95,9 +95,10 @@ def zoomed_histogram(
     """
     bin_no = _bin_no(F.col(value), F.lit(float(width)), F.lit(0.5)).alias("bin_no")
     counts = rows.where(F.col(value).between(0, max_value)).groupBy(bin_no).count()
+    n = F.col("count")
     lo, hi = (F.col("bin_no") - 0.5) * width, (F.col("bin_no") + 0.5) * width
-    in_view = (lo >= 0) & (hi <= max_value) & (F.col("count") <= max_height)
-    return counts.select("bin_no", lo, hi, "count", in_view).toDF("bin_no", "lo", "hi", "n", "in_view")
+    in_view = (lo >= 0) & (hi <= max_value) & (n <= max_height)
+    return counts.withColumns({"lo": lo, "hi": hi, "n": n, "in_view": in_view}).drop("count")
 
 
 def _bin_no(value: Column, width: Column, shift: Column) -> Column:

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.operators.joins import lookup
+from halfstar.session import literal_frame
 from halfstar.sources.scratch import stage
 
 
@@ -41,17 +42,25 @@ def with_place(
         .repartitionByRange(*sort_keys)
         .sortWithinPartitions(*sort_keys)
     )
-    return number_runs(runs, F.spark_partition_id(), by).drop("_origin")
+    return number_runs(runs, [F.spark_partition_id()], by).drop("_origin")
 
 
-def number_runs(rows: DataFrame, run: Column, by: Sequence[str] = ()) -> DataFrame:
+def number_runs(rows: DataFrame, run: Sequence[Column], by: Sequence[str] = ()) -> DataFrame:
     """Number rows from 1, in ``place``, by ascending ``run`` and then as they stand in their run.
 
-    A run is a stretch of consecutive rows in one task. Only the runs' lengths are shuffled.
+    A run is a stretch of consecutive rows in one task, such as a partition or a block of a file.
+    Only the runs' lengths are collected, about one per task. No ``by`` value may be null.
     """
-    runs = stage(rows.withColumns({"_run": run, "_serial": F.monotonically_increasing_id()}))
-    lengths = runs.groupBy(*by, "_run").agg(F.count("*").alias("n"), F.max("_serial").alias("last"))
-    rows_so_far = F.sum("n").over(Window.partitionBy(*by).orderBy("_run"))
-    shifts = lengths.select(*by, "_run", (rows_so_far - F.col("last")).alias("_shift"))
-    place = F.col("_serial") + F.col("_shift")
-    return lookup(runs, shifts, [*by, "_run"]).select(*rows.columns, place.alias("place"))
+    run_columns = {f"_run_{i}": column for i, column in enumerate(run)}
+    runs = stage(rows.withColumns({**run_columns, "_serial": F.monotonically_increasing_id()}))
+    keys = [*by, *run_columns]
+    lengths = runs.groupBy(keys).agg(F.count("*"), F.max("_serial")).collect()
+
+    shifts, rows_so_far = [], Counter()
+    for *key, n, last_serial in sorted(lengths):
+        group = tuple(key[: len(by)])
+        rows_so_far[group] += n
+        shifts.append((*key, rows_so_far[group] - last_serial))
+    schema = f"{runs.select(keys).schema.toDDL()}, _shift BIGINT"
+    shifted = runs.join(F.broadcast(literal_frame(rows.sparkSession, shifts, schema)), keys)
+    return shifted.select(*rows.columns, F.expr("_serial + _shift AS place"))

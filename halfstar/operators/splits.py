@@ -11,7 +11,7 @@ from fractions import Fraction
 from functools import cached_property, reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import SCALE_HIGH, SCALE_LOW, unseen_label
@@ -135,6 +135,25 @@ def label_subsets(**subsets: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, labelled)
 
 
+def subset_balance(labelled: DataFrame) -> DataFrame:
+    """Each rating value's counts and ``share`` in each subset, beside its ``overall_share``."""
+    cells = stage(
+        labelled.groupBy("subset", "rating").agg(
+            F.count("*").alias("n"),
+            F.count_distinct("user_id").alias("n_users"),
+            F.count_distinct("movie_id").alias("n_movies"),
+        )
+    )
+    # The broadcast, and each window, hold one row per subset.
+    sizes = F.broadcast(cells.groupBy("subset").agg(F.sum("n").alias("n_subset")))
+    n_value = F.sum("n").over(Window.partitionBy("rating"))
+    return cells.join(sizes, "subset").select(
+        *cells.columns,
+        (F.col("n") / F.col("n_subset")).alias("share"),
+        (n_value / cells.agg(F.sum("n")).scalar()).alias("overall_share"),
+    )
+
+
 def hash_sample(ratings: DataFrame, fraction: float = 0.1, seed: int = 1) -> DataFrame:
     """About ``fraction`` of the rows, each chosen by its own values, so no other row sways it."""
     ticket = F.xxhash64(F.lit(seed), "user_id", "movie_id", "rating", "ts")
@@ -152,8 +171,8 @@ def _with_tickets(ratings: DataFrame, *draws: Draw) -> DataFrame:
 
 def _split(ticketed: DataFrame, draw: Draw) -> Split:
     marked, n = _mark_drawn(ticketed, draw)
-    columns = [name for name in ticketed.columns if name != draw.ticket_column]
-    return Split(marked.where("NOT drawn").select(columns), marked.where("drawn").select(columns), n)
+    marked = marked.drop(draw.ticket_column, "stratum")
+    return Split(marked.where("NOT drawn").drop("drawn"), marked.where("drawn").drop("drawn"), n)
 
 
 def _mark_drawn(ticketed: DataFrame, draw: Draw) -> tuple[DataFrame, int]:
@@ -204,6 +223,6 @@ def _stratum_edges(ratings: DataFrame) -> tuple[int, list[float]]:
 def _per_stratum(edges: list[float], values: dict[int, int]) -> Column:
     """The value given for the row's stratum, or 0 if none is."""
     result = F.lit(values.get(len(edges) + 1, 0))
-    for stratum in range(len(edges), 0, -1):
-        result = F.when(F.col("rating") <= edges[stratum - 1], values.get(stratum, 0)).otherwise(result)
+    for stratum, edge in reversed(list(enumerate(edges, start=1))):
+        result = F.when(F.col("rating") <= edge, values.get(stratum, 0)).otherwise(result)
     return result

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import SCALE_HIGH, SCALE_LOW, activity_band, number, rmse
@@ -23,13 +23,17 @@ def plain_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the four unpenalized models, from the plain mean to all three effects."""
     model = fit_effects(read_ratings(spark, data_dir), read_catalogue(spark, data_dir), PLAIN)
     mu = number(model.summary.mu)
-    return _model_scores(
-        model.predict_seen(read_probe(spark, data_dir)),
-        mean=mu,
-        movie=mu + F.col("movie_effect"),
-        movie_user=mu + F.col("movie_effect") + F.col("user_effect"),
-        movie_user_year=F.col("raw_prediction"),
-    )
+    predictions = {
+        "mean": mu,
+        "movie": mu + F.col("movie_effect"),
+        "movie_user": mu + F.col("movie_effect") + F.col("user_effect"),
+        "movie_user_year": F.col("raw_prediction"),
+    }
+    scores = [
+        {"model": F.lit(name), "n": F.count("*"), "rmse": rmse(prediction)}
+        for name, prediction in predictions.items()
+    ]
+    return aggregate_rows(model.predict_seen(read_probe(spark, data_dir)), scores)
 
 
 def shrunk_movie_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,8 +89,9 @@ def error_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where shrinkage helps: error by how many ratings the user or movie has, even none."""
     ratings, probe = read_ratings(spark, data_dir), read_probe(spark, data_dir)
     sweep = sweep_effects(ratings, probe, penalties=PLAIN_AND_SHRUNK, keep_unseen=True)
+    supports = "stack(2, 'user', user_n, 'movie', movie_n) AS (dimension, support)"
     return (
-        sweep.rows.selectExpr("*", "stack(2, 'user', user_n, 'movie', movie_n) AS (dimension, support)")
+        sweep.rows.selectExpr("*", supports)
         .groupBy("dimension", activity_band(F.col("support")).alias("band"))
         .agg(
             F.count("*").alias("n"),
@@ -135,11 +140,3 @@ def time_effect_gain(spark: SparkSession, data_dir: str) -> DataFrame:
 def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how well a model trained only on the past would have predicted each next year."""
     return backtest(read_ratings(spark, data_dir))
-
-
-def _model_scores(scored: DataFrame, **predictions: Column) -> DataFrame:
-    scores = [
-        {"model": F.lit(name), "n": F.count("*"), "rmse": rmse(prediction)}
-        for name, prediction in predictions.items()
-    ]
-    return aggregate_rows(scored, scores)

@@ -25,7 +25,8 @@ PLAIN_MODEL_SCORES_SQL = query(
     PROBE,
     effects("SELECT 0"),
     f"""SELECT unnest(['mean', 'movie', 'movie_user', 'movie_user_year']) AS model, count(*) AS n,
-               unnest([{rmse("mu")}, {rmse("by_movie")}, {rmse("by_user")}, {rmse("by_year")}]) AS rmse
+               unnest([{rmse("mu")}, {rmse("by_movie")}, {rmse("by_user")}, {rmse("by_year")}])
+                   AS rmse
         FROM {scored("probe")}""",
 )
 
@@ -77,15 +78,17 @@ ERROR_BY_SUPPORT_SQL = query(
 
 MODEL_GAIN_SIGNIFICANCE_SQL = query(
     TRAIN,
-    f"probe AS MATERIALIZED (SELECT *, row_number() OVER () AS row_no FROM {counted('probe_ratings')})",
+    f"""probe AS MATERIALIZED (
+        SELECT *, row_number() OVER () AS row_no FROM {counted("probe_ratings")})""",
     effects("VALUES (0), (3)"),
     f"""steps AS (
-        SELECT p.rating, [p.mu, p.by_movie, p.by_user, p.by_year, s.by_year, {adjusted("s.by_year")}]
-                   AS predictions
+        SELECT p.rating, [p.mu, p.by_movie, p.by_user, p.by_year, s.by_year,
+                          {adjusted("s.by_year")}] AS predictions
         FROM {scored("probe")} p JOIN {scored("probe")} s USING (row_no)
         WHERE p.penalty = 0 AND s.penalty = 3)""",
     """gains AS (
-        SELECT step, pow(predictions[step - 1] - rating, 2) - pow(predictions[step] - rating, 2) AS gain
+        SELECT step,
+               pow(predictions[step - 1] - rating, 2) - pow(predictions[step] - rating, 2) AS gain
         FROM range(2, 7) t(step) LEFT JOIN steps ON true)""",
     """SELECT step::INTEGER AS step, count(gain) AS n, avg(gain) AS mean_gain,
               stddev_samp(gain) / sqrt(count(gain)) AS std_error
@@ -112,7 +115,8 @@ TIME_EFFECT_GAIN_SQL = query(
     _SHRUNK,
     "lengths(period_days) AS (VALUES (7), (30), (365))",
     f"""periods AS (
-        SELECT period_days AS days, {_PERIOD} AS period, sum(rating - by_user) / (count(*) + 3) AS b_time
+        SELECT period_days AS days, {_PERIOD} AS period,
+               sum(rating - by_user) / (count(*) + 3) AS b_time
         FROM {scored("train")}, lengths GROUP BY 1, 2)""",
     f"""SELECT period_days, count(rating) AS n, {rmse("by_user")} AS rmse_base,
                {rmse("by_user + coalesce(b_time, 0)")} AS rmse_time
@@ -122,7 +126,8 @@ TIME_EFFECT_GAIN_SQL = query(
 )
 
 YEARLY_BACKTEST_SQL = query(
-    f"dated AS (SELECT *, year({RATED_AT}) AS year FROM {counted('ratings')} WHERE {PLAUSIBLE_TIME})",
+    f"""dated AS (
+        SELECT *, year({RATED_AT}) AS year FROM {counted("ratings")} WHERE {PLAUSIBLE_TIME})""",
     """past AS (
         SELECT test_year, user_id, movie_id, rating
         FROM dated JOIN (SELECT DISTINCT year AS test_year FROM dated) ON year < test_year)""",

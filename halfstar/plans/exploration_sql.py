@@ -29,7 +29,8 @@ EXPLORATION_REPORT_SQL = query(
     _COHORTS,
     f"""SELECT * FROM (
             SELECT dimension, count(*) AS n_groups, min(n) AS min_count, max(n) AS max_count,
-                   min(mean_rating) AS min_mean, max(mean_rating) AS max_mean, {_MEAN} AS overall_mean
+                   min(mean_rating) AS min_mean, max(mean_rating) AS max_mean,
+                   {_MEAN} AS overall_mean
             FROM groups GROUP BY dimension)
         JOIN (
             SELECT dimension, avg(gap) FILTER (cohort = 'least') AS least_gap,

@@ -15,7 +15,8 @@ EFFECT_HISTOGRAMS_SQL = query(
 
 SHRUNK_MOVIE_EFFECTS_SQL = query(
     TRAIN,
-    """SELECT movie_id, count(*) AS n, sum(rating - (SELECT avg(rating) FROM train)) AS residual_sum,
+    """SELECT movie_id, count(*) AS n,
+              sum(rating - (SELECT avg(rating) FROM train)) AS residual_sum,
               residual_sum / n AS plain_effect, residual_sum / (n + 3) AS effect
        FROM train GROUP BY movie_id""",
 )

@@ -42,7 +42,9 @@ def read_movie_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_movie_files(spark, table_path(data_dir, "movie_lines"))
 
 
-def read_archive_ratings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def read_archive_ratings(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Load the ratings of every delivered archive, setting broken archives and lines aside."""
     return load_archive_files(spark, table_path(data_dir, "rating_archives"), output)
 

@@ -10,6 +10,7 @@ from halfstar.models.effects import fit_effects
 from halfstar.models.factor_search import recommend_by_factors
 from halfstar.models.factors import fit_factors
 from halfstar.models.features import predict_from_features
+from halfstar.operators.aggregates import rating_totals
 from halfstar.sources.scratch import stage
 from halfstar.sources.tables import read_catalogue, read_probe, read_ratings
 
@@ -36,9 +37,9 @@ def feature_model_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_movie_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each listed movie's mean rating from its genres and year, rated or not."""
-    rated = read_ratings(spark, data_dir).groupBy("movie_id")
-    means = stage(rated.agg(F.count("*").alias("n"), F.avg("rating").alias("mean_rating")))
-    probed = read_probe(spark, data_dir).groupBy("movie_id").agg(F.avg("rating").alias("probe_mean"))
+    ratings, probe = read_ratings(spark, data_dir), read_probe(spark, data_dir)
+    means = stage(rating_totals(ratings, "movie_id").withColumn("mean_rating", F.expr("total / n")))
+    probed = probe.groupBy("movie_id").agg(F.avg("rating").alias("probe_mean"))
     return (
         estimate_from_content(means, read_catalogue(spark, data_dir))
         .join(means, "movie_id", "left")

@@ -17,7 +17,9 @@ from halfstar.sources.tables import RATING_COLUMNS, read_catalogue, read_ratings
 _PAIR = ("user_id", "movie_id")
 
 
-def upsert_latest_ratings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def upsert_latest_ratings(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Merge the feed into a stored table of each user's current rating of each movie.
 
     The table starts from the history. The latest ``ts`` wins; a tie goes to the feed, there to the
@@ -31,7 +33,9 @@ def upsert_latest_ratings(spark: SparkSession, data_dir: str, output: str | None
     table.merge(feed.selectExpr(*RATING_COLUMNS, "event_id", "false AS in_history"))
 
     outcome = (
-        F.when(F.isnull("event_id"), "kept").when(F.col("in_history"), "updated").otherwise("inserted")
+        F.when(F.isnull("event_id"), "kept")
+        .when(F.col("in_history"), "updated")
+        .otherwise("inserted")
     )
     return table.read().select(*RATING_COLUMNS, outcome.alias("outcome"))
 

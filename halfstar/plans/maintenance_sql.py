@@ -6,7 +6,8 @@ UPSERT_LATEST_RATINGS_SQL = query(
     TRAIN,
     EVENTS,
     """offered AS (
-        SELECT user_id, movie_id, rating, ts, NULL::BIGINT AS event_id, false AS from_feed FROM train
+        SELECT user_id, movie_id, rating, ts, NULL::BIGINT AS event_id, false AS from_feed
+        FROM train
         UNION ALL SELECT user_id, movie_id, rating, ts, event_id, true FROM events)""",
     """SELECT user_id, movie_id, rating, ts,
               CASE WHEN bool_and(from_feed) OVER (PARTITION BY user_id, movie_id) THEN 'inserted'

@@ -18,9 +18,9 @@ COLUMN_PROFILE_SQL = query(
                unnest(['bigint', 'bigint', 'double', 'bigint', 'string', 'string', 'int'])
                    AS data_type,
                count(*) AS n_rows,
-               count(*) - unnest([count(user_id), count(movie_id), count(*) FILTER (NOT isnan(rating)),
-                                  count(ts), count(title), count(genres), count(movie_year)])
-                   AS n_missing
+               count(*) - unnest([count(user_id), count(movie_id),
+                                  count(*) FILTER (NOT isnan(rating)), count(ts), count(title),
+                                  count(genres), count(movie_year)]) AS n_missing
         FROM enriched)""",
     "SELECT *, n_missing > 0 AS any_missing FROM profile",
 )

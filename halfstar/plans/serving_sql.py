@@ -19,7 +19,8 @@ _LISTS = f"""{TRAIN}, {effects()},
                row_number() OVER (ORDER BY round(b_movie + b_year, 9) DESC, movie_id) AS position
         FROM movie_effects JOIN year_effects USING (year_key)),
     lists AS (
-        SELECT user_id, (row_number() OVER (PARTITION BY user_id ORDER BY position))::INTEGER AS place,
+        SELECT user_id,
+               (row_number() OVER (PARTITION BY user_id ORDER BY position))::INTEGER AS place,
                movie_id, {adjusted("mu + score + b_user")} AS prediction
         FROM (SELECT *, unnest(range(1, user_n + 11)) AS position FROM user_effects, overall)
         JOIN chart USING (position) ANTI JOIN train USING (user_id, movie_id)
@@ -49,7 +50,8 @@ TOP_MOVIES_BY_GENRE_SQL = query(
     effects(),
     """SELECT genre,
               (row_number() OVER (PARTITION BY genre
-                                  ORDER BY round(mu + b_movie, 9) DESC, movie_id))::INTEGER AS place,
+                                  ORDER BY round(mu + b_movie, 9) DESC, movie_id))::INTEGER
+                  AS place,
               movie_id, title, movie_n AS n, mu + b_movie AS score
        FROM movie_effects JOIN genres USING (movie_id) JOIN movies USING (movie_id), overall
        QUALIFY place <= 10""",
@@ -82,7 +84,8 @@ NEIGHBOUR_PREDICTIONS_SQL = query(
     PROBE,
     f"""SELECT p.user_id, p.movie_id, count(residual)::INTEGER AS n_neighbours, by_user AS baseline,
                by_user + coalesce(sum(similarity * residual)
-                                  / (1 + sum(similarity) FILTER (residual IS NOT NULL)), 0) AS prediction
+                                  / (1 + sum(similarity) FILTER (residual IS NOT NULL)), 0)
+                   AS prediction
         FROM (SELECT DISTINCT user_id, movie_id, by_user FROM {scored("probe")}) p
         LEFT JOIN nearest n ON n.movie_id = p.movie_id
         LEFT JOIN residuals r ON r.user_id = p.user_id AND r.movie_id = n.other_movie_id

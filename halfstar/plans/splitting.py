@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.operators import splits
-from halfstar.sources.scratch import stage
 from halfstar.sources.tables import read_probe, read_ratings
 
 
@@ -43,18 +41,4 @@ def split_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = splits.label_subsets(
         validation=outer.validation, train=inner.train, test=inner.test, dropped=inner.dropped
     )
-    cells = stage(
-        rows.groupBy("subset", "rating").agg(
-            F.count("*").alias("n"),
-            F.count_distinct("user_id").alias("n_users"),
-            F.count_distinct("movie_id").alias("n_movies"),
-        )
-    )
-    # One row for each of the four subsets.
-    sizes = cells.groupBy("subset").agg(F.sum("n").alias("n_subset"))
-    n_value = F.sum("n").over(Window.partitionBy("rating"))
-    return cells.join(F.broadcast(sizes), "subset").select(
-        *cells.columns,
-        (F.col("n") / F.col("n_subset")).alias("share"),
-        (n_value / cells.agg(F.sum("n")).scalar()).alias("overall_share"),
-    )
+    return splits.subset_balance(rows)

@@ -77,7 +77,8 @@ def effects(penalties: str = "SELECT 3", mu: str = "avg(rating)") -> str:
 def scored(table: str) -> str:
     """The rows of ``table`` that `effects` can score, with the prediction after each effect."""
     return f"""(
-        SELECT *, mu + b_movie AS by_movie, by_movie + b_user AS by_user, by_user + b_year AS by_year
+        SELECT *, mu + b_movie AS by_movie, by_movie + b_user AS by_user,
+               by_user + b_year AS by_year
         FROM {table} JOIN movie_effects USING (movie_id) JOIN user_effects USING (penalty, user_id)
              JOIN year_effects USING (penalty, year_key), overall)"""
 
@@ -92,7 +93,8 @@ GROUPS = f"""
     grouped_ratings AS (
         SELECT 'user' AS dimension, user_id AS group_id, rating FROM train
         UNION ALL SELECT 'movie', movie_id, rating FROM train
-        UNION ALL SELECT 'year', movie_year, rating FROM train LEFT JOIN {CATALOGUE} USING (movie_id)),
+        UNION ALL SELECT 'year', movie_year, rating
+                  FROM train LEFT JOIN {CATALOGUE} USING (movie_id)),
     groups AS (
         SELECT dimension, group_id, count(*) AS n, avg(rating) AS mean_rating
         FROM grouped_ratings GROUP BY ALL)"""
@@ -118,7 +120,8 @@ def draw(table: str, name: str, one_in: int) -> str:
     """``<name>_draw``: the rows of ``table`` with ``stratum``, ``drawn`` and ``covered``."""
     return f"""
     {name}_breaks AS (
-        SELECT list_distinct(quantile_cont(rating, [0, 0.25, 0.5, 0.75, 1])) AS breaks FROM {table}),
+        SELECT list_distinct(quantile_cont(rating, [0, 0.25, 0.5, 0.75, 1])) AS breaks
+        FROM {table}),
     {name}_ranked AS MATERIALIZED (
         SELECT *, row_number() OVER (
                       PARTITION BY stratum
@@ -144,12 +147,14 @@ INNER_SPLIT = f"""
     {draw("dev", "inner", 5)},
     inner_split AS (
         SELECT user_id, movie_id, rating, ts,
-               CASE WHEN NOT drawn THEN 'train' WHEN covered THEN 'test' ELSE 'dropped' END AS subset
+               CASE WHEN NOT drawn THEN 'train' WHEN covered THEN 'test' ELSE 'dropped'
+               END AS subset
         FROM inner_draw)"""
 
 CHECKED_LINES = r"""
     cut_lines AS (
-        SELECT *, [regexp_replace(f, '^ +| +$', '', 'g') FOR f IN string_split(line_text, '::')] AS f
+        SELECT *, [regexp_replace(f, '^ +| +$', '', 'g') FOR f IN string_split(line_text, '::')]
+                  AS f
         FROM rating_lines),
     checked_lines AS (
         SELECT *, CASE WHEN line_text IS NULL OR regexp_full_match(line_text, ' *') THEN 'blank'

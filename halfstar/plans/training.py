@@ -36,7 +36,8 @@ def model_leaderboard(spark: SparkSession, data_dir: str, output: str | None = N
 def train_final_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Tune the penalty, refit on the whole development set, and store the model for scoring."""
     folder = Output(spark, output)
-    model = EffectModel.load(folder.publish("model", _train(spark, data_dir, folder).model.tables()))
+    trained = _train(spark, data_dir, folder)
+    model = EffectModel.load(folder.publish("model", trained.model.tables()))
     parameters = {"mu": number(model.summary.mu), "penalty": F.lit(model.penalty)}
     return model.effects().withColumns(parameters)
 
@@ -45,7 +46,8 @@ def final_validation(spark: SparkSession, data_dir: str, output: str | None = No
     """Predict every validation rating with the final model, and record the error."""
     folder = Output(spark, output)
     _, model, validation = _train(spark, data_dir, folder)
-    scored = stage(model.predict(validation).select(*RATING_COLUMNS, "raw_prediction", "prediction"))
+    columns = [*RATING_COLUMNS, "raw_prediction", "prediction"]
+    scored = stage(model.predict(validation).select(columns))
     tables = {"predictions": scored, "error": selection.validation_error(scored, model.penalty)}
     return folder.publish("validation", tables)["predictions"]
 
@@ -55,4 +57,5 @@ def _train(spark: SparkSession, data_dir: str, folder: Output) -> _Trained:
     outer, inner = nested_split(read_ratings(spark, data_dir))
     curves = selection.tuning_curves(inner.train, inner.drawn, catalogue)
     curves = folder.publish("tuning", {"curves": curves})["curves"]
-    return _Trained(curves, selection.fit_final_model(outer.dev, catalogue, curves), outer.validation)
+    model = selection.fit_final_model(outer.dev, catalogue, curves)
+    return _Trained(curves, model, outer.validation)

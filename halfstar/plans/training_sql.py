@@ -37,8 +37,9 @@ MODEL_LEADERBOARD_SQL = query(
     _FINAL_MODEL,
     f"""SELECT step,
                ['Overall mean', 'Movie effects', 'Movie and user effects',
-                'Movie, user and year effects', 'Shrunk effects', 'Shrunk effects, kept on the scale',
-                'Final model on the validation set'][step] AS method,
+                'Movie, user and year effects', 'Shrunk effects',
+                'Shrunk effects, kept on the scale', 'Final model on the validation set'
+               ][step] AS method,
                CASE WHEN step > 4 THEN penalty END AS penalty, n, rmse
         FROM (SELECT * FROM compared
               UNION ALL

@@ -56,7 +56,9 @@ SESSION_OPTIONS = {
 }
 
 
-def build_session(cores: int | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    cores: int | None = None, options: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start a session: on ``cores`` local threads if given, else wherever spark-submit points."""
     builder = SparkSession.builder.appName("halfstar").config(map=SESSION_OPTIONS)
     if cores is not None:
@@ -100,7 +102,7 @@ def portable(function: Callable) -> Callable:
 
 
 def deal_groups(rows: DataFrame, keys: Sequence[str], group_no: Column) -> GroupedData:
-    """Group by ``keys``, dealing the groups out to tasks in turn. Hashing a few would clump them."""
+    """Group by ``keys``, dealing the groups out to tasks in turn, as hashing a few clumps them."""
     n_tasks = shuffle_partitions(rows.sparkSession)
     dealt = rows.withColumn("_task", F.pmod(group_no, F.lit(n_tasks)).cast("int"))
     return dealt.repartitionById(n_tasks, "_task").groupBy("_task", *keys)

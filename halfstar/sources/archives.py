@@ -31,14 +31,16 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """Archives from a Parquet table of them, or from the ``*.zip`` files under a folder.
 
     Files are given their ``archive_id`` in the order of their paths, shorter ones first, so that
-    ``export-10.zip`` is a later delivery than ``export-9.zip``.
+    ``export-10.zip`` is a later delivery than ``export-9.zip``. Spark skips files of zero bytes
+    and refuses those over 2 GB; unpack such an export and load it as text.
     """
     if is_table_path(path):
         return spark.read.schema(SCHEMAS["rating_archives"]).parquet(path)
     files = spark.read.load(path, "binaryFile", pathGlobFilter="*.zip", recursiveFileLookup=True)
     numbers = with_place(files.select("path"), [F.length("path"), "path"])
     archives = files.selectExpr("path", "_metadata.file_name", "content AS zip_bytes")
-    return lookup(archives, numbers, "path").selectExpr("place AS archive_id", "file_name", "zip_bytes")
+    numbered = lookup(archives, numbers, "path")
+    return numbered.selectExpr("place AS archive_id", "file_name", "zip_bytes")
 
 
 def unpack(archives: DataFrame) -> Unpacked:

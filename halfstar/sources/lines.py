@@ -1,4 +1,4 @@
-"""Headerless '::'-delimited text: ``user_id::movie_id::rating::ts`` and ``movie_id::title::genres``.
+"""Headerless text lines: ``user_id::movie_id::rating::ts`` and ``movie_id::title::genres``.
 
 Nothing in these files is quoted or escaped, so they are cut with expressions and not read as CSV.
 """
@@ -26,14 +26,15 @@ def read_rating_text(spark: SparkSession, path: str) -> DataFrame:
     """Rating lines from a Parquet table of lines, or from text files, whose ``line_id`` is null."""
     if is_table_path(path):
         return spark.read.schema(SCHEMAS["rating_lines"]).parquet(path)
-    return _text(spark, path).selectExpr("BIGINT(NULL) AS line_id", "_metadata.file_name", "line_text")
+    no_id = F.lit(None).cast("long").alias("line_id")
+    return _text(spark, path).select(no_id, "_metadata.file_name", "line_text")
 
 
 def read_movie_text(spark: SparkSession, path: str) -> DataFrame:
     """Catalogue lines from a Parquet table of lines, or from text files numbered in path order."""
     if is_table_path(path):
         return spark.read.schema(SCHEMAS["movie_lines"]).parquet(path)
-    file_block = F.struct("_metadata.file_path", "_metadata.file_block_start")
+    file_block = [F.col("_metadata.file_path"), F.col("_metadata.file_block_start")]
     return number_runs(_text(spark, path), file_block).selectExpr("place AS line_id", "line_text")
 
 

@@ -18,7 +18,9 @@ from halfstar.streaming import runner
 CHART_LENGTH = 10
 
 
-def stream_latest_ratings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_latest_ratings(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep a table of each user's current rating of each movie: the event with the latest ``ts``.
 
     A repeated event cannot beat itself, so this stream needs no state beyond the table.
@@ -29,7 +31,9 @@ def stream_latest_ratings(spark: SparkSession, data_dir: str, output: str | None
     return _upsert(events, folder, "latest_ratings", ["user_id", "movie_id"], ["ts", "event_id"])
 
 
-def stream_movie_effects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_movie_effects(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep every movie's count, mean and shrunk effect current.
 
     Only counts and totals are stored. Every event moves the overall mean, and with it all effects,

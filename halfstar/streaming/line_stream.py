@@ -17,20 +17,11 @@ def stream_ingest_lines(spark: SparkSession, data_dir: str, output: str | None =
     Both are Spark file sinks, ``<output>/ratings`` and ``<output>/quarantined_lines``. The result
     sums up what they hold per delivered file.
     """
-    folder, lines = Output(spark, output), stream_table(spark, data_dir, "rating_lines")
-    streams = {
-        "ratings": parse_ratings(lines, "line_id", "file_name"),
-        "quarantined_lines": reject_ratings(lines),
-    }
-    queries = [
-        runner.start(rows.writeStream.format("parquet").option("path", f"{folder.path}/{name}"), folder, name)
-        for name, rows in streams.items()
-    ]
-    runner.finish(*queries)
-
-    loaded, quarantined = (
-        spark.read.schema(rows.schema).parquet(f"{folder.path}/{name}")
-        for name, rows in streams.items()
+    lines = stream_table(spark, data_dir, "rating_lines")
+    loaded, quarantined = runner.append_to_files(
+        Output(spark, output),
+        ratings=parse_ratings(lines, "line_id", "file_name"),
+        quarantined_lines=reject_ratings(lines),
     )
     return (
         loaded.unionByName(quarantined, allowMissingColumns=True)

@@ -67,8 +67,8 @@ def _predict(batch: runner.Batch, model: EffectModel, corrections: UpsertTable)
 def _with_corrections(rows: DataFrame, n_rows: int, corrections: UpsertTable) -> DataFrame:
     """Add ``<dimension>_new`` and ``<dimension>_shift``, which are 0 for an untouched group."""
     if not corrections.exists():
-        zeros = (("0L", "new"), ("0D", "shift"))
-        return rows.selectExpr("*", *(f"{zero} AS {d}_{name}" for d in _GROUPS for zero, name in zeros))
+        counts = (f"0L AS {dimension}_new" for dimension in _GROUPS)
+        return rows.selectExpr("*", *counts, *(f"0D AS {dimension}_shift" for dimension in _GROUPS))
 
     known = corrections.read()
     corrected = rows = stage(rows)

@@ -19,7 +19,8 @@ INGESTED_LINES_SQL = query(
            SELECT file_name, count(*) - count(reason) AS n_loaded, count(reason) AS n_quarantined
            FROM checked_lines GROUP BY 1)
        LEFT JOIN (
-           SELECT file_name, avg(rating) AS mean_rating, max(ts) AS max_ts FROM good_lines GROUP BY 1)
+           SELECT file_name, avg(rating) AS mean_rating, max(ts) AS max_ts
+           FROM good_lines GROUP BY 1)
        USING (file_name)""",
 )
 
@@ -40,7 +41,8 @@ MOVIE_EFFECTS_SQL = query(
 WEEKLY_MOST_RATED_SQL = query(
     EVENTS,
     f"""SELECT week_start,
-               (row_number() OVER (PARTITION BY week_start ORDER BY n DESC, movie_id))::INTEGER AS place,
+               (row_number() OVER (PARTITION BY week_start ORDER BY n DESC, movie_id))::INTEGER
+                   AS place,
                movie_id, n, mean_rating
         FROM (SELECT date_trunc('week', {RATED_AT})::DATE AS week_start, movie_id, count(*) AS n,
                      avg(rating) AS mean_rating

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from halfstar.functions.ratings import is_counted
-from halfstar.session import literal_frame
+from halfstar.session import concurrently, literal_frame
 from halfstar.sources.outputs import Output, read_across
 from halfstar.sources.tables import stream_table
 
@@ -36,20 +37,15 @@ def unique_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted_events(spark, data_dir).dropDuplicates(["event_id"])
 
 
-def start(writer: DataStreamWriter, output: Output, name: str) -> StreamingQuery:
-    """Start a query that works off the available input and keeps its progress under ``output``."""
-    checkpoint = f"{output.path}/checkpoints/{name}"
-    return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def append_to_files(output: Output, **streams: DataFrame) -> list[DataFrame]:
+    """Append each stream to a Parquet file sink of its name, and return what the sinks hold."""
 
+    def append(name: str, stream: DataFrame) -> DataFrame:
+        path = f"{output.path}/{name}"
+        _catch_up(stream.writeStream.format("parquet").option("path", path), output, name)
+        return output.spark.read.schema(stream.schema).parquet(path)
 
-def finish(*queries: StreamingQuery) -> None:
-    """Wait for the queries. If one fails or the wait is interrupted, none is left running."""
-    try:
-        for query in queries:
-            query.awaitTermination()
-    finally:
-        for query in queries:
-            query.stop()
+    return concurrently(output.spark, *(partial(append, *named) for named in streams.items()))
 
 
 def for_each_batch(
@@ -68,7 +64,7 @@ def for_each_batch(
         finally:
             rows.unpersist()
 
-    finish(start(stream.writeStream.outputMode("update").foreachBatch(consume), output, name))
+    _catch_up(stream.writeStream.outputMode("update").foreachBatch(consume), output, name)
     if output.latest(name) is None:
         handle(Batch(literal_frame(output.spark, [], stream.schema.toDDL()), 0, "empty"))
 
@@ -81,3 +77,13 @@ def append_once(output: Output, name: str, tag: str, build: Callable[[], DataFra
 def read_log(output: Output, name: str) -> DataFrame:
     """All rows that `append_once` has added."""
     return read_across(output.snapshots(name), "rows")
+
+
+def _catch_up(writer: DataStreamWriter, output: Output, name: str) -> None:
+    """Work off the available input, keeping the query's progress and state under ``output``."""
+    checkpoint = f"{output.path}/checkpoints/{name}"
+    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()

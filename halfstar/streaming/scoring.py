@@ -13,7 +13,9 @@ from halfstar.sources.tables import read_catalogue, read_ratings, stream_table
 from halfstar.streaming import runner
 
 
-def stream_score_requests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_score_requests(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Answer every request once, falling back on the known effects for guests and newcomers."""
     folder, name = Output(spark, output), "served_answers"
     model = fixed_model(folder, "serving_model", lambda: fit_serving_model(spark, data_dir))
@@ -31,7 +33,7 @@ def stream_score_requests(spark: SparkSession, data_dir: str, output: str | None
 def stream_daily_error(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Monitor the movie-and-user model's error and coverage on the feed, by day of logging."""
     folder, name = Output(spark, output), "daily_errors"
-    model = fixed_model(folder, "monitored_model", lambda: fit_effects(read_ratings(spark, data_dir)))
+    model = fixed_model(folder, "watched_model", lambda: fit_effects(read_ratings(spark, data_dir)))
 
     def record(batch: runner.Batch) -> None:
         scored = model.narrowed_to(batch.rows, batch.n).predict(batch.rows)

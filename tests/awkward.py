@@ -107,7 +107,9 @@ def awkward_tables(seed: int = 5) -> dict[str, list[tuple]]:
         "rating_feed": feed,
         "score_requests": requests,
         "movie_edits": _edits(dice),
-        "rating_lines": [(n, f"file-{min(n // 20, 3)}", text) for n, text in enumerate(rating_lines)],
+        "rating_lines": [
+            (n, f"file-{min(n // 20, 3)}", text) for n, text in enumerate(rating_lines)
+        ],
         "movie_lines": list(enumerate(movie_lines)),
         "rating_archives": _archives(dice),
     }
@@ -130,7 +132,8 @@ def _rating(dice: random.Random, user: int, movie: int) -> tuple:
 
 
 def _entry(dice: random.Random) -> tuple[str | None, str | None]:
-    title = dice.choice(_ODD_TITLES) if dice.random() < 0.3 else f"Ox ({dice.randrange(1990, 2005)})"
+    is_odd = dice.random() < 0.3
+    title = dice.choice(_ODD_TITLES) if is_odd else f"Ox ({dice.randrange(1990, 2005)})"
     genres = "|".join(dice.sample(["Fable", "Farce", "Road Trip", "Spy"], dice.randint(1, 3)))
     return title, dice.choice(_ODD_GENRES) if dice.random() < 0.25 else genres
 
@@ -180,7 +183,8 @@ def _movie_lines(dice: random.Random, count: int) -> list[str]:
 
 def _archives(dice: random.Random) -> list[tuple]:
     def export(line_end: str, folder: str = "", method: int = zipfile.ZIP_DEFLATED) -> bytes:
-        ratings, movies = line_end.join(_rating_lines(dice, 120)), line_end.join(_movie_lines(dice, 15))
+        ratings = line_end.join(_rating_lines(dice, 120))
+        movies = line_end.join(_movie_lines(dice, 15))
         return zipped([(f"{folder}ratings.dat", ratings), (f"{folder}movies.dat", movies)], method)
 
     repeated = export("\n", "export/")
@@ -196,9 +200,9 @@ def _archives(dice: random.Random) -> list[tuple]:
         export("\n", method=zipfile.ZIP_STORED).replace(b"::Spy", b"::Spa", 1),
         zipped([]),
         zipped([("ratings.dat", ""), ("movies.dat", "\n")]),
-        zipped([("old_ratings.dat", "1::1::1::1"), ("Ratings.dat", "1::1::1::1"), ("movies.dat/", "")]),
+        zipped((name, "1::1::1::1") for name in ("old_ratings.dat", "Ratings.dat", "movies.dat/")),
         zipped([("ratings.dat", b"1::2::3::4\n\n1::\xff::3::4\r\r\n1::2::3::4\x0c5::6::1::1\n")]),
-        zipped([("b/movies.dat", "0::Ox (1950)::\n1::Ox (1951)::"), ("a/movies.dat", "0::Ox (1952)::")]),
+        zipped([("b/movies.dat", "0::Ox (1950)\n1::Ox (1951)"), ("a/movies.dat", "0::Ox (1952)")]),
         None,
         b"no zip file",
     ]

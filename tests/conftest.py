@@ -27,7 +27,8 @@ def pytest_generate_tests(metafunc: pytest.Metafunc) -> None:
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    session = build_session(8, {"spark.driver.memory": "4g", "spark.ui.showConsoleProgress": "false"})
+    options = {"spark.driver.memory": "4g", "spark.ui.showConsoleProgress": "false"}
+    session = build_session(8, options)
     session.sparkContext.setLogLevel("ERROR")
     # No result may depend on the session's time zone, so the tests run far from UTC.
     session.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")

@@ -30,7 +30,8 @@ def test_every_line_and_archive_is_loaded_or_quarantined(spark, data_dir, tmp_pa
 
     loaded = ingest.read_archive_ratings(spark, data_dir, str(tmp_path)).toArrow()
 
-    assert_same_table(loaded, run_sql(ingest_sql.READ_RATING_LINES_SQL, data_dir, rating_lines=text))
+    good_lines = run_sql(ingest_sql.READ_RATING_LINES_SQL, data_dir, rating_lines=text)
+    assert_same_table(loaded, good_lines)
     stored = Output(spark, str(tmp_path))["loaded_archives"]
     assert loaded.num_rows + stored["quarantined_lines"].count() == text.num_rows
     assert tuples(stored["quarantined_archives"]) == [
@@ -42,7 +43,8 @@ def test_every_line_and_archive_is_loaded_or_quarantined(spark, data_dir, tmp_pa
 
 def test_a_folder_of_zip_files_is_numbered_by_name_and_loaded(spark, tmp_path):
     for number in (9, 10):
-        (tmp_path / f"export-{number}.zip").write_bytes(zipped([("ratings.dat", f"{number}::1::2::")]))
+        content = zipped([("ratings.dat", f"{number}::1::2::")])
+        (tmp_path / f"export-{number}.zip").write_bytes(content)
     # This damaged delivery is made up for the test.
     (tmp_path / "export-11.zip").write_bytes(b"PK cut off")
     (tmp_path / "notes.txt").write_text("not an archive")

@@ -44,14 +44,13 @@ def predictions(scored):
 
 
 def test_each_effect_is_fitted_on_what_the_earlier_ones_leave(spark, model):
-    effects = {(row.dimension, row.group_id): row.effect for row in model.effects().collect()}
-    assert effects == pytest.approx(
-        {
-            **{("movie", 10): 9 / 8, ("movie", 20): 0, ("movie", 30): -2 / 3, ("movie", 40): -5 / 4},
-            **{("user", 1): 61 / 96, ("user", 2): -3 / 8, ("user", 3): -53 / 96},
-            **{("year", 1995): 37 / 192, ("year", 2001): -1 / 4, ("year", None): -67 / 192},
-        }
-    )
+    def effects(dimension):
+        rows = model.effects().where(F.col("dimension") == dimension)
+        return dict(rows.select("group_id", "effect").collect())
+
+    assert effects("movie") == pytest.approx({10: 9 / 8, 20: 0, 30: -2 / 3, 40: -5 / 4})
+    assert effects("user") == pytest.approx({1: 61 / 96, 2: -3 / 8, 3: -53 / 96})
+    assert effects("year") == pytest.approx({1995: 37 / 192, 2001: -1 / 4, None: -67 / 192})
     scored = model.predict(literal_frame(spark, TEST, SCHEMA))
     assert predictions(scored) == pytest.approx([391 / 192, 41 / 24, 169 / 64])
 
@@ -99,11 +98,13 @@ def test_fitting_refuses_a_negative_penalty(train):
 def test_replacing_out_of_range_predictions_is_no_clamp(spark):
     expected = {-0.1: 0.5, 0.0: 0.0, 0.2: 0.2, 4.8: 4.8, 5.0: 5.0, 5.1: 4.5, None: None}
     raw = literal_frame(spark, [(value,) for value in expected], "raw DOUBLE")
-    assert dict(raw.select("raw", replace_out_of_range(F.col("raw"), 0.5, 4.5)).collect()) == expected
+    replaced = raw.select("raw", replace_out_of_range(F.col("raw"), 0.5, 4.5))
+    assert dict(replaced.collect()) == expected
 
 
 def test_the_best_penalty_skips_unknown_errors_and_prefers_the_smaller(spark):
-    curve = literal_frame(spark, [(1.0, 0.5), (0.0, None), (0.25, 0.5)], "penalty DOUBLE, rmse DOUBLE")
+    points = [(1.0, 0.5), (0.0, None), (0.25, 0.5)]
+    curve = literal_frame(spark, points, "penalty DOUBLE, rmse DOUBLE")
     assert tuples(mark_best(curve).where("is_best").select("penalty")) == [(0.25,)]
 
 
@@ -126,8 +127,8 @@ def test_converged_effects_do_not_move_when_refitted(spark, data_dir):
 
 
 def test_the_joint_fit_solves_the_ridge_problem(train):
-    groups = [("movie", movie) for movie in (10, 20, 30, 40)] + [("user", user) for user in (1, 2, 3)]
-    design = np.array([[g in (("user", u), ("movie", m)) for g in groups] for u, m, _ in TRAIN], float)
+    groups = [10, 20, 30, 40, 1, 2, 3]
+    design = np.array([[group in row[:2] for group in groups] for row in TRAIN], float)
     centred = np.array([row[2] for row in TRAIN]) - 3
     exact = np.linalg.solve(design.T @ design + 3 * np.eye(len(groups)), design.T @ centred)
     found = tuples(fit_jointly(train, tolerance=1e-9).effects())

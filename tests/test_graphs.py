@@ -105,6 +105,7 @@ def test_nearest_movies_equal_a_dense_matrix_product(spark, either_route, monkey
         expected += [(movie, n, o, common[movie, o]) for n, o in enumerate(others[:3], start=1)]
 
     rows = [(int(user), int(movie), residuals[user, movie]) for user, movie in np.argwhere(rated)]
-    found = tuples(nearest_movies(literal_frame(spark, rows, f"{LINKS}, residual DOUBLE"), 3, min_common))
+    frame = literal_frame(spark, rows, f"{LINKS}, residual DOUBLE")
+    found = tuples(nearest_movies(frame, 3, min_common))
     assert [row[:4] for row in found] == expected
     assert [row[4] for row in found] == pytest.approx([cosines[row[0], row[2]] for row in found])

@@ -46,7 +46,8 @@ def test_movies_with_equal_genres_and_year_get_equal_estimates(spark, data_dir):
     assert_same_table(found.drop_columns("estimate"), run_sql(query(TRAIN, PROBE, facts), data_dir))
     assert all(0 <= estimate <= 5 for estimate in found["estimate"].to_pylist())
     kinds, answers = one_row(
-        f"""SELECT count(DISTINCT (genres, movie_year)), count(DISTINCT (genres, movie_year, estimate))
+        f"""SELECT count(DISTINCT (genres, movie_year)),
+                   count(DISTINCT (genres, movie_year, estimate))
             FROM found NATURAL JOIN {CATALOGUE}""",
         data_dir,
         found,

@@ -1,3 +1,5 @@
+from functools import partial
+
 import pytest
 
 from halfstar.models.effects import fit_effects
@@ -13,7 +15,8 @@ from tests.support import add_rows, assert_matches_sql, assert_same_table, tuple
 
 def test_merges_in_any_order_and_across_compactions_keep_the_newest_rows(spark, tmp_path):
     output = Output(spark, str(tmp_path))
-    table = UpsertTable(output, "t", ["key"], lambda rows: newest_rows(rows, ["key"], ["version"]), 2)
+    resolve = partial(newest_rows, keys=["key"], version=["version"])
+    table = UpsertTable(output, "t", ["key"], resolve, compact_after=2)
     merges = [[(1, 5), (2, None)], [(1, 4), (3, 1)], [(2, 1)], [(1, 4), (3, 2), (3, 2)]]
     for rows in merges:
         table.merge(literal_frame(spark, rows, "key INT, version INT"))

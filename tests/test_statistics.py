@@ -42,7 +42,8 @@ def test_places_have_no_gaps_even_among_a_mass_of_ties(spark, either_route):
     rows = spark.range(0, 3000, numPartitions=6).selectExpr(
         "id % 2 AS side", "if(id % 3 = 0, 500, id * 7919 % 1009) AS value"
     )
-    placed = tuples(with_place(rows, [F.desc("value")], by=["side"]).select("side", "place", "value"))
+    ranked = with_place(rows, [F.desc("value")], by=["side"])
+    placed = tuples(ranked.select("side", "place", "value"))
     for side in (0, 1):
         places, values = zip(*(row[1:] for row in placed if row[0] == side))
         assert places == tuple(range(1, 1501))
@@ -71,7 +72,9 @@ def test_equal_counts_go_to_the_smaller_id_in_both_cohorts(spark):
         ([0, -1e-17], histograms.round_width, 0.1, {0: 2}),
     ],
 )
-def test_bins_are_right_closed_and_the_first_holds_its_left_edge(spark, values, rule, width, expected):
+def test_bins_are_right_closed_and_the_first_holds_its_left_edge(
+    spark, values, rule, width, expected
+):
     rows = literal_frame(spark, [(float(value),) for value in values], "x DOUBLE")
     bins = histograms.histogram(rows, "x", rule).collect()
     assert {row.bin_no: row.n for row in bins} == expected

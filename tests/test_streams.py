@@ -29,7 +29,7 @@ STREAMED = ("rating_feed", "score_requests", "rating_lines")
 
 @pytest.fixture
 def inbox(tmp_path):
-    """A folder with the history and the catalogue, in which the streamed tables are yet to arrive."""
+    """A folder with the history and the catalogue; the streamed tables are yet to arrive."""
     for table in ("ratings", "movies"):
         add_rows(tmp_path / "in", table, awkward_tables()[table])
     return str(tmp_path / "in")

@@ -12,7 +12,8 @@ MOVIE_TEXT = "1::Ox (1990)::Spy\n2::Ox (1991)::Spy\n1::Ox (1992)::Fable"
 
 
 def expected_leaderboard(data_dir):
-    rating_lines, movie_lines = (lines_table(data_dir, name) for name in ("ratings.dat", "movies.dat"))
+    rating_lines = lines_table(data_dir, "ratings.dat")
+    movie_lines = lines_table(data_dir, "movies.dat")
     latest_entries = sql_parts.query(
         sql_parts.MOVIE_ENTRIES,
         """SELECT movie_id, title, genres FROM movie_entries

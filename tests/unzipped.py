@@ -10,7 +10,7 @@ import pyarrow as pa
 
 from tests.support import run_sql
 
-_LINES = pa.schema([("line_id", pa.int64()), ("file_name", pa.string()), ("line_text", pa.string())])
+_LINES = pa.schema({"line_id": pa.int64(), "file_name": pa.string(), "line_text": pa.string()})
 
 
 def archives_in(data_dir: str) -> list[dict]:
