@@ -6,6 +6,9 @@ That matters where most users have a handful of ratings, and it lets unneeded fa
 
 Each side's normal equations are ordinary Spark sums, which combine map-side, so even a movie with
 a third of all ratings is never gathered in one task. NumPy only solves the small systems.
+
+A twentieth of the ratings is kept back until the last iteration. If the factors do not clearly help
+to predict those, as happens with little data, the model keeps the additive effects alone.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import clamp_to_scale, number
@@ -25,14 +28,21 @@ from halfstar.operators.joins import RepeatedLookup, lookup
 from halfstar.session import map_batches
 from halfstar.sources.scratch import stage
 
+# One pair in this many is kept back to check the factors.
+_ONE_HELD_OUT_IN = 20
+# The factors are kept if their gain on those pairs is at least this many standard errors.
+_MIN_EVIDENCE = 2.0
+# Rounding to half stars alone adds about this much variance.
+_LEAST_NOISE = 0.02
+
 
 class FactorSettings(NamedTuple):
-    """``noise`` is the assumed variance of a rating around its prediction, in stars squared."""
+    """``noise_share`` is how much of what additive effects leave is taken to be pure noise."""
 
     rank: int = 6
     iterations: int = 5
-    penalty: float = 2.0
-    noise: float = 0.5
+    factor_variance: float = 0.25
+    noise_share: float = 0.8
     seed: int = 1
 
 
@@ -57,64 +67,110 @@ class FactorModel:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction`` to the rows whose user and movie occur in training."""
+        prediction = clamp_to_scale(F.col("by_biases") + F.col("by_taste")).alias("prediction")
+        return self.explain(rows).select(*rows.columns, prediction)
+
+    def explain(self, rows: DataFrame) -> DataFrame:
+        """Like `predict`, but add the two parts of a prediction: ``by_biases`` and ``by_taste``."""
         scored = rows
-        for side in (self.movies, self.users):
-            columns = (f"{name} AS {side.key}_{name}" for name in ("bias", *self.factor_columns))
+        for prefix, side in (("movie", self.movies), ("user", self.users)):
+            columns = (f"{name} AS {prefix}_{name}" for name in ("bias", *self.factor_columns))
             table = side.table.selectExpr(side.key, *columns)
             scored = lookup(scored, table, side.key, "inner", max_rows=side.n, like=rows)
-        products = (f"user_id_{name} * movie_id_{name}" for name in self.factor_columns)
-        raw = number(self.mu) + F.expr(" + ".join(["user_id_bias", "movie_id_bias", *products]))
-        return scored.select(*rows.columns, clamp_to_scale(raw).alias("prediction"))
+        by_biases = number(self.mu) + F.col("user_bias") + F.col("movie_bias")
+        by_taste = F.expr(" + ".join(f"user_{name} * movie_{name}" for name in self.factor_columns))
+        return scored.withColumns({"by_biases": by_biases, "by_taste": by_taste})
 
 
 def fit_factors(
     ratings: DataFrame, effects: EffectModel, settings: FactorSettings = FactorSettings()
 ) -> FactorModel:
-    """Learn biases and factors, starting from ``effects`` fitted on the same ratings."""
-    if settings.rank < 1 or settings.iterations < 1 or settings.penalty <= 0:
-        raise ValueError(f"Rank, iterations and penalty must be positive: {settings}")
+    """Learn biases and factors, starting from movie and user ``effects`` of the same ratings."""
+    if min(settings.rank, settings.iterations - 1, settings.factor_variance, effects.penalty) <= 0:
+        raise ValueError("Two iterations are needed, and a positive rank, variance and penalty.")
     mu, n_movies, n_users = effects.summary.mu, effects.summary.n_movies, effects.n_users
+
+    def model_of(users: DataFrame, movies: DataFrame) -> FactorModel:
+        sides = Side("user_id", n_users, users), Side("movie_id", n_movies, movies)
+        return FactorModel(mu, settings.rank, *sides)
+
+    prior = _prior(ratings, effects, settings)
+    is_held_out = F.pmod(F.xxhash64("user_id", "movie_id"), F.lit(_ONE_HELD_OUT_IN)) == 0
     centred = ratings.select("user_id", "movie_id", (F.col("rating") - number(mu)).alias("centred"))
-    movies = _initial_movies(effects, settings)
     with (
         RepeatedLookup(centred, "movie_id", n_movies) as by_movie,
         RepeatedLookup(centred, "user_id", n_users) as by_user,
     ):
-        for _ in range(settings.iterations):
-            users = _refit(by_movie(movies), "user_id", effects.penalty, settings)
-            movies = _refit(by_user(users), "movie_id", effects.penalty, settings)
-    sides = Side("user_id", n_users, users), Side("movie_id", n_movies, movies)
-    return FactorModel(mu, settings.rank, *sides)
 
+        def iterate(movies: DataFrame, is_used: Column) -> tuple[DataFrame, DataFrame]:
+            users = _refit(by_movie(movies), "user_id", is_used, prior)
+            return users, _refit(by_user(users), "movie_id", is_used, prior)
+
+        movies = _from_effects(effects.movies, "movie_id", settings, spread=1.0)
+        for _ in range(settings.iterations - 1):
+            users, movies = iterate(movies, ~is_held_out)
+        if _taste_helps(model_of(users, movies), ratings.where(is_held_out)):
+            return model_of(*iterate(movies, F.lit(True)))
+    return model_of(
+        _from_effects(effects.users, "user_id", settings, spread=0.0),
+        _from_effects(effects.movies, "movie_id", settings, spread=0.0),
+    )
+
+
+class _Prior(NamedTuple):
+    """The variance of a rating around its prediction; the penalty of the bias, then per factor."""
+
+    noise: float
+    penalties: list[float]
 
-def _initial_movies(effects: EffectModel, settings: FactorSettings) -> DataFrame:
-    """Movie effects as biases, and factors hashed from the id to lie between -0.5 and 0.5."""
+
+def _prior(ratings: DataFrame, effects: EffectModel, settings: FactorSettings) -> _Prior:
+    left_over = effects.residuals(ratings).selectExpr("avg(residual * residual)").first()[0]
+    noise = max(settings.noise_share * (left_over or 0.0), _LEAST_NOISE)
+    return _Prior(noise, [effects.penalty] + [noise / settings.factor_variance] * settings.rank)
+
+
+def _from_effects(table: DataFrame, key: str, settings: FactorSettings, spread: float) -> DataFrame:
+    """Effects as biases, with factors hashed from the id into a range ``spread`` wide around 0."""
     means = [
-        f"xxhash64({settings.seed}, {i}, movie_id) / pow(2, 64) AS {name}"
+        f"{spread}D * xxhash64({settings.seed}, {i}, {key}) / pow(2, 64) AS {name}"
         for i, name in enumerate(_numbered("f", settings.rank))
     ]
     variances = [f"0D AS {name}" for name in _numbered("v", settings.rank)]
-    return effects.movies.selectExpr("movie_id", "effect AS bias", *means, *variances)
+    return table.selectExpr(key, "effect AS bias", *means, *variances)
+
+
+def _taste_helps(model: FactorModel, held_out: DataFrame) -> bool:
+    """Whether the factors lower the squared error of the held-out pairs by more than chance."""
+    pairs = held_out.groupBy("user_id", "movie_id").agg(F.avg("rating").alias("rating"))
+    miss = F.col("rating") - F.col("by_biases")
+    gain = miss**2 - (miss - F.col("by_taste")) ** 2
+    helps = F.avg(gain) * F.sqrt(F.count("*")) > _MIN_EVIDENCE * F.sqrt(F.avg(gain * gain))
+    return bool(model.explain(pairs).agg(helps).first()[0])
 
 
-def _refit(rated: DataFrame, key: str, bias_penalty: float, settings: FactorSettings) -> DataFrame:
-    """Solve one ridge regression per ``key`` on a constant and the other side's factors."""
-    rank = settings.rank
-    inputs = ["1D", *_numbered("f", rank)]
+def _refit(rated: DataFrame, key: str, is_used: Column, prior: _Prior) -> DataFrame:
+    """Solve one ridge regression per ``key`` on a constant and the other side's factors.
+
+    Unused rows are zeroed and not dropped, so that a key with no others still gets a solution.
+    """
+    rank = len(prior.penalties) - 1
+    means, variances = _numbered("f", rank), _numbered("v", rank)
+    rated = rated.withColumn("used", is_used.cast("double"))
+    rated = rated.withColumns({name: F.expr(f"used * {name}") for name in means + variances})
+
+    inputs = ["used", *means]
     gram = [
-        f"sum({inputs[i]} * {inputs[j]}{f' + v{i}' if i == j > 0 else ''})"
+        f"sum(f{i} * f{i} + v{i})" if i == j > 0 else f"sum({inputs[i]} * {inputs[j]})"
         for i, j in zip(*np.triu_indices(rank + 1))
     ]
     targets = [f"sum({name} * (centred - bias))" for name in inputs]
     totals = (F.expr(f"{total} AS sum_{i}") for i, total in enumerate(gram + targets))
     equations = rated.groupBy(key).agg(*totals)
-    fields = ["bias", *_numbered("f", rank), *_numbered("v", rank)]
-    schema = pa.schema([(key, pa.int64()), *((name, pa.float64()) for name in fields)])
-    penalties = [bias_penalty] + [settings.penalty] * rank
-    solved = map_batches(
-        equations, _solve, schema, names=schema.names, penalties=penalties, noise=settings.noise
-    )
-    return stage(solved)
+
+    solution = dict.fromkeys(["bias", *means, *variances], pa.float64())
+    schema = pa.schema({key: pa.int64(), **solution})
+    return stage(map_batches(equations, _solve, schema, names=schema.names, **prior._asdict()))
 
 
 def _solve(

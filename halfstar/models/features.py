@@ -13,6 +13,7 @@ from halfstar.functions.ratings import clamp_to_scale, number
 from halfstar.models.content import GENRE_SLOTS, estimate_from_content
 from halfstar.models.effects import EffectModel
 from halfstar.operators.joins import lookup
+from halfstar.session import concurrently
 from halfstar.sources.scratch import stage
 
 # The regression's inputs. ``content`` is the movie's estimate from genres and year, less the mean.
@@ -45,11 +46,14 @@ def predict_from_features(
     """
     if model.penalty <= 0 or model.years is not None:
         raise ValueError("The features need a movie-and-user model with a positive penalty.")
-    model = _with_tastes(_with_content(model, catalogue), ratings)
-    rated = ratings.groupBy("user_id", "movie_id").agg(
-        F.count("*").alias("own_n"), F.avg("rating").alias("own_rating")
+    own = F.count("*").alias("own_n"), F.avg("rating").alias("own_rating")
+    rated, described = concurrently(
+        ratings.sparkSession,
+        lambda: stage(ratings.groupBy("user_id", "movie_id").agg(*own)),
+        lambda: _with_content(model, catalogue),
     )
-    correction = _fit_ridge(_describe(model, stage(rated)), target="own_rating - baseline")
+    model = _with_tastes(described, rated)
+    correction = _fit_ridge(_describe(model, rated), target="own_rating - baseline")
 
     asked = pairs.selectExpr("user_id", "movie_id", "0 AS own_n", "0D AS own_rating").distinct()
     prediction = clamp_to_scale(F.col("baseline") + correction).alias("prediction")
@@ -69,10 +73,13 @@ def _with_content(model: EffectModel, catalogue: DataFrame) -> EffectModel:
     return replace(model, movies=stage(movies))
 
 
-def _with_tastes(model: EffectModel, ratings: DataFrame) -> EffectModel:
-    """Let the model's users carry ``tastes``: per slot, the count and sum of what movies leave."""
-    rated = lookup(ratings, model.movies, "movie_id", max_rows=model.summary.n_movies)
-    left_over = F.col("rating") - number(model.summary.mu) - F.col("effect")
+def _with_tastes(model: EffectModel, rated: DataFrame) -> EffectModel:
+    """Let the model's users carry ``tastes``: per slot, the count and sum of what movies leave.
+
+    A movie counts once for a user, so that rating it again and again is no liking for its genres.
+    """
+    rated = lookup(rated, model.movies, "movie_id", max_rows=model.summary.n_movies)
+    left_over = F.col("own_rating") - number(model.summary.mu) - F.col("effect")
     tastes = (
         rated.withColumn("slot", F.explode("slots"))
         .groupBy("user_id", "slot")
@@ -86,18 +93,19 @@ def _with_tastes(model: EffectModel, ratings: DataFrame) -> EffectModel:
 def _describe(model: EffectModel, pairs: DataFrame) -> DataFrame:
     """Add what `FEATURES` are made of, leaving out each pair's ``own_n`` ratings of its own."""
     mu, penalty, own_n = number(model.summary.mu), model.penalty, F.col("own_n")
-    own_for_movie = own_n * (F.col("own_rating") - mu)
-    own_for_user = own_for_movie - own_n * F.col("movie_effect")
+    own_for_movie = F.when(own_n > 0, F.col("own_rating") - mu).otherwise(0.0)
+    own_for_user = F.when(own_n > 0, own_for_movie - F.col("movie_effect")).otherwise(0.0)
 
     without_own = {"own_for_user": own_for_user}
     for side, own in (("movie", own_for_movie), ("user", own_for_user)):
         n, effect = F.col(f"{side}_n"), F.col(f"{side}_effect")
+        weight = n - own_n + penalty
         without_own[f"{side}_n"] = n - own_n
-        without_own[f"{side}_effect"] = (effect * (n + penalty) - own) / (n - own_n + penalty)
-        without_own[f"{side}_doubt"] = penalty / (n - own_n + penalty)
+        without_own[f"{side}_effect"] = (effect * (n + penalty) - own_n * own) / weight
+        without_own[f"{side}_doubt"] = penalty / weight
 
     def add_liking(total: Column, taste: Column) -> Column:
-        n = taste["n"] - own_n
+        n = taste["n"] - F.sign(own_n)
         beyond_effects = taste["total"] - F.col("own_for_user") - n * F.col("user_effect")
         return total + F.coalesce(beyond_effects / (n + penalty), F.lit(0.0))
 

@@ -4,8 +4,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from halfstar.models.effects import fit_effects
 from halfstar.models.factor_search import recommend_by_factors
-from halfstar.models.factors import FactorModel, Side
+from halfstar.models.factors import FactorModel, Side, fit_factors
 from halfstar.plans import learning
 from halfstar.plans.sql_parts import CATALOGUE, PROBE, TRAIN, effects, query, rmse, scored
 from halfstar.session import literal_frame
@@ -38,6 +39,15 @@ def test_every_scorable_pair_gets_a_prediction_on_the_scale(spark, data_dir, job
     assert all(0 <= prediction <= 5 for prediction in found["prediction"].to_pylist())
 
 
+def test_without_any_taste_in_the_data_the_factor_model_is_the_baseline(spark):
+    draws = np.random.default_rng(8).integers(1, (200, 50, 11), (4000, 3))
+    rows = [(user, movie, half_stars / 2) for user, movie, half_stars in draws.tolist()]
+    ratings = literal_frame(spark, rows, "user_id BIGINT, movie_id BIGINT, rating DOUBLE")
+    additive = fit_effects(ratings)
+    found = fit_factors(ratings, additive).predict(additive.baselines(ratings)).toArrow()
+    np.testing.assert_allclose(found["prediction"], np.clip(found["baseline"], 0, 5))
+
+
 def test_movies_with_equal_genres_and_year_get_equal_estimates(spark, data_dir):
     found = learning.new_movie_estimates(spark, data_dir).toArrow()
     facts = """SELECT movie_id, (SELECT count(*) FROM train WHERE movie_id = m.movie_id) AS n,
