@@ -22,7 +22,7 @@ from halfstar.models.factors import FactorModel, Side
 from halfstar.models.recommend import LIST_LENGTH
 from halfstar.operators.joins import lookup, rows_for
 from halfstar.operators.ranking import top_k, with_place
-from halfstar.session import deal_groups, portable, shuffle_partitions
+from halfstar.session import deal_groups, portable
 from halfstar.sources.scratch import stage
 
 PAGE_SIZE = 512
@@ -83,8 +83,8 @@ class _PageSearch:
         rated = lookup(self.ratings, slots, "movie_id", "inner", max_rows=self.n_movies)
         rated = rated.groupBy("user_id", "page").agg(F.collect_set("slot").alias("rated"))
 
-        n_tasks = shuffle_partitions(requests.sparkSession)
-        n_shards = max(math.ceil(n_users / _USERS_PER_SHARD), math.ceil(n_tasks / n_pages))
+        n_cores = requests.sparkSession.sparkContext.defaultParallelism
+        n_shards = max(math.ceil(n_users / _USERS_PER_SHARD), math.ceil(n_cores / n_pages))
         shard = F.pmod(F.xxhash64("user_id"), F.lit(n_shards))
         requests = requests.withColumn("tile", F.col("page") * n_shards + shard)
         users = requests.join(rated, ["user_id", "page"], "left")
@@ -96,11 +96,9 @@ class _PageSearch:
         def score(users: pa.Table, movies: pa.Table) -> pa.Table:
             return best_of_page(users, movies, k)
 
-        return (
-            deal_groups(users, ["tile"], F.col("tile"))
-            .cogroup(deal_groups(movies, ["movie_tile"], F.col("movie_tile")))
-            .applyInArrow(score, _PICK_SCHEMA)
-        )
+        users = deal_groups(users, F.col("tile"), n_pages * n_shards)
+        movies = deal_groups(movies, F.col("movie_tile"), n_pages * n_shards)
+        return users.cogroup(movies).applyInArrow(score, _PICK_SCHEMA)
 
 
 def _vectors(side: Side, model: FactorModel) -> DataFrame:

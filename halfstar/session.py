@@ -11,7 +11,6 @@ from typing import Any, NamedTuple
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -101,11 +100,11 @@ def portable(function: Callable) -> Callable:
     return function
 
 
-def deal_groups(rows: DataFrame, keys: Sequence[str], group_no: Column) -> GroupedData:
-    """Group by ``keys``, dealing the groups out to tasks in turn, as hashing a few clumps them."""
-    n_tasks = shuffle_partitions(rows.sparkSession)
-    dealt = rows.withColumn("_task", F.pmod(group_no, F.lit(n_tasks)).cast("int"))
-    return dealt.repartitionById(n_tasks, "_task").groupBy("_task", *keys)
+def deal_groups(rows: DataFrame, group_no: Column, n_groups: int) -> GroupedData:
+    """Group by a number, dealing the groups out to tasks in turn, as hashing a few clumps them."""
+    n_tasks = min(n_groups, shuffle_partitions(rows.sparkSession))
+    dealt = rows.withColumns({"_task": (group_no % n_tasks).cast("int"), "_group": group_no})
+    return dealt.repartitionById(n_tasks, "_task").groupBy("_task", "_group")
 
 
 def map_batches(rows: DataFrame, function: Callable, schema: pa.Schema, **arguments) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from halfstar.operators.joins import lookup
 from halfstar.operators.ranking import with_place
-from halfstar.session import map_batches, shuffle_partitions
+from halfstar.session import map_batches
 from halfstar.sources import unzip
 from halfstar.sources.scratch import stage
 from halfstar.sources.tables import SCHEMAS, is_table_path
@@ -51,8 +51,7 @@ def unpack(archives: DataFrame) -> Unpacked:
     """
     archives = archives.select("archive_id", "file_name", "zip_bytes")
     blocks = map_batches(archives, unzip.unpack_blocks, unzip.BLOCK_SCHEMA)
-    n_tasks = shuffle_partitions(archives.sparkSession)
-    blocks = stage(blocks.repartition(n_tasks, "archive_id", "block_no"))
+    blocks = stage(blocks.repartition("archive_id", "block_no"))
 
     def lines(member: str) -> DataFrame:
         numbered = F.posexplode(F.split("text", r"\n")).alias("line_no", "line_text")
