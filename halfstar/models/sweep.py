@@ -27,6 +27,8 @@ from halfstar.session import concurrently
 
 # The penalties that tuning tries: 0, 0.25, ..., 10.
 PENALTY_GRID = tuple(step / 4 for step in range(41))
+# Errors that agree to this many decimals are tied, whatever order they were summed in.
+TIE_DECIMALS = 12
 
 
 @dataclass(frozen=True)
@@ -131,14 +133,16 @@ def mark_best(curve: DataFrame, penalties: Sequence[str] = ("penalty",)) -> Data
 
     A curve has one row per grid point, so a single window can hold it.
     """
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("rmse"), *penalties))
+    by_error = Window.orderBy(F.round("rmse", TIE_DECIMALS).asc_nulls_last(), *penalties)
+    place = F.row_number().over(by_error)
     return curve.withColumn("is_best", (place == 1) & F.isnotnull("rmse"))
 
 
 def best_points(curves: DataFrame, models: Sequence[str]) -> DataFrame:
     """Each ``model`` column's lowest ``rmse`` and its ``penalty``; both null without test rows."""
     points = curves.unpivot("penalty", list(models), "model", "rmse")
-    best = F.min(F.when(F.isnotnull("rmse"), F.struct("rmse", "penalty")))
+    point = F.struct(F.round("rmse", TIE_DECIMALS), "penalty", "rmse")
+    best = F.min(F.when(F.isnotnull("rmse"), point))
     return points.groupBy("model").agg(best["penalty"].alias("penalty"), best["rmse"].alias("rmse"))
 
 

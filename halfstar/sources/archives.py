@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.operators.joins import lookup
-from halfstar.operators.ranking import with_place
-from halfstar.session import map_batches
+from halfstar.session import literal_frame, map_batches
 from halfstar.sources import unzip
 from halfstar.sources.scratch import stage
 from halfstar.sources.tables import SCHEMAS, is_table_path
@@ -31,16 +31,23 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """Archives from a Parquet table of them, or from the ``*.zip`` files under a folder.
 
     Files are given their ``archive_id`` in the order of their paths, shorter ones first, so that
-    ``export-10.zip`` is a later delivery than ``export-9.zip``. Spark skips files of zero bytes
-    and refuses those over 2 GB; unpack such an export and load it as text.
+    ``export-10.zip`` is a later delivery than ``export-9.zip``. Spark refuses a file over 2 GB;
+    unpack such an export and load it as text.
     """
     if is_table_path(path):
         return spark.read.schema(SCHEMAS["rating_archives"]).parquet(path)
     files = spark.read.load(path, "binaryFile", pathGlobFilter="*.zip", recursiveFileLookup=True)
-    numbers = with_place(files.select("path"), [F.length("path"), "path"])
-    archives = files.selectExpr("path", "_metadata.file_name", "content AS zip_bytes")
-    numbered = lookup(archives, numbers, "path")
-    return numbered.selectExpr("place AS archive_id", "file_name", "zip_bytes")
+    contents = files.select(_location("_metadata.file_path"), F.col("content").alias("zip_bytes"))
+
+    # The numbers come from the listing that Spark already holds. Unlike the scan, it includes
+    # files of zero bytes, which must be reported as unreadable.
+    urls = sorted(files.inputFiles(), key=lambda url: (len(url), url))
+    entries = [(url, n, unquote(url.rpartition("/")[2])) for n, url in enumerate(urls, start=1)]
+    listing = literal_frame(spark, entries, "url STRING, archive_id BIGINT, file_name STRING")
+    listing = listing.select(_location("url"), "archive_id", "file_name")
+    empty = listing.join(contents, "location", "left_anti")
+    numbered = lookup(contents, listing, "location").unionByName(empty, allowMissingColumns=True)
+    return numbered.select("archive_id", "file_name", "zip_bytes")
 
 
 def unpack(archives: DataFrame) -> Unpacked:
@@ -71,3 +78,8 @@ def audit(archives: DataFrame) -> DataFrame:
     return lookup(counted, originals, "digest").select(
         "archive_id", "status", "n_rating_lines", "n_movie_lines", copy_of.alias("copy_of")
     )
+
+
+def _location(url: str) -> Column:
+    """A file's URL in one spelling, as 'file:///a' and 'file:/a' are the same."""
+    return F.regexp_replace(url, r"^(\w+):/+", "$1:/").alias("location")

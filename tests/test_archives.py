@@ -45,14 +45,19 @@ def test_a_folder_of_zip_files_is_numbered_by_name_and_loaded(spark, tmp_path):
     for number in (9, 10):
         content = zipped([("ratings.dat", f"{number}::1::2::")])
         (tmp_path / f"export-{number}.zip").write_bytes(content)
-    # This damaged delivery is made up for the test.
+    # These damaged deliveries are made up for the test.
+    (tmp_path / "export 12 é%.zip").write_bytes(b"")
+    (tmp_path / "export 13 é%.zip").write_bytes(b"PK")
     (tmp_path / "export-11.zip").write_bytes(b"PK cut off")
     (tmp_path / "notes.txt").write_text("not an archive")
 
     numbered = archives.read_archives(spark, str(tmp_path)).drop("zip_bytes")
 
-    assert tuples(numbered) == [(1, "export-9.zip"), (2, "export-10.zip"), (3, "export-11.zip")]
-    loaded = ingest.load_archive_files(spark, str(tmp_path))
+    damaged = [(3, "export-11.zip"), (4, "export 12 é%.zip"), (5, "export 13 é%.zip")]
+    assert tuples(numbered) == [(1, "export-9.zip"), (2, "export-10.zip"), *damaged]
+    output = Output(spark)
+    loaded = ingest.load_archive_files(spark, str(tmp_path), output.path)
+    assert tuples(output["loaded_archives"]["quarantined_archives"]) == damaged
     assert tuples(loaded) == [(9, 1, 2.0, None), (10, 1, 2.0, None)]
 
 

@@ -103,7 +103,7 @@ def test_replacing_out_of_range_predictions_is_no_clamp(spark):
 
 
 def test_the_best_penalty_skips_unknown_errors_and_prefers_the_smaller(spark):
-    points = [(1.0, 0.5), (0.0, None), (0.25, 0.5)]
+    points = [(1.0, 0.5), (0.0, None), (0.25, 0.5), (2.0, 0.5 - 1e-15)]
     curve = literal_frame(spark, points, "penalty DOUBLE, rmse DOUBLE")
     assert tuples(mark_best(curve).where("is_best").select("penalty")) == [(0.25,)]
 
