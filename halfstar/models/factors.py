@@ -13,7 +13,8 @@ to predict those, as happens with little data, the model keeps the additive effe
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import clamp_to_scale, number
 from halfstar.models.effects import EffectModel
-from halfstar.operators.joins import RepeatedLookup, lookup
+from halfstar.operators.joins import RepeatedLookup, cluster_by, fits_broadcast, lookup
 from halfstar.session import map_batches
 from halfstar.sources.scratch import stage
 
@@ -94,19 +95,9 @@ def fit_factors(
         sides = Side("user_id", n_users, users), Side("movie_id", n_movies, movies)
         return FactorModel(mu, settings.rank, *sides)
 
-    prior = _prior(ratings, effects, settings)
     is_held_out = F.pmod(F.xxhash64("user_id", "movie_id"), F.lit(_ONE_HELD_OUT_IN)) == 0
-    centred = ratings.select("user_id", "movie_id", (F.col("rating") - number(mu)).alias("centred"))
-    with (
-        RepeatedLookup(centred, "movie_id", n_movies) as by_movie,
-        RepeatedLookup(centred, "user_id", n_users) as by_user,
-    ):
-
-        def iterate(movies: DataFrame, is_used: Column) -> tuple[DataFrame, DataFrame]:
-            users = _refit(by_movie(movies), "user_id", is_used, prior)
-            return users, _refit(by_user(users), "movie_id", is_used, prior)
-
-        movies = _from_effects(effects.movies, "movie_id", settings, spread=1.0)
+    movies = _from_effects(effects.movies, "movie_id", settings, spread=1.0)
+    with _alternation(ratings, effects, _prior(ratings, effects, settings)) as iterate:
         for _ in range(settings.iterations - 1):
             users, movies = iterate(movies, ~is_held_out)
         if _taste_helps(model_of(users, movies), ratings.where(is_held_out)):
@@ -117,6 +108,30 @@ def fit_factors(
     )
 
 
+@contextmanager
+def _alternation(ratings: DataFrame, effects: EffectModel, prior: _Prior) -> Iterator[Callable]:
+    """Gives a function that refits the users to the given movies, then the movies to them."""
+    centred = F.col("rating") - number(effects.summary.mu)
+    rows = ratings.select("user_id", "movie_id", centred.alias("centred"))
+    n_movies, n_users = effects.summary.n_movies, effects.n_users
+    by_movie = RepeatedLookup(rows, "movie_id", n_movies)
+    by_user = RepeatedLookup(rows, "user_id", n_users)
+
+    def iterate(movies: DataFrame, is_used: Column) -> tuple[DataFrame, DataFrame]:
+        # With very many keys on both sides a task hardly sees one twice. Shuffling the joined
+        # rows is then cheaper than shuffling a partial set of equations for each of them.
+        is_sparse = not fits_broadcast(movies, min(n_movies, n_users))
+
+        def refit(rated: DataFrame, key: str) -> DataFrame:
+            return _refit(cluster_by(rated, key, rows) if is_sparse else rated, key, is_used, prior)
+
+        users = refit(by_movie(movies), "user_id")
+        return users, refit(by_user(users), "movie_id")
+
+    with by_movie, by_user:
+        yield iterate
+
+
 class _Prior(NamedTuple):
     """The variance of a rating around its prediction; the penalty of the bias, then per factor."""
 

@@ -149,7 +149,7 @@ def best_points(curves: DataFrame, models: Sequence[str]) -> DataFrame:
 def user_totals(penalties: Sequence[float]) -> list[Column]:
     """Aggregates over a user's training rows: ``user_n``, and ``user_effects`` by penalty."""
     effects = ", ".join(
-        f"sum(rating - mu - movie_sum / (movie_n + {penalty})) / (count(*) + {penalty})"
+        f"(sum(rating - mu) - sum(movie_sum / (movie_n + {penalty}))) / (count(*) + {penalty})"
         for penalty in map(_double, penalties)
     )
     return [F.count("*").alias("user_n"), F.expr(f"array({effects}) AS user_effects")]

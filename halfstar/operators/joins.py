@@ -115,12 +115,13 @@ def with_group_totals(
     return cold.unionByName(rows.where(is_hot).join(F.broadcast(hot_totals), keys, how))
 
 
-def cluster_by(rows: DataFrame, key: str) -> DataFrame:
+def cluster_by(rows: DataFrame, key: str, like: DataFrame | None = None) -> DataFrame:
     """Bring each key's rows together, but spread those of a hot key.
 
     A wide aggregate by ``key`` then shuffles about one partial result per key, and not one per row.
+    ``like`` is as for `lookup`.
     """
-    hot = _hot_keys(rows, [key])
+    hot = _hot_keys(rows if like is None else like, [key])
     return hot.salt(rows).repartition(*hot.join_keys).drop("_salt")
 
 

@@ -21,7 +21,7 @@ _CURVES = query(
                unnest([{", ".join(map(rmse, _STEP_PREDICTIONS))}]) AS rmse
         FROM penalties LEFT JOIN {scored("test")} USING (penalty) GROUP BY penalty""",
 )
-_TRAIN_MEAN = "(SELECT avg(rating) FROM inner_split WHERE subset = 'train')"
+_TRAIN_MEAN = "coalesce((SELECT avg(rating) FROM inner_split WHERE subset = 'train'), avg(rating))"
 _FINAL_MODEL = f"""{HOLDOUT}, {INNER_SPLIT},
     compared AS MATERIALIZED (
         SELECT * FROM ({_CURVES}) WHERE step > 4 OR penalty = 0
