@@ -22,8 +22,8 @@ from halfstar.models.factors import FactorModel, Side
 from halfstar.models.recommend import LIST_LENGTH
 from halfstar.operators.joins import lookup, rows_for
 from halfstar.operators.ranking import top_k, with_place
-from halfstar.session import deal_groups, portable
 from halfstar.sources.scratch import stage
+from halfstar.workers import deal_groups, portable
 
 PAGE_SIZE = 512
 

@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from halfstar.functions.ratings import clamp_to_scale, number
 from halfstar.models.effects import EffectModel
 from halfstar.operators.joins import RepeatedLookup, cluster_by, fits_broadcast, lookup
-from halfstar.session import map_batches
 from halfstar.sources.scratch import stage
+from halfstar.workers import map_batches
 
 # One pair in this many is kept back to check the factors.
 _ONE_HELD_OUT_IN = 20

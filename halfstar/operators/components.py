@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from halfstar.operators.aggregates import sums
 from halfstar.operators.joins import lookup
-from halfstar.session import BLOCK_ROWS, map_batches
+from halfstar.session import BLOCK_ROWS
 from halfstar.sources.scratch import stage
+from halfstar.workers import map_batches
 
 _ROOT_SCHEMA = pa.schema([("node", pa.int64()), ("root", pa.int64()), ("priority", pa.int64())])
 # An odd multiplier: 2^64 divided by the golden ratio.

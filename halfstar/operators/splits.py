@@ -35,7 +35,7 @@ class Draw:
     """A sampling design. Draws with different names or seeds are independent of each other."""
 
     name: str
-    fraction: Fraction
+    fraction: Fraction | float
     seed: int = 1
 
     def __post_init__(self) -> None:
@@ -52,7 +52,8 @@ class Draw:
         return F.md5(F.concat_ws(":", salt, "user_id", "movie_id", "ts", half_stars))
 
     def quota(self, n: int) -> int:
-        return math.ceil(n * self.fraction)
+        """The fraction of ``n``, rounded up. A float counts as the decimal that it prints as."""
+        return math.ceil(n * Fraction(str(self.fraction)))
 
 
 VALIDATION_DRAW = Draw("outer", Fraction(1, 10))

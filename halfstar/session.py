@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial
 from typing import Any, NamedTuple
 
 import pyarrow as pa
-from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
@@ -34,24 +31,27 @@ BLOCK_ROWS = Setting("spark.halfstar.blockRows", 2_000_000)
 # About how much input one micro-batch of a stream takes.
 STREAM_BATCH_BYTES = Setting("spark.halfstar.streamBatchBytes", 8 << 30)
 
-SESSION_OPTIONS = {
+# Options that are fixed when the session starts.
+_STARTUP_OPTIONS = {
+    # Recording a Python call site for every Column slows down the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs repeat the same stages many times. Reusing their generated classes keeps them compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+
+# Options that apply unless the cluster or the caller sets them.
+_DEFAULT_OPTIONS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # Streams remember every event id, however late it may recur, so state must spill to disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording a Python call site for every Column triples the time it takes to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Jobs repeat the same stages many times. Reusing their generated classes keeps them compiled.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.codegen.useIdInClassName": "false",
-    "spark.sql.artifact.isolation.enabled": "false",
     # Rating rows are so narrow that one megabyte of Parquet is already worth a task.
     "spark.sql.files.openCostInBytes": str(1 << 20),
-    "spark.ui.enabled": "false",
 }
 
 
@@ -59,10 +59,15 @@ def build_session(
     cores: int | None = None, options: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session: on ``cores`` local threads if given, else wherever spark-submit points."""
-    builder = SparkSession.builder.appName("halfstar").config(map=SESSION_OPTIONS)
+    builder = SparkSession.builder.appName("halfstar").config(map=_STARTUP_OPTIONS)
     if cores is not None:
         builder = builder.master(f"local[{cores}]").config("spark.sql.shuffle.partitions", cores)
-    return builder.config(map=dict(options or {})).getOrCreate()
+    spark = builder.config(map=dict(options or {})).getOrCreate()
+    given = spark.sparkContext.getConf()
+    for key, value in _DEFAULT_OPTIONS.items():
+        if not given.contains(key):
+            spark.conf.set(key, value)
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -89,24 +94,3 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(len(actions)) as pool:
         futures = [pool.submit(in_job_group(action)) for action in actions]
         return [future.result() for future in futures]
-
-
-def portable(function: Callable) -> Callable:
-    """Have ``function`` travel with its tasks, so that executors need no copy of the library.
-
-    It may use its own module's helpers, but none from elsewhere in the library.
-    """
-    cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
-    return function
-
-
-def deal_groups(rows: DataFrame, group_no: Column, n_groups: int) -> GroupedData:
-    """Group by a number, dealing the groups out to tasks in turn, as hashing a few clumps them."""
-    n_tasks = min(n_groups, shuffle_partitions(rows.sparkSession))
-    dealt = rows.withColumns({"_task": (group_no % n_tasks).cast("int"), "_group": group_no})
-    return dealt.repartitionById(n_tasks, "_task").groupBy("_task", "_group")
-
-
-def map_batches(rows: DataFrame, function: Callable, schema: pa.Schema, **arguments) -> DataFrame:
-    """Pass each task's Arrow batches through ``function``, which yields batches of ``schema``."""
-    return rows.mapInArrow(partial(portable(function), **arguments), from_arrow_schema(schema))

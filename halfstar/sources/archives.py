@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.operators.joins import lookup
-from halfstar.session import literal_frame, map_batches
+from halfstar.session import literal_frame
 from halfstar.sources import unzip
 from halfstar.sources.scratch import stage
 from halfstar.sources.tables import SCHEMAS, is_table_path
+from halfstar.workers import map_batches
 
 
 class Unpacked(NamedTuple):

@@ -83,6 +83,7 @@ def test_series_with_a_common_following_are_found(spark, either_route):
         if dice.random() < 0.7
     ]
     links += [(user, 900 + copy) for copy in range(70) for user in range(2000, 2020)]
+    links += [(user, 800 + copy) for copy in range(9) for user in range(2001, 2022)]
     links += [(-1, movie) for movie in range(250)] + [(user, 999) for user in range(1000)] * 2
     assert_nearly_all_found(shared_audiences(literal_frame(spark, links, LINKS)), links)
 

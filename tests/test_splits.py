@@ -82,6 +82,10 @@ def test_impossible_fractions_are_refused(fraction):
         splits.Draw("outer", fraction)
 
 
+def test_a_float_fraction_gives_an_exact_quota():
+    assert [splits.Draw("outer", 0.07).quota(n) for n in (100, 101)] == [7, 8]
+
+
 def test_the_hash_sample_takes_a_tenth_of_every_rating_value_user_and_movie(spark):
     data_dir = sample_dir("sf0.01")
     everything = read_ratings(spark, data_dir).toArrow().to_pandas().drop_duplicates()
