@@ -40,13 +40,14 @@ def read_movie_text(spark: SparkSession, path: str) -> DataFrame:
 
 def parse_ratings(lines: DataFrame, *keep: str) -> DataFrame:
     """The good lines as typed ratings, after the input columns named in ``keep``."""
-    fields = F.split("line_text", DELIMITER)
+    # A good line has no lone colon, and cutting at a single character needs no regular expression.
+    pieces = F.split("line_text", ":")
     return lines.where(_is_rating_line()).select(
         *keep,
-        F.get(fields, 0).try_cast("long").alias("user_id"),
-        F.get(fields, 1).try_cast("long").alias("movie_id"),
-        F.get(fields, 2).try_cast("double").alias("rating"),
-        F.get(fields, 3).try_cast("long").alias("ts"),
+        F.get(pieces, 0).try_cast("long").alias("user_id"),
+        F.get(pieces, 2).try_cast("long").alias("movie_id"),
+        F.get(pieces, 4).try_cast("double").alias("rating"),
+        F.get(pieces, 6).try_cast("long").alias("ts"),
     )
 
 
