@@ -102,11 +102,14 @@ def _subdivide(values: DataFrame, spans: Sequence[Span], buckets: int) -> dict[S
 
 
 def _bucket_counts(values: DataFrame) -> dict[int, list[tuple[float, float, int]]]:
+    """Each part's buckets in ascending order. Their number is fixed, whatever the row count."""
     totals = values.groupBy("part", "bucket").agg(F.min("value"), F.max("value"), F.sum("weight"))
     counts = defaultdict(list)
-    for part, _, low, high, n in sorted(totals.collect()):
+    for part, _, low, high, n in totals.collect():
+        if low is None or not math.isfinite(high - low):
+            raise ValueError("Null, NaN and infinite values have no rank; filter them out first.")
         counts[part].append((low, high, n))
-    return counts
+    return {part: sorted(buckets) for part, buckets in counts.items()}
 
 
 def _spans(group: int, below: int, counts: Iterable[tuple[float, float, int]]) -> list[Span]:

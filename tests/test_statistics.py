@@ -38,6 +38,13 @@ def test_quantiles_are_exact_wherever_the_search_starts(spark, rows, likely_rang
         assert values == pytest.approx(np.quantile(sample, probabilities), abs=1e-12)
 
 
+@pytest.mark.parametrize("value", [None, float("nan"), float("inf")])
+def test_values_without_a_rank_are_refused(spark, value):
+    rows = [(0, 1.0, 1), (0, 45.0, 1), (0, value, 1)]
+    with pytest.raises(ValueError, match="no rank"):
+        quantiles(literal_frame(spark, rows, "group INT, value DOUBLE, weight INT"), [1], (0, 5))
+
+
 def test_places_have_no_gaps_even_among_a_mass_of_ties(spark, either_route):
     rows = spark.range(0, 3000, numPartitions=6).selectExpr(
         "id % 2 AS side", "if(id % 3 = 0, 500, id * 7919 % 1009) AS value"
