@@ -1,7 +1,8 @@
-"""Connected components of the graph in which every rating links its user and its movie."""
+"""Connected components of large graphs, by repeated contraction."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from itertools import count
 
@@ -12,8 +13,8 @@ from pyspark.sql import functions as F
 
 from halfstar.operators.aggregates import sums
 from halfstar.operators.joins import lookup
-from halfstar.session import BLOCK_ROWS
-from halfstar.sources.scratch import stage
+from halfstar.session import BLOCK_ROWS, literal_frame
+from halfstar.sources.scratch import release, restage, stage
 from halfstar.workers import map_batches
 
 _ROOT_SCHEMA = pa.schema([("node", pa.int64()), ("root", pa.int64()), ("priority", pa.int64())])
@@ -21,18 +22,27 @@ _ROOT_SCHEMA = pa.schema([("node", pa.int64()), ("root", pa.int64()), ("priority
 _SCRAMBLE = 0x9E3779B97F4A7C15
 
 
+def connected_components(links: DataFrame) -> DataFrame:
+    """Each ``node`` that ``links`` (a, b) tie to another, and the smallest one it can reach."""
+    labels = literal_frame(links.sparkSession, [], "node BIGINT, root BIGINT")
+    for n_pass, roots in enumerate(_contractions(_distinct_links(links, "a", "b"))):
+        if n_pass:
+            moved = lookup(labels, roots.toDF("root", "next_root"), "root")
+            roots = moved.select("node", F.coalesce("next_root", "root").alias("root"))
+        labels = restage(roots, labels)
+    smallest = stage(labels.groupBy("root").agg(F.min("node").alias("component_id")))
+    return restage(lookup(labels, smallest, "root").drop("root"), labels, smallest)
+
+
 def rating_components(ratings: DataFrame) -> DataFrame:
     """One row per component: its smallest movie id and its numbers of users, movies and ratings.
 
-    Every user is first merged into one of their movies, which leaves a graph of movies alone.
-    That graph is then contracted until no link is left. Each pass merges whatever a task sees to
-    be connected, in a fresh pseudo-random order, so that a constant share of the nodes goes and
-    even a long chain takes only logarithmically many passes.
+    Every rating links its user and its movie. Each user is first merged into one of their movies,
+    which leaves a graph of movies alone.
     """
     users = ratings.groupBy("user_id").agg(F.min("movie_id").alias("node"), F.count("*").alias("n"))
     users = stage(users)
     anchored = lookup(ratings, users.select("user_id", "node"), "user_id")
-    links = _distinct_links(anchored, "movie_id", "node")
 
     # A node is a set of users and movies that are known to be connected, named after one movie.
     movies = ratings.selectExpr("movie_id AS node", "1 AS n_movies").distinct()
@@ -40,16 +50,28 @@ def rating_components(ratings: DataFrame) -> DataFrame:
     members = movies.unionByName(raters, allowMissingColumns=True)
     nodes = _merge_nodes(members.withColumn("component_id", F.col("node")))
 
-    block_rows = BLOCK_ROWS.get(ratings.sparkSession)
-    for seed in count(1):
-        found = map_batches(links, _local_roots, _ROOT_SCHEMA, seed=seed, block_rows=block_rows)
-        roots = stage(found.groupBy("node").agg(F.min_by("root", "priority").alias("root")))
-        n_linked = roots.count()
-        if n_linked == 0:
-            return nodes.drop("node")
-        links = stage(_contract(links, roots, n_linked))
+    for roots in _contractions(_distinct_links(anchored, "movie_id", "node")):
         moved = nodes.join(roots, "node", "left").withColumn("node", F.coalesce("root", "node"))
-        nodes = _merge_nodes(moved)
+        nodes = restage(_merge_nodes(moved), nodes, users)
+    return nodes.drop("node")
+
+
+def _contractions(links: DataFrame) -> Iterator[DataFrame]:
+    """Contract a graph until no link is left, yielding each pass's ``node`` and new ``root``.
+
+    A pass merges whatever a block of links shows to be connected, in a fresh pseudo-random order,
+    so that a constant share of the nodes goes and even a long chain takes only logarithmically
+    many passes. A yielded table lasts until the next one is asked for.
+    """
+    block_rows = BLOCK_ROWS.get(links.sparkSession)
+    links, seeds = stage(links), count(1)
+    while n_links := links.count():
+        blocks, seed = links.coalesce(math.ceil(n_links / block_rows)), next(seeds)
+        found = map_batches(blocks, _local_roots, _ROOT_SCHEMA, seed=seed, block_rows=block_rows)
+        roots = stage(found.groupBy("node").agg(F.min_by("root", "priority").alias("root")))
+        yield roots
+        links = restage(_contract(links, roots, 2 * n_links), links, roots)
+    release(links)
 
 
 def _distinct_links(rows: DataFrame, one_end: str, other_end: str) -> DataFrame:

@@ -6,19 +6,20 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system and path objects for ``path``."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.isFile(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if the folder does not exist."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     if not system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in system.listStatus(location))
@@ -26,13 +27,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it is already there."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     system.create(location, False).close()
 
 
 def create_temporary_folder(spark: SparkSession, path: str) -> None:
     """Create a folder that does not exist yet, to be removed when the application ends."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     if system.exists(location):
         raise FileExistsError(path)
     system.mkdirs(location)

@@ -8,11 +8,19 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from halfstar.session import settings
 from halfstar.sources import files
 
+_SAVE_DISK = {
+    "spark.sql.parquet.compression.codec": "zstd",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
+_staged: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _run_folders: dict[tuple[str, str], str] = {}
 _lock = threading.Lock()
 
@@ -24,8 +32,7 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="halfstar-"))
-    return context.getCheckpointDir()
+    return f"file://{tempfile.gettempdir()}"
 
 
 def scratch_path(spark: SparkSession) -> str:
@@ -40,9 +47,31 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{_run_folders[run]}/{uuid.uuid4().hex}"
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into a scratch table, and return that table."""
+def stage(rows: DataFrame, *, bulky: bool = False) -> DataFrame:
+    """Compute ``rows`` once, into a scratch table, and return that table.
+
+    A ``bulky`` step is one that moves about as much data as the whole input. Its table is
+    compressed harder, and its shuffle files are given up as soon as the table is written.
+    """
     spark = rows.sparkSession
     path = scratch_path(spark)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with settings(spark, _SAVE_DISK if bulky else {}):
+        rows.write.parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _staged[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of tables that `stage` returned. Any other frame is left alone."""
+    for table in tables:
+        if path := _staged.pop(table, None):
+            system, location = files.locate(table.sparkSession, path)
+            system.delete(location, True)
+
+
+def restage(rows: DataFrame, *superseded: DataFrame) -> DataFrame:
+    """Stage ``rows``, and then release the tables that only they still needed."""
+    table = stage(rows)
+    release(*superseded)
+    return table

@@ -15,11 +15,8 @@ from halfstar.session import shuffle_partitions
 
 
 def portable(function: Callable) -> Callable:
-    """Have ``function`` travel with its tasks, so that executors need no copy of the library.
-
-    It may use its own module's helpers, but none from elsewhere in the library.
-    """
-    cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
+    """Have ``function`` travel with its tasks, so that executors need no copy of the library."""
+    cloudpickle.register_pickle_by_value(sys.modules[__package__])
     return function
 
 

@@ -5,10 +5,10 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from halfstar.session import build_session
+from halfstar.session import build_session, settings
 from halfstar.sources.tables import SCHEMAS
 from tests.awkward import awkward_tables
-from tests.support import AS_IF_HUGE, add_rows, sample_dir, settings
+from tests.support import AS_IF_HUGE, add_rows, sample_dir
 
 
 def pytest_addoption(parser: pytest.Parser) -> None:

@@ -8,8 +8,8 @@ from halfstar.operators.joins import (
     lookup,
     with_group_totals,
 )
-from halfstar.session import BROADCAST_BYTES
-from tests.support import AS_IF_HUGE, final_plan, largest_partition_share, settings, tuples
+from halfstar.session import BROADCAST_BYTES, settings
+from tests.support import AS_IF_HUGE, final_plan, largest_partition_share, tuples
 
 
 @pytest.fixture

@@ -1,9 +1,9 @@
 from halfstar.plans.ingest import load_movie_files, load_rating_files
-from halfstar.session import literal_frame
+from halfstar.session import literal_frame, settings
 from halfstar.sources import lines
 from halfstar.sources.outputs import Output
 from tests.awkward import BAD_RATING_LINES, GOOD_RATING_LINES, MOVIE_LINES
-from tests.support import settings, tuples
+from tests.support import tuples
 
 
 def as_lines(spark, texts):

@@ -10,9 +10,9 @@ from halfstar.models.sweep import PENALTY_GRID, sweep_effects
 from halfstar.operators.joins import cluster_by
 from halfstar.operators.ranking import top_k
 from halfstar.plans import exploration, ingest, serving, splitting, tuning
-from halfstar.session import BROADCAST_BYTES
+from halfstar.session import BROADCAST_BYTES, settings
 from halfstar.sources.tables import read_catalogue, read_probe, read_ratings
-from tests.support import AS_IF_HUGE, final_plan, largest_partition_share, settings, tuples
+from tests.support import AS_IF_HUGE, final_plan, largest_partition_share, tuples
 
 
 @pytest.mark.parametrize(

@@ -8,12 +8,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from halfstar.operators.asof import with_next_event
-from halfstar.session import STREAM_BATCH_BYTES, literal_frame
+from halfstar.session import STREAM_BATCH_BYTES, literal_frame, settings
 from halfstar.sources import files
 from halfstar.sources.tables import read_catalogue
 from halfstar.streaming import feed, line_stream, online, outcomes, results_sql, scoring
 from tests.awkward import awkward_tables
-from tests.support import add_rows, assert_matches_sql, settings
+from tests.support import add_rows, assert_matches_sql
 
 STATEMENTS = {
     feed.stream_latest_ratings: results_sql.LATEST_RATINGS_SQL,
