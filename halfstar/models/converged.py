@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.ratings import shrunk_mean
 from halfstar.models.effects import DEFAULT_PENALTY, EffectModel, fit_effects, fit_users
 from halfstar.operators.joins import RepeatedLookup
-from halfstar.sources.scratch import stage
+from halfstar.sources.scratch import restage
 
 # The effects are settled once refitting any one of them would move it by less than this.
 TOLERANCE = 0.0009
@@ -31,7 +31,7 @@ def fit_jointly(
     if penalty <= 0:
         raise ValueError("The joint fit has a unique answer only with a positive penalty.")
     start = fit_effects(ratings, penalty=penalty)
-    links = ratings.select("user_id", "movie_id")
+    links, latest = ratings.select("user_id", "movie_id"), start.movies
     with (
         RepeatedLookup(links, "movie_id", start.summary.n_movies) as by_movie,
         RepeatedLookup(links, "user_id", start.n_users) as by_user,
@@ -39,8 +39,10 @@ def fit_jointly(
 
         def with_raters(movies: DataFrame, users: DataFrame) -> DataFrame:
             """Add ``raters``: the sum of the users' ``effect`` over each movie's ratings."""
+            nonlocal latest
             totals = by_user(users).groupBy("movie_id").agg(F.sum("effect").alias("raters"))
-            return stage(movies.join(totals, "movie_id"))
+            latest = restage(movies.join(totals, "movie_id"), latest)
+            return latest
 
         def with_response(movies: DataFrame) -> DataFrame:
             """Add how far each pull falls if movies move by ``direction`` and users follow."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import Any, NamedTuple
 
 import pyarrow as pa
@@ -46,11 +47,6 @@ _STARTUP_OPTIONS = {
 # Options that apply unless the cluster or the caller sets them.
 _DEFAULT_OPTIONS = {
     "spark.sql.session.timeZone": "UTC",
-    # Streams remember every event id, however late it may recur, so state must spill to disk.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Rating rows are so narrow that one megabyte of Parquet is already worth a task.
     "spark.sql.files.openCostInBytes": str(1 << 20),
 }
@@ -109,5 +105,5 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     in_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(in_job_group(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, in_job_group(action)) for action in actions]
         return [future.result() for future in futures]

@@ -31,6 +31,7 @@ class Snapshot:
 
     spark: SparkSession
     path: str
+    number: int
     tag: str | None
     schemas: Mapping[str, StructType] = field(default_factory=dict, compare=False)
 
@@ -65,7 +66,8 @@ class Output:
         writes = [partial(rows.write.parquet, f"{path}/{table}") for table, rows in tables.items()]
         concurrently(self.spark, *writes)
         files.create_marker(self.spark, f"{path}/{_MARKER}")
-        return Snapshot(self.spark, path, tag, {table: tables[table].schema for table in tables})
+        schemas = {table: rows.schema for table, rows in tables.items()}
+        return Snapshot(self.spark, path, number, tag, schemas)
 
     def publish_once(self, name: str, tag: str, build: Callable[[], Tables]) -> Snapshot:
         """Publish what ``build`` returns, unless the newest snapshot already carries ``tag``."""
@@ -79,7 +81,7 @@ class Output:
         for attempt in reversed(self._attempts(name)):
             path = f"{self.path}/{name}/{attempt.string}"
             if files.is_file(self.spark, f"{path}/{_MARKER}"):
-                yield Snapshot(self.spark, path, attempt["tag"])
+                yield Snapshot(self.spark, path, int(attempt["number"]), attempt["tag"])
 
     def latest(self, name: str) -> Snapshot | None:
         return next(self.snapshots(name), None)

@@ -8,6 +8,9 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +24,7 @@ _SAVE_DISK = {
 }
 
 _staged: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_temporary: ContextVar[list[DataFrame]] = ContextVar("temporary_tables")
 _run_folders: dict[tuple[str, str], str] = {}
 _lock = threading.Lock()
 
@@ -59,6 +63,7 @@ def stage(rows: DataFrame, *, bulky: bool = False) -> DataFrame:
         rows.write.parquet(path)
     table = spark.read.schema(rows.schema).parquet(path)
     _staged[table] = path
+    _temporary.get([]).append(table)
     return table
 
 
@@ -75,3 +80,14 @@ def restage(rows: DataFrame, *superseded: DataFrame) -> DataFrame:
     table = stage(rows)
     release(*superseded)
     return table
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Release, at the end of a ``with`` block, every table that was staged within it."""
+    token = _temporary.set(tables := [])
+    try:
+        yield
+    finally:
+        _temporary.reset(token)
+        release(*tables)

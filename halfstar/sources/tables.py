@@ -54,6 +54,11 @@ def read_probe(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "probe_ratings").where(is_counted())
 
 
+def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed so far, cleaned like the history, with each event once."""
+    return read_table(spark, data_dir, "rating_feed").where(is_counted()).distinct()
+
+
 def read_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movies, each with the release year from its title."""
     return read_table(spark, data_dir, "movies").withColumn("movie_year", release_year())

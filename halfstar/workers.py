@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 import pyarrow as pa
@@ -30,3 +30,8 @@ def deal_groups(rows: DataFrame, group_no: Column, n_groups: int) -> GroupedData
 def map_batches(rows: DataFrame, function: Callable, schema: pa.Schema, **arguments) -> DataFrame:
     """Pass each task's Arrow batches through ``function``, which yields batches of ``schema``."""
     return rows.mapInArrow(partial(portable(function), **arguments), from_arrow_schema(schema))
+
+
+def as_batch(rows: Sequence[Sequence], schema: pa.Schema) -> pa.RecordBatch:
+    """Rows of plain values as an Arrow batch."""
+    return pa.record_batch([[row[i] for row in rows] for i in range(len(schema))], schema=schema)

@@ -61,11 +61,10 @@ def add_rows(data_dir: Path | str, table: str, rows: Iterable[Sequence]) -> None
 def run_sql(sql: str, data_dir: Path | str, **tables: pa.Table) -> pa.Table:
     """Run DuckDB SQL over the tables in ``data_dir`` and any further ones given by name."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS.keys() - tables.keys():
-            path = Path(table_path(str(data_dir), table))
-            if path.exists():
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem not in tables:
                 files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{files}'")
+                connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         for name, rows in tables.items():
             connection.register(name, rows)
         return pa.table(connection.sql(sql))
