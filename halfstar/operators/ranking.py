@@ -35,25 +35,17 @@ def with_place(
 
     The rows are range-sorted across the cluster and each is numbered within its sorted run.
     Rows that tie on ``order`` may land in different runs, so a mass of copies is spread out too.
+    Only the runs' lengths are collected, about one per task. No ``by`` value may be null.
     """
     sort_keys = [*by, *order, "_origin"]
-    runs = (
+    runs = stage(
         rows.withColumn("_origin", F.spark_partition_id())
         .repartitionByRange(*sort_keys)
         .sortWithinPartitions(*sort_keys)
+        .withColumns({"_run": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
+        .drop("_origin")
     )
-    return number_runs(runs, [F.spark_partition_id()], by).drop("_origin")
-
-
-def number_runs(rows: DataFrame, run: Sequence[Column], by: Sequence[str] = ()) -> DataFrame:
-    """Number rows from 1, in ``place``, by ascending ``run`` and then as they stand in their run.
-
-    A run is a stretch of consecutive rows in one task, such as a partition or a block of a file.
-    Only the runs' lengths are collected, about one per task. No ``by`` value may be null.
-    """
-    run_columns = {f"_run_{i}": column for i, column in enumerate(run)}
-    runs = stage(rows.withColumns({**run_columns, "_serial": F.monotonically_increasing_id()}))
-    keys = [*by, *run_columns]
+    keys = [*by, "_run"]
     lengths = runs.groupBy(keys).agg(F.count("*"), F.max("_serial")).collect()
 
     shifts, rows_so_far = [], Counter()

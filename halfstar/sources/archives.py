@@ -3,21 +3,25 @@
 from __future__ import annotations
 
 from typing import NamedTuple
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.operators.joins import lookup
-from halfstar.session import literal_frame
-from halfstar.sources import unzip
+from halfstar.operators.ranking import with_place
+from halfstar.session import shuffle_partitions
+from halfstar.sources import files, unzip
 from halfstar.sources.scratch import stage
+from halfstar.sources.storage import list_files
 from halfstar.sources.tables import SCHEMAS, is_table_path
 from halfstar.workers import map_batches
 
+# Numbers in paths are padded to this many digits when paths are compared.
+_DIGITS = 30
+
 
 class Unpacked(NamedTuple):
-    """The lines of the readable archives, and the archives that are not readable.
+    """The lines of the readable archives, and the other archives with their ``reason``.
 
     Lines have ``archive_id``, ``file_name``, ``block_no``, ``line_no`` and ``line_text``. Within
     an archive, the two numbers put them in stored order.
@@ -29,26 +33,30 @@ class Unpacked(NamedTuple):
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """Archives from a Parquet table of them, or from the ``*.zip`` files under a folder.
+    """Archives from a Parquet table, as ``zip_bytes``, or from a folder, as a ``location``.
 
-    Files are given their ``archive_id`` in the order of their paths, shorter ones first, so that
-    ``export-10.zip`` is a later delivery than ``export-9.zip``. Spark refuses a file over 2 GB;
-    unpack such an export and load it as text.
+    A table states each delivery's ``archive_id``. In a folder every file is taken for an archive,
+    whatever its name and size, and ids follow the natural order of the paths: numbers compare by
+    value, so that ``export-10.zip`` is a later delivery than ``export-9.zip``.
     """
     if is_table_path(path):
-        return spark.read.schema(SCHEMAS["rating_archives"]).parquet(path)
-    files = spark.read.load(path, "binaryFile", pathGlobFilter="*.zip", recursiveFileLookup=True)
-    contents = files.select(_location("_metadata.file_path"), F.col("content").alias("zip_bytes"))
+        table = spark.read.schema(SCHEMAS["rating_archives"]).parquet(path)
+        return table.withColumn("location", F.lit(None).cast("string"))
+    listing = list_files(spark, path).withColumn("sort_key", _natural_order(F.col("path")))
+    numbered = with_place(listing, ["sort_key", "path"]).select(
+        F.col("place").alias("archive_id"),
+        F.substring_index("path", "/", -1).alias("file_name"),
+        F.lit(None).cast("binary").alias("zip_bytes"),
+        F.col("path").alias("location"),
+    )
+    return numbered.repartition(shuffle_partitions(spark), "archive_id")
 
-    # The numbers come from the listing that Spark already holds. Unlike the scan, it includes
-    # files of zero bytes, which must be reported as unreadable.
-    urls = sorted(files.inputFiles(), key=lambda url: (len(url), url))
-    entries = [(url, n, unquote(url.rpartition("/")[2])) for n, url in enumerate(urls, start=1)]
-    listing = literal_frame(spark, entries, "url STRING, archive_id BIGINT, file_name STRING")
-    listing = listing.select(_location("url"), "archive_id", "file_name")
-    empty = listing.join(contents, "location", "left_anti")
-    numbered = lookup(contents, listing, "location").unionByName(empty, allowMissingColumns=True)
-    return numbered.select("archive_id", "file_name", "zip_bytes")
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A short text that changes whenever the archives under ``path`` do."""
+    if is_table_path(path):
+        return files.fingerprint(spark, path)
+    return files.listing_digest(list_files(spark, path))
 
 
 def unpack(archives: DataFrame) -> Unpacked:
@@ -57,7 +65,6 @@ def unpack(archives: DataFrame) -> Unpacked:
     An archive can only be inflated by one task. It leaves that task as blocks of lines, which are
     dealt out evenly, so that even a single huge archive is parsed by the whole cluster.
     """
-    archives = archives.select("archive_id", "file_name", "zip_bytes")
     blocks = map_batches(archives, unzip.unpack_blocks, unzip.BLOCK_SCHEMA)
     blocks = stage(blocks.repartition("archive_id", "block_no"))
 
@@ -66,14 +73,14 @@ def unpack(archives: DataFrame) -> Unpacked:
         of_member = blocks.where(F.col("member") == member)
         return of_member.select("archive_id", "file_name", "block_no", numbered)
 
-    unreadable = blocks.where("member IS NULL").select("archive_id", "file_name")
+    unreadable = blocks.where("member IS NULL")
+    unreadable = unreadable.selectExpr("archive_id", "file_name", "text AS reason")
     return Unpacked(lines(unzip.RATINGS_MEMBER), lines(unzip.MOVIES_MEMBER), unreadable)
 
 
 def audit(archives: DataFrame) -> DataFrame:
     """Each archive's ``status``, its line counts, and the earlier archive it is a ``copy_of``."""
-    hashed = archives.select("archive_id", F.sha2("zip_bytes", 256).alias("digest"), "zip_bytes")
-    counted = stage(map_batches(hashed, unzip.count_lines, unzip.COUNT_SCHEMA))
+    counted = stage(map_batches(archives, unzip.count_lines, unzip.COUNT_SCHEMA))
     originals = counted.groupBy("digest").agg(F.min("archive_id").alias("original"))
     copy_of = F.when(F.col("original") < F.col("archive_id"), F.col("original"))
     return lookup(counted, originals, "digest").select(
@@ -81,6 +88,6 @@ def audit(archives: DataFrame) -> DataFrame:
     )
 
 
-def _location(url: str) -> Column:
-    """A file's URL in one spelling, as 'file:///a' and 'file:/a' are the same."""
-    return F.regexp_replace(url, r"^(\w+):/+", "$1:/").alias("location")
+def _natural_order(path: Column) -> Column:
+    padded = F.regexp_replace(path, "[0-9]+", "0" * _DIGITS + "$0")
+    return F.regexp_replace(padded, f"0*([0-9]{{{_DIGITS},}})", "$1")

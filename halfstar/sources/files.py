@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -12,6 +12,12 @@ def locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """An absolute path with its scheme, which means the same on every machine."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     system, location = locate(spark, path)
     return system.isFile(location)
@@ -42,6 +48,10 @@ def create_temporary_folder(spark: SparkSession, path: str) -> None:
 
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A short text that changes when a file under ``path`` is added, removed or rewritten."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return listing_digest(spark.read.load(path, "binaryFile", recursiveFileLookup=True))
+
+
+def listing_digest(listing: DataFrame) -> str:
+    """The `fingerprint` of a table of files."""
     digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
     return listing.agg(F.lower(F.hex(F.zeroifnull(digest)))).first()[0]

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.catalogue import release_year
 from halfstar.operators.merge import newest_rows
-from halfstar.operators.ranking import number_runs
 from halfstar.sources.tables import SCHEMAS, is_table_path
 
 DELIMITER = "::"
@@ -23,19 +22,13 @@ _TS = f"(?:{_ID}|NA)?"
 
 
 def read_rating_text(spark: SparkSession, path: str) -> DataFrame:
-    """Rating lines from a Parquet table of lines, or from text files, whose ``line_id`` is null."""
-    if is_table_path(path):
-        return spark.read.schema(SCHEMAS["rating_lines"]).parquet(path)
-    no_id = F.lit(None).cast("long").alias("line_id")
-    return _text(spark, path).select(no_id, "_metadata.file_name", "line_text")
+    """Rating lines from a Parquet table of lines or from text files, each with its place."""
+    return _lines(spark, path, "rating_lines")
 
 
 def read_movie_text(spark: SparkSession, path: str) -> DataFrame:
-    """Catalogue lines from a Parquet table of lines, or from text files numbered in path order."""
-    if is_table_path(path):
-        return spark.read.schema(SCHEMAS["movie_lines"]).parquet(path)
-    file_block = [F.col("_metadata.file_path"), F.col("_metadata.file_block_start")]
-    return number_runs(_text(spark, path), file_block).selectExpr("place AS line_id", "line_text")
+    """Catalogue lines from a Parquet table of lines or from text files, each with its place."""
+    return _lines(spark, path, "movie_lines")
 
 
 def parse_ratings(lines: DataFrame, *keep: str) -> DataFrame:
@@ -81,15 +74,29 @@ def parse_movies(lines: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def catalogue_from_lines(lines: DataFrame, *order: str) -> DataFrame:
-    """One entry per listed movie, from its last line by ``order``, with its release year."""
+def catalogue_from_lines(lines: DataFrame) -> DataFrame:
+    """One entry per listed movie, with its release year. The other columns tell its last line."""
+    order = lines.drop("line_text").columns
     entries = parse_movies(lines, *order).where("movie_id IS NOT NULL")
     latest = newest_rows(entries, ["movie_id"], order)
     return latest.select("movie_id", "title", "genres", release_year().alias("movie_year"))
 
 
-def _text(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema("line_text STRING").text(path, recursiveFileLookup=True)
+def _lines(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Each ``line_text``, after the columns that locate it and put the lines in order.
+
+    For text files these are ``file_path``, the byte ``block_start`` of the stretch that one task
+    read, and a ``serial`` that counts up by one from line to line within that stretch.
+    """
+    if is_table_path(path):
+        return spark.read.schema(SCHEMAS[table]).parquet(path)
+    text = spark.read.schema("line_text STRING").text(path, recursiveFileLookup=True)
+    return text.select(
+        "_metadata.file_path",
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.monotonically_increasing_id().alias("serial"),
+        "line_text",
+    )
 
 
 def _is_rating_line() -> Column:

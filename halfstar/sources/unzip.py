@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import hashlib
 import io
 import lzma
 import struct
 import zipfile
 import zlib
+from collections import Counter
 from collections.abc import Iterable, Iterator
-from typing import NamedTuple
+from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
 
+from halfstar.sources.storage import file_system
+from halfstar.workers import as_batch
+
 RATINGS_MEMBER = "ratings.dat"
 MOVIES_MEMBER = "movies.dat"
 
@@ -34,7 +39,7 @@ _DAMAGE = (
 
 
 class Block(NamedTuple):
-    """Consecutive lines of one member, joined by line feeds. A null member marks damage."""
+    """Consecutive lines of one member, joined by line feeds; or, without a member, the damage."""
 
     archive_id: int
     file_name: str
@@ -57,58 +62,95 @@ COUNT_SCHEMA = pa.schema(
 )
 
 
+class StorageFailure(Exception):
+    """Storage did not deliver a file. That says nothing about the archive, so the task fails."""
+
+
+class _Archive(NamedTuple):
+    archive_id: int
+    file_name: str
+    zip_bytes: bytes | None
+    location: str | None = None
+
+    def open(self) -> BinaryIO:
+        if self.location is None:
+            return io.BytesIO(self.zip_bytes or b"")
+        system, path = file_system(self.location)
+        return _StoredFile(system.open_input_file(path), 1 << 20)
+
+
+class _StoredFile(io.BufferedReader):
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        # zipfile probes before the start of a short file, and expects the error of a local one.
+        try:
+            return super().seek(offset, whence)
+        except pa.ArrowInvalid as error:
+            raise OSError(error) from error
+
+    def read(self, size: int | None = -1) -> bytes:
+        try:
+            return super().read(size)
+        except OSError as error:
+            raise StorageFailure(error) from error
+
+
 def unpack_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn (archive_id, file_name, zip_bytes) into `Block` rows."""
+    """Turn archives into `Block` rows."""
     pending, size = [], 0
-    for archive in _rows(batches):
-        for block in _checked_blocks(*archive):
+    for archive in _archives(batches):
+        for block in _checked_blocks(archive):
             pending.append(block)
-            size += len(block.text or block.file_name)
+            size += len(block.text) + len(block.file_name)
             if size >= _BATCH_CHARACTERS:
-                yield _to_batch(pending, BLOCK_SCHEMA)
+                yield as_batch(pending, BLOCK_SCHEMA)
                 pending, size = [], 0
-    yield _to_batch(pending, BLOCK_SCHEMA)
+    yield as_batch(pending, BLOCK_SCHEMA)
 
 
 def count_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn (archive_id, digest, zip_bytes) into each archive's status and line counts."""
+    """Turn archives into their digests, statuses and line counts."""
     for batch in batches:
-        rows = [(*names, *_status(content)) for *names, content in _rows([batch])]
-        yield _to_batch(rows, COUNT_SCHEMA)
-
-
-def _checked_blocks(archive_id: int, file_name: str, content: bytes | None) -> Iterator[Block]:
-    # A checksum fails only at a member's end, so the archive is read through before any is sent.
-    if _line_counts(content) is None:
-        yield Block(archive_id, file_name)
-        return
-    for block_no, (member, text) in enumerate(_member_blocks(content)):
-        if text is not None:
-            yield Block(archive_id, file_name, member, block_no, text)
-
-
-def _status(content: bytes | None) -> tuple[str, int | None, int | None]:
-    counts = _line_counts(content)
-    if counts is None:
-        return "unreadable", None, None
+        yield as_batch([_findings(archive) for archive in _archives([batch])], COUNT_SCHEMA)
+
+
+def _checked_blocks(archive: _Archive) -> Iterator[Block]:
+    """A checksum fails only at a member's end, so the archive is read through before any is sent.
+
+    Its blocks are held back meanwhile if they fit into a batch, and else inflated a second time.
+    """
+    with archive.open() as file:
+        held, size = [], 0
+        try:
+            for member, text in _member_blocks(file):
+                size += len(text or member)
+                if size <= _BATCH_CHARACTERS:
+                    held.append((member, text))
+        except _DAMAGE as damage:
+            yield Block(*archive[:2], text=f"{type(damage).__name__}: {damage}")
+            return
+        blocks = held if size <= _BATCH_CHARACTERS else _member_blocks(file)
+        for block_no, (member, text) in enumerate(blocks):
+            if text is not None:
+                yield Block(*archive[:2], member, block_no, text)
+
+
+def _findings(archive: _Archive) -> tuple:
+    with archive.open() as file:
+        is_null = archive.zip_bytes is None and archive.location is None
+        digest = None if is_null else hashlib.file_digest(file, "sha256").hexdigest()
+        counts = Counter()
+        try:
+            for member, text in _member_blocks(file):
+                counts[member] += 0 if text is None else text.count("\n") + 1
+        except _DAMAGE:
+            return archive.archive_id, digest, "unreadable", None, None
     status = "ok" if RATINGS_MEMBER in counts and MOVIES_MEMBER in counts else "incomplete"
-    return status, counts.get(RATINGS_MEMBER, 0), counts.get(MOVIES_MEMBER, 0)
+    return archive.archive_id, digest, status, counts[RATINGS_MEMBER], counts[MOVIES_MEMBER]
 
 
-def _line_counts(content: bytes | None) -> dict[str, int] | None:
-    """Lines per member name, or None if the archive cannot be read in full."""
-    counts = {}
-    try:
-        for member, text in _member_blocks(content or b""):
-            counts[member] = counts.get(member, 0) + (0 if text is None else text.count("\n") + 1)
-    except _DAMAGE:
-        return None
-    return counts
-
-
-def _member_blocks(content: bytes) -> Iterator[tuple[str, str | None]]:
+def _member_blocks(file: BinaryIO) -> Iterator[tuple[str, str | None]]:
     """(base name, block) for the wanted members in stored order. Each starts with a None block."""
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+    with zipfile.ZipFile(file) as archive:
         for entry in archive.infolist():
             member = entry.filename.rpartition("/")[2]
             if member not in (RATINGS_MEMBER, MOVIES_MEMBER):
@@ -120,11 +162,7 @@ def _member_blocks(content: bytes) -> Iterator[tuple[str, str | None]]:
                     yield member, (block + text.readline()).removesuffix("\n")
 
 
-def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+def _archives(batches: Iterable[pa.RecordBatch]) -> Iterator[_Archive]:
     for batch in batches:
         for row in zip(*batch.columns):
-            yield tuple(value.as_py() for value in row)
-
-
-def _to_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
-    return pa.record_batch([[row[i] for row in rows] for i in range(len(schema))], schema=schema)
+            yield _Archive(**{name: value.as_py() for name, value in zip(batch.column_names, row)})

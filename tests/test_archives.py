@@ -3,6 +3,7 @@ import random
 import pyarrow as pa
 
 from halfstar.plans import ingest, ingest_sql
+from halfstar.session import settings
 from halfstar.sources import archives, unzip
 from halfstar.sources.outputs import Output
 from tests.awkward import zipped
@@ -34,31 +35,41 @@ def test_every_line_and_archive_is_loaded_or_quarantined(spark, data_dir, tmp_pa
     assert_same_table(loaded, good_lines)
     stored = Output(spark, str(tmp_path))["loaded_archives"]
     assert loaded.num_rows + stored["quarantined_lines"].count() == text.num_rows
-    assert tuples(stored["quarantined_archives"]) == [
+    assert tuples(stored["quarantined_archives"].where("reason <> ''").drop("reason")) == [
         (archive["archive_id"], archive["file_name"])
         for archive in archives_in(data_dir)
         if members_of(archive["zip_bytes"]) is None
     ]
 
 
-def test_a_folder_of_zip_files_is_numbered_by_name_and_loaded(spark, tmp_path):
-    for number in (9, 10):
-        content = zipped([("ratings.dat", f"{number}::1::2::")])
-        (tmp_path / f"export-{number}.zip").write_bytes(content)
+def test_every_file_of_a_folder_is_loaded_or_quarantined_in_natural_order(spark, tmp_path):
+    sound = ["2023-01-full.zip", "2024-01.zip", "B.ZIP", "_c.zip", "_d/.e", "e-9.zip", "e-10.zip"]
+    (tmp_path / "_d").mkdir()
+    for number, name in enumerate(sound, start=1):
+        (tmp_path / name).write_bytes(zipped([("ratings.dat", f"{number}::1::2::")]))
     # These damaged deliveries are made up for the test.
-    (tmp_path / "export 12 é%.zip").write_bytes(b"")
-    (tmp_path / "export 13 é%.zip").write_bytes(b"PK")
-    (tmp_path / "export-11.zip").write_bytes(b"PK cut off")
-    (tmp_path / "notes.txt").write_text("not an archive")
+    damaged = {"e-11.zip": b"PK cut off", "f é%20.zip": b"", "notes.txt": b"not an archive"}
+    for name, content in damaged.items():
+        (tmp_path / name).write_bytes(content)
 
-    numbered = archives.read_archives(spark, str(tmp_path)).drop("zip_bytes")
-
-    damaged = [(3, "export-11.zip"), (4, "export 12 é%.zip"), (5, "export 13 é%.zip")]
-    assert tuples(numbered) == [(1, "export-9.zip"), (2, "export-10.zip"), *damaged]
     output = Output(spark)
-    loaded = ingest.load_archive_files(spark, str(tmp_path), output.path)
-    assert tuples(output["loaded_archives"]["quarantined_archives"]) == damaged
-    assert tuples(loaded) == [(9, 1, 2.0, None), (10, 1, 2.0, None)]
+    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": 20}):
+        loaded = ingest.load_archive_files(spark, str(tmp_path), output.path)
+
+    names = list(enumerate((name.rpartition("/")[2] for name in [*sound, *damaged]), start=1))
+    listed = archives.read_archives(spark, str(tmp_path))
+    assert tuples(listed.select("archive_id", "file_name")) == names
+    assert tuples(loaded) == [(number, 1, 2.0, None) for number in range(1, 8)]
+    quarantine = output["loaded_archives"]["quarantined_archives"]
+    assert tuples(quarantine) == [(*row, "BadZipFile: File is not a zip file") for row in names[7:]]
+    statuses = [row[1] for row in tuples(archives.audit(listed))]
+    assert statuses == ["incomplete"] * 7 + ["unreadable"] * 3
+
+
+def test_the_fingerprint_of_a_folder_notices_any_new_file(spark, tmp_path):
+    before = archives.fingerprint(spark, str(tmp_path))
+    (tmp_path / "_hidden.zip").write_bytes(b"")
+    assert archives.fingerprint(spark, str(tmp_path)) != before
 
 
 def blocks_of(content):
@@ -66,7 +77,8 @@ def blocks_of(content):
     return pa.Table.from_batches(unzip.unpack_blocks([batch])).to_pylist()
 
 
-def test_a_large_member_leaves_as_several_blocks_of_whole_lines():
+def test_a_large_member_leaves_as_several_blocks_of_whole_lines(monkeypatch):
+    monkeypatch.setattr(unzip, "_BATCH_CHARACTERS", 1 << 19)
     texts = ["é" * (n % 50) for n in range(60_000)] + ["x" * 600_000, "", "last"]
     blocks = blocks_of(zipped([("ratings.dat", "\r\n".join(texts))]))
     assert len(blocks) > 4
@@ -80,4 +92,5 @@ def test_no_damage_raises_or_lets_altered_lines_through():
     for _ in range(3000):
         damaged = bytearray(sound)
         damaged[dice.randrange(len(sound))] = dice.randrange(256)
-        assert {block["text"] for block in blocks_of(bytes(damaged))} in ({text}, {None}, set())
+        found = {block["member"] and block["text"] for block in blocks_of(bytes(damaged))}
+        assert found in ({text}, {None}, set())

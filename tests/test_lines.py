@@ -38,8 +38,9 @@ def test_rating_files_are_loaded_and_quarantined(spark, tmp_path):
 
     assert tuples(loaded) == [(1, 2, 3.0, 4), (1, 2, 3.0, 4), (5, 6, 0.5, None)]
     quarantine = Output(spark, output)["loaded_lines"]["quarantined_lines"]
-    reasons = tuples(quarantine.select("file_name", "reason"))
-    assert reasons == [("a.dat", "blank"), ("a.dat", "movie_id")]
+    path = (tmp_path / "in" / "a.dat").as_uri().replace("///", "/")
+    (blank, invalid) = tuples(quarantine.select("file_path", "block_start", "serial", "reason"))
+    assert (blank, invalid) == ((path, 0, blank[2], "blank"), (path, 0, blank[2] + 1, "movie_id"))
 
 
 def test_the_last_line_about_a_movie_wins_across_files_and_splits(spark, tmp_path):
@@ -49,8 +50,7 @@ def test_the_last_line_about_a_movie_wins_across_files_and_splits(spark, tmp_pat
 
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 2000}):
         text = lines.read_movie_text(spark, str(tmp_path))
-
-    assert tuples(text) == list(enumerate(texts, start=1))
-    years = lines.catalogue_from_lines(text, "line_id").select("movie_id", "movie_year")
-    assert dict(years.collect()) == {n % 7: 1000 + n for n in range(900)}
+        assert [row[-1] for row in tuples(text)] == texts
+        years = lines.catalogue_from_lines(text).select("movie_id", "movie_year")
+        assert dict(years.collect()) == {n % 7: 1000 + n for n in range(900)}
     assert load_movie_files(spark, str(tmp_path)).count() == 900
