@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from contextlib import AbstractContextManager
 from typing import NamedTuple
 from weakref import WeakKeyDictionary
@@ -14,9 +14,10 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 
 from halfstar.session import BROADCAST_BYTES, HOT_KEY_ROWS, shuffle_partitions
 
-# Only this many keys get special treatment. Every other key then has under a thousandth of the
-# rows and goes through the ordinary shuffle.
-_MAX_HOT_KEYS = 1_000
+# A key cannot overload a task unless it has an eighth of a task's even share of the rows. At most
+# eight keys per task do, which bounds the list of hot keys without leaving out any that matters.
+_HOT_KEYS_PER_TASK = 8
+_LEAST_TASKS = 512
 # Hot keys are looked for in a sample that holds about this many rows of each.
 _SAMPLED_ROWS_PER_HOT_KEY = 200
 # Salts land on tasks at random, so it takes many per task to fill them evenly.
@@ -147,12 +148,12 @@ class _HotKeys(NamedTuple):
     """The hot values of ``key_hash``, a hash of ``keys``, each with its number of salts."""
 
     keys: list[str]
-    key_hash: Column
+    key_hash: str
     n_salts: dict[int, int]
 
     @property
     def is_hot(self) -> Column:
-        return self.key_hash.isin(list(self.n_salts))
+        return self._is_among(self.n_salts)
 
     @property
     def join_keys(self) -> list[str]:
@@ -175,8 +176,16 @@ class _HotKeys(NamedTuple):
         return table.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._own_salts() - 1)))
 
     def _own_salts(self) -> Column:
-        entries = ", ".join(f"BIGINT('{value}'), {n}" for value, n in self.n_salts.items())
-        return F.when(self.is_hot, F.expr(f"map({entries})")[self.key_hash]).otherwise(1)
+        """One lookup in a hash set for each number of salts, of which there are few."""
+        by_salts, salts = defaultdict(list), F.lit(1)
+        for value, n in self.n_salts.items():
+            by_salts[n].append(value)
+        for n, values in by_salts.items():
+            salts = F.when(self._is_among(values), n).otherwise(salts)
+        return F.when(self.is_hot, salts).otherwise(1)
+
+    def _is_among(self, values: Iterable[int]) -> Column:
+        return F.expr(f"{self.key_hash} IN ({', '.join(f'{value}L' for value in values)})")
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> _HotKeys:
@@ -185,13 +194,14 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> _HotKeys:
     threshold = HOT_KEY_ROWS.get(spark)
     if (threshold, *keys) not in known:
         fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
-        key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-        counts = rows.select(*keys).sample(fraction, seed=0).groupBy(key_hash).count()
+        typed = (f"CAST(`{key}` AS {rows.schema[key].dataType.simpleString()})" for key in keys)
+        key_hash, n_tasks = f"xxhash64({', '.join(typed)})", shuffle_partitions(spark)
+        counts = rows.select(*keys).sample(fraction, seed=0).groupBy(F.expr(key_hash)).count()
         counts = counts.where(F.col("count") >= threshold * fraction).orderBy(F.desc("count"))
-        hot = dict(counts.limit(_MAX_HOT_KEYS).collect())
-        # The hot keys share a fixed number of salts in proportion to their size.
-        salts_per_row = _SALTS_PER_TASK * shuffle_partitions(spark) / max(sum(hot.values()), 1)
-        n_salts = {value: math.ceil(n * salts_per_row) for value, n in hot.items()}
+        hot = dict(counts.take(_HOT_KEYS_PER_TASK * max(n_tasks, _LEAST_TASKS)))
+        # The hot keys share a fixed number of salts in proportion to their size, in powers of two.
+        salts_per_row = _SALTS_PER_TASK * n_tasks / max(sum(hot.values()), 1)
+        n_salts = {value: 2 << int(n * salts_per_row / 2).bit_length() for value, n in hot.items()}
         known[threshold, *keys] = _HotKeys(list(keys), key_hash, n_salts)
     return known[threshold, *keys]
 

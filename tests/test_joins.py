@@ -53,6 +53,15 @@ def test_a_repeated_lookup_shuffles_only_the_tables(spark, skewed, table):
         assert final_plan(joined).count("ENSURE_REQUIREMENTS") == 1
 
 
+def test_thousands_of_hot_keys_are_all_spread(spark):
+    rows = spark.range(0, 200_000, numPartitions=8).selectExpr("id % 2000 AS key", "id")
+    table = spark.range(2000).toDF("key")
+    with settings(spark, {**AS_IF_HUGE, "spark.sql.shuffle.partitions": 128}):
+        assert rows.where(~hot_key_test(rows, ["key"])).isEmpty()
+        tasks = lookup(rows, table, "key").select("key", F.spark_partition_id()).distinct()
+        assert tasks.groupBy("key").count().where("count > 1").count() == 2000
+
+
 def test_even_keys_are_not_hot(spark, table):
     with settings(spark, AS_IF_HUGE):
         assert hot_key_test(table, ["key"]) is None
