@@ -1,15 +1,17 @@
 """Each user's best unrated movies under the factor model, exactly, without scoring every pair.
 
 A movie's score for a user is ``bias + factors . taste``, which cannot exceed
-``bias + |factors| * |taste|``. The catalogue is sorted by that promise and cut into pages.
-Everybody is scored on the first page. A user then goes on only to those later pages that could
-still beat their list, which for most users is none.
+``bias + |factors| * |taste|``. That *promise* is a close bound only for tastes of about the same
+length, so users are put on a few *shelves* by length, and each shelf has the catalogue in its own
+order of promise, cut into pages. Everybody is scored on their first page. Further rounds, each
+four times as long, open only the pages that could still beat a user's list as it then stands.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.ratings import clamp_to_scale, number
 from halfstar.models.factors import FactorModel, Side
 from halfstar.models.recommend import LIST_LENGTH
-from halfstar.operators.joins import lookup, rows_for
+from halfstar.operators.joins import lookup
 from halfstar.operators.ranking import top_k, with_place
 from halfstar.sources.scratch import stage
 from halfstar.workers import deal_groups, portable
@@ -30,8 +32,9 @@ PAGE_SIZE = 512
 # The most users that one task scores against a page at a time, and in one matrix product.
 _USERS_PER_SHARD = 50_000
 _USERS_PER_PRODUCT = 512
-# A user's length of taste is rounded up to one of this many steps to look up the bounds.
-_LENGTH_STEPS = 64
+# Shelves are evenly spaced up to this quantile of the lengths. One more takes the longest tastes.
+_N_SHELVES = 32
+_SHELVED_SHARE = 0.999
 # Covers the rounding error of a score when it is compared with a bound.
 _SLACK = 1e-9
 
@@ -43,53 +46,60 @@ def recommend_by_factors(
 ) -> DataFrame:
     """For every user of the model, the ``k`` best movies that they lack in ``ratings``."""
     users, movies = _vectors(model.users, model), _vectors(model.movies, model)
-    lengths = F.percentile_approx("length", 0.9), F.max("length")
-    typical, longest = users.agg(*map(F.zeroifnull, lengths)).first()
-    search = _PageSearch(_paged_chart(movies, typical, page_size), model.movies.n, ratings, k)
-    picks = stage(search.best(users.selectExpr("*", "0L AS page"), model.users.n, n_pages=1))
-
-    to_beat = picks.where(F.col("place") == k).selectExpr("user_id", "score AS to_beat")
-    unsettled = _with_last_page(users.join(to_beat, "user_id", "left"), search.chart, longest)
-    picks = search.improve(picks, stage(unsettled.where("last_page > 0")))
-
+    lengths = F.percentile_approx("length", _SHELVED_SHARE), F.max("length")
+    usual, longest = users.agg(*map(F.zeroifnull, lengths)).first()
+    gap = usual / (_N_SHELVES - 1) + _SLACK
+    limits = [gap * shelf for shelf in range(1, _N_SHELVES)] + [longest]
+    search = _PageSearch(_paged_charts(movies, limits, page_size), ratings, k, page_size)
+
+    shelf = F.least(F.floor(F.col("length") / gap), F.lit(_N_SHELVES - 1)).cast("int")
+    users = users.select("user_id", "bias", "factors", shelf.alias("shelf"))
+    picks = search.run(users, model.users.n)
     prediction = clamp_to_scale(number(model.mu) + F.col("bias") + F.col("score"))
     return picks.select("user_id", "place", "movie_id", prediction.alias("prediction"))
 
 
 @dataclass(frozen=True)
 class _PageSearch:
-    chart: DataFrame
-    n_movies: int
+    charts: DataFrame
     ratings: DataFrame
     k: int
-
-    def improve(self, picks: DataFrame, unsettled: DataFrame) -> DataFrame:
-        """Let the pages up to each unsettled user's ``last_page`` compete with their picks."""
-        n_users, last_page = unsettled.agg(F.count("*"), F.max("last_page")).first()
-        if n_users == 0:
-            return picks
-        requests = unsettled.withColumn("page", F.expr("explode(sequence(1L, last_page))"))
-        contested = rows_for(picks, unsettled, ["user_id"], n_users)
-        rivals = contested.unionByName(self.best(requests, n_users, last_page + 1))
-        user_ids = unsettled.select("user_id")
-        settled = lookup(picks, user_ids, "user_id", "left_anti", max_rows=n_users)
-        winners = top_k(rivals, ["user_id"], [F.desc("score"), "movie_id"], self.k)
-        return settled.unionByName(winners)
-
-    def best(self, requests: DataFrame, n_users: int, n_pages: int) -> DataFrame:
-        """The best unrated movies for each requested ``user_id`` and ``page`` below ``n_pages``."""
-        chart = self.chart.where(F.col("page") < n_pages)
-        slots = chart.select("movie_id", "page", "slot")
-        rated = lookup(self.ratings, slots, "movie_id", "inner", max_rows=self.n_movies)
+    page_size: int
+
+    def run(self, users: DataFrame, n_users: int) -> DataFrame:
+        pages, settled = range(1), []
+        picks = stage(self.best(users.selectExpr("*", "0L AS page"), n_users, pages))
+        while True:
+            pages = range(pages.stop, 4 * pages.stop)
+            requests = stage(self._requests(users, picks, pages))
+            if (n_requests := requests.count()) == 0:
+                return reduce(DataFrame.unionByName, settled, picks)
+            # Promise only falls, so whoever wants any of these pages wants the first.
+            users = requests.where(F.col("page") == pages.start).drop("page")
+            ids = users.select("user_id")
+            settled.append(lookup(picks, ids, "user_id", "left_anti", max_rows=n_requests))
+            contested = lookup(picks, ids, "user_id", "left_semi", max_rows=n_requests)
+            rivals = contested.unionByName(self.best(requests, n_requests, pages))
+            picks = stage(top_k(rivals, ["user_id"], [F.desc("score"), "movie_id"], self.k))
+
+    def best(self, requests: DataFrame, n_requests: int, pages: range) -> DataFrame:
+        """The best unrated movies for each requested ``user_id`` and ``page`` of their shelf."""
+        charts = self._opened(pages)
+        shelves = requests.where(F.col("page") == pages.start).select("user_id", "shelf")
+        slots = charts.select("shelf", "movie_id", "page", "slot")
+        n_pages = _N_SHELVES * len(pages)
+        rated = lookup(self.ratings, shelves, "user_id", "inner", max_rows=n_requests)
+        rated = lookup(rated, slots, slots.columns[:2], "inner", max_rows=n_pages * self.page_size)
         rated = rated.groupBy("user_id", "page").agg(F.collect_set("slot").alias("rated"))
 
-        n_cores = requests.sparkSession.sparkContext.defaultParallelism
-        n_shards = max(math.ceil(n_users / _USERS_PER_SHARD), math.ceil(n_cores / n_pages))
+        n_shards = math.ceil(n_requests / _USERS_PER_SHARD) or 1
+        page_no = (F.col("page") - pages.start) * _N_SHELVES + F.col("shelf")
         shard = F.pmod(F.xxhash64("user_id"), F.lit(n_shards))
-        requests = requests.withColumn("tile", F.col("page") * n_shards + shard)
+        requests = requests.withColumn("tile", page_no * n_shards + shard)
         users = requests.join(rated, ["user_id", "page"], "left")
         users = users.select("tile", "user_id", "bias", "factors", "rated")
-        movies = requests.selectExpr("page", "tile AS movie_tile").distinct().join(chart, "page")
+        tiles = requests.selectExpr("shelf", "page", "tile AS movie_tile").distinct()
+        movies = tiles.join(charts, ["shelf", "page"])
 
         best_of_page, k = portable(_best_of_page), self.k
 
@@ -100,6 +110,18 @@ class _PageSearch:
         movies = deal_groups(movies, F.col("movie_tile"), n_pages * n_shards)
         return users.cogroup(movies).applyInArrow(score, _PICK_SCHEMA)
 
+    def _requests(self, users: DataFrame, picks: DataFrame, pages: range) -> DataFrame:
+        """A row for each of ``pages`` on which a movie might beat the user's last pick."""
+        bounds = self._opened(pages).where("slot = 0").select("shelf", "page", "promise")
+        to_beat = picks.where(F.col("place") == self.k).selectExpr("user_id", "score AS to_beat")
+        waiting = users.join(to_beat, "user_id", "left")
+        n_bounds = _N_SHELVES * len(pages)
+        offers = lookup(waiting, bounds, "shelf", "inner", max_rows=n_bounds, like=users)
+        return offers.where("to_beat IS NULL OR promise >= to_beat").select(*users.columns, "page")
+
+    def _opened(self, pages: range) -> DataFrame:
+        return self.charts.where(F.col("page").between(pages.start, pages.stop - 1))
+
 
 def _vectors(side: Side, model: FactorModel) -> DataFrame:
     names = model.factor_columns
@@ -107,34 +129,14 @@ def _vectors(side: Side, model: FactorModel) -> DataFrame:
     return side.table.selectExpr(side.key, "bias", f"array({', '.join(names)}) AS factors", length)
 
 
-def _paged_chart(movies: DataFrame, taste_length: float, page_size: int) -> DataFrame:
-    """The movies with their ``page`` and ``slot``, by their promise for tastes of that length."""
-    promise = F.col("bias") + taste_length * F.col("length")
-    chart = with_place(movies, [promise.desc(), "movie_id"])
+def _paged_charts(movies: DataFrame, limits: list[float], page_size: int) -> DataFrame:
+    """Each movie's ``promise``, ``page`` and ``slot`` on the ``shelf`` of every limit."""
+    shelved = movies.select("*", F.posexplode(F.lit(limits)).alias("shelf", "limit"))
+    promise = F.col("bias") + F.col("limit") * F.col("length") + _SLACK
+    shelved = shelved.withColumn("promise", promise).drop("limit", "length")
+    charts = with_place(shelved, [F.desc("promise"), "movie_id"], by=["shelf"])
     position = (f"(place - 1) div {page_size} AS page", f"(place - 1) % {page_size} AS slot")
-    return stage(chart.selectExpr(*movies.columns, *position))
-
-
-def _with_last_page(users: DataFrame, chart: DataFrame, longest: float) -> DataFrame:
-    """Add a ``last_page`` after which no movie can reach the user's score ``to_beat``.
-
-    Bounds are kept for pages 1, 2-3, 4-7 and so on, so their table has a fixed, small size.
-    """
-    step_length = longest / _LENGTH_STEPS + _SLACK
-    bound = F.col("bias") + F.col("step") * step_length * F.col("length") + _SLACK
-    bounds = (
-        chart.where("page > 0")
-        .withColumn("step", F.expr(f"explode(sequence(0, {_LENGTH_STEPS}))"))
-        .groupBy("step", F.length(F.bin("page")))
-        .agg(F.struct(F.max(bound).alias("bound"), F.max("page").alias("last")).alias("pages"))
-        .groupBy("step")
-        .agg(F.collect_list("pages").alias("bounds"))
-    )
-    stepped = users.withColumn("step", F.ceil(F.col("length") / step_length).cast("int"))
-    reachable = "filter(bounds, pages -> to_beat IS NULL OR pages.bound >= to_beat)"
-    return stepped.join(F.broadcast(bounds), "step").selectExpr(
-        "user_id", "bias", "factors", f"array_max({reachable}.last) AS last_page"
-    )
+    return stage(charts.selectExpr(*shelved.columns, *position))
 
 
 def _best_of_page(users: pa.Table, movies: pa.Table, k: int) -> pa.Table:

@@ -7,8 +7,9 @@ That matters where most users have a handful of ratings, and it lets unneeded fa
 Each side's normal equations are ordinary Spark sums, which combine map-side, so even a movie with
 a third of all ratings is never gathered in one task. NumPy only solves the small systems.
 
-A twentieth of the ratings is kept back until the last iteration. If the factors do not clearly help
-to predict those, as happens with little data, the model keeps the additive effects alone.
+How far to trust the factors is learned too. A trial fit leaves out a tenth of the pairs, and its
+success on those gives a weight between 0 and 1. The final fit, on all ratings, departs from the
+additive effects by that weight, so the factors fade smoothly as the data gets too sparse for them.
 """
 
 from __future__ import annotations
@@ -24,15 +25,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import clamp_to_scale, number
-from halfstar.models.effects import EffectModel
+from halfstar.models.effects import EffectModel, fit_effects
 from halfstar.operators.joins import RepeatedLookup, cluster_by, fits_broadcast, lookup
-from halfstar.sources.scratch import stage
+from halfstar.sources.scratch import release, restage, stage, temporary_tables
 from halfstar.workers import map_batches
 
-# One pair in this many is kept back to check the factors.
-_ONE_HELD_OUT_IN = 20
-# The factors are kept if their gain on those pairs is at least this many standard errors.
-_MIN_EVIDENCE = 2.0
+# One pair in this many is left out of the trial fit.
+_ONE_HELD_OUT_IN = 10
+# The weight that is expected before any evidence, as the mean of an exponential prior.
+_PRIOR_WEIGHT = 0.1
 # Rounding to half stars alone adds about this much variance.
 _LEAST_NOISE = 0.02
 
@@ -41,7 +42,8 @@ class FactorSettings(NamedTuple):
     """``noise_share`` is how much of what additive effects leave is taken to be pure noise."""
 
     rank: int = 6
-    iterations: int = 5
+    trial_iterations: int = 4
+    iterations: int = 2
     factor_variance: float = 0.25
     noise_share: float = 0.8
     seed: int = 1
@@ -57,10 +59,13 @@ class Side(NamedTuple):
 
 @dataclass(frozen=True)
 class FactorModel:
+    """``weight`` records how far the fit trusted its factors. It is already applied to them."""
+
     mu: float | None
     rank: int
     users: Side
     movies: Side
+    weight: float = 1.0
 
     @property
     def factor_columns(self) -> list[str]:
@@ -87,37 +92,38 @@ def fit_factors(
     ratings: DataFrame, effects: EffectModel, settings: FactorSettings = FactorSettings()
 ) -> FactorModel:
     """Learn biases and factors, starting from movie and user ``effects`` of the same ratings."""
-    if min(settings.rank, settings.iterations - 1, settings.factor_variance, effects.penalty) <= 0:
-        raise ValueError("Two iterations are needed, and a positive rank, variance and penalty.")
+    sizes = (settings.rank, settings.trial_iterations, settings.iterations)
+    if min(*sizes, settings.factor_variance, effects.penalty) <= 0:
+        raise ValueError("The rank, the iterations, the variance and the penalty must be positive.")
     mu, n_movies, n_users = effects.summary.mu, effects.summary.n_movies, effects.n_users
 
-    def model_of(users: DataFrame, movies: DataFrame) -> FactorModel:
+    def model_of(users: DataFrame, movies: DataFrame, weight: float = 1.0) -> FactorModel:
         sides = Side("user_id", n_users, users), Side("movie_id", n_movies, movies)
-        return FactorModel(mu, settings.rank, *sides)
+        return FactorModel(mu, settings.rank, *sides, weight)
 
     is_held_out = F.pmod(F.xxhash64("user_id", "movie_id"), F.lit(_ONE_HELD_OUT_IN)) == 0
-    movies = _from_effects(effects.movies, "movie_id", settings, spread=1.0)
-    with _alternation(ratings, effects, _prior(ratings, effects, settings)) as iterate:
-        for _ in range(settings.iterations - 1):
-            users, movies = iterate(movies, ~is_held_out)
-        if _taste_helps(model_of(users, movies), ratings.where(is_held_out)):
-            return model_of(*iterate(movies, F.lit(True)))
-    return model_of(
-        _from_effects(effects.users, "user_id", settings, spread=0.0),
-        _from_effects(effects.movies, "movie_id", settings, spread=0.0),
-    )
+    with _alternation(ratings, effects, _prior(ratings, effects, settings)) as alternate:
+        start = _starting_point(effects.movies, settings)
+        users, movies = alternate(start, ~is_held_out, settings.trial_iterations)
+        with temporary_tables():
+            rival = fit_effects(ratings.where(~is_held_out), penalty=effects.penalty, mu=mu)
+            weight = _learn_weight(model_of(users, movies), rival, ratings.where(is_held_out))
+        release(users)
+        users, movies = alternate(movies, F.lit(True), settings.iterations)
+    users = _fade(users, effects.users, "user_id", weight, settings.rank)
+    return model_of(users, _fade(movies, effects.movies, "movie_id", weight, settings.rank), weight)
 
 
 @contextmanager
 def _alternation(ratings: DataFrame, effects: EffectModel, prior: _Prior) -> Iterator[Callable]:
-    """Gives a function that refits the users to the given movies, then the movies to them."""
+    """Gives a function that refits the users to the movies and the movies to them, in turn."""
     centred = F.col("rating") - number(effects.summary.mu)
     rows = ratings.select("user_id", "movie_id", centred.alias("centred"))
     n_movies, n_users = effects.summary.n_movies, effects.n_users
     by_movie = RepeatedLookup(rows, "movie_id", n_movies)
     by_user = RepeatedLookup(rows, "user_id", n_users)
 
-    def iterate(movies: DataFrame, is_used: Column) -> tuple[DataFrame, DataFrame]:
+    def alternate(movies: DataFrame, is_used: Column, times: int) -> tuple[DataFrame, DataFrame]:
         # With very many keys on both sides a task hardly sees one twice. Shuffling the joined
         # rows is then cheaper than shuffling a partial set of equations for each of them.
         is_sparse = not fits_broadcast(movies, min(n_movies, n_users))
@@ -125,11 +131,16 @@ def _alternation(ratings: DataFrame, effects: EffectModel, prior: _Prior) -> Ite
         def refit(rated: DataFrame, key: str) -> DataFrame:
             return _refit(cluster_by(rated, key, rows) if is_sparse else rated, key, is_used, prior)
 
-        users = refit(by_movie(movies), "user_id")
-        return users, refit(by_user(users), "movie_id")
+        for remaining in reversed(range(times)):
+            users = refit(by_movie(movies), "user_id")
+            release(movies)
+            movies = refit(by_user(users), "movie_id")
+            if remaining:
+                release(users)
+        return users, movies
 
     with by_movie, by_user:
-        yield iterate
+        yield alternate
 
 
 class _Prior(NamedTuple):
@@ -145,23 +156,35 @@ def _prior(ratings: DataFrame, effects: EffectModel, settings: FactorSettings) -
     return _Prior(noise, [effects.penalty] + [noise / settings.factor_variance] * settings.rank)
 
 
-def _from_effects(table: DataFrame, key: str, settings: FactorSettings, spread: float) -> DataFrame:
-    """Effects as biases, with factors hashed from the id into a range ``spread`` wide around 0."""
+def _starting_point(movies: DataFrame, settings: FactorSettings) -> DataFrame:
+    """Movie effects as biases, with factors from -0.5 to 0.5 that are hashed from the id."""
     means = [
-        f"{spread}D * xxhash64({settings.seed}, {i}, {key}) / pow(2, 64) AS {name}"
+        f"xxhash64({settings.seed}, {i}, movie_id) / pow(2, 64) AS {name}"
         for i, name in enumerate(_numbered("f", settings.rank))
     ]
     variances = [f"0D AS {name}" for name in _numbered("v", settings.rank)]
-    return table.selectExpr(key, "effect AS bias", *means, *variances)
+    return movies.selectExpr("movie_id", "effect AS bias", *means, *variances)
 
 
-def _taste_helps(model: FactorModel, held_out: DataFrame) -> bool:
-    """Whether the factors lower the squared error of the held-out pairs by more than chance."""
+def _learn_weight(trial: FactorModel, rival: EffectModel, held_out: DataFrame) -> float:
+    """The posterior mean of how much of the trial's departure from its rival comes true."""
     pairs = held_out.groupBy("user_id", "movie_id").agg(F.avg("rating").alias("rating"))
-    miss = F.col("rating") - F.col("by_biases")
-    gain = miss**2 - (miss - F.col("by_taste")) ** 2
-    helps = F.avg(gain) * F.sqrt(F.count("*")) > _MIN_EVIDENCE * F.sqrt(F.avg(gain * gain))
-    return bool(model.explain(pairs).agg(helps).first()[0])
+    scored = trial.explain(rival.predict_seen(pairs).select(*pairs.columns, "raw_prediction"))
+    miss, gap = F.expr("rating - raw_prediction"), F.expr("by_biases + by_taste - raw_prediction")
+    moments = (F.sum(gap * miss), F.sum(gap * gap), F.avg(miss * miss))
+    agreement, spread, noise = scored.agg(*map(F.zeroifnull, moments)).first()
+
+    weights = np.linspace(0, 1, 1001)[1:]
+    log_likelihood = (weights * agreement - weights**2 * spread / 2) / max(noise, _LEAST_NOISE)
+    log_posterior = log_likelihood - weights / _PRIOR_WEIGHT
+    return float(np.average(weights, weights=np.exp(log_posterior - log_posterior.max())))
+
+
+def _fade(side: DataFrame, effects: DataFrame, key: str, weight: float, rank: int) -> DataFrame:
+    """Move the biases towards the additive effects, and the factors' products towards zero."""
+    bias = weight * F.col("bias") + (1 - weight) * F.col("effect")
+    factors = ((weight**0.5 * F.col(name)).alias(name) for name in _numbered("f", rank))
+    return restage(side.join(effects, key).select(key, bias.alias("bias"), *factors), side)
 
 
 def _refit(rated: DataFrame, key: str, is_used: Column, prior: _Prior) -> DataFrame:
