@@ -1,60 +1,71 @@
-"""Estimating a movie's mean rating from what the catalogue says: its genres and its year."""
+"""Estimating a movie's mean rating from what the catalogue says: its genres and its year.
+
+The estimate is the mean plus an effect for each of the movie's *traits*: its genres, by name, and
+its decade. The effects are a table, so there may be any number of them.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.feature import HashingTF, VectorAssembler
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.catalogue import genre_list
 from halfstar.functions.ratings import SCALE_HIGH, SCALE_LOW, clamp_to_scale
 from halfstar.models.effects import DEFAULT_PENALTY
+from halfstar.operators.aggregates import sums
+from halfstar.operators.joins import lookup
+from halfstar.sources.scratch import restage, stage
 
-# Genre names are hashed into this many slots, which bounds the width of a model whatever the
-# catalogue holds.
-GENRE_SLOTS = 512
-
-# Years outside this range are typing errors, and count as its nearer end.
-_FIRST_YEAR, _LAST_YEAR = 1900, 2050
 # The ridge penalty, as the number of well-rated movies whose evidence it outweighs.
 _RIDGE = 20.0
+_PASSES = 5
+# Passes converge for any step size below 2.
+_STEP_SIZE = 1.5
 
 
 def estimate_from_content(movie_means: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Add ``estimate`` to the catalogue, by ridge regression on genres, decade and year.
+    """Add ``estimate`` to the catalogue, by ridge regression on genres and decade.
 
     Args:
         movie_means: a stored table of each rated ``movie_id`` with ``n`` and ``mean_rating``. A
             movie weighs by how reliable its mean is. That levels off, so that a few blockbusters
             do not set the rule for everything else.
     """
-    described = _with_features(catalogue)
+    # No genre name holds a '|', so a decade cannot be mistaken for one.
+    decade = F.concat_ws("|", F.lit("|decade"), F.floor(F.col("movie_year") / 10))
+    traits = F.sort_array(F.array_append(F.coalesce(genre_list(), F.array()), decade))
+    described = catalogue.withColumn("traits", traits)
+
     weight = F.col("n") / (F.col("n") + DEFAULT_PENALTY)
-    examples = described.join(movie_means, "movie_id").withColumn("weight", weight)
-    total_weight = examples.agg(F.sum("weight")).first()[0]
-    if total_weight is None:
+    evidence = movie_means.withColumns({"weight": weight, "total": weight * F.col("mean_rating")})
+    kinds = described.join(evidence, "movie_id", "left").groupBy("traits")
+    kinds = stage(kinds.agg(*sums("weight", "total"), F.lit(0.0).alias("fitted")))
+    mean = kinds.agg(F.try_divide(F.sum("total"), F.sum("weight"))).first()[0]
+    if mean is None:
         return catalogue.withColumn("estimate", F.lit((SCALE_LOW + SCALE_HIGH) / 2))
 
-    regression = LinearRegression(
-        labelCol="mean_rating", weightCol="weight", solver="normal", regParam=_RIDGE / total_weight
-    )
-    estimate = clamp_to_scale(F.col("prediction")).alias("estimate")
-    return regression.fit(examples).transform(described).select(*catalogue.columns, estimate)
-
-
-def _with_features(catalogue: DataFrame) -> DataFrame:
-    year = F.col("movie_year")
-    clamped = F.least(F.greatest(year, F.lit(_FIRST_YEAR)), F.lit(_LAST_YEAR))
-    year = F.when(year.isNotNull(), clamped)
-    # No genre name holds a '|', so the decade's token cannot be mistaken for one.
-    decade = F.concat_ws("|", F.lit("|decade"), F.floor(year / 10))
-    described = catalogue.withColumns(
-        {
-            "tokens": F.array_append(F.coalesce(genre_list(), F.array()), decade),
-            "era": F.zeroifnull((year - (_FIRST_YEAR + _LAST_YEAR) / 2) / 100),
-        }
-    )
-    hasher = HashingTF(inputCol="tokens", outputCol="flags", numFeatures=GENRE_SLOTS, binary=True)
-    assembler = VectorAssembler(inputCols=["flags", "era"], outputCol="features")
-    return assembler.transform(hasher.transform(described))
+    estimate = clamp_to_scale(mean + F.col("fitted")).alias("estimate")
+    estimates = _fit_traits(kinds, mean).select("traits", estimate)
+    return lookup(described, estimates, "traits").select(*catalogue.columns, "estimate")
+
+
+def _fit_traits(kinds: DataFrame, mean: float) -> DataFrame:
+    """Make ``fitted`` the sum of the effects of each kind of movie's ``traits``.
+
+    In a pass all effects move at once, so each takes on only its share of a kind's error.
+    """
+    weight, trait = F.col("weight"), F.explode("traits").alias("trait")
+    effects = kinds.select(trait, F.lit(0.0).alias("effect")).limit(0)
+    for _ in range(_PASSES):
+        error = (F.col("total") - weight * (mean + F.col("fitted"))).alias("error")
+        pulls = kinds.select(trait, error, (weight * F.size("traits")).alias("inertia"))
+        pulls = pulls.unionByName(effects, allowMissingColumns=True).groupBy("trait")
+        step = (F.col("error") - _RIDGE * F.col("effect")) / (F.col("inertia") + _RIDGE)
+        moved = (F.col("effect") + _STEP_SIZE * step).alias("effect")
+        pulls = pulls.agg(*sums("error", "inertia", "effect"))
+        effects = restage(pulls.select("trait", moved), effects)
+
+        parts = lookup(kinds.select("*", trait), effects, "trait")
+        fitted = parts.groupBy("traits", "weight", "total").agg(F.sum("effect").alias("fitted"))
+        kinds = restage(fitted, kinds)
+    return kinds

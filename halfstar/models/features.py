@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.catalogue import genre_list
 from halfstar.functions.ratings import clamp_to_scale, number
-from halfstar.models.content import GENRE_SLOTS, estimate_from_content
+from halfstar.models.content import estimate_from_content
 from halfstar.models.effects import EffectModel
 from halfstar.operators.joins import lookup
 from halfstar.session import concurrently
@@ -29,7 +29,7 @@ FEATURES = (
     "content",
     "content * movie_doubt",
     "liking",
-    "liking / greatest(array_size(slots), 1)",
+    "liking / greatest(n_genres, 1)",
 )
 
 # The penalty on every coefficient. It keeps a small training set close to the additive model.
@@ -52,45 +52,38 @@ def predict_from_features(
         lambda: stage(ratings.groupBy("user_id", "movie_id").agg(*own)),
         lambda: _with_content(model, catalogue),
     )
-    model = _with_tastes(described, rated)
-    correction = _fit_ridge(_describe(model, rated), target="own_rating - baseline")
+    tastes = _tastes(described, rated)
+    correction = _fit_ridge(_describe(described, tastes, rated), target="own_rating - baseline")
 
     asked = pairs.selectExpr("user_id", "movie_id", "0 AS own_n", "0D AS own_rating").distinct()
     prediction = clamp_to_scale(F.col("baseline") + correction).alias("prediction")
-    return _describe(model, asked).select("user_id", "movie_id", "baseline", prediction)
+    return _describe(described, tastes, asked).select("user_id", "movie_id", "baseline", prediction)
 
 
 def _with_content(model: EffectModel, catalogue: DataFrame) -> EffectModel:
-    """Let the model's movies carry ``content`` and ``slots``, their hashed genres."""
+    """Let the model's movies carry ``content`` and the names of their ``genres``."""
     mu, n = number(model.summary.mu), F.col("n")
     means = model.movies.withColumn("mean_rating", mu + F.col("effect") * (n + model.penalty) / n)
-    slots = F.transform(genre_list(), lambda name: F.pmod(F.hash(name), F.lit(GENRE_SLOTS)))
     movies = model.movies.join(estimate_from_content(means, catalogue), "movie_id", "left").select(
         *model.movies.columns,
         F.zeroifnull(F.col("estimate") - mu).alias("content"),
-        F.array_distinct(slots).alias("slots"),
+        genre_list().alias("genres"),
     )
     return replace(model, movies=stage(movies))
 
 
-def _with_tastes(model: EffectModel, rated: DataFrame) -> EffectModel:
-    """Let the model's users carry ``tastes``: per slot, the count and sum of what movies leave.
+def _tastes(model: EffectModel, rated: DataFrame) -> DataFrame:
+    """Per user and ``genre``, the count and the sum of what the movies' effects leave.
 
     A movie counts once for a user, so that rating it again and again is no liking for its genres.
     """
     rated = lookup(rated, model.movies, "movie_id", max_rows=model.summary.n_movies)
     left_over = F.col("own_rating") - number(model.summary.mu) - F.col("effect")
-    tastes = (
-        rated.withColumn("slot", F.explode("slots"))
-        .groupBy("user_id", "slot")
-        .agg(F.struct(F.count("*").alias("n"), F.sum(left_over).alias("total")).alias("taste"))
-        .groupBy("user_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("slot", "taste"))).alias("tastes"))
-    )
-    return replace(model, users=stage(model.users.join(tastes, "user_id", "left")))
+    by_genre = rated.withColumn("genre", F.explode("genres")).groupBy("user_id", "genre")
+    return stage(by_genre.agg(F.count("*").alias("taste_n"), F.sum(left_over).alias("taste_total")))
 
 
-def _describe(model: EffectModel, pairs: DataFrame) -> DataFrame:
+def _describe(model: EffectModel, tastes: DataFrame, pairs: DataFrame) -> DataFrame:
     """Add what `FEATURES` are made of, leaving out each pair's ``own_n`` ratings of its own."""
     mu, penalty, own_n = number(model.summary.mu), model.penalty, F.col("own_n")
     own_for_movie = F.when(own_n > 0, F.col("own_rating") - mu).otherwise(0.0)
@@ -104,17 +97,18 @@ def _describe(model: EffectModel, pairs: DataFrame) -> DataFrame:
         without_own[f"{side}_effect"] = (effect * (n + penalty) - own_n * own) / weight
         without_own[f"{side}_doubt"] = penalty / weight
 
-    def add_liking(total: Column, taste: Column) -> Column:
-        n = taste["n"] - F.sign(own_n)
-        beyond_effects = taste["total"] - F.col("own_for_user") - n * F.col("user_effect")
-        return total + F.coalesce(beyond_effects / (n + penalty), F.lit(0.0))
-
-    tastes = F.transform("slots", lambda slot: F.col("tastes")[slot])
+    genre = F.explode_outer("genres")
+    by_genre = model.predict_seen(pairs).withColumns(without_own).withColumn("genre", genre)
+    n = F.col("taste_n") - F.sign(own_n)
+    beyond_effects = F.col("taste_total") - F.col("own_for_user") - n * F.col("user_effect")
     return (
-        model.predict_seen(pairs)
-        .withColumns(without_own)
+        lookup(by_genre, tastes, ["user_id", "genre"])
+        .groupBy(*pairs.columns, *without_own, "content")
+        .agg(
+            F.zeroifnull(F.sum(beyond_effects / (n + penalty))).alias("liking"),
+            F.count("genre").alias("n_genres"),
+        )
         .withColumn("baseline", mu + F.col("movie_effect") + F.col("user_effect"))
-        .withColumn("liking", F.zeroifnull(F.aggregate(tastes, F.lit(0.0), add_liking)))
     )
 
 

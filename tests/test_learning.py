@@ -4,6 +4,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from halfstar.models import factor_search
+from halfstar.models.content import estimate_from_content
 from halfstar.models.effects import fit_effects
 from halfstar.models.factor_search import recommend_by_factors
 from halfstar.models.factors import FactorModel, Side, fit_factors
@@ -39,13 +41,27 @@ def test_every_scorable_pair_gets_a_prediction_on_the_scale(spark, data_dir, job
     assert all(0 <= prediction <= 5 for prediction in found["prediction"].to_pylist())
 
 
-def test_without_any_taste_in_the_data_the_factor_model_is_the_baseline(spark):
-    draws = np.random.default_rng(8).integers(1, (200, 50, 11), (4000, 3))
-    rows = [(user, movie, half_stars / 2) for user, movie, half_stars in draws.tolist()]
-    ratings = literal_frame(spark, rows, "user_id BIGINT, movie_id BIGINT, rating DOUBLE")
-    additive = fit_effects(ratings)
-    found = fit_factors(ratings, additive).predict(additive.baselines(ratings)).toArrow()
-    np.testing.assert_allclose(found["prediction"], np.clip(found["baseline"], 0, 5))
+def test_factors_fade_smoothly_as_taste_vanishes_from_the_data(spark):
+    dice, weights = np.random.default_rng(8), []
+    user, movie = dice.integers(0, (200, 50), (4000, 2)).T
+    agreement = np.where((user + movie) % 2, 1, -1)
+    for taste in (0, 0.25, 1):
+        stars = (3 + taste * agreement + dice.normal(0, 0.7, len(user))).clip(0, 5)
+        rows = zip(user.tolist(), movie.tolist(), stars.tolist())
+        ratings = literal_frame(spark, rows, "user_id BIGINT, movie_id BIGINT, rating DOUBLE")
+        model = fit_factors(ratings, fit_effects(ratings))
+        assert model.users.table.where("f1 = 0").isEmpty()
+        weights.append(model.weight)
+    assert 0 < weights[0] < 0.2 and weights[0] < weights[1] < weights[2] and weights[2] > 0.9
+
+
+def test_any_number_of_genres_and_any_years_are_kept_apart(spark):
+    movies = [(n, f"Genre {n % 1500}", 2000) for n in range(6000)]
+    movies += [(6000 + n, None, (1066, 1850)[n % 2]) for n in range(100)]
+    catalogue = literal_frame(spark, movies, "movie_id BIGINT, genres STRING, movie_year INT")
+    means = catalogue.selectExpr("movie_id", "100 AS n", "2D + 2 * (movie_id % 2) AS mean_rating")
+    estimates = estimate_from_content(means, catalogue).select("movie_id", "estimate").collect()
+    assert all(found > 3.1 if movie_id % 2 else found < 2.9 for movie_id, found in estimates)
 
 
 def test_movies_with_equal_genres_and_year_get_equal_estimates(spark, data_dir):
@@ -107,3 +123,17 @@ def test_the_paged_search_equals_scoring_every_pair(spark, either_route):
     assert [row[:3] for row in found] == expected
     predictions = [scores[user, movie].clip(0, 5) for user, _, movie in expected]
     assert [row[3] for row in found] == pytest.approx(predictions)
+
+
+def test_pages_per_user_stay_level_as_the_catalogue_grows_tenfold(spark, monkeypatch):
+    best, n_pages = factor_search._PageSearch.best, []
+
+    def counting(search, requests, n_requests, pages):
+        n_pages.append(n_requests)
+        return best(search, requests, n_requests, pages)
+
+    monkeypatch.setattr(factor_search._PageSearch, "best", counting)
+    for scale in ("sf0.01", "sf0.1"):
+        n_pages.clear()
+        learning.factor_model_recommendations(spark, sample_dir(scale))
+        assert sum(n_pages) < 1.1 * n_pages[0]
