@@ -7,15 +7,15 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from halfstar.operators import tiles
+from halfstar.operators import audiences, tiles
 from halfstar.operators.audiences import shared_audiences
-from halfstar.operators.components import rating_components
+from halfstar.operators.components import connected_components, rating_components
 from halfstar.operators.similarity import nearest_movies
 from halfstar.plans.fitting import rating_graph_components
 from halfstar.plans.sketches import approx_shared_audiences
 from halfstar.session import literal_frame
 from halfstar.sources.tables import read_ratings
-from tests.support import tuples
+from tests.support import largest_partition_share, tuples
 
 LINKS = "user_id BIGINT, movie_id BIGINT"
 
@@ -69,6 +69,12 @@ def test_a_long_chain_is_one_component_and_equal_ids_do_not_link(spark, either_r
     assert tuples(found) == [(0, 400, 401, 800), (1000, 1, 1, 1), (2000, 1, 1, 1)]
 
 
+def test_every_linked_node_gets_the_smallest_that_it_can_reach(spark, either_route):
+    links = [(n + 3, n) for n in range(-300, 600)] + [(0, 3), (9999, 9999)]
+    found = connected_components(literal_frame(spark, links, "a BIGINT, b BIGINT"))
+    assert tuples(found) == [(n, n % 3 - 300) for n in range(-300, 603)]
+
+
 def test_shared_audiences_are_exact_where_reported(spark, data_dir):
     assert_nearly_all_found(approx_shared_audiences(spark, data_dir), links_in(spark, data_dir))
 
@@ -88,6 +94,26 @@ def test_series_with_a_common_following_are_found(spark, either_route):
     assert_nearly_all_found(shared_audiences(literal_frame(spark, links, LINKS)), links)
 
 
+def test_a_loosely_related_crowd_yields_few_candidates(spark, monkeypatch):
+    dice, exact_overlaps, n_candidates = random.Random(5), audiences._exact_overlaps, []
+    links = [(user, movie) for movie in range(4000) for user in dice.sample(range(100), 25)]
+
+    def counting(candidates, members):
+        n_candidates.append(candidates.count())
+        return exact_overlaps(candidates, members)
+
+    monkeypatch.setattr(audiences, "_exact_overlaps", counting)
+    shared_audiences(literal_frame(spark, links, LINKS))
+    assert n_candidates[0] < 10_000
+
+
+def test_the_pairs_of_one_large_bucket_are_formed_by_many_tasks(spark):
+    columns = ("id AS movie_id", "20L AS audience", "array(7L) AS buckets", "array(0L) AS sketch")
+    pairs = audiences._bucket_pairs(spark.range(2000).selectExpr(*columns))
+    assert pairs.count() == 2000 * 2000
+    assert largest_partition_share(pairs.where("(movie_id + other_movie_id) % 97 = 0")) < 0.3
+
+
 @pytest.mark.parametrize("min_common", [1, 5])
 def test_nearest_movies_equal_a_dense_matrix_product(spark, either_route, monkeypatch, min_common):
     monkeypatch.setattr(tiles, "_PRODUCTS_PER_STEP", 50)
