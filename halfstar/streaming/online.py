@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import partial, reduce
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,25 +11,36 @@ from pyspark.sql import functions as F
 from halfstar.models.effects import EffectModel
 from halfstar.operators.joins import lookup, rows_for
 from halfstar.operators.merge import UpsertTable, newest_rows
-from halfstar.sources.outputs import Output
-from halfstar.sources.scratch import stage
+from halfstar.sources.outputs import Output, Snapshot, read_across
+from halfstar.sources.scratch import stage, temporary_tables
 from halfstar.streaming import runner
 from halfstar.streaming.scoring import fit_serving_model, fixed_model
 
+# The model learns after each period of this many days of logging time, counted from 1970.
+PERIOD_DAYS = 14
+
+_ARRIVALS, _DELIVERIES, _PREDICTIONS = "online_arrivals", "online_deliveries", "online_predictions"
 _KEYS = ("dimension", "group_id")
 # The dimensions in fitting order, each with its group. Movies without a year count under -1.
 _GROUPS = {"movie": "movie_id", "user": "user_id", "year": "BIGINT(coalesce(movie_year, -1))"}
 
 
-def stream_online_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_online_model(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, period_days: int = PERIOD_DAYS
+) -> DataFrame:
     """Predict each rating in the feed, then learn from it, starting from a fit on the history."""
     folder = Output(spark, output)
     model = fixed_model(folder, "serving_model", lambda: fit_serving_model(spark, data_dir))
-    return learn_online(runner.unique_events(spark, data_dir), model, folder)
+    return learn_online(runner.unique_events(spark, data_dir), model, folder, period_days)
+
 
+def learn_online(
+    events: DataFrame, model: EffectModel, output: Output, period_days: int = PERIOD_DAYS
+) -> DataFrame:
+    """Predict the new ``events`` period by period, nudging the effects after each period.
 
-def learn_online(events: DataFrame, model: EffectModel, output: Output) -> DataFrame:
-    """Predict each batch of ``events`` from what came before it, then nudge the effects.
+    All that has arrived since the last run is one *delivery*, which is worked off in order of
+    ``logged_at``. How the stream cut it into micro-batches therefore changes no prediction.
 
     ``model`` itself stays as it is. A table of corrections holds, for each movie, user and year
     that the feed has touched, its ``n`` new ratings and the ``shift`` of its effect.
@@ -36,20 +48,44 @@ def learn_online(events: DataFrame, model: EffectModel, output: Output) -> DataF
     Returns one row per event: the ``prediction`` made before learning from it, and the
     ``fixed_prediction`` of the uncorrected model for comparison.
     """
-    log, corrections = "online_predictions", UpsertTable(output, "corrections", _KEYS, _most_learnt)
-
-    def learn(batch: runner.Batch) -> None:
-        predict = partial(_predict, batch, model, corrections)
-        # The nudges follow from the stored predictions alone, so a replay cannot learn twice.
-        predicted = runner.append_once(output, log, batch.tag, predict)
-        corrections.merge(_nudge(predicted, batch.n, model.penalty))
-
-    runner.for_each_batch(events, output, corrections.name, learn)
-    return runner.read_log(output, log).select(
+    if period_days < 1:
+        raise ValueError(f"A period must last at least a day: {period_days}")
+    if (previous := output.latest(_DELIVERIES)) is not None:
+        _work_off(previous, model, output)
+
+    def receive(batch: runner.Batch) -> None:
+        runner.append_once(output, _ARRIVALS, batch.tag, lambda: batch.rows)
+
+    runner.for_each_batch(events, output, _ARRIVALS, receive)
+    # A delivery is tagged with the number of the last arrival in it.
+    delivered = 0 if previous is None else int(previous.tag)
+    if new := [*takewhile(lambda arrival: arrival.number > delivered, output.snapshots(_ARRIVALS))]:
+        period = F.floor(F.unix_date(F.col("logged_at").cast("date")) / period_days)
+        rows = read_across(new, "rows").withColumn("period", period).sortWithinPartitions("period")
+        _work_off(output.publish(_DELIVERIES, {"rows": rows}, str(new[0].number)), model, output)
+    return runner.read_log(output, _PREDICTIONS).select(
         "event_id", "user_id", "movie_id", "rating", "logged_at", "prediction", "fixed_prediction"
     )
 
 
+def _work_off(delivery: Snapshot, model: EffectModel, output: Output) -> None:
+    """Take one step per period of a delivery, from the last step that an earlier run began."""
+    corrections, rows = UpsertTable(output, "corrections", _KEYS, _most_learnt), delivery["rows"]
+    periods = sorted(rows.groupBy("period").count().collect()) or [(0, 0)]
+    steps = [
+        runner.Batch(rows.where(F.col("period") == period), n, f"{delivery.number}.{period}")
+        for period, n in periods
+    ]
+    latest = output.latest(_PREDICTIONS)
+    begun = [i for i, step in enumerate(steps) if latest is not None and step.tag == latest.tag]
+    for step in steps[max(begun, default=0) :]:
+        with temporary_tables():
+            predict = partial(_predict, step, model, corrections)
+            # The nudges follow from the stored predictions alone, so a replay cannot learn twice.
+            predicted = runner.append_once(output, _PREDICTIONS, step.tag, predict)
+            corrections.merge(_nudge(predicted, step.n, model.penalty))
+
+
 def _predict(batch: runner.Batch, model: EffectModel, corrections: UpsertTable) -> DataFrame:
     """Score a batch, keeping each row's groups with their counts and shifts so far."""
     groups = {f"{dimension}_group": F.expr(group) for dimension, group in _GROUPS.items()}

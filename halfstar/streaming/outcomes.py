@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from halfstar.operators.asof import with_next_event
 from halfstar.operators.joins import rows_for
 from halfstar.operators.merge import UpsertTable, oldest_rows
+from halfstar.sources import files
 from halfstar.sources.outputs import Output
 from halfstar.sources.scratch import stage
 from halfstar.sources.tables import stream_table
@@ -19,6 +21,7 @@ from halfstar.streaming import runner
 HORIZON = timedelta(hours=24)
 
 _PAIR = ["user_id", "movie_id"]
+_DAY = "unix_date(CAST(at AS DATE))"
 
 
 def stream_request_outcomes(
@@ -28,8 +31,8 @@ def stream_request_outcomes(
 
     Either side may be arbitrarily late, so a stream-to-stream join could never drop its state, and
     it would pair every request of a busy account with every one of its ratings. Both streams go to
-    one Parquet log instead. Each batch matches again the stretch of that log which it can affect,
-    and a request keeps the earliest match that any batch has found.
+    one Parquet log instead, with a folder per day. Each batch matches again the days that it can
+    affect, and a request keeps the earliest match that any batch has found.
     """
     folder, name = Output(spark, output), "request_outcomes"
     outcomes = UpsertTable(folder, name, ["request_id"], _earliest_matches)
@@ -40,22 +43,22 @@ def stream_request_outcomes(
     )
 
     def match(batch: runner.Batch) -> None:
-        arrived = runner.append_once(folder, "traffic", batch.tag, batch.rows.distinct)
-        outcomes.merge(_matches(_affected(runner.read_log(folder, "traffic"), arrived)))
+        # A replayed batch is logged again, which does no harm, as copies match alike.
+        log, arrived = f"{folder.path}/traffic", batch.rows.withColumn("day", F.expr(_DAY))
+        arrived.distinct().hint("rebalance", "day").write.parquet(log, "append", "day")
+        outcomes.merge(_matches(_affected(log, arrived, batch.n)))
 
     runner.for_each_batch(traffic, folder, name, match)
     return outcomes.read().select("request_id", *_PAIR, "event_id", "rating")
 
 
-def _affected(log: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The logged rows of the pairs that just arrived, within a horizon of their times.
-
-    The time range reaches the scan, which skips the parts of the log that lie outside it.
-    """
-    # The limits travel as text, since a Python datetime would be read in the local time zone.
-    limits = (F.min("at") - HORIZON).cast("string"), (F.max("at") + HORIZON).cast("string")
-    n_arrived, *limits = arrived.agg(F.count("*"), *limits).first()
-    recent = log.where(F.col("at").between(*(F.lit(at).cast("timestamp_ntz") for at in limits)))
+def _affected(log: str, arrived: DataFrame, n_arrived: int) -> DataFrame:
+    """The logged rows of the pairs that just arrived, on days within a horizon of an arrival."""
+    spark, reach = arrived.sparkSession, math.ceil(HORIZON / timedelta(days=1))
+    days = [day for (day,) in arrived.select("day").distinct().collect()]
+    wanted = {f"day={day + shift}" for day in days for shift in range(-reach, reach + 1)}
+    folders = [f"{log}/{name}" for name in files.list_names(spark, log) if name in wanted]
+    recent = spark.read.schema(arrived.drop("day").schema).parquet(*folders)
     return stage(rows_for(recent, arrived, _PAIR, n_arrived))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
@@ -10,10 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from halfstar.functions.ratings import is_counted
-from halfstar.session import concurrently, literal_frame
+from halfstar.session import concurrently, literal_frame, settings
 from halfstar.sources.outputs import Output, read_across
+from halfstar.sources.scratch import temporary_tables
 from halfstar.sources.tables import stream_table
 
+# Streams remember every id, however late it may recur, so by default their state spills to disk.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_starting = threading.Lock()
+
 
 class Batch(NamedTuple):
     """A cached micro-batch of ``n`` rows. Its ``tag`` is the same whenever it is replayed."""
@@ -60,7 +71,8 @@ def for_each_batch(
     def consume(rows: DataFrame, batch_id: int) -> None:
         # Counting runs the whole batch, which commits its state even if a replay is then skipped.
         try:
-            handle(Batch(rows, rows.persist().count(), f"batch-{batch_id}"))
+            with temporary_tables():
+                handle(Batch(rows, rows.persist().count(), f"batch-{batch_id}"))
         finally:
             rows.unpersist()
 
@@ -82,7 +94,11 @@ def read_log(output: Output, name: str) -> DataFrame:
 def _catch_up(writer: DataStreamWriter, output: Output, name: str) -> None:
     """Work off the available input, keeping the query's progress and state under ``output``."""
     checkpoint = f"{output.path}/checkpoints/{name}"
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    with _starting:
+        chosen = {key: output.spark.conf.get(key, value) for key, value in _STATE_ON_DISK.items()}
+        # A query copies the session's settings when it starts.
+        with settings(output.spark, chosen):
+            query = writer.trigger(availableNow=True).start(checkpointLocation=checkpoint)
     try:
         query.awaitTermination()
     finally:

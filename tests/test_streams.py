@@ -3,6 +3,7 @@
 import random
 from collections import defaultdict
 from datetime import datetime, timedelta
+from itertools import groupby
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,7 +14,7 @@ from halfstar.sources import files
 from halfstar.sources.tables import read_catalogue
 from halfstar.streaming import feed, line_stream, online, outcomes, results_sql, scoring
 from tests.awkward import awkward_tables
-from tests.support import add_rows, assert_matches_sql
+from tests.support import add_rows, assert_matches_sql, sample_dir, tuples
 
 STATEMENTS = {
     feed.stream_latest_ratings: results_sql.LATEST_RATINGS_SQL,
@@ -84,14 +85,34 @@ def test_a_batch_that_fails_while_publishing_is_redone(spark, inbox, tmp_path, m
     assert not spark.streams.active
 
 
-def test_the_online_model_predicts_each_batch_before_it_learns_from_it(spark, inbox, tmp_path):
-    output, events = tmp_path / "out", awkward_tables()["rating_feed"]
-    batches = [events[:100], events[100:200], events[200:]]
-    for number, batch in enumerate(batches):
-        add_rows(inbox, "rating_feed", batch)
-        found = online.stream_online_model(spark, inbox, str(output))
-        if number == 1:
-            forget_last_commit(output)
+def by_period(events):
+    def period(event):
+        return (event[-1] - datetime(1970, 1, 1)).days // online.PERIOD_DAYS
+
+    return [list(own) for _, own in groupby(sorted(events, key=period), period)]
+
+
+def test_the_online_model_learns_period_by_period_however_the_stream_is_cut_or_stopped(
+    spark, inbox, tmp_path, monkeypatch
+):
+    output, create_marker = tmp_path / "out", files.create_marker
+    events = [(*e[:5], datetime(2025, 1 + e[0] % 2, 1)) for e in awkward_tables()["rating_feed"]]
+    batches = by_period(events[:200]) + by_period(events[200:])
+
+    def fail_to_store_corrections(session, path):
+        if "corrections" in path:
+            raise OSError("storage went away")
+        create_marker(session, path)
+
+    add_rows(inbox, "rating_feed", events[:100])
+    add_rows(inbox, "rating_feed", events[100:200])
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(files, "create_marker", fail_to_store_corrections)
+        with settings(spark, {STREAM_BATCH_BYTES.key: 1}):
+            online.stream_online_model(spark, inbox, str(output))
+    forget_last_commit(output)
+    add_rows(inbox, "rating_feed", events[200:])
+    found = online.stream_online_model(spark, inbox, str(output))
 
     model = scoring.fit_serving_model(spark, inbox)
     _, _, mu, lowest, highest = model.summary
@@ -121,6 +142,38 @@ def test_the_online_model_predicts_each_batch_before_it_learns_from_it(spark, in
     assert dict(predictions) == pytest.approx(expected)
 
 
+def test_the_online_model_gains_by_learning_within_one_delivery(spark):
+    found = online.stream_online_model(spark, sample_dir("sf0.01")).toPandas()
+    learning, fixed = (found[name] - found.rating for name in ("prediction", "fixed_prediction"))
+    assert (learning**2).mean() < (fixed**2).mean()
+
+
+def test_a_batch_of_outcomes_reads_only_the_days_that_it_touches(spark, tmp_path):
+    def request(day):
+        return day, 1, 1, datetime(2025, 1, day, 23)
+
+    def event(day):
+        return day, 1, 1, 4.0, None, datetime(2025, 1, day, 1)
+
+    add_rows(tmp_path, "score_requests", map(request, (1, 10, 20)))
+    add_rows(tmp_path, "rating_feed", [])
+    outcomes.stream_request_outcomes(spark, str(tmp_path), str(tmp_path / "out"))
+    # Made-up damage to the day in the middle, which the next batch has no reason to open.
+    for file in sorted(tmp_path.glob("out/traffic/day=*"))[1].glob("*.parquet"):
+        file.write_bytes(b"not Parquet")
+
+    add_rows(tmp_path, "rating_feed", map(event, (2, 21)))
+    found = outcomes.stream_request_outcomes(spark, str(tmp_path), str(tmp_path / "out"))
+    assert tuples(found.select("request_id", "event_id")) == [(1, 2), (20, 21)]
+
+
+def test_stream_state_is_kept_on_disk_whatever_the_session(spark, awkward_dir, tmp_path):
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    feed.stream_movie_effects(spark, awkward_dir, str(tmp_path))
+    assert "RocksDB" in next(tmp_path.glob("checkpoints/*/offsets/0")).read_text()
+    assert "RocksDB" not in spark.conf.get(provider)
+
+
 def test_the_next_event_is_found_within_and_across_minutes(spark):
     dice, start = random.Random(6), datetime(1969, 12, 31, 23, 55)
 
