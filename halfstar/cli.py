@@ -5,11 +5,16 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from datetime import date
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
+from halfstar.models.selection import Design
+from halfstar.models.sweep import penalty_grid
 from halfstar.plans import (
     evaluation,
+    experiments,
     exploration,
     fitting,
     ingest,
@@ -31,11 +36,40 @@ Job = Callable[..., DataFrame]
 
 _MODULES = (
     *(workflows, ingest, profiling, splitting, exploration, fitting, tuning, evaluation),
-    *(training, serving, learning, sketches, maintenance),
+    *(training, experiments, serving, learning, sketches, maintenance),
     *(line_stream, feed, scoring, outcomes, online),
 )
 
 
+def _grid(text: str) -> tuple[float, ...]:
+    return penalty_grid(*text.split(":"))
+
+
+def _design(text: str) -> Design:
+    pairs = (setting.split("=") for setting in text.split(",") if setting)
+    given = {name.replace("-", "_"): value for name, value in pairs}
+    if unknown := given.keys() - set(Design._fields):
+        raise argparse.ArgumentTypeError(f"unknown settings: {', '.join(sorted(unknown))}")
+    return Design(**{name: _OPTIONS[name]["type"](value) for name, value in given.items()})
+
+
+# The options for the jobs' keyword parameters. A design is given field by field.
+_OPTIONS = {
+    "seed": {"type": int, "help": "the seed of both splits (default 1)"},
+    "validation_fraction": {"type": Fraction, "help": "the share held out first (default 1/10)"},
+    "test_fraction": {"type": Fraction, "help": "the share of the rest to tune on (default 1/5)"},
+    "penalties": {"type": _grid, "help": "the grid, as FIRST:LAST:STEP (default 0:10:0.25)"},
+    "runs": {
+        "type": _design,
+        "nargs": "+",
+        "help": "each run's settings, as in seed=2,test-fraction=1/4,penalties=0:20:0.4",
+    },
+    "tune_from": {"type": date.fromisoformat, "help": "the first day of the events to tune on"},
+    "judge_from": {"type": date.fromisoformat, "help": "the first day of the events to judge on"},
+    "period_days": {"type": int, "help": "the days of logging time between learning steps"},
+}
+
+
 def jobs() -> dict[str, Job]:
     """Every job by name: the functions that take a session and return a DataFrame."""
     return {
@@ -58,6 +92,9 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         for location in _input_locations(job):
             command.add_argument(location)
+        for keyword in _keywords(job):
+            for option in Design._fields if keyword == "design" else [keyword]:
+                command.add_argument(f"--{option.replace('_', '-')}", **_OPTIONS[option])
         command.add_argument(
             "--output", required=_stores_its_results(job), help="the folder to publish results in"
         )
@@ -70,17 +107,24 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     job, spark = jobs()[options.job], build_session(options.cores)
     locations = [getattr(options, location) for location in _input_locations(job)]
+    given = {name: value for name in _OPTIONS if (value := vars(options).get(name)) is not None}
+    if "design" in _keywords(job):
+        given = {"design": Design(**given)}
     if _stores_its_results(job):
-        result = job(spark, *locations, options.output)
+        result = job(spark, *locations, options.output, **given)
     else:
-        result = job(spark, *locations)
+        result = job(spark, *locations, **given)
         if options.output:
             result = Output(spark, options.output).publish(options.job, {"rows": result})["rows"]
     result.show(options.show, truncate=60)
 
 
 def _input_locations(job: Job) -> list[str]:
-    return [name for name in inspect.signature(job).parameters if name not in ("spark", "output")]
+    return [name for name in inspect.getfullargspec(job).args if name not in ("spark", "output")]
+
+
+def _keywords(job: Job) -> list[str]:
+    return inspect.getfullargspec(job).kwonlyargs
 
 
 def _stores_its_results(job: Job) -> bool:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,8 +23,9 @@ from halfstar.models.effects import (
     join_years,
     movie_totals,
 )
-from halfstar.operators.joins import hot_key_test, lookup, rows_for, with_group_totals
+from halfstar.operators.joins import hot_key_test, lookup, with_group_totals
 from halfstar.session import concurrently
+from halfstar.sources.scratch import stage
 
 # The penalties that tuning tries: 0, 0.25, ..., 10.
 PENALTY_GRID = tuple(step / 4 for step in range(41))
@@ -61,6 +63,16 @@ class Sweep:
         used = list(effects.values())[: list(effects).index(through) + 1]
         return F.expr(" + ".join(["mu", *(f"coalesce({effect}, 0D)" for effect in used)]))
 
+    def regularized_models(self) -> dict[str, Column]:
+        """The predictions of the five models that a penalty can be tuned for, for `curve`."""
+        return {
+            "movie": self.prediction("movie"),
+            "movie_user": self.prediction("user"),
+            "movie_user_adjusted": self.summary.adjust(self.prediction("user")),
+            "full": self.prediction("year"),
+            "full_adjusted": self.summary.adjust(self.prediction("year")),
+        }
+
     def curve(self, predictions: Mapping[str, Column]) -> DataFrame:
         """One row per ``penalty``: the ``n`` rows scored and each named prediction's error."""
         every_penalty = F.posexplode(_grid(self.penalties)).alias("position", "penalty")
@@ -76,13 +88,25 @@ class Sweep:
         return padded.groupBy("position").agg(*columns).drop("position")
 
 
+def penalty_grid(first: str, last: str, step: str) -> tuple[float, ...]:
+    """Penalties from ``first`` to ``last``, both included. Decimal texts keep the steps exact."""
+    low, high, gap = map(Fraction, (first, last, step))
+    if not (0 <= low <= high and gap > 0):
+        raise ValueError(f"A grid must rise from 0 or more: {first} to {last} by {step}")
+    return (*(float(low + i * gap) for i in range(-((low - high) // gap))), float(high))
+
+
 def sweep_movies(
     train: DataFrame, test: DataFrame, penalties: Sequence[float] = PENALTY_GRID
 ) -> Sweep:
     """Sweep movie effects alone, over the test rows whose user and movie occur in ``train``."""
     _check_grid(penalties)
-    residuals = centre_movies(movie_totals(train))
-    rows = rows_for(test, train, ["user_id"], residuals.summary.n_ratings)
+    residuals, users = concurrently(
+        train.sparkSession,
+        lambda: centre_movies(movie_totals(train)),
+        lambda: stage(train.select("user_id").distinct()),
+    )
+    rows = lookup(test, users, "user_id", "left_semi")
     return Sweep(penalties, _with_movie_sums(rows, residuals, "inner"), residuals.summary)
 
 
@@ -96,6 +120,7 @@ def sweep_effects(
     """Sweep movie and user effects, and year effects too if a catalogue gives ``movie_year``.
 
     Test rows whose user or movie does not occur in ``train`` are left out unless ``keep_unseen``.
+    An unseen movie then still takes the effect of its year.
     """
     _check_grid(penalties)
     residuals, is_hot = concurrently(
@@ -107,6 +132,9 @@ def sweep_effects(
     fitted = _with_movie_sums(train, residuals, "inner")
     totals = user_totals(penalties)
     rows = _with_movie_sums(test, residuals, how)
+    if keep_unseen and catalogue is not None:
+        years = catalogue.select("movie_id", "movie_year")
+        rows = lookup(rows.drop("movie_year"), years, "movie_id", like=test)
     rows = with_group_totals(rows, fitted, ["user_id"], totals, is_hot, how)
     if catalogue is not None:
         with_users = with_group_totals(fitted, fitted, ["user_id"], totals, is_hot)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,8 +16,18 @@ from halfstar.sources.scratch import stage
 OUTLIER_REACH = 1.5
 
 
-def box_statistics(ratings: DataFrame, weight: str | None = None) -> DataFrame:
-    """Quartiles, whiskers and the number of outliers of ``rating`` per integer ``group``.
+class BoxPlots(NamedTuple):
+    """``boxes`` has each group's quartiles, whiskers and number of outliers.
+
+    ``outliers`` has each outlying ``rating`` of a group, its ``side``, and its count ``n``.
+    """
+
+    boxes: DataFrame
+    outliers: DataFrame
+
+
+def box_plots(ratings: DataFrame, weight: str | None = None) -> BoxPlots:
+    """All that a box plot of ``rating`` per integer ``group`` shows.
 
     A whisker ends at the furthest rating that is no outlier, but never inside the box.
     ``weight`` names a column that says how many ratings each row stands for.
@@ -32,13 +44,14 @@ def box_statistics(ratings: DataFrame, weight: str | None = None) -> DataFrame:
     value, q1, q3 = F.col("value"), F.col("q1"), F.col("q3")
     reach = OUTLIER_REACH * (q3 - q1)
     is_ordinary = value.between(q1 - reach, q3 + reach)
-    return (
-        frequencies.join(F.broadcast(boxes), "group")
-        .groupBy(*boxes.columns)
-        .agg(
-            F.least(q1, F.min(F.when(is_ordinary, value))).alias("whisker_lo"),
-            F.greatest(q3, F.max(F.when(is_ordinary, value))).alias("whisker_hi"),
-            F.sum(F.when(is_ordinary, 0).otherwise(F.col("weight"))).alias("n_outliers"),
-        )
-        .select("group", "whisker_lo", "q1", "median", "q3", "whisker_hi", "n_outliers")
+    boxed = frequencies.join(F.broadcast(boxes), "group")
+    whole = boxed.groupBy(*boxes.columns).agg(
+        F.least(q1, F.min(F.when(is_ordinary, value))).alias("whisker_lo"),
+        F.greatest(q3, F.max(F.when(is_ordinary, value))).alias("whisker_hi"),
+        F.sum(F.when(is_ordinary, 0).otherwise(F.col("weight"))).alias("n_outliers"),
+    )
+    side = "if(value < q1, 'low', 'high') AS side"
+    return BoxPlots(
+        whole.select("group", "whisker_lo", "q1", "median", "q3", "whisker_hi", "n_outliers"),
+        boxed.where(~is_ordinary).selectExpr("group", "value AS rating", side, "weight AS n"),
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import activity_band, number, ranking_score
 from halfstar.operators.aggregates import rating_totals, sums
-from halfstar.operators.boxes import box_statistics
+from halfstar.operators.boxes import BoxPlots, box_plots
 from halfstar.operators.histograms import fixed_count, fixed_width, histogram, zoomed_histogram
 from halfstar.operators.joins import lookup
 from halfstar.operators.ranking import top_k, with_place
@@ -87,8 +87,8 @@ def extreme_groups(groups: DataFrame, k: int = COHORT_SIZE) -> DataFrame:
 
 def extreme_group_boxes(
     ratings: DataFrame, catalogue: DataFrame, groups: DataFrame, k: int = COHORT_SIZE
-) -> DataFrame:
-    """Box statistics of each of the `extreme_groups`, beside the ``overall_mean``."""
+) -> BoxPlots:
+    """The box plot of each of the `extreme_groups`. Boxes also have the ``overall_mean``."""
     spark = ratings.sparkSession
     # Two cohorts in each of three dimensions: at most 6k rows.
     cohorts = extreme_groups(groups, k).select("dimension", "cohort", "group_id", "n")
@@ -106,8 +106,11 @@ def extreme_group_boxes(
     keyed = ratings.selectExpr("'user' AS kind", "user_id AS id", "rating", "1L AS count")
     keyed = keyed.unionByName(movies.selectExpr(movie_and_year, "rating", "count"))
     in_cohort = keyed.join(F.broadcast(members), F.expr("kind = dimension AND id <=> group_id"))
-    boxes = members.join(box_statistics(in_cohort, weight="count"), "group").drop("group")
-    return boxes.withColumn("overall_mean", number(mean))
+    boxes, outliers = box_plots(in_cohort, weight="count")
+    return BoxPlots(
+        members.join(boxes, "group").drop("group").withColumn("overall_mean", number(mean)),
+        F.broadcast(members.drop("n")).join(outliers, "group").drop("group"),
+    )
 
 
 def spread_by_band(groups: DataFrame, mean: float | None) -> DataFrame:

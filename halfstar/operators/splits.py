@@ -67,11 +67,10 @@ class Holdout(NamedTuple):
 
 @dataclass(frozen=True)
 class Split:
-    """The ``n`` rows of a table, divided into ``train`` and ``drawn``."""
+    """The rows of a table, divided into ``train`` and ``drawn``."""
 
     train: DataFrame
     drawn: DataFrame
-    n: int
 
     @property
     def test(self) -> DataFrame:
@@ -89,13 +88,12 @@ class Split:
 
     @cached_property
     def _flagged(self) -> DataFrame:
-        return stage(flag_unseen(self.drawn, self.train, self.n))
+        return stage(flag_unseen(self.drawn, self.train))
 
 
 def stratified_draw(ratings: DataFrame, draw: Draw = VALIDATION_DRAW) -> DataFrame:
     """Add ``stratum`` and ``drawn``, which is true for exactly the quota of every stratum."""
-    marked, _ = _mark_drawn(_with_tickets(ratings, draw), draw)
-    return marked.drop(draw.ticket_column)
+    return _mark_drawn(_with_tickets(ratings, draw), draw).drop(draw.ticket_column)
 
 
 def holdout(ratings: DataFrame, draw: Draw = VALIDATION_DRAW) -> Holdout:
@@ -118,14 +116,15 @@ def nested_split(
     return Holdout(*(rows.drop(inner.ticket_column) for rows in sets)), _split(sets.dev, inner)
 
 
-def flag_unseen(rows: DataFrame, train: DataFrame, max_train_rows: int | None = None) -> DataFrame:
+def flag_unseen(rows: DataFrame, train: DataFrame) -> DataFrame:
     """Add ``unseen``: whether ``train`` lacks the row's 'user', 'movie' or 'both'; else null."""
-    flagged = rows
-    for key in ("movie_id", "user_id"):
-        seen = train.select(key).distinct().withColumn(f"_{key}_seen", F.lit(True))
-        if max_train_rows is None:
-            seen = stage(seen)
-        flagged = lookup(flagged, seen, key, max_rows=max_train_rows, like=rows)
+    both = "stack(2, false, movie_id, true, user_id) AS (is_user, id)"
+    flagged, ids = rows, stage(train.selectExpr(both).distinct())
+    counts = ids.selectExpr("count_if(NOT is_user)", "count_if(is_user)").first()
+    for key, n_keys in zip(("movie_id", "user_id"), counts):
+        seen = ids.where(F.col("is_user") == (key == "user_id"))
+        seen = seen.selectExpr(f"id AS {key}", f"true AS _{key}_seen")
+        flagged = lookup(flagged, seen, key, max_rows=n_keys, like=rows)
     label = unseen_label(F.isnull("_user_id_seen"), F.isnull("_movie_id_seen"))
     return flagged.select(*rows.columns, label.alias("unseen"))
 
@@ -171,13 +170,12 @@ def _with_tickets(ratings: DataFrame, *draws: Draw) -> DataFrame:
 
 
 def _split(ticketed: DataFrame, draw: Draw) -> Split:
-    marked, n = _mark_drawn(ticketed, draw)
-    marked = marked.drop(draw.ticket_column, "stratum")
-    return Split(marked.where("NOT drawn").drop("drawn"), marked.where("drawn").drop("drawn"), n)
+    marked = _mark_drawn(ticketed, draw).drop(draw.ticket_column, "stratum")
+    return Split(marked.where("NOT drawn").drop("drawn"), marked.where("drawn").drop("drawn"))
 
 
-def _mark_drawn(ticketed: DataFrame, draw: Draw) -> tuple[DataFrame, int]:
-    """Add ``stratum`` and ``drawn``, and count the rows.
+def _mark_drawn(ticketed: DataFrame, draw: Draw) -> DataFrame:
+    """Add ``stratum`` and ``drawn``.
 
     Sorting by stratum would leave all the work to four tasks. Instead the last ticket within each
     quota is looked up, and every row compares its own ticket with that one.
@@ -186,7 +184,7 @@ def _mark_drawn(ticketed: DataFrame, draw: Draw) -> tuple[DataFrame, int]:
     strata = range(1, len(edges) + 2)
     rows = ticketed.withColumn("stratum", _per_stratum(edges, dict(zip(strata, strata))))
     if n == 0:
-        return rows.withColumn("drawn", F.lit(False)), n
+        return rows.withColumn("drawn", F.lit(False))
 
     # Tickets are uniform, so the last one drawn lies within a few standard errors of the fraction.
     expected, margin = float(draw.fraction) * _TICKET_RANGE, 3 * _TICKET_RANGE / math.sqrt(n)
@@ -206,12 +204,12 @@ def _mark_drawn(ticketed: DataFrame, draw: Draw) -> tuple[DataFrame, int]:
         if span.below + span.n > quota
     }
     if not places_left:
-        return marked, n
+        return marked
     # A quota ends among rows with the same ticket, usually copies. Only those rows get ranked.
     is_tied = (ticket == last_ticket) & F.col("stratum").isin(list(places_left))
     tied = with_place(rows.where(is_tied), [draw.digest(), "rating"], by=["stratum"])
     tied = tied.withColumn("drawn", F.col("place") <= _per_stratum(edges, places_left))
-    return marked.where(~is_tied).unionByName(stage(tied.drop("place"))), n
+    return marked.where(~is_tied).unionByName(stage(tied.drop("place")))
 
 
 def _stratum_edges(ratings: DataFrame) -> tuple[int, list[float]]:

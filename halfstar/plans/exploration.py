@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halfstar.models.selection import Design
 from halfstar.operators import explore, trends
+from halfstar.operators.boxes import BoxPlots
 from halfstar.operators.splits import holdout
 from halfstar.session import concurrently
 from halfstar.sources.outputs import Output
@@ -24,12 +26,16 @@ def exploration_tables(ratings: DataFrame, catalogue: DataFrame) -> dict[str, Da
         "cohort_boxes": lambda: explore.extreme_group_boxes(ratings, catalogue, groups),
         "overview": lambda: explore.dimension_overview(groups),
     }
-    return dict(zip(views, concurrently(ratings.sparkSession, *views.values())))
+    tables = dict(zip(views, concurrently(ratings.sparkSession, *views.values())))
+    tables["cohort_boxes"], tables["cohort_outliers"] = tables["cohort_boxes"]
+    return tables
 
 
-def exploration_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def exploration_report(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, design: Design = Design()
+) -> DataFrame:
     """Store all exploration tables of the development set, and return the overview among them."""
-    dev = holdout(read_ratings(spark, data_dir)).dev
+    dev = holdout(read_ratings(spark, data_dir), design.draws[0]).dev
     tables = exploration_tables(dev, read_catalogue(spark, data_dir))
     return Output(spark, output).publish("exploration", tables)["overview"]
 
@@ -62,9 +68,12 @@ def least_and_most_rated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give box-plot statistics of the least and most rated groups, against the overall mean."""
-    ratings, catalogue = read_ratings(spark, data_dir), read_catalogue(spark, data_dir)
-    groups = stage(explore.group_summary(ratings, catalogue))
-    return explore.extreme_group_boxes(ratings, catalogue, groups)
+    return _cohort_plots(spark, data_dir).boxes
+
+
+def cohort_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the outlying ratings in the box plots of the least and most rated groups."""
+    return _cohort_plots(spark, data_dir).outliers
 
 
 def spread_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,3 +95,9 @@ def monthly_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _all_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return explore.group_summary(read_ratings(spark, data_dir), read_catalogue(spark, data_dir))
+
+
+def _cohort_plots(spark: SparkSession, data_dir: str) -> BoxPlots:
+    ratings, catalogue = read_ratings(spark, data_dir), read_catalogue(spark, data_dir)
+    groups = stage(explore.group_summary(ratings, catalogue))
+    return explore.extreme_group_boxes(ratings, catalogue, groups)

@@ -72,18 +72,20 @@ YEAR_ACTIVITY_HISTOGRAM_SQL = query(
 
 LEAST_AND_MOST_RATED_SQL = query(TRAIN, GROUPS, _COHORTS, "SELECT * FROM cohorts")
 
+_BOXED = """boxed AS (
+    SELECT c.*, rating, quantile_cont(rating, 0.25) OVER member AS q1,
+           quantile_cont(rating, 0.5) OVER member AS median,
+           quantile_cont(rating, 0.75) OVER member AS q3,
+           rating < q1 - 1.5 * (q3 - q1) OR rating > q3 + 1.5 * (q3 - q1) AS is_outlier
+    FROM cohorts c JOIN grouped_ratings r
+         ON c.dimension = r.dimension AND c.group_id IS NOT DISTINCT FROM r.group_id
+    WINDOW member AS (PARTITION BY c.dimension, cohort, place))"""
+
 COHORT_BOXES_SQL = query(
     TRAIN,
     GROUPS,
     _COHORTS,
-    """boxed AS (
-        SELECT c.*, rating, quantile_cont(rating, 0.25) OVER member AS q1,
-               quantile_cont(rating, 0.5) OVER member AS median,
-               quantile_cont(rating, 0.75) OVER member AS q3,
-               rating < q1 - 1.5 * (q3 - q1) OR rating > q3 + 1.5 * (q3 - q1) AS is_outlier
-        FROM cohorts c JOIN grouped_ratings r
-             ON c.dimension = r.dimension AND c.group_id IS NOT DISTINCT FROM r.group_id
-        WINDOW member AS (PARTITION BY c.dimension, cohort, place))""",
+    _BOXED,
     f"""SELECT dimension, cohort, group_id, n,
                least(q1, min(rating) FILTER (NOT is_outlier)) AS whisker_lo, q1, median, q3,
                greatest(q3, max(rating) FILTER (NOT is_outlier)) AS whisker_hi,
@@ -91,6 +93,16 @@ COHORT_BOXES_SQL = query(
         FROM boxed GROUP BY dimension, cohort, group_id, n, q1, median, q3""",
 )
 
+COHORT_OUTLIERS_SQL = query(
+    TRAIN,
+    GROUPS,
+    _COHORTS,
+    _BOXED,
+    """SELECT dimension, cohort, group_id, rating, if(rating < q1, 'low', 'high') AS side,
+              count(*) AS n
+       FROM boxed WHERE is_outlier GROUP BY ALL""",
+)
+
 SPREAD_BY_ACTIVITY_SQL = query(
     TRAIN,
     GROUPS,

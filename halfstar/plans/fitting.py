@@ -5,12 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.models.converged import fit_jointly
-from halfstar.models.effects import DEFAULT_PENALTY, centre_movies, fit_effects, movie_totals
+from halfstar.models.effects import (
+    DEFAULT_PENALTY,
+    centre_movies,
+    fit_after_movies,
+    fit_effects,
+    movie_totals,
+)
 from halfstar.operators.components import rating_components
 from halfstar.operators.histograms import fixed_count, histogram, round_width
 from halfstar.sources.tables import read_catalogue, read_ratings
 
 
+def effect_tables(train: DataFrame, catalogue: DataFrame) -> dict[str, DataFrame]:
+    """The histograms of the unpenalized effects of ``train``, and of its shrunk movie effects."""
+    residuals = centre_movies(movie_totals(train), catalogue)
+    return {
+        "effect_histograms": _effect_bins(fit_after_movies(train, residuals, 0).effects()),
+        "shrunk_effect_histogram": _shrunk_effect_bins(residuals.shrunk(DEFAULT_PENALTY)),
+    }
+
+
 def plain_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit unpenalized movie, user and year effects, each on what the earlier ones leave."""
     ratings, catalogue = read_ratings(spark, data_dir), read_catalogue(spark, data_dir)
@@ -24,8 +39,7 @@ def shrunk_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def effect_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the distribution of the unpenalized movie, user and year effects, in 30 bins each."""
-    bins = histogram(plain_effects(spark, data_dir), "effect", fixed_count(), by="dimension")
-    return bins.withColumnRenamed("n", "n_groups")
+    return _effect_bins(plain_effects(spark, data_dir))
 
 
 def shrunk_movie_effects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,8 +52,7 @@ def shrunk_movie_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shrunk_effect_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the distribution of the shrunk movie effects, in bins of a round width."""
-    bins = histogram(shrunk_movie_effects(spark, data_dir), "effect", round_width)
-    return bins.withColumnRenamed("n", "n_movies")
+    return _shrunk_effect_bins(shrunk_movie_effects(spark, data_dir))
 
 
 def converged_effects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,3 +63,12 @@ def converged_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 def rating_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find islands of users and movies whose effects cannot be compared with anyone else's."""
     return rating_components(read_ratings(spark, data_dir))
+
+
+def _effect_bins(effects: DataFrame) -> DataFrame:
+    bins = histogram(effects, "effect", fixed_count(), by="dimension")
+    return bins.withColumnRenamed("n", "n_groups")
+
+
+def _shrunk_effect_bins(movies: DataFrame) -> DataFrame:
+    return histogram(movies, "effect", round_width).withColumnRenamed("n", "n_movies")

@@ -1,6 +1,17 @@
 """Predictions, recommendations and charts in DuckDB SQL, by brute force."""
 
-from halfstar.plans.sql_parts import GENRES, PROBE, TRAIN, adjusted, effects, query, scored, unseen
+from halfstar.plans.sql_parts import (
+    GENRES,
+    PROBE,
+    TRAIN,
+    adjusted,
+    band,
+    effects,
+    query,
+    scored,
+    served,
+    unseen,
+)
 
 BATCH_SCORE_REQUESTS_SQL = query(
     TRAIN,
@@ -12,6 +23,25 @@ BATCH_SCORE_REQUESTS_SQL = query(
         LEFT JOIN user_effects USING (user_id) LEFT JOIN year_effects USING (year_key), overall""",
 )
 
+
+def _banded(table: str) -> str:
+    support = "least(coalesce(user_n, 0), coalesce(movie_n, 0))"
+    return f"""(SELECT s.*, {band(support)} AS band FROM {served(table)} s
+                LEFT JOIN user_effects USING (user_id) LEFT JOIN movie_effects USING (movie_id))"""
+
+
+PREDICTION_INTERVALS_SQL = query(
+    TRAIN,
+    PROBE,
+    effects(),
+    f"""margins AS (
+        SELECT band, list_sort(list(abs(rating - prediction)))[(9 * count(*) + 18) // 10] AS found
+        FROM {_banded("probe")} GROUP BY band)""",
+    f"""SELECT request_id, band, prediction, coalesce(found, 5) AS margin,
+               greatest(0, prediction - margin) AS lo, least(5, prediction + margin) AS hi
+        FROM {_banded("(SELECT DISTINCT * FROM score_requests)")} LEFT JOIN margins USING (band)""",
+)
+
 # Someone with n ratings finds ten unrated movies among the best n + 10.
 _LISTS = f"""{TRAIN}, {effects()},
     chart AS (

@@ -4,13 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from halfstar.models.selection import Design
 from halfstar.operators import splits
 from halfstar.sources.tables import read_probe, read_ratings
 
 
-def stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def stratified_sample(
+    spark: SparkSession, data_dir: str, *, design: Design = Design()
+) -> DataFrame:
     """Draw a repeatable, exactly sized tenth of the ratings, stratified by rating quartile."""
-    return splits.stratified_draw(read_ratings(spark, data_dir)).where("drawn").drop("drawn")
+    marked = splits.stratified_draw(read_ratings(spark, data_dir), design.draws[0])
+    return marked.where("drawn").drop("drawn")
 
 
 def approx_stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,14 +22,15 @@ def approx_stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.hash_sample(read_ratings(spark, data_dir))
 
 
-def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def holdout_split(spark: SparkSession, data_dir: str, *, design: Design = Design()) -> DataFrame:
     """Split the ratings 90/10 into 'dev' and a 'validation' set that a dev model can score."""
-    return splits.label_subsets(**splits.holdout(read_ratings(spark, data_dir))._asdict())
+    sets = splits.holdout(read_ratings(spark, data_dir), design.draws[0])
+    return splits.label_subsets(**sets._asdict())
 
 
-def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_test_split(spark: SparkSession, data_dir: str, *, design: Design = Design()) -> DataFrame:
     """Split the development set 80/20 into 'train' and 'test', dropping unscorable test rows."""
-    _, inner = splits.nested_split(read_ratings(spark, data_dir))
+    _, inner = splits.nested_split(read_ratings(spark, data_dir), *design.draws)
     return splits.label_subsets(train=inner.train, test=inner.test)
 
 
@@ -35,9 +40,9 @@ def unseen_key_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagged.where("unseen IS NOT NULL")
 
 
-def split_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_balance(spark: SparkSession, data_dir: str, *, design: Design = Design()) -> DataFrame:
     """Check that both splits keep the distribution of ratings, and see what the inner one drops."""
-    outer, inner = splits.nested_split(read_ratings(spark, data_dir))
+    outer, inner = splits.nested_split(read_ratings(spark, data_dir), *design.draws)
     rows = splits.label_subsets(
         validation=outer.validation, train=inner.train, test=inner.test, dropped=inner.dropped
     )

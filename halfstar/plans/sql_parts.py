@@ -83,6 +83,18 @@ def scored(table: str) -> str:
              JOIN year_effects USING (penalty, year_key), overall)"""
 
 
+def served(table: str) -> str:
+    """All rows of ``table`` at each penalty, with a ``prediction``. Unknown effects are 0."""
+    raw = "mu + coalesce(b_movie, 0) + coalesce(b_user, 0) + coalesce(b_year, 0)"
+    return f"""(
+        SELECT asked.*, {adjusted(raw)} AS prediction
+        FROM (SELECT t.*, penalty, coalesce(movie_year, -1) AS year_key
+              FROM {table} t LEFT JOIN {CATALOGUE} USING (movie_id), penalties) asked
+        LEFT JOIN year_effects USING (penalty, year_key)
+        LEFT JOIN user_effects USING (penalty, user_id)
+        LEFT JOIN movie_effects USING (penalty, movie_id), overall)"""
+
+
 ALL_EFFECTS = """(
     SELECT 'movie' AS dimension, movie_id AS group_id, movie_n AS n, b_movie AS effect
     FROM movie_effects
@@ -116,7 +128,7 @@ def bins(values: str, width: str, shift: float = 0.5) -> str:
 THIRTY_BINS = "CASE WHEN max(x) - min(x) <= 1e-12 THEN 0.1 ELSE (max(x) - min(x)) / 29 END"
 
 
-def draw(table: str, name: str, one_in: int) -> str:
+def draw(table: str, name: str, one_in: int, seed: int = 1) -> str:
     """``<name>_draw``: the rows of ``table`` with ``stratum``, ``drawn`` and ``covered``."""
     return f"""
     {name}_breaks AS (
@@ -125,7 +137,7 @@ def draw(table: str, name: str, one_in: int) -> str:
     {name}_ranked AS MATERIALIZED (
         SELECT *, row_number() OVER (
                       PARTITION BY stratum
-                      ORDER BY md5(concat_ws(':', '1:{name}', user_id, movie_id, ts,
+                      ORDER BY md5(concat_ws(':', '{seed}:{name}', user_id, movie_id, ts,
                                              floor(2 * rating)::BIGINT)), rating
                   ) <= ceil(count(*) OVER (PARTITION BY stratum) / {one_in}) AS drawn
         FROM (SELECT user_id, movie_id, rating, ts,
@@ -137,20 +149,27 @@ def draw(table: str, name: str, one_in: int) -> str:
         FROM {name}_ranked)"""
 
 
-HOLDOUT = f"""
+def holdout(one_in: int = 10, seed: int = 1) -> str:
+    return f"""
     history AS {counted("ratings")},
-    {draw("history", "outer", 10)},
+    {draw("history", "outer", one_in, seed)},
     dev AS (SELECT user_id, movie_id, rating, ts FROM outer_draw WHERE NOT (drawn AND covered)),
     validation AS (SELECT user_id, movie_id, rating, ts FROM outer_draw WHERE drawn AND covered)"""
 
-INNER_SPLIT = f"""
-    {draw("dev", "inner", 5)},
+
+def inner_split(one_in: int = 5, seed: int = 1) -> str:
+    return f"""
+    {draw("dev", "inner", one_in, seed)},
     inner_split AS (
         SELECT user_id, movie_id, rating, ts,
                CASE WHEN NOT drawn THEN 'train' WHEN covered THEN 'test' ELSE 'dropped'
                END AS subset
         FROM inner_draw)"""
 
+
+HOLDOUT = holdout()
+INNER_SPLIT = inner_split()
+
 CHECKED_LINES = r"""
     cut_lines AS (
         SELECT *, [regexp_replace(f, '^ +| +$', '', 'g') FOR f IN string_split(line_text, '::')]

@@ -6,56 +6,54 @@ test. Models are compared and tuned on the inner split; validation is scored onc
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import number
 from halfstar.models import selection
 from halfstar.models.effects import EffectModel
-from halfstar.operators.splits import nested_split
+from halfstar.models.selection import Design, Selected
 from halfstar.sources.outputs import Output
-from halfstar.sources.scratch import stage
+from halfstar.sources.scratch import stage, temporary_tables
 from halfstar.sources.tables import RATING_COLUMNS, read_catalogue, read_ratings
 
 
-class _Trained(NamedTuple):
-    curves: DataFrame
-    model: EffectModel
-    validation: DataFrame
-
-
-def model_leaderboard(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def model_leaderboard(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, design: Design = Design()
+) -> DataFrame:
     """Compare six models on the test set, then score the final one on the validation set."""
     folder = Output(spark, output)
-    scores = selection.leaderboard(*_train(spark, data_dir, folder))
-    return folder.publish("leaderboard", {"scores": scores})["scores"].orderBy("step")
+    with temporary_tables():
+        scores = selection.leaderboard(*_train(spark, data_dir, folder, design))
+        return folder.publish("leaderboard", {"scores": scores})["scores"].orderBy("step")
 
 
-def train_final_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def train_final_model(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, design: Design = Design()
+) -> DataFrame:
     """Tune the penalty, refit on the whole development set, and store the model for scoring."""
     folder = Output(spark, output)
-    trained = _train(spark, data_dir, folder)
-    model = EffectModel.load(folder.publish("model", trained.model.tables()))
+    with temporary_tables():
+        trained = _train(spark, data_dir, folder, design)
+        model = EffectModel.load(folder.publish("model", trained.model.tables()))
     parameters = {"mu": number(model.summary.mu), "penalty": F.lit(model.penalty)}
     return model.effects().withColumns(parameters)
 
 
-def final_validation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def final_validation(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, design: Design = Design()
+) -> DataFrame:
     """Predict every validation rating with the final model, and record the error."""
-    folder = Output(spark, output)
-    _, model, validation = _train(spark, data_dir, folder)
-    columns = [*RATING_COLUMNS, "raw_prediction", "prediction"]
-    scored = stage(model.predict(validation).select(columns))
-    tables = {"predictions": scored, "error": selection.validation_error(scored, model.penalty)}
-    return folder.publish("validation", tables)["predictions"]
-
-
-def _train(spark: SparkSession, data_dir: str, folder: Output) -> _Trained:
-    catalogue = read_catalogue(spark, data_dir)
-    outer, inner = nested_split(read_ratings(spark, data_dir))
-    curves = selection.tuning_curves(inner.train, inner.drawn, catalogue)
-    curves = folder.publish("tuning", {"curves": curves})["curves"]
-    model = selection.fit_final_model(outer.dev, catalogue, curves)
-    return _Trained(curves, model, outer.validation)
+    folder, columns = Output(spark, output), [*RATING_COLUMNS, "raw_prediction", "prediction"]
+    with temporary_tables():
+        _, model, validation = _train(spark, data_dir, folder, design)
+        scored = stage(model.predict(validation).select(columns))
+        error = selection.validation_error(scored, model.penalty)
+        return folder.publish("validation", {"predictions": scored, "error": error})["predictions"]
+
+
+def _train(spark: SparkSession, data_dir: str, folder: Output, design: Design) -> Selected:
+    ratings, catalogue = read_ratings(spark, data_dir), read_catalogue(spark, data_dir)
+    selected = selection.select_model(ratings, catalogue, design)
+    folder.publish("tuning", {"curves": selected.curves, "settings": design.table(spark)})
+    return selected

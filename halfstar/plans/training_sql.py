@@ -2,29 +2,35 @@
 
 from halfstar.plans.sql_parts import (
     ALL_EFFECTS,
-    HOLDOUT,
-    INNER_SPLIT,
     PENALTY_GRID,
     adjusted,
     effects,
+    holdout,
+    inner_split,
     query,
     rmse,
     scored,
 )
 
 _STEP_PREDICTIONS = ("mu", "by_movie", "by_user", "by_year", "by_year", adjusted("by_year"))
-_CURVES = query(
-    "train AS (SELECT * FROM inner_split WHERE subset = 'train')",
-    "test AS (SELECT * FROM inner_split WHERE subset = 'test')",
-    effects(PENALTY_GRID),
-    f"""SELECT unnest([1, 2, 3, 4, 5, 6]) AS step, penalty, count(rating) AS n,
-               unnest([{", ".join(map(rmse, _STEP_PREDICTIONS))}]) AS rmse
-        FROM penalties LEFT JOIN {scored("test")} USING (penalty) GROUP BY penalty""",
-)
 _TRAIN_MEAN = "coalesce((SELECT avg(rating) FROM inner_split WHERE subset = 'train'), avg(rating))"
-_FINAL_MODEL = f"""{HOLDOUT}, {INNER_SPLIT},
+
+
+def _curves(grid: str) -> str:
+    return query(
+        "train AS (SELECT * FROM inner_split WHERE subset = 'train')",
+        "test AS (SELECT * FROM inner_split WHERE subset = 'test')",
+        effects(grid),
+        f"""SELECT unnest([1, 2, 3, 4, 5, 6]) AS step, penalty, count(rating) AS n,
+                   unnest([{", ".join(map(rmse, _STEP_PREDICTIONS))}]) AS rmse
+            FROM penalties LEFT JOIN {scored("test")} USING (penalty) GROUP BY penalty""",
+    )
+
+
+def _final_model(seed: int = 1, outer: int = 10, inner: int = 5, grid: str = PENALTY_GRID) -> str:
+    return f"""{holdout(outer, seed)}, {inner_split(inner, seed)},
     compared AS MATERIALIZED (
-        SELECT * FROM ({_CURVES}) WHERE step > 4 OR penalty = 0
+        SELECT * FROM ({_curves(grid)}) WHERE step > 4 OR penalty = 0
         QUALIFY row_number() OVER (PARTITION BY step ORDER BY round(rmse, 12), penalty) = 1),
     train AS (SELECT * FROM dev),
     {effects("SELECT penalty FROM compared WHERE step = 6", mu=_TRAIN_MEAN)},
@@ -33,23 +39,29 @@ _FINAL_MODEL = f"""{HOLDOUT}, {INNER_SPLIT},
                {adjusted("by_year")} AS prediction
         FROM {scored("validation")})"""
 
-MODEL_LEADERBOARD_SQL = query(
-    _FINAL_MODEL,
-    f"""SELECT step,
-               ['Overall mean', 'Movie effects', 'Movie and user effects',
-                'Movie, user and year effects', 'Shrunk effects',
-                'Shrunk effects, kept on the scale', 'Final model on the validation set'
-               ][step] AS method,
-               CASE WHEN step > 4 THEN penalty END AS penalty, n, rmse
-        FROM (SELECT * FROM compared
-              UNION ALL
-              SELECT 7, (SELECT penalty FROM penalties), count(*), {rmse("prediction")}
-              FROM validated)""",
-)
+
+def leaderboard(*design: int | str) -> str:
+    """The leaderboard for a seed, draws of one row in so many, and a SELECT of penalties."""
+    return query(
+        _final_model(*design),
+        f"""SELECT step,
+                   ['Overall mean', 'Movie effects', 'Movie and user effects',
+                    'Movie, user and year effects', 'Shrunk effects',
+                    'Shrunk effects, kept on the scale', 'Final model on the validation set'
+                   ][step] AS method,
+                   CASE WHEN step > 4 THEN penalty END AS penalty, n, rmse
+            FROM (SELECT * FROM compared
+                  UNION ALL
+                  SELECT 7, (SELECT penalty FROM penalties), count(*), {rmse("prediction")}
+                  FROM validated)""",
+    )
+
+
+MODEL_LEADERBOARD_SQL = leaderboard()
 
 TRAIN_FINAL_MODEL_SQL = query(
-    _FINAL_MODEL,
+    _final_model(),
     f"SELECT dimension, group_id, n, effect, mu, penalty FROM {ALL_EFFECTS}, overall, penalties",
 )
 
-FINAL_VALIDATION_SQL = query(_FINAL_MODEL, "SELECT * FROM validated")
+FINAL_VALIDATION_SQL = query(_final_model(), "SELECT * FROM validated")

@@ -39,13 +39,7 @@ def tune_full_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_penalties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick the best penalty for each of the five regularized models, all from one sweep."""
     sweep = _full_sweep(spark, data_dir)
-    models = {
-        "movie": sweep.prediction("movie"),
-        "movie_user": sweep.prediction("user"),
-        "movie_user_adjusted": sweep.summary.adjust(sweep.prediction("user")),
-        "full": sweep.prediction("year"),
-        "full_adjusted": sweep.summary.adjust(sweep.prediction("year")),
-    }
+    models = sweep.regularized_models()
     return best_points(sweep.curve(models), list(models))
 
 

@@ -2,96 +2,136 @@
 
 from __future__ import annotations
 
+import zlib
+from functools import cache, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.models import selection
 from halfstar.models.effects import EffectModel
+from halfstar.models.selection import Design
 from halfstar.operators.profile import enrich, profile_columns
-from halfstar.operators.splits import holdout, label_subsets, train_test
+from halfstar.operators.splits import Draw, holdout, label_subsets, train_test
 from halfstar.plans.exploration import exploration_tables
+from halfstar.plans.fitting import effect_tables
 from halfstar.session import concurrently
-from halfstar.sources import archives, files, lines
+from halfstar.sources import archives, lines
 from halfstar.sources.outputs import Output, Snapshot, Tables
-from halfstar.sources.scratch import stage
+from halfstar.sources.scratch import stage, temporary_tables
 from halfstar.sources.tables import RATING_COLUMNS, table_path
 
+# The stored histograms: their stage and table, the name of their figure, and their bars' height.
+_HISTOGRAMS = (
+    ("exploration", "activity_histograms", "dimension || '_count'", "n_groups"),
+    ("exploration", "movie_activity_zoom", "'movie_count_zoom'", "n_movies"),
+    ("exploration", "year_activity_histogram", "'year_count'", "n_years"),
+    ("effects", "effect_histograms", "dimension || '_effect'", "n_groups"),
+    ("effects", "shrunk_effect_histogram", "'shrunk_movie_effect'", "n_movies"),
+)
+
 
 def prepare_from_files(
-    spark: SparkSession, rating_path: str, movie_path: str, output: str | None = None
+    spark: SparkSession,
+    rating_path: str,
+    movie_path: str,
+    output: str | None = None,
+    *,
+    design: Design = Design(),
 ) -> DataFrame:
     """Turn rating and catalogue lines into stored, profiled development and validation sets.
 
     Publishes ``datasets`` and ``profile``; a rerun supersedes both. Returns the stored rows.
     """
-    folder = Output(spark, output)
-    catalogue = lines.catalogue_from_lines(lines.read_movie_text(spark, movie_path), "line_id")
-    datasets = folder.publish(
-        "datasets", _dataset_tables(lines.read_rating_text(spark, rating_path), catalogue)
-    )
+    folder, text = Output(spark, output), lines.read_rating_text(spark, rating_path)
+    catalogue = lines.catalogue_from_lines(lines.read_movie_text(spark, movie_path))
+    with temporary_tables():
+        datasets = folder.publish("datasets", _dataset_tables(text, catalogue, design.draws[0]))
     folder.publish("profile", _profile_tables(datasets))
     return label_subsets(dev=datasets["dev"], validation=datasets["validation"])
 
 
-def analyse_archives(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
+def analyse_archives(
+    spark: SparkSession, path: str, output: str | None = None, *, design: Design = Design()
+) -> DataFrame:
     """Run the whole analysis on the zip archives under ``path`` and return the leaderboard.
 
-    Publishes ``datasets``, ``profile``, ``exploration``, ``tuning``, ``model`` and ``leaderboard``.
-    Each is tagged with a fingerprint of the input files. A restart skips the stages that are
-    finished for that input, and changed input starts the analysis afresh.
+    Publishes ``datasets``, ``profile``, ``exploration``, ``effects``, ``tuning``, ``model`` and
+    ``leaderboard``. Each is tagged with a fingerprint of the input files and the design. A restart
+    skips the stages that are finished for those, and a change starts the analysis afresh.
     """
-    folder, tag = Output(spark, output), files.fingerprint(spark, path)
+    folder = Output(spark, output)
+    tag = f"{archives.fingerprint(spark, path)}-{zlib.crc32(repr(design).encode()):x}"
 
     def load() -> Tables:
         unpacked = archives.unpack(archives.read_archives(spark, path))
-        stored_order = ("archive_id", "block_no", "line_no")
-        catalogue = lines.catalogue_from_lines(unpacked.movie_lines, *stored_order)
-        tables = _dataset_tables(unpacked.rating_lines, catalogue)
+        catalogue = lines.catalogue_from_lines(unpacked.movie_lines.drop("file_name"))
+        tables = _dataset_tables(unpacked.rating_lines, catalogue, design.draws[0])
         return {**tables, "quarantined_archives": unpacked.unreadable}
 
-    datasets = folder.publish_once("datasets", tag, load)
-    dev, validation = (datasets[name].select(*RATING_COLUMNS) for name in ("dev", "validation"))
-    catalogue = datasets["catalogue"]
-
     def describe() -> None:
+        dev, catalogue = datasets["dev"].select(*RATING_COLUMNS), datasets["catalogue"]
         folder.publish_once("profile", tag, lambda: _profile_tables(datasets))
         folder.publish_once("exploration", tag, lambda: exploration_tables(dev, catalogue))
 
-    def tune() -> Tables:
-        inner = train_test(dev)
-        return {"curves": selection.tuning_curves(inner.train, inner.drawn, catalogue)}
-
-    def model() -> Snapshot:
-        curves = folder.publish_once("tuning", tag, tune)["curves"]
-        final = folder.publish_once(
-            "model", tag, lambda: selection.fit_final_model(dev, catalogue, curves).tables()
-        )
-        return folder.publish_once(
-            "leaderboard",
-            tag,
-            lambda: {"scores": selection.leaderboard(curves, EffectModel.load(final), validation)},
-        )
+    with temporary_tables():
+        datasets = folder.publish_once("datasets", tag, load)
+    with temporary_tables():
+        concurrently(spark, describe, lambda: _model_stages(folder, datasets, design))
+    return folder["leaderboard"]["scores"].orderBy("step")
 
-    _, leaderboard = concurrently(spark, describe, model)
-    return leaderboard["scores"].orderBy("step")
 
-
-def prepare_datasets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def prepare_datasets(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, design: Design = Design()
+) -> DataFrame:
     """Turn the delivered lines into stored, checked development and validation sets."""
     paths = table_path(data_dir, "rating_lines"), table_path(data_dir, "movie_lines")
-    return prepare_from_files(spark, *paths, output)
+    return prepare_from_files(spark, *paths, output, design=design)
 
 
 def archive_to_leaderboard(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, *, design: Design = Design()
 ) -> DataFrame:
     """Run the whole analysis as one restartable job, from zipped exports to the score table."""
-    return analyse_archives(spark, table_path(data_dir, "rating_archives"), output)
+    return analyse_archives(spark, table_path(data_dir, "rating_archives"), output, design=design)
+
+
+def archive_report_figures(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, design: Design = Design()
+) -> DataFrame:
+    """Store the numbers behind every figure of the analysis, and return its eight histograms."""
+    folder = Output(spark, output)
+    archive_to_leaderboard(spark, data_dir, folder.path, design=design)
+    figures = (
+        folder[name][table].selectExpr(figure, "bin_no", "DOUBLE(lo)", "DOUBLE(hi)", height)
+        for name, table, figure, height in _HISTOGRAMS
+    )
+    return reduce(DataFrame.union, figures).toDF("figure", "bin_no", "lo", "hi", "n_groups")
+
+
+def _model_stages(folder: Output, datasets: Snapshot, design: Design) -> None:
+    dev, validation = (datasets[name].select(*RATING_COLUMNS) for name in ("dev", "validation"))
+    catalogue, tag = datasets["catalogue"], datasets.tag
+    inner = cache(lambda: train_test(dev, design.draws[1]))
+
+    def tune() -> Tables:
+        curves = selection.tuning_curves(inner().train, inner().drawn, catalogue, design.penalties)
+        return {"curves": curves, "settings": design.table(folder.spark)}
+
+    def refit() -> Tables:
+        return selection.fit_final_model(dev, catalogue, curves).tables()
+
+    curves = folder.publish_once("tuning", tag, tune)["curves"]
+    folder.publish_once("effects", tag, lambda: effect_tables(inner().train, catalogue))
+    final = EffectModel.load(folder.publish_once("model", tag, refit))
+    folder.publish_once(
+        "leaderboard", tag, lambda: {"scores": selection.leaderboard(curves, final, validation)}
+    )
 
 
-def _dataset_tables(rating_lines: DataFrame, catalogue: DataFrame) -> Tables:
+def _dataset_tables(rating_lines: DataFrame, catalogue: DataFrame, draw: Draw) -> Tables:
     sets, stored_catalogue = concurrently(
         catalogue.sparkSession,
-        lambda: holdout(lines.parse_ratings(rating_lines)),
+        lambda: holdout(lines.parse_ratings(rating_lines), draw),
         lambda: stage(catalogue),
     )
     return {

@@ -1,7 +1,12 @@
+from datetime import date
+
 import pytest
 
 from halfstar import cli
+from halfstar.models.selection import Design
+from halfstar.plans import training_sql
 from halfstar.sources.outputs import Output
+from tests.support import assert_matches_sql
 
 
 @pytest.fixture(autouse=True)
@@ -26,3 +31,22 @@ def test_a_job_that_stores_tables_needs_an_output_folder(spark, awkward_dir, tmp
         cli.main(["read_rating_lines", awkward_dir])
     cli.main(["read_rating_lines", awkward_dir, "--output", str(tmp_path)])
     assert Output(spark, str(tmp_path)).latest("loaded_lines") is not None
+
+
+def test_seed_fractions_and_grid_can_be_set(spark, awkward_dir, tmp_path):
+    design = "--seed 4 --validation-fraction 0.25 --test-fraction 1/3 --penalties 0:6:1.5".split()
+    cli.main(["model_leaderboard", awkward_dir, "--output", str(tmp_path), *design])
+    expected = training_sql.leaderboard(4, 4, 3, "SELECT range * 1.5 FROM range(5)")
+    assert_matches_sql(Output(spark, str(tmp_path))["leaderboard"]["scores"], expected, awkward_dir)
+
+
+def test_runs_and_dates_are_parsed():
+    def parse(job, options):
+        return cli.build_parser().parse_args([job, "in", "--output", "out", *options.split()])
+
+    runs = parse("run_experiments", "--runs seed=2 test-fraction=1/4,penalties=1:2:1").runs
+    assert runs == [Design(seed=2), Design(test_fraction=0.25, penalties=(1, 2))]
+    assert parse("retrain_and_promote", "--judge-from 2025-03-01").judge_from == date(2025, 3, 1)
+    for mistake in ("--runs sead=2", "--runs penalties=1:2"):
+        with pytest.raises(SystemExit):
+            parse("run_experiments", mistake)

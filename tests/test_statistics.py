@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import activity_band
 from halfstar.operators import histograms
-from halfstar.operators.boxes import box_statistics
+from halfstar.operators.boxes import box_plots
 from halfstar.operators.explore import extreme_groups
 from halfstar.operators.quantiles import quantiles
 from halfstar.operators.ranking import with_place
@@ -102,7 +102,7 @@ def test_bars_that_cross_an_axis_limit_are_out_of_view(spark):
 def test_whiskers_end_at_the_last_ordinary_rating_but_never_inside_the_box(spark):
     samples = [[0.5, 3.0, 3.5, 4.0, 4.0, 5.0], [0.5, 4.0, 4.0, 4.0], [2.5]]
     rows = [(group, rating) for group, sample in enumerate(samples) for rating in sample]
-    assert tuples(box_statistics(literal_frame(spark, rows, "group INT, rating DOUBLE"))) == [
+    assert tuples(box_plots(literal_frame(spark, rows, "group INT, rating DOUBLE")).boxes) == [
         (0, 3.0, 3.125, 3.75, 4.0, 5.0, 1),
         (1, 3.125, 3.125, 4.0, 4.0, 4.0, 1),
         (2, 2.5, 2.5, 2.5, 2.5, 2.5, 0),

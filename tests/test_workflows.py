@@ -1,17 +1,50 @@
+from collections import Counter
+
 import pytest
 
 from halfstar.models import selection
-from halfstar.plans import ingest_sql, sql_parts, training_sql, workflows
+from halfstar.plans import (
+    exploration,
+    exploration_sql,
+    fitting_sql,
+    ingest_sql,
+    splitting_sql,
+    sql_parts,
+    training_sql,
+    workflows,
+)
 from halfstar.sources.outputs import Output
 from tests.support import assert_same_table, run_sql, tuples
 from tests.unzipped import lines_table
 
-STAGES = ("datasets", "profile", "exploration", "tuning", "model", "leaderboard")
+STAGES = ("datasets", "profile", "exploration", "effects", "tuning", "model", "leaderboard")
 RATING_TEXT = "\n".join(f"{n % 11}::{n % 7}::{1 + n % 5}::{n}" for n in range(100)) + "\nbad line"
 MOVIE_TEXT = "1::Ox (1990)::Spy\n2::Ox (1991)::Spy\n1::Ox (1992)::Fable"
+EXPLORATION_TABLES = {
+    "mean_curves": exploration_sql.MEAN_CURVES_SQL,
+    "activity_histograms": exploration_sql.ACTIVITY_HISTOGRAMS_SQL,
+    "movie_activity_zoom": exploration_sql.MOVIE_ACTIVITY_ZOOM_SQL,
+    "year_activity_histogram": exploration_sql.YEAR_ACTIVITY_HISTOGRAM_SQL,
+    "cohort_boxes": exploration_sql.COHORT_BOXES_SQL,
+    "cohort_outliers": exploration_sql.COHORT_OUTLIERS_SQL,
+}
+EFFECT_TABLES = {
+    "effect_histograms": fitting_sql.EFFECT_HISTOGRAMS_SQL,
+    "shrunk_effect_histogram": fitting_sql.SHRUNK_EFFECT_HISTOGRAM_SQL,
+}
+SUBSET = "SELECT * EXCLUDE subset FROM ({}) WHERE subset = '{}'"
+DEV = SUBSET.format(splitting_sql.HOLDOUT_SPLIT_SQL, "dev")
+TRAIN = SUBSET.format(splitting_sql.TRAIN_TEST_SPLIT_SQL, "train")
+
 
+def assert_stored(snapshot, statements, subset, data_dir, **tables):
+    """Each stored table equals its SQL over a subset of the ratings."""
+    tables["ratings"] = run_sql(subset, data_dir, **tables)
+    for name, sql in statements.items():
+        assert_same_table(snapshot[name].toArrow(), run_sql(sql, data_dir, **tables))
 
-def expected_leaderboard(data_dir):
+
+def archived_tables(data_dir):
     rating_lines = lines_table(data_dir, "ratings.dat")
     movie_lines = lines_table(data_dir, "movies.dat")
     latest_entries = sql_parts.query(
@@ -19,15 +52,18 @@ def expected_leaderboard(data_dir):
         """SELECT movie_id, title, genres FROM movie_entries
            QUALIFY line_id = max(line_id) OVER (PARTITION BY movie_id)""",
     )
-    return run_sql(
-        training_sql.MODEL_LEADERBOARD_SQL,
-        data_dir,
-        ratings=run_sql(ingest_sql.READ_RATING_LINES_SQL, data_dir, rating_lines=rating_lines),
-        movies=run_sql(latest_entries, data_dir, movie_lines=movie_lines),
-    )
+    return {
+        "ratings": run_sql(ingest_sql.READ_RATING_LINES_SQL, data_dir, rating_lines=rating_lines),
+        "movies": run_sql(latest_entries, data_dir, movie_lines=movie_lines),
+    }
 
 
-def test_a_stopped_analysis_resumes_and_gives_the_right_leaderboard(
+def test_the_exploration_report_stores_every_table(spark, data_dir, tmp_path):
+    exploration.exploration_report(spark, data_dir, str(tmp_path))
+    assert_stored(Output(spark, str(tmp_path))["exploration"], EXPLORATION_TABLES, DEV, data_dir)
+
+
+def test_a_stopped_analysis_resumes_and_stores_the_right_tables(
     spark, data_dir, tmp_path, monkeypatch
 ):
     def stop(*_):
@@ -40,11 +76,20 @@ def test_a_stopped_analysis_resumes_and_gives_the_right_leaderboard(
     assert [name for name in STAGES if output.latest(name) is None] == ["model", "leaderboard"]
 
     scores = workflows.archive_to_leaderboard(spark, data_dir, output.path)
+    figures = workflows.archive_report_figures(spark, data_dir, output.path)
 
-    assert_same_table(scores.toArrow(), expected_leaderboard(data_dir))
+    tables = archived_tables(data_dir)
+    expected = run_sql(training_sql.MODEL_LEADERBOARD_SQL, data_dir, **tables)
+    assert_same_table(scores.toArrow(), expected)
     assert [len(list(output.snapshots(name))) for name in STAGES] == [1] * len(STAGES)
-    explored = output["exploration"]["mean_curves"].where("dimension = 'year'").collect()
-    assert sum(row.n for row in explored) == output["datasets"]["dev"].count()
+    assert_stored(output["exploration"], EXPLORATION_TABLES, DEV, data_dir, **tables)
+    assert_stored(output["effects"], EFFECT_TABLES, TRAIN, data_dir, **tables)
+
+    n_groups = Counter(dict(figures.groupBy("figure").sum("n_groups").collect()))
+    dev, train = (run_sql(subset, data_dir, **tables) for subset in (DEV, TRAIN))
+    assert len(n_groups) == (8 if dev.num_rows else 0)
+    assert n_groups["user_count"] == len(dev["user_id"].unique())
+    assert n_groups["shrunk_movie_effect"] == len(train["movie_id"].unique())
 
 
 def test_preparing_twice_from_text_files_replaces_the_sets(spark, tmp_path):
