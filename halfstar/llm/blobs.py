@@ -1,4 +1,4 @@
-"""Binary files that tasks write and read in shared storage: file, hdfs, s3 or gs URIs.
+"""Binary files that tasks write and read in shared storage.
 
 Every attempt of a task writes files of its own, and reports them in its result. Spark keeps the
 result of one attempt only, so a table of those reports lists exactly the files that count. What a
@@ -7,29 +7,28 @@ lost executor left half-written is never listed, and so never read.
 
 from __future__ import annotations
 
-import re
 import uuid
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
+from halfstar.sources.storage import file_system
+
 _MANIFEST = "manifest"
 
 
 def new_file(folder: str, suffix: str) -> tuple[str, pa.NativeFile]:
     """Create a file for the running task, and return its name and a stream into it."""
     name = f"part-{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}{suffix}"
-    system, path = _locate(folder)
+    system, path = file_system(folder)
     system.create_dir(path)
     return name, system.open_output_stream(f"{path}/{name}", compression=None, buffer_size=1 << 20)
 
 
 def open_file(folder: str, name: str) -> pa.NativeFile:
     """Open a file for reading at any position."""
-    system, path = _locate(folder)
+    system, path = file_system(folder)
     return system.open_input_file(f"{path}/{name}")
 
 
@@ -40,10 +39,3 @@ def write_manifest(reports: DataFrame, folder: str) -> None:
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{_MANIFEST}")
-
-
-def _locate(folder: str) -> tuple[fs.FileSystem, str]:
-    """Spark's paths are not percent-encoded, and have a scheme of their own for S3."""
-    if not re.match(r"\w+:", folder):
-        return fs.LocalFileSystem(), folder
-    return fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", folder), safe=":/@"))

@@ -239,7 +239,7 @@ class _Comparer:
             below = self._symbols[a + n] < self._symbols[b + n]
             low[open_[below]], high[open_[~below]] = middle[below] + 1, middle[~below]
         before, after = suffixes[np.maximum(low - 1, first)], suffixes[np.minimum(low, end - 1)]
-        n_before, n_after = self._common_lengths(before, wanted), self._common_lengths(after, wanted)
+        n_before, n_after = (self._common_lengths(side, wanted) for side in (before, after))
         return np.where(n_before >= n_after, before, after), np.maximum(n_before, n_after)
 
     def _common_lengths(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:

@@ -20,7 +20,7 @@ from halfstar.llm import warc
 from halfstar.llm.payloads import Page, read_page
 from halfstar.llm.texts import text_slices
 from halfstar.llm.warc import Message
-from halfstar.workers import map_batches
+from halfstar.workers import as_batch, map_batches
 
 _METADATA, _TEXT = "wat", "wet"
 _UNKNOWN_DATE = "1970-01-01T00:00:00Z"
@@ -71,8 +71,8 @@ def describe(derived: DataFrame) -> DataFrame:
 def _derive_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text_slices(batch["record"], _SLICE_BYTES):
-            rows = [row for data in batch["record"][part].to_pylist() for row in _derive(data or b"")]
-            yield pa.record_batch([[row[i] for row in rows] for i in range(2)], _DERIVED)
+            records = batch["record"][part].to_pylist()
+            yield as_batch([row for data in records for row in _derive(data or b"")], _DERIVED)
 
 
 def _derive(data: bytes) -> Iterator[tuple[str, bytes]]:
@@ -99,7 +99,8 @@ def _derive(data: bytes) -> Iterator[tuple[str, bytes]]:
 
 def _inspect(source: Message) -> tuple[dict, Page | None]:
     """What the metadata record says about a response, and the response's page if it has one."""
-    found = {"Block-Digest-Valid": warc.digest_matches(source.get("WARC-Block-Digest"), source.body)}
+    is_intact = warc.digest_matches(source.get("WARC-Block-Digest"), source.body)
+    found = {"Block-Digest-Valid": is_intact}
     if not source.body.startswith(b"HTTP/"):
         return found, None
     response = Message.parse(source.body)

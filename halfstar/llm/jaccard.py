@@ -189,10 +189,11 @@ class _PrefixJoin:
         p, q = self._threshold.as_integer_ratio()
         sets = self._sets.withColumn("n_shared", F.size("tokens"))
         n_probing = F.expr(f"CAST(n_shared + 1 - ({p} * size + {q - 1}) DIV {q} AS INT)")
-        sets = sets.select("doc_id", "size", "n_shared", F.slice("tokens", 1, n_probing).alias("at"))
+        prefix = F.slice("tokens", 1, n_probing).alias("prefix")
+        sets = sets.select("doc_id", "size", "n_shared", prefix)
         sets = sets.join(self.labels, F.col("doc_id") == F.col("node"), "left")
         place = F.col("size") - F.col("n_shared") + F.col("pos")
-        return sets.select("*", F.posexplode("at").alias("pos", "token")).select(
+        return sets.select("*", F.posexplode("prefix").alias("pos", "token")).select(
             "token",
             "doc_id",
             "size",
@@ -212,11 +213,9 @@ def _verify_pairs(
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         totals = batch["a_size"].to_numpy() + batch["b_size"].to_numpy()
-        pairs = zip(batch["a_tokens"], batch["b_tokens"], batch["token"].to_numpy(), totals.tolist())
-        found = [
-            _similarity(x.values.to_numpy(), y.values.to_numpy(), token, total, threshold)
-            for x, y, token, total in pairs
-        ]
+        x, y = ((cell.values.to_numpy() for cell in batch[f"{end}_tokens"]) for end in "ab")
+        pairs = zip(x, y, batch["token"].to_numpy(), totals.tolist())
+        found = [_similarity(*pair, threshold) for pair in pairs]
         yield pa.record_batch([batch["a"], batch["b"], found], schema=_VERDICTS)
 
 

@@ -110,7 +110,8 @@ def fit_quality_model(
     for own, (mean, covariance) in zip(moments, shapes):
         blend = (1 - pooling) * covariance + pooling * pooled
         factor = np.linalg.cholesky((1 - shrinkage) * blend + shrinkage * variances)
-        classes.append(Gaussian(mean, np.linalg.inv(factor), np.log((own[0, 0] + 1) / (n_total + 2))))
+        prior = (own[0, 0] + 1) / (n_total + 2)
+        classes.append(Gaussian(mean, np.linalg.inv(factor), np.log(prior)))
     return QualityModel(*classes)
 
 
@@ -133,7 +134,8 @@ def _feature_lists(texts: pa.Array) -> pa.Array:
 def _sum_products(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals = np.zeros((2, N_FEATURES + 1, N_FEATURES + 1))
     for batch in batches:
-        rows = np.insert(batch["features"].flatten().to_numpy().reshape(-1, N_FEATURES), 0, 1, axis=1)
+        rows = batch["features"].flatten().to_numpy().reshape(-1, N_FEATURES)
+        rows = np.insert(rows, 0, 1, axis=1)
         for label, total in enumerate(totals):
             own = rows[batch["quality"].to_numpy() == label]
             total += own.T @ own

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.measures import Measures
 from halfstar.llm.texts import map_texts, text_slices
-from halfstar.workers import map_batches
+from halfstar.workers import as_batch, map_batches
 
 SAMPLE_ROWS = 2_000
 
@@ -66,7 +66,7 @@ class Estimate(NamedTuple):
 class Cascade(NamedTuple):
     """Rules in the order in which they are tried.
 
-    Each row is judged on its own. A null text has no words, so the standard rules find it too short.
+    Each row is judged on its own. A null text has no words, and so is too short.
     """
 
     steps: tuple[Estimate, ...]
@@ -129,4 +129,4 @@ def _try_rules(
                 started = time.thread_time()
                 rejected = rule.rejects(Measures(batch["text"][part]))
                 trials.append((number, len(rejected), rejected.sum(), time.thread_time() - started))
-            yield pa.record_batch([[trial[i] for trial in trials] for i in range(4)], _TRIALS)
+            yield as_batch(trials, _TRIALS)

@@ -91,7 +91,8 @@ def _seek_table(file: pa.NativeFile) -> np.ndarray:
         n_frames, descriptor, magic = struct.unpack(_FOOTER, footer)
         table_at = footer_at - n_frames * struct.calcsize(_ENTRY)
         if (magic, descriptor) == (_FOOTER_MAGIC, _HAS_CHECKSUMS) and table_at >= 0:
-            table = np.frombuffer(file.read_at(footer_at - table_at, table_at), "<u4").reshape(-1, 3)
+            entries = file.read_at(footer_at - table_at, table_at)
+            table = np.frombuffer(entries, "<u4").reshape(-1, 3)
             if table[:, 0].sum() + struct.calcsize(_HEADER) == table_at:
                 return table
     raise DamagedFile("The file does not end in a seek table that describes it.")

@@ -25,7 +25,7 @@ from halfstar.llm.seekable import SeekableReader, SeekableWriter
 from halfstar.llm.texts import text_slices
 from halfstar.llm.tokens import ENCODE_BYTES, END_ID, ID_TYPE, SharedEncoder
 from halfstar.session import shuffle_partitions
-from halfstar.workers import map_batches
+from halfstar.workers import as_batch, map_batches
 
 FRAME_BYTES = 1 << 18
 FILE_BYTES = 1 << 30
@@ -123,7 +123,7 @@ def _write_file(
         writer.add_note(index.tobytes())
         writer.finish()
     row = (name, index["doc_id"][0], index["doc_id"][-1], len(index), n_tokens)
-    return pa.record_batch([[value] for value in row], _FILES)
+    return as_batch([row], _FILES)
 
 
 def _read_files(

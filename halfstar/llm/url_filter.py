@@ -30,11 +30,13 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     """For each row: ``page_id``, ``host``, ``path``, the deciding ``rule`` and the ``verdict``.
 
     The host follows the first '://' up to '/', '?' or '#', with A-Z lower-cased, and the path goes
-    on up to '?' or '#'. Both are empty for a null URL or one without '://'. If no rule fits, ``rule``
-    is null and the verdict is ``default``. Of equally long rules the one with the longer host wins,
-    and a rule that is listed with both actions blocks. A null path in a rule is an empty one; rules
-    without a host, with another action, or with a path that lacks its leading '/' fit nothing.
-    Each row is judged on its own, and further columns are ignored.
+    on up to '?' or '#'. Both are empty for a null URL or one without '://'. If no rule fits,
+    ``rule`` is null and the verdict is ``default``. Each row is judged on its own, and further
+    columns are ignored.
+
+    Of equally long rules the one with the longer host wins, and a rule that is listed with both
+    actions blocks. A null path in a rule is an empty one. Rules without a host, with another
+    action, or with a path that lacks its leading '/' fit nothing.
     """
     judged = _with_verdicts(pages.select("page_id", "url"), rules, default)
     return judged.select("page_id", "host", "path", "match.rule", "verdict")
@@ -65,7 +67,7 @@ def _with_verdicts(pages: DataFrame, rules: DataFrame, default: str) -> DataFram
 
 
 def _listed_keys(rules: DataFrame) -> DataFrame:
-    """Each rule's ``key``, whether it ``blocks``, and its shape: ``n_labels`` and ``path_length``."""
+    """Each rule's ``key``, whether it ``blocks``, its ``n_labels`` and ``path_length``."""
     host, path = _lower(F.col("host")), F.coalesce("path", F.lit(""))
     usable = (host != "") & path.rlike("^(/|\\z)") & F.col("action").isin(ALLOW, BLOCK)
     keys = rules.where(usable).groupBy(

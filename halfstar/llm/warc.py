@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from halfstar.llm import blobs
 from halfstar.session import shuffle_partitions
+from halfstar.sources.storage import list_files
 from halfstar.workers import map_batches
 
 _BATCH_BYTES = 8 << 20
@@ -66,7 +67,7 @@ def digest(content: bytes) -> str:
 
 
 def digest_matches(labelled: str | None, content: bytes) -> bool | None:
-    """Whether a labelled digest, in base 32 or 16, fits; None if it is absent or of unknown kind."""
+    """Whether a labelled digest, in base 32 or 16, fits; None if absent or of unknown kind."""
     algorithm, _, value = (labelled or "").partition(":")
     algorithm = algorithm.lower().replace("-", "")
     if algorithm not in ("md5", "sha1", "sha256", "sha512"):
@@ -76,7 +77,7 @@ def digest_matches(labelled: str | None, content: bytes) -> bool | None:
 
 
 def write_warc(records: DataFrame, folder: str) -> None:
-    """Store each ``record`` as a gzip member, in files named ``*.warc.<kind>.gz`` after its ``kind``.
+    """Store each ``record`` as a gzip member, in a ``*.warc.<kind>.gz`` file for its ``kind``.
 
     Rows in which either is null are skipped. The files are listed in a manifest, and a folder that
     already has one is refused.
@@ -92,12 +93,12 @@ def read_written_warc(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """The ``file`` name and the ``record`` for each record of the files that ``path`` matches.
+    """The ``file`` name and the ``record`` for each record of the file or the files under ``path``.
 
     Files may be plain or gzipped and of any size; each is streamed by one task. Where a file is
     damaged, its records so far are followed by one row with a null record.
     """
-    listing = spark.read.format("binaryFile").load(path)
+    listing = list_files(spark, path)
     folder, name = (F.regexp_extract("path", "(?s)(.*)/(.*)", group) for group in (1, 2))
     return _read(listing.select(folder.alias("folder"), name.alias("file")))
 

@@ -42,7 +42,8 @@ _CLASHING = (
 def prose(seed: object, n_words: int, letters: str = "abcdefghijklmnop") -> str:
     """Random words that no other seed repeats at any length."""
     chance = random.Random(str(seed))
-    return " ".join("".join(chance.choices(letters, k=chance.randint(2, 8))) for _ in range(n_words))
+    words = (chance.choices(letters, k=chance.randint(2, 8)) for _ in range(n_words))
+    return " ".join(map("".join, words))
 
 
 def documents(spark: SparkSession, rows: Iterable[Sequence], schema: str = DOCS) -> DataFrame:

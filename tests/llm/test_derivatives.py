@@ -72,8 +72,8 @@ def test_bodies_are_decoded(body, headers):
 def test_derivatives_are_linked_and_keep_the_source_headers_and_digests(spark):
     headers = ["Content-Type: text/html", "Set-Cookie: a", "Set-Cookie: b"]
     data = response(1, http(PAGE.encode(), *headers))
-    derived = {kind: warc.parse_record(r) for kind, r in derive_records(frame(spark, [data])).collect()}
-    source, metadata, text = warc.parse_record(data), derived["wat"], derived["wet"]
+    derived = dict(derive_records(frame(spark, [data])).collect())
+    source, metadata, text = map(warc.parse_record, (data, derived["wat"], derived["wet"]))
 
     assert (metadata.get("WARC-Type"), text.get("WARC-Type")) == ("metadata", "conversion")
     assert metadata.get("WARC-Concurrent-To") == text.get("WARC-Record-ID")
@@ -82,7 +82,8 @@ def test_derivatives_are_linked_and_keep_the_source_headers_and_digests(spark):
         assert record.get("WARC-Refers-To") == "<urn:test:1>" != record.get("WARC-Record-ID")
         assert record.get("WARC-Refers-To-Payload-Digest") == warc.digest(PAGE.encode())
         assert warc.digest_matches(record.get("WARC-Block-Digest"), record.body)
-        assert all(record.get(name) == source.get(name) for name in ("WARC-Date", "WARC-Target-URI"))
+        assert record.get("WARC-Date") == source.get("WARC-Date")
+        assert record.get("WARC-Target-URI") == source.get("WARC-Target-URI")
     envelope = json.loads(metadata.body)
     assert envelope["WARC-Headers"] == [*map(list, source.headers)]
     assert envelope["HTTP-Headers"] == [header.split(": ") for header in headers]
@@ -117,7 +118,8 @@ def test_odd_records_are_reported_and_never_lost(spark):
 
 def test_from_crawl_files_to_derivative_files(spark, tmp_path):
     texts = [prose(0, 400_000), "a\r\n\r\nWARC/1.1\r\n", "é", "last"]
-    records = [response(i, http(t.encode(), "Content-Type: text/plain")) for i, t in enumerate(texts)]
+    blocks = (http(text.encode(), "Content-Type: text/plain") for text in texts)
+    records = [response(*numbered) for numbered in enumerate(blocks)]
     (crawl := tmp_path / "the crawl").mkdir()
     (crawl / "plain one.warc").write_bytes(records[0] + records[1])
     (crawl / "cut.warc.gz").write_bytes(gzip.compress(records[2]) + gzip.compress(records[3])[:40])

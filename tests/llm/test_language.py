@@ -20,7 +20,9 @@ from tests.support import sample_dir, tuples
 LABELLED = "doc_id BIGINT, text STRING, lang STRING"
 # Two made-up languages that share some of their letters.
 ALPHABETS = {"xx": "abcdé", "yy": "cdéfg"}
-TRAINING = [(i, prose(i, 30, ALPHABETS[lang]), lang) for i, lang in enumerate(["xx", "yy", "yy"] * 5)]
+TRAINING = [
+    (i, prose(i, 30, ALPHABETS[lang]), lang) for i, lang in enumerate(["xx", "yy", "yy"] * 5)
+]
 
 
 def ngrams(text, max_n):
@@ -38,7 +40,7 @@ def test_posteriors_equal_naive_bayes_without_hashing(spark):
         for lang in ALPHABETS:
             own = [row[1] for row in TRAINING if row[2] == lang]
             counts = Counter(gram for example in own for gram in ngrams(example, 2))
-            chances = ((counts[gram] + 1) / (counts.total() + n_buckets) for gram in ngrams(text, 2))
+            chances = ((counts[g] + 1) / (counts.total() + n_buckets) for g in ngrams(text, 2))
             joint[lang] = len(own) * math.prod(chances)
         best = max(joint, key=joint.get)
         assert found[doc_id] == (best, pytest.approx(joint[best] / sum(joint.values()), 1e-4))

@@ -52,7 +52,8 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, folder):
         survivors.append([doc_id for (doc_id,) in tuples(docs.select("doc_id"))])
         assert_keeps_clashing_columns(docs, given)
 
-    assert survivors == [[1, 1, 2, 3, 4, 5, 9, None], [1, 3, 4, 5, 9], [1, 3, 4, 5, 9], [1, 3, 4, 9]]
+    assert survivors[0] == [1, 1, 2, 3, 4, 5, 9, None]
+    assert survivors[1:] == [[1, 3, 4, 5, 9], [1, 3, 4, 5, 9], [1, 3, 4, 9]]
     expected = [(doc_id, text, len(text)) for doc_id, text in CLEANED.items()]
     assert tuples(docs.select("doc_id", "text", "n_chars")) == expected
 

@@ -96,7 +96,8 @@ def test_later_rules_see_only_what_passed_the_earlier_ones(spark):
 
 
 def test_the_cascade_judges_odd_rows_one_by_one(spark):
-    docs = with_clashing_columns(documents(spark, [(None, CLEAN), (1, CLEAN), (1, CLEAN), (2, None)]))
+    rows = [(None, CLEAN), (1, CLEAN), (1, CLEAN), (2, None)]
+    docs = with_clashing_columns(documents(spark, rows))
     cascade = plan_cascade(docs.limit(0))
     assert tuples(cascade.keep(docs).select("doc_id")) == [(1,), (1,), (None,)]
     assert (2, 0, "too_short", False) in tuples(cascade.judge(docs, ["n_words"]))
@@ -142,7 +143,7 @@ def test_the_classifier_takes_odd_labels_and_rows(spark):
     rows = overlapping_classes()
     docs = documents(spark, [(None, "no id"), *(row[:2] for row in rows)])
     labels = [(i, label) for i, _, label in rows]
-    odd_labels = documents(spark, [*labels, *labels, (None, 1), (1, None), (2, 7), (999, 0)], LABELS)
+    odd_labels = documents(spark, [*labels * 2, (None, 1), (1, None), (2, 7), (999, 0)], LABELS)
     model = fit_quality_model(with_clashing_columns(docs), odd_labels)
     plain = fit_quality_model(docs, documents(spark, labels, LABELS))
     np.testing.assert_allclose(model.good.mean, plain.good.mean)
