@@ -42,7 +42,8 @@ REPEATED_PHRASES = Rule("repeated_phrases", lambda m: 100 * m["n_repeat_words"]
 RULES = (
     TOO_SHORT,
     REPEATED_PHRASES,
-    Rule("repeated_lines", lambda m: 100 * m["n_dup_lines"] > 30 * m["n_lines"]),
+    # One or two repeats, such as a header that is also the footer, do not spoil even a short text.
+    Rule("repeated_lines", lambda m: m["n_dup_lines"] > np.maximum(30 * m["n_lines"] // 100, 2)),
     Rule("symbols", lambda m: 100 * m["n_symbols"] > 10 * m["n_words"]),
     Rule("capitals", lambda m: 100 * m["n_capitals"] > 50 * m["word_chars"]),
     Rule("few_letters", lambda m: 100 * m["n_letter_words"] < 80 * m["n_words"]),

@@ -49,7 +49,7 @@ WITH cut AS (
 SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
        n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed,
        NOT base_failed
-           AND 100 * n_dup_lines <= 30 * n_lines
+           AND (100 * n_dup_lines <= 30 * n_lines OR n_dup_lines <= 2)
            AND 100 * n_symbols <= 10 * n_words
            AND 100 * n_capitals <= 50 * word_chars
            AND 100 * n_letter_words >= 80 * n_words
