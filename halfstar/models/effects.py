@@ -61,9 +61,9 @@ def check_penalty(penalty: float) -> None:
         raise ValueError(f"A penalty must be finite and not negative: {penalty}")
 
 
-def movie_totals(ratings: DataFrame) -> DataFrame:
+def movie_totals(ratings: DataFrame, *also_by: str) -> DataFrame:
     """Each movie's ``n``, ``total``, ``lowest`` and ``highest`` rating. A null makes it NaN."""
-    return ratings.groupBy("movie_id").agg(
+    return ratings.groupBy("movie_id", *also_by).agg(
         F.count("*").alias("n"),
         F.sum(F.coalesce("rating", F.lit(float("nan")))).alias("total"),
         F.min("rating").alias("lowest"),

@@ -24,6 +24,7 @@ from halfstar.models.effects import (
     movie_totals,
 )
 from halfstar.operators.joins import hot_key_test, lookup, with_group_totals
+from halfstar.operators.splits import Split
 from halfstar.session import concurrently
 from halfstar.sources.scratch import stage
 
@@ -122,11 +123,31 @@ def sweep_effects(
     Test rows whose user or movie does not occur in ``train`` are left out unless ``keep_unseen``.
     An unseen movie then still takes the effect of its year.
     """
+    users = train.select("user_id").union(test.select("user_id"))
+    return _sweep(train, test, users, movie_totals(train), catalogue, penalties, keep_unseen)
+
+
+def sweep_split(
+    split: Split, train_totals: DataFrame, catalogue: DataFrame, penalties: Sequence[float]
+) -> Sweep:
+    """`sweep_effects` in fewer passes, for a split whose training `movie_totals` are known."""
+    return _sweep(split.train, split.drawn, split.marked, train_totals, catalogue, penalties)
+
+
+def _sweep(
+    train: DataFrame,
+    test: DataFrame,
+    both: DataFrame,
+    train_totals: DataFrame,
+    catalogue: DataFrame | None,
+    penalties: Sequence[float],
+    keep_unseen: bool = False,
+) -> Sweep:
     _check_grid(penalties)
     residuals, is_hot = concurrently(
         train.sparkSession,
-        lambda: centre_movies(movie_totals(train), catalogue),
-        lambda: hot_key_test(train.select("user_id").union(test.select("user_id")), ["user_id"]),
+        lambda: centre_movies(train_totals, catalogue),
+        lambda: hot_key_test(both, ["user_id"]),
     )
     how = "left" if keep_unseen else "inner"
     fitted = _with_movie_sums(train, residuals, "inner")

@@ -67,10 +67,17 @@ class Holdout(NamedTuple):
 
 @dataclass(frozen=True)
 class Split:
-    """The rows of a table, divided into ``train`` and ``drawn``."""
+    """The rows of a table, each ``marked`` as ``drawn`` or not."""
 
-    train: DataFrame
-    drawn: DataFrame
+    marked: DataFrame
+
+    @cached_property
+    def train(self) -> DataFrame:
+        return self.marked.where("NOT drawn").drop("drawn")
+
+    @cached_property
+    def drawn(self) -> DataFrame:
+        return self.marked.where("drawn").drop("drawn")
 
     @property
     def test(self) -> DataFrame:
@@ -112,8 +119,13 @@ def nested_split(
     """`holdout`, then `train_test` of its development set, staging the ratings only once."""
     if outer.name == inner.name:
         raise ValueError("The two draws need different names.")
-    sets = _split(_with_tickets(ratings, outer, inner), outer).returning_unseen()
-    return Holdout(*(rows.drop(inner.ticket_column) for rows in sets)), _split(sets.dev, inner)
+    ticketed = _with_tickets(ratings, outer, inner)
+    counts = stage(ticketed.groupBy("rating").count())
+    sets = _split(ticketed, outer, counts).returning_unseen()
+    counts = counts.union(sets.validation.select("rating", F.lit(-1))).groupBy("rating")
+    dev_counts = counts.agg(F.sum("count").alias("count")).where("count > 0")
+    inner_split = _split(sets.dev, inner, dev_counts)
+    return Holdout(*(rows.drop(inner.ticket_column) for rows in sets)), inner_split
 
 
 def flag_unseen(rows: DataFrame, train: DataFrame) -> DataFrame:
@@ -169,18 +181,17 @@ def _with_tickets(ratings: DataFrame, *draws: Draw) -> DataFrame:
     return stage(ratings.withColumns(tickets))
 
 
-def _split(ticketed: DataFrame, draw: Draw) -> Split:
-    marked = _mark_drawn(ticketed, draw).drop(draw.ticket_column, "stratum")
-    return Split(marked.where("NOT drawn").drop("drawn"), marked.where("drawn").drop("drawn"))
+def _split(ticketed: DataFrame, draw: Draw, counts: DataFrame | None = None) -> Split:
+    return Split(_mark_drawn(ticketed, draw, counts).drop(draw.ticket_column, "stratum"))
 
 
-def _mark_drawn(ticketed: DataFrame, draw: Draw) -> DataFrame:
-    """Add ``stratum`` and ``drawn``.
+def _mark_drawn(ticketed: DataFrame, draw: Draw, counts: DataFrame | None = None) -> DataFrame:
+    """Add ``stratum`` and ``drawn``. Knowing the ``count`` of each ``rating`` saves a pass.
 
     Sorting by stratum would leave all the work to four tasks. Instead the last ticket within each
     quota is looked up, and every row compares its own ticket with that one.
     """
-    n, edges = _stratum_edges(ticketed)
+    n, edges = _stratum_edges(counts or ticketed.selectExpr("rating", "1 AS count"))
     strata = range(1, len(edges) + 2)
     rows = ticketed.withColumn("stratum", _per_stratum(edges, dict(zip(strata, strata))))
     if n == 0:
@@ -212,9 +223,9 @@ def _mark_drawn(ticketed: DataFrame, draw: Draw) -> DataFrame:
     return marked.where(~is_tied).unionByName(stage(tied.drop("place")))
 
 
-def _stratum_edges(ratings: DataFrame) -> tuple[int, list[float]]:
+def _stratum_edges(counts: DataFrame) -> tuple[int, list[float]]:
     """The row count, and the rating at which each stratum but the last ends."""
-    values = ratings.selectExpr("0 AS group", "rating AS value", "1 AS weight")
+    values = counts.selectExpr("0 AS group", "rating AS value", "count AS weight")
     n, breaks = quantiles(values, STRATUM_BREAKS, (SCALE_LOW, SCALE_HIGH)).get(0, (0, []))
     return n, sorted(set(breaks))[1:-1]
 

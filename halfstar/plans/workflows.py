@@ -8,7 +8,7 @@ from functools import cache, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.models import selection
-from halfstar.models.effects import EffectModel
+from halfstar.models.effects import EffectModel, movie_totals
 from halfstar.models.selection import Design
 from halfstar.operators.profile import enrich, profile_columns
 from halfstar.operators.splits import Draw, holdout, label_subsets, train_test
@@ -114,11 +114,12 @@ def _model_stages(folder: Output, datasets: Snapshot, design: Design) -> None:
     inner = cache(lambda: train_test(dev, design.draws[1]))
 
     def tune() -> Tables:
-        curves = selection.tuning_curves(inner().train, inner().drawn, catalogue, design.penalties)
+        totals = movie_totals(inner().train)
+        curves = selection.tuning_curves(inner(), totals, catalogue, design.penalties)
         return {"curves": curves, "settings": design.table(folder.spark)}
 
     def refit() -> Tables:
-        return selection.fit_final_model(dev, catalogue, curves).tables()
+        return selection.fit_final_model(dev, movie_totals(dev), catalogue, curves).tables()
 
     curves = folder.publish_once("tuning", tag, tune)["curves"]
     folder.publish_once("effects", tag, lambda: effect_tables(inner().train, catalogue))
