@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
@@ -10,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from halfstar.llm.texts import Texts, text_slices
+from halfstar.llm.texts import Spans, Texts, text_slices
 
 END_ID = 1
 # Ids are stored and exchanged as little-endian unsigned 32-bit integers.
@@ -19,9 +20,10 @@ ID_TYPE = np.dtype("<u4")
 ENCODE_BYTES = 4 << 20
 
 _DEFAULT_FILE = "word_bpe_49k.json"
-_REMEMBERED_WORDS = 800_000
-_LIBRARY_CALL_BYTES = 1 << 16
-_PROBE = "  The cat's  42nd\tlife,\n\nà demain !\r\n"
+_REMEMBERED_WORDS = 600_000
+_LIBRARY_CALL_BYTES = 1 << 12
+_SEPARATOR = "~"
+_PROBE = "  The cat's  42nd\tlife,\n\nà demain !\r\nUnheardofwords, Mr. McX said (so).. It's up."
 
 
 def default_tokenizer() -> str:
@@ -48,30 +50,35 @@ class Encoder:
     """Encodes whole texts without special tokens, and closes each with ``end_id``.
 
     A tokenizer that drops white space gives a word the same ids wherever it stands. For such a one,
-    the library sees only new words, and the ids of a bounded number of words are remembered.
+    the library sees only new words, and the ids of a bounded number of words are remembered. A
+    probe text shows how finely texts may be cut; if not at all, the library gets them whole.
     """
 
     def __init__(self, definition: str, end_id: int = END_ID) -> None:
         self._tokenizer, self._end_id = Tokenizer.from_str(definition), end_id
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._separator = self._ids_of(_SEPARATOR.encode())
         self._words = pa.array([], pa.binary())
         self._ids = pa.array([], pa.list_(pa.uint32()))
-        whole, apart = (self._tokenize(pa.array(p, pa.binary())) for p in ([_PROBE], _PROBE.split()))
-        self._drops_white_space = whole.flatten() == apart.flatten()
+        self._cut = next(filter(self._is_harmless, (_bare_words, Texts.spans)), None)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and their offsets. A null text is an empty one."""
-        if self._drops_white_space:
-            words = Texts(texts).spans()
+        if self._cut is None:
+            pieces = self._one_by_one(texts.cast(pa.binary()).fill_null(b"").to_pylist())
+            offsets = pieces.offsets.to_numpy()
+        else:
+            words = self._cut(Texts(texts))
             pieces = self._recall(words.values())
             offsets = pieces.offsets.to_numpy()[words.offsets]
-        else:
-            pieces = self._tokenize(texts.cast(pa.binary()).fill_null(b""))
-            offsets = pieces.offsets.to_numpy()
         ids = np.insert(pieces.values.to_numpy(), offsets[1:], self._end_id)
         return ids.astype(ID_TYPE, copy=False), offsets + np.arange(len(offsets))
 
+    def _is_harmless(self, cut: Callable[[Texts], Spans]) -> bool:
+        words = cut(Texts(pa.array([_PROBE]))).values().to_pylist()
+        return self._one_by_one(words).values.to_pylist() == self._ids_of(_PROBE.encode())
+
     def _recall(self, words: pa.Array) -> pa.ListArray:
         if len(self._words) > _REMEMBERED_WORDS:
             # Frequent words were met first.
@@ -79,14 +86,37 @@ class Encoder:
             self._words, self._ids = self._words[:n_kept], self._ids[:n_kept]
         n_known = len(self._words)
         coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        ids = pa.concat_arrays([self._ids, self._tokenize(coded.dictionary[n_known:])])
+        new = coded.dictionary[n_known:]
+        calls = (new[part].to_pylist() for part in text_slices(new, _LIBRARY_CALL_BYTES))
+        ids = pa.concat_arrays([self._ids, *map(self._all_at_once, calls)])
         self._words, self._ids = coded.dictionary, ids
         return ids.take(coded.indices[n_known:])
 
-    def _tokenize(self, pieces: pa.Array) -> pa.ListArray:
-        found = []
-        for part in text_slices(pieces, _LIBRARY_CALL_BYTES):
-            strings = [piece.decode(errors="replace") for piece in pieces[part].to_pylist()]
-            encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            found.append(pa.array([encoding.ids for encoding in encodings], self._ids.type))
-        return pa.chunked_array(found, self._ids.type).combine_chunks()
+    def _all_at_once(self, words: list[bytes]) -> pa.ListArray:
+        """One call for many words is twice as fast, if a separator can tell their ids apart."""
+        ids = np.array(self._ids_of(f" {_SEPARATOR} ".encode().join([*words, b""])), np.uint32)
+        ends = np.flatnonzero(np.isin(ids, self._separator))
+        if len(self._separator) != 1 or len(ends) != len(words):
+            return self._one_by_one(words)
+        offsets = np.append(0, ends - np.arange(len(words)))
+        return pa.ListArray.from_arrays(offsets, np.delete(ids, ends))
+
+    def _one_by_one(self, pieces: list[bytes]) -> pa.ListArray:
+        return pa.array([*map(self._ids_of, pieces)], self._ids.type)
+
+    def _ids_of(self, piece: bytes) -> list[int]:
+        text = piece.decode(errors="replace")
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+def _bare_words(texts: Texts) -> Spans:
+    """Words with their initial in lower case and a final stop or comma apart, so fewer differ."""
+    data, starts, ends, _ = texts.spans()
+    data = data.copy()
+    capitalised = (data[starts] - ord("A") < 26) & (data[starts + 1] - ord("a") < 26)
+    data[starts[capitalised]] += ord("a") - ord("A")
+    last = data[ends - 1]
+    stopped = ((last == ord(".")) | (last == ord(","))) & (data[ends - 2] - ord("a") < 26)
+    at, cuts = np.flatnonzero(stopped), ends[stopped] - 1
+    starts, ends = np.insert(starts, at + 1, cuts), np.insert(ends, at, cuts)
+    return Spans(data, starts, ends, starts.searchsorted(texts.offsets))

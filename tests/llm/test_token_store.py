@@ -21,7 +21,14 @@ from halfstar.llm.seekable import DamagedFile, SeekableReader, SeekableWriter
 from halfstar.llm.token_store import read_token_store, write_token_store
 from halfstar.llm.tokens import Encoder, default_tokenizer
 from tests.llm import brute_force
-from tests.llm.support import ODD_TEXTS, by_id, documents, prose, sample_texts, with_clashing_columns
+from tests.llm.support import (
+    ODD_TEXTS,
+    by_id,
+    documents,
+    prose,
+    sample_texts,
+    with_clashing_columns,
+)
 from tests.support import sample_dir
 
 
@@ -45,7 +52,7 @@ def both_encoders():
 
 
 @hypothesis_settings(deadline=None)
-@given(st.lists(st.text() | st.sampled_from([" ", "\n", "'s", "\u0301", *ODD_TEXTS[1:]])))
+@given(st.lists(st.text() | st.text("aJs'.,~ \n\u030c") | st.sampled_from(ODD_TEXTS[1:])))
 def test_encoding_word_by_word_equals_the_library(both_encoders, pieces):
     encoder, library = both_encoders
     text = "".join(pieces)
