@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,17 +20,24 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    system, location = locate(spark, path)
+    return system.exists(location)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     system, location = locate(spark, path)
     return system.isFile(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of a folder's entries; none if the folder does not exist."""
+def names_descending(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names of a folder's entries from last to first, fetched only as far as they are used."""
     system, location = locate(spark, folder)
-    if not system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    if system.exists(location):
+        statuses = system.listStatus(location)
+        getattr(spark._jvm, "java.util.Arrays").sort(statuses)
+        for position in reversed(range(len(statuses))):
+            yield statuses[position].getPath().getName()
 
 
 def create_marker(spark: SparkSession, path: str) -> None:

@@ -57,8 +57,8 @@ class Output:
 
     def publish(self, name: str, tables: Tables, tag: str | None = None) -> Snapshot:
         """Write ``tables`` as the newest snapshot of ``name``."""
-        attempts = self._attempts(name)
-        number = int(attempts[-1]["number"]) + 1 if attempts else 1
+        previous = next(self._attempts(name), None)
+        number = int(previous["number"]) + 1 if previous else 1
         folder = f"v{number:08d}" if tag is None else f"v{number:08d}-{tag}"
         if not _FOLDER_NAME.fullmatch(folder):
             raise ValueError(f"A tag may hold only letters, digits, '.', '_' and '-': {tag!r}")
@@ -78,7 +78,7 @@ class Output:
 
     def snapshots(self, name: str) -> Iterator[Snapshot]:
         """The complete snapshots of ``name``, newest first."""
-        for attempt in reversed(self._attempts(name)):
+        for attempt in self._attempts(name):
             path = f"{self.path}/{name}/{attempt.string}"
             if files.is_file(self.spark, f"{path}/{_MARKER}"):
                 yield Snapshot(self.spark, path, int(attempt["number"]), attempt["tag"])
@@ -92,6 +92,7 @@ class Output:
             raise FileNotFoundError(f"Nothing has been published under {self.path}/{name}")
         return latest
 
-    def _attempts(self, name: str) -> list[re.Match]:
-        folders = files.list_names(self.spark, f"{self.path}/{name}")
-        return [match for match in map(_FOLDER_NAME.fullmatch, folders) if match]
+    def _attempts(self, name: str) -> Iterator[re.Match]:
+        """All snapshots that were begun, newest first."""
+        folders = files.names_descending(self.spark, f"{self.path}/{name}")
+        return filter(None, map(_FOLDER_NAME.fullmatch, folders))

@@ -91,3 +91,12 @@ def temporary_tables() -> Iterator[None]:
     finally:
         _temporary.reset(token)
         release(*tables)
+
+
+def stage_result(build: Callable[[], DataFrame]) -> DataFrame:
+    """Stage the rows that ``build`` returns, and release whatever it staged on the way."""
+    with temporary_tables():
+        table = stage(build())
+        _temporary.get().remove(table)
+    _temporary.get([]).append(table)
+    return table

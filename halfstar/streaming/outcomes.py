@@ -56,8 +56,8 @@ def _affected(log: str, arrived: DataFrame, n_arrived: int) -> DataFrame:
     """The logged rows of the pairs that just arrived, on days within a horizon of an arrival."""
     spark, reach = arrived.sparkSession, math.ceil(HORIZON / timedelta(days=1))
     days = [day for (day,) in arrived.select("day").distinct().collect()]
-    wanted = {f"day={day + shift}" for day in days for shift in range(-reach, reach + 1)}
-    folders = [f"{log}/{name}" for name in files.list_names(spark, log) if name in wanted]
+    wanted = {f"{log}/day={day + shift}" for day in days for shift in range(-reach, reach + 1)}
+    folders = [folder for folder in wanted if files.exists(spark, folder)]
     recent = spark.read.schema(arrived.drop("day").schema).parquet(*folders)
     return stage(rows_for(recent, arrived, _PAIR, n_arrived))
 

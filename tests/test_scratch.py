@@ -5,7 +5,7 @@ import pytest
 
 from halfstar.plans import fitting, learning, training
 from halfstar.session import concurrently, settings
-from halfstar.sources.scratch import release, restage, stage, temporary_tables
+from halfstar.sources.scratch import release, restage, stage, stage_result, temporary_tables
 
 
 def exists(table):
@@ -28,6 +28,16 @@ def test_a_block_releases_its_own_tables_in_all_its_threads(spark):
     assert exists(outside) and not any(map(exists, inside))
 
 
+def test_a_result_outlives_the_tables_that_it_was_built_from(spark):
+    helpers = []
+
+    def build():
+        helpers.append(stage(spark.range(3)))
+        return helpers[0].where("id > 0")
+
+    assert stage_result(build).count() == 2 and not exists(helpers[0])
+
+
 @pytest.mark.parametrize(
     ("job", "most"),
     [
