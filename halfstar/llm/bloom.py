@@ -9,8 +9,6 @@ expressions only, and neither needs a join.
 from __future__ import annotations
 
 import math
-from functools import reduce
-from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -30,16 +28,16 @@ class _Level(NamedTuple):
     n_hashes: int
     words: Column | None = None
 
-    def positions(self, key: Column) -> list[Column]:
+    def positions(self, key: Column) -> Column:
         hashes = (F.xxhash64(F.lit(self.seed), F.lit(i), key) for i in range(self.n_hashes))
-        return [F.pmod(value, 64 * self.n_words) for value in hashes]
+        return F.array(*(F.pmod(value, 64 * self.n_words) for value in hashes))
 
     def passes(self, key: Column) -> Column:
         def is_set(position: Column) -> Column:
             word = F.get(self.words, F.shiftright(position, 6).cast("int"))
             return F.getbit(word, (position % 64).cast("int")) == 1
 
-        return reduce(and_, map(is_set, self.positions(key)))
+        return F.forall(self.positions(key), is_set)
 
 
 class BloomCascade(NamedTuple):
@@ -91,7 +89,7 @@ def max_cascade_bytes(n_listed: int) -> int:
 def _build_level(keys: DataFrame, n_keys: int, error_rate: float, seed: int) -> _Level:
     n_hashes = math.ceil(-math.log2(error_rate))
     level = _Level(seed, math.ceil(n_keys * n_hashes / math.log(2) / 64), n_hashes)
-    bits = keys.select(F.explode(F.array(*level.positions(F.col("key")))).alias("bit"))
+    bits = keys.select(F.explode(level.positions(F.col("key"))).alias("bit"))
     bits = bits.selectExpr("bit DIV 64 AS word", "shiftleft(1L, CAST(bit % 64 AS INT)) AS mask")
     filled = bits.groupBy("word").agg(F.bit_or("mask")).collect()
     words = [0] * level.n_words
