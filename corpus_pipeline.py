@@ -10,6 +10,7 @@ repeated passages, drop documents that give away a benchmark, and pack the rest.
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from halfstar.llm.packing import pack_by_powers_of_two, write_buckets
 from halfstar.llm.queries import piece_layout
 from halfstar.llm.repeats import remove_repeats
 from halfstar.session import build_session
-from halfstar.sources.scratch import restage
+from halfstar.sources.scratch import release, stage_result
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,7 +74,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, storing each result in the shared folder."""
     rows = read_corpus_table(spark, sf_dir, "documents")
     for _, apply_stage in STAGES:
-        rows = restage(apply_stage(spark, rows, sf_dir), rows)
+        given, rows = rows, stage_result(partial(apply_stage, spark, rows, sf_dir))
+        release(given)
     return rows
 
 
