@@ -94,5 +94,5 @@ class Output:
 
     def _attempts(self, name: str) -> Iterator[re.Match]:
         """All snapshots that were begun, newest first."""
-        folders = files.names_descending(self.spark, f"{self.path}/{name}")
+        folders = reversed(files.list_names(self.spark, f"{self.path}/{name}"))
         return filter(None, map(_FOLDER_NAME.fullmatch, folders))

@@ -15,7 +15,10 @@ from halfstar.session import shuffle_partitions
 
 
 def portable(function: Callable) -> Callable:
-    """Have ``function`` travel with its tasks, so that executors need no copy of the library."""
+    """Have ``function`` travel with its tasks, so that executors need no copy of the library.
+
+    Whatever it names of the library travels too: a module as a whole, and so none that has locks.
+    """
     cloudpickle.register_pickle_by_value(sys.modules[__package__])
     return function
 

@@ -69,8 +69,8 @@ def test_the_draw_ignores_partitioning_but_follows_the_seed(spark):
 def test_unseen_keys_are_dropped_or_returned_but_unseen_pairs_stay(spark):
     train = [(1, 10, 4.0, 0), (2, 20, 4.0, 0)]
     new_pair, unseen = [(1, 20, 3.0, 0)], [(1, 30, 3.0, 0), (2, 30, 3.0, 0), (3, 10, 3.0, 0)]
-    frames = (literal_frame(spark, rows, RATING_SCHEMA) for rows in (train, new_pair + unseen))
-    split = splits.Split(*frames, n=6)
+    marked = [(*row, row not in train) for row in train + new_pair + unseen]
+    split = splits.Split(literal_frame(spark, marked, f"{RATING_SCHEMA}, drawn BOOLEAN"))
 
     assert (tuples(split.test), tuples(split.dropped)) == (new_pair, unseen)
     assert list(map(tuples, split.returning_unseen())) == [sorted(train + unseen), new_pair]
