@@ -16,10 +16,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm import warc
 from halfstar.llm.payloads import Page, read_page
 from halfstar.llm.texts import text_slices
-from halfstar.llm.warc import Message
+from halfstar.llm.warc import (
+    Message,
+    build_record,
+    digest,
+    digest_matches,
+    parse_record,
+    read_written_warc,
+    write_warc,
+)
 from halfstar.workers import as_batch, map_batches
 
 _METADATA, _TEXT = "wat", "wet"
@@ -53,8 +60,8 @@ def derive_records(records: DataFrame) -> DataFrame:
 
 def build_derivatives(records: DataFrame, folder: str) -> DataFrame:
     """Write the `derive_records` as WAT and WET files into ``folder``, and `describe` the files."""
-    warc.write_warc(derive_records(records), folder)
-    return describe(warc.read_written_warc(records.sparkSession, folder))
+    write_warc(derive_records(records), folder)
+    return describe(read_written_warc(records.sparkSession, folder))
 
 
 def describe(derived: DataFrame) -> DataFrame:
@@ -78,7 +85,7 @@ def _derive_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _derive(data: bytes) -> Iterator[tuple[str, bytes]]:
     envelope, page = {}, None
     try:
-        source = warc.parse_record(data)
+        source = parse_record(data)
     except ValueError as problem:
         source, envelope["Problem"] = Message.parse(data), str(problem)
     else:
@@ -86,21 +93,20 @@ def _derive(data: bytes) -> Iterator[tuple[str, bytes]]:
             return
         envelope, page = _inspect(source)
 
-    name = source.get("WARC-Record-ID") or warc.digest(data)
+    name = source.get("WARC-Record-ID") or digest(data)
     text_id = None if page is None else _record_id(_TEXT, name)
     block = json.dumps({"WARC-Headers": source.headers, **envelope}, separators=(",", ":")).encode()
     headers = _headers(source, "metadata", _record_id(_METADATA, name), "application/json", block)
-    yield _METADATA, warc.build_record({**headers, "WARC-Concurrent-To": text_id}, block)
+    yield _METADATA, build_record({**headers, "WARC-Concurrent-To": text_id}, block)
     if page is not None:
         block = page.text.encode(errors="replace")
         headers = _headers(source, "conversion", text_id, "text/plain; charset=utf-8", block)
-        yield _TEXT, warc.build_record(headers, block)
+        yield _TEXT, build_record(headers, block)
 
 
 def _inspect(source: Message) -> tuple[dict, Page | None]:
     """What the metadata record says about a response, and the response's page if it has one."""
-    is_intact = warc.digest_matches(source.get("WARC-Block-Digest"), source.body)
-    found = {"Block-Digest-Valid": is_intact}
+    found = {"Block-Digest-Valid": digest_matches(source.get("WARC-Block-Digest"), source.body)}
     if not source.body.startswith(b"HTTP/"):
         return found, None
     response = Message.parse(source.body)
@@ -108,9 +114,7 @@ def _inspect(source: Message) -> tuple[dict, Page | None]:
         "HTTP-Status-Line": response.first_line,
         "HTTP-Headers": response.headers,
         "Payload-Length": len(response.body),
-        "Payload-Digest-Valid": warc.digest_matches(
-            source.get("WARC-Payload-Digest"), response.body
-        ),
+        "Payload-Digest-Valid": digest_matches(source.get("WARC-Payload-Digest"), response.body),
     }
     try:
         page = read_page(response)
@@ -128,7 +132,7 @@ def _headers(source: Message, kind: str, record_id: str, content_type: str, bloc
         "WARC-Refers-To": source.get("WARC-Record-ID"),
         # An extension field, so that texts can be matched by payload without the metadata files.
         "WARC-Refers-To-Payload-Digest": source.get("WARC-Payload-Digest"),
-        "WARC-Block-Digest": warc.digest(block),
+        "WARC-Block-Digest": digest(block),
         "Content-Type": content_type,
     }
 
