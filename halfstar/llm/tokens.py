@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -17,10 +18,11 @@ END_ID = 1
 # Ids are stored and exchanged as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 # How much text is encoded in one step.
-ENCODE_BYTES = 4 << 20
+ENCODE_BYTES = 1 << 20
 
 _DEFAULT_FILE = "word_bpe_49k.json"
 _REMEMBERED_WORDS = 600_000
+_N_SLOTS = 1 << 22
 _LIBRARY_CALL_BYTES = 1 << 12
 _SEPARATOR = "~"
 _PROBE = "  The cat's  42nd\tlife,\n\nà demain !\r\nUnheardofwords, Mr. McX said (so).. It's up."
@@ -61,6 +63,7 @@ class Encoder:
         self._separator = self._ids_of(_SEPARATOR.encode())
         self._words = pa.array([], pa.binary())
         self._ids = pa.array([], pa.list_(pa.uint32()))
+        self._slots = np.zeros(_N_SLOTS, np.int32)
         self._cut = next(filter(self._is_harmless, (_bare_words, Texts.spans)), None)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -70,7 +73,7 @@ class Encoder:
             offsets = pieces.offsets.to_numpy()
         else:
             words = self._cut(Texts(texts))
-            pieces = self._recall(words.values())
+            pieces = self._recall(words)
             offsets = pieces.offsets.to_numpy()[words.offsets]
         ids = np.insert(pieces.values.to_numpy(), offsets[1:], self._end_id)
         return ids.astype(ID_TYPE, copy=False), offsets + np.arange(len(offsets))
@@ -79,18 +82,24 @@ class Encoder:
         words = cut(Texts(pa.array([_PROBE]))).values().to_pylist()
         return self._one_by_one(words).values.to_pylist() == self._ids_of(_PROBE.encode())
 
-    def _recall(self, words: pa.Array) -> pa.ListArray:
+    def _recall(self, spans: Spans) -> pa.ListArray:
+        """The ids of each word. Its hash's slot suggests a remembered word, which must equal it."""
         if len(self._words) > _REMEMBERED_WORDS:
             # Frequent words were met first.
             n_kept = _REMEMBERED_WORDS * 3 // 4
             self._words, self._ids = self._words[:n_kept], self._ids[:n_kept]
-        n_known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        new = coded.dictionary[n_known:]
+        words, slots = spans.values(), spans.hashes().view(np.int64) & (_N_SLOTS - 1)
+        numbers = self._slots[slots]
+        suggested = self._words.take(pa.array(numbers, mask=numbers >= len(self._words)))
+        missed = pc.indices_nonzero(pc.not_equal(suggested, words).fill_null(True)).to_numpy()
+
+        coded = words.take(missed).dictionary_encode()
+        numbers[missed] = self._slots[slots[missed]] = len(self._words) + coded.indices.to_numpy()
+        new = coded.dictionary
         calls = (new[part].to_pylist() for part in text_slices(new, _LIBRARY_CALL_BYTES))
-        ids = pa.concat_arrays([self._ids, *map(self._all_at_once, calls)])
-        self._words, self._ids = coded.dictionary, ids
-        return ids.take(coded.indices[n_known:])
+        self._ids = pa.concat_arrays([self._ids, *map(self._all_at_once, calls)])
+        self._words = pa.concat_arrays([self._words, new])
+        return self._ids.take(numbers)
 
     def _all_at_once(self, words: list[bytes]) -> pa.ListArray:
         """One call for many words is twice as fast, if a separator can tell their ids apart."""

@@ -60,8 +60,9 @@ def test_encoding_word_by_word_equals_the_library(both_encoders, pieces):
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
-def test_any_tokenizer_stays_exact_when_words_are_forgotten(name, monkeypatch):
+def test_any_tokenizer_stays_exact_when_words_collide_or_are_forgotten(name, monkeypatch):
     monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 20)
+    monkeypatch.setattr(tokens, "_N_SLOTS", 8)
     path = Path(default_tokenizer()).with_name(name)
     encoder, texts = Encoder(path.read_text()), [*ODD_TEXTS, prose(0, 50)] * 2
     expected = brute_force.token_ids(dict(enumerate(texts)), str(path))
