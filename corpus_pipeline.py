@@ -4,6 +4,10 @@ The stages drop text of no recognisable language, keep one of each group of near
 repeated passages, drop documents that give away a benchmark, and pack the rest. Each takes
 ``(spark, docs, sf_dir)``, and all but the last return the columns that they were given.
 
+Every stage takes whole texts of any length, gives an empty table for an empty one, and is unmoved
+by further columns of any name and by nulls in them. Ties go to the smaller ``doc_id``. From the
+second stage on, rows without an id go, and one row stands for all that share an id.
+
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 """
 
@@ -30,9 +34,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Learn languages from the rows with a ``lang``, and keep the rows whose text is in one.
 
     Null texts, texts without letters and those with no likely language go. A row with a null
-    ``lang`` is judged like any other, and repeated rows share their fate.
+    ``lang`` is judged like any other, and repeated rows share their fate. If no row has a ``lang``
+    to learn from, every text with a letter stays.
     """
-    return fit_language_model(docs).keep(docs)
+    model = fit_language_model(docs)
+    return model.keep(docs) if model.languages else docs.where(F.col("text").rlike(r"\p{L}"))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
