@@ -60,7 +60,8 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """For each document: ``doc_id``, ``n_shingles``, ``component_id`` and ``representative``.
 
-    The component id is the smallest id that links lead to, the document's own included.
+    The component id is the smallest id that links lead to, the document's own included. A text
+    without words is a group of its own. Rows are as in `one_per_id`; other columns are ignored.
     """
     return _groups(one_per_id(docs), threshold, n_words)
 

@@ -52,7 +52,11 @@ class LanguageModel:
         return map_texts(F.make_valid_utf8(text), self._guess, _GUESS, _SLICE_BYTES)
 
     def identify(self, docs: DataFrame) -> DataFrame:
-        """``doc_id`` and the fields of `guess`, for each row."""
+        """``doc_id`` and the fields of `guess`, for each row.
+
+        A null id is carried along and a repeated row gets the same guess. Further columns are
+        ignored, and long texts are scored whole.
+        """
         return docs.select("doc_id", self.guess().alias("guess")).select("doc_id", "guess.*")
 
     def keep(

@@ -63,7 +63,10 @@ class Gaussian(NamedTuple):
 
 
 class QualityModel(NamedTuple):
-    """Scores each row on its own, from its text alone. A null text scores as an empty one."""
+    """Scores each row on its own, from its text alone. A null text scores as an empty one.
+
+    Equal texts get equal scores, a null id is carried along, and further columns play no part.
+    """
 
     bad: Gaussian
     good: Gaussian

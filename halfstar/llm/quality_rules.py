@@ -68,6 +68,7 @@ class Cascade(NamedTuple):
     """Rules in the order in which they are tried.
 
     Each row is judged on its own. A null text has no words, and so is too short.
+    Equal texts get equal verdicts, a null id is carried along, and further columns play no part.
     """
 
     steps: tuple[Estimate, ...]

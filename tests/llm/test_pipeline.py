@@ -5,7 +5,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, keep_known_languages, run
 from halfstar.sources.scratch import stage
 from tests.llm import brute_force
 from tests.llm.support import (
@@ -58,6 +58,12 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, folder):
     assert tuples(docs.select("doc_id", "text", "n_chars")) == expected
 
 
+def test_a_corpus_without_language_labels_is_not_thrown_away(spark, folder):
+    rows = [(doc_id, text, None, None, None) for doc_id, text in TEXTS.items()]
+    kept = keep_known_languages(spark, documents(spark, rows, COLUMNS), folder)
+    assert tuples(kept.select("doc_id")) == [(1,), (2,), (3,), (4,), (5,), (9,)]
+
+
 def test_a_run_packs_exactly_the_cleaned_texts(spark, folder):
     raw_documents(spark).write.parquet(f"{folder}/documents.parquet")
     packed = defaultdict(list)
