@@ -16,6 +16,7 @@ from halfstar.session import BROADCAST_BYTES, HOT_KEY_ROWS, shuffle_partitions
 
 # A key cannot overload a task unless it has an eighth of a task's even share of the rows. At most
 # eight keys per task do, which bounds the list of hot keys without leaving out any that matters.
+# A shuffle into few tasks gets the list of a larger one, which costs next to nothing.
 _HOT_KEYS_PER_TASK = 8
 _LEAST_TASKS = 512
 # Hot keys are looked for in a sample that holds about this many rows of each.
