@@ -13,7 +13,7 @@ import uuid
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.payloads import Page, read_page
@@ -31,6 +31,7 @@ from halfstar.workers import as_batch, map_batches
 
 _METADATA, _TEXT = "wat", "wet"
 _UNKNOWN_DATE = "1970-01-01T00:00:00Z"
+_BLANK_LINE = "\r\n\r\n"
 _SLICE_BYTES = 4 << 20
 
 _DERIVED = pa.schema([("kind", pa.string()), ("record", pa.binary())])
@@ -66,13 +67,18 @@ def build_derivatives(records: DataFrame, folder: str) -> DataFrame:
 
 def describe(derived: DataFrame) -> DataFrame:
     """Derivative records as columns: their main headers, and their block as ``content``."""
-    parts = F.split(F.col("record").cast("string"), "\r\n\r\n", 2)
-    rows = derived.select(parts.alias("parts")).select(
-        F.str_to_map(F.col("parts")[0], F.lit("\r\n"), F.lit(": ")).alias("headers"),
-        F.col("parts")[1].alias("rest"),
-    )
-    headers = (F.col("headers")[header].alias(name) for name, header in _HEADER_COLUMNS.items())
-    return rows.select(*headers, F.left("rest", F.length("rest") - 4).alias("content"))
+    head = F.substring_index(F.col("record").cast("string"), _BLANK_LINE, 1)
+    rows = derived.select("record", head.alias("head"))
+    before = F.octet_length("head") + len(_BLANK_LINE)
+    block = F.substring("record", before + 1, F.length("record") - before - len(_BLANK_LINE))
+
+    def value(header: str) -> Column:
+        label = f"\r\n{header}: "
+        rest = F.substring_index("head", label, -1)
+        return F.when(F.col("head").contains(label), F.substring_index(rest, "\r\n", 1))
+
+    headers = (value(header).alias(name) for name, header in _HEADER_COLUMNS.items())
+    return rows.select(*headers, block.cast("string").alias("content"))
 
 
 def _derive_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -31,6 +31,13 @@ _BLOCKS = frozenset(
     "form h1 h2 h3 h4 h5 h6 header hr li main nav ol p pre section summary table tr ul".split()
 )
 _CELLS = frozenset(("button", "option", "td", "th"))
+# Browsers ignore this character in text, so it is free to mark where a line ends.
+_BREAK = "\0"
+_GAPS = {
+    slash + name: _BREAK if name in _BLOCKS else " "
+    for name in _BLOCKS | _CELLS
+    for slash in ("", "/")
+}
 
 
 class Page(NamedTuple):
@@ -56,24 +63,24 @@ def read_page(response: Message) -> Page | None:
 
 def parse_html(markup: str) -> Page:
     """The visible text, with a line for each block and all other white space as single spaces."""
-    markup, title = _UNSEEN.sub("", markup), None
+    markup, title = _UNSEEN.sub("", markup.replace(_BREAK, "")), None
     if found := _TITLE.search(markup):
         markup, title = markup[: found.start()] + markup[found.end() :], _plain(found[1])
-    leading, *rest = _TAG.split(markup)
-    lines, links = [[leading]], []
-    for name, attributes, following in zip(rest[::3], rest[1::3], rest[2::3]):
-        name = name.lstrip("/").lower()
-        if name in _BLOCKS:
-            lines.append([])
-        lines[-1].append(" " + following if name in _CELLS else following)
-        if attributes and (link := _LINK.search(attributes)):
-            links.append((name, html.unescape(link[link.lastindex])))
-    text = "\n".join(filter(None, (_plain("".join(line)) for line in lines)))
-    return Page(text, title, tuple(links))
+    # Text alternates with the name and the attributes of a tag.
+    pieces = _TAG.split(markup)
+    links = [
+        (name.lower(), html.unescape(link[link.lastindex]))
+        for name, attributes in zip(pieces[1::3], pieces[2::3])
+        if attributes and (link := _LINK.search(attributes))
+    ]
+    del pieces[2::3]
+    pieces[1::2] = [_GAPS.get(name.lower(), "") for name in pieces[1::2]]
+    return Page(_plain("".join(pieces)), title, tuple(links))
 
 
 def _plain(text: str) -> str:
-    return " ".join(html.unescape(text).split())
+    lines = map(str.split, html.unescape(text).split(_BREAK))
+    return "\n".join(map(" ".join, filter(None, lines)))
 
 
 def _entity(response: Message) -> bytes:
