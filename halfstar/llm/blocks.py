@@ -1,8 +1,8 @@
 """Finding the keys that repeat anywhere in a corpus, when there are about as many keys as words.
 
 Documents are dealt into blocks that fit in memory. Each block counts its own keys and sends the
-counts, packed, to as many buckets; each bucket adds them up and answers only for keys that occur
-more than once. However frequent a key is, it leaves a block once, so no bucket is overloaded.
+counts, in `parcels`, to as many buckets; each bucket adds them up and answers only for keys that
+occur more than once. However frequent a key is, it leaves a block once, so no bucket is overloaded.
 
 A key is counted under its *cell*: its bucket and 32 more bits of its hash. The few keys that share
 a cell are counted together, so a count may be too high but is never too low.
@@ -17,19 +17,20 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from halfstar.llm.arrays import changes, mix, pack, unpack
+from halfstar.llm.arrays import changes, mix, unpack
+from halfstar.llm.parcels import Route, block_of, parcel_schema, peers_of, plan_route
 from halfstar.session import Setting, shuffle_partitions
 from halfstar.workers import portable
 
 # About how much text one block holds. A task needs some twenty times as much memory.
 BLOCK_BYTES = Setting("spark.halfstar.textBlockBytes", 8 << 20)
 
-_COUNTS = "block INT, sender INT, keys BINARY, counts BINARY, places BINARY"
-_TOTALS = "block INT, cells BINARY, counts BINARY, homes BINARY"
+_COUNTS = parcel_schema("keys", "counts", "places")
+_TOTALS = parcel_schema("keys", "counts", "homes")
 _ROW_OVERHEAD_BYTES = 16
 
 
@@ -69,68 +70,61 @@ def with_key_totals(
     n_bytes = docs.agg(F.sum(size)).first()[0] or 1
     n_tasks = min(shuffle_partitions(spark), math.ceil(32 * n_bytes / BLOCK_BYTES.get(spark)))
     n_blocks = n_tasks * math.ceil(n_bytes / n_tasks / BLOCK_BYTES.get(spark))
-
-    def by_block(rows: DataFrame) -> GroupedData:
-        return rows.repartitionById(n_tasks, "block").groupBy("block")
+    route = plan_route(spark, n_blocks, n_tasks)
 
     def count_block(block: pa.Table) -> pa.Table:
-        return _count_block(block["block"][0], find_keys(block.sort_by("doc_id")), n_blocks)
+        return _count_block(block_of(block), find_keys(block.sort_by("doc_id")), n_blocks, route)
+
+    def add_up_bucket(parcels: pa.Table) -> pa.Table:
+        return _add_up_bucket(parcels, route)
 
     def answer(block: pa.Table, repeated: pa.Table) -> pa.Table:
         return use_totals(block.sort_by("doc_id"), lambda keys: _look_up(keys, repeated, n_blocks))
 
     dealt = docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), n_blocks).cast("int"))
-    counts = by_block(dealt).applyInArrow(portable(count_block), _COUNTS)
-    totals = by_block(counts).applyInArrow(_add_up_bucket, _TOTALS)
-    return by_block(dealt).cogroup(by_block(totals)).applyInArrow(answer, from_arrow_schema(schema))
+    counts = route.by_block(dealt).applyInArrow(portable(count_block), _COUNTS)
+    totals = route.deliver(counts).applyInArrow(portable(add_up_bucket), _TOTALS)
+    answered = route.by_block(dealt).cogroup(route.deliver(totals))
+    return answered.applyInArrow(portable(answer), from_arrow_schema(schema))
 
 
 def _cells(hashes: np.ndarray, n_blocks: int) -> np.ndarray:
     return (mix(hashes) % np.uint64(n_blocks << 32)).view(np.int64)
 
 
-def _count_block(number: pa.Scalar, keys: Keys, n_blocks: int) -> pa.Table:
+def _count_block(number: int, keys: Keys, n_blocks: int, route: Route) -> pa.Table:
     cells = _cells(keys.hashes, n_blocks)
     order = np.argsort(cells)
     firsts = np.flatnonzero(changes(cells[order]))
     cells = cells[order[firsts]]
-    parcels = _parcels(
-        cells >> 32,
-        keys=cells.astype(np.uint32),
-        counts=np.add.reduceat(keys.counts[order], firsts, dtype=np.uint32),
-        places=np.minimum.reduceat(keys.places[order], firsts).astype(np.uint32),
-    )
-    return parcels.append_column("sender", pa.repeat(number, parcels.num_rows))
-
-
-def _add_up_bucket(parcels: pa.Table) -> pa.Table:
-    keys, offsets = unpack(parcels["keys"], np.uint32)
-    counts, places = (unpack(parcels[name], np.uint32)[0] for name in ("counts", "places"))
+    fields = {
+        "keys": cells.astype(np.uint32),
+        "counts": np.add.reduceat(keys.counts[order], firsts, dtype=np.uint32),
+        "places": np.minimum.reduceat(keys.places[order], firsts).astype(np.uint32),
+    }
+    return route.post(number, cells >> 32, fields)
+
+
+def _add_up_bucket(parcels: pa.Table, route: Route) -> pa.Table:
+    keys, counts, places = (unpack(parcels[c], np.uint32)[0] for c in ("keys", "counts", "places"))
     order = np.argsort(keys)
     first = changes(keys[order])
     repeated = ~(first & np.roll(first, -1)) | (counts[order] > 1)
     order, first = order[repeated], first[repeated]
 
-    senders = np.repeat(parcels["sender"].to_numpy(), np.diff(offsets))[order].astype(np.int64)
-    firsts, back = np.flatnonzero(first), np.argsort(order)
-    key_no = (np.cumsum(first) - 1)[back]
-    return _parcels(
-        senders[back],
-        cells=parcels["block"][0].as_py() << 32 | keys[order[back]].astype(np.int64),
-        counts=np.add.reduceat(counts[order], firsts, dtype=np.int64)[key_no],
-        homes=np.minimum.reduceat(senders << 32 | places[order], firsts)[key_no],
-    )
-
-
-def _parcels(destinations: np.ndarray, **columns: np.ndarray) -> pa.Table:
-    """One row for each run of equal ``destinations``, with its part of every column packed."""
-    offsets = np.append(np.flatnonzero(changes(destinations)), len(destinations))
-    packed = {name: pack(values, offsets) for name, values in columns.items()}
-    return pa.table({"block": destinations[offsets[:-1]].astype(np.int32), **packed})
+    senders = peers_of(parcels)[order].astype(np.int64)
+    firsts, key_no = np.flatnonzero(first), np.cumsum(first) - 1
+    fields = {
+        "keys": keys[order],
+        "counts": np.add.reduceat(counts[order], firsts, dtype=np.int64)[key_no],
+        "homes": np.minimum.reduceat(senders << 32 | places[order], firsts)[key_no],
+    }
+    return route.post(block_of(parcels), senders, fields)
 
 
 def _look_up(hashes: np.ndarray, repeated: pa.Table, n_blocks: int) -> Totals:
-    known = Totals(*(unpack(repeated[name], np.int64)[0] for name in Totals._fields))
+    known = peers_of(repeated).astype(np.int64) << 32 | unpack(repeated["keys"], np.uint32)[0]
+    counts, homes = (unpack(repeated[name], np.int64)[0] for name in ("counts", "homes"))
     cells = _cells(hashes, n_blocks)
-    at = pc.index_in(cells, pa.array(known.cells)).fill_null(-1).to_numpy()
-    return Totals(cells, np.append(known.counts, 1)[at], np.append(known.homes, -1)[at])
+    at = pc.index_in(cells, pa.array(known)).fill_null(-1).to_numpy()
+    return Totals(cells, np.append(counts, 1)[at], np.append(homes, -1)[at])
