@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from halfstar.llm.corpus import ids_and_texts, one_per_id
 from halfstar.llm.shingles import shingle_sets
 from halfstar.operators.components import connected_components
+from halfstar.operators.joins import lookup
 from halfstar.session import literal_frame
 from halfstar.sources.scratch import release, stage
 from halfstar.workers import map_batches
@@ -55,6 +56,24 @@ def similar_pairs(
     return join.links(), join.members()
 
 
+def count_links(docs: DataFrame, threshold: float = THRESHOLD, n_words: int = N_WORDS) -> DataFrame:
+    """For each document: ``doc_id``, ``n_shingles``, ``representative`` and ``n_links``.
+
+    ``n_links`` is the number of other documents that it links with, its own copies included, and 0
+    for a text without words. Copies are counted, never paired, so this costs what `similar_pairs`
+    does. Rows are as in `one_per_id`; other columns are ignored.
+    """
+    links, members = similar_pairs(docs, threshold, n_words)
+    members = stage(members)
+    copies = stage(members.groupBy("representative").agg(F.count("*").alias("n")))
+    ends = links.selectExpr("stack(2, a, b, b, a) AS (representative, partner)")
+    partners = lookup(ends, copies.toDF("partner", "n"), "partner", "inner").drop("partner")
+    counted = partners.unionByName(copies.withColumn("n", F.col("n") - 1))
+    totals = stage(counted.groupBy("representative").agg(F.sum("n").alias("n_links")))
+    release(copies)
+    return lookup(members, totals, "representative", "inner").select(*members.columns, "n_links")
+
+
 def near_duplicate_groups(
     docs: DataFrame, threshold: float = THRESHOLD, n_words: int = N_WORDS
 ) -> DataFrame:

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from fractions import Fraction
 
 import numpy as np
@@ -8,7 +9,12 @@ from hypothesis import strategies as st
 
 from halfstar.llm import jaccard
 from halfstar.llm.blocks import BLOCK_BYTES
-from halfstar.llm.jaccard import drop_near_duplicates, near_duplicate_groups, similar_pairs
+from halfstar.llm.jaccard import (
+    count_links,
+    drop_near_duplicates,
+    near_duplicate_groups,
+    similar_pairs,
+)
 from halfstar.llm.queries import near_duplicates
 from halfstar.session import settings
 from tests.llm import brute_force
@@ -78,6 +84,17 @@ def test_pairs_hold_every_link_between_different_sets_once(spark):
     assert by_id(members) == {i: (len(sets[i]), first[i]) for i in sets}
 
 
+def test_link_counts_equal_brute_force_when_a_third_of_the_rows_are_copies(spark, either_route):
+    corpus = drifting_corpus()
+    corpus |= dict.fromkeys(range(len(corpus) // 2), prose(4, 90))
+    rows = [*corpus.items(), (0, corpus[0]), (None, corpus[0])]
+    found = count_links(with_clashing_columns(documents(spark, rows)))
+
+    links = brute_force.links(brute_force.shingle_sets(corpus))
+    ends = Counter(doc_id for link in links for doc_id in link)
+    assert by_id(found.select("doc_id", "n_links")) == {i: (ends[i],) for i in corpus}
+
+
 def test_near_copies_are_united_without_pairing_them_all(spark, monkeypatch):
     base = prose("base", 100)
     # The long pair holds the base text and nothing of its own, so it is the first hub of the group.
@@ -116,6 +133,7 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
 
 def test_no_documents_form_no_groups(spark):
     assert groups_of(documents(spark, [])) == {}
+    assert count_links(documents(spark, [])).collect() == []
     with pytest.raises(ValueError, match="threshold"):
         near_duplicate_groups(documents(spark, []), threshold=0)
 
