@@ -6,6 +6,7 @@ Which rows are drawn depends on their content alone, never on their order or par
 from __future__ import annotations
 
 import math
+from bisect import bisect_right
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property, reduce
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import SCALE_HIGH, SCALE_LOW, unseen_label
 from halfstar.operators.joins import lookup
-from halfstar.operators.quantiles import order_statistics, quantiles
+from halfstar.operators.quantiles import Span, order_statistics, quantiles
 from halfstar.operators.ranking import with_place
 from halfstar.sources.scratch import stage
 
@@ -28,6 +29,10 @@ STRATUM_BREAKS = (0.0, 0.25, 0.5, 0.75, 1.0)
 _TICKET_DIGITS = 10
 _TICKET_RANGE = 16**_TICKET_DIGITS
 _TICKET_BUCKETS = 32_768
+# Rows are stored in three zones: tickets below, near and above the drawn fraction of the range.
+# The quotas of a large table end in the narrow middle one, so most passes can skip a zone or two.
+_BELOW, _NEAR, _ABOVE = range(3)
+_NEAR_MARGIN = 0.01
 
 
 @dataclass(frozen=True)
@@ -46,6 +51,21 @@ class Draw:
     def ticket_column(self) -> str:
         return f"_{self.name}_ticket"
 
+    @property
+    def zone_column(self) -> str:
+        return f"ticket_zone_{self.name}"
+
+    @property
+    def columns(self) -> tuple[str, str]:
+        """The columns that a table carries for this draw until it is made."""
+        return self.ticket_column, self.zone_column
+
+    @property
+    def near_range(self) -> tuple[int, int]:
+        """The first ticket of the middle zone, and the first one above it."""
+        middle, margin = int(self.fraction * _TICKET_RANGE), int(_NEAR_MARGIN * _TICKET_RANGE)
+        return middle - margin, middle + margin
+
     def digest(self) -> Column:
         """The hash by which the rows of a stratum queue to be drawn."""
         salt, half_stars = F.lit(f"{self.seed}:{self.name}"), F.floor(F.col("rating") * 2)
@@ -100,7 +120,7 @@ class Split:
 
 def stratified_draw(ratings: DataFrame, draw: Draw = VALIDATION_DRAW) -> DataFrame:
     """Add ``stratum`` and ``drawn``, which is true for exactly the quota of every stratum."""
-    return _mark_drawn(_with_tickets(ratings, draw), draw).drop(draw.ticket_column)
+    return _mark_drawn(*_with_tickets(ratings, draw), draw).drop(*draw.columns)
 
 
 def holdout(ratings: DataFrame, draw: Draw = VALIDATION_DRAW) -> Holdout:
@@ -110,7 +130,7 @@ def holdout(ratings: DataFrame, draw: Draw = VALIDATION_DRAW) -> Holdout:
 
 def train_test(dev: DataFrame, draw: Draw = TEST_DRAW) -> Split:
     """Hold out a sample. Drawn rows whose user or movie the others lack are dropped."""
-    return _split(_with_tickets(dev, draw), draw)
+    return _split(*_with_tickets(dev, draw), draw)
 
 
 def nested_split(
@@ -119,13 +139,13 @@ def nested_split(
     """`holdout`, then `train_test` of its development set, staging the ratings only once."""
     if outer.name == inner.name:
         raise ValueError("The two draws need different names.")
-    ticketed = _with_tickets(ratings, outer, inner)
-    counts = stage(ticketed.groupBy("rating").count())
-    sets = _split(ticketed, outer, counts).returning_unseen()
-    counts = counts.union(sets.validation.select("rating", F.lit(-1))).groupBy("rating")
-    dev_counts = counts.agg(F.sum("count").alias("count")).where("count > 0")
-    inner_split = _split(sets.dev, inner, dev_counts)
-    return Holdout(*(rows.drop(inner.ticket_column) for rows in sets)), inner_split
+    ticketed, counts = _with_tickets(ratings, outer, inner)
+    sets = _split(ticketed, counts, outer).returning_unseen()
+    cell = ["rating", inner.zone_column]
+    counts = counts.select(*cell, "count").union(sets.validation.select(*cell, F.lit(-1)))
+    dev_counts = counts.groupBy(cell).agg(F.sum("count").alias("count")).where("count > 0")
+    inner_split = _split(sets.dev, dev_counts, inner)
+    return Holdout(*(rows.drop(*inner.columns) for rows in sets)), inner_split
 
 
 def flag_unseen(rows: DataFrame, train: DataFrame) -> DataFrame:
@@ -172,42 +192,44 @@ def hash_sample(ratings: DataFrame, fraction: float = 0.1, seed: int = 1) -> Dat
     return ratings.where(F.pmod(ticket, F.lit(_TICKET_RANGE)) < fraction * _TICKET_RANGE)
 
 
-def _with_tickets(ratings: DataFrame, *draws: Draw) -> DataFrame:
-    """Stage the ratings with a ticket per draw, as hashing is the dearest step of a split."""
-    tickets = {
-        draw.ticket_column: F.conv(draw.digest().substr(1, _TICKET_DIGITS), 16, 10).cast("long")
-        for draw in draws
-    }
-    return stage(ratings.withColumns(tickets))
+def _with_tickets(ratings: DataFrame, *draws: Draw) -> tuple[DataFrame, DataFrame]:
+    """Stage the ratings with a ticket per draw, as hashing is the dearest step of a split.
+
+    Also returns the ``count`` of the rows of each ``rating`` and zone.
+    """
+    for draw in draws:
+        ticket = F.conv(draw.digest().substr(1, _TICKET_DIGITS), 16, 10).cast("long")
+        zone = sum((F.col(draw.ticket_column) >= edge).cast("int") for edge in draw.near_range)
+        ratings = ratings.withColumn(draw.ticket_column, ticket).withColumn(draw.zone_column, zone)
+    zones = [draw.zone_column for draw in draws]
+    ticketed = stage(ratings, by=zones)
+    return ticketed, stage(ticketed.groupBy("rating", *zones).count())
 
 
-def _split(ticketed: DataFrame, draw: Draw, counts: DataFrame | None = None) -> Split:
-    return Split(_mark_drawn(ticketed, draw, counts).drop(draw.ticket_column, "stratum"))
+def _split(ticketed: DataFrame, counts: DataFrame, draw: Draw) -> Split:
+    return Split(_mark_drawn(ticketed, counts, draw).drop(*draw.columns, "stratum"))
 
 
-def _mark_drawn(ticketed: DataFrame, draw: Draw, counts: DataFrame | None = None) -> DataFrame:
-    """Add ``stratum`` and ``drawn``. Knowing the ``count`` of each ``rating`` saves a pass.
+def _mark_drawn(ticketed: DataFrame, counts: DataFrame, draw: Draw) -> DataFrame:
+    """Add ``stratum`` and ``drawn``, given the ``count`` of each ``rating`` and zone.
 
     Sorting by stratum would leave all the work to four tasks. Instead the last ticket within each
     quota is looked up, and every row compares its own ticket with that one.
     """
-    n, edges = _stratum_edges(counts or ticketed.selectExpr("rating", "1 AS count"))
+    n, edges = _stratum_edges(counts)
     strata = range(1, len(edges) + 2)
-    rows = ticketed.withColumn("stratum", _per_stratum(edges, dict(zip(strata, strata))))
+    stratum = _per_stratum(edges, dict(zip(strata, strata)))
+    rows = ticketed.withColumn("stratum", stratum)
     if n == 0:
         return rows.withColumn("drawn", F.lit(False))
 
-    # Tickets are uniform, so the last one drawn lies within a few standard errors of the fraction.
-    expected, margin = float(draw.fraction) * _TICKET_RANGE, 3 * _TICKET_RANGE / math.sqrt(n)
-    _, cutoffs = order_statistics(
-        rows.selectExpr("stratum AS group", f"{draw.ticket_column} AS value", "1 AS weight"),
-        ranks=lambda size: [draw.quota(size)],
-        likely_range=(expected - margin, expected + margin),
-        buckets=_TICKET_BUCKETS,
-    )
-    ticket = F.col(draw.ticket_column)
+    cutoffs = _last_tickets(rows, counts.withColumn("stratum", stratum), n, draw)
+    ticket, zone = map(F.col, draw.columns)
     last_ticket = _per_stratum(edges, {group: span.low for (group, _), span in cutoffs.items()})
-    marked = rows.withColumn("drawn", ticket <= last_ticket)
+    # The tests of the zone follow from that of the ticket. They let either side skip folders.
+    ends = [bisect_right(draw.near_range, span.low) for span in cutoffs.values()]
+    drawn = (zone < min(ends)) | (zone <= max(ends)) & (ticket <= last_ticket)
+    marked = rows.withColumn("drawn", drawn)
 
     places_left = {
         group: quota - span.below
@@ -217,12 +239,39 @@ def _mark_drawn(ticketed: DataFrame, draw: Draw, counts: DataFrame | None = None
     if not places_left:
         return marked
     # A quota ends among rows with the same ticket, usually copies. Only those rows get ranked.
-    is_tied = (ticket == last_ticket) & F.col("stratum").isin(list(places_left))
+    is_tied = zone.isin(ends) & (ticket == last_ticket) & F.col("stratum").isin(list(places_left))
     tied = with_place(rows.where(is_tied), [draw.digest(), "rating"], by=["stratum"])
     tied = tied.withColumn("drawn", F.col("place") <= _per_stratum(edges, places_left))
     return marked.where(~is_tied).unionByName(stage(tied.drop("place")))
 
 
+def _last_tickets(
+    rows: DataFrame, counts: DataFrame, n: int, draw: Draw
+) -> dict[tuple[int, int], Span]:
+    """For each (stratum, quota), the rows whose ticket is the last one drawn.
+
+    Tickets are uniform, so it lies within a few standard errors of the fraction. If that is within
+    the middle zone, the ``counts`` stand in for the other two. Should a quota end there after all,
+    as a mass of copies can make it, all rows are read.
+    """
+    expected, margin = float(draw.fraction) * _TICKET_RANGE, 3 * _TICKET_RANGE / math.sqrt(n)
+    likely = (expected - margin, expected + margin)
+
+    def search(values: DataFrame) -> dict[tuple[int, int], Span]:
+        values = values.toDF("group", "value", "weight")
+        return order_statistics(values, lambda size: [draw.quota(size)], likely, _TICKET_BUCKETS)[1]
+
+    (low, high), zone = draw.near_range, F.col(draw.zone_column)
+    columns = ("stratum", draw.ticket_column, F.lit(1))
+    if low < expected - margin:
+        beyond = F.when(zone == _BELOW, low - 1).otherwise(high)
+        others = counts.where(zone.isin(_BELOW, _ABOVE)).select("stratum", beyond, "count")
+        cutoffs = search(rows.where(zone == _NEAR).select(*columns).union(others))
+        if all(low <= span.low < high for span in cutoffs.values()):
+            return cutoffs
+    return search(rows.select(*columns))
+
+
 def _stratum_edges(counts: DataFrame) -> tuple[int, list[float]]:
     """The row count, and the rating at which each stratum but the last ends."""
     values = counts.selectExpr("0 AS group", "rating AS value", "count AS weight")

@@ -8,7 +8,7 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
@@ -22,6 +22,8 @@ _SAVE_DISK = {
     "spark.sql.parquet.compression.codec": "zstd",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
+# With a file open in each of a few folders, a task need not sort its rows by folder.
+_OPEN_FOLDERS = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 
 _staged: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _temporary: ContextVar[list[DataFrame]] = ContextVar("temporary_tables")
@@ -51,16 +53,17 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{_run_folders[run]}/{uuid.uuid4().hex}"
 
 
-def stage(rows: DataFrame, *, bulky: bool = False) -> DataFrame:
+def stage(rows: DataFrame, *, bulky: bool = False, by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once, into a scratch table, and return that table.
 
     A ``bulky`` step is one that moves about as much data as the whole input. Its table is
     compressed harder, and its shuffle files are given up as soon as the table is written.
+    Each of the few values of the columns ``by`` gets a folder, which filters on them can skip.
     """
     spark = rows.sparkSession
     path = scratch_path(spark)
-    with settings(spark, _SAVE_DISK if bulky else {}):
-        rows.write.parquet(path)
+    with settings(spark, (_SAVE_DISK if bulky else {}) | (_OPEN_FOLDERS if by else {})):
+        rows.write.partitionBy(*by).parquet(path)
     table = spark.read.schema(rows.schema).parquet(path)
     _staged[table] = path
     _temporary.get([]).append(table)

@@ -1,5 +1,6 @@
 import hashlib
 import math
+import re
 from collections import Counter
 from fractions import Fraction
 
@@ -13,7 +14,7 @@ from halfstar.operators import splits
 from halfstar.plans.splitting import approx_stratified_sample
 from halfstar.session import literal_frame
 from halfstar.sources.tables import read_ratings
-from tests.support import RATING_SCHEMA, sample_dir, tuples
+from tests.support import RATING_SCHEMA, final_plan, sample_dir, tuples
 
 RATINGS = st.lists(
     st.tuples(
@@ -56,6 +57,29 @@ def test_the_draw_equals_sorting_each_stratum(spark, rows, fraction):
     assert Counter(tuples(drawn)) == draw_by_sorting(rows, fraction)
 
 
+@pytest.mark.parametrize(("n_copies", "n_searches"), [(0, 1), (50_000, 2)])
+def test_a_large_draw_is_exact_wherever_its_quotas_end(spark, monkeypatch, n_copies, n_searches):
+    rows = [(i % 977, i % 31, i % 10 / 2, i) for i in range(33_337)] * 3
+    rows += rows[:1] * n_copies
+    order_statistics, searches = splits.order_statistics, []
+
+    def counting(*arguments):
+        searches.append(arguments)
+        return order_statistics(*arguments)
+
+    monkeypatch.setattr(splits, "order_statistics", counting)
+    drawn = splits.stratified_draw(literal_frame(spark, rows, RATING_SCHEMA))
+    assert Counter(tuples(drawn)) == draw_by_sorting(rows, Fraction(1, 10))
+    assert len(searches) == n_searches
+
+
+def test_each_side_of_a_split_skips_the_folders_of_the_other(spark):
+    rows = [(i % 97, i % 31, i % 10 / 2, i) for i in range(40_000)]
+    split = splits.train_test(literal_frame(spark, rows, RATING_SCHEMA))
+    assert re.search(r"PartitionFilters: \[[^]]*zone_inner#\d+ >= 1", final_plan(split.train))
+    assert re.search(r"PartitionFilters: \[[^]]*zone_inner#\d+ <= 1", final_plan(split.drawn))
+
+
 def test_the_draw_ignores_partitioning_but_follows_the_seed(spark):
     ratings = read_ratings(spark, sample_dir("sf0.001"))
     drawn = tuples(splits.stratified_draw(ratings).where("drawn"))
