@@ -20,6 +20,9 @@ from halfstar.session import shuffle_partitions
 from halfstar.sources.storage import list_files
 from halfstar.workers import map_batches
 
+# A value of Spark or Arrow must stay under 2 GiB. This leaves room for a record's headers.
+MAX_BLOCK_BYTES = (2 << 30) - (16 << 20)
+
 _BATCH_BYTES = 8 << 20
 _GZIP_LEVEL = 4
 _RECORDS = pa.schema([("file", pa.string()), ("record", pa.binary())])
@@ -96,7 +99,8 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """The ``file`` name and the ``record`` for each record of the file or the files under ``path``.
 
     Files may be plain or gzipped and of any size; each is streamed by one task. Where a file is
-    damaged, its records so far are followed by one row with a null record.
+    damaged, or states a block beyond `MAX_BLOCK_BYTES`, its records so far are followed by one row
+    with a null record.
     """
     listing = list_files(spark, path)
     folder, name = (F.regexp_extract("path", "(?s)(.*)/(.*)", group) for group in (1, 2))
@@ -128,9 +132,7 @@ def _records(stream: io.BufferedReader) -> Iterator[bytes | None]:
         while head := _read_head(stream):
             if head.strip():
                 length = _block_length(Message(*_parse_head(head), b""))
-                if len(block := stream.read(length)) < length:
-                    raise EOFError
-                yield head + block + b"\r\n\r\n"
+                yield b"".join([head, *_read_block(stream, length), b"\r\n\r\n"])
     except (ValueError, EOFError, gzip.BadGzipFile, zlib.error):
         yield None
 
@@ -157,6 +159,17 @@ def _read_head(stream: BinaryIO) -> bytes:
     return b"".join(lines)
 
 
+def _read_block(stream: BinaryIO, length: int) -> Iterator[bytes]:
+    """Read piece by piece, as a damaged header may state more bytes than any memory holds."""
+    if length > MAX_BLOCK_BYTES:
+        raise ValueError("the record is too large for a row")
+    while length:
+        if not (piece := stream.read(min(length, _BATCH_BYTES))):
+            raise EOFError
+        length -= len(piece)
+        yield piece
+
+
 def _parse_head(head: bytes) -> tuple[str, list[tuple[str, str]]]:
     first_line, *lines = head.decode(errors="replace").split("\n")
     headers = []

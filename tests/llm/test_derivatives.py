@@ -135,3 +135,13 @@ def test_from_crawl_files_to_derivative_files(spark, tmp_path):
 
 def test_no_records_have_no_derivatives(spark, tmp_path):
     assert build_derivatives(frame(spark, []), str(tmp_path)).collect() == []
+
+
+def test_an_impossible_length_marks_the_file_as_damaged(spark, tmp_path):
+    whole = warc.build_record({"WARC-Type": "resource"}, b"whole")
+    for length in (10**9, 10**15, 10**30):
+        content = whole + b"WARC/1.1\r\nContent-Length: %d\r\n\r\nshort" % length
+        (tmp_path / f"{length}.warc").write_bytes(content)
+        (tmp_path / f"{length}.warc.gz").write_bytes(gzip.compress(content))
+    found = [row.record for row in warc.read_warc(spark, str(tmp_path)).collect()]
+    assert found == [whole, None] * 6
