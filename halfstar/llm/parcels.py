@@ -5,7 +5,7 @@ direct parcels would hold about one record each. So records travel in *hops*, ea
 one digit of the block's number with that digit of the record's *peer*. A record that sets out with
 its destination as its peer thus arrives there with its origin as its peer.
 
-A hop is one shuffle. By default one hop serves 4,096 blocks, and two serve 16 million.
+A hop is one shuffle. By default one hop serves 32,768 blocks, and two serve a billion.
 """
 
 from __future__ import annotations
@@ -23,8 +23,9 @@ from halfstar.llm.arrays import changes, pack, unpack
 from halfstar.session import Setting
 from halfstar.workers import portable
 
-# The most parcels that a block sends in one hop.
-FAN_OUT = Setting("spark.halfstar.parcelFanOut", 1 << 12)
+# The most parcels that a block sends in one hop. A further hop moves every record once more, which
+# pays only when parcels get so small that a row's overhead outweighs its records.
+FAN_OUT = Setting("spark.halfstar.parcelFanOut", 1 << 15)
 
 
 class Route(NamedTuple):

@@ -18,7 +18,7 @@ RELAYED = {BLOCK_BYTES.key: 1000, FAN_OUT.key: 4}
 
 @pytest.mark.parametrize(
     ("n_blocks", "radix", "n_hops"),
-    [(1, 1, 1), (4096, 4096, 1), (4097, 65, 2), (12_500_000, 3536, 2), (10**9, 1000, 3)],
+    [(1, 1, 1), (32_768, 32_768, 1), (32_769, 182, 2), (12_500_000, 3536, 2), (1100**3, 1100, 3)],
 )
 def test_a_route_has_the_fewest_hops_that_keep_to_the_fan_out(spark, n_blocks, radix, n_hops):
     assert plan_route(spark, n_blocks, 8) == (8, radix, n_hops)
