@@ -44,6 +44,7 @@ _HEADER_COLUMNS = {
     "date": "WARC-Date",
     "block_digest": "WARC-Block-Digest",
     "source_payload_digest": "WARC-Refers-To-Payload-Digest",
+    "truncated": "WARC-Truncated",
 }
 
 
@@ -53,8 +54,9 @@ def derive_records(records: DataFrame) -> DataFrame:
     Every response gets a 'wat' record, and one with HTML or plain text also a 'wet' record, even if
     its text is empty. Other kinds of record get none. Nothing is lost silently: a null or broken
     record, or a body that cannot be decoded, gets a 'wat' record that states the ``Problem``, and
-    wrong digests are reported there too. Repeated rows give repeated, equal records. Further
-    columns are ignored.
+    wrong digests are reported there too. The text of a response that was cut off is kept, and
+    marked by ``WARC-Truncated``. Repeated rows give repeated, equal records. Further columns are
+    ignored.
     """
     return map_batches(records.select(F.col("record").cast("binary")), _derive_all, _DERIVED)
 
@@ -107,7 +109,8 @@ def _derive(data: bytes) -> Iterator[tuple[str, bytes]]:
     if page is not None:
         block = page.text.encode(errors="replace")
         headers = _headers(source, "conversion", text_id, "text/plain; charset=utf-8", block)
-        yield _TEXT, build_record(headers, block)
+        reason = source.get("WARC-Truncated") or ("unspecified" if page.cut_off else None)
+        yield _TEXT, build_record({**headers, "WARC-Truncated": reason}, block)
 
 
 def _inspect(source: Message) -> tuple[dict, Page | None]:

@@ -6,6 +6,7 @@ import html
 import io
 import re
 import zlib
+from contextlib import suppress
 from typing import NamedTuple
 
 from halfstar.llm.warc import Message
@@ -13,6 +14,8 @@ from halfstar.llm.warc import Message
 # A compressed body that would inflate beyond this is taken for a decompression bomb.
 MAX_INFLATED_BYTES = 1 << 28
 
+# zlib's codes for a stream with a gzip or zlib wrapper, and for one without.
+_WRAPPED, _BARE = zlib.MAX_WBITS | 32, -zlib.MAX_WBITS
 _HTML_TYPES = ("text/html", "application/xhtml+xml")
 _CHARSET = re.compile(r"""charset\s*=\s*["']?([\w.:-]+)""", re.I)
 
@@ -41,11 +44,15 @@ _GAPS = {
 
 
 class Page(NamedTuple):
-    """``links`` are (element, URL as written) for every href and src."""
+    """``links`` are (element, URL as written) for every href and src.
+
+    A page is ``cut_off`` if its chunked or compressed body stops before its end mark.
+    """
 
     text: str
     title: str | None = None
     links: tuple[tuple[str, str], ...] = ()
+    cut_off: bool = False
 
 
 def read_page(response: Message) -> Page | None:
@@ -57,8 +64,11 @@ def read_page(response: Message) -> Page | None:
     media_type = content_type.partition(";")[0].strip().lower()
     if media_type not in (*_HTML_TYPES, "text/plain"):
         return None
-    content = _decode(_entity(response), content_type)
-    return parse_html(content) if media_type in _HTML_TYPES else Page(content)
+    body, all_chunks = _unchunk(response.body, response.get("Transfer-Encoding") or "")
+    body, all_inflated = _inflate(body, (response.get("Content-Encoding") or "identity").lower())
+    content = _decode(body, content_type)
+    page = parse_html(content) if media_type in _HTML_TYPES else Page(content)
+    return page if all_chunks and all_inflated else page._replace(cut_off=True)
 
 
 def parse_html(markup: str) -> Page:
@@ -83,25 +93,30 @@ def _plain(text: str) -> str:
     return "\n".join(map(" ".join, filter(None, lines)))
 
 
-def _entity(response: Message) -> bytes:
-    body = response.body
-    if "chunked" in (response.get("Transfer-Encoding") or "").lower():
-        stream, chunks = io.BytesIO(body), []
-        while (size := int(stream.readline().partition(b";")[0] or b"0", 16)) > 0:
-            chunks.append(stream.read(min(size, len(body))))
-            stream.readline()
-        body = b"".join(chunks)
-    encoding = (response.get("Content-Encoding") or "identity").lower()
-    if encoding == "identity":
-        return body
-    inflater = zlib.decompressobj(zlib.MAX_WBITS | 32)
-    try:
-        body = inflater.decompress(body, MAX_INFLATED_BYTES)
-    except zlib.error as error:
-        raise ValueError(f"the {encoding} body cannot be inflated") from error
-    if inflater.unconsumed_tail:
-        raise ValueError(f"the body inflates beyond {MAX_INFLATED_BYTES} bytes")
-    return body
+def _unchunk(body: bytes, encoding: str) -> tuple[bytes, bool]:
+    """The body without its transfer encoding, and whether all of it was there."""
+    if "chunked" not in encoding.lower() or not body:
+        return body, True
+    stream, chunks = io.BytesIO(body), []
+    while (line := stream.readline()) and (size := int(line.partition(b";")[0], 16)) > 0:
+        chunks.append(stream.read(min(size, len(body))))
+        stream.readline()
+    return b"".join(chunks), bool(line)
+
+
+def _inflate(body: bytes, encoding: str) -> tuple[bytes, bool]:
+    """The body without its content encoding, and whether all of it was there."""
+    if encoding == "identity" or not body:
+        return body, True
+    # Many servers send 'deflate' without the zlib wrapper that HTTP asks for.
+    for form in (_WRAPPED, _BARE) if encoding == "deflate" else (_WRAPPED,):
+        inflater = zlib.decompressobj(form)
+        with suppress(zlib.error):
+            inflated = inflater.decompress(body, MAX_INFLATED_BYTES)
+            if inflater.unconsumed_tail:
+                raise ValueError(f"the body inflates beyond {MAX_INFLATED_BYTES} bytes")
+            return inflated, inflater.eof
+    raise ValueError(f"the {encoding} body cannot be inflated")
 
 
 def _decode(body: bytes, content_type: str) -> str:

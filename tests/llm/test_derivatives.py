@@ -4,6 +4,7 @@ import gzip
 import hashlib
 import json
 import time
+import zlib
 
 import pytest
 
@@ -61,12 +62,27 @@ def test_unclosed_markup_takes_linear_time(markup):
         (b"<meta charset='latin-1'>caf\xe9", []),
         ("café".encode(), ["Content-Type: text/plain; charset=no-such"]),
         (gzip.compress("café".encode()), ["Content-Encoding: gzip"]),
+        (zlib.compress("café".encode()), ["Content-Encoding: deflate"]),
+        (zlib.compress("café".encode())[2:-4], ["Content-Encoding: deflate"]),
         (b"4;x\r\ncaf\xc3\r\n1\r\n\xa9\r\n0\r\n\r\n", ["Transfer-Encoding: chunked"]),
     ],
-    ids=["header", "meta", "unknown", "gzip", "chunked"],
+    ids=["header", "meta", "unknown", "gzip", "deflate", "bare deflate", "chunked"],
 )
 def test_bodies_are_decoded(body, headers):
-    assert read_page(Message.parse(http(body, *headers))).text == "café"
+    assert read_page(Message.parse(http(body, *headers))) == Page("café")
+
+
+def test_the_text_of_a_cut_off_response_is_kept_and_marked(spark):
+    records = [
+        response(0, http(b"some text")),
+        response(1, http(b"some text"), **{"WARC-Truncated": "length"}),
+        response(2, http(gzip.compress(b"some text")[:-6], "Content-Encoding: gzip")),
+        response(3, http(b"5\r\nsome \r\nff\r\ntext", "Transfer-Encoding: chunked")),
+    ]
+    texts = describe(derive_records(frame(spark, records))).where("record_type = 'conversion'")
+    assert [(row.content, row.truncated) for row in texts.orderBy("refers_to").collect()] == [
+        ("some text", reason) for reason in (None, "length", "unspecified", "unspecified")
+    ]
 
 
 def test_derivatives_are_linked_and_keep_the_source_headers_and_digests(spark):
