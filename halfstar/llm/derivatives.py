@@ -21,11 +21,11 @@ from halfstar.llm.texts import text_slices
 from halfstar.llm.warc import (
     Message,
     build_record,
+    convert_to_warc,
     digest,
     digest_matches,
     parse_record,
     read_written_warc,
-    write_warc,
 )
 from halfstar.workers import as_batch, map_batches
 
@@ -58,12 +58,12 @@ def derive_records(records: DataFrame) -> DataFrame:
     marked by ``WARC-Truncated``. Repeated rows give repeated, equal records. Further columns are
     ignored.
     """
-    return map_batches(records.select(F.col("record").cast("binary")), _derive_all, _DERIVED)
+    return map_batches(_raw(records), _derive_all, _DERIVED)
 
 
 def build_derivatives(records: DataFrame, folder: str) -> DataFrame:
     """Write the `derive_records` as WAT and WET files into ``folder``, and `describe` the files."""
-    write_warc(derive_records(records), folder)
+    convert_to_warc(_raw(records), _derive_all, folder)
     return describe(read_written_warc(records.sparkSession, folder))
 
 
@@ -83,6 +83,10 @@ def describe(derived: DataFrame) -> DataFrame:
     return rows.select(*headers, block.cast("string").alias("content"))
 
 
+def _raw(records: DataFrame) -> DataFrame:
+    return records.select(F.col("record").cast("binary"))
+
+
 def _derive_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text_slices(batch["record"], _SLICE_BYTES):

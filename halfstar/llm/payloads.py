@@ -89,8 +89,13 @@ def parse_html(markup: str) -> Page:
 
 
 def _plain(text: str) -> str:
-    lines = map(str.split, html.unescape(text).split(_BREAK))
-    return "\n".join(map(" ".join, filter(None, lines)))
+    lines = filter(None, html.unescape(text).split(_BREAK))
+    return "\n".join(filter(None, map(_single_spaced, lines)))
+
+
+def _single_spaced(line: str) -> str:
+    # The space is the only printable white space, so most lines need not be taken apart.
+    return line.strip() if line.isprintable() and "  " not in line else " ".join(line.split())
 
 
 def _unchunk(body: bytes, encoding: str) -> tuple[bytes, bool]:

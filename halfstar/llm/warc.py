@@ -7,7 +7,7 @@ import gzip
 import hashlib
 import io
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 from typing import BinaryIO, NamedTuple
 
@@ -28,24 +28,28 @@ _GZIP_LEVEL = 4
 _RECORDS = pa.schema([("file", pa.string()), ("record", pa.binary())])
 _FILES = pa.schema([("file", pa.string()), ("kind", pa.string()), ("n_records", pa.int64())])
 
+_Converter = Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 
 class Message(NamedTuple):
     """A first line, named headers and a body: the form of WARC records and of HTTP messages."""
 
     first_line: str
     headers: list[tuple[str, str]]
+    by_lower_name: dict[str, str]
     body: bytes
 
     @classmethod
     def parse(cls, data: bytes) -> Message:
         """Split at the first empty line. Folded headers are joined; bare line feeds will do."""
         stream = io.BytesIO(data)
-        return cls(*_parse_head(_read_head(stream)), stream.read())
+        first_line, headers = _parse_head(_read_head(stream))
+        by_lower_name = {name.lower(): value for name, value in reversed(headers)}
+        return cls(first_line, headers, by_lower_name, stream.read())
 
     def get(self, name: str) -> str | None:
         """The value of the first header of that name, in any case."""
-        name = name.lower()
-        return next((value for key, value in self.headers if key.lower() == name), None)
+        return self.by_lower_name.get(name.lower())
 
 
 def parse_record(data: bytes) -> Message:
@@ -85,8 +89,16 @@ def write_warc(records: DataFrame, folder: str) -> None:
     Rows in which either is null are skipped. The files are listed in a manifest, and a folder that
     already has one is refused.
     """
-    rows = records.select("kind", "record").dropna()
-    blobs.write_manifest(map_batches(rows, _write_files, _FILES, folder=folder), folder)
+    convert_to_warc(records.select("kind", "record").dropna(), iter, folder)
+
+
+def convert_to_warc(rows: DataFrame, convert: _Converter, folder: str) -> None:
+    """`write_warc` for the batches that ``convert`` makes of ``rows`` within the writing tasks.
+
+    That spares the records a trip to the JVM and back, and each task a second Python worker.
+    """
+    files = map_batches(rows, _write_files, _FILES, convert=convert, folder=folder)
+    blobs.write_manifest(files, folder)
 
 
 def read_written_warc(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,19 +143,21 @@ def _records(stream: io.BufferedReader) -> Iterator[bytes | None]:
     try:
         while head := _read_head(stream):
             if head.strip():
-                length = _block_length(Message(*_parse_head(head), b""))
+                length = _block_length(Message.parse(head))
                 yield b"".join([head, *_read_block(stream, length), b"\r\n\r\n"])
     except (ValueError, EOFError, gzip.BadGzipFile, zlib.error):
         yield None
 
 
-def _write_files(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+def _write_files(
+    batches: Iterable[pa.RecordBatch], convert: _Converter, folder: str
+) -> Iterator[pa.RecordBatch]:
     files, n_records = {}, {}
-    for batch in batches:
-        for kind, record in zip(batch["kind"].to_pylist(), batch["record"]):
+    for batch in convert(batches):
+        for kind, record in zip(batch["kind"].to_pylist(), batch["record"].to_pylist()):
             if kind not in files:
                 files[kind], n_records[kind] = blobs.new_file(folder, f".warc.{kind}.gz"), 0
-            files[kind][1].write(gzip.compress(record.as_py(), _GZIP_LEVEL, mtime=0))
+            files[kind][1].write(gzip.compress(record, _GZIP_LEVEL, mtime=0))
             n_records[kind] += 1
     for kind, (name, stream) in files.items():
         stream.close()

@@ -48,6 +48,11 @@ def test_html_becomes_text_title_and_links():
     assert parse_html(PAGE) == Page(TEXT, "Café news", (("a", "/x?a=1&b=2"), ("img", "pic.png")))
 
 
+def test_every_kind_of_white_space_becomes_one_space():
+    for space in filter(str.isspace, map(chr, range(0x110000))):
+        assert parse_html(f"{space}a{space}b{space}<p>{space}<p>c {space}d").text == "a b\nc d"
+
+
 @pytest.mark.parametrize("markup", ["<", "<a ", "<a b='", "<!--", "<script", "<title>", "<a = "])
 def test_unclosed_markup_takes_linear_time(markup):
     started = time.process_time()
@@ -149,6 +154,14 @@ def test_from_crawl_files_to_derivative_files(spark, tmp_path):
     assert b"".join(stored).count(b"WARC-Type: conversion\r\n") == 3
 
 
+def test_written_records_are_read_back_unchanged(spark, tmp_path):
+    records = [response(number, http(b"text")) for number in range(3)]
+    rows = [*zip("aab", records), (None, records[0]), ("a", None)]
+    warc.write_warc(literal_frame(spark, rows, "kind STRING, record BINARY"), str(tmp_path))
+    read = warc.read_written_warc(spark, str(tmp_path)).collect()
+    assert sorted((row.file.split(".")[-2], row.record) for row in read) == rows[:3]
+
+
 def test_no_records_have_no_derivatives(spark, tmp_path):
     assert build_derivatives(frame(spark, []), str(tmp_path)).collect() == []
 
