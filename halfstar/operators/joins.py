@@ -43,8 +43,7 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows``, which may be skewed, to a ``table`` with one or a few rows per key.
 
-    The table is broadcast if its size allows. Otherwise both sides are shuffled, with each hot
-    key's rows scattered over many tasks and its table rows copied to all of them.
+    The table is broadcast if its size allows. Otherwise this is a `salted_join`.
 
     Args:
         how: 'left', 'inner', 'left_semi' or 'left_anti'.
@@ -56,6 +55,22 @@ def lookup(
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table, max_rows):
         return rows.join(F.broadcast(table), keys, how)
+    return salted_join(rows, table, keys, how, like=like)
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    like: DataFrame | None = None,
+) -> DataFrame:
+    """Join with each hot key's ``rows`` scattered over many tasks and its ``table`` rows copied.
+
+    Keys are hot by their number of rows. Adaptive execution goes by bytes, and so overlooks narrow
+    rows that a join makes wide. ``how`` and ``like`` are as for `lookup`.
+    """
     hot = _hot_keys(rows if like is None else like, keys)
     return hot.salt(rows).join(hot.copy(table), hot.join_keys, how).drop("_salt")
 

@@ -6,6 +6,7 @@ from halfstar.operators.joins import (
     fits_broadcast,
     hot_key_test,
     lookup,
+    salted_join,
     with_group_totals,
 )
 from halfstar.session import BROADCAST_BYTES, settings
@@ -45,6 +46,15 @@ def test_no_task_of_a_shuffled_join_gets_a_whole_hot_key(spark, skewed, table):
         assert largest_partition_share(totalled) < 0.16
 
 
+def test_a_salted_join_spreads_a_binary_key_with_several_table_rows(spark, skewed, table):
+    key = F.col("key").cast("string").cast("binary")
+    rows, table = skewed.withColumn("key", key), table.union(table).withColumn("key", key)
+    with settings(spark, AS_IF_HUGE):
+        joined = salted_join(rows, table, ["key"])
+        assert tuples(joined) == tuples(rows.join(table, "key"))
+        assert largest_partition_share(joined) < 0.16
+
+
 def test_a_repeated_lookup_shuffles_only_the_tables(spark, skewed, table):
     with settings(spark, AS_IF_HUGE), RepeatedLookup(skewed, "key", max_rows=900) as by_key:
         for current in (table, table.where("key % 2 = 1")):
