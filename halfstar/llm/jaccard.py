@@ -10,7 +10,8 @@ They then pass the length, positional and suffix filters, and each pair is verif
 Documents with equal sets enter the join as one *representative*, the one with the smallest id.
 Null and repeated ids are settled by `one_per_id`.
 
-Every join reads stored tables, which lets adaptive execution split its skewed partitions.
+A large group of copies makes its digest a hot key, and one of near copies its prefix tokens and its
+hub's id. The joins on all three are salted.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 from halfstar.llm.corpus import ids_and_texts, one_per_id
 from halfstar.llm.shingles import shingle_sets
 from halfstar.operators.components import connected_components
-from halfstar.operators.joins import lookup
+from halfstar.operators.joins import lookup, salted_join
 from halfstar.session import literal_frame
 from halfstar.sources.scratch import release, stage
 from halfstar.workers import map_batches
@@ -53,7 +54,7 @@ def similar_pairs(
     """
     join = _PrefixJoin(one_per_id(docs), threshold, n_words)
     join.verify(join.remaining_candidates(join.tally()))
-    return join.links(), join.members()
+    return join.links(), join.members().drop("component_id")
 
 
 def count_links(docs: DataFrame, threshold: float = THRESHOLD, n_words: int = N_WORDS) -> DataFrame:
@@ -114,10 +115,7 @@ def _groups(docs: DataFrame, threshold: float, n_words: int) -> DataFrame:
         release(tally)
     join.verify(join.remaining_candidates(tally))
     join.connect()
-
-    members = join.members().join(join.labels, F.col("representative") == F.col("node"), "left")
-    component = F.coalesce("component_id", "representative").alias("component_id")
-    return members.select("doc_id", "n_shingles", component, "representative")
+    return join.members()
 
 
 def _remaining_work(tally: DataFrame) -> tuple[float, float]:
@@ -139,23 +137,28 @@ class _PrefixJoin:
         equal = self._docs.where(F.col("digest").isNotNull()).groupBy("digest", "size")
         sets = equal.agg(F.min("doc_id").alias("doc_id"), F.first("tokens").alias("tokens"))
         self._sets = stage(sets, bulky=True)
+        self._prefix_tokens = self._prefixes().select(F.explode("prefix").alias("token"))
         self._verdicts: list[DataFrame] = []
-        self.labels = literal_frame(docs.sparkSession, [], "node BIGINT, component_id BIGINT")
+        self._labels = literal_frame(docs.sparkSession, [], "node BIGINT, component_id BIGINT")
 
     def members(self) -> DataFrame:
-        firsts = self._sets.select("digest", F.col("doc_id").alias("representative"))
-        docs = self._docs.select("doc_id", F.col("size").alias("n_shingles"), "digest")
-        alone = docs.where(F.col("digest").isNull()).withColumn("representative", F.col("doc_id"))
-        return docs.join(firsts, "digest").unionByName(alone).drop("digest")
+        """Each ``doc_id`` with its ``n_shingles``, ``component_id`` and ``representative``."""
+        firsts = self._with_components(self._sets.select("digest", "doc_id"))
+        firsts = firsts.selectExpr("digest", "component_id", "doc_id AS representative")
+        docs = self._docs.selectExpr("doc_id", "size AS n_shingles", "digest")
+        alone = docs.where("digest IS NULL")
+        alone = alone.selectExpr("*", "doc_id AS component_id", "doc_id AS representative")
+        linkable = salted_join(docs.where("digest IS NOT NULL"), firsts, ["digest"])
+        return linkable.unionByName(alone).drop("digest")
 
     def links(self) -> DataFrame:
         return reduce(DataFrame.union, self._verdicts).where(F.col("jaccard").isNotNull())
 
     def connect(self) -> None:
-        """Bring ``labels`` up to date with the latest verdicts."""
+        """Bring the components up to date with the latest verdicts."""
         if not self._verdicts[-1].where(F.col("jaccard").isNotNull()).isEmpty():
-            release(self.labels)
-            self.labels = connected_components(self.links())
+            release(self._labels)
+            self._labels = connected_components(self.links())
 
     def tally(self) -> DataFrame:
         """How many postings each token has in each component."""
@@ -164,23 +167,20 @@ class _PrefixJoin:
 
     def hub_candidates(self, priority: Column) -> DataFrame:
         """Pair each posting with the one of lowest ``priority`` among those of its token."""
-        postings = self._postings()
         hub = F.min(F.struct(priority, *_as_other("doc_id", "size", "place", "component_id")))
-        hubs = postings.groupBy("token").agg(hub.alias("hub"), F.count("*").alias("n"))
+        hubs = self._postings().groupBy("token").agg(hub.alias("hub"), F.count("*").alias("n"))
         hubs = stage(hubs.where("n > 1").select("token", "hub.*").drop("col1"), bulky=True)
-        return postings.join(hubs, "token").where("component_id <> other_component_id")
+        return self._probe(hubs)
 
     def remaining_candidates(self, tally: DataFrame) -> DataFrame:
         """Pair each posting with its token's indexed postings of smaller sets in other components.
 
         Going by way of the components keeps the join from ever forming a pair within one.
         """
-        postings = self._postings()
         others = tally.where("n_indexed > 0").select("token", *_as_other("component_id"))
-        probes = postings.join(others, "token").where("component_id <> other_component_id")
-        index = postings.where("indexed")
+        index = self._postings().where("indexed")
         index = index.select("token", *_as_other("doc_id", "size", "place", "component_id"))
-        pairs = probes.join(index, ["token", "other_component_id"])
+        pairs = self._probe(others).join(index, ["token", "other_component_id"])
         return pairs.where("other_size < size OR other_size = size AND other_doc_id < doc_id")
 
     def verify(self, candidates: DataFrame) -> None:
@@ -198,20 +198,36 @@ class _PrefixJoin:
         pairs = pairs.agg(F.min("token").alias("token"))
         for earlier in self._verdicts:
             pairs = pairs.join(earlier, ["a", "b"], "left_anti")
+        pairs = new_pairs = stage(pairs, bulky=True)
+        sets = self._sets.select("doc_id", "size", "tokens")
         for end in ("a", "b"):
-            sets = self._sets.select("doc_id", "size", "tokens")
-            pairs = pairs.join(sets.toDF(end, f"{end}_size", f"{end}_tokens"), end)
+            own_set = sets.toDF(end, f"{end}_size", f"{end}_tokens")
+            pairs = salted_join(pairs, own_set, [end], like=new_pairs)
         verdicts = map_batches(pairs, _verify_pairs, _VERDICTS, threshold=self._threshold)
         self._verdicts.append(stage(verdicts, bulky=True))
+        release(new_pairs)
 
-    def _postings(self) -> DataFrame:
-        """A row for each token in each set's probing prefix; ``indexed`` marks the shorter one."""
+    def _probe(self, others: DataFrame) -> DataFrame:
+        """Join each posting to those of its token's ``others`` that are in another component."""
+        joined = salted_join(self._postings(), others, ["token"], like=self._prefix_tokens)
+        return joined.where("component_id <> other_component_id")
+
+    def _with_components(self, sets: DataFrame) -> DataFrame:
+        labelled = sets.join(self._labels, F.col("doc_id") == F.col("node"), "left").drop("node")
+        return labelled.withColumn("component_id", F.coalesce("component_id", "doc_id"))
+
+    def _prefixes(self) -> DataFrame:
+        """Each set's probing ``prefix``, without the tokens that it shares with no document."""
         p, q = self._threshold.as_integer_ratio()
         sets = self._sets.withColumn("n_shared", F.size("tokens"))
         n_probing = F.expr(f"CAST(n_shared + 1 - ({p} * size + {q - 1}) DIV {q} AS INT)")
         prefix = F.slice("tokens", 1, n_probing).alias("prefix")
-        sets = sets.select("doc_id", "size", "n_shared", prefix)
-        sets = sets.join(self.labels, F.col("doc_id") == F.col("node"), "left")
+        return sets.select("doc_id", "size", "n_shared", prefix)
+
+    def _postings(self) -> DataFrame:
+        """A row for each token in each set's probing prefix; ``indexed`` marks the shorter one."""
+        p, q = self._threshold.as_integer_ratio()
+        sets = self._with_components(self._prefixes())
         place = F.col("size") - F.col("n_shared") + F.col("pos")
         return sets.select("*", F.posexplode("prefix").alias("pos", "token")).select(
             "token",
@@ -220,7 +236,7 @@ class _PrefixJoin:
             "n_shared",
             place.alias("place"),
             ((p + q) * (F.col("size") - place) >= 2 * p * F.col("size")).alias("indexed"),
-            F.coalesce("component_id", "doc_id").alias("component_id"),
+            "component_id",
         )
 
 

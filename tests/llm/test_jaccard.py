@@ -27,7 +27,7 @@ from tests.llm.support import (
     sample_texts,
     with_clashing_columns,
 )
-from tests.support import AS_IF_HUGE, sample_dir, tuples
+from tests.support import AS_IF_HUGE, largest_partition_share, sample_dir, tuples
 
 TOKENS = st.sets(st.integers(0, 25)).map(lambda tokens: tokens | {7})
 
@@ -113,6 +113,24 @@ def test_near_copies_are_united_without_pairing_them_all(spark, monkeypatch):
     assert sum(n_candidates) < 100 * 600
 
 
+def test_no_task_gets_a_whole_group_of_copies_or_near_copies(spark, monkeypatch):
+    base = prose("base", 40)
+    corpus = {i: f"{base} edit{i}" for i in range(600)} | dict.fromkeys(range(600, 1200), base)
+    map_batches, shares = jaccard.map_batches, []
+
+    def measuring(pairs, *arguments, **options):
+        if not pairs.isEmpty():
+            shares.append(largest_partition_share(pairs))
+        return map_batches(pairs, *arguments, **options)
+
+    monkeypatch.setattr(jaccard, "map_batches", measuring)
+    with settings(spark, AS_IF_HUGE):
+        groups = near_duplicate_groups(documents(spark, corpus.items()))
+        shares.append(largest_partition_share(groups))
+        assert by_id(groups.select("doc_id", "component_id")) == dict.fromkeys(corpus, (0,))
+    assert len(shares) > 1 and max(shares) < 0.25, shares
+
+
 def test_the_threshold_itself_links_and_very_long_texts_count_whole(spark):
     long = prose("long", 150_000)
     corpus = {1: "a b c d e f g", 2: "A b c d e f g h", 3: "a b c d e f", 4: "a b c d", 5: "a b c"}
