@@ -23,9 +23,12 @@ _SCRAMBLE = 0x9E3779B97F4A7C15
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Each ``node`` that ``links`` (a, b) tie to another, and the smallest one it can reach."""
+    """Each ``node`` that ``links`` (a, b) tie to another, and the smallest one it can reach.
+
+    Links may repeat and point either way. Those with a null end or two equal ones tie nothing.
+    """
     labels = literal_frame(links.sparkSession, [], "node BIGINT, root BIGINT")
-    for n_pass, roots in enumerate(_contractions(_distinct_links(links, "a", "b"))):
+    for n_pass, roots in enumerate(_contractions(links.select("a", "b").where("a <> b"))):
         if n_pass:
             moved = lookup(labels, roots.toDF("root", "next_root"), "root")
             roots = moved.select("node", F.coalesce("next_root", "root").alias("root"))

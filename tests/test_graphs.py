@@ -75,6 +75,12 @@ def test_every_linked_node_gets_the_smallest_that_it_can_reach(spark, either_rou
     assert tuples(found) == [(n, n % 3 - 300) for n in range(-300, 603)]
 
 
+def test_repeated_reversed_and_empty_links_change_no_component(spark):
+    links = [(2, 1), (1, 2), (2, 3), (4, 4), (5, None), (None, None)] * 3
+    found = connected_components(literal_frame(spark, links, "a BIGINT, b BIGINT"))
+    assert sorted(map(tuple, found.collect())) == [(1, 1), (2, 1), (3, 1)]
+
+
 def test_shared_audiences_are_exact_where_reported(spark, data_dir):
     assert_nearly_all_found(approx_shared_audiences(spark, data_dir), links_in(spark, data_dir))
 
