@@ -1,14 +1,14 @@
-"""Ranks and top-k lists that never bring a whole group into one task."""
+"""Ranks, running totals and top-k lists that never bring a whole group into one task."""
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.session import literal_frame
+from halfstar.session import literal_frame, shuffle_partitions
 from halfstar.sources.scratch import stage
 
 
@@ -56,3 +56,34 @@ def with_place(
     schema = f"{runs.select(keys).schema.toDDL()}, _shift BIGINT"
     shifted = runs.join(F.broadcast(literal_frame(rows.sparkSession, shifts, schema)), keys)
     return shifted.select(*rows.columns, F.expr("_serial + _shift AS place"))
+
+
+def with_totals_before(
+    rows: DataFrame, order: Sequence[str], amounts: Mapping[str, Column], by: Sequence[str] = ()
+) -> DataFrame:
+    """Add, under each name in ``amounts``, that amount's sum over the earlier rows of the group.
+
+    Groups may be of any number and size, and null is a value like any other. ``order`` should tell
+    the rows of a group apart. The rows are cut into sorted runs, one for each task. Only the last
+    group of a run can reach into the next, so one row per run carries all that it has to pass on.
+    """
+    runs = stage(rows.repartitionByRange(*by, *order).withColumn("_run", F.spark_partition_id()))
+    group = F.struct(F.lit(0), *by)
+    sums = (F.sum(amount).alias(name) for name, amount in amounts.items())
+    parts = runs.groupBy("_run", group.alias("_group")).agg(*sums)
+    tails = parts.groupBy("_run").agg(F.max(F.struct("_group", *amounts)).alias("tail"))
+
+    by_run = Window.orderBy("_run")
+    so_far = (F.sum(name).over(by_run.partitionBy("_group")).alias(name) for name in amounts)
+    handed_on = tails.select("_run", "tail.*").select(
+        F.lead("_run").over(by_run).alias("_run"), "_group", F.struct(*so_far).alias("_carried")
+    )
+    carried = F.when(F.col("_group") == group, F.col("_carried"))
+    in_run = Window.partitionBy("_run", *by).orderBy(*order)
+    earlier = in_run.rowsBetween(Window.unboundedPreceding, -1)
+    totals = (
+        (F.zeroifnull(carried[name]) + F.zeroifnull(F.sum(amount).over(earlier))).alias(name)
+        for name, amount in amounts.items()
+    )
+    dealt = runs.repartitionById(shuffle_partitions(rows.sparkSession), "_run")
+    return dealt.join(F.broadcast(handed_on), "_run", "left").select(*rows.columns, *totals)
