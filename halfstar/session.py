@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import copy_context
 from typing import Any, NamedTuple
 
@@ -51,6 +53,11 @@ _DEFAULT_OPTIONS = {
     "spark.sql.files.openCostInBytes": str(1 << 20),
 }
 
+# For each shared setting: how many blocks need it at present, and how to undo it.
+_n_users: Counter[tuple[SparkSession, str]] = Counter()
+_undo: dict[tuple[SparkSession, str], ExitStack] = {}
+_lock = threading.Lock()
+
 
 def build_session(
     cores: int | None = None, options: Mapping[str, str] | None = None
@@ -83,6 +90,26 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def shared_settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """`settings` that several threads may ask for at once. The last one to leave restores them."""
+    with _lock:
+        for key, value in values.items():
+            _n_users[spark, key] += 1
+            if _n_users[spark, key] == 1:
+                _undo[spark, key] = ExitStack()
+                _undo[spark, key].enter_context(settings(spark, {key: value}))
+    try:
+        yield
+    finally:
+        with _lock:
+            for key in values:
+                _n_users[spark, key] -= 1
+                if _n_users[spark, key] == 0:
+                    del _n_users[spark, key]
+                    _undo.pop((spark, key)).close()
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle feeds."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

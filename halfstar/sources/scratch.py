@@ -13,15 +13,13 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from halfstar.session import settings
+from halfstar.session import shared_settings
 from halfstar.sources import files
 
-_SAVE_DISK = {
-    "spark.sql.parquet.compression.codec": "zstd",
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-}
+# Spark has no write options for these two. They do no harm to jobs that run at the same time.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 # With a file open in each of a few folders, a task need not sort its rows by folder.
 _OPEN_FOLDERS = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 
@@ -62,14 +60,23 @@ def stage(rows: DataFrame, *, bulky: bool = False, by: Sequence[str] = ()) -> Da
     """
     spark = rows.sparkSession
     path = scratch_path(spark)
-    with settings(spark, (_SAVE_DISK if bulky else {}) | (_OPEN_FOLDERS if by else {})):
-        rows.write.partitionBy(*by).parquet(path)
+    with shared_settings(spark, (_FREE_SHUFFLES if bulky else {}) | (_OPEN_FOLDERS if by else {})):
+        rows.write.partitionBy(*by).parquet(path, compression="zstd" if bulky else None)
     table = spark.read.schema(rows.schema).parquet(path)
     _staged[table] = path
     _temporary.get([]).append(table)
     return table
 
 
+def stage_observed(
+    rows: DataFrame, aggregates: Sequence[Column], *, bulky: bool = False, by: Sequence[str] = ()
+) -> tuple[DataFrame, list]:
+    """`stage` the rows, and gather the values of some small aggregates while they are written."""
+    named = [aggregate.alias(f"_{i}") for i, aggregate in enumerate(aggregates)]
+    table = stage(rows.observe(observation := Observation(), *named), bulky=bulky, by=by)
+    return table, list(observation.get.values())
+
+
 def release(*tables: DataFrame) -> None:
     """Free the space of tables that `stage` returned. Any other frame is left alone."""
     for table in tables:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 
 import pyarrow as pa
@@ -13,6 +13,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from halfstar.session import shuffle_partitions
 
+_BATCH_BYTES = 8 << 20
+
 
 def portable(function: Callable) -> Callable:
     """Have ``function`` travel with its tasks, so that executors need no copy of the library.
@@ -38,3 +40,15 @@ def map_batches(rows: DataFrame, function: Callable, schema: pa.Schema, **argume
 def as_batch(rows: Sequence[Sequence], schema: pa.Schema) -> pa.RecordBatch:
     """Rows of plain values as an Arrow batch."""
     return pa.record_batch([[row[i] for row in rows] for i in range(len(schema))], schema=schema)
+
+
+def as_batches(rows: Iterable[Sequence], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """A stream of rows as batches, each closed once its texts and bytes reach a few megabytes."""
+    pending, size = [], 0
+    for row in rows:
+        pending.append(row)
+        size += sum(len(value) if isinstance(value, (str, bytes)) else 32 for value in row)
+        if size >= _BATCH_BYTES:
+            yield as_batch(pending, schema)
+            pending, size = [], 0
+    yield as_batch(pending, schema)

@@ -2,10 +2,18 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from halfstar.plans import fitting, learning, training
-from halfstar.session import concurrently, settings
-from halfstar.sources.scratch import release, restage, stage, stage_result, temporary_tables
+from halfstar.session import concurrently, settings, shared_settings
+from halfstar.sources.scratch import (
+    release,
+    restage,
+    stage,
+    stage_observed,
+    stage_result,
+    temporary_tables,
+)
 
 
 def exists(table):
@@ -38,6 +46,22 @@ def test_a_result_outlives_the_tables_that_it_was_built_from(spark):
     assert stage_result(build).count() == 2 and not exists(helpers[0])
 
 
+def test_aggregates_are_observed_even_if_the_optimizer_finds_no_rows(spark):
+    totals, ids = [F.count("*"), F.sum("id")], spark.range(5)
+    assert stage_observed(ids.repartitionByRange("id").distinct(), totals)[1] == [5, 10]
+    for nothing in (ids.limit(0), ids.join(ids.where("id * id = 2").distinct(), "id")):
+        assert stage_observed(nothing, totals)[1] == [0, None]
+
+
+def test_a_shared_setting_lasts_until_its_last_user_leaves(spark):
+    first, second = (shared_settings(spark, {"spark.halfstar.example": "on"}) for _ in range(2))
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get("spark.halfstar.example") == "on"
+    assert spark.conf.get("spark.halfstar.example", None) is None
+
+
 @pytest.mark.parametrize(
     ("job", "most"),
     [
