@@ -7,6 +7,12 @@ from pyspark.sql import functions as F
 
 from halfstar.sources.tables import table_path
 
+# Options under which JSON keeps every digit of a time.
+EXACT_JSON = {
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One of ``documents``, ``benchmark``, ``labels`` and ``pages``, with all of its columns."""
@@ -17,13 +23,14 @@ def one_per_id(docs: DataFrame) -> DataFrame:
     """One row for each ``doc_id``.
 
     Rows without an id cannot be ordered or referred to, and are left out. Of rows that share an id,
-    one with the greatest text stands for all. Texts are shuffled only if some id does repeat.
+    the one with the greatest text stands for all, and among equal texts the one that is greatest as
+    JSON. Texts are shuffled only if some id does repeat.
     """
     named = docs.where(F.col("doc_id").isNotNull())
     if named.groupBy("doc_id").count().where("count > 1").isEmpty():
         return named
-    row = F.max_by(F.struct("*"), F.struct("text")).alias("row")
-    return named.groupBy("doc_id").agg(row).select("row.*")
+    row = F.max_by(F.struct("*"), F.struct("text", F.to_json(F.struct("*"), EXACT_JSON)))
+    return named.groupBy("doc_id").agg(row.alias("row")).select("row.*")
 
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:

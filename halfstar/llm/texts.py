@@ -88,6 +88,40 @@ def text_slices(texts: pa.Array | pa.ChunkedArray, limit: int = SLICE_BYTES) ->
     return portions(pc.binary_length(texts).fill_null(0).to_numpy() + 1, limit)
 
 
+def cut_between_words(
+    texts: pa.Array, members: bytes = NOT_SPACE, limit: int = SLICE_BYTES
+) -> tuple[pa.Array, np.ndarray]:
+    """Texts as binary pieces of about ``limit`` bytes at most, and each text's offset among them.
+
+    No run of ``members`` is cut apart. Every text has a piece, so a null one becomes empty.
+    """
+    data, offsets = unpack(texts.cast(pa.large_binary()).fill_null(b""), np.uint8)
+    cuts, n_pieces = [], np.ones(len(texts), np.int64)
+    for text in np.flatnonzero(np.diff(offsets) > limit):
+        gap = re.compile(b"[%s]" % re.escape(bytes(b for b in range(256) if not members[b])))
+        at, end = offsets[text : text + 2]
+        while found := gap.search(data, at + limit, end):
+            cuts.append(at := found.start())
+            n_pieces[text] += 1
+    return pack(data, np.sort(np.append(offsets, np.array(cuts, np.int64)))), offsets_of(n_pieces)
+
+
+def map_words(
+    texts: pa.Array, members: bytes, function: Callable[[Spans], object]
+) -> tuple[list, np.ndarray]:
+    """What ``function`` makes of each slice of the words of some texts, and the words' offsets.
+
+    Words are runs of ``members``, with A-Z lower-cased. Even a very long text takes little memory.
+    """
+    pieces, firsts = cut_between_words(texts, members)
+    results, counts = [], []
+    for part in text_slices(pieces):
+        words = Texts(pc.ascii_lower(pieces[part].view(pa.string()))).spans(members)
+        results.append(function(words))
+        counts.append(np.diff(words.offsets))
+    return results, offsets_of(np.concatenate(counts))[firsts]
+
+
 def map_texts(
     text: Column,
     function: Callable[[pa.Array], pa.Array],

@@ -35,7 +35,8 @@ ODD_TEXTS = (
 # Names that operators use for columns of their own.
 _CLASHING = (
     "block count cut digest ends features guess host ids kept key length match n_words path "
-    "quality row rule score size start starts verdict component_id kind"
+    "quality row rule score size start starts verdict component_id kind n form output shard slot "
+    "point curve_index term value best offset problem"
 ).split()
 
 

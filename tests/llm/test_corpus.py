@@ -5,7 +5,7 @@ import pyarrow as pa
 
 from halfstar.llm.blocks import BLOCK_BYTES, Keys, with_key_totals
 from halfstar.llm.corpus import in_fold, one_per_id
-from halfstar.llm.texts import Texts
+from halfstar.llm.texts import Texts, cut_between_words
 from halfstar.session import settings
 from tests.llm.support import assert_keeps_clashing_columns, documents, with_clashing_columns
 from tests.support import final_plan, tuples
@@ -18,6 +18,23 @@ def test_rows_without_an_id_go_and_the_greatest_text_stands_for_a_repeated_id(sp
     assert_keeps_clashing_columns(one_per_id(docs), docs)
 
 
+def test_rows_that_tie_on_id_and_text_are_settled_whatever_their_order(spark):
+    rows = [(1, "a", source, moment) for source in ("x", None, "y") for moment in (1, 2)]
+    more = ["timestamp_micros(moment) AS seen", "map(1, source) AS tags"]
+    winners = []
+    for order in (rows, rows[::-1], rows[3:] + rows[:3]):
+        docs = documents(spark, order, "doc_id BIGINT, text STRING, source STRING, moment BIGINT")
+        winners += one_per_id(docs.selectExpr("doc_id", "text", *more)).collect()
+    assert winners == [winners[0]] * 3
+
+
+def test_long_texts_are_cut_between_words_only():
+    texts = pa.array(["skipped", None, "ab cde\nfghijklm n", "", "nogapatall"])[1:]
+    pieces, firsts = cut_between_words(texts, limit=4)
+    assert pieces.to_pylist() == [b"", b"ab cde", b"\nfghijklm", b" n", b"", b"nogapatall"]
+    assert firsts.tolist() == [0, 1, 4, 5, 6]
+
+
 def test_unique_ids_cost_no_shuffle(spark):
     assert "Exchange" not in final_plan(one_per_id(documents(spark, [(1, "a"), (2, "a")])))
 
