@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.corpus import in_fold, read_corpus_table
 from halfstar.llm.decontamination import benchmark_overlap
+from halfstar.llm.divergence import weigh_terms
+from halfstar.llm.infilling import Infilling
 from halfstar.llm.jaccard import near_duplicate_groups
 from halfstar.llm.language import fit_language_model
 from halfstar.llm.packing import pack_by_powers_of_two
 from halfstar.llm.quality_model import fit_quality_model
 from halfstar.llm.quality_rules import REPEATED_PHRASES, TOO_SHORT, plan_cascade
 from halfstar.llm.repeats import find_repeats
+from halfstar.llm.sharding import Sharding
 from halfstar.llm.token_store import read_token_store, write_token_store
 from halfstar.llm.url_filter import ALLOW, BLOCK, judge_urls
 from halfstar.session import literal_frame
@@ -117,3 +120,35 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = plan_cascade(docs).judge(docs, report=_BASE_MEASURES)
     base_failed = TOO_SHORT.rejects(judged) | REPEATED_PHRASES.rejects(judged)
     return judged.select("doc_id", *_BASE_MEASURES, base_failed.alias("base_failed"), "kept")
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source is from the others of its language, and the terms that set it apart."""
+    return weigh_terms(read_corpus_table(spark, data_dir, "documents")).audit()
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in eight even shards, clustered by language, source and length.
+
+    Another number of shards moves all cuts, so no ``grown_shard`` is promised.
+    """
+    sharding = Sharding()
+    return sharding.assign(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit(sharding.law).alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+        "curve_index",
+    )
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut and rearranged, with digests of the output and of its way back."""
+    infilling = Infilling()
+    examples = infilling.examples(read_corpus_table(spark, data_dir, "documents"))
+    restored = infilling.sentinels.restore(F.col("output"), F.col("form"))
+    digests = {"output_sha256": F.sha2("output", 256), "restored_sha256": F.sha2(restored, 256)}
+    return examples.withColumns(digests).drop("output")

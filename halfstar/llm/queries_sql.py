@@ -56,3 +56,106 @@ SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
            AND word_chars BETWEEN 3 * n_words AND 12 * n_words AS kept
 FROM measured
 """
+
+SOURCE_DIVERGENCE_SQL = r"""
+WITH docs AS (
+    SELECT row_number() OVER () AS doc, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+           translate(coalesce(text, ''),
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS body
+    FROM documents
+), uses AS (
+    SELECT doc, lang, source,
+           unnest(regexp_extract_all(body, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM docs
+), terms AS (
+    SELECT lang, term, count(*) AS lang_n FROM uses GROUP BY ALL HAVING count(DISTINCT doc) >= 10
+), counts AS (
+    SELECT lang, source, term, lang_n, count(doc) AS n
+    FROM (SELECT DISTINCT lang, source FROM docs) JOIN terms USING (lang)
+    LEFT JOIN uses USING (lang, source, term)
+    GROUP BY ALL
+), weights AS (
+    SELECT lang, source, term, n,
+           1 + 1000000000 * (n + 2)::HUGEINT // sum(n + 2) OVER own AS p,
+           1 + 1000000000 * (lang_n + 2)::HUGEINT // sum(lang_n + 2) OVER own AS q
+    FROM counts WINDOW own AS (PARTITION BY lang, source)
+    UNION ALL
+    SELECT DISTINCT lang, source, '', 0, 1, 1 FROM docs
+), items AS (
+    SELECT lang, a.source, 'pair' AS part, b.source AS item,
+           sum((a.p - b.p) * (a.p - b.p) // (a.p + b.p)) AS value
+    FROM weights a JOIN weights b USING (lang, term) WHERE a.source <> b.source GROUP BY ALL
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // (p + q)
+    FROM weights WHERE n > 0 AND p > q
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+       (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INT AS rank
+FROM items QUALIFY part = 'pair' OR rank <= 10
+"""
+
+DOCUMENT_SHARDS_SQL = """
+WITH RECURSIVE ranked AS (
+    SELECT doc_id, strlen(coalesce(text, '')) + 1 AS size, count(*) OVER () AS n,
+           [2 * rank() OVER (ORDER BY lang NULLS FIRST) + count(*) OVER (PARTITION BY lang),
+            2 * rank() OVER (ORDER BY source NULLS FIRST) + count(*) OVER (PARTITION BY source),
+            2 * rank() OVER (ORDER BY n_chars NULLS FIRST) + count(*) OVER (PARTITION BY n_chars)
+           ] AS ranks
+    FROM documents
+), walk(doc_id, size, cell, bit, entry, turn, curve_index) AS (
+    SELECT doc_id, size, [(r - 2) * 128 // n FOR r IN ranks], 7, 0::BIGINT, 0, 0::BIGINT FROM ranked
+    UNION ALL
+    SELECT doc_id, size, cell, bit - 1,
+           xor(entry, ([0, 0, 0, 3, 3, 6, 6, 5][visit] * 9 >> 3 - turn) & 7),
+           (turn + [1, 2, 2, 0, 0, 2, 2, 1][visit]) % 3, 8 * curve_index + visit - 1
+    FROM (
+        SELECT *, list_sum([((x >> bit) & 1) << i - 1 FOR x, i IN cell])::BIGINT AS corner,
+               list_position([0, 1, 3, 2, 6, 7, 5, 4],
+                             (xor(corner, entry) * 9 >> turn) & 7) AS visit
+        FROM walk WHERE bit >= 0
+    )
+), remainders AS (
+    SELECT [list_reduce(range(8), lambda r, _: xor(r >> 1, (r & 1) * 3988292384), byte)
+            FOR byte IN range(256)] AS remainder
+), checksums AS (
+    SELECT doc_id, xor(4294967295, list_reduce(
+        [('0x' || byte)::BIGINT FOR byte IN regexp_extract_all(hex(coalesce(text, '')), '..')],
+        lambda crc, byte: xor(crc >> 8, remainder[1 + (xor(crc, byte) & 255)]), 4294967295
+    )) AS text_crc32
+    FROM documents, remainders
+), placed AS (
+    SELECT *, ((2 * sum(size) OVER (ORDER BY curve_index, text_crc32, doc_id) - size) * 4
+               // sum(size) OVER ())::INT AS shard
+    FROM walk JOIN checksums USING (doc_id) WHERE bit < 0
+)
+SELECT doc_id, size, text_crc32, 'bytes' AS law, shard,
+       row_number() OVER (PARTITION BY shard ORDER BY curve_index, text_crc32, doc_id) - 1 AS slot,
+       NULL::INT AS grown_shard, curve_index
+FROM placed
+"""
+
+INFILLING_EXAMPLES_SQL = r"""
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS body, regexp_extract_all(body, '[^\n]*\n|[^\n]+') AS lines,
+           len(lines) AS n,
+           [('0x' || substr(sha256('7:' || doc_id), 8 * i + 1, 8))::BIGINT FOR i IN range(4)] AS h,
+           list_sort([h[1] % (n + 1), h[2] % (n + 1)]) AS cuts
+    FROM documents
+), parts AS (
+    SELECT doc_id, body, n,
+           CASE WHEN body = '' OR regexp_matches(body, '<[PSM]>') THEN 'plain'
+                WHEN h[4] % 100 < 50 THEN 'spm' ELSE 'psm' END AS form,
+           coalesce(array_to_string(lines[1:cuts[1]], ''), '') AS head,
+           coalesce(array_to_string(lines[cuts[1] + 1:cuts[2]], ''), '') AS middle,
+           coalesce(array_to_string(lines[cuts[2] + 1:n], ''), '') AS tail
+    FROM drawn
+)
+SELECT doc_id, n, form,
+       if(form = 'plain', NULL, length(head)) AS prefix_chars,
+       if(form = 'plain', NULL, length(middle)) AS middle_chars,
+       sha256(CASE form WHEN 'psm' THEN '<P>' || head || '<S>' || tail || '<M>' || middle
+                        WHEN 'spm' THEN '<S>' || tail || '<P>' || head || '<M>' || middle
+                        ELSE body END) AS output_sha256,
+       sha256(body) AS restored_sha256
+FROM parts
+"""
