@@ -6,7 +6,7 @@ import base64
 import gzip
 import hashlib
 import io
-import zlib
+import re
 from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 from typing import BinaryIO, NamedTuple
@@ -16,16 +16,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.llm import blobs
+from halfstar.llm.stretches import Stretch, stretches
 from halfstar.session import shuffle_partitions
 from halfstar.sources.storage import list_files
-from halfstar.workers import map_batches
+from halfstar.workers import as_batches, map_batches
 
 # A value of Spark or Arrow must stay under 2 GiB. This leaves room for a record's headers.
 MAX_BLOCK_BYTES = (2 << 30) - (16 << 20)
 
-_BATCH_BYTES = 8 << 20
+_MAX_HEAD_BYTES = 8 << 20
 _GZIP_LEVEL = 4
-_RECORDS = pa.schema([("file", pa.string()), ("record", pa.binary())])
+_RECORD_START = re.compile(rb"WARC/\d\.\d\d?\r?\n")
+_HEAD_END = re.compile(rb"\n\r?\n")
+# What follows a sound block: line ends, and then the next record or nothing.
+_BLOCK_END = re.compile(rb"[\r\n]{0,8}(?:WARC/|\Z)")
+_BLOCK_END_BYTES = 16
+_RECORDS = pa.schema(
+    {"file": pa.string(), "offset": pa.int64(), "record": pa.binary(), "problem": pa.string()}
+)
 _FILES = pa.schema([("file", pa.string()), ("kind", pa.string()), ("n_records", pa.int64())])
 
 _Converter = Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
@@ -61,7 +69,7 @@ def parse_record(data: bytes) -> Message:
     return record._replace(body=record.body[:length])
 
 
-def build_record(headers: dict[str, str | None], block: bytes) -> bytes:
+def build_record(headers: dict[str, str | int | None], block: bytes) -> bytes:
     """A WARC 1.1 record with the headers that have a value, and the block's length."""
     lines = [f"{name}: {value}\r\n" for name, value in headers.items() if value is not None]
     head = f"WARC/1.1\r\n{''.join(lines)}Content-Length: {len(block)}\r\n\r\n"
@@ -104,49 +112,91 @@ def convert_to_warc(rows: DataFrame, convert: _Converter, folder: str) -> None:
 def read_written_warc(spark: SparkSession, folder: str) -> DataFrame:
     """The records that `write_warc` stored, as `read_warc` gives them."""
     files = blobs.read_manifest(spark, folder)
-    return _read(files.select(F.lit(folder).alias("folder"), "file"))
+    return _read(files.select(F.lit(folder).alias("folder"), "file"), MAX_BLOCK_BYTES)
 
 
-def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """The ``file`` name and the ``record`` for each record of the file or the files under ``path``.
+def read_warc(spark: SparkSession, path: str, max_block_bytes: int = MAX_BLOCK_BYTES) -> DataFrame:
+    """``file``, ``offset``, ``record`` and ``problem`` for the file or the files under ``path``.
 
-    Files may be plain or gzipped and of any size; each is streamed by one task. Where a file is
-    damaged, or states a block beyond `MAX_BLOCK_BYTES`, its records so far are followed by one row
-    with a null record.
+    Files may be plain or gzipped and of any size; each is streamed by one task. The offset is where
+    a record starts in its file, or where its gzip member does. A damaged record or member, other
+    bytes between records, and a block beyond ``max_block_bytes`` each give a row with a null record
+    and the problem; adjoining damage may share one. Reading goes on with the next intact record.
+    ``max_block_bytes`` also bounds the memory that a false Content-Length can cost.
     """
     listing = list_files(spark, path)
     folder, name = (F.regexp_extract("path", "(?s)(.*)/(.*)", group) for group in (1, 2))
-    return _read(listing.select(folder.alias("folder"), name.alias("file")))
-
-
-def _read(files: DataFrame) -> DataFrame:
+    return _read(listing.select(folder.alias("folder"), name.alias("file")), max_block_bytes)
+
+
+def scan_records(
+    file: BinaryIO, max_block_bytes: int = MAX_BLOCK_BYTES
+) -> Iterator[tuple[int, bytes | None, str | None]]:
+    """The offsets, records and problems that `read_warc` finds in one open file."""
+    for stretch in stretches(file, _RECORD_START):
+        yield from _stray_bytes(stretch, stretch.skip_to(_RECORD_START))
+        while stretch.data:
+            offset, record, problem = stretch.offset_of(0), None, None
+            try:
+                size = _record_size(stretch, max_block_bytes)
+                record = b"".join([memoryview(stretch.data)[:size], b"\r\n\r\n"])
+            except ValueError as error:
+                # A false length may reach over intact records, so search from right here.
+                size, problem = 1, str(error)
+            last_member = stretch.offset_of(size - 1)
+            stretch.drop(size)
+            skipped = stretch.skip_to(_RECORD_START)
+            if not stretch.ended_in(last_member):
+                yield offset, record, problem
+            yield from _stray_bytes(stretch, skipped if record else None)
+        if stretch.damage:
+            yield stretch.damage.offset, None, str(stretch.damage)
+
+
+def _stray_bytes(stretch: Stretch, offset: int | None) -> Iterator[tuple[int, None, str]]:
+    if offset is not None and not stretch.ended_in(offset):
+        yield offset, None, "the bytes here are not a record"
+
+
+def _record_size(stretch: Stretch, max_block_bytes: int) -> int:
+    """Read in the record that a stretch starts with, and measure it to the end of its block."""
+    data = stretch.data
+    while not (head_end := _HEAD_END.search(data, 0, _MAX_HEAD_BYTES)):
+        if len(data) >= _MAX_HEAD_BYTES or not stretch.fill(len(data) + 1):
+            raise ValueError("the record's headers do not end")
+    head = bytes(data[: head_end.end()])
+    inner = _RECORD_START.search(head, 1)
+    if inner and b"\nwarc-type:" in head[inner.start() :].lower():
+        raise ValueError("the record's headers break off")
+    length = _block_length(Message.parse(head))
+    if length > max_block_bytes:
+        raise ValueError(f"the record states {length} bytes, and the limit is {max_block_bytes}")
+    size = len(head) + length
+    stretch.fill(size + _BLOCK_END_BYTES)
+    is_followed = len(data) >= size and _BLOCK_END.match(data, size)
+    if _RECORD_START.search(data, len(head), size):
+        # The block holds records of its own, or it is cut short and has swallowed the next ones.
+        labelled = Message.parse(head).get("WARC-Block-Digest")
+        is_whole = is_followed and digest_matches(labelled, data[len(head) : size]) is not False
+    else:
+        is_whole = is_followed or data.startswith(b"\r\n\r\n", size)
+    if not is_whole:
+        raise ValueError("the record does not end where its Content-Length says")
+    return size
+
+
+def _read(files: DataFrame, max_block_bytes: int) -> DataFrame:
     dealt = files.repartition(shuffle_partitions(files.sparkSession))
-    return map_batches(dealt, _read_files, _RECORDS)
+    return map_batches(dealt, _read_files, _RECORDS, max_block_bytes=max_block_bytes)
 
 
-def _read_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_files(
+    batches: Iterable[pa.RecordBatch], max_block_bytes: int
+) -> Iterator[pa.RecordBatch]:
     for row in chain.from_iterable(batch.to_pylist() for batch in batches):
-        records, n_bytes = [], 0
         with blobs.open_file(row["folder"], row["file"]) as file:
-            for record in _records(io.BufferedReader(file, 1 << 20)):
-                records.append(record)
-                n_bytes += len(record or b"")
-                if n_bytes >= _BATCH_BYTES:
-                    yield pa.record_batch([[row["file"]] * len(records), records], _RECORDS)
-                    records, n_bytes = [], 0
-        yield pa.record_batch([[row["file"]] * len(records), records], _RECORDS)
-
-
-def _records(stream: io.BufferedReader) -> Iterator[bytes | None]:
-    if stream.peek(2).startswith(b"\x1f\x8b"):
-        stream = gzip.GzipFile(fileobj=stream)
-    try:
-        while head := _read_head(stream):
-            if head.strip():
-                length = _block_length(Message.parse(head))
-                yield b"".join([head, *_read_block(stream, length), b"\r\n\r\n"])
-    except (ValueError, EOFError, gzip.BadGzipFile, zlib.error):
-        yield None
+            findings = scan_records(io.BufferedReader(file, 1 << 20), max_block_bytes)
+            yield from as_batches(((row["file"], *found) for found in findings), _RECORDS)
 
 
 def _write_files(
@@ -173,17 +223,6 @@ def _read_head(stream: BinaryIO) -> bytes:
     return b"".join(lines)
 
 
-def _read_block(stream: BinaryIO, length: int) -> Iterator[bytes]:
-    """Read piece by piece, as a damaged header may state more bytes than any memory holds."""
-    if length > MAX_BLOCK_BYTES:
-        raise ValueError("the record is too large for a row")
-    while length:
-        if not (piece := stream.read(min(length, _BATCH_BYTES))):
-            raise EOFError
-        length -= len(piece)
-        yield piece
-
-
 def _parse_head(head: bytes) -> tuple[str, list[tuple[str, str]]]:
     first_line, *lines = head.decode(errors="replace").split("\n")
     headers = []
