@@ -4,6 +4,9 @@ Both derivatives name their response in ``WARC-Refers-To`` and take over its tar
 The metadata record also names the text record in ``WARC-Concurrent-To``. Its JSON block keeps all
 of the response's WARC and HTTP headers in their order, and with them its digests. New record ids
 are name-based UUIDs, so a retried task or a second run yields the very same records.
+
+A page of any size is converted whole, in parts. The text of a page with several parts is a
+segmented record: a conversion record and its continuations. Each part has a metadata record.
 """
 
 from __future__ import annotations
@@ -11,12 +14,15 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.payloads import Page, read_page
+from halfstar.llm.markup import Page
+from halfstar.llm.payloads import PART_BYTES, read_page
 from halfstar.llm.texts import text_slices
 from halfstar.llm.warc import (
     Message,
@@ -27,7 +33,7 @@ from halfstar.llm.warc import (
     parse_record,
     read_written_warc,
 )
-from halfstar.workers import as_batch, map_batches
+from halfstar.workers import as_batches, map_batches
 
 _METADATA, _TEXT = "wat", "wet"
 _UNKNOWN_DATE = "1970-01-01T00:00:00Z"
@@ -45,25 +51,29 @@ _HEADER_COLUMNS = {
     "block_digest": "WARC-Block-Digest",
     "source_payload_digest": "WARC-Refers-To-Payload-Digest",
     "truncated": "WARC-Truncated",
+    "segment": "WARC-Segment-Number",
 }
 
 
-def derive_records(records: DataFrame) -> DataFrame:
+def derive_records(records: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
     """For each response in the binary column ``record``, its derivatives: ``kind`` and ``record``.
 
     Every response gets a 'wat' record, and one with HTML or plain text also a 'wet' record, even if
-    its text is empty. Other kinds of record get none. Nothing is lost silently: a null or broken
-    record, or a body that cannot be decoded, gets a 'wat' record that states the ``Problem``, and
-    wrong digests are reported there too. The text of a response that was cut off is kept, and
-    marked by ``WARC-Truncated``. Repeated rows give repeated, equal records. Further columns are
-    ignored.
+    its text is empty. A body that inflates beyond ``part_bytes`` gets both for each such part, so
+    that size bounds memory and drops nothing. Other kinds of record get none.
+
+    A null or broken record, or a body that cannot be decoded, gets a 'wat' record that states the
+    ``Problem``. Wrong digests and undecodable characters are reported there too. The text of a page
+    that breaks off is kept, and marked by ``WARC-Truncated``. The ``file``, ``offset`` and
+    ``problem`` from `read_warc` are passed on if all three are there; other columns are ignored.
+    Repeated rows give repeated, equal records.
     """
-    return map_batches(_raw(records), _derive_all, _DERIVED)
+    return map_batches(_raw(records, part_bytes), _derive_all, _DERIVED, part_bytes=part_bytes)
 
 
-def build_derivatives(records: DataFrame, folder: str) -> DataFrame:
+def build_derivatives(records: DataFrame, folder: str, part_bytes: int = PART_BYTES) -> DataFrame:
     """Write the `derive_records` as WAT and WET files into ``folder``, and `describe` the files."""
-    convert_to_warc(_raw(records), _derive_all, folder)
+    convert_to_warc(_raw(records, part_bytes), partial(_derive_all, part_bytes=part_bytes), folder)
     return describe(read_written_warc(records.sparkSession, folder))
 
 
@@ -80,45 +90,47 @@ def describe(derived: DataFrame) -> DataFrame:
         return F.when(F.col("head").contains(label), F.substring_index(rest, "\r\n", 1))
 
     headers = (value(header).alias(name) for name, header in _HEADER_COLUMNS.items())
-    return rows.select(*headers, block.cast("string").alias("content"))
+    described = rows.select(*headers, block.cast("string").alias("content"))
+    return described.withColumn("segment", F.col("segment").try_cast("int"))
 
 
-def _raw(records: DataFrame) -> DataFrame:
-    return records.select(F.col("record").cast("binary"))
+def _raw(records: DataFrame, part_bytes: int) -> DataFrame:
+    if part_bytes < 4:
+        raise ValueError(f"part_bytes must have room for a byte order mark: {part_bytes}")
+    origin = [("file", "string"), ("offset", "bigint"), ("problem", "string")]
+    is_known = set(origin) <= set(records.dtypes)
+    fields = (name if is_known else F.lit(None).cast(kind).alias(name) for name, kind in origin)
+    return records.select(F.coalesce(F.col("record").cast("binary"), F.lit(b"")), *fields)
 
 
-def _derive_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in text_slices(batch["record"], _SLICE_BYTES):
-            records = batch["record"][part].to_pylist()
-            yield as_batch([row for data in records for row in _derive(data or b"")], _DERIVED)
+def _derive_all(batches: Iterable[pa.RecordBatch], part_bytes: int) -> Iterator[pa.RecordBatch]:
+    slices = (batch[part] for batch in batches for part in text_slices(batch[0], _SLICE_BYTES))
+    rows = chain.from_iterable(zip(*some.to_pydict().values()) for some in slices)
+    return as_batches(chain.from_iterable(_derive(*row, part_bytes) for row in rows), _DERIVED)
 
 
-def _derive(data: bytes) -> Iterator[tuple[str, bytes]]:
-    envelope, page = {}, None
+def _derive(
+    data: bytes, file: str | None, offset: int | None, problem: str | None, part_bytes: int
+) -> Iterator[tuple[str, bytes]]:
+    envelope = {} if file is None else {"Container": {"Filename": file, "Offset": offset}}
     try:
         source = parse_record(data)
-    except ValueError as problem:
-        source, envelope["Problem"] = Message.parse(data), str(problem)
+    except ValueError as error:
+        source, findings, parts = Message.parse(data), {"Problem": problem or str(error)}, None
     else:
         if (source.get("WARC-Type") or "").lower() != "response":
             return
-        envelope, page = _inspect(source)
-
-    name = source.get("WARC-Record-ID") or digest(data)
-    text_id = None if page is None else _record_id(_TEXT, name)
-    block = json.dumps({"WARC-Headers": source.headers, **envelope}, separators=(",", ":")).encode()
-    headers = _headers(source, "metadata", _record_id(_METADATA, name), "application/json", block)
-    yield _METADATA, build_record({**headers, "WARC-Concurrent-To": text_id}, block)
-    if page is not None:
-        block = page.text.encode(errors="replace")
-        headers = _headers(source, "conversion", text_id, "text/plain; charset=utf-8", block)
-        reason = source.get("WARC-Truncated") or ("unspecified" if page.cut_off else None)
-        yield _TEXT, build_record({**headers, "WARC-Truncated": reason}, block)
+        findings, parts = _inspect(source, part_bytes)
+    envelope |= {"WARC-Headers": source.headers, **findings}
+    name = source.get("WARC-Record-ID") or f"{digest(data)} {file} {offset}"
+    if parts is None:
+        yield _METADATA, _metadata_record(source, name, envelope)
+    else:
+        yield from _convert(source, name, envelope, parts)
 
 
-def _inspect(source: Message) -> tuple[dict, Page | None]:
-    """What the metadata record says about a response, and the response's page if it has one."""
+def _inspect(source: Message, part_bytes: int) -> tuple[dict, Iterator[Page] | None]:
+    """What the metadata record says about a response, and the parts of its page if it has one."""
     found = {"Block-Digest-Valid": digest_matches(source.get("WARC-Block-Digest"), source.body)}
     if not source.body.startswith(b"HTTP/"):
         return found, None
@@ -130,10 +142,44 @@ def _inspect(source: Message) -> tuple[dict, Page | None]:
         "Payload-Digest-Valid": digest_matches(source.get("WARC-Payload-Digest"), response.body),
     }
     try:
-        page = read_page(response)
+        first = next(parts := read_page(response, part_bytes), None)
     except ValueError as problem:
         return found | {"Problem": str(problem)}, None
-    return found if page is None else found | {"Title": page.title, "Links": page.links}, page
+    return found, first and chain([first], parts)
+
+
+def _convert(
+    source: Message, name: str, envelope: dict, parts: Iterable[Page]
+) -> Iterator[tuple[str, bytes]]:
+    n_bytes = 0
+    for number, page in enumerate(parts, start=1):
+        part_name = name if number == 1 else f"{name} {number}"
+        text_id, block = _record_id(_TEXT, part_name), page.text.encode(errors="replace")
+        n_replaced = page.text.count("\N{REPLACEMENT CHARACTER}")
+        flaws = {"Problem": page.problem, "Replacement-Characters": n_replaced}
+        found = {"Title": page.title, "Links": page.links} | {k: v for k, v in flaws.items() if v}
+        yield _METADATA, _metadata_record(source, part_name, envelope | found, text_id)
+
+        n_bytes += len(block)
+        headers = _headers(source, "conversion", text_id, "text/plain; charset=utf-8", block)
+        if number > 1:
+            headers["WARC-Type"], headers["Content-Type"] = "continuation", None
+            headers["WARC-Segment-Origin-ID"] = _record_id(_TEXT, name)
+            headers["WARC-Segment-Total-Length"] = n_bytes if page.is_last else None
+        if number > 1 or not page.is_last:
+            headers["WARC-Segment-Number"] = number
+        if page.is_last:
+            reason = page.problem and "unspecified"
+            headers["WARC-Truncated"] = source.get("WARC-Truncated") or reason
+        yield _TEXT, build_record(headers, block)
+
+
+def _metadata_record(
+    source: Message, name: str, envelope: dict, text_id: str | None = None
+) -> bytes:
+    block = json.dumps(envelope, separators=(",", ":")).encode()
+    headers = _headers(source, "metadata", _record_id(_METADATA, name), "application/json", block)
+    return build_record({**headers, "WARC-Concurrent-To": text_id}, block)
 
 
 def _headers(source: Message, kind: str, record_id: str, content_type: str, block: bytes) -> dict:

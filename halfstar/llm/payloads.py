@@ -1,134 +1,176 @@
-"""From an HTTP response to the text, title and links of its page."""
+"""From an HTTP response to its page, in parts of bounded size however far its body inflates."""
 
 from __future__ import annotations
 
-import html
+import codecs
 import io
-import re
 import zlib
-from contextlib import suppress
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from itertools import chain
 from typing import NamedTuple
 
+import pyarrow as pa
+import zstandard
+
+from halfstar.llm.markup import CHARSET, Page, Scanner
 from halfstar.llm.warc import Message
 
-# A compressed body that would inflate beyond this is taken for a decompression bomb.
-MAX_INFLATED_BYTES = 1 << 28
+PART_BYTES = 1 << 24
 
-# zlib's codes for a stream with a gzip or zlib wrapper, and for one without.
-_WRAPPED, _BARE = zlib.MAX_WBITS | 32, -zlib.MAX_WBITS
 _HTML_TYPES = ("text/html", "application/xhtml+xml")
-_CHARSET = re.compile(r"""charset\s*=\s*["']?([\w.:-]+)""", re.I)
-
-# Each pattern also accepts the end of the page, so unclosed markup cannot make it quadratic.
-_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+"""
-_UNSEEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript)(?![\w-]).*?(?:</\1\s*>|\Z)", re.I | re.S
-)
-_TITLE = re.compile(rf"<title(?![\w-]){_ATTRIBUTES}>?(.*?)(?:</title\s*>|\Z)", re.I | re.S)
-_TAG = re.compile(rf"<(/?[a-zA-Z][\w:-]*+|[!?])({_ATTRIBUTES})>?")
-_LINK = re.compile(r"""\s(?:href|src)\s*=\s*(?:"([^"]*)|'([^']*)|(\S+))""", re.I)
-
-# The elements that start a new line, and those that keep their neighbours apart within one.
-_BLOCKS = frozenset(
-    "address article aside blockquote br dd details div dl dt fieldset figcaption figure footer "
-    "form h1 h2 h3 h4 h5 h6 header hr li main nav ol p pre section summary table tr ul".split()
-)
-_CELLS = frozenset(("button", "option", "td", "th"))
-# Browsers ignore this character in text, so it is free to mark where a line ends.
-_BREAK = "\0"
-_GAPS = {
-    slash + name: _BREAK if name in _BLOCKS else " "
-    for name in _BLOCKS | _CELLS
-    for slash in ("", "/")
+_BYTE_ORDER_MARKS = {
+    codecs.BOM_UTF8: "utf-8-sig",
+    codecs.BOM_UTF32_LE: "utf-32",
+    codecs.BOM_UTF32_BE: "utf-32",
+    codecs.BOM_UTF16_LE: "utf-16",
+    codecs.BOM_UTF16_BE: "utf-16",
 }
+# What these labels mean on the web.
+_MEANT_CHARSETS = {"iso8859-1": "cp1252", "utf-16": "utf-16-le", "utf-32": "utf-32-le"}
+_PRESCAN_BYTES = 1 << 10
+# So many compressed bytes inflate to some 8 MiB at most.
+_DEFLATE_STEP, _ZSTD_STEP = 1 << 13, 1 << 8
+_BROTLI_STEP = 1 << 12
+_DAMAGE = (ValueError, OSError, zlib.error, zstandard.ZstdError)
 
 
-class Page(NamedTuple):
-    """``links`` are (element, URL as written) for every href and src.
-
-    A page is ``cut_off`` if its chunked or compressed body stops before its end mark.
-    """
-
-    text: str
-    title: str | None = None
-    links: tuple[tuple[str, str], ...] = ()
-    cut_off: bool = False
+class _Part(NamedTuple):
+    content: bytes
+    is_last: bool
+    problem: str | None = None
 
 
-def read_page(response: Message) -> Page | None:
-    """The page in an HTML or plain-text response; None for other content.
+def read_page(response: Message, part_bytes: int = PART_BYTES) -> Iterator[Page]:
+    """The page of an HTML or plain-text response, a part for each ``part_bytes`` of decoded body.
 
-    Raises ValueError if the body's transfer or content encoding cannot be undone.
+    Other content has no parts. Bodies may be chunked, and compressed by gzip, deflate, Brotli and
+    Zstandard in any order. One that breaks off gives its text so far, and says so in its last part.
+    Raises ValueError if nothing of it can be decoded.
     """
     content_type = response.get("Content-Type") or _HTML_TYPES[0]
     media_type = content_type.partition(";")[0].strip().lower()
     if media_type not in (*_HTML_TYPES, "text/plain"):
+        return
+    parts = _parts(response, part_bytes)
+    first = next(parts)
+    if first.problem and not first.content:
+        raise ValueError(first.problem)
+
+    marked = (name for mark, name in _BYTE_ORDER_MARKS.items() if first.content.startswith(mark))
+    in_header = CHARSET.search(content_type)
+    charset = next(marked, None) or _codec(in_header and in_header[1])
+    if charset is None and media_type in _HTML_TYPES:
+        charset = _own_charset([first] if first.is_last else _parts(response, part_bytes))
+    decoder, scanner = codecs.getincrementaldecoder(charset or "utf-8")("replace"), Scanner()
+    for content, is_last, problem in chain([first], parts):
+        text = decoder.decode(content, is_last)
+        page = scanner.feed(text, is_last) if media_type in _HTML_TYPES else Page(text)
+        yield page._replace(problem=problem or page.problem, is_last=is_last)
+
+
+def _codec(label: str | None) -> str | None:
+    """Python's name for a charset, or None if there is no such text encoding."""
+    try:
+        b"\xff".decode(label or "?", "replace")
+    except (LookupError, UnicodeError):
         return None
-    body, all_chunks = _unchunk(response.body, response.get("Transfer-Encoding") or "")
-    body, all_inflated = _inflate(body, (response.get("Content-Encoding") or "identity").lower())
-    content = _decode(body, content_type)
-    page = parse_html(content) if media_type in _HTML_TYPES else Page(content)
-    return page if all_chunks and all_inflated else page._replace(cut_off=True)
-
-
-def parse_html(markup: str) -> Page:
-    """The visible text, with a line for each block and all other white space as single spaces."""
-    markup, title = _UNSEEN.sub("", markup.replace(_BREAK, "")), None
-    if found := _TITLE.search(markup):
-        markup, title = markup[: found.start()] + markup[found.end() :], _plain(found[1])
-    # Text alternates with the name and the attributes of a tag.
-    pieces = _TAG.split(markup)
-    links = [
-        (name.lower(), html.unescape(link[link.lastindex]))
-        for name, attributes in zip(pieces[1::3], pieces[2::3])
-        if attributes and (link := _LINK.search(attributes))
-    ]
-    del pieces[2::3]
-    pieces[1::2] = [_GAPS.get(name.lower(), "") for name in pieces[1::2]]
-    return Page(_plain("".join(pieces)), title, tuple(links))
-
-
-def _plain(text: str) -> str:
-    lines = filter(None, html.unescape(text).split(_BREAK))
-    return "\n".join(filter(None, map(_single_spaced, lines)))
-
-
-def _single_spaced(line: str) -> str:
-    # The space is the only printable white space, so most lines need not be taken apart.
-    return line.strip() if line.isprintable() and "  " not in line else " ".join(line.split())
-
-
-def _unchunk(body: bytes, encoding: str) -> tuple[bytes, bool]:
-    """The body without its transfer encoding, and whether all of it was there."""
-    if "chunked" not in encoding.lower() or not body:
-        return body, True
-    stream, chunks = io.BytesIO(body), []
+    name = codecs.lookup(label).name
+    return _MEANT_CHARSETS.get(name, name)
+
+
+def _own_charset(parts: Iterable[_Part]) -> str | None:
+    """The charset that a page declares, however late. One that ASCII could not spell is wrong."""
+    scanner = Scanner()
+    for part in parts:
+        for at in range(0, len(part.content), _PRESCAN_BYTES):
+            scanner.feed(part.content[at : at + _PRESCAN_BYTES].decode("latin-1"), is_last=False)
+            if scanner.charset:
+                name = _codec(scanner.charset)
+                return name if name and b"<meta>".decode(name, "replace") == "<meta>" else None
+    return None
+
+
+def _parts(response: Message, part_bytes: int) -> Iterator[_Part]:
+    pending, problem = bytearray(), None
+    try:
+        for piece in _decoded(response):
+            pending += piece
+            while len(pending) > part_bytes:
+                yield _Part(bytes(pending[:part_bytes]), is_last=False)
+                del pending[:part_bytes]
+    except _DAMAGE as error:
+        problem = f"the body cannot be decoded to its end: {error}"
+    yield _Part(bytes(pending), True, problem)
+
+
+def _decoded(response: Message) -> Iterable[bytes]:
+    """The body without its encodings, which are undone from the last applied to the first."""
+    listed = (response.get(name) or "" for name in ("Content-Encoding", "Transfer-Encoding"))
+    encodings = " ".join(listed).lower().replace(",", " ").split() if response.body else []
+    pieces = [response.body]
+    for encoding in reversed(encodings):
+        if encoding not in _DECODERS:
+            raise ValueError(f"the encoding '{encoding}' is unknown")
+        pieces = _DECODERS[encoding](pieces)
+    return pieces
+
+
+def _unchunk(pieces: Iterable[bytes]) -> Iterator[bytes]:
+    stream = io.BytesIO(body := b"".join(pieces))
     while (line := stream.readline()) and (size := int(line.partition(b";")[0], 16)) > 0:
-        chunks.append(stream.read(min(size, len(body))))
+        yield stream.read(min(size, len(body)))
         stream.readline()
-    return b"".join(chunks), bool(line)
-
-
-def _inflate(body: bytes, encoding: str) -> tuple[bytes, bool]:
-    """The body without its content encoding, and whether all of it was there."""
-    if encoding == "identity" or not body:
-        return body, True
-    # Many servers send 'deflate' without the zlib wrapper that HTTP asks for.
-    for form in (_WRAPPED, _BARE) if encoding == "deflate" else (_WRAPPED,):
-        inflater = zlib.decompressobj(form)
-        with suppress(zlib.error):
-            inflated = inflater.decompress(body, MAX_INFLATED_BYTES)
-            if inflater.unconsumed_tail:
-                raise ValueError(f"the body inflates beyond {MAX_INFLATED_BYTES} bytes")
-            return inflated, inflater.eof
-    raise ValueError(f"the {encoding} body cannot be inflated")
-
-
-def _decode(body: bytes, content_type: str) -> str:
-    """Decode by the header's charset, else by the page's own, else as UTF-8."""
-    declared = _CHARSET.search(content_type) or _CHARSET.search(body[:1024].decode("latin-1"))
+    if not line:
+        raise ValueError("the last chunk is missing")
+
+
+def _inflate(pieces: Iterable[bytes], begin: Callable, step: int) -> Iterator[bytes]:
+    """Inflate one member or frame after another. Padding between and after them is skipped."""
+    inflater = None
+    for data in (piece[at : at + step] for piece in pieces for at in range(0, len(piece), step)):
+        while data:
+            if inflater is None or inflater.eof:
+                if inflater and not (data := data.lstrip(b"\0\r\n ")):
+                    break
+                inflater = begin(data)
+            yield inflater.decompress(data)
+            data = inflater.unused_data
+    if not (inflater and inflater.eof):
+        raise ValueError("the compressed stream breaks off")
+
+
+def _begin_wrapped(_: bytes):
+    return zlib.decompressobj(zlib.MAX_WBITS | 32)
+
+
+def _begin_deflate(start: bytes):
+    """Many servers send 'deflate' without the zlib wrapper that HTTP asks for."""
     try:
-        content = body.decode(declared[1] if declared else "utf-8", errors="replace")
-    except (LookupError, UnicodeError):
-        content = body.decode(errors="replace")
-    return content.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}")
+        _begin_wrapped(start).decompress(start[:2])
+    except zlib.error:
+        return zlib.decompressobj(-zlib.MAX_WBITS)
+    return _begin_wrapped(start)
+
+
+def _begin_zstd(_: bytes):
+    return zstandard.ZstdDecompressor().decompressobj()
+
+
+def _unbrotli(pieces: Iterable[bytes]) -> Iterator[bytes]:
+    stream = pa.CompressedInputStream(pa.BufferReader(b"".join(pieces)), "brotli")
+    while piece := stream.read(_BROTLI_STEP):
+        yield piece
+
+
+_gunzip = partial(_inflate, begin=_begin_wrapped, step=_DEFLATE_STEP)
+_DECODERS = {
+    "br": _unbrotli,
+    "chunked": _unchunk,
+    "deflate": partial(_inflate, begin=_begin_deflate, step=_DEFLATE_STEP),
+    "gzip": _gunzip,
+    "identity": iter,
+    "none": iter,
+    "x-gzip": _gunzip,
+    "zstd": partial(_inflate, begin=_begin_zstd, step=_ZSTD_STEP),
+}

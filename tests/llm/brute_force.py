@@ -5,10 +5,12 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Mapping
+from html.parser import HTMLParser
 from itertools import combinations
 
 from tokenizers import Tokenizer
 
+from halfstar.llm.markup import BLOCKS, CELLS
 from halfstar.llm.tokens import default_tokenizer
 
 Corpus = Mapping[int, str | None]
@@ -99,3 +101,42 @@ def token_ids(corpus: Corpus, path: str | None = None) -> dict[int, list[int]]:
     tokenizer, doc_ids = Tokenizer.from_file(path or default_tokenizer()), sorted(corpus)
     encoded = tokenizer.encode_batch([corpus[i] or "" for i in doc_ids], add_special_tokens=False)
     return {doc_id: [*encoding.ids, 1] for doc_id, encoding in zip(doc_ids, encoded)}
+
+
+class _PageParser(HTMLParser):
+    def __init__(self) -> None:
+        super().__init__()
+        self.lines, self.titles, self.links, self.hidden_by = [""], [], [], []
+
+    def handle_starttag(self, tag, attributes):
+        self.links += [(tag, value) for name, value in attributes if name in ("href", "src")]
+        self.separate(tag)
+        if tag in ("script", "style", "template", "noscript", "title"):
+            self.hidden_by.append(tag)
+            self.titles += [""] * (tag == "title")
+
+    def handle_endtag(self, tag):
+        if self.hidden_by[-1:] == [tag]:
+            self.hidden_by.pop()
+        self.separate(tag)
+
+    def handle_data(self, data):
+        if not self.hidden_by:
+            self.lines[-1] += data
+        elif self.hidden_by[-1] == "title":
+            self.titles[-1] += data
+
+    def separate(self, tag):
+        if not self.hidden_by:
+            self.lines += [""] * (tag in BLOCKS)
+            self.lines[-1] += " " * (tag in CELLS)
+
+
+def page_by_parser(markup: str) -> tuple[str, str | None, tuple]:
+    """A page's text, title and links, by the HTML parser of the standard library."""
+    parser = _PageParser()
+    parser.feed(markup)
+    parser.close()
+    lines = filter(None, (" ".join(line.split()) for line in parser.lines))
+    title = " ".join(parser.titles[0].split()) if parser.titles else None
+    return "\n".join(lines), title, tuple(parser.links)

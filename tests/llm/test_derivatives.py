@@ -3,17 +3,21 @@
 import gzip
 import hashlib
 import json
-import time
+import tracemalloc
 import zlib
 
+import pyarrow as pa
 import pytest
+import zstandard
 
 from halfstar.llm import warc
 from halfstar.llm.derivatives import build_derivatives, derive_records, describe
-from halfstar.llm.payloads import Page, parse_html, read_page
+from halfstar.llm.markup import Page, parse_html
+from halfstar.llm.payloads import read_page
 from halfstar.llm.warc import Message
 from halfstar.session import literal_frame
-from tests.llm.support import prose, with_clashing_columns
+from tests.llm.brute_force import page_by_parser
+from tests.llm.support import prose, sample_table, with_clashing_columns
 
 PAGE = (
     "<!doctype html><html><head><title>Caf&eacute; news</title><style>p {}</style></head>"
@@ -22,6 +26,7 @@ PAGE = (
     "<table><tr><td>é<td>b</table><img src=pic.png>"
 )
 TEXT = "Big news\n1 < 2 & bold\nnext link\né b"
+UTF8_HTML = "Content-Type: text/html; charset=utf-8"
 
 
 def http(body, *headers):
@@ -48,33 +53,72 @@ def test_html_becomes_text_title_and_links():
     assert parse_html(PAGE) == Page(TEXT, "Café news", (("a", "/x?a=1&b=2"), ("img", "pic.png")))
 
 
-def test_every_kind_of_white_space_becomes_one_space():
-    for space in filter(str.isspace, map(chr, range(0x110000))):
-        assert parse_html(f"{space}a{space}b{space}<p>{space}<p>c {space}d").text == "a b\nc d"
-
-
-@pytest.mark.parametrize("markup", ["<", "<a ", "<a b='", "<!--", "<script", "<title>", "<a = "])
-def test_unclosed_markup_takes_linear_time(markup):
-    started = time.process_time()
-    assert parse_html("start" + markup * 200_000).text.startswith("start")
-    assert time.process_time() - started < 5
-
-
-@pytest.mark.parametrize(
-    ("body", "headers"),
-    [
-        (b"caf\xe9", ["content-type: text/html;", "  charset=ISO-8859-1"]),
-        (b"<meta charset='latin-1'>caf\xe9", []),
-        ("café".encode(), ["Content-Type: text/plain; charset=no-such"]),
-        (gzip.compress("café".encode()), ["Content-Encoding: gzip"]),
-        (zlib.compress("café".encode()), ["Content-Encoding: deflate"]),
-        (zlib.compress("café".encode())[2:-4], ["Content-Encoding: deflate"]),
-        (b"4;x\r\ncaf\xc3\r\n1\r\n\xa9\r\n0\r\n\r\n", ["Transfer-Encoding: chunked"]),
-    ],
-    ids=["header", "meta", "unknown", "gzip", "deflate", "bare deflate", "chunked"],
-)
-def test_bodies_are_decoded(body, headers):
-    assert read_page(Message.parse(http(body, *headers))) == Page("café")
+CAFE = "café".encode()
+HALVES = CAFE[:4], CAFE[4:]
+BODIES = {
+    "header": (b"caf\xe9", "content-type: text/html;", "  charset=ISO-8859-1"),
+    "meta": (b"<meta charset='latin-1'>caf\xe9",),
+    "late meta": (b"<!-- <meta charset=koi8-r>%b--><meta charset=latin-1>caf\xe9" % (b" " * 5000),),
+    "last meta": (b'caf\xe9<meta content="text/html; charset=cp1252" http-equiv=content-type>',),
+    "xml": (b"<?xml version='1.0' encoding='latin-1'?>caf\xe9",),
+    "no declaration": (b"<script charset=koi8-r></script><meta content='charset=big5'>" + CAFE,),
+    "impossible meta": (b"<meta charset=utf-16>" + CAFE,),
+    "byte order mark": ("café".encode("utf-16"), "Content-Type: text/plain; charset=utf-8"),
+    "unknown": (CAFE, "Content-Type: text/plain; charset=no-such"),
+    "no charset": (CAFE, "Content-Type: text/plain; charset=zlib"),
+    "gzip": (gzip.compress(CAFE), "Content-Encoding: gzip"),
+    "members": (b"".join(map(gzip.compress, HALVES)) + b"\r\n", "Content-Encoding: gzip"),
+    "deflate": (zlib.compress(CAFE), "Content-Encoding: deflate"),
+    "bare deflate": (zlib.compress(CAFE)[2:-4], "Content-Encoding: deflate"),
+    "zstd": (b"".join(map(zstandard.compress, HALVES)), "Content-Encoding: zstd"),
+    "stacked": (pa.compress(gzip.compress(CAFE), "brotli", True), "Content-Encoding: GZIP, br"),
+    "chunked": (b"4;x\r\ncaf\xc3\r\n1\r\n\xa9\r\n0\r\n\r\n", "Transfer-Encoding: chunked"),
+}
+
+
+@pytest.mark.parametrize("name", BODIES)
+def test_bodies_are_decoded_whole_and_in_parts(name):
+    message = Message.parse(http(*BODIES[name]))
+    assert list(read_page(message)) == [Page("café")]
+    assert "".join(part.text for part in read_page(message, 4)) == "café"
+
+
+def test_a_decompression_bomb_keeps_its_whole_text_in_little_memory():
+    megabyte = gzip.compress(b"<p>" + b"x" * (1 << 20))
+    message = Message.parse(http(megabyte * 300, "Content-Encoding: gzip", UTF8_HTML))
+    tracemalloc.start()
+    n_characters = sum(len(part.text) for part in read_page(message, 1 << 20))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert n_characters == (300 << 20) + 299 and peak < 30 << 20
+
+
+def test_the_text_of_a_large_page_is_a_segmented_record(spark):
+    markup = "".join(f"<p>é{i} <a href=/{i}>{prose(i, 9)}</a>" for i in range(50))
+    data = response(1, http(gzip.compress(markup.encode()), "Content-Encoding: gzip"))
+    derived = derive_records(frame(spark, [data]), part_bytes=500)
+    records = [warc.parse_record(row.record) for row in derived.collect()]
+    metadata, (first, *later) = records[::2], records[1::2]
+
+    text, _, links = page_by_parser(markup)
+    assert b"".join(part.body for part in (first, *later)).decode() == text
+    assert [tuple(link) for own in metadata for link in json.loads(own.body)["Links"]] == [*links]
+    assert {part.get("WARC-Segment-Origin-ID") for part in later} == {first.get("WARC-Record-ID")}
+    assert later[-1].get("WARC-Segment-Total-Length") == str(len(text.encode()))
+    assert len({record.get("WARC-Record-ID") for record in records}) == len(records)
+    segments = describe(derived).select("segment", "record_type").dropna().collect()
+    assert segments == list(enumerate(["conversion", *["continuation"] * len(later)], start=1))
+
+
+def test_the_sample_pages_get_the_text_and_links_of_the_standard_parser(spark, tmp_path):
+    pages = sample_table("pages")["html"].to_pylist()
+    records = [response(i, http(page.encode(), UTF8_HTML)) for i, page in enumerate(pages)]
+    rows = build_derivatives(frame(spark, records), str(tmp_path)).collect()
+    found = {(row.refers_to, row.record_type): row.content for row in rows}
+    for i, page in enumerate(pages):
+        said = json.loads(found[f"<urn:test:{i}>", "metadata"])
+        text, links = found[f"<urn:test:{i}>", "conversion"], tuple(map(tuple, said["Links"]))
+        assert text and (text, said["Title"], links) == page_by_parser(page)
 
 
 def test_the_text_of_a_cut_off_response_is_kept_and_marked(spark):
@@ -150,6 +194,9 @@ def test_from_crawl_files_to_derivative_files(spark, tmp_path):
     rows = build_derivatives(read, str(tmp_path / "out")).collect()
     found = {row.refers_to: row.content for row in rows if row.record_type == "conversion"}
     assert found == {f"<urn:test:{i}>": texts[i] for i in range(3)} and len(rows) == 7
+    (damage,) = (json.loads(row.content) for row in rows if row.refers_to is None)
+    place = {"Filename": "cut.warc.gz", "Offset": len(gzip.compress(records[2]))}
+    assert damage["Container"] == place and "cut off" in damage["Problem"]
     stored = [gzip.decompress(file.read_bytes()) for file in tmp_path.glob("out/*.warc.wet.gz")]
     assert b"".join(stored).count(b"WARC-Type: conversion\r\n") == 3
 
