@@ -1,15 +1,22 @@
-"""Language identification by multinomial naive Bayes over hashed character n-grams.
+"""Language identification by multinomial naive Bayes over hashed character `ngrams`.
 
-Text is lower-cased and every run of non-letters becomes one space, so that case, digits and
-markup carry no weight. Training counts the n-grams of all labelled documents; only the resulting
-matrix of log-probabilities, whose size does not depend on the corpus, is gathered and broadcast.
+Training counts the n-grams of all labelled documents into a stored matrix of log-probabilities,
+with a row for each language. Scoring broadcasts that matrix in blocks of bounded size, one at a
+time. By default a block holds 256 languages, and each further one costs a pass over the texts.
+
+A posterior only compares the learned languages, and is near 1 for any long text, even for noise.
+Whether a text is in a language at all shows in its *gain*: its log-likelihood per n-gram, above
+that of evenly spread n-grams. Its ``fit`` is that gain over the usual one of its language, which is
+measured on held-out text: each half of the training texts is scored by the counts of the other.
+Labelled noise still fits badly, unless it makes up about half of its label or more.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Collection, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,75 +24,90 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from halfstar.llm import arrays
-from halfstar.llm.texts import Texts, map_texts, text_slices
-from halfstar.workers import map_batches
+from halfstar.llm.ngrams import CHUNK_BYTES, sparse_counts, total_counts
+from halfstar.llm.texts import map_texts, text_slices
+from halfstar.operators.aggregates import sums
+from halfstar.session import BROADCAST_BYTES
+from halfstar.sources.scratch import restage, stage
+from halfstar.workers import map_batches, portable
 
 UNDETERMINED = "und"
 MIN_SCORE = 0.5
-# The most languages times buckets that a model may have: 64 MiB of log-probabilities.
-MAX_MODEL_CELLS = 1 << 24
-
-_SLICE_BYTES = 1 << 17
-# The bucket under which a task reports a language's number of documents.
+# Usual text has a fit near 1, unlearned text one below 0, and labelled noise one a little above.
+MIN_FIT = 0.4
+
+# The usual gain of a language with too little text to measure it.
+_LEAST_GAIN = 0.1
+# A training task sends its counts on whenever they take this much memory.
+_HELD_BYTES = 64 << 20
+# A further bucket, the last, counts a language's documents.
 _DOCUMENTS = -1
-_COUNTS = pa.schema([("language", pa.int32()), ("bucket", pa.int32()), ("n", pa.int64())])
-_GUESS = pa.struct([("lang_pred", pa.string()), ("score", pa.float64())])
+_HALVES = ("n_even", "n_odd")
+_COUNTS = pa.schema({"lang": pa.string()} | dict.fromkeys(("bucket", *_HALVES), pa.int64()))
+_MATRIX = pa.schema(
+    {"lang": pa.string(), "n_docs": pa.int64(), "usual_gain": pa.float64(), "row": pa.binary()}
+)
+_GUESS = pa.struct(
+    {"lang_pred": pa.string(), "score": pa.float64(), "fit": pa.float64(), "joint": pa.float64()}
+)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The learned ``languages``, their log-priors, and a row of log-probabilities for each."""
+    """The learned ``languages`` in order, and the stored ``matrix`` of their log-probabilities."""
 
     languages: tuple[str, ...]
-    log_priors: np.ndarray
-    log_probabilities: Broadcast
+    matrix: DataFrame
     max_n: int
-
-    def guess(self, text: Column | str = "text") -> Column:
-        """A struct of the likeliest language ``lang_pred`` and its posterior ``score``.
-
-        A text that is null or has no letter gets `UNDETERMINED` and 0, as does every text if no
-        language was learned. Ties go to the language that sorts first.
-        """
-        return map_texts(F.make_valid_utf8(text), self._guess, _GUESS, _SLICE_BYTES)
+    n_buckets: int
 
     def identify(self, docs: DataFrame) -> DataFrame:
-        """``doc_id`` and the fields of `guess`, for each row.
+        """Each row's ``doc_id``, likeliest ``lang_pred``, its posterior ``score`` and ``fit``.
 
-        A null id is carried along and a repeated row gets the same guess. Further columns are
-        ignored, and long texts are scored whole.
+        A text that is null or has no letter gets `UNDETERMINED`, 0 and null, as does every text if
+        no language was learned. Ties go to the language that sorts first. A null id is carried
+        along, a repeated row gets the same guess, and further columns are ignored.
         """
-        return docs.select("doc_id", self.guess().alias("guess")).select("doc_id", "guess.*")
+        return self._with_guesses(docs.select("doc_id", "text")).select(
+            "row.doc_id",
+            F.coalesce("best.lang_pred", F.lit(UNDETERMINED)).alias("lang_pred"),
+            F.zeroifnull("best.score").alias("score"),
+            "best.fit",
+        )
 
     def keep(
         self,
         docs: DataFrame,
         languages: Collection[str] | None = None,
         min_score: float = MIN_SCORE,
+        min_fit: float = MIN_FIT,
     ) -> DataFrame:
         """The rows that are in one of ``languages``, by default any learned one, surely enough."""
-        wanted = pa.array(self.languages if languages is None else languages, pa.string())
-
-        def accepts(texts: pa.Array) -> pa.Array:
-            language, score = self._guess(texts).flatten()
-            return pc.and_(pc.is_in(language, wanted), pc.greater_equal(score, min_score))
-
-        return docs.where(map_texts(F.make_valid_utf8("text"), accepts, pa.bool_(), _SLICE_BYTES))
-
-    def _guess(self, texts: pa.Array) -> pa.StructArray:
-        matrix = self.log_probabilities.value
-        buckets, counts, offsets = _sparse_counts(texts, self.max_n, matrix.shape[1])
-        best, score = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
-        if self.languages:
-            evidence = [arrays.row_sums(row[buckets] * counts, offsets, float) for row in matrix]
-            has_letters = np.diff(offsets) > 0
-            joint = (np.column_stack(evidence) + self.log_priors)[has_letters]
-            best[has_letters] = joint.argmax(axis=1)
-            score[has_letters] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
-        names = pa.array([*self.languages, UNDETERMINED]).take(best)
-        return pa.StructArray.from_arrays([names, score], fields=list(_GUESS))
+        best = F.col("best")
+        accepted = (best["score"] >= min_score) & (best["fit"] >= min_fit)
+        if languages is not None:
+            accepted &= best["lang_pred"].isin(list(languages))
+        return self._with_guesses(docs).where(accepted).select("row.*")
+
+    def _with_guesses(self, docs: DataFrame) -> DataFrame:
+        """Each ``row`` with its ``best`` guess, whose fields are null if there is none."""
+        spark, text = docs.sparkSession, F.make_valid_utf8("row.text")
+        room = max(BROADCAST_BYTES.get(spark) // (4 * self.n_buckets), 1)
+        nothing = F.lit(None).cast(from_arrow_type(_GUESS))
+        rows = stored = docs.select(F.struct("*").alias("row"), nothing.alias("best"))
+        for start in range(0, len(self.languages), room):
+            names = self.languages[start : start + room]
+            block = self.matrix.where(F.col("lang").between(names[0], names[-1])).toArrow()
+            block = spark.sparkContext.broadcast(block.sort_by("lang"))
+            guess = map_texts(text, partial(best_guesses, block, self.max_n), _GUESS, CHUNK_BYTES)
+            rows = rows.withColumn("best", _likelier(F.col("best"), guess) if start else guess)
+            if start + room < len(self.languages):
+                rows = stored = restage(rows, stored)
+                block.destroy()
+        return rows
 
 
 def fit_language_model(
@@ -93,84 +115,81 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of all rows, with n-grams of up to ``max_n`` characters.
 
-    Rows with a null language or without letters teach nothing, and repeated rows count each time.
-    More languages than `MAX_MODEL_CELLS` has room for are refused; use fewer buckets then.
+    There may be any number of languages. Rows with a null language or without letters teach
+    nothing. Repeated rows count each time, and fall into the same half of the training texts.
     """
-    labelled = docs.select(F.col("lang").cast("string"), "text").where(F.col("lang").isNotNull())
-    room = MAX_MODEL_CELLS // n_buckets
-    labels = sorted(row[0] for row in labelled.select("lang").distinct().take(room + 1))
-    if len(labels) > room:
-        raise ValueError(f"A model of {n_buckets} buckets has room for {room} languages only.")
-
-    sizes = {"max_n": max_n, "n_buckets": n_buckets}
-    rows = labelled.select("lang", F.make_valid_utf8("text").alias("text"))
-    partial_counts = map_batches(rows, _count_ngrams, _COUNTS, labels=labels, **sizes)
-    totals = partial_counts.groupBy("language", "bucket").agg(F.sum("n").alias("n")).toArrow()
-    table = np.zeros((len(labels), n_buckets + 1))
-    table[totals["language"].to_numpy(), totals["bucket"].to_numpy()] = totals["n"].to_numpy()
-
-    learned = np.flatnonzero(table[:, _DOCUMENTS])
-    n_docs, counts = table[learned, _DOCUMENTS], table[learned, :n_buckets] + smoothing
-    matrix = np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
-    return LanguageModel(
-        languages=tuple(labels[number] for number in learned),
-        log_priors=np.log(n_docs / n_docs.sum()),
-        log_probabilities=docs.sparkSession.sparkContext.broadcast(matrix),
-        max_n=max_n,
-    )
+    lang, text = (F.make_valid_utf8(F.col(c).cast("string")).alias(c) for c in ("lang", "text"))
+    half = F.pmod(F.xxhash64("text"), 2).alias("half")
+    rows = docs.where(F.col("lang").isNotNull()).select(lang, text, half)
+    counts = map_batches(rows, _count_ngrams, _COUNTS, max_n=max_n, n_buckets=n_buckets)
+    by_language = counts.groupBy("lang", "bucket").agg(*sums(*_HALVES)).groupBy("lang")
+
+    def estimate(own: pa.Table) -> pa.Table:
+        return _matrix_row(own, n_buckets, smoothing)
+
+    matrix = stage(by_language.applyInArrow(portable(estimate), from_arrow_schema(_MATRIX)))
+    languages = sorted(row.lang for row in matrix.select("lang").collect())
+    return LanguageModel(tuple(languages), matrix, max_n, n_buckets)
+
+
+def best_guesses(block: Broadcast, max_n: int, texts: pa.Array) -> pa.StructArray:
+    """The likeliest language for each text among those of one block of the matrix."""
+    table = block.value
+    matrix = [np.frombuffer(row.as_buffer(), np.float32) for row in table["row"]]
+    buckets, counts, offsets = sparse_counts(texts, max_n, len(matrix[0]))
+    evidence = np.array([arrays.row_sums(row[buckets] * counts, offsets, float) for row in matrix])
+    joint = evidence + np.log(table["n_docs"].to_numpy())[:, None]
+    best, n_grams = joint.argmax(axis=0), arrays.row_sums(counts, offsets, float)
+    gain = evidence[best, np.arange(len(texts))] / np.maximum(n_grams, 1) + np.log(len(matrix[0]))
+    fields = [
+        table["lang"].take(best).combine_chunks(),
+        1 / np.exp(joint - joint.max(axis=0)).sum(axis=0),
+        gain / table["usual_gain"].to_numpy()[best],
+        joint.max(axis=0),
+    ]
+    return pa.StructArray.from_arrays(fields, fields=list(_GUESS), mask=pa.array(n_grams == 0))
+
+
+def _likelier(earlier: Column, later: Column) -> Column:
+    """The better guess of two blocks, with its posterior among the languages of both."""
+    best = F.when(later["joint"] > earlier["joint"], later).otherwise(earlier)
+    mass = sum(F.exp(guess["joint"] - best["joint"]) / guess["score"] for guess in (earlier, later))
+    return best.withField("score", 1 / mass)
 
 
 def _count_ngrams(
-    batches: Iterable[pa.RecordBatch], labels: list[str], max_n: int, n_buckets: int
+    batches: Iterable[pa.RecordBatch], max_n: int, n_buckets: int
 ) -> Iterator[pa.RecordBatch]:
-    """Sum up a whole task, so that it sends on one count per language and bucket at most."""
-    counts, n_docs = defaultdict(lambda: np.zeros(n_buckets, np.int64)), Counter()
+    """Sum up as much of a task as memory allows, so that it sends few counts on."""
+    held = defaultdict(lambda: np.zeros((2, n_buckets + 1), np.int64))
     for batch in batches:
-        for label in batch["lang"].unique().to_pylist():
-            texts = batch["text"].filter(pc.equal(batch["lang"], label))
-            for part in text_slices(texts, _SLICE_BYTES):
-                letters, offsets = _letters(texts[part])
-                n_docs[label] += np.count_nonzero(np.diff(offsets))
-                for _, buckets in _ngrams(letters, offsets, max_n, n_buckets):
-                    counts[label] += np.bincount(buckets, minlength=n_buckets)
-    for label, row in counts.items():
-        seen = np.flatnonzero(row)
-        language = np.full(len(seen) + 1, labels.index(label))
-        columns = [language, np.append(seen, _DOCUMENTS), np.append(row[seen], n_docs[label])]
-        yield pa.record_batch(columns, _COUNTS)
-
-
-def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The code points of each text's lower-case words, with a space after each word."""
-    lower = Texts(pc.utf8_lower(texts))
-    points = np.frombuffer(lower.data.tobytes().decode().encode("utf-32-le"), "<u4")
-    offsets = arrays.offsets_of(arrays.row_sums(lower.data & 0xC0 != 0x80, lower.offsets))
-    is_letter = np.strings.isalpha(np.arange(points.max() + 1, dtype="<u4").view("<U1"))[points]
-    kept = is_letter | np.roll(is_letter, 1)
-    letters = np.where(is_letter, points, ord(" "))[kept]
-    return letters, arrays.offsets_of(arrays.row_sums(kept, offsets))
-
-
-def _ngrams(
-    letters: np.ndarray, offsets: np.ndarray, max_n: int, n_buckets: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length, the text and the bucket of every n-gram."""
-    text, hashes = arrays.row_numbers(offsets), np.zeros(len(letters) + 1, np.uint64)
-    for last in range(max_n):
-        hashes = (hashes[:-1] + letters[last:]) * arrays.GOLDEN
-        within = text[last:] == text[: len(hashes)]
-        buckets = (hashes[within] >> 32) * np.uint64(n_buckets) >> 32
-        yield text[last:][within], buckets.view(np.int64)
-
-
-def _sparse_counts(texts: pa.Array, max_n: int, n_buckets: int) -> tuple[np.ndarray, ...]:
-    """The texts' n-gram counts as compressed sparse rows: buckets, counts and offsets."""
-    grams = _ngrams(*_letters(texts), max_n, n_buckets)
-    narrow = np.min_scalar_type(len(texts) * n_buckets)
-    cells = np.concatenate([(text * n_buckets + bucket).astype(narrow) for text, bucket in grams])
-    cells.sort()
-    firsts = np.flatnonzero(arrays.changes(cells))
-    counts, cells = np.diff(firsts, append=len(cells)), cells[firsts].astype(np.int64)
-    row_starts = np.arange(len(texts) + 1) * n_buckets
-    offsets = cells.searchsorted(row_starts)
-    return cells - np.repeat(row_starts[:-1], np.diff(offsets)), counts.astype(float), offsets
+        table = pa.table(batch)
+        for lang, half in zip(*table.group_by(["lang", "half"], use_threads=False).aggregate([])):
+            own = pc.and_(pc.equal(batch["lang"], lang), pc.equal(batch["half"], half))
+            texts, halves = batch["text"].filter(own), held[lang.as_py()]
+            for part in text_slices(texts, CHUNK_BYTES):
+                halves[half.as_py()] += np.append(*total_counts(texts[part], max_n, n_buckets))
+            if len(held) * halves.nbytes > _HELD_BYTES:
+                yield from _send(held)
+    yield from _send(held)
+
+
+def _send(held: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    while held:
+        lang, halves = held.popitem()
+        seen = np.flatnonzero(halves.any(axis=0))
+        yield pa.record_batch([pa.repeat(lang, len(seen)), seen, *halves[:, seen]], _COUNTS)
+
+
+def _matrix_row(counts: pa.Table, n_buckets: int, smoothing: float) -> pa.Table:
+    halves = np.zeros((2, n_buckets + 1))
+    halves[:, counts["bucket"].to_numpy()] = [counts[name].to_numpy() for name in _HALVES]
+    n_docs, (even, odd) = halves[:, _DOCUMENTS].sum(), halves[:, :_DOCUMENTS]
+
+    def log_probabilities(n: np.ndarray) -> np.ndarray:
+        return np.log((n + smoothing) / (n + smoothing).sum())
+
+    held_out = even @ log_probabilities(odd) + odd @ log_probabilities(even)
+    gain = max(held_out / (even + odd).sum() + np.log(n_buckets), _LEAST_GAIN)
+    row = log_probabilities(even + odd).astype(np.float32).tobytes()
+    return pa.table([counts["lang"][:1], [int(n_docs)], [gain], [row]], _MATRIX)

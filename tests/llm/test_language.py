@@ -1,11 +1,19 @@
+import base64
 import math
+import random
 import re
+import tracemalloc
 from collections import Counter
+from itertools import cycle, repeat
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from halfstar.llm.language import MAX_MODEL_CELLS, fit_language_model
+from halfstar.llm import ngrams as counting
+from halfstar.llm.language import fit_language_model
 from halfstar.llm.queries import document_languages
+from halfstar.session import BROADCAST_BYTES, settings
 from tests.llm.support import (
     ODD_TEXTS,
     assert_keeps_clashing_columns,
@@ -33,7 +41,7 @@ def ngrams(text, max_n):
 def test_posteriors_equal_naive_bayes_without_hashing(spark):
     n_buckets, texts = 1 << 20, ["cd", "C-D é!", "dé dé c", "a f", "z"]
     model = fit_language_model(documents(spark, TRAINING, LABELLED), 2, n_buckets, smoothing=1)
-    found = by_id(model.identify(documents(spark, enumerate(texts))))
+    found = by_id(model.identify(documents(spark, enumerate(texts))).drop("fit"))
 
     for doc_id, text in enumerate(texts):
         joint = {}
@@ -53,12 +61,12 @@ def test_odd_rows_in_training_and_in_scoring(spark):
     texts = [*ODD_TEXTS, "😀 ²½ 42", late]
     found = by_id(model.identify(with_clashing_columns(documents(spark, enumerate(texts)))))
 
-    assert model.languages == ("xx", "yy") and found[len(texts) - 1] == ("xx", 1.0)
-    for doc_id, (lang, score) in found.items():
+    assert model.languages == ("xx", "yy") and found[len(texts) - 1][:2] == ("xx", 1.0)
+    for doc_id, (lang, score, fit) in found.items():
         if any(map(str.isalpha, texts[doc_id] or "")):
             assert lang in model.languages and 0.5 <= score <= 1
         else:
-            assert (lang, score) == ("und", 0.0)
+            assert (lang, score, fit) == ("und", 0.0, None)
 
 
 def test_the_filter_keeps_wanted_languages_with_all_columns(spark):
@@ -70,14 +78,55 @@ def test_the_filter_keeps_wanted_languages_with_all_columns(spark):
     assert_keeps_clashing_columns(model.keep(docs), docs)
 
 
-def test_ties_empty_tables_and_too_many_languages(spark):
-    twins = documents(spark, [(1, "same", "b"), (2, "same", "a")], LABELLED)
-    nothing = twins.limit(0)
-    assert by_id(fit_language_model(twins).identify(twins)) == {1: ("a", 0.5), 2: ("a", 0.5)}
-    assert by_id(fit_language_model(nothing).identify(twins)) == {1: ("und", 0), 2: ("und", 0)}
-    assert fit_language_model(twins).identify(nothing).collect() == []
-    with pytest.raises(ValueError, match="room for 1 "):
-        fit_language_model(twins, n_buckets=MAX_MODEL_CELLS)
+def test_ties_and_empty_tables(spark, either_route):
+    twins = documents(spark, [(1, "same", "b"), (2, "same", "a"), (3, "42", "c")], LABELLED)
+    model, nothing = fit_language_model(twins), twins.limit(0)
+    assert by_id(model.identify(twins).drop("fit")) == {1: ("a", 0.5), 2: ("a", 0.5), 3: ("und", 0)}
+    assert {*by_id(fit_language_model(nothing).identify(twins)).values()} == {("und", 0, None)}
+    assert model.identify(nothing).collect() == []
+
+
+def test_three_hundred_languages_get_the_same_scores_in_blocks_of_any_size(spark):
+    alphabets = {f"l{i}": [chr(0x4E00 + i + step) for step in range(3)] for i in range(300)}
+    rows = [(i, prose(i, 20, letters), lang) for i, (lang, letters) in enumerate(alphabets.items())]
+    model = fit_language_model(documents(spark, rows, LABELLED))
+    texts = [prose("new", 20, letters) for letters in alphabets.values()]
+    docs = documents(spark, enumerate([*texts, *(letters[0] for letters in alphabets.values())]))
+
+    found = tuples(model.identify(docs))
+    assert [row[1] for row in found[:300]] == list(alphabets)
+    with settings(spark, {BROADCAST_BYTES.key: 1 << 30}):
+        assert found == [pytest.approx(row) for row in tuples(model.identify(docs))]
+
+
+@pytest.mark.parametrize("chunk_bytes", [1, 2, 3, 7, 64])
+def test_counting_in_chunks_changes_no_count(monkeypatch, chunk_bytes):
+    monkeypatch.setattr(counting, "CHUNK_BYTES", chunk_bytes)
+    for text in (*ODD_TEXTS, " ".join(ODD_TEXTS[1:])):
+        chunked, whole = (pa.array(texts, pa.string()) for texts in ([text], [text, None]))
+        chunked, whole = (counting.sparse_counts(texts, 4, 999)[:2] for texts in (chunked, whole))
+        assert np.array_equal(chunked, whole)
+
+
+def test_a_text_of_twenty_megabytes_is_counted_in_little_memory():
+    text = pa.array([prose(0, 20_000, "abcdé") * 150])
+    tracemalloc.start()
+    _, counts, _ = counting.sparse_counts(text, 4, 1 << 16)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert text.nbytes > 20e6 > peak and counts.sum() == 4 * (len(text[0].as_py()) + 1) - 6
+
+
+@pytest.mark.parametrize("labels", [[None], ["en"], ["de", "en", "es", "fr"]])
+def test_noise_and_unlearned_scripts_go_even_if_labelled_and_the_sample_stays(spark, labels):
+    chance, sample = random.Random(1), sample_table("documents").select(["doc_id", "text", "lang"])
+    scripts = [[*map(chr, points)] for points in (range(0x430, 0x450), range(0x4E00, 0x5A00))]
+    noise = [prose(i, 10 + 4 * i, letters) for letters in scripts for i in range(50)]
+    noise += [base64.b64encode(chance.randbytes(60 + 20 * i)).decode() for i in range(50)]
+    rows = [*zip(*sample.to_pydict().values()), *zip(repeat(-1), noise, cycle(labels))]
+    docs = documents(spark, rows, LABELLED)
+    kept = {row.doc_id for row in fit_language_model(docs).keep(docs).collect()}
+    assert kept == {i for i, text, _ in rows if i >= 0 and any(map(str.isalpha, text))}
 
 
 def test_held_out_languages_are_right_and_never_learned_from(spark, tmp_path):
