@@ -6,41 +6,45 @@ if the intersection of their sets is at least ``threshold`` of the union. Null t
 without words have empty sets and link with nothing. Shingles are compared by their hashes.
 
 Linked sets share one of their rarest shingles, so candidates come from a join on these prefixes.
-They then pass the length, positional and suffix filters, and each pair is verified once.
+They then pass the length, positional, bitmap and suffix filters, and each pair is verified once.
 Documents with equal sets enter the join as one *representative*, the one with the smallest id.
 Null and repeated ids are settled by `one_per_id`.
 
 A large group of copies makes its digest a hot key, and one of near copies its prefix tokens and its
-hub's id. The joins on all three are salted.
+hub's id. The joins on all three are salted. Templated texts share even their rarest shingles
+without linking, so a token's remaining pairs are formed in tiles of a fixed number of pairs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import math
 from fractions import Fraction
 from functools import reduce
 from itertools import count
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.corpus import ids_and_texts, one_per_id
+from halfstar.llm.overlap_bounds import bitmap_bound, suffix_bound, suffix_pivots
 from halfstar.llm.shingles import shingle_sets
+from halfstar.operators.aggregates import sums
 from halfstar.operators.components import connected_components
 from halfstar.operators.joins import lookup, salted_join
-from halfstar.session import literal_frame
-from halfstar.sources.scratch import release, stage
-from halfstar.workers import map_batches
+from halfstar.session import Setting, literal_frame, shuffle_partitions
+from halfstar.sources.scratch import release, stage, stage_observed
 
 N_WORDS = 5
 THRESHOLD = 0.75
+# About how many pairs of postings one tile forms.
+TILE_PAIRS = Setting("spark.halfstar.tilePairs", 1 << 16)
+# The 64-bit words of each set's bitmap. Templated texts want about one bit for each of their words.
+BITMAP_WORDS = Setting("spark.halfstar.bitmapWords", 32)
 
-_SUFFIX_FILTER_DEPTH = 2
 # Hubs are tried until the full join would form no more than this many pairs per prefix token.
 _PAIRS_PER_POSTING = 4
-_VERDICTS = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("jaccard", pa.float64())])
+_POSTING = ("doc_id", "size", "place", "component_id")
+_TILE = ("token", "with_main", "row", "column")
 
 
 def similar_pairs(
@@ -53,7 +57,7 @@ def similar_pairs(
     `near_duplicate_groups` finds the groups without listing them.
     """
     join = _PrefixJoin(one_per_id(docs), threshold, n_words)
-    join.verify(join.remaining_candidates(join.tally()))
+    join.verify(join.remaining_candidates(join.tally()[0]))
     return join.links(), join.members().drop("component_id")
 
 
@@ -107,25 +111,17 @@ def _groups(docs: DataFrame, threshold: float, n_words: int) -> DataFrame:
     for seed in count():
         join.verify(join.hub_candidates(priority))
         join.connect()
-        tally = join.tally()
-        n_postings, n_pairs = _remaining_work(tally)
+        tally, (n_postings, n_pairs) = join.tally()
         if n_pairs <= _PAIRS_PER_POSTING * n_postings or n_pairs > 0.75 * pairs_before:
             break
         priority, pairs_before = F.xxhash64("doc_id", F.lit(seed)), n_pairs
         release(tally)
-    join.verify(join.remaining_candidates(tally))
-    join.connect()
+    if n_pairs:
+        join.verify(join.remaining_candidates(tally))
+        join.connect()
     return join.members()
 
 
-def _remaining_work(tally: DataFrame) -> tuple[float, float]:
-    """The number of postings, and of their pairs that share a token but not a component."""
-    probing, indexed = F.col("n_probing").cast("double"), F.col("n_indexed")
-    pairs = F.sum(probing) * F.sum(indexed) - F.sum(probing * indexed)
-    tokens = tally.groupBy("token").agg(F.sum(probing).alias("postings"), pairs.alias("pairs"))
-    return tuple(tokens.agg(F.zeroifnull(F.sum("postings")), F.zeroifnull(F.sum("pairs"))).first())
-
-
 class _PrefixJoin:
     """The distinct sets of a corpus, the pairs verified so far, and the components they form."""
 
@@ -133,11 +129,11 @@ class _PrefixJoin:
         if not 0 < threshold <= 1 or n_words < 1:
             raise ValueError("threshold must be above 0 and at most 1, and n_words positive.")
         self._threshold = Fraction(threshold).limit_denominator(1_000_000)
-        self._docs = stage(shingle_sets(ids_and_texts(docs), n_words, self._threshold), bulky=True)
-        equal = self._docs.where(F.col("digest").isNotNull()).groupBy("digest", "size")
-        sets = equal.agg(F.min("doc_id").alias("doc_id"), F.first("tokens").alias("tokens"))
-        self._sets = stage(sets, bulky=True)
-        self._prefix_tokens = self._prefixes().select(F.explode("prefix").alias("token"))
+        self._width = BITMAP_WORDS.get(docs.sparkSession)
+        described = shingle_sets(ids_and_texts(docs), n_words, self._threshold, self._width)
+        self._docs = stage(described, bulky=True)
+        self._sets = stage(self._distinct_sets(), bulky=True)
+        self._prefix_tokens = self._sets.select(F.explode("prefix").alias("token"))
         self._verdicts: list[DataFrame] = []
         self._labels = literal_frame(docs.sparkSession, [], "node BIGINT, component_id BIGINT")
 
@@ -160,74 +156,125 @@ class _PrefixJoin:
             release(self._labels)
             self._labels = connected_components(self.links())
 
-    def tally(self) -> DataFrame:
-        """How many postings each token has in each component."""
+    def tally(self) -> tuple[DataFrame, list]:
+        """For each token: its postings, their ``n_pairs`` across components, and the ``main``
+        component, which has the most pairs within. Also the postings and pairs of all tokens.
+        """
         counts = F.count("*").alias("n_probing"), F.count_if("indexed").alias("n_indexed")
-        return stage(self._postings().groupBy("token", "component_id").agg(*counts), bulky=True)
+        parts = self._postings().groupBy("token", "component_id").agg(*counts)
+        probing, indexed = (F.col(name).cast("decimal(14)") for name in ("n_probing", "n_indexed"))
+        n_pairs = (F.sum(probing) * F.sum(indexed) - F.sum(probing * indexed)).cast("double")
+        main = F.max(F.struct(probing * indexed, "component_id", "n_probing", "n_indexed"))
+        totals = *sums("n_probing", "n_indexed"), n_pairs.alias("n_pairs"), main.alias("main")
+        tokens = parts.groupBy("token").agg(*totals)
+        return stage_observed(tokens, sums("n_probing", "n_pairs"), bulky=True)
 
     def hub_candidates(self, priority: Column) -> DataFrame:
         """Pair each posting with the one of lowest ``priority`` among those of its token."""
-        hub = F.min(F.struct(priority, *_as_other("doc_id", "size", "place", "component_id")))
+        hub = F.min(F.struct(priority, *_as_other(*_POSTING)))
         hubs = self._postings().groupBy("token").agg(hub.alias("hub"), F.count("*").alias("n"))
         hubs = stage(hubs.where("n > 1").select("token", "hub.*").drop("col1"), bulky=True)
-        return self._probe(hubs)
+        return self._postings_with(hubs).where("component_id <> other_component_id")
 
     def remaining_candidates(self, tally: DataFrame) -> DataFrame:
         """Pair each posting with its token's indexed postings of smaller sets in other components.
 
-        Going by way of the components keeps the join from ever forming a pair within one.
+        These pairs can be very many, so their bitmaps are compared right where they are formed.
+        """
+        pairs = self.tiled_pairs(tally).where("component_id <> other_component_id")
+        pairs = pairs.where("other_size < size OR other_size = size AND other_doc_id < doc_id")
+        return pairs.where(self._suffices(bitmap_bound(self._width)))
+
+    def tiled_pairs(self, tally: DataFrame) -> DataFrame:
+        """Each token's pairs of a posting and an indexed one, but those within its main component.
+
+        They form two rectangles: the postings outside that component ``with_main``, its indexed
+        ones, and all postings with the other indexed ones. Both are cut into square tiles.
         """
-        others = tally.where("n_indexed > 0").select("token", *_as_other("component_id"))
-        index = self._postings().where("indexed")
-        index = index.select("token", *_as_other("doc_id", "size", "place", "component_id"))
-        pairs = self._probe(others).join(index, ["token", "other_component_id"])
-        return pairs.where("other_size < size OR other_size = size AND other_doc_id < doc_id")
+        spark = tally.sparkSession
+        postings = self._postings_with(tally.where("n_pairs > 0"))
+        postings = stage(postings.join(self._sets.select("doc_id", "bitmap"), "doc_id"), bulky=True)
+        is_main, with_main = F.col("component_id") == F.col("main.component_id"), F.col("with_main")
+        extents = {
+            "row": F.expr("n_probing - if(with_main, main.n_probing, 0)"),
+            "column": F.expr("if(with_main, main.n_indexed, n_indexed - main.n_indexed)"),
+        }
+        side = math.isqrt(TILE_PAIRS.get(spark))
+
+        def dealt(rows: DataFrame, own: str, across: str) -> DataFrame:
+            n_own, n_across = (F.ceil(extents[axis] / side) for axis in (own, across))
+            rows = rows.where(n_across > 0).withColumn(own, F.pmod(F.xxhash64("doc_id"), n_own))
+            rows = rows.withColumn(across, F.explode(F.sequence(F.lit(0), n_across - 1)))
+            rows = rows.select(*_TILE, *_POSTING, "n_shared", "bitmap")
+            return rows.repartition(shuffle_partitions(spark), *_TILE)
+
+        probing = postings.withColumn("with_main", F.explode(F.lit([False, True])))
+        probing = dealt(probing.where(~(is_main & with_main)), "row", "column")
+        indexed = dealt(postings.where("indexed").withColumn("with_main", is_main), "column", "row")
+        indexed = indexed.select(*_TILE, *_as_other(*_POSTING, "n_shared", "bitmap"))
+        return probing.join(indexed.hint("merge"), list(_TILE))
 
     def verify(self, candidates: DataFrame) -> None:
         """Filter pairs of postings, and give a verdict on each pair of sets that lacks one."""
-        p, q = self._threshold.as_integer_ratio()
         size, other_size = F.col("size"), F.col("other_size")
-        lengths_fit = q * F.least(size, other_size) >= p * F.greatest(size, other_size)
+        lengths_fit = self._suffices(F.least(size, other_size))
         # A link passes this at its first common token, before which nothing overlaps.
         rest = F.least(size - F.col("place"), other_size - F.col("other_place"))
-        places_fit = (p + q) * rest >= p * (size + other_size)
-
         ends = ("doc_id", "other_doc_id")
-        pairs = candidates.where(lengths_fit & places_fit)
-        pairs = pairs.groupBy(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
-        pairs = pairs.agg(F.min("token").alias("token"))
+        pairs = candidates.where(lengths_fit & self._suffices(rest))
+        pairs = pairs.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
         for earlier in self._verdicts:
             pairs = pairs.join(earlier, ["a", "b"], "left_anti")
-        pairs = new_pairs = stage(pairs, bulky=True)
-        sets = self._sets.select("doc_id", "size", "tokens")
-        for end in ("a", "b"):
-            own_set = sets.toDF(end, f"{end}_size", f"{end}_tokens")
-            pairs = salted_join(pairs, own_set, [end], like=new_pairs)
-        verdicts = map_batches(pairs, _verify_pairs, _VERDICTS, threshold=self._threshold)
-        self._verdicts.append(stage(verdicts, bulky=True))
-        release(new_pairs)
-
-    def _probe(self, others: DataFrame) -> DataFrame:
-        """Join each posting to those of its token's ``others`` that are in another component."""
-        joined = salted_join(self._postings(), others, ["token"], like=self._prefix_tokens)
-        return joined.where("component_id <> other_component_id")
+        pairs = stage(pairs, bulky=True)
+
+        other_sets = self._sets.select(F.col("doc_id").alias("b"), *_as_other("tokens"))
+        both = salted_join(self.plausible(pairs), other_sets, ["b"], like=pairs)
+        both = both.withColumn("overlap", F.size(F.array_intersect("tokens", "other_tokens")))
+        overlap = F.col("overlap")
+        jaccard = F.when(self._suffices(overlap), overlap / (size + other_size - overlap))
+        self._verdicts.append(stage(both.select("a", "b", jaccard.alias("jaccard")), bulky=True))
+        release(pairs)
+
+    def plausible(self, pairs: DataFrame) -> DataFrame:
+        """The pairs that pass the bitmap and suffix filters, with the tokens of ``a``.
+
+        Only an outline of ``b`` travels to that set, so a pair that fails never moves any tokens.
+        """
+        outline = _as_other("size", "n_shared", "bitmap", "pivots")
+        outlines = self._sets.select(F.col("doc_id").alias("b"), *outline)
+        sets = self._sets.selectExpr("doc_id AS a", "size", "n_shared", "bitmap", "tokens")
+        met = salted_join(salted_join(pairs, outlines, ["b"]), sets, ["a"], like=pairs)
+        bounds = bitmap_bound(self._width), suffix_bound(F.col("tokens"), F.col("other_pivots"))
+        passed = met.where(self._suffices(bounds[0]) & self._suffices(bounds[1]))
+        return passed.select("a", "b", "size", "other_size", "tokens")
+
+    def _suffices(self, overlap: Column) -> Column:
+        """Whether sets of ``size`` and ``other_size`` link if they have that much in common."""
+        p, q = self._threshold.as_integer_ratio()
+        return (p + q) * overlap.cast("long") >= p * (F.col("size") + F.col("other_size"))
+
+    def _distinct_sets(self) -> DataFrame:
+        """Each set that may link. Its probing ``prefix`` lacks the tokens that are its alone."""
+        p, q = self._threshold.as_integer_ratio()
+        equal = self._docs.where(F.col("digest").isNotNull()).groupBy("digest", "size")
+        contents = (F.first(name).alias(name) for name in ("tokens", "bitmap"))
+        n_probing = F.expr(f"CAST(size(tokens) + 1 - ({p} * size + {q - 1}) DIV {q} AS INT)")
+        return equal.agg(F.min("doc_id").alias("doc_id"), *contents).withColumns(
+            {
+                "n_shared": F.size("tokens"),
+                "prefix": F.slice("tokens", 1, n_probing),
+                "pivots": suffix_pivots(F.col("tokens"), n_probing),
+            }
+        )
 
     def _with_components(self, sets: DataFrame) -> DataFrame:
         labelled = sets.join(self._labels, F.col("doc_id") == F.col("node"), "left").drop("node")
         return labelled.withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
-    def _prefixes(self) -> DataFrame:
-        """Each set's probing ``prefix``, without the tokens that it shares with no document."""
-        p, q = self._threshold.as_integer_ratio()
-        sets = self._sets.withColumn("n_shared", F.size("tokens"))
-        n_probing = F.expr(f"CAST(n_shared + 1 - ({p} * size + {q - 1}) DIV {q} AS INT)")
-        prefix = F.slice("tokens", 1, n_probing).alias("prefix")
-        return sets.select("doc_id", "size", "n_shared", prefix)
-
     def _postings(self) -> DataFrame:
         """A row for each token in each set's probing prefix; ``indexed`` marks the shorter one."""
         p, q = self._threshold.as_integer_ratio()
-        sets = self._with_components(self._prefixes())
+        sets = self._with_components(self._sets.select("doc_id", "size", "n_shared", "prefix"))
         place = F.col("size") - F.col("n_shared") + F.col("pos")
         return sets.select("*", F.posexplode("prefix").alias("pos", "token")).select(
             "token",
@@ -239,41 +286,9 @@ class _PrefixJoin:
             "component_id",
         )
 
+    def _postings_with(self, by_token: DataFrame) -> DataFrame:
+        return salted_join(self._postings(), by_token, ["token"], like=self._prefix_tokens)
+
 
 def _as_other(*names: str) -> list[Column]:
     return [F.col(name).alias(f"other_{name}") for name in names]
-
-
-def _verify_pairs(
-    batches: Iterable[pa.RecordBatch], threshold: Fraction
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        totals = batch["a_size"].to_numpy() + batch["b_size"].to_numpy()
-        x, y = ((cell.values.to_numpy() for cell in batch[f"{end}_tokens"]) for end in "ab")
-        pairs = zip(x, y, batch["token"].to_numpy(), totals.tolist())
-        found = [_similarity(*pair, threshold) for pair in pairs]
-        yield pa.record_batch([batch["a"], batch["b"], found], schema=_VERDICTS)
-
-
-def _similarity(
-    x: np.ndarray, y: np.ndarray, token: int, total_size: int, threshold: Fraction
-) -> float | None:
-    """The similarity of two sets that share the prefix ``token``, or None if they do not link."""
-    p, q = threshold.as_integer_ratio()
-    needed = -(-p * total_size // (p + q))
-    i, j = x.searchsorted(token), y.searchsorted(token)
-    if min(i, j) + 1 + _overlap_bound(x[i + 1 :], y[j + 1 :], _SUFFIX_FILTER_DEPTH) < needed:
-        return None
-    overlap = len(np.intersect1d(x, y, assume_unique=True))
-    return overlap / (total_size - overlap) if overlap >= needed else None
-
-
-def _overlap_bound(x: np.ndarray, y: np.ndarray, depth: int) -> int:
-    """The suffix filter: cut both at the middle token of one, as only like halves can overlap."""
-    if depth == 0 or len(x) == 0 or len(y) == 0:
-        return min(len(x), len(y))
-    middle = len(y) // 2
-    cut = x.searchsorted(y[middle])
-    hit = int(cut < len(x) and x[cut] == y[middle])
-    below = _overlap_bound(x[:cut], y[:middle], depth - 1)
-    return below + hit + _overlap_bound(x[cut + hit :], y[middle + 1 :], depth - 1)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from halfstar.llm import arrays
 from halfstar.llm.blocks import Keys, LookUp, with_key_totals
+from halfstar.llm.overlap_bounds import parity_bitmap
 from halfstar.llm.texts import Texts, text_slices
 
 _SETS = pa.schema(
@@ -22,6 +23,7 @@ _SETS = pa.schema(
         ("size", pa.int64()),
         ("digest", pa.binary()),
         ("tokens", pa.list_(pa.int64())),
+        ("bitmap", pa.list_(pa.int64())),
     ]
 )
 # A token is a shingle's document frequency, on a scale with this many steps per doubling,
@@ -30,14 +32,15 @@ _STEPS_PER_DOUBLING = 3
 _HASH_BITS = 56
 
 
-def shingle_sets(docs: DataFrame, n_words: int, threshold: Fraction) -> DataFrame:
+def shingle_sets(docs: DataFrame, n_words: int, threshold: Fraction, width: int) -> DataFrame:
     """For each document: ``doc_id``, the ``size`` and ``digest`` of its set, and its ``tokens``.
 
     Frequencies are counted over all documents. Shingles that no other document has come first in
     the order and cannot match, so ``tokens`` leaves them out. A document with too many of those to
-    reach ``threshold`` with any other has neither tokens nor a digest.
+    reach ``threshold`` with any other has neither tokens nor a digest. The others also get the
+    `parity_bitmap` of their tokens, ``width`` 64-bit words long.
     """
-    describe = partial(_describe_sets, n_words=n_words, threshold=threshold)
+    describe = partial(_describe_sets, n_words=n_words, threshold=threshold, width=width)
     return with_key_totals(docs, partial(_shingle_keys, n_words=n_words), describe, _SETS)
 
 
@@ -46,19 +49,22 @@ def _shingle_keys(block: pa.Table, n_words: int) -> Keys:
     return Keys(hashes, np.ones(len(hashes), np.uint8), np.zeros(len(hashes), np.uint8))
 
 
-def _describe_sets(block: pa.Table, look_up: LookUp, n_words: int, threshold: Fraction) -> pa.Table:
+def _describe_sets(
+    block: pa.Table, look_up: LookUp, n_words: int, threshold: Fraction, width: int
+) -> pa.Table:
     hashes, offsets = _distinct_shingles(block["text"], n_words)
     counts, sizes = look_up(hashes).counts, np.diff(offsets)
     n_shared = arrays.row_sums(counts > 1, offsets)
     may_link = (sizes > 0) & (n_shared * threshold.denominator >= sizes * threshold.numerator)
 
-    digests, tokens = [None] * len(sizes), [None] * len(sizes)
+    digests, tokens, bitmaps = ([None] * len(sizes) for _ in range(3))
     for doc in np.flatnonzero(may_link):
         own = slice(offsets[doc], offsets[doc + 1])
         rarity = (np.log2(counts[own]) * _STEPS_PER_DOUBLING + 0.5).astype(np.int64)
         ordered = np.sort(rarity << _HASH_BITS | (hashes[own] >> 64 - _HASH_BITS).view(np.int64))
         digests[doc], tokens[doc] = hashlib.sha256(hashes[own]).digest(), ordered[-n_shared[doc] :]
-    return pa.table([block["doc_id"], sizes, digests, tokens], schema=_SETS)
+        bitmaps[doc] = parity_bitmap(tokens[doc], width)
+    return pa.table([block["doc_id"], sizes, digests, tokens, bitmaps], schema=_SETS)
 
 
 def _distinct_shingles(texts: pa.ChunkedArray, n_words: int) -> tuple[np.ndarray, np.ndarray]:

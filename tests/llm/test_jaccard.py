@@ -1,11 +1,9 @@
 import random
 from collections import Counter
-from fractions import Fraction
 
 import numpy as np
 import pytest
-from hypothesis import given
-from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from halfstar.llm import jaccard
 from halfstar.llm.blocks import BLOCK_BYTES
@@ -15,6 +13,7 @@ from halfstar.llm.jaccard import (
     near_duplicate_groups,
     similar_pairs,
 )
+from halfstar.llm.overlap_bounds import bitmap_bound, parity_bitmap, suffix_bound, suffix_pivots
 from halfstar.llm.queries import near_duplicates
 from halfstar.session import settings
 from tests.llm import brute_force
@@ -29,8 +28,6 @@ from tests.llm.support import (
 )
 from tests.support import AS_IF_HUGE, largest_partition_share, sample_dir, tuples
 
-TOKENS = st.sets(st.integers(0, 25)).map(lambda tokens: tokens | {7})
-
 
 def drifting_corpus():
     """Texts that are each a small edit of an earlier one, so many pairs lie near any threshold."""
@@ -49,16 +46,52 @@ def groups_of(docs, *parameters):
     return by_id(near_duplicate_groups(docs, *parameters).drop("representative"))
 
 
-@given(TOKENS, TOKENS, st.sampled_from([Fraction(1, 3), Fraction(3, 4), Fraction(1)]))
-def test_the_suffix_filter_never_rejects_a_link(x, y, threshold):
-    similarity = Fraction(len(x & y), len(x | y))
-    arrays = (np.array(sorted(tokens)) for tokens in (x, y))
-    found = jaccard._similarity(*arrays, 7, len(x) + len(y), threshold)
-    assert found == (float(similarity) if similarity >= threshold else None)
+def bounds_for(spark, pairs):
+    rows = [
+        (sorted(x), sorted(y), *(parity_bitmap(np.array([*s]), 2).tolist() for s in (x, y)))
+        for x, y in pairs
+    ]
+    columns = ", ".join(f"{name} ARRAY<BIGINT>" for name in ("x", "y", "bitmap", "other_bitmap"))
+    sizes = {"n_shared": F.size("x"), "other_n_shared": F.size("y")}
+    pivots = suffix_pivots(F.col("y"), F.expr("CAST(size(y) / 4 AS INT) + 1"))
+    sets = documents(spark, rows, columns).withColumns(sizes)
+    return sets.select(bitmap_bound(2), suffix_bound(F.col("x"), pivots)).collect()
+
+
+def test_the_bitmap_and_suffix_filters_never_reject_a_link(spark):
+    chance = random.Random(1)
+    universes = [range(-n, n) for n in (1, 3, 13, 200) * 500]
+    pairs = [[set(chance.sample(u, chance.randint(1, len(u)))) for _ in "xy"] for u in universes]
+    for (x, y), bounds in zip(pairs, bounds_for(spark, pairs), strict=True):
+        assert min(bounds) >= len(x & y)
+
+
+def test_the_filters_reject_sets_that_lie_apart(spark):
+    assert max(*bounds_for(spark, [(range(60), range(60, 120))])) <= 16
+
+
+def test_templated_texts_meet_in_tiles_and_few_pairs_get_their_sets(spark, monkeypatch):
+    chance, paragraphs = random.Random(6), [prose(i, 30) for i in range(20)]
+    corpus = {i: "\n".join(chance.sample(paragraphs, 8)) for i in range(500)}
+    tiles, n_tried, n_compared = Counter(), [], []
+    tiled_pairs, plausible = jaccard._PrefixJoin.tiled_pairs, jaccard._PrefixJoin.plausible
+
+    def counting_tiles(join, tally):
+        pairs = tiled_pairs(join, tally)
+        tiles.update({row[:-1]: row[-1] for row in pairs.groupBy(*jaccard._TILE).count().collect()})
+        return pairs
 
+    def counting_sets(join, pairs):
+        n_tried.append(pairs.count())
+        n_compared.append((passed := plausible(join, pairs)).count())
+        return passed
 
-def test_the_suffix_filter_rejects_sets_that_lie_apart():
-    assert jaccard._overlap_bound(np.arange(100), np.arange(100, 200), 2) <= 25
+    monkeypatch.setattr(jaccard._PrefixJoin, "tiled_pairs", counting_tiles)
+    monkeypatch.setattr(jaccard._PrefixJoin, "plausible", counting_sets)
+    with settings(spark, {jaccard.TILE_PAIRS.key: 1024}):
+        assert groups_of(documents(spark, corpus.items())) == brute_force.groups(corpus)
+    assert tiles.total() > 500_000 and max(tiles.values()) < 3 * 1024
+    assert 0 < sum(n_compared) < sum(n_tried) / 20
 
 
 def test_groups_equal_brute_force(spark):
@@ -68,7 +101,7 @@ def test_groups_equal_brute_force(spark):
 
 def test_other_parameters_on_the_routes_for_huge_tables(spark):
     corpus = drifting_corpus()
-    with settings(spark, {**AS_IF_HUGE, BLOCK_BYTES.key: 2000}):
+    with settings(spark, {**AS_IF_HUGE, BLOCK_BYTES.key: 2000, jaccard.TILE_PAIRS.key: 9}):
         found = groups_of(documents(spark, corpus.items()), 0.9, 2)
     assert found == brute_force.groups(corpus, 90, 2)
 
@@ -77,7 +110,8 @@ def test_pairs_hold_every_link_between_different_sets_once(spark):
     corpus = drifting_corpus()
     sets = brute_force.shingle_sets(corpus)
     first = {i: min(j for j in sets if sets[j] == own) if own else i for i, own in sets.items()}
-    links, members = similar_pairs(documents(spark, corpus.items()))
+    with settings(spark, {jaccard.TILE_PAIRS.key: 16, jaccard.BITMAP_WORDS.key: 1}):
+        links, members = similar_pairs(documents(spark, corpus.items()))
 
     expected = brute_force.links({i: sets[i] for i in first.values()})
     assert tuples(links) == sorted((*pair, value) for pair, value in expected.items())
@@ -116,14 +150,15 @@ def test_near_copies_are_united_without_pairing_them_all(spark, monkeypatch):
 def test_no_task_gets_a_whole_group_of_copies_or_near_copies(spark, monkeypatch):
     base = prose("base", 40)
     corpus = {i: f"{base} edit{i}" for i in range(600)} | dict.fromkeys(range(600, 1200), base)
-    map_batches, shares = jaccard.map_batches, []
+    salted_join, shares = jaccard.salted_join, []
 
-    def measuring(pairs, *arguments, **options):
-        if not pairs.isEmpty():
-            shares.append(largest_partition_share(pairs))
-        return map_batches(pairs, *arguments, **options)
+    def measuring(*arguments, **options):
+        joined = salted_join(*arguments, **options)
+        if "tokens" in joined.columns and not joined.isEmpty():
+            shares.append(largest_partition_share(joined))
+        return joined
 
-    monkeypatch.setattr(jaccard, "map_batches", measuring)
+    monkeypatch.setattr(jaccard, "salted_join", measuring)
     with settings(spark, AS_IF_HUGE):
         groups = near_duplicate_groups(documents(spark, corpus.items()))
         shares.append(largest_partition_share(groups))
