@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -84,6 +84,21 @@ def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
+def bisect(
+    low: np.ndarray, high: np.ndarray, holds: Callable[[np.ndarray, np.ndarray], np.ndarray]
+) -> np.ndarray:
+    """Many binary searches at once, each for the first place in its range where a test fails.
+
+    ``holds`` gets the numbers of some searches, and a place to test for each of them.
+    """
+    low, high = low.copy(), high.copy()
+    while len(searches := np.flatnonzero(low < high)):
+        middle = (low[searches] + high[searches]) // 2
+        held = holds(searches, middle)
+        low[searches[held]], high[searches[~held]] = middle[held] + 1, middle[~held]
+    return low
+
+
 def pack(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """Each row's values as one binary cell, which Spark moves far faster than an array."""
     buffers = [None, pa.py_buffer(offsets * values.itemsize), pa.py_buffer(values.ravel())]

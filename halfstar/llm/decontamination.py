@@ -4,9 +4,15 @@ Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lower
 is ``window`` consecutive words of an item, or the whole of a shorter item. A word of a document is
 *hit* if it lies in an occurrence of a window.
 
-Each task cuts its documents into shards, builds a word-level suffix array of each, and looks up
-every suffix of every item in it by binary search. The training text is never shuffled. The
-benchmark is broadcast in blocks of bounded size, at one pass over the documents for each block.
+Every match comes from a binary search for an item's suffixes in the word-level suffix array of a
+shard of documents. Hashes of the windows only decide what is searched where, so that the work grows
+with corpus plus benchmark, and not with their product:
+
+1. One pass over the corpus sets aside the *suspects*, which have words that pass a `sieve`.
+2. The suspects are dealt into shards, and a join sends each item to the shards that may hold it.
+3. Each shard builds its suffix array once, and looks up every suffix of the items that it is sent.
+
+A benchmark may be of any size, as only the sieve goes through the driver.
 """
 
 from __future__ import annotations
@@ -14,48 +20,37 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from fractions import Fraction
-from functools import reduce
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm import arrays
 from halfstar.llm.corpus import ids_and_texts, one_per_id
-from halfstar.llm.suffixes import suffix_array
-from halfstar.llm.texts import Texts, byte_class, text_slices
-from halfstar.session import Setting
-from halfstar.sources.scratch import stage
+from halfstar.llm.sieve import build_sieve
+from halfstar.llm.suffix_search import WORD_BYTES, Hits, Matches, Shard, item_windows
+from halfstar.llm.texts import Spans, map_words, sliced
+from halfstar.operators.joins import lookup
+from halfstar.session import Setting, shuffle_partitions
+from halfstar.sources.scratch import stage, stage_observed, stage_result
 from halfstar.workers import map_batches
 
 WINDOW = 13
 MIN_SHARE = 0.05
-# About how much benchmark text is broadcast at a time, and how much training text a shard holds.
-BENCHMARK_BLOCK_BYTES = Setting("spark.halfstar.benchmarkBlockBytes", 4 << 20)
+# About how much training text a shard holds, and how much benchmark text it looks up at a time.
 SHARD_BYTES = Setting("spark.halfstar.suffixShardBytes", 2 << 20)
+# A window that more items share, as in a prompt template, is joined in parts of this many.
+ITEMS_PER_PART = Setting("spark.halfstar.itemsPerPart", 256)
 
-_WORD_BYTES = byte_class(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]")
-_SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64())])
-_MATCH = pa.struct(
-    [
-        ("item_id", pa.string()),
-        ("length", pa.int64()),
-        ("doc_start", pa.int64()),
-        ("item_start", pa.int64()),
-    ]
-)
-_OVERLAPS = pa.schema(
-    [
-        ("doc_id", pa.int64()),
-        ("n_words", pa.int64()),
-        ("spans", pa.list_(_SPAN)),
-        ("matches", pa.list_(_MATCH)),
-    ]
-)
+_WINDOWS = pa.schema({"key": pa.int64(), "hash": pa.int64(), "width": pa.int64()})
+_DOCUMENT = {"doc_id": pa.int64(), "n_words": pa.int64()}
+_SCREENED = pa.schema(_DOCUMENT | {"hashes": pa.list_(pa.int64()), "text": pa.string()})
+_SPAN = pa.struct(dict.fromkeys(Hits._fields[1:], pa.int64()))
+_MATCH = pa.struct({"item_id": pa.string()} | dict.fromkeys(Matches._fields[2:], pa.int64()))
+_FINDINGS = pa.schema(_DOCUMENT | {"spans": _SPAN, "matches": _MATCH})
 
 
 def benchmark_overlap(
@@ -66,7 +61,8 @@ def benchmark_overlap(
     Returns ``doc_id``, ``n_words``, ``n_hit``, ``item_ids`` (the items of which a window occurs,
     as sorted strings), ``matches`` and ``contaminated`` (some words are hit, and at least
     ``min_share`` of all). ``matches`` has each of those items' longest verbatim match: ``item_id``,
-    ``length``, ``doc_start`` and ``item_start``, counted in words; of equally long ones, any.
+    ``length``, ``doc_start`` and ``item_start``, counted in words. Of equally long ones it is the
+    first in the item, and then the first in the document.
 
     A null text has no words, and an item without words matches nothing. An item without an id hits
     words but is not in ``item_ids``; repeated items count once. Null and repeated document ids are
@@ -80,21 +76,32 @@ def decontaminate(
 ) -> DataFrame:
     """The rows that `benchmark_overlap` does not find contaminated, with all their columns."""
     docs = one_per_id(docs)
-    bad = stage(_overlap(docs, benchmark, window, min_share).where("contaminated").select("doc_id"))
+    bad = stage_result(
+        lambda: _overlap(docs, benchmark, window, min_share).where("contaminated").select("doc_id")
+    )
     return docs.join(bad, docs["doc_id"] == bad["doc_id"], "left_anti")
 
 
 def _overlap(docs: DataFrame, benchmark: DataFrame, window: int, min_share: float) -> DataFrame:
     if window < 1:
         raise ValueError(f"window must be positive: {window}")
-    spark, docs = docs.sparkSession, ids_and_texts(docs)
-    sizes = {"window": window, "shard_bytes": SHARD_BYTES.get(spark)}
-    passes = [
-        map_batches(docs, _search, _OVERLAPS, block=spark.sparkContext.broadcast(block), **sizes)
-        for block in _benchmark_blocks(benchmark)
-    ]
-    lists = [F.sort_array(F.flatten(F.collect_list(c))).alias(c) for c in ("spans", "matches")]
-    found = reduce(DataFrame.union, passes).groupBy("doc_id", "n_words").agg(*lists)
+    items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string"))
+    items = items.where(F.col("text") != "").distinct()
+    items = stage(items.withColumn("key", F.xxhash64("item_id", "text")))
+    windows = map_batches(items, _hash_windows, _WINDOWS, window=window)
+    windows, (n_windows, widths) = stage_observed(windows, [F.count("*"), F.collect_set("width")])
+
+    sieve = docs.sparkSession.sparkContext.broadcast(build_sieve(windows, n_windows))
+    screened = map_batches(ids_and_texts(docs), _screen, _SCREENED, sieve=sieve, widths=[*widths])
+    screened, (n_bytes,) = stage_observed(screened, [F.sum(F.octet_length("text"))], bulky=True)
+    sieve.destroy()
+
+    suspects = screened.where("text IS NOT NULL")
+    findings = _search(suspects, n_bytes or 1, items, windows, window)
+    findings = findings.unionByName(suspects.select(*_DOCUMENT), allowMissingColumns=True)
+    lists = [F.sort_array(F.collect_list(name)).alias(name) for name in ("spans", "matches")]
+    cleared = screened.where("text IS NULL").select(*_DOCUMENT, F.array(), F.array())
+    found = findings.groupBy(*_DOCUMENT).agg(*lists).union(cleared)
 
     p, q = Fraction(min_share).limit_denominator(1_000_000).as_integer_ratio()
     n_hit = F.col("n_hit")
@@ -108,15 +115,36 @@ def _overlap(docs: DataFrame, benchmark: DataFrame, window: int, min_share: floa
     )
 
 
-def _benchmark_blocks(benchmark: DataFrame) -> Iterator[pa.Table]:
-    """The distinct items, dealt by hash into as many blocks as their measured size calls for."""
-    items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string"))
-    items = items.where(F.col("text") != "").distinct()
-    n_bytes = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0] or 1
-    n_blocks = math.ceil(n_bytes / BENCHMARK_BLOCK_BYTES.get(benchmark.sparkSession))
-    for number in range(n_blocks):
-        block = items.where(F.pmod(F.xxhash64("item_id", "text"), n_blocks) == number)
-        yield block.toArrow().sort_by([("item_id", "ascending"), ("text", "ascending")])
+def _search(
+    suspects: DataFrame, n_bytes: int, items: DataFrame, windows: DataFrame, window: int
+) -> DataFrame:
+    """A row for each run of hit words and for each longest match, from the suspects' shards."""
+    spark = suspects.sparkSession
+    shard_bytes = SHARD_BYTES.get(spark)
+    n_shards = math.ceil(n_bytes / shard_bytes)
+    suspects = suspects.withColumn("shard", F.pmod(F.xxhash64("doc_id"), n_shards).cast("int"))
+    sent = lookup(_routes(suspects, windows), items, "key", "inner").drop("key")
+    rows = suspects.drop("hashes").unionByName(sent, allowMissingColumns=True)
+    # A task gets the documents of a shard in one turn, and its items in the next.
+    turn = 2 * F.col("shard").cast("long") + F.isnull("doc_id").cast("int")
+    dealt = rows.repartitionById(min(n_shards, shuffle_partitions(spark)), "shard")
+    dealt = dealt.withColumn("turn", turn).sortWithinPartitions("turn")
+    return map_batches(dealt, _search_shards, _FINDINGS, window=window, block_bytes=shard_bytes)
+
+
+def _routes(suspects: DataFrame, windows: DataFrame) -> DataFrame:
+    """Each ``shard`` with the ``key`` of every item that has a window's hash in common with it."""
+    n_parts = F.ceil(F.count("*") / ITEMS_PER_PART.get(windows.sparkSession)).alias("n_parts")
+    common = stage(windows.groupBy("hash").agg(n_parts).where("n_parts > 1"))
+    n_common, n_parts = common.count(), F.coalesce("n_parts", F.lit(1))
+
+    owners = lookup(windows, common, "hash", max_rows=n_common)
+    owners = owners.select("hash", F.pmod("key", n_parts).alias("part"), "key")
+    wanted = stage(suspects.select("shard", F.explode("hashes").alias("hash")).distinct())
+    wanted = lookup(wanted, common, "hash", max_rows=n_common)
+    wanted = wanted.withColumn("part", F.explode(F.sequence(F.lit(0), n_parts - 1)))
+    routes = lookup(wanted, owners, ["hash", "part"], "inner")
+    return stage(routes.select("shard", "key").distinct())
 
 
 def _covered(spans: Column) -> Column:
@@ -130,142 +158,69 @@ def _covered(spans: Column) -> Column:
     return F.aggregate(spans, F.expr("struct(0L AS n, 0L AS end)"), add)["n"]
 
 
-class _Sequence:
-    """The words of some texts as one array of symbols, with a 0 after each text.
+def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    hashes, offsets = map_words(texts, WORD_BYTES, Spans.hashes)
+    return np.concatenate(hashes), offsets
 
-    A word's symbol is its place in the benchmark's ``vocabulary``, from 1. Any other word can be
-    part of no match, and is a 0 too.
-    """
 
-    def __init__(self, texts: pa.Array, vocabulary: pa.Array | None = None) -> None:
-        spans = Texts(pc.ascii_lower(texts)).spans(_WORD_BYTES)
-        words = spans.values()
-        self.vocabulary = words.unique() if vocabulary is None else vocabulary
-        self.n_words = np.diff(spans.offsets)
-        self.offsets = arrays.offsets_of(self.n_words + 1)
-        self.symbols = np.zeros(self.offsets[-1], np.int32)
-        known = pc.index_in(words, self.vocabulary).fill_null(-1)
-        self.symbols[arrays.ranges(self.offsets[:-1], self.n_words)] = known.to_numpy() + 1
-
-    def text_at(self, places: np.ndarray) -> np.ndarray:
-        return np.searchsorted(self.offsets, places, "right") - 1
-
-    def heads(self, places: np.ndarray, n: int) -> np.ndarray:
-        """The ``n`` symbols from each place, big-endian so that they also sort as bytes."""
-        return sliding_window_view(np.pad(self.symbols, (0, n)).astype(">u4"), n)[places]
-
-
-class _Items:
-    """A block of the benchmark, with search keys for each suffix that starts a window."""
-
-    def __init__(self, block: pa.Table, window: int) -> None:
-        self.ids, self.sequence = block["item_id"].to_pylist(), _Sequence(block["text"])
-        n_words = self.sequence.n_words
-        n_windows = np.maximum(n_words - window + 1, n_words > 0)
-        self.suffixes = arrays.ranges(self.sequence.offsets[:-1], n_windows)
-        self.widths = np.repeat(np.minimum(n_words, window), n_windows)
-        heads = self.sequence.heads(self.suffixes, window)
-        inside = np.arange(window) < self.widths[:, None]
-        self.lowest = _as_keys(np.where(inside, heads, 0))
-        self.highest = _as_keys(np.where(inside, heads, np.iinfo(np.uint32).max))
-
-
-class _Shard:
-    """Training texts with their suffix array, and the stretch of it that each window matches."""
-
-    def __init__(self, texts: pa.Array, items: _Items, window: int) -> None:
-        self.items, self.sequence = items, _Sequence(texts, items.sequence.vocabulary)
-        symbols = self.sequence.symbols
-        self.suffixes = suffix_array(symbols)[np.count_nonzero(symbols == 0) :]
-        heads = self.sequence.heads(self.suffixes, window)
-        keys = _as_keys(heads * np.logical_and.accumulate(heads != 0, axis=1))
-        low, high = keys.searchsorted(items.lowest), keys.searchsorted(items.highest, "right")
-        self.found = np.flatnonzero(high > low)
-        self.low, self.high = low[self.found], high[self.found]
-
-    def overlaps(self) -> Iterator[tuple[int, list, list]]:
-        """For each text in which a window occurs: its number, hit spans and longest matches."""
-        stretches = np.column_stack([self.low, self.high, self.items.widths[self.found]])
-        low, high, widths = np.unique(stretches, axis=0).T
-        reach = np.zeros(len(self.suffixes), np.int64)
-        np.maximum.at(reach, arrays.ranges(low, high - low), np.repeat(widths, high - low))
-        rows = np.flatnonzero(reach)
-        if len(rows) == 0:
-            return
-        comparer = _Comparer(self.sequence.symbols, self.items.sequence.symbols)
-        texts = self.sequence.text_at(self.suffixes[rows])
-        by_text = np.argsort(texts, kind="stable")
-        firsts = np.flatnonzero(arrays.changes(texts[by_text]))
-        for text, own in zip(texts[by_text[firsts]], np.split(rows[by_text], firsts[1:])):
-            starts = self.suffixes[own] - self.sequence.offsets[text]
-            spans = [*zip(*arrays.merge_spans(starts, starts + reach[own]))]
-            yield text, spans, self._longest_matches(text, own, comparer)
-
-    def _longest_matches(self, text: int, rows: np.ndarray, comparer: _Comparer) -> list[tuple]:
-        """Carry the search on past the window, among one text's ``rows`` of the suffix array."""
-        low, high = rows.searchsorted(self.low), rows.searchsorted(self.high)
-        present = high > low
-        wanted = self.items.suffixes[self.found[present]]
-        places, lengths = comparer.closest(self.suffixes[rows], low[present], high[present], wanted)
-        item = self.items.sequence.text_at(wanted)
-        ranked = np.lexsort((places, -lengths, item))
-        doc_starts = places - self.sequence.offsets[text]
-        item_starts = wanted - self.items.sequence.offsets[item]
-        return [
-            (self.items.ids[item[best]], lengths[best], doc_starts[best], item_starts[best])
-            for best in ranked[arrays.changes(item[ranked])]
-        ]
-
-
-class _Comparer:
-    """Compares training and item suffixes in logarithmic time, by sums of hashes."""
-
-    def __init__(self, training: np.ndarray, items: np.ndarray) -> None:
-        self._symbols, self._shift = np.concatenate([training, items]), len(training)
-        self._powers = np.cumprod(np.full(len(self._symbols), arrays.GOLDEN))
-        terms = arrays.mix(self._symbols.astype(np.uint64)) * self._powers
-        self._sums = np.insert(np.cumsum(terms), 0, 0)
-        self._terminators = np.flatnonzero(self._symbols == 0)
-
-    def closest(
-        self, suffixes: np.ndarray, first: np.ndarray, end: np.ndarray, wanted: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """For each item suffix, its best match in ``suffixes[first:end]`` and how long that is."""
-        wanted, low, high = wanted + self._shift, first.copy(), end.copy()
-        while len(open_ := np.flatnonzero(low < high)):
-            middle = (low[open_] + high[open_]) // 2
-            a, b = suffixes[middle], wanted[open_]
-            n = self._common_lengths(a, b)
-            below = self._symbols[a + n] < self._symbols[b + n]
-            low[open_[below]], high[open_[~below]] = middle[below] + 1, middle[~below]
-        before, after = suffixes[np.maximum(low - 1, first)], suffixes[np.minimum(low, end - 1)]
-        n_before, n_after = (self._common_lengths(side, wanted) for side in (before, after))
-        return np.where(n_before >= n_after, before, after), np.maximum(n_before, n_after)
-
-    def _common_lengths(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        sums, powers, ends = self._sums, self._powers, self._terminators
-        low = np.zeros(len(a), np.int64)
-        high = np.minimum(ends[ends.searchsorted(a)] - a, ends[ends.searchsorted(b)] - b)
-        while (low < high).any():
-            n = (low + high + 1) // 2
-            equal = (sums[a + n] - sums[a]) * powers[b] == (sums[b + n] - sums[b]) * powers[a]
-            low, high = np.where(equal, n, low), np.where(equal, high, n - 1)
-        return low
-
-
-def _as_keys(heads: np.ndarray) -> np.ndarray:
-    return heads.astype(">u4", order="C").view(f"S{4 * heads.shape[1]}").ravel()
+def _hash_windows(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """Each item's distinct windows."""
+    for items in sliced(batches):
+        words, offsets = _word_hashes(items["text"])
+        starts, widths = item_windows(offsets[:-1], np.diff(offsets), window)
+        for width in np.unique(widths):
+            own = starts[widths == width]
+            keys = items["key"].take(offsets.searchsorted(own, "right") - 1)
+            hashes = arrays.gram_hashes(words, width)[own].view(np.int64)
+            found = pa.table([keys, hashes, np.full(len(own), width)], _WINDOWS)
+            yield from found.group_by(_WINDOWS.names, use_threads=False).aggregate([]).to_batches()
 
 
-def _search(
-    batches: Iterable[pa.RecordBatch], block: Broadcast, window: int, shard_bytes: int
+def _screen(
+    batches: Iterable[pa.RecordBatch], sieve: Broadcast, widths: list[int]
 ) -> Iterator[pa.RecordBatch]:
-    items = _Items(block.value, window)
+    """Each document's number of words and its hashes that pass, with the text if there are any."""
+    for docs in sliced(batches):
+        words, offsets = _word_hashes(docs["text"])
+        places, hashes = np.empty((2, 0), np.int64)
+        for width in widths:
+            grams = arrays.gram_hashes(words, width)
+            passed = sieve.value.passing(grams)
+            places, hashes = np.append(places, passed), np.append(hashes, grams[passed].view("i8"))
+        order = np.argsort(places)
+        bounds = places[order].searchsorted(offsets)
+        lists = pa.ListArray.from_arrays(bounds, hashes[order])
+        texts = docs["text"].take(pa.array(np.arange(len(docs)), mask=np.diff(bounds) == 0))
+        yield pa.record_batch([docs["doc_id"], np.diff(offsets), lists, texts], _SCREENED)
+
+
+def _search_shards(
+    batches: Iterable[pa.RecordBatch], window: int, block_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    for turn, pieces in groupby(_cut_at_turns(batches), lambda rows: rows["turn"][0].as_py()):
+        if turn % 2 == 0:
+            docs = pa.concat_batches(pieces)
+            continue
+        shard = Shard(docs["text"])
+        for items in sliced(pieces, block_bytes):
+            for found in shard.search(items["text"], window):
+                yield _as_findings(found, docs, items)
+
+
+def _cut_at_turns(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in text_slices(batch["text"], shard_bytes):
-            shard = _Shard(batch["text"][part], items, window)
-            n_words = shard.sequence.n_words
-            spans, matches = [()] * len(n_words), [()] * len(n_words)
-            for text, own_spans, own_matches in shard.overlaps():
-                spans[text], matches[text] = own_spans, own_matches
-            yield pa.record_batch([batch["doc_id"][part], n_words, spans, matches], _OVERLAPS)
+        starts = np.flatnonzero(arrays.changes(batch["turn"].to_numpy()))
+        yield from (batch[start:end] for start, end in pairwise([*starts, len(batch)]))
+
+
+def _as_findings(
+    found: Hits | Matches, docs: pa.RecordBatch, items: pa.RecordBatch
+) -> pa.RecordBatch:
+    spans, matches = (pa.nulls(len(found.text), kind) for kind in (_SPAN, _MATCH))
+    if isinstance(found, Hits):
+        spans = pa.StructArray.from_arrays(found[1:], fields=list(_SPAN))
+    else:
+        fields = [items["item_id"].take(found.item), *found[2:]]
+        matches = pa.StructArray.from_arrays(fields, fields=list(_MATCH))
+    own = docs.select(list(_DOCUMENT)).take(found.text)
+    return pa.record_batch([*own.columns, spans, matches], _FINDINGS)

@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from halfstar.llm import arrays
 from halfstar.llm.level_products import JOINT_CELLS, joint_cells
-from halfstar.llm.texts import Spans, byte_class, map_words, text_slices
+from halfstar.llm.texts import Spans, byte_class, map_words, sliced
 from halfstar.operators.aggregates import sums
 from halfstar.operators.joins import lookup
 from halfstar.operators.ranking import top_k
@@ -163,9 +163,8 @@ def _both_ways(pairs: DataFrame, *names: str) -> DataFrame:
 
 
 def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in text_slices(batch["text"], _COUNTED_BYTES):
-            yield _count_slice(batch[part].sort_by([(name, "ascending") for name in _GROUP]))
+    for docs in sliced(batches, _COUNTED_BYTES):
+        yield _count_slice(docs.sort_by([(name, "ascending") for name in _GROUP]))
 
 
 def _count_slice(docs: pa.RecordBatch) -> pa.RecordBatch:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -88,6 +88,11 @@ def text_slices(texts: pa.Array | pa.ChunkedArray, limit: int = SLICE_BYTES) ->
     return portions(pc.binary_length(texts).fill_null(0).to_numpy() + 1, limit)
 
 
+def sliced(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batches, cut into the `text_slices` of their column ``text``."""
+    return (batch[part] for batch in batches for part in text_slices(batch["text"], limit))
+
+
 def cut_between_words(
     texts: pa.Array, members: bytes = NOT_SPACE, limit: int = SLICE_BYTES
 ) -> tuple[pa.Array, np.ndarray]:

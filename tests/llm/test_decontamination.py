@@ -1,15 +1,18 @@
 import hashlib
 import random
 
+import numpy as np
 import pytest
 
+from halfstar.llm import decontamination
 from halfstar.llm.decontamination import (
-    BENCHMARK_BLOCK_BYTES,
+    ITEMS_PER_PART,
     SHARD_BYTES,
     benchmark_overlap,
     decontaminate,
 )
 from halfstar.llm.queries import benchmark_contamination
+from halfstar.llm.sieve import SIEVE_BYTES, build_sieve
 from halfstar.session import settings
 from tests.llm import brute_force
 from tests.llm.support import (
@@ -21,10 +24,10 @@ from tests.llm.support import (
     sample_texts,
     with_clashing_columns,
 )
-from tests.support import sample_dir, tuples
+from tests.support import AS_IF_HUGE, sample_dir, tuples
 
 ITEMS = "item_id BIGINT, text STRING"
-IN_SMALL_PARTS = {BENCHMARK_BLOCK_BYTES.key: 300, SHARD_BYTES.key: 400}
+IN_SMALL_PARTS = {**AS_IF_HUGE, ITEMS_PER_PART.key: 2, SHARD_BYTES.key: 400}
 
 
 def overlap_of(spark, corpus, items, **parameters):
@@ -41,6 +44,8 @@ def test_hits_and_longest_matches_equal_brute_force(spark, sizes):
 
     items = {i: text(chance.randrange(4, 30)) for i in range(15)}
     corpus = {i: f"{text(i)} unlisted {text(20)}" for i in range(60)}
+    items |= {i: f"d d d ab d d d ab {text(i % 4)}" for i in range(15, 24)}
+    corpus[60] = "d d d ab " * 9
     with settings(spark, sizes):
         found = by_id(overlap_of(spark, corpus, items.items(), window=7))
 
@@ -51,7 +56,36 @@ def test_hits_and_longest_matches_equal_brute_force(spark, sizes):
         for item_id, length, doc_start, item_start in matches:
             doc, item = map(brute_force.match_words, (corpus[doc_id], items[int(item_id)]))
             assert length == brute_force.longest_common_run(doc, item)
-            assert doc[doc_start:][:length] == item[item_start:][:length]
+            in_doc, in_item = (brute_force.windows(words, length) for words in (doc, item))
+            first = next(run for run in in_item if run in in_doc)
+            assert (doc_start, item_start) == (in_doc.index(first), in_item.index(first))
+
+
+def test_a_large_benchmark_takes_one_pass_and_shards_get_only_their_own_items(spark, monkeypatch):
+    items = {i: prose(("item", i), 50) for i in range(20_000)}
+    corpus = {i: prose(i, 200) + f" {items[i]}" * (i % 10 == 0) for i in range(500)}
+    map_batches, n_rows = decontamination.map_batches, []
+
+    def counting(rows, function, *arguments, **options):
+        n_rows.append((function.__name__, rows.count()))
+        return map_batches(rows, function, *arguments, **options)
+
+    monkeypatch.setattr(decontamination, "map_batches", counting)
+    with settings(spark, {SHARD_BYTES.key: 5000}):
+        found = by_id(overlap_of(spark, corpus, items.items()).drop("matches"))
+    assert found == brute_force.overlap(corpus, items.items())
+    assert n_rows[:2] == [("_hash_windows", 20_000), ("_screen", 500)]
+    assert len(n_rows) == 3 and 50 + 50 <= n_rows[2][1] < 110
+
+
+def test_a_sieve_lets_all_its_keys_through_even_when_it_is_overfull(spark):
+    listed, others = np.random.default_rng(1).integers(1 << 64, size=(2, 100_000), dtype=np.uint64)
+    keys = documents(spark, zip(listed.view(np.int64).tolist()), "hash BIGINT")
+    with settings(spark, {SIEVE_BYTES.key: 1 << 16}):
+        overfull = build_sieve(keys, len(listed))
+    roomy = build_sieve(keys, len(listed))
+    assert len(overfull.passing(listed)) == len(roomy.passing(listed)) == len(listed)
+    assert overfull.segments.nbytes == 1 << 16 and len(roomy.passing(others)) < 5
 
 
 def test_odd_items_and_texts(spark):
