@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import os
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -12,7 +14,8 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from halfstar.llm.texts import Spans, Texts, text_slices
+from halfstar.llm.arrays import offsets_of
+from halfstar.llm.texts import Spans, Texts, cut_between_words, text_slices
 
 END_ID = 1
 # Ids are stored and exchanged as little-endian unsigned 32-bit integers.
@@ -25,7 +28,25 @@ _REMEMBERED_WORDS = 600_000
 _N_SLOTS = 1 << 22
 _LIBRARY_CALL_BYTES = 1 << 12
 _SEPARATOR = "~"
-_PROBE = "  The cat's  42nd\tlife,\n\nà demain !\r\nUnheardofwords, Mr. McX said (so).. It's up."
+
+# The steps of a tokenizer's definition that treat a word alike whatever stands around it.
+_WORDWISE_NORMALIZERS = (
+    *({"type": name} for name in ("Lowercase", "NFC", "NFD")),
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+)
+_PIECEWISE_PRE_TOKENIZERS = ("ByteLevel", "Digits", "Punctuation", "Split")
+# First pre-tokenizers that drop white space: those that also part letters from stops, and one more.
+_LETTER_SPLITS = (
+    {"type": "BertPreTokenizer"},
+    {"type": "Whitespace"},
+    {
+        "type": "Split",
+        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+        "behavior": "Removed",
+        "invert": True,
+    },
+)
+_WORD_SPLITS = (*_LETTER_SPLITS, {"type": "WhitespaceSplit"})
 
 
 def default_tokenizer() -> str:
@@ -52,8 +73,8 @@ class Encoder:
     """Encodes whole texts without special tokens, and closes each with ``end_id``.
 
     A tokenizer that drops white space gives a word the same ids wherever it stands. For such a one,
-    the library sees only new words, and the ids of a bounded number of words are remembered. A
-    probe text shows how finely texts may be cut; if not at all, the library gets them whole.
+    the library sees only new words, and the ids of a bounded number of words are remembered. Its
+    definition tells how finely texts may be cut; in any doubt, the library gets them whole.
     """
 
     def __init__(self, definition: str, end_id: int = END_ID) -> None:
@@ -64,23 +85,27 @@ class Encoder:
         self._words = pa.array([], pa.binary())
         self._ids = pa.array([], pa.list_(pa.uint32()))
         self._slots = np.zeros(_N_SLOTS, np.int32)
-        self._cut = next(filter(self._is_harmless, (_bare_words, Texts.spans)), None)
+        self._cut = _finest_cut(self._tokenizer)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and their offsets. A null text is an empty one."""
         if self._cut is None:
-            pieces = self._one_by_one(texts.cast(pa.binary()).fill_null(b"").to_pylist())
-            offsets = pieces.offsets.to_numpy()
+            encoded = self._one_by_one(texts.cast(pa.binary()).fill_null(b"").to_pylist())
+            ids, offsets = encoded.values.to_numpy(), encoded.offsets.to_numpy()
         else:
-            words = self._cut(Texts(texts))
-            pieces = self._recall(words)
-            offsets = pieces.offsets.to_numpy()[words.offsets]
-        ids = np.insert(pieces.values.to_numpy(), offsets[1:], self._end_id)
+            ids, offsets = self._word_by_word(texts)
+        ids = np.insert(ids, offsets[1:], self._end_id)
         return ids.astype(ID_TYPE, copy=False), offsets + np.arange(len(offsets))
 
-    def _is_harmless(self, cut: Callable[[Texts], Spans]) -> bool:
-        words = cut(Texts(pa.array([_PROBE]))).values().to_pylist()
-        return self._one_by_one(words).values.to_pylist() == self._ids_of(_PROBE.encode())
+    def _word_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        pieces, firsts = cut_between_words(texts)
+        ids, lengths = [], []
+        for part in text_slices(pieces, ENCODE_BYTES):
+            words = self._cut(Texts(pieces[part]))
+            encoded = self._recall(words)
+            ids.append(encoded.values.to_numpy())
+            lengths.append(np.diff(encoded.offsets.to_numpy()[words.offsets]))
+        return np.concatenate(ids), offsets_of(np.concatenate(lengths))[firsts]
 
     def _recall(self, spans: Spans) -> pa.ListArray:
         """The ids of each word. Its hash's slot suggests a remembered word, which must equal it."""
@@ -118,6 +143,33 @@ class Encoder:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
+def _finest_cut(tokenizer: Tokenizer) -> Callable[[Texts], Spans] | None:
+    """The finest cut of a text that is sure to leave its ids as they are, if there is any."""
+    normalizers = list(_steps(tokenizer.normalizer, "normalizers"))
+    first, *later = [*_steps(tokenizer.pre_tokenizer, "pretokenizers")] or [None]
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    added += [tokenizer.normalizer.normalize_str(token) for token in added if normalizers]
+    if (
+        first not in _WORD_SPLITS
+        or any(step not in _WORDWISE_NORMALIZERS for step in normalizers)
+        or any(step["type"] not in _PIECEWISE_PRE_TOKENIZERS for step in later)
+        or any(re.search(r"\s", token) for token in added)
+        or getattr(tokenizer.model, "dropout", None)
+    ):
+        return None
+    ignores_edges = first in _LETTER_SPLITS and {"type": "Lowercase"} in normalizers
+    if ignores_edges and not any(re.search(r"^[A-Za-z]|[.,]$", token) for token in added):
+        return _bare_words
+    return Texts.spans
+
+
+def _steps(component: object, members: str) -> Iterator[dict]:
+    """The definitions of the steps of a normalizer or pre-tokenizer."""
+    if component is not None:
+        definition = json.loads(component.__getstate__())
+        yield from definition.get(members, [definition])
+
+
 def _bare_words(texts: Texts) -> Spans:
     """Words with their initial in lower case and a final stop or comma apart, so fewer differ."""
     data, starts, ends, _ = texts.spans()

@@ -13,7 +13,8 @@ from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException, PythonException
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from halfstar.llm import blobs, tokens
 from halfstar.llm.queries import stored_tokens
@@ -69,6 +70,33 @@ def test_any_tokenizer_stays_exact_when_words_collide_or_are_forgotten(name, mon
     assert [encode(encoder, [text])[0] for text in texts] == list(expected.values())
 
 
+CHANGES = {
+    "cased token": lambda tokenizer: tokenizer.add_special_tokens(["User:"]),
+    "two words": lambda tokenizer: tokenizer.add_tokens(["new york"]),
+    "final stop": lambda tokenizer: tokenizer.add_tokens(["-etc."]),
+    "phrase": lambda tokenizer: setattr(tokenizer, "normalizer", normalizers.Replace("w Y", "wy")),
+    "cased": lambda tokenizer: setattr(tokenizer, "normalizer", normalizers.NFC()),
+    "cleaned": lambda tokenizer: setattr(tokenizer, "normalizer", normalizers.BertNormalizer()),
+    "spaces only": lambda tokenizer: setattr(tokenizer, "pre_tokenizer", WhitespaceSplit()),
+}
+
+
+@pytest.mark.parametrize("change", CHANGES)
+def test_added_tokens_and_other_steps_give_the_ids_of_the_library(change):
+    CHANGES[change](library := Tokenizer.from_file(default_tokenizer()))
+    texts = [*ODD_TEXTS[1:], "User: hi, user: In New York, new\n york -etc. the\x0bme. McX,"]
+    expected = [[*found.ids, 1] for found in library.encode_batch(texts, add_special_tokens=False)]
+    assert encode(Encoder(library.to_str()), texts) == expected
+
+
+def test_the_standard_tokenizer_encodes_a_long_text_piece_by_piece(both_encoders):
+    encoder, library = both_encoders
+    text = prose("long", 2000) + ". "
+    ids = library.encode(text, add_special_tokens=False).ids
+    assert encoder._cut is tokens._bare_words
+    assert encode(encoder, [text * 200, None, text]) == [[*ids * 200, 1], [1], [*ids, 1]]
+
+
 def seekable_file(*contents):
     writer = SeekableWriter(stream := io.BytesIO())
     for content in contents:
