@@ -2,7 +2,7 @@
 
 A document is cut along the binary digits of its length, longest piece first, and every piece is a
 sequence of its own. No sequence crosses documents and none needs padding. A trainer draws each
-batch from one *bucket* of equal lengths.
+batch from one *bucket* of equal lengths. Texts are encoded and cut where they lie.
 """
 
 from __future__ import annotations
@@ -11,14 +11,15 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm import arrays
-from halfstar.llm.corpus import in_id_order
+from halfstar.llm.corpus import ids_and_texts, one_per_id
 from halfstar.llm.texts import text_slices
 from halfstar.llm.tokens import ENCODE_BYTES, END_ID, SharedEncoder
 from halfstar.operators.joins import lookup
+from halfstar.operators.ranking import with_totals_before
 from halfstar.sources.scratch import stage
 from halfstar.workers import map_batches
 
@@ -38,7 +39,8 @@ def pack_by_powers_of_two(
 
     Returns ``sequence_id``, ``length``, ``doc_id``, ``start`` (the document's tokens before the
     piece), ``doc_tokens`` and ``ids`` (little-endian unsigned 32-bit integers). Sequences are
-    numbered from 0 by falling length, then by document and start, so a bucket is a range of ids.
+    numbered from 0 by falling length, so a bucket is a range of ids. Within one, the partitions of
+    ``docs`` go by their first id, and each keeps its order.
 
     Every document ends with ``end_id``, so a null or empty text is one sequence of length 1. Null
     and repeated ids are settled by `one_per_id`. Further columns are ignored.
@@ -46,13 +48,14 @@ def pack_by_powers_of_two(
     if max_length < 1 or max_length.bit_count() != 1:
         raise ValueError(f"max_length must be a power of two: {max_length}")
     encoder = SharedEncoder(docs.sparkSession, tokenizer, end_id)
-    cut = map_batches(in_id_order(docs), _cut, _PIECES, encoder=encoder, max_length=max_length)
+    docs = ids_and_texts(one_per_id(docs))
+    cut = map_batches(docs, _cut, _PIECES, encoder=encoder, max_length=max_length)
     pieces = stage(cut, bulky=True)
 
     # Each task has numbered its own pieces of each length. Only its counts of them are sorted.
     counts = pieces.groupBy("length", "task_start").agg(F.count("*").alias("n"))
-    so_far = F.sum("n").over(Window.orderBy(F.desc("length"), "task_start"))
-    firsts = stage(counts.select("length", "task_start", (so_far - F.col("n")).alias("first_id")))
+    counts = stage(counts.withColumn("bucket", -F.col("length")))
+    firsts = stage(with_totals_before(counts, ["bucket", "task_start"], {"first_id": F.col("n")}))
     return lookup(pieces, firsts, ["length", "task_start"], "inner").select(
         (F.col("first_id") + F.col("serial")).alias("sequence_id"),
         "length",

@@ -18,9 +18,12 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.measures import Measures
 from halfstar.llm.texts import map_texts
-from halfstar.workers import map_batches
+from halfstar.sources.scratch import stage
+from halfstar.workers import map_batches, portable
 
 THRESHOLD = 0.7
+POOLING = 0.1
+SHRINKAGE = 0.05
 
 # The features after the logarithm of the length: logarithms of ratios, and then roots of shares.
 _RATIOS = (("word_chars", "n_words"), ("n_words", "n_lines"))
@@ -73,25 +76,24 @@ class QualityModel(NamedTuple):
 
     def probability(self, text: Column) -> Column:
         """The posterior probability that a text has label 1."""
-        return map_texts(text, self._probability, pa.float64())
+        return map_texts(text, lambda texts: self.posterior(features(texts)), pa.float64())
 
     def classify(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """``doc_id``, ``score`` and ``predicted``, which is 1 from the threshold on and else 0."""
-        scored = docs.select("doc_id", self.probability(F.col("text")).alias("score"))
-        return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+        return _verdicts(docs, self.probability(F.col("text")), threshold)
 
     def keep(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """The rows that reach the threshold, with all their columns."""
         return docs.where(self.probability(F.col("text")) >= threshold)
 
-    def _probability(self, texts: pa.Array) -> pa.Array:
-        rows = features(texts)
+    def posterior(self, rows: np.ndarray) -> pa.Array:
+        """`probability` for rows of `features`."""
         log_odds = self.good.log_joint(rows) - self.bad.log_joint(rows)
         return pa.array(np.exp(-np.logaddexp(0, -log_odds)))
 
 
 def fit_quality_model(
-    docs: DataFrame, labels: DataFrame, pooling: float = 0.1, shrinkage: float = 0.05
+    docs: DataFrame, labels: DataFrame, pooling: float = POOLING, shrinkage: float = SHRINKAGE
 ) -> QualityModel:
     """Learn from all ``docs`` that ``labels`` (``doc_id``, ``quality``) marks with 0 or 1.
 
@@ -100,9 +102,41 @@ def fit_quality_model(
     each time. A class without examples takes the shape of all examples, so with one class or none
     every text gets the same score: the smoothed share of label 1.
     """
+    return _fit(_described(docs), labels, pooling, shrinkage)
+
+
+def fit_and_classify(
+    docs: DataFrame,
+    labels: DataFrame,
+    threshold: float = THRESHOLD,
+    pooling: float = POOLING,
+    shrinkage: float = SHRINKAGE,
+) -> tuple[QualityModel, DataFrame]:
+    """`fit_quality_model`, and its `classify` of the same ``docs``, measuring each text once."""
+    described = stage(_described(docs))
+    model = _fit(described, labels, pooling, shrinkage)
+
+    def posterior(lists: pa.Array) -> pa.Array:
+        return model.posterior(lists.flatten().to_numpy().reshape(-1, N_FEATURES))
+
+    score = F.arrow_udf(portable(posterior), "double")("features")
+    return model, _verdicts(described, score, threshold)
+
+
+def _described(docs: DataFrame) -> DataFrame:
+    lists = map_texts(F.col("text"), _feature_lists, pa.list_(pa.float64()))
+    return docs.select("doc_id", lists.alias("features"))
+
+
+def _verdicts(rows: DataFrame, score: Column, threshold: float) -> DataFrame:
+    scored = rows.select("doc_id", score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def _fit(described: DataFrame, labels: DataFrame, pooling: float, shrinkage: float) -> QualityModel:
     if not (0 <= pooling <= 1 and 0 < shrinkage <= 1):
         raise ValueError("pooling must be from 0 to 1, and shrinkage above 0 and at most 1.")
-    moments = _class_moments(docs, labels)
+    moments = _class_moments(described, labels)
     n_total = moments[:, 0, 0].sum()
     overall = _mean_and_covariance(moments.sum(axis=0))
     shapes = [_mean_and_covariance(own) if own[0, 0] else overall for own in moments]
@@ -118,11 +152,10 @@ def fit_quality_model(
     return QualityModel(*classes)
 
 
-def _class_moments(docs: DataFrame, labels: DataFrame) -> np.ndarray:
+def _class_moments(described: DataFrame, labels: DataFrame) -> np.ndarray:
     """For each class, the sums of products of a 1 and the features. No text is shuffled."""
     known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality").distinct()
-    described = map_texts(F.col("text"), _feature_lists, pa.list_(pa.float64()))
-    examples = docs.select("doc_id", described.alias("features")).join(known, "doc_id")
+    examples = described.join(known, "doc_id")
     sums = map_batches(examples, _sum_products, _MOMENTS).groupBy("label", "cell").sum("total")
     moments = np.zeros((2, N_FEATURES + 1, N_FEATURES + 1))
     for label, cell, total in sums.collect():

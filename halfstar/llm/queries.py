@@ -15,7 +15,7 @@ from halfstar.llm.infilling import Infilling
 from halfstar.llm.jaccard import near_duplicate_groups
 from halfstar.llm.language import fit_language_model
 from halfstar.llm.packing import pack_by_powers_of_two
-from halfstar.llm.quality_model import fit_quality_model
+from halfstar.llm.quality_model import fit_and_classify
 from halfstar.llm.quality_rules import REPEATED_PHRASES, TOO_SHORT, plan_cascade
 from halfstar.llm.repeats import find_repeats
 from halfstar.llm.sharding import Sharding
@@ -110,7 +110,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's learned quality, with a quarter of the labels held out of training."""
     docs, labels = (read_corpus_table(spark, data_dir, t) for t in ("documents", "labels"))
     held_out = in_fold(2, 4)
-    scores = fit_quality_model(docs.where(~held_out), labels.where(~held_out)).classify(docs)
+    _, scores = fit_and_classify(docs, labels.where(~held_out))
     return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 

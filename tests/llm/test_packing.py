@@ -3,11 +3,12 @@ import zlib
 import numpy as np
 import pytest
 
+from halfstar.llm import packing
 from halfstar.llm.packing import pack_by_powers_of_two, write_buckets
 from halfstar.llm.queries import packed_sequences
 from tests.llm import brute_force
 from tests.llm.support import ODD_TEXTS, documents, prose, sample_texts, with_clashing_columns
-from tests.support import sample_dir, tuples
+from tests.support import final_plan, sample_dir, tuples
 
 
 def expected_sequences(corpus, max_length):
@@ -28,7 +29,22 @@ def test_documents_fall_into_their_binary_digits(spark):
     texts = [*ODD_TEXTS, prose("long", 40_000), *("word " * n for n in range(140))]
     corpus = {(i * 37 % 211 - 100) * 10**10: text for i, text in enumerate(texts)}
     docs = with_clashing_columns(documents(spark, [*corpus.items(), *corpus.items(), (None, "x")]))
-    assert tuples(pack_by_powers_of_two(docs, 64)) == expected_sequences(corpus, 64)
+    found, expected = tuples(pack_by_powers_of_two(docs, 64)), expected_sequences(corpus, 64)
+    assert [row[:2] for row in found] == [row[:2] for row in expected]
+    assert sorted(row[1:] for row in found) == sorted(row[1:] for row in expected)
+
+
+def test_documents_in_id_order_are_numbered_so_without_a_shuffle(spark, monkeypatch):
+    corpus = {i: "word " * i for i in range(140)}
+    map_batches, plans = packing.map_batches, []
+
+    def recording(rows, *arguments, **options):
+        plans.append(final_plan(rows))
+        return map_batches(rows, *arguments, **options)
+
+    monkeypatch.setattr(packing, "map_batches", recording)
+    found = pack_by_powers_of_two(documents(spark, corpus.items()), 64)
+    assert tuples(found) == expected_sequences(corpus, 64) and "Exchange" not in plans[0]
 
 
 def test_buckets_hold_sequences_of_one_length(spark, tmp_path):

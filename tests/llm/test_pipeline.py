@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from corpus_pipeline import STAGES, keep_known_languages, run
+from halfstar.llm.queries import quality_verdicts
 from halfstar.sources.scratch import stage
 from tests.llm import brute_force
 from tests.llm.support import (
@@ -14,7 +15,7 @@ from tests.llm.support import (
     prose,
     with_clashing_columns,
 )
-from tests.support import tuples
+from tests.support import sample_dir, tuples
 
 COLUMNS = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
 QUESTION, PASSAGE, STORY = prose("question", 30), prose("passage", 60), prose("story", 200)
@@ -28,6 +29,7 @@ TEXTS = {
     7: None,
     8: "",
     9: prose("long", 50_000),
+    10: prose("unlearned", 200, "абвгдежзик"),
 }
 CLEANED = {1: STORY, 3: TEXTS[3], 4: f"{prose(4, 100)}.!", 9: TEXTS[9]}
 
@@ -40,7 +42,7 @@ def folder(tmp_path):
 
 def raw_documents(spark):
     texts = [*TEXTS.items(), (1, STORY), (None, prose("no id", 20))]
-    rows = [(i, text, None if i == 3 else "xx", None, len(text or "")) for i, text in texts]
+    rows = [(i, text, None if i in (3, 10) else "xx", None, len(text or "")) for i, text in texts]
     return with_clashing_columns(documents(spark, rows, COLUMNS))
 
 
@@ -60,8 +62,9 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, folder):
 
 def test_a_corpus_without_language_labels_is_not_thrown_away(spark, folder):
     rows = [(doc_id, text, None, None, None) for doc_id, text in TEXTS.items()]
-    kept = keep_known_languages(spark, documents(spark, rows, COLUMNS), folder)
-    assert tuples(kept.select("doc_id")) == [(1,), (2,), (3,), (4,), (5,), (9,)]
+    with pytest.warns(UserWarning, match="to learn from"):
+        kept = keep_known_languages(spark, documents(spark, rows, COLUMNS), folder)
+    assert tuples(kept.select("doc_id")) == [(1,), (2,), (3,), (4,), (5,), (9,), (10,)]
 
 
 def test_a_run_packs_exactly_the_cleaned_texts(spark, folder):
@@ -73,6 +76,15 @@ def test_a_run_packs_exactly_the_cleaned_texts(spark, folder):
     assert spark.read.parquet(f"{folder}/documents.parquet").count() == len(TEXTS) + 2
 
 
+def test_with_quality_rules_no_text_that_they_reject_is_packed(spark):
+    sample = sample_dir("sf0.001")
+    verdicts = dict(quality_verdicts(spark, sample).select("doc_id", "kept").collect())
+    packed = {row.doc_id for row in run(spark, sample, quality_rules=True).collect()}
+    assert all(verdicts[doc_id] for doc_id in packed) and not all(verdicts.values())
+    assert len(packed) > 0.8 * sum(verdicts.values())
+
+
+@pytest.mark.filterwarnings("ignore:No document has a language")
 def test_a_run_without_documents(spark, folder):
     documents(spark, [], COLUMNS).write.parquet(f"{folder}/documents.parquet")
     assert run(spark, folder).collect() == []

@@ -9,7 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from halfstar.llm.measures import MEASURES, Measures
-from halfstar.llm.quality_model import features, fit_quality_model
+from halfstar.llm.quality_model import features, fit_and_classify, fit_quality_model
 from halfstar.llm.quality_rules import Cascade, Estimate, Rule, plan_cascade
 from halfstar.llm.queries import quality_scores, quality_verdicts
 from halfstar.llm.queries_sql import QUALITY_VERDICTS_SQL
@@ -22,7 +22,7 @@ from tests.llm.support import (
     sample_table,
     with_clashing_columns,
 )
-from tests.support import assert_same_table, run_sql, sample_dir, tuples
+from tests.support import assert_same_table, final_plan, run_sql, sample_dir, tuples
 
 LABELS = "doc_id BIGINT, quality INT"
 CLEAN = prose("clean", 80)
@@ -138,6 +138,10 @@ def test_scores_equal_the_textbook_discriminant(spark):
     assert found == {i: (pytest.approx(s, abs=1e-6), int(s >= 0.7)) for i, s in enumerate(scores)}
     assert ((0.1 < scores) & (scores < 0.9)).sum() > 10
 
+    _, at_once = fit_and_classify(table, table, pooling=0.3, shrinkage=0.2)
+    assert by_id(at_once) == {i: pytest.approx(row, abs=1e-6) for i, row in found.items()}
+    assert "text" not in final_plan(at_once)
+
 
 def test_the_classifier_takes_odd_labels_and_rows(spark):
     rows = overlapping_classes()
