@@ -9,11 +9,15 @@ by further columns of any name and by nulls in them. Ties go to the smaller ``do
 second stage on, rows without an id go, and one row stands for all that share an id.
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
+
+With ``--quality-rules``, the documents that break a quality rule go before the first stage. That is
+a choice because those rules also drop sound texts of under fifty words.
 """
 
 from __future__ import annotations
 
 import argparse
+import warnings
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,21 +28,30 @@ from halfstar.llm.decontamination import decontaminate
 from halfstar.llm.jaccard import drop_near_duplicates
 from halfstar.llm.language import fit_language_model
 from halfstar.llm.packing import pack_by_powers_of_two, write_buckets
+from halfstar.llm.quality_rules import plan_cascade
 from halfstar.llm.queries import piece_layout
 from halfstar.llm.repeats import remove_repeats
 from halfstar.session import build_session
 from halfstar.sources.scratch import release, stage_result
 
 
+def keep_well_formed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep the rows that pass all quality rules. Null texts go, and repeated rows fare alike."""
+    return plan_cascade(docs).keep(docs)
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn languages from the rows with a ``lang``, and keep the rows whose text is in one.
 
-    Null texts, texts without letters and those with no likely language go. A row with a null
-    ``lang`` is judged like any other, and repeated rows share their fate. If no row has a ``lang``
-    to learn from, every text with a letter stays.
+    Null texts and texts without letters go, and so do noise and unlearned scripts, which fit no
+    language. A row with a null ``lang`` is judged like any other, and repeated rows share their
+    fate. If no row has a ``lang`` to learn from, every text with a letter stays, with a warning.
     """
     model = fit_language_model(docs)
-    return model.keep(docs) if model.languages else docs.where(F.col("text").rlike(r"\p{L}"))
+    if model.languages:
+        return model.keep(docs)
+    warnings.warn("No document has a language to learn from, so all texts with letters are kept.")
+    return docs.where(F.col("text").rlike(r"\p{L}"))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -76,10 +89,11 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, quality_rules: bool = False) -> DataFrame:
     """Apply the stages to the folder's documents, storing each result in the shared folder."""
     rows = read_corpus_table(spark, sf_dir, "documents")
-    for _, apply_stage in STAGES:
+    first = [("quality_rules", keep_well_formed)] if quality_rules else []
+    for _, apply_stage in first + STAGES:
         given, rows = rows, stage_result(partial(apply_stage, spark, rows, sf_dir))
         release(given)
     return rows
@@ -89,5 +103,7 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn documents into training sequences.")
     parser.add_argument("data_dir", help="the folder of documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="a new folder for the sequences")
+    parser.add_argument("--quality-rules", action="store_true", help="drop ill-formed text first")
     arguments = parser.parse_args()
-    write_buckets(run(build_session(), arguments.data_dir), arguments.output)
+    sequences = run(build_session(), arguments.data_dir, arguments.quality_rules)
+    write_buckets(sequences, arguments.output)
