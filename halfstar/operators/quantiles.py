@@ -35,7 +35,7 @@ class Quantiles(NamedTuple):
 
 def order_statistics(
     values: DataFrame,
-    ranks: Callable[[int], Iterable[int]],
+    ranks: Callable[[int, int], Iterable[int]],
     likely_range: tuple[float, float],
     buckets: int = 1024,
 ) -> tuple[dict[int, int], dict[tuple[int, int], Span]]:
@@ -44,7 +44,7 @@ def order_statistics(
     Args:
         values: non-null ``group`` (one of a few integers), ``value`` and ``weight``, the number of
             times that the row counts.
-        ranks: gives the wanted ranks, counted from 1, for a group of the given size.
+        ranks: gives the wanted ranks, counted from 1, for a group and its size.
         likely_range: where to look first. A wrong guess costs a pass and changes no result.
 
     Returns:
@@ -57,7 +57,7 @@ def order_statistics(
     for group, rows in counts.items():
         spans = _spans(group, 0, rows)
         sizes[group] = spans[-1].below + spans[-1].n
-        found.update({(group, rank): _span_at(spans, rank) for rank in ranks(sizes[group])})
+        found |= {(group, rank): _span_at(spans, rank) for rank in ranks(group, sizes[group])}
 
     while wide := sorted({span for span in found.values() if span.low < span.high}):
         finer = _subdivide(values, wide, buckets)
@@ -73,7 +73,7 @@ def quantiles(
 ) -> dict[int, Quantiles]:
     """Each group's exact quantiles, linearly interpolated. Input is as for `order_statistics`."""
 
-    def neighbours(n: int) -> list[int]:
+    def neighbours(_: int, n: int) -> list[int]:
         return [1 + side((n - 1) * p) for p in probabilities for side in (math.floor, math.ceil)]
 
     sizes, found = order_statistics(values, neighbours, likely_range)

@@ -6,7 +6,8 @@ Which rows are drawn depends on their content alone, never on their order or par
 from __future__ import annotations
 
 import math
-from bisect import bisect_right
+from bisect import bisect_left
+from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property, reduce
@@ -15,24 +16,23 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.functions.ratings import SCALE_HIGH, SCALE_LOW, unseen_label
+from halfstar.functions.ratings import unseen_label
 from halfstar.operators.joins import lookup
-from halfstar.operators.quantiles import Span, order_statistics, quantiles
+from halfstar.operators.quantiles import order_statistics
 from halfstar.operators.ranking import with_place
-from halfstar.sources.scratch import stage
-
-# Strata are the intervals between these quantiles of the rating.
-STRATUM_BREAKS = (0.0, 0.25, 0.5, 0.75, 1.0)
+from halfstar.operators.strata import CellCounts, count_cells, find_strata, read_cell_counts
+from halfstar.sources.scratch import stage, stage_observed
 
 # A row's ticket is the number formed by the leading hex digits of its digest. Tickets sort like
-# digests and are cheaper to store and compare; the whole digest decides between equal tickets.
+# digests and can be put into buckets; the whole digest decides between equal tickets.
 _TICKET_DIGITS = 10
 _TICKET_RANGE = 16**_TICKET_DIGITS
 _TICKET_BUCKETS = 32_768
 # Rows are stored in three zones: tickets below, near and above the drawn fraction of the range.
-# The quotas of a large table end in the narrow middle one, so most passes can skip a zone or two.
-_BELOW, _NEAR, _ABOVE = range(3)
+# The quotas of a large table end in the narrow middle one, so most passes can skip a zone or two,
+# and only the rows of that zone are ever hashed again.
 _NEAR_MARGIN = 0.01
+_BOTH_KEYS = "stack(2, false, movie_id, true, user_id) AS (is_user, id)"
 
 
 @dataclass(frozen=True)
@@ -47,30 +47,21 @@ class Draw:
         if not 0 < self.fraction <= 1:
             raise ValueError(f"The fraction must be above 0 and at most 1: {self.fraction}")
 
-    @property
-    def ticket_column(self) -> str:
-        return f"_{self.name}_ticket"
-
     @property
     def zone_column(self) -> str:
+        """The column that a table carries for this draw until it is made."""
         return f"ticket_zone_{self.name}"
 
-    @property
-    def columns(self) -> tuple[str, str]:
-        """The columns that a table carries for this draw until it is made."""
-        return self.ticket_column, self.zone_column
-
-    @property
-    def near_range(self) -> tuple[int, int]:
-        """The first ticket of the middle zone, and the first one above it."""
-        middle, margin = int(self.fraction * _TICKET_RANGE), int(_NEAR_MARGIN * _TICKET_RANGE)
-        return middle - margin, middle + margin
-
     def digest(self) -> Column:
         """The hash by which the rows of a stratum queue to be drawn."""
         salt, half_stars = F.lit(f"{self.seed}:{self.name}"), F.floor(F.col("rating") * 2)
         return F.md5(F.concat_ws(":", salt, "user_id", "movie_id", "ts", half_stars))
 
+    def zone(self, digest: Column) -> Column:
+        edges = (int((self.fraction + side * _NEAR_MARGIN) * _TICKET_RANGE) for side in (-1, 1))
+        edges = (f"{min(max(edge, 0), _TICKET_RANGE - 1):0{_TICKET_DIGITS}x}" for edge in edges)
+        return sum((digest >= edge).cast("int") for edge in edges)
+
     def quota(self, n: int) -> int:
         """The fraction of ``n``, rounded up. A float counts as the decimal that it prints as."""
         return math.ceil(n * Fraction(str(self.fraction)))
@@ -87,9 +78,13 @@ class Holdout(NamedTuple):
 
 @dataclass(frozen=True)
 class Split:
-    """The rows of a table, each ``marked`` as ``drawn`` or not."""
+    """The rows of a table, each ``marked`` as ``drawn`` or not.
+
+    The aggregates ``observed`` are gathered over the drawn rows as they get their flag ``unseen``.
+    """
 
     marked: DataFrame
+    observed: Sequence[Column] = ()
 
     @cached_property
     def train(self) -> DataFrame:
@@ -102,25 +97,34 @@ class Split:
     @property
     def test(self) -> DataFrame:
         """The drawn rows whose user and movie each occur in ``train``."""
-        return self._flagged.where("unseen IS NULL").drop("unseen")
+        return self._flagged[0].where("NOT unseen").drop("unseen")
 
     @property
     def dropped(self) -> DataFrame:
         """The other drawn rows, which no model of ``train`` can score."""
-        return self._flagged.where("unseen IS NOT NULL").drop("unseen")
+        return self._flagged[0].where("unseen").drop("unseen")
 
     def returning_unseen(self) -> Holdout:
         """The same split without losses: the rows that would be dropped go back."""
         return Holdout(dev=self.train.unionByName(self.dropped), validation=self.test)
 
+    @property
+    def observations(self) -> list:
+        return self._flagged[1]
+
     @cached_property
-    def _flagged(self) -> DataFrame:
-        return stage(flag_unseen(self.drawn, self.train))
+    def _flagged(self) -> tuple[DataFrame, list]:
+        """Look up the keys that were drawn entirely, which are far fewer than the others."""
+        keys = self.marked.selectExpr(_BOTH_KEYS, "drawn").groupBy("is_user", "id")
+        lost = keys.agg(F.min("drawn").alias("lost")).where("lost")
+        flagged = _find_keys(self.drawn, lost.drop("lost"))
+        unseen = F.expr("_has_user_id IS NOT NULL OR _has_movie_id IS NOT NULL AS unseen")
+        return stage_observed(flagged.select(*self.drawn.columns, unseen), self.observed)
 
 
 def stratified_draw(ratings: DataFrame, draw: Draw = VALIDATION_DRAW) -> DataFrame:
     """Add ``stratum`` and ``drawn``, which is true for exactly the quota of every stratum."""
-    return _mark_drawn(*_with_tickets(ratings, draw), draw).drop(*draw.columns)
+    return _mark_drawn(*_with_zones(ratings, draw), draw).drop(draw.zone_column)
 
 
 def holdout(ratings: DataFrame, draw: Draw = VALIDATION_DRAW) -> Holdout:
@@ -130,7 +134,7 @@ def holdout(ratings: DataFrame, draw: Draw = VALIDATION_DRAW) -> Holdout:
 
 def train_test(dev: DataFrame, draw: Draw = TEST_DRAW) -> Split:
     """Hold out a sample. Drawn rows whose user or movie the others lack are dropped."""
-    return _split(*_with_tickets(dev, draw), draw)
+    return _split(*_with_zones(dev, draw), draw)
 
 
 def nested_split(
@@ -139,25 +143,18 @@ def nested_split(
     """`holdout`, then `train_test` of its development set, staging the ratings only once."""
     if outer.name == inner.name:
         raise ValueError("The two draws need different names.")
-    ticketed, counts = _with_tickets(ratings, outer, inner)
-    sets = _split(ticketed, counts, outer).returning_unseen()
-    cell = ["rating", inner.zone_column]
-    counts = counts.select(*cell, "count").union(sets.validation.select(*cell, F.lit(-1)))
-    dev_counts = counts.groupBy(cell).agg(F.sum("count").alias("count")).where("count > 0")
-    inner_split = _split(sets.dev, dev_counts, inner)
-    return Holdout(*(rows.drop(*inner.columns) for rows in sets)), inner_split
+    zoned, outer_cells, inner_cells = _with_zones(ratings, outer, inner)
+    held_out = count_cells(F.when(~F.col("unseen"), F.col(inner.zone_column)))
+    first = _split(zoned, outer_cells, outer, held_out)
+    sets = first.returning_unseen()
+    second = _split(sets.dev, inner_cells - read_cell_counts(*first.observations), inner)
+    return Holdout(*(rows.drop(inner.zone_column) for rows in sets)), second
 
 
 def flag_unseen(rows: DataFrame, train: DataFrame) -> DataFrame:
     """Add ``unseen``: whether ``train`` lacks the row's 'user', 'movie' or 'both'; else null."""
-    both = "stack(2, false, movie_id, true, user_id) AS (is_user, id)"
-    flagged, ids = rows, stage(train.selectExpr(both).distinct())
-    counts = ids.selectExpr("count_if(NOT is_user)", "count_if(is_user)").first()
-    for key, n_keys in zip(("movie_id", "user_id"), counts):
-        seen = ids.where(F.col("is_user") == (key == "user_id"))
-        seen = seen.selectExpr(f"id AS {key}", f"true AS _{key}_seen")
-        flagged = lookup(flagged, seen, key, max_rows=n_keys, like=rows)
-    label = unseen_label(F.isnull("_user_id_seen"), F.isnull("_movie_id_seen"))
+    flagged = _find_keys(rows, train.selectExpr(_BOTH_KEYS).distinct())
+    label = unseen_label(F.isnull("_has_user_id"), F.isnull("_has_movie_id"))
     return flagged.select(*rows.columns, label.alias("unseen"))
 
 
@@ -192,96 +189,70 @@ def hash_sample(ratings: DataFrame, fraction: float = 0.1, seed: int = 1) -> Dat
     return ratings.where(F.pmod(ticket, F.lit(_TICKET_RANGE)) < fraction * _TICKET_RANGE)
 
 
-def _with_tickets(ratings: DataFrame, *draws: Draw) -> tuple[DataFrame, DataFrame]:
-    """Stage the ratings with a ticket per draw, as hashing is the dearest step of a split.
+def _find_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Add ``_has_user_id`` and ``_has_movie_id``: true if ``keys`` has that id, and else null."""
+    is_user, found = F.col("is_user"), rows
+    keys, counts = stage_observed(keys, [F.count_if(~is_user), F.count_if(is_user)])
+    for key, n_keys in zip(("movie_id", "user_id"), counts):
+        own = keys.where(is_user == (key == "user_id"))
+        own = own.selectExpr(f"id AS {key}", f"true AS _has_{key}")
+        found = lookup(found, own, key, max_rows=n_keys, like=rows)
+    return found
+
+
+def _with_zones(ratings: DataFrame, *draws: Draw) -> tuple[DataFrame, *tuple[CellCounts, ...]]:
+    """Stage the ratings with their zone in each draw, as hashing is the dearest step of a split.
 
-    Also returns the ``count`` of the rows of each ``rating`` and zone.
+    The same pass counts the rows by rating and zone, for each draw.
     """
     for draw in draws:
-        ticket = F.conv(draw.digest().substr(1, _TICKET_DIGITS), 16, 10).cast("long")
-        zone = sum((F.col(draw.ticket_column) >= edge).cast("int") for edge in draw.near_range)
-        ratings = ratings.withColumn(draw.ticket_column, ticket).withColumn(draw.zone_column, zone)
+        zone = draw.zone(F.col("_digest")).alias(draw.zone_column)
+        ratings = ratings.withColumn("_digest", draw.digest()).select(*ratings.columns, zone)
     zones = [draw.zone_column for draw in draws]
-    ticketed = stage(ratings, by=zones)
-    return ticketed, stage(ticketed.groupBy("rating", *zones).count())
+    zoned, cells = stage_observed(ratings, [count_cells(F.col(z)) for z in zones], by=zones)
+    return zoned, *map(read_cell_counts, cells)
 
 
-def _split(ticketed: DataFrame, counts: DataFrame, draw: Draw) -> Split:
-    return Split(_mark_drawn(ticketed, counts, draw).drop(*draw.columns, "stratum"))
+def _split(zoned: DataFrame, cells: CellCounts, draw: Draw, *observed: Column) -> Split:
+    return Split(_mark_drawn(zoned, cells, draw).drop(draw.zone_column, "stratum"), observed)
 
 
-def _mark_drawn(ticketed: DataFrame, counts: DataFrame, draw: Draw) -> DataFrame:
-    """Add ``stratum`` and ``drawn``, given the ``count`` of each ``rating`` and zone.
+def _mark_drawn(zoned: DataFrame, cells: CellCounts, draw: Draw) -> DataFrame:
+    """Add ``stratum`` and ``drawn``.
 
     Sorting by stratum would leave all the work to four tasks. Instead the last ticket within each
-    quota is looked up, and every row compares its own ticket with that one.
+    quota is looked up, and every row compares its own ticket with that one. The counts tell in
+    which zones the quotas end, and as tickets are uniform, they end near the drawn fraction.
     """
-    n, edges = _stratum_edges(counts)
-    strata = range(1, len(edges) + 2)
-    stratum = _per_stratum(edges, dict(zip(strata, strata)))
-    rows = ticketed.withColumn("stratum", stratum)
-    if n == 0:
+    strata = find_strata(zoned, draw.zone_column, cells)
+    rows, before = zoned.withColumn("stratum", strata.number()), strata.rows_before_zones()
+    if not before:
         return rows.withColumn("drawn", F.lit(False))
 
-    cutoffs = _last_tickets(rows, counts.withColumn("stratum", stratum), n, draw)
-    ticket, zone = map(F.col, draw.columns)
-    last_ticket = _per_stratum(edges, {group: span.low for (group, _), span in cutoffs.items()})
+    ticket = F.conv(draw.digest().substr(1, _TICKET_DIGITS), 16, 10).cast("long")
+    zone = F.col(draw.zone_column)
+    ends = [bisect_left(n, draw.quota(n[-1])) - 1 for n in before.values()]
+    ranks = {stratum: draw.quota(n[-1]) - n[min(ends)] for stratum, n in before.items()}
+    searched = rows.where(zone.between(min(ends), max(ends)))
+    tickets = searched.select("stratum", ticket, F.lit(1)).toDF("group", "value", "weight")
+    expected, margin = float(draw.fraction), 3 / math.sqrt(cells.total())
+    likely = ((expected - margin) * _TICKET_RANGE, (expected + margin) * _TICKET_RANGE)
+    _, cutoffs = order_statistics(tickets, lambda group, _: [ranks[group]], likely, _TICKET_BUCKETS)
+
+    last_ticket = strata.choose({group: span.low for (group, _), span in cutoffs.items()})
     # The tests of the zone follow from that of the ticket. They let either side skip folders.
-    ends = [bisect_right(draw.near_range, span.low) for span in cutoffs.values()]
     drawn = (zone < min(ends)) | (zone <= max(ends)) & (ticket <= last_ticket)
     marked = rows.withColumn("drawn", drawn)
 
     places_left = {
-        group: quota - span.below
-        for (group, quota), span in cutoffs.items()
-        if span.below + span.n > quota
+        group: rank - span.below
+        for (group, rank), span in cutoffs.items()
+        if span.below + span.n > rank
     }
     if not places_left:
         return marked
     # A quota ends among rows with the same ticket, usually copies. Only those rows get ranked.
     is_tied = zone.isin(ends) & (ticket == last_ticket) & F.col("stratum").isin(list(places_left))
     tied = with_place(rows.where(is_tied), [draw.digest(), "rating"], by=["stratum"])
-    tied = tied.withColumn("drawn", F.col("place") <= _per_stratum(edges, places_left))
+    tied = tied.withColumn("drawn", F.col("place") <= strata.choose(places_left))
     return marked.where(~is_tied).unionByName(stage(tied.drop("place")))
-
-
-def _last_tickets(
-    rows: DataFrame, counts: DataFrame, n: int, draw: Draw
-) -> dict[tuple[int, int], Span]:
-    """For each (stratum, quota), the rows whose ticket is the last one drawn.
-
-    Tickets are uniform, so it lies within a few standard errors of the fraction. If that is within
-    the middle zone, the ``counts`` stand in for the other two. Should a quota end there after all,
-    as a mass of copies can make it, all rows are read.
-    """
-    expected, margin = float(draw.fraction) * _TICKET_RANGE, 3 * _TICKET_RANGE / math.sqrt(n)
-    likely = (expected - margin, expected + margin)
-
-    def search(values: DataFrame) -> dict[tuple[int, int], Span]:
-        values = values.toDF("group", "value", "weight")
-        return order_statistics(values, lambda size: [draw.quota(size)], likely, _TICKET_BUCKETS)[1]
-
-    (low, high), zone = draw.near_range, F.col(draw.zone_column)
-    columns = ("stratum", draw.ticket_column, F.lit(1))
-    if low < expected - margin:
-        beyond = F.when(zone == _BELOW, low - 1).otherwise(high)
-        others = counts.where(zone.isin(_BELOW, _ABOVE)).select("stratum", beyond, "count")
-        cutoffs = search(rows.where(zone == _NEAR).select(*columns).union(others))
-        if all(low <= span.low < high for span in cutoffs.values()):
-            return cutoffs
-    return search(rows.select(*columns))
-
-
-def _stratum_edges(counts: DataFrame) -> tuple[int, list[float]]:
-    """The row count, and the rating at which each stratum but the last ends."""
-    values = counts.selectExpr("0 AS group", "rating AS value", "count AS weight")
-    n, breaks = quantiles(values, STRATUM_BREAKS, (SCALE_LOW, SCALE_HIGH)).get(0, (0, []))
-    return n, sorted(set(breaks))[1:-1]
-
-
-def _per_stratum(edges: list[float], values: dict[int, int]) -> Column:
-    """The value given for the row's stratum, or 0 if none is."""
-    result = F.lit(values.get(len(edges) + 1, 0))
-    for stratum, edge in reversed(list(enumerate(edges, start=1))):
-        result = F.when(F.col("rating") <= edge, values.get(stratum, 0)).otherwise(result)
-    return result

@@ -72,6 +72,8 @@ def stage_observed(
     rows: DataFrame, aggregates: Sequence[Column], *, bulky: bool = False, by: Sequence[str] = ()
 ) -> tuple[DataFrame, list]:
     """`stage` the rows, and gather the values of some small aggregates while they are written."""
+    if not aggregates:
+        return stage(rows, bulky=bulky, by=by), []
     named = [aggregate.alias(f"_{i}") for i, aggregate in enumerate(aggregates)]
     table = stage(rows.observe(observation := Observation(), *named), bulky=bulky, by=by)
     return table, list(observation.get.values())

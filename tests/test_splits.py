@@ -11,6 +11,7 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
 from halfstar.operators import splits
+from halfstar.operators.strata import STRATUM_BREAKS
 from halfstar.plans.splitting import approx_stratified_sample
 from halfstar.session import literal_frame
 from halfstar.sources.tables import read_ratings
@@ -35,7 +36,7 @@ def draw_by_sorting(rows, fraction):
         text = ":".join(str(part) for part in parts if part is not None)
         return hashlib.md5(text.encode()).hexdigest(), rating
 
-    breaks = set(np.quantile([row[2] for row in rows], splits.STRATUM_BREAKS))
+    breaks = set(np.quantile([row[2] for row in rows], STRATUM_BREAKS))
     strata = {}
     for row in sorted(rows, key=queue_order):
         strata.setdefault(max(1, sum(edge < row[2] for edge in breaks)), []).append(row)
@@ -57,8 +58,8 @@ def test_the_draw_equals_sorting_each_stratum(spark, rows, fraction):
     assert Counter(tuples(drawn)) == draw_by_sorting(rows, fraction)
 
 
-@pytest.mark.parametrize(("n_copies", "n_searches"), [(0, 1), (50_000, 2)])
-def test_a_large_draw_is_exact_wherever_its_quotas_end(spark, monkeypatch, n_copies, n_searches):
+@pytest.mark.parametrize("n_copies", [0, 50_000])
+def test_a_large_draw_is_exact_wherever_its_quotas_end(spark, monkeypatch, n_copies):
     rows = [(i % 977, i % 31, i % 10 / 2, i) for i in range(33_337)] * 3
     rows += rows[:1] * n_copies
     order_statistics, searches = splits.order_statistics, []
@@ -68,9 +69,10 @@ def test_a_large_draw_is_exact_wherever_its_quotas_end(spark, monkeypatch, n_cop
         return order_statistics(*arguments)
 
     monkeypatch.setattr(splits, "order_statistics", counting)
+    monkeypatch.setattr("halfstar.operators.strata.quantiles", None)
     drawn = splits.stratified_draw(literal_frame(spark, rows, RATING_SCHEMA))
     assert Counter(tuples(drawn)) == draw_by_sorting(rows, Fraction(1, 10))
-    assert len(searches) == n_searches
+    assert len(searches) == 1
 
 
 def test_each_side_of_a_split_skips_the_folders_of_the_other(spark):
