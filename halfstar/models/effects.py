@@ -230,13 +230,16 @@ class EffectModel:
         return rows.withColumn("raw_prediction", raw).withColumn("prediction", adjusted)
 
 
-def join_years(rows: DataFrame, years: DataFrame) -> DataFrame:
+def join_years(rows: DataFrame, years: DataFrame, *also_on: str) -> DataFrame:
     """Look up a table with one row per ``movie_year``, matching a null year with a null year.
 
-    Years have four digits, so the table has at most 10,001 rows and is always broadcast.
+    Years have four digits, so the table has at most 10,001 rows, or as many for each of the few
+    values of the keys ``also_on``, and is always broadcast.
     """
-    years = F.broadcast(years.withColumnRenamed("movie_year", "_year"))
-    return rows.join(years, F.expr("movie_year <=> _year"), "left").drop("_year")
+    keys = {name: f"_{name}" for name in ("movie_year", *also_on)}
+    match = F.expr(" AND ".join(f"{name} <=> {twin}" for name, twin in keys.items()))
+    years = F.broadcast(years.withColumnsRenamed(keys))
+    return rows.join(years, match, "left").drop(*keys.values())
 
 
 def fit_effects(

@@ -3,11 +3,13 @@
 A movie's effect at any penalty follows from two numbers, its count and residual sum. Users and
 years need one sum per penalty; all of them are formed in the same aggregate. The number of passes
 over the ratings, and what they shuffle, therefore do not depend on the number of penalties.
+Nor does the width of that aggregate, as a long `Grid` is worked off in chunks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -33,29 +35,63 @@ PENALTY_GRID = tuple(step / 4 for step in range(41))
 # Errors that agree to this many decimals are tied, whatever order they were summed in.
 TIE_DECIMALS = 12
 
+# The most penalties, as constants or in a chunk, whose generated code the JVM still compiles.
+_CONSTANT_PENALTIES = 42
+_CHUNK_PENALTIES = 16
+
+
+class Grid:
+    """Penalties in equally long chunks, the last one filled up with repeats.
+
+    ``slots`` is the SQL for the penalties of a row's chunk. If there are several chunks, ``each``
+    makes a copy of a row for each ``chunk``. All of them then run through the same generated code.
+    """
+
+    def __init__(self, penalties: Sequence[float]) -> None:
+        _check_grid(penalties)
+        self.penalties = list(penalties)
+        is_short = len(penalties) <= _CONSTANT_PENALTIES
+        n_chunks = 1 if is_short else math.ceil(len(penalties) / _CHUNK_PENALTIES)
+        size = math.ceil(len(penalties) / n_chunks)
+        self.slots, self.each, self.point = list(map(_double, penalties)), {}, "position"
+        if n_chunks > 1:
+            filled = self.slots + self.slots[-1:] * (n_chunks * size - len(penalties))
+            self.slots = [f"array({', '.join(filled[i::size])})[chunk]" for i in range(size)]
+            self.each = {"chunk": F.expr(f"explode(sequence(0, {n_chunks - 1}))")}
+            self.point = f"chunk * {size} + position"
+        self._last_chunk = n_chunks - 1
+
+    def with_missing_chunks(self, rows: DataFrame) -> DataFrame:
+        """Make the copies of the rows to which an outer join gave no chunk."""
+        chunks = f"explode(sequence(coalesce(chunk, 0), coalesce(chunk, {self._last_chunk})))"
+        return rows.withColumns(dict.fromkeys(self.each, F.expr(chunks)))
+
 
 @dataclass(frozen=True)
 class Sweep:
     """Test rows, each with what it takes to predict it at every penalty.
 
     Besides ``rating`` and ``mu`` they have ``movie_n`` and ``movie_sum``, then, as far as fitted,
-    ``user_n``, ``user_effects`` and ``year_effects``. The arrays line up with ``penalties``.
+    ``user_n``, ``user_effects`` and ``year_effects``. The arrays line up with the grid's slots.
     ``summary`` describes the training set, if all rows share one.
     """
 
-    penalties: Sequence[float]
+    grid: Grid
     rows: DataFrame
     summary: TrainingSummary | None = None
 
     def prediction(self, through: str, penalty: float | None = None) -> Column:
         """``mu`` plus the effects up to and including ``through``; an unknown effect counts as 0.
 
-        Leave out ``penalty`` to get an expression for `curve`, which tries every one.
+        Leave out ``penalty`` to get an expression for `curve`, which tries every one. With
+        several chunks, that is the only way.
         """
         if penalty is None:
             position, shrinkage = "position", "penalty"
+        elif self.grid.each:
+            raise ValueError("A grid of several chunks gives whole curves only.")
         else:
-            position, shrinkage = self.penalties.index(penalty), _double(penalty)
+            position, shrinkage = self.grid.penalties.index(penalty), _double(penalty)
         effects = {
             "movie": f"movie_sum / (movie_n + {shrinkage})",
             "user": f"user_effects[{position}]",
@@ -76,17 +112,20 @@ class Sweep:
 
     def curve(self, predictions: Mapping[str, Column]) -> DataFrame:
         """One row per ``penalty``: the ``n`` rows scored and each named prediction's error."""
-        every_penalty = F.posexplode(_grid(self.penalties)).alias("position", "penalty")
+        own_penalties = F.posexplode(_array(self.grid.slots)).alias("position", "penalty")
         errors = {name: prediction - F.col("rating") for name, prediction in predictions.items()}
         roots = [F.expr(f"sqrt(avg(`{name}` * `{name}`)) AS `{name}`") for name in predictions]
-        scored = self.rows.select("*", every_penalty).withColumns(errors)
-        scores = scored.groupBy("position").agg(F.count("*").alias("n"), *roots)
+        scored = self.rows.select("*", own_penalties).withColumns(errors)
+        point = F.expr(self.grid.point).alias("point")
+        scores = scored.groupBy(point).agg(F.count("*").alias("n"), *roots)
 
         # An empty row per penalty keeps the curve whole when there is nothing to score.
+        every_penalty = _array(map(_double, self.grid.penalties))
+        every_penalty = F.posexplode(every_penalty).alias("point", "penalty")
         blank = self.rows.sparkSession.range(0, 1, 1, 1).select(every_penalty, F.expr("0L AS n"))
         columns = [F.max(name).alias(name) for name in ("penalty", "n", *predictions)]
         padded = scores.unionByName(blank, allowMissingColumns=True)
-        return padded.groupBy("position").agg(*columns).drop("position")
+        return padded.groupBy("point").agg(*columns).where("penalty IS NOT NULL").drop("point")
 
 
 def penalty_grid(first: str, last: str, step: str) -> tuple[float, ...]:
@@ -101,14 +140,14 @@ def sweep_movies(
     train: DataFrame, test: DataFrame, penalties: Sequence[float] = PENALTY_GRID
 ) -> Sweep:
     """Sweep movie effects alone, over the test rows whose user and movie occur in ``train``."""
-    _check_grid(penalties)
+    grid = Grid(penalties)
     residuals, users = concurrently(
         train.sparkSession,
         lambda: centre_movies(movie_totals(train)),
         lambda: stage(train.select("user_id").distinct()),
     )
-    rows = lookup(test, users, "user_id", "left_semi")
-    return Sweep(penalties, _with_movie_sums(rows, residuals, "inner"), residuals.summary)
+    rows = _with_movie_sums(lookup(test, users, "user_id", "left_semi"), residuals, "inner")
+    return Sweep(grid, rows.withColumns(grid.each), residuals.summary)
 
 
 def sweep_effects(
@@ -143,7 +182,7 @@ def _sweep(
     penalties: Sequence[float],
     keep_unseen: bool = False,
 ) -> Sweep:
-    _check_grid(penalties)
+    grid = Grid(penalties)
     residuals, is_hot = concurrently(
         train.sparkSession,
         lambda: centre_movies(train_totals, catalogue),
@@ -151,16 +190,18 @@ def _sweep(
     )
     how = "left" if keep_unseen else "inner"
     fitted = _with_movie_sums(train, residuals, "inner")
-    totals = user_totals(penalties)
+    totals = user_totals(grid)
     rows = _with_movie_sums(test, residuals, how)
     if keep_unseen and catalogue is not None:
         years = catalogue.select("movie_id", "movie_year")
         rows = lookup(rows.drop("movie_year"), years, "movie_id", like=test)
-    rows = with_group_totals(rows, fitted, ["user_id"], totals, is_hot, how)
+    rows = with_group_totals(rows, fitted, ["user_id"], totals, is_hot, how, grid.each)
+    if keep_unseen:
+        rows = grid.with_missing_chunks(rows)
     if catalogue is not None:
-        with_users = with_group_totals(fitted, fitted, ["user_id"], totals, is_hot)
-        rows = join_years(rows, _year_effects(with_users, residuals.movies, penalties))
-    return Sweep(penalties, rows, residuals.summary)
+        with_users = with_group_totals(fitted, fitted, ["user_id"], totals, is_hot, each=grid.each)
+        rows = join_years(rows, _year_effects(with_users, residuals.movies, grid), *grid.each)
+    return Sweep(grid, rows, residuals.summary)
 
 
 def separate_penalty_surface(sweep: Sweep, user_penalties: Sequence[float]) -> DataFrame:
@@ -195,30 +236,28 @@ def best_points(curves: DataFrame, models: Sequence[str]) -> DataFrame:
     return points.groupBy("model").agg(best["penalty"].alias("penalty"), best["rmse"].alias("rmse"))
 
 
-def user_totals(penalties: Sequence[float]) -> list[Column]:
+def user_totals(grid: Grid) -> list[Column]:
     """Aggregates over a user's training rows: ``user_n``, and ``user_effects`` by penalty."""
     effects = ", ".join(
         f"(sum(rating - mu) - sum(movie_sum / (movie_n + {penalty}))) / (count(*) + {penalty})"
-        for penalty in map(_double, penalties)
+        for penalty in grid.slots
     )
     return [F.count("*").alias("user_n"), F.expr(f"array({effects}) AS user_effects")]
 
 
-def _year_effects(
-    with_users: DataFrame, movies: DataFrame, penalties: Sequence[float]
-) -> DataFrame:
+def _year_effects(with_users: DataFrame, movies: DataFrame, grid: Grid) -> DataFrame:
     """Per year: what its movies' effects leave, less the effects of the users who rated them."""
-    n, total = F.col("n"), F.col("residual_sum")
     # Both parts are added up by one aggregate, so the movies enter it with the sign reversed.
-    overshoot = F.transform(_grid(penalties), lambda penalty: -total * penalty / (n + penalty))
-    parts = with_users.selectExpr("movie_year", "0L AS n", "user_effects AS part").union(
-        movies.select("movie_year", n, overshoot)
+    overshoot = _array(f"-residual_sum * {penalty} / (n + {penalty})" for penalty in grid.slots)
+    keys = ["movie_year", *grid.each]
+    parts = with_users.selectExpr(*keys, "0L AS n", "user_effects AS part").union(
+        movies.withColumns(grid.each).select(*keys, "n", overshoot)
     )
     effects = ", ".join(
-        f"-sum(get(part, {position})) / (sum(n) + {_double(penalty)})"
-        for position, penalty in enumerate(penalties)
+        f"-sum(get(part, {position})) / (sum(n) + {penalty})"
+        for position, penalty in enumerate(grid.slots)
     )
-    return parts.groupBy("movie_year").agg(F.expr(f"array({effects}) AS year_effects"))
+    return parts.groupBy(keys).agg(F.expr(f"array({effects}) AS year_effects"))
 
 
 def _with_movie_sums(rows: DataFrame, residuals: MovieResiduals, how: str) -> DataFrame:
@@ -235,8 +274,8 @@ def _check_grid(penalties: Sequence[float]) -> None:
         check_penalty(penalty)
 
 
-def _grid(penalties: Sequence[float]) -> Column:
-    return F.expr(f"array({', '.join(map(_double, penalties))})")
+def _array(items: Iterable[str]) -> Column:
+    return F.expr(f"array({', '.join(items)})")
 
 
 def _double(value: float) -> str:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.dates import has_plausible_time, rating_date
 from halfstar.functions.ratings import number
 from halfstar.models.effects import DEFAULT_PENALTY, check_penalty
-from halfstar.models.sweep import PENALTY_GRID, Sweep, user_totals
+from halfstar.models.sweep import PENALTY_GRID, Grid, Sweep, user_totals
 from halfstar.operators.aggregates import rating_totals
 from halfstar.operators.joins import hot_key_test, lookup, with_group_totals
 from halfstar.session import concurrently, literal_frame
@@ -28,7 +28,7 @@ def cross_validate(
     """
     if n_folds < 2:
         raise ValueError(f"At least two folds are needed: {n_folds}")
-    folds = range(n_folds)
+    folds, grid = range(n_folds), Grid(penalties)
     own_fold = f"INT(pmod(user_id % {n_folds} + movie_id % {n_folds}, {n_folds})) AS own_fold"
     rows = ratings.selectExpr("user_id", "movie_id", "rating", own_fold)
 
@@ -59,10 +59,11 @@ def cross_validate(
         per_fold.where("fold = own_fold AND movie_n > 0"),
         per_fold.where("fold <> own_fold"),
         ["user_id", "fold"],
-        user_totals(penalties),
+        user_totals(grid),
         is_hot,
+        each=grid.each,
     )
-    sweep = Sweep(penalties, scored)
+    sweep = Sweep(grid, scored)
     return sweep.curve({"rmse": sweep.prediction("user")})
 
 

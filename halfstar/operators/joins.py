@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from contextlib import AbstractContextManager
 from typing import NamedTuple
 from weakref import WeakKeyDictionary
@@ -116,6 +116,7 @@ def with_group_totals(
     totals: Sequence[Column],
     is_hot: Column | None,
     how: str = "inner",
+    each: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Give each of ``rows`` the aggregates ``totals`` over the ``source`` rows with its keys.
 
@@ -123,12 +124,19 @@ def with_group_totals(
     shuffled and the totals are formed where they are used, so they never move. Keys that pass
     ``is_hot`` (from `hot_key_test`, which bounds their number) are instead summed map-side and
     broadcast, and their rows are not shuffled at all.
+
+    ``each`` may name a generator. There are then totals, and a copy of the row, for each of its
+    values. The copies are made after the shuffle.
     """
-    keys = list(keys)
+    keys, each = list(keys), dict(each or {})
+
+    def add_up(some: DataFrame) -> DataFrame:
+        return some.withColumns(each).groupBy(*keys, *each).agg(*totals)
+
     if is_hot is None:
-        return rows.join(source.repartition(*keys).groupBy(keys).agg(*totals), keys, how)
-    cold = with_group_totals(rows.where(~is_hot), source.where(~is_hot), keys, totals, None, how)
-    hot_totals = source.where(is_hot).groupBy(keys).agg(*totals)
+        return rows.join(add_up(source.repartition(*keys)), keys, how)
+    cold = rows.where(~is_hot).join(add_up(source.where(~is_hot).repartition(*keys)), keys, how)
+    hot_totals = add_up(source.where(is_hot))
     return cold.unionByName(rows.where(is_hot).join(F.broadcast(hot_totals), keys, how))
 
 

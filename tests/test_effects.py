@@ -1,5 +1,8 @@
 """The additive model against fractions worked out by hand, and against its defining equations."""
 
+import re
+from collections import Counter, defaultdict
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -10,10 +13,10 @@ from halfstar.models.converged import fit_jointly
 from halfstar.models.effects import EffectModel, fit_effects
 from halfstar.models.sweep import mark_best, sweep_effects
 from halfstar.plans.fitting import converged_effects
-from halfstar.session import literal_frame
+from halfstar.session import HOT_KEY_ROWS, literal_frame, settings
 from halfstar.sources.outputs import Output
 from halfstar.sources.tables import read_ratings
-from tests.support import tuples
+from tests.support import final_plan, tuples
 
 SCHEMA = "user_id BIGINT, movie_id BIGINT, rating DOUBLE"
 TRAIN = [
@@ -61,6 +64,34 @@ def test_a_sweep_gives_the_errors_of_the_single_fits(spark, train, catalogue):
     assert [row[-1] for row in curve] == pytest.approx([0.610404, 0.409067], abs=1e-6)
 
 
+@pytest.mark.parametrize("hot_key_rows", [100_000, 4])
+def test_a_thousand_penalties_keep_generated_code_and_equal_single_fits(
+    spark, train, catalogue, hot_key_rows, capsys
+):
+    test, penalties = [*TEST, (9, 10, 3.0), (1, 50, 2.0)], [i / 50 for i in range(1000)]
+
+    def single_fit(penalty):
+        effects, years = Counter(), dict(YEARS)
+
+        def error(user, movie, rating):
+            return rating - 3 - sum(effects[key] for key in enumerate([movie, user, years[movie]]))
+
+        for step in range(3):
+            errors = defaultdict(list)
+            for user, movie, rating in TRAIN:
+                errors[step, [movie, user, years[movie]][step]].append(error(user, movie, rating))
+            effects.update({key: sum(own) / (len(own) + penalty) for key, own in errors.items()})
+        return np.sqrt(np.mean([error(*row) ** 2 for row in test]))
+
+    with settings(spark, {HOT_KEY_ROWS.key: hot_key_rows, "spark.sql.codegen.fallback": "false"}):
+        sweep = sweep_effects(train, literal_frame(spark, test, SCHEMA), catalogue, penalties, True)
+        curve = sweep.curve({"rmse": sweep.prediction("year")})
+        assert tuples(curve) == [(p, 5, pytest.approx(single_fit(p), 1e-12)) for p in penalties]
+    assert ") HashAggregate" in final_plan(curve) and "- HashAggregate" not in final_plan(curve)
+    curve.explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 def test_a_given_mean_replaces_the_training_mean(train):
     movies = fit_effects(train, penalty=1, mu=2.0).movies
     assert movies.where("movie_id = 10").first().effect == 15 / 8

@@ -45,7 +45,7 @@ def test_a_longer_grid_adds_no_scans_or_shuffles(spark, awkward_dir):
         plan = final_plan(sweep.curve({"rmse": sweep.prediction("year")}))
         return plan.count("FileScan"), plan.count("Exchange")
 
-    assert steps(PENALTY_GRID) == steps(PENALTY_GRID[:2])
+    assert steps(range(500)) == steps(PENALTY_GRID) == steps(PENALTY_GRID[:2])
 
 
 def test_top_lists_are_cut_before_the_shuffle(spark, awkward_dir):
