@@ -11,7 +11,7 @@ from halfstar.operators.joins import lookup
 from halfstar.operators.ranking import with_place
 from halfstar.session import shuffle_partitions
 from halfstar.sources import files, unzip
-from halfstar.sources.scratch import stage
+from halfstar.sources.scratch import stage, stage_observed
 from halfstar.sources.storage import list_files
 from halfstar.sources.tables import SCHEMAS, is_table_path
 from halfstar.workers import map_batches
@@ -62,19 +62,24 @@ def fingerprint(spark: SparkSession, path: str) -> str:
 def unpack(archives: DataFrame) -> Unpacked:
     """Unzip all archives once. A damaged archive gives no lines at all and never fails the job.
 
-    An archive can only be inflated by one task. It leaves that task as blocks of lines, which are
-    dealt out evenly, so that even a single huge archive is parsed by the whole cluster.
+    The members of an archive file are inflated by separate tasks; an archive that is a row of a
+    table is inflated where it lies. A member leaves its task as blocks of lines, which are dealt
+    out evenly, so that even a single huge one is parsed by the whole cluster.
     """
-    blocks = map_batches(archives, unzip.unpack_blocks, unzip.BLOCK_SCHEMA)
-    blocks = stage(blocks.repartition("archive_id", "block_no"))
+    blocks = map_batches(_shares(archives), unzip.unpack_blocks, unzip.BLOCK_SCHEMA)
+    blocks = blocks.repartition("archive_id", "block_no")
+    blocks, (n_reports,) = stage_observed(blocks, [F.count_if(F.isnull("member"))])
+    damage = blocks.where("member IS NULL")
+    if n_reports:
+        damaged = damage.select("archive_id")
+        blocks = lookup(blocks, damaged, "archive_id", "left_anti", max_rows=n_reports)
 
     def lines(member: str) -> DataFrame:
         numbered = F.posexplode(F.split("text", r"\n")).alias("line_no", "line_text")
         of_member = blocks.where(F.col("member") == member)
         return of_member.select("archive_id", "file_name", "block_no", numbered)
 
-    unreadable = blocks.where("member IS NULL")
-    unreadable = unreadable.selectExpr("archive_id", "file_name", "text AS reason")
+    unreadable = damage.groupBy("archive_id", "file_name").agg(F.min("text").alias("reason"))
     return Unpacked(lines(unzip.RATINGS_MEMBER), lines(unzip.MOVIES_MEMBER), unreadable)
 
 
@@ -88,6 +93,16 @@ def audit(archives: DataFrame) -> DataFrame:
     )
 
 
+def _shares(archives: DataFrame) -> DataFrame:
+    """A row for each task's ``share`` of an archive's members."""
+    n_tasks = shuffle_partitions(archives.sparkSession)
+    in_rows = archives.where("location IS NULL").selectExpr("*", "0 AS share", "1 AS n_shares")
+    in_files = archives.where("location IS NOT NULL")
+    shares = map_batches(in_files, unzip.share_out, unzip.SHARE_SCHEMA, n_tasks=n_tasks)
+    dealt = shares.repartitionById(n_tasks, F.pmod(F.hash("archive_id"), n_tasks) + F.col("share"))
+    return in_rows.unionByName(dealt, allowMissingColumns=True)
+
+
 def _natural_order(path: Column) -> Column:
     padded = F.regexp_replace(path, "[0-9]+", "0" * _DIGITS + "$0")
     return F.regexp_replace(padded, f"0*([0-9]{{{_DIGITS},}})", "$1")

@@ -10,19 +10,19 @@ import zipfile
 import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import chain, count
 from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
 
 from halfstar.sources.storage import file_system
-from halfstar.workers import as_batch
+from halfstar.workers import as_batch, as_batches
 
 RATINGS_MEMBER = "ratings.dat"
 MOVIES_MEMBER = "movies.dat"
 
 # Members are streamed in blocks of whole lines, so memory does not grow with their size.
 _BLOCK_CHARACTERS = 1 << 18
-_BATCH_CHARACTERS = 1 << 24
 
 # What zipfile and its decompressors raise on damaged, encrypted or unsupported input.
 _DAMAGE = (
@@ -51,6 +51,15 @@ class Block(NamedTuple):
 BLOCK_SCHEMA = pa.schema(
     zip(Block._fields, (pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string()))
 )
+SHARE_SCHEMA = pa.schema(
+    {
+        "archive_id": pa.int64(),
+        "file_name": pa.string(),
+        "location": pa.string(),
+        "share": pa.int32(),
+        "n_shares": pa.int32(),
+    }
+)
 COUNT_SCHEMA = pa.schema(
     [
         ("archive_id", pa.int64()),
@@ -67,10 +76,14 @@ class StorageFailure(Exception):
 
 
 class _Archive(NamedTuple):
+    """An archive, or one of ``n_shares`` among which its members are dealt out in turn."""
+
     archive_id: int
     file_name: str
     zip_bytes: bytes | None
     location: str | None = None
+    share: int = 0
+    n_shares: int = 1
 
     def open(self) -> BinaryIO:
         if self.location is None:
@@ -94,17 +107,26 @@ class _StoredFile(io.BufferedReader):
             raise StorageFailure(error) from error
 
 
+def share_out(batches: Iterable[pa.RecordBatch], n_tasks: int) -> Iterator[pa.RecordBatch]:
+    """Turn archive files into a share for each member, or one for each task if that is fewer."""
+
+    def shares(archive: _Archive) -> list[tuple]:
+        with archive.open() as file:
+            try:
+                n = min(len(_wanted(zipfile.ZipFile(file))), n_tasks)
+            except _DAMAGE:
+                n = 1
+        return [(*archive[:2], archive.location, share, n) for share in range(n)]
+
+    return as_batches(chain.from_iterable(map(shares, _archives(batches))), SHARE_SCHEMA)
+
+
 def unpack_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn archives into `Block` rows."""
-    pending, size = [], 0
-    for archive in _archives(batches):
-        for block in _checked_blocks(archive):
-            pending.append(block)
-            size += len(block.text) + len(block.file_name)
-            if size >= _BATCH_CHARACTERS:
-                yield as_batch(pending, BLOCK_SCHEMA)
-                pending, size = [], 0
-    yield as_batch(pending, BLOCK_SCHEMA)
+    """Turn archives into `Block` rows, which are sent on as they are inflated.
+
+    A checksum fails only at a member's end, so blocks count only if no damage follows them.
+    """
+    return as_batches(chain.from_iterable(map(_blocks, _archives(batches))), BLOCK_SCHEMA)
 
 
 def count_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,25 +135,14 @@ def count_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield as_batch([_findings(archive) for archive in _archives([batch])], COUNT_SCHEMA)
 
 
-def _checked_blocks(archive: _Archive) -> Iterator[Block]:
-    """A checksum fails only at a member's end, so the archive is read through before any is sent.
-
-    Its blocks are held back meanwhile if they fit into a batch, and else inflated a second time.
-    """
+def _blocks(archive: _Archive) -> Iterator[Block]:
     with archive.open() as file:
-        held, size = [], 0
         try:
-            for member, text in _member_blocks(file):
-                size += len(text or member)
-                if size <= _BATCH_CHARACTERS:
-                    held.append((member, text))
+            for member, block_no, text in _member_blocks(file, archive.share, archive.n_shares):
+                if text is not None:
+                    yield Block(*archive[:2], member, block_no, text)
         except _DAMAGE as damage:
             yield Block(*archive[:2], text=f"{type(damage).__name__}: {damage}")
-            return
-        blocks = held if size <= _BATCH_CHARACTERS else _member_blocks(file)
-        for block_no, (member, text) in enumerate(blocks):
-            if text is not None:
-                yield Block(*archive[:2], member, block_no, text)
 
 
 def _findings(archive: _Archive) -> tuple:
@@ -140,7 +151,7 @@ def _findings(archive: _Archive) -> tuple:
         digest = None if is_null else hashlib.file_digest(file, "sha256").hexdigest()
         counts = Counter()
         try:
-            for member, text in _member_blocks(file):
+            for member, _, text in _member_blocks(file):
                 counts[member] += 0 if text is None else text.count("\n") + 1
         except _DAMAGE:
             return archive.archive_id, digest, "unreadable", None, None
@@ -148,18 +159,24 @@ def _findings(archive: _Archive) -> tuple:
     return archive.archive_id, digest, status, counts[RATINGS_MEMBER], counts[MOVIES_MEMBER]
 
 
-def _member_blocks(file: BinaryIO) -> Iterator[tuple[str, str | None]]:
-    """(base name, block) for the wanted members in stored order. Each starts with a None block."""
+def _wanted(archive: zipfile.ZipFile) -> list[tuple[str, zipfile.ZipInfo]]:
+    """The base name and entry of each member to be read, in stored order."""
+    named = ((entry.filename.rpartition("/")[2], entry) for entry in archive.infolist())
+    return [(name, entry) for name, entry in named if name in (RATINGS_MEMBER, MOVIES_MEMBER)]
+
+
+def _member_blocks(
+    file: BinaryIO, share: int = 0, n_shares: int = 1
+) -> Iterator[tuple[str, int, str | None]]:
+    """Base name, block number and text. Each member opens with a block without a text."""
     with zipfile.ZipFile(file) as archive:
-        for entry in archive.infolist():
-            member = entry.filename.rpartition("/")[2]
-            if member not in (RATINGS_MEMBER, MOVIES_MEMBER):
-                continue
-            yield member, None
+        for position, (member, entry) in list(enumerate(_wanted(archive)))[share::n_shares]:
+            numbers = count(position << 32)
+            yield member, next(numbers), None
             # The wrapper turns CRLF and CR into LF, and invalid bytes into U+FFFD.
             with io.TextIOWrapper(archive.open(entry), "utf-8", errors="replace") as text:
                 while block := text.read(_BLOCK_CHARACTERS):
-                    yield member, (block + text.readline()).removesuffix("\n")
+                    yield member, next(numbers), (block + text.readline()).removesuffix("\n")
 
 
 def _archives(batches: Iterable[pa.RecordBatch]) -> Iterator[_Archive]:

@@ -1,4 +1,5 @@
 import random
+import zipfile
 
 import pyarrow as pa
 
@@ -77,15 +78,14 @@ def blocks_of(content):
     return pa.Table.from_batches(unzip.unpack_blocks([batch])).to_pylist()
 
 
-def test_a_large_member_leaves_as_several_blocks_of_whole_lines(monkeypatch):
-    monkeypatch.setattr(unzip, "_BATCH_CHARACTERS", 1 << 19)
+def test_a_large_member_leaves_as_several_blocks_of_whole_lines():
     texts = ["é" * (n % 50) for n in range(60_000)] + ["x" * 600_000, "", "last"]
     blocks = blocks_of(zipped([("ratings.dat", "\r\n".join(texts))]))
     assert len(blocks) > 4
     assert [line for block in blocks for line in block["text"].split("\n")] == texts
 
 
-def test_no_damage_raises_or_lets_altered_lines_through():
+def test_no_damage_raises_or_alters_lines_unreported():
     # The damage is made up: single bytes of a sound archive are overwritten at random.
     text, dice = "1::2::3::4\n5::6::1::8", random.Random(1)
     sound = zipped([("ratings.dat", text), ("movies.dat", text)])
@@ -93,4 +93,36 @@ def test_no_damage_raises_or_lets_altered_lines_through():
         damaged = bytearray(sound)
         damaged[dice.randrange(len(sound))] = dice.randrange(256)
         found = {block["member"] and block["text"] for block in blocks_of(bytes(damaged))}
-        assert found in ({text}, {None}, set())
+        assert None in found or found <= {text}
+
+
+def test_a_large_archive_is_inflated_once(monkeypatch):
+    content, opened = zipped([("ratings.dat", "1::2::3::4\n" * 2_000_000)]), []
+    open_member = zipfile.ZipFile.open
+
+    def recording(archive, entry):
+        opened.append(entry.filename)
+        return open_member(archive, entry)
+
+    monkeypatch.setattr(zipfile.ZipFile, "open", recording)
+    assert sum(block["text"].count("\n") + 1 for block in blocks_of(content)) == 2_000_000
+    assert opened == ["ratings.dat"]
+
+
+def test_members_get_separate_tasks_and_a_late_checksum_voids_them_all(
+    spark, either_route, tmp_path
+):
+    with zipfile.ZipFile(tmp_path / "1.zip", "w") as archive:
+        for part in range(4):
+            lines = map(str, range(part * 60_000, (part + 1) * 60_000))
+            archive.writestr(f"{part}/ratings.dat", "\n".join(lines))
+    # This damage to the last line of the last member is made up for the test.
+    (tmp_path / "2.zip").write_bytes((tmp_path / "1.zip").read_bytes().replace(b"239999", b"X" * 6))
+    delivered = archives.read_archives(spark, str(tmp_path))
+
+    shares = archives._shares(delivered).selectExpr("archive_id", "spark_partition_id()")
+    assert len(set(shares.collect())) == 2 * 4
+    lines, _, unreadable = archives.unpack(delivered)
+    found = lines.orderBy("block_no", "line_no").toArrow()["line_text"].to_pylist()
+    assert found == list(map(str, range(240_000)))
+    assert tuples(unreadable) == [(2, "2.zip", "BadZipFile: Bad CRC-32 for file '3/ratings.dat'")]
