@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from halfstar.models.selection import Design
 from halfstar.models.sweep import penalty_grid
 from halfstar.plans import (
+    datasets,
     evaluation,
     experiments,
     exploration,
@@ -36,7 +37,7 @@ Job = Callable[..., DataFrame]
 
 _MODULES = (
     *(workflows, ingest, profiling, splitting, exploration, fitting, tuning, evaluation),
-    *(training, experiments, serving, learning, sketches, maintenance),
+    *(training, experiments, serving, learning, sketches, maintenance, datasets),
     *(line_stream, feed, scoring, outcomes, online),
 )
 
@@ -67,6 +68,7 @@ _OPTIONS = {
     "tune_from": {"type": date.fromisoformat, "help": "the first day of the events to tune on"},
     "judge_from": {"type": date.fromisoformat, "help": "the first day of the events to judge on"},
     "period_days": {"type": int, "help": "the days of logging time between learning steps"},
+    "min_partners": {"type": int, "help": "the least movies per user and users per movie"},
 }
 
 

@@ -26,9 +26,16 @@ LIKED_FROM = 4.0
 _PAGE = 64
 
 
-def recommend(model: EffectModel, ratings: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
-    """For every user of ``ratings``, the model's training set, ``k`` movies by ``place``."""
+def recommend(
+    model: EffectModel, ratings: DataFrame, k: int = LIST_LENGTH, withdrawn: DataFrame | None = None
+) -> DataFrame:
+    """For every user of ``ratings``, the model's training set, ``k`` movies by ``place``.
+
+    No ``movie_id`` of ``withdrawn`` is recommended.
+    """
     movies = _movie_scores(model)
+    if withdrawn is not None:
+        movies = movies.join(withdrawn, "movie_id", "left_anti")
     order = [ranking_score("score").desc(), F.col("movie_id")]
     first_page = stage(first_rows(movies, order, _PAGE).withColumn("slot", F.col("place") - 1))
 
@@ -51,6 +58,16 @@ def recommend(model: EffectModel, ratings: DataFrame, k: int = LIST_LENGTH) -> D
     return lists.select("user_id", "place", "movie_id", prediction.alias("prediction"))
 
 
+def list_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The 'insert', 'update' or 'delete' for each ``place`` at which a user's movie has changed."""
+    old = old.selectExpr("user_id", "place", "movie_id AS old_movie_id")
+    new = new.selectExpr("user_id", "place", "movie_id AS new_movie_id")
+    both = old.join(new, ["user_id", "place"], "full")
+    kind = F.when(F.isnull("old_movie_id"), "insert").when(F.isnull("new_movie_id"), "delete")
+    changed = both.where("old_movie_id IS DISTINCT FROM new_movie_id")
+    return changed.withColumn("change_kind", kind.otherwise("update"))
+
+
 def judge_lists(
     lists: DataFrame, ratings: DataFrame, probe: DataFrame, cutoffs: Sequence[int] = (1, 5, 10)
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Keeping the stored ratings, catalogue and model current as changes are delivered."""
+"""Keeping the stored ratings, catalogue, model and recommendations current as changes arrive."""
 
 from __future__ import annotations
 
@@ -9,12 +9,24 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.catalogue import release_year
 from halfstar.functions.ratings import is_counted, number
+from halfstar.models.effects import fit_effects
+from halfstar.models.recommend import list_changes, recommend
 from halfstar.models.refresh import RefreshableModel
 from halfstar.operators.merge import UpsertTable, newest_rows
-from halfstar.sources.outputs import Output
-from halfstar.sources.tables import RATING_COLUMNS, read_catalogue, read_ratings, read_table
+from halfstar.plans.serving import recommend_top_movies
+from halfstar.sources import files
+from halfstar.sources.outputs import Output, Tables
+from halfstar.sources.scratch import stage, temporary_tables
+from halfstar.sources.tables import (
+    RATING_COLUMNS,
+    read_catalogue,
+    read_ratings,
+    read_table,
+    table_path,
+)
 
 _PAIR = ("user_id", "movie_id")
+_SERVED = "recommendations"
 
 
 def upsert_latest_ratings(
@@ -46,17 +58,39 @@ def merge_movie_edits(spark: SparkSession, data_dir: str, output: str | None = N
     A movie's latest edit decides. A removed movie stays in the stored table as a hidden row, so
     that an older edit which arrives late cannot bring it back.
     """
-    table = UpsertTable(Output(spark, output), "catalogue", ["movie_id"], _deciding_edits)
-    edits = read_table(spark, data_dir, "movie_edits").where("edit_kind IN ('put', 'remove')")
-    edits = edits.withColumn("movie_year", release_year())
-    if not table.exists():
-        table.merge(read_catalogue(spark, data_dir).to(edits.schema))
-    table.merge(edits)
-
-    listed = table.read().where("edit_kind IS DISTINCT FROM 'remove'")
+    entries = _merge_edits(Output(spark, output), data_dir)
+    listed = entries.where("edit_kind IS DISTINCT FROM 'remove'")
     return listed.select("movie_id", "title", "genres", "movie_year", "edit_id")
 
 
+def republish_recommendations(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Take in new ratings and edits, refit, and publish new lists with their changes for a store.
+
+    The first lists to be served are those of the history. A removed movie is no longer recommended;
+    its ratings still train, without a year. The new ``lists`` and the ``changes`` that lead to them
+    are one snapshot, so a stopped run publishes neither, and a rerun on the same deliveries returns
+    the same changes.
+    """
+    folder = Output(spark, output)
+
+    def renewed() -> Tables:
+        served = folder.latest(_SERVED)
+        served = served or folder.publish(_SERVED, {"lists": recommend_top_movies(spark, data_dir)})
+        ratings = stage(upsert_latest_ratings(spark, data_dir, folder.path).drop("outcome"))
+        entries = stage(_merge_edits(folder, data_dir).drop("title", "genres"))
+        is_removed = F.col("edit_kind").eqNullSafe("remove")
+        model = fit_effects(ratings, entries.where(~is_removed))
+        lists = stage(recommend(model, ratings, withdrawn=entries.where(is_removed)))
+        return {"lists": lists, "changes": list_changes(served["lists"], lists)}
+
+    deliveries = (table_path(data_dir, table) for table in ("rating_feed", "movie_edits"))
+    tag = "-".join(files.fingerprint(spark, path) for path in deliveries)
+    with temporary_tables():
+        return folder.publish_once(_SERVED, tag, renewed)["changes"]
+
+
 def refresh_model(
     history: DataFrame, catalogue: DataFrame, deliveries: Iterable[DataFrame], output: Output
 ) -> DataFrame:
@@ -81,6 +115,17 @@ def refresh_model_from_feed(
     return refresh_model(history, catalogue, [feed], Output(spark, output))
 
 
+def _merge_edits(output: Output, data_dir: str) -> DataFrame:
+    """Every movie's deciding entry, those of removed movies included."""
+    spark, table = output.spark, UpsertTable(output, "catalogue", ["movie_id"], _deciding_edits)
+    edits = read_table(spark, data_dir, "movie_edits").where("edit_kind IN ('put', 'remove')")
+    edits = edits.withColumn("movie_year", release_year())
+    if not table.exists():
+        table.merge(read_catalogue(spark, data_dir).to(edits.schema))
+    table.merge(edits)
+    return table.read()
+
+
 def _current_ratings(rows: DataFrame) -> DataFrame:
     return newest_rows(rows, _PAIR, ["ts", "event_id", "rating"], in_history=F.max("in_history"))
 

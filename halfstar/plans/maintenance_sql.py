@@ -1,6 +1,6 @@
-"""The merged ratings and the merged catalogue, in DuckDB SQL."""
+"""The merged ratings, the merged catalogue and the changes to the lists, in DuckDB SQL."""
 
-from halfstar.plans.sql_parts import EVENTS, TRAIN, query, year_of
+from halfstar.plans.sql_parts import EVENTS, TRAIN, query, top_lists, year_of
 
 UPSERT_LATEST_RATINGS_SQL = query(
     TRAIN,
@@ -18,12 +18,31 @@ UPSERT_LATEST_RATINGS_SQL = query(
            ORDER BY ts DESC NULLS LAST, from_feed DESC, event_id DESC, rating DESC) = 1""",
 )
 
+_DECIDING_EDITS = """deciding AS (
+    SELECT * FROM movie_edits WHERE edit_kind IN ('put', 'remove')
+    QUALIFY row_number() OVER (
+        PARTITION BY movie_id ORDER BY edited_at DESC NULLS LAST, edit_id DESC) = 1)"""
+
 MERGE_MOVIE_EDITS_SQL = query(
-    """deciding AS (
-        SELECT * FROM movie_edits WHERE edit_kind IN ('put', 'remove')
-        QUALIFY row_number() OVER (
-            PARTITION BY movie_id ORDER BY edited_at DESC NULLS LAST, edit_id DESC) = 1)""",
+    _DECIDING_EDITS,
     f"""SELECT movie_id, title, genres, {year_of("title")} AS movie_year, edit_id
         FROM (SELECT movie_id, title, genres, edit_id FROM deciding WHERE edit_kind = 'put'
               UNION ALL SELECT *, NULL FROM movies ANTI JOIN deciding USING (movie_id))""",
 )
+
+_NOT_REMOVED = "movie_id NOT IN (SELECT movie_id FROM deciding WHERE edit_kind = 'remove')"
+
+REPUBLISH_RECOMMENDATIONS_SQL = query(
+    _DECIDING_EDITS,
+    f"merged_ratings AS MATERIALIZED ({UPSERT_LATEST_RATINGS_SQL})",
+    f"merged_movies AS MATERIALIZED ({MERGE_MOVIE_EDITS_SQL})",
+    f"earlier AS ({query(top_lists(), 'FROM lists')})",
+    f"""later AS (
+        WITH ratings AS (FROM merged_ratings), movies AS (SELECT movie_id, title FROM merged_movies)
+        FROM ({query(top_lists(_NOT_REMOVED), "FROM lists")}))""",
+    """SELECT user_id, place, earlier.movie_id AS old_movie_id, later.movie_id AS new_movie_id,
+              CASE WHEN old_movie_id IS NULL THEN 'insert'
+                   WHEN new_movie_id IS NULL THEN 'delete' ELSE 'update' END AS change_kind
+       FROM earlier FULL JOIN later USING (user_id, place)
+       WHERE old_movie_id IS DISTINCT FROM new_movie_id""",
+)

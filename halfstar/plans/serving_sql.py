@@ -10,6 +10,7 @@ from halfstar.plans.sql_parts import (
     query,
     scored,
     served,
+    top_lists,
     unseen,
 )
 
@@ -42,19 +43,7 @@ PREDICTION_INTERVALS_SQL = query(
         FROM {_banded("(SELECT DISTINCT * FROM score_requests)")} LEFT JOIN margins USING (band)""",
 )
 
-# Someone with n ratings finds ten unrated movies among the best n + 10.
-_LISTS = f"""{TRAIN}, {effects()},
-    chart AS (
-        SELECT movie_id, b_movie + b_year AS score,
-               row_number() OVER (ORDER BY round(b_movie + b_year, 9) DESC, movie_id) AS position
-        FROM movie_effects JOIN year_effects USING (year_key)),
-    lists AS (
-        SELECT user_id,
-               (row_number() OVER (PARTITION BY user_id ORDER BY position))::INTEGER AS place,
-               movie_id, {adjusted("mu + score + b_user")} AS prediction
-        FROM (SELECT *, unnest(range(1, user_n + 11)) AS position FROM user_effects, overall)
-        JOIN chart USING (position) ANTI JOIN train USING (user_id, movie_id)
-        QUALIFY place <= 10)"""
+_LISTS = top_lists()
 
 RECOMMEND_TOP_MOVIES_SQL = query(_LISTS, "SELECT * FROM lists")
 

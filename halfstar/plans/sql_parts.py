@@ -95,6 +95,22 @@ def served(table: str) -> str:
         LEFT JOIN movie_effects USING (penalty, movie_id), overall)"""
 
 
+def top_lists(is_candidate: str = "true") -> str:
+    """Each user's ``lists``. Whoever has n ratings finds ten new movies among the best n + 10."""
+    return f"""{TRAIN}, {effects()},
+    chart AS (
+        SELECT movie_id, b_movie + b_year AS score,
+               row_number() OVER (ORDER BY round(b_movie + b_year, 9) DESC, movie_id) AS position
+        FROM movie_effects JOIN year_effects USING (year_key) WHERE {is_candidate}),
+    lists AS (
+        SELECT user_id,
+               (row_number() OVER (PARTITION BY user_id ORDER BY position))::INTEGER AS place,
+               movie_id, {adjusted("mu + score + b_user")} AS prediction
+        FROM (SELECT *, unnest(range(1, user_n + 11)) AS position FROM user_effects, overall)
+        JOIN chart USING (position) ANTI JOIN train USING (user_id, movie_id)
+        QUALIFY place <= 10)"""
+
+
 ALL_EFFECTS = """(
     SELECT 'movie' AS dimension, movie_id AS group_id, movie_n AS n, b_movie AS effect
     FROM movie_effects

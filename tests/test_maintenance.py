@@ -7,6 +7,7 @@ from halfstar.models.refresh import RefreshableModel
 from halfstar.operators.merge import UpsertTable, newest_rows
 from halfstar.plans import maintenance, maintenance_sql
 from halfstar.session import literal_frame
+from halfstar.sources import files
 from halfstar.sources.outputs import Output
 from halfstar.sources.tables import RATING_COLUMNS, read_catalogue, read_ratings, read_table
 from tests.awkward import awkward_tables
@@ -69,3 +70,35 @@ def test_a_refreshed_model_equals_a_full_refit_and_ignores_a_replay(spark, awkwa
     assert_same_table(refreshed.drop("mu").toArrow(), refitted.effects().toArrow())
     assert refreshed.first().mu == pytest.approx(refitted.summary.mu)
     assert len(list(output.snapshots("model"))) == 3
+
+
+def test_a_stopped_republication_serves_the_old_lists_and_reruns_give_the_same_changes(
+    spark, tmp_path, monkeypatch
+):
+    add_rows(tmp_path, "ratings", [(1, 10, 5.0, 0), (2, 20, 4.0, 0), (3, 30, 1.0, 0)])
+    add_rows(tmp_path, "movies", [])
+    add_rows(tmp_path, "rating_feed", [(1, 4, 30, 1.0, 0, 0)])
+    add_rows(tmp_path, "movie_edits", [(1, 10, "remove", None, None, None)])
+    output, create_marker = Output(spark), files.create_marker
+    republish = partial(maintenance.republish_recommendations, spark, str(tmp_path), output.path)
+
+    def served():
+        lists = output["recommendations"]["lists"].collect()
+        return {(row.user_id, row.place): row.movie_id for row in lists}
+
+    def stop_at_the_last_moment(session, path):
+        if "recommendations/v00000002" in path:
+            raise InterruptedError
+        create_marker(session, path)
+
+    monkeypatch.setattr(files, "create_marker", stop_at_the_last_moment)
+    with pytest.raises(InterruptedError):
+        republish()
+    store = served()
+    assert store == {(1, 1): 20, (1, 2): 30, (2, 1): 10, (2, 2): 30, (3, 1): 10, (3, 2): 20}
+
+    changes = tuples(republish())
+    store |= {(user, place): new for user, place, _, new, _ in changes}
+    assert served() == {slot: movie for slot, movie in store.items() if movie is not None}
+    assert [change[-1] for change in changes] == ["update", "delete", "update", "delete", "insert"]
+    assert tuples(republish()) == changes
