@@ -22,6 +22,7 @@ from halfstar.sources import files
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 # With a file open in each of a few folders, a task need not sort its rows by folder.
 _OPEN_FOLDERS = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+_OBSERVATION_SECONDS = 30
 
 _staged: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _temporary: ContextVar[list[DataFrame]] = ContextVar("temporary_tables")
@@ -71,12 +72,19 @@ def stage(rows: DataFrame, *, bulky: bool = False, by: Sequence[str] = ()) -> Da
 def stage_observed(
     rows: DataFrame, aggregates: Sequence[Column], *, bulky: bool = False, by: Sequence[str] = ()
 ) -> tuple[DataFrame, list]:
-    """`stage` the rows, and gather the values of some small aggregates while they are written."""
+    """`stage` the rows, and gather the values of some small aggregates while they are written.
+
+    They arrive as a listener event. If a busy driver has dropped that, the table is read instead.
+    """
     if not aggregates:
         return stage(rows, bulky=bulky, by=by), []
     named = [aggregate.alias(f"_{i}") for i, aggregate in enumerate(aggregates)]
     table = stage(rows.observe(observation := Observation(), *named), bulky=bulky, by=by)
-    return table, list(observation.get.values())
+    values = []
+    listener = threading.Thread(target=lambda: values.extend(observation.get.values()), daemon=True)
+    listener.start()
+    listener.join(_OBSERVATION_SECONDS)
+    return table, list(values or table.agg(*named).first())
 
 
 def release(*tables: DataFrame) -> None:

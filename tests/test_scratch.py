@@ -1,3 +1,4 @@
+import time
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -53,6 +54,12 @@ def test_aggregates_are_observed_even_if_the_optimizer_finds_no_rows(spark):
         assert stage_observed(nothing, totals)[1] == [0, None]
 
 
+def test_aggregates_that_do_not_arrive_are_read_from_the_table(spark, monkeypatch):
+    monkeypatch.setattr("halfstar.sources.scratch._OBSERVATION_SECONDS", 0.1)
+    monkeypatch.setattr("pyspark.sql.Observation.get", property(lambda _: time.sleep(5) or {}))
+    assert stage_observed(spark.range(5), [F.sum("id")])[1] == [10]
+
+
 def test_a_shared_setting_lasts_until_its_last_user_leaves(spark):
     first, second = (shared_settings(spark, {"spark.halfstar.example": "on"}) for _ in range(2))
     first.__enter__()
