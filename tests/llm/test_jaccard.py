@@ -73,6 +73,7 @@ def test_the_filters_reject_sets_that_lie_apart(spark):
 def test_templated_texts_meet_in_tiles_and_few_pairs_get_their_sets(spark, monkeypatch):
     chance, paragraphs = random.Random(6), [prose(i, 30) for i in range(20)]
     corpus = {i: "\n".join(chance.sample(paragraphs, 8)) for i in range(500)}
+    corpus |= {-i: f"{corpus[i]} with an edit" for i in range(1, 21)}
     tiles, n_tried, n_compared = Counter(), [], []
     tiled_pairs, plausible = jaccard._PrefixJoin.tiled_pairs, jaccard._PrefixJoin.plausible
 
