@@ -31,7 +31,7 @@ from halfstar.llm.shingles import shingle_sets
 from halfstar.operators.aggregates import sums
 from halfstar.operators.components import connected_components
 from halfstar.operators.joins import lookup, salted_join
-from halfstar.session import Setting, literal_frame, shuffle_partitions
+from halfstar.session import Setting, literal_frame, shared_settings, shuffle_partitions
 from halfstar.sources.scratch import release, stage, stage_observed
 
 N_WORDS = 5
@@ -43,6 +43,8 @@ BITMAP_WORDS = Setting("spark.halfstar.bitmapWords", 32)
 
 # Hubs are tried until the full join would form no more than this many pairs per prefix token.
 _PAIRS_PER_POSTING = 4
+# Comparing wide bitmaps must not grow into one generated method too long for the JVM to compile.
+_COMPILABLE_CODE = {"spark.sql.codegen.hugeMethodLimit": 8000}
 _POSTING = ("doc_id", "size", "place", "component_id")
 _TILE = ("token", "with_main", "row", "column")
 
@@ -225,7 +227,8 @@ class _PrefixJoin:
         pairs = pairs.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
         for earlier in self._verdicts:
             pairs = pairs.join(earlier, ["a", "b"], "left_anti")
-        pairs = stage(pairs, bulky=True)
+        with shared_settings(pairs.sparkSession, _COMPILABLE_CODE):
+            pairs = stage(pairs, bulky=True)
 
         other_sets = self._sets.select(F.col("doc_id").alias("b"), *_as_other("tokens"))
         both = salted_join(self.plausible(pairs), other_sets, ["b"], like=pairs)

@@ -26,8 +26,8 @@ def bitmap_bound(n_words: int) -> Column:
     Every bit in which two bitmaps differ takes a token that only one of the sets has. That tells
     unlike sets apart as long as they have not many more tokens than the bitmap has bits.
     """
-    unlike = " + ".join(f"bit_count(bitmap[{i}] ^ other_bitmap[{i}])" for i in range(n_words))
-    return F.expr(f"(n_shared + other_n_shared - ({unlike})) DIV 2")
+    unlike = (f"bit_count(get(bitmap, {i}) ^ get(other_bitmap, {i}))" for i in range(n_words))
+    return F.expr(f"(n_shared + other_n_shared - {' - '.join(unlike)}) DIV 2")
 
 
 def suffix_pivots(tokens: Column, n_prefix: Column) -> Column:
