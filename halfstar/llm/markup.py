@@ -13,6 +13,7 @@ _TAG = re.compile(
     rf"(?a)<(?:(/?[a-zA-Z][^\s/>]*+)({_ATTRIBUTES})>?|(!(?=--)|!\[CDATA\[)|[!?/][^>]*+>?)"
 )
 _ATTRIBUTE = re.compile(r"""(?a)([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|(\S*+)))?""")
+_MAY_LINK = re.compile("(?ai)href|src")
 # In a URL, '&copy=1' is a parameter and no reference.
 _BARE_AMPERSAND = re.compile(r"&(?!#|\w++;)")
 _UNFINISHED = re.compile(r"(?:&[#\w]*|<)?\Z", re.ASCII)
@@ -111,7 +112,7 @@ class Scanner:
                 self._declare(tag[0])
             return
         name = name.lower()
-        if attributes:
+        if attributes and (name == "meta" or _MAY_LINK.search(attributes)):
             self._read_attributes(name, attributes)
         if name in _GAPS and not self._n_templates:
             self._shown.append(_GAPS[name])

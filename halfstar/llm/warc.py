@@ -28,6 +28,7 @@ _MAX_HEAD_BYTES = 8 << 20
 _GZIP_LEVEL = 4
 _RECORD_START = re.compile(rb"WARC/\d\.\d\d?\r?\n")
 _HEAD_END = re.compile(rb"\n\r?\n")
+_USUAL_LENGTH = re.compile(rb"\nContent-Length: ([0-9]+)\r\n")
 # What follows a sound block: line ends, and then the next record or nothing.
 _BLOCK_END = re.compile(rb"[\r\n]{0,8}(?:WARC/|\Z)")
 _BLOCK_END_BYTES = 16
@@ -50,10 +51,10 @@ class Message(NamedTuple):
     @classmethod
     def parse(cls, data: bytes) -> Message:
         """Split at the first empty line. Folded headers are joined; bare line feeds will do."""
-        stream = io.BytesIO(data)
-        first_line, headers = _parse_head(_read_head(stream))
+        end = found.end() if (found := _HEAD_END.search(data)) else len(data)
+        first_line, headers = _parse_head(data[:end])
         by_lower_name = {name.lower(): value for name, value in reversed(headers)}
-        return cls(first_line, headers, by_lower_name, stream.read())
+        return cls(first_line, headers, by_lower_name, data[end:])
 
     def get(self, name: str) -> str | None:
         """The value of the first header of that name, in any case."""
@@ -168,7 +169,8 @@ def _record_size(stretch: Stretch, max_block_bytes: int) -> int:
     inner = _RECORD_START.search(head, 1)
     if inner and b"\nwarc-type:" in head[inner.start() :].lower():
         raise ValueError("the record's headers break off")
-    length = _block_length(Message.parse(head))
+    stated = _USUAL_LENGTH.search(head)
+    length = int(stated[1]) if stated else _block_length(Message.parse(head))
     if length > max_block_bytes:
         raise ValueError(f"the record states {length} bytes, and the limit is {max_block_bytes}")
     size = len(head) + length
@@ -214,15 +216,6 @@ def _write_files(
         yield pa.record_batch([[name], [kind], [n_records[kind]]], _FILES)
 
 
-def _read_head(stream: BinaryIO) -> bytes:
-    lines = []
-    for line in stream:
-        lines.append(line)
-        if line in (b"\r\n", b"\n"):
-            break
-    return b"".join(lines)
-
-
 def _parse_head(head: bytes) -> tuple[str, list[tuple[str, str]]]:
     first_line, *lines = head.decode(errors="replace").split("\n")
     headers = []
