@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,15 @@ def gram_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
     return grams
 
 
+def grams_of_widths(hashes: np.ndarray, widths: Collection[int]) -> Iterator[np.ndarray]:
+    """The `gram_hashes` for each of several widths, at the price of the widest."""
+    grams = hashes
+    for n in range(1, max(widths, default=0) + 1):
+        if n in widths:
+            yield grams
+        grams = grams[:-1] * GOLDEN + hashes[n:]
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     offsets = np.zeros(len(lengths) + 1, np.int64)
     np.cumsum(lengths, out=offsets[1:])

@@ -12,7 +12,7 @@ with corpus plus benchmark, and not with their product:
 2. The suspects are dealt into shards, and a join sends each item to the shards that may hold it.
 3. Each shard builds its suffix array once, and looks up every suffix of the items that it is sent.
 
-A benchmark may be of any size, as only the sieve goes through the driver.
+A benchmark may be of any size: only the sieve and tables measured to be small are broadcast.
 """
 
 from __future__ import annotations
@@ -183,8 +183,7 @@ def _screen(
     for docs in sliced(batches):
         words, offsets = _word_hashes(docs["text"])
         places, hashes = np.empty((2, 0), np.int64)
-        for width in widths:
-            grams = arrays.gram_hashes(words, width)
+        for grams in arrays.grams_of_widths(words, widths):
             passed = sieve.value.passing(grams)
             places, hashes = np.append(places, passed), np.append(hashes, grams[passed].view("i8"))
         order = np.argsort(places)
