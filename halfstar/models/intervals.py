@@ -30,7 +30,7 @@ def predict_with_intervals(
     errors = model.predict_with_fallback(held_out).where(F.col("prediction").isNotNull())
     errors = errors.select(_band_no(), F.abs(F.col("rating") - F.col("prediction")), F.lit(1))
 
-    def ranks(n: int) -> list[int]:
+    def ranks(_: int, n: int) -> list[int]:
         rank = math.ceil(coverage * (n + 1))
         return [rank] if rank <= n else []
 
