@@ -18,15 +18,17 @@ from halfstar.sources.scratch import release, restage, stage
 
 # One half would be the most compact. This takes a third more space, but a quarter of the levels.
 _LATER_ERROR_RATE = 1 / 16
+# The size of the bitmaps that Spark's aggregates build.
+_PAGE_BYTES = 4096
 
 
 class _Level(NamedTuple):
-    """One Bloom filter. Its bits are a constant array of 64-bit ``words``."""
+    """One Bloom filter. Its ``bits`` are a binary constant of ``n_words`` 64-bit words."""
 
     seed: int
     n_words: int
     n_hashes: int
-    words: Column | None = None
+    bits: Column | None = None
 
     def positions(self, key: Column) -> Column:
         hashes = (F.xxhash64(F.lit(self.seed), F.lit(i), key) for i in range(self.n_hashes))
@@ -34,8 +36,9 @@ class _Level(NamedTuple):
 
     def passes(self, key: Column) -> Column:
         def is_set(position: Column) -> Column:
-            word = F.get(self.words, F.shiftright(position, 6).cast("int"))
-            return F.getbit(word, (position % 64).cast("int")) == 1
+            byte = F.substring(self.bits, F.shiftright(position, 3).cast("int") + 1, 1)
+            value = F.conv(F.hex(byte), 16, 10).cast("int")
+            return F.getbit(value, (position % 8).cast("int")) == 1
 
         return F.forall(self.positions(key), is_set)
 
@@ -89,12 +92,9 @@ def max_cascade_bytes(n_listed: int) -> int:
 def _build_level(keys: DataFrame, n_keys: int, error_rate: float, seed: int) -> _Level:
     n_hashes = math.ceil(-math.log2(error_rate))
     level = _Level(seed, math.ceil(n_keys * n_hashes / math.log(2) / 64), n_hashes)
-    bits = keys.select(F.explode(level.positions(F.col("key"))).alias("bit"))
-    bits = bits.selectExpr("bit DIV 64 AS word", "shiftleft(1L, CAST(bit % 64 AS INT)) AS mask")
-    filled = bits.groupBy("word").agg(F.bit_or("mask")).collect()
-    words = [0] * level.n_words
-    for word, mask in filled:
-        words[word] = mask
-    # One string crosses into the JVM far faster than a list, and is folded to an array just once.
-    constant = F.split(F.lit(",".join(map(str, words))), ",").cast("array<long>")
-    return level._replace(words=constant)
+    ones = keys.select(F.explode(level.positions(F.col("key"))).alias("bit"))
+    ones = ones.selectExpr(f"bit DIV {8 * _PAGE_BYTES} AS page", f"bit % {8 * _PAGE_BYTES} AS bit")
+    filled = dict(ones.groupBy("page").agg(F.bitmap_construct_agg("bit")).collect())
+    n_bytes = 8 * level.n_words
+    pages = (filled.get(i, bytes(_PAGE_BYTES)) for i in range(math.ceil(n_bytes / _PAGE_BYTES)))
+    return level._replace(bits=F.lit(b"".join(pages)[:n_bytes]))

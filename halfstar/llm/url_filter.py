@@ -9,6 +9,7 @@ the keys of all pages, tell which keys are rules and which rules block. Pages ar
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,6 +49,24 @@ def keep_allowed(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Da
     return judged.where(F.col("verdict") == ALLOW).select("row.*")
 
 
+def lookup_keys(host: Column, path: Column, shapes: Iterable[Sequence[int]]) -> Column:
+    """A URL's key for each shape of rule, a number of host labels and a path length, that it fills.
+
+    A rule with more labels or a longer path cannot fit, so no key is built for its shape.
+    """
+    shapes = F.expr(f"array({', '.join(f'array({n}, {length})' for n, length in shapes)})")
+
+    def within(own: Column) -> Column:
+        return F.filter(shapes, lambda shape: (shape[0] <= own[0]) & (shape[1] <= own[1]))
+
+    def key_of(shape: Column) -> Column:
+        site = F.call_function("substring_index", host, F.lit("."), -shape[0])
+        return F.concat(site, F.left(path, shape[1]))
+
+    # As the element of an array, the URL's own shape is computed once and not for each comparison.
+    return F.transform(F.transform(F.array(_shape(host, path)), within)[0], key_of)
+
+
 def _with_verdicts(pages: DataFrame, rules: DataFrame, default: str) -> DataFrame:
     if default not in (ALLOW, BLOCK):
         raise ValueError(f"default must be '{ALLOW}' or '{BLOCK}': {default!r}")
@@ -67,13 +86,11 @@ def _with_verdicts(pages: DataFrame, rules: DataFrame, default: str) -> DataFram
 
 
 def _listed_keys(rules: DataFrame) -> DataFrame:
-    """Each rule's ``key``, whether it ``blocks``, its ``n_labels`` and ``path_length``."""
+    """Each rule's ``key``, its ``shape``, and whether it ``blocks``."""
     host, path = _lower(F.col("host")), F.coalesce("path", F.lit(""))
     usable = (host != "") & path.rlike("^(/|\\z)") & F.col("action").isin(ALLOW, BLOCK)
     keys = rules.where(usable).groupBy(
-        F.concat(host, path).alias("key"),
-        F.size(F.split(host, r"\.")).alias("n_labels"),
-        F.length(path).alias("path_length"),
+        F.concat(host, path).alias("key"), _shape(host, path).alias("shape")
     )
     return keys.agg(F.max(F.col("action") == BLOCK).alias("blocks"))
 
@@ -81,16 +98,10 @@ def _listed_keys(rules: DataFrame) -> DataFrame:
 def _best_match(pages: DataFrame, listed: DataFrame) -> Column:
     """The longest of the ``listed`` rules that fits a page, or null."""
     # Only keys of a shape that some rule has can be listed, and even long lists have few shapes.
-    shapes = listed.select("n_labels", "path_length").distinct().collect()
+    shapes = [row.shape for row in listed.select("shape").distinct().collect()]
     if not shapes:
         return F.expr(_NO_MATCH)
-    shapes = F.expr(f"array({', '.join(f'array({n}, {length})' for n, length in shapes)})")
-
-    def key_of(shape: Column) -> Column:
-        site = F.call_function("substring_index", F.col("host"), F.lit("."), -shape[0])
-        return F.concat(site, F.left("path", shape[1]))
-
-    keys = F.transform(shapes, key_of)
+    keys = lookup_keys(F.col("host"), F.col("path"), shapes)
     is_rule = build_cascade(listed, pages.select(F.explode(keys).alias("key")))
     is_block = build_cascade(listed.where("blocks"), listed)
 
@@ -105,5 +116,9 @@ def _best_match(pages: DataFrame, listed: DataFrame) -> Column:
     return F.array_max(F.transform(F.filter(keys, lambda key: is_rule.contains(key)), describe))
 
 
+def _shape(host: Column, path: Column) -> Column:
+    return F.array(F.size(F.split(host, r"\.")), F.length(path))
+
+
 def _lower(text: Column) -> Column:
     return F.translate(text, _CAPITALS, _CAPITALS.lower())

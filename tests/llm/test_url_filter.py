@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from halfstar.llm.bloom import build_cascade, max_cascade_bytes
 from halfstar.llm.queries import url_verdicts
 from halfstar.llm.queries_sql import URL_VERDICTS_SQL
-from halfstar.llm.url_filter import CASCADE_BYTES, judge_urls, keep_allowed
+from halfstar.llm.url_filter import CASCADE_BYTES, judge_urls, keep_allowed, lookup_keys
 from halfstar.session import literal_frame, settings
 from tests.llm.support import (
     assert_keeps_clashing_columns,
@@ -52,6 +52,28 @@ def test_a_cascade_is_exact_over_its_universe(spark):
     assert sum(8 * level.n_words for level in cascade.levels) <= max_cascade_bytes(5000) / 3
 
 
+def test_a_level_of_many_pages_is_one_binary_constant(spark):
+    universe = spark.range(200_000).select("id", F.col("id").cast("string").alias("key"))
+    cascade = build_cascade(universe.where("id % 3 = 0"), universe)
+    assert universe.where(cascade.contains(F.col("key")) != F.expr("id % 3 = 0")).count() == 0
+    first = cascade.levels[0]
+    (bits,) = spark.range(1).select(first.bits.alias("bits")).first()
+    assert len(bits) == 8 * first.n_words > 40_000
+    assert 0.45 < int.from_bytes(bits).bit_count() / (8 * len(bits)) < 0.55
+
+
+def test_no_key_is_built_for_a_rule_longer_than_the_url(spark):
+    sites = [(1, "a.org", "/é/x"), (2, "org", "/"), (3, "", "")]
+    sites = literal_frame(spark, sites, "page_id BIGINT, host STRING, path STRING")
+    shapes = [(1, 1), (2, 0), (2, 3), (2, 4), (2, 5), (3, 1)]
+    keys = lookup_keys(F.col("host"), F.col("path"), shapes)
+    assert dict(sites.select("page_id", keys).collect()) == {
+        1: ["org/", "a.org", "a.org/é/", "a.org/é/x"],
+        2: ["org/"],
+        3: [],
+    }
+
+
 def test_verdicts_match_their_sql_without_a_join_a_shuffle_or_python(spark, tmp_path):
     urls = [*sample_table("pages", "sf0.1")["url"].to_pylist(), *ODD_URLS]
     pages = pa.table({"page_id": range(len(urls)), "url": urls})
