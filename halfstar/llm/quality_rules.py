@@ -2,13 +2,15 @@
 
 A rule sees only the documents that passed the rules before it, and a measure is computed only when
 a rule asks for it. `plan_cascade` times each rule on a sample and puts those first that reject most
-per second. The order changes the work done and which rule is blamed, never what is kept.
+per second of further work: a measure is charged only to the first rule that needs it. The order
+changes the work done and which rule is blamed, never what is kept.
 """
 
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -24,7 +26,13 @@ from halfstar.workers import as_batch, map_batches
 SAMPLE_ROWS = 2_000
 
 _TRIALS = pa.schema(
-    [("rule", pa.int64()), ("n", pa.int64()), ("n_rejected", pa.int64()), ("seconds", pa.float64())]
+    {
+        "rule": pa.int64(),
+        "measure": pa.string(),
+        "n": pa.int64(),
+        "n_rejected": pa.int64(),
+        "seconds": pa.float64(),
+    }
 )
 
 
@@ -53,7 +61,7 @@ RULES = (
 
 
 class Estimate(NamedTuple):
-    """The share of a sample that a rule rejects, and the CPU seconds it takes per document."""
+    """The share of a sample that a rule rejects, and the CPU seconds it adds per document."""
 
     rule: Rule
     selectivity: float = 0.0
@@ -106,29 +114,80 @@ class Cascade(NamedTuple):
 
 
 def plan_cascade(
-    docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int = SAMPLE_ROWS
+    docs: DataFrame,
+    rules: Sequence[Rule] = RULES,
+    sample_rows: int = SAMPLE_ROWS,
+    report: Sequence[str] = (),
 ) -> Cascade:
-    """Order ``rules`` by rejections per cost on about ``sample_rows`` random documents.
+    """Order ``rules`` by rejections per added cost on about ``sample_rows`` random documents.
 
-    Tied rules, such as all of them on an empty sample, keep their given order.
+    Each place goes to the best of the remaining rules, given the measures of the earlier ones and
+    those that `Cascade.judge` is going to ``report``. Tied rules, such as all of them on an empty
+    sample, keep their given order.
     """
+    waiting, known, steps = _sample_trials(docs, rules, sample_rows), set(report), []
+    while waiting:
+        estimates = [trial.estimate(known) for trial in waiting]
+        best = int(np.argmax([estimate.rejections_per_second for estimate in estimates]))
+        steps.append(estimates[best])
+        known.update(waiting.pop(best).measure_costs)
+    return Cascade(tuple(steps))
+
+
+class _Trial(NamedTuple):
+    """A rule's figures on the sample, with the cost of each measure apart from its own."""
+
+    own: Estimate
+    measure_costs: dict[str, float]
+
+    def estimate(self, known: Collection[str]) -> Estimate:
+        added = sum(cost for name, cost in self.measure_costs.items() if name not in known)
+        return self.own._replace(cost=self.own.cost + added)
+
+
+class _TimedMeasures(Measures):
+    """Books CPU ``seconds`` to the innermost measure that is being computed."""
+
+    def __init__(self, texts: pa.Array) -> None:
+        super().__init__(texts)
+        self.seconds: Counter[str | None] = Counter()
+
+    def __getitem__(self, name: str) -> np.ndarray:
+        return self.timed(name, partial(super().__getitem__, name))
+
+    def timed(self, account: str | None, work: Callable[[], np.ndarray]) -> np.ndarray:
+        unbooked = time.thread_time() - self.seconds.total()
+        result = work()
+        self.seconds[account] += time.thread_time() - self.seconds.total() - unbooked
+        return result
+
+
+def _sample_trials(docs: DataFrame, rules: Sequence[Rule], sample_rows: int) -> list[_Trial]:
     fraction = min(1.0, sample_rows / max(docs.count(), 1))
     sample = docs.select(F.col("text").cast("string")).sample(fraction, seed=0)
-    trials = map_batches(sample, _try_rules, _TRIALS, rules=rules).groupBy("rule")
-    per_document = (F.sum(name) / F.sum("n") for name in ("n_rejected", "seconds"))
-    measured = {number: figures for number, *figures in trials.agg(*per_document).collect()}
-    estimates = [Estimate(rule, *measured.get(number, ())) for number, rule in enumerate(rules)]
-    return Cascade(tuple(sorted(estimates, key=lambda step: -step.rejections_per_second)))
+    tried = map_batches(sample, _try_rules, _TRIALS, rules=rules).groupBy("rule", "measure")
+    sums = [{} for _ in rules]
+    for number, measure, *figures in tried.sum("n", "n_rejected", "seconds").collect():
+        sums[number][measure] = figures
+
+    trials = []
+    for rule, by_measure in zip(rules, sums):
+        n, n_rejected, seconds = by_measure.pop(None, (1, 0, 0.0))
+        costs = {measure: spent / n for measure, (_, _, spent) in by_measure.items()}
+        trials.append(_Trial(Estimate(rule, n_rejected / n, seconds / n), costs))
+    return trials
 
 
 def _try_rules(
     batches: Iterable[pa.RecordBatch], rules: Sequence[Rule]
 ) -> Iterator[pa.RecordBatch]:
+    """A row for each measure that a rule asks for, and one without a measure for its own work."""
     for batch in batches:
         for part in text_slices(batch["text"]):
             trials = []
             for number, rule in enumerate(rules):
-                started = time.thread_time()
-                rejected = rule.rejects(Measures(batch["text"][part]))
-                trials.append((number, len(rejected), rejected.sum(), time.thread_time() - started))
+                measures = _TimedMeasures(batch["text"][part])
+                rejected = measures.timed(None, partial(rule.rejects, measures))
+                for measure, seconds in measures.seconds.items():
+                    trials.append((number, measure, len(rejected), rejected.sum(), seconds))
             yield as_batch(trials, _TRIALS)

@@ -117,7 +117,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's basic measures, and whether it passes the quality rules."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    judged = plan_cascade(docs).judge(docs, report=_BASE_MEASURES)
+    judged = plan_cascade(docs, report=_BASE_MEASURES).judge(docs, report=_BASE_MEASURES)
     base_failed = TOO_SHORT.rejects(judged) | REPEATED_PHRASES.rejects(judged)
     return judged.select("doc_id", *_BASE_MEASURES, base_failed.alias("base_failed"), "kept")
 

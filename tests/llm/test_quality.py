@@ -83,6 +83,24 @@ def test_rules_are_ordered_by_rejections_per_cost(spark):
     assert found == [("frequent", 0.8), ("rare", 0.1), ("slow", 0.9), ("never", 0)]
 
 
+def test_a_measure_is_charged_only_to_the_first_rule_that_needs_it(spark):
+    rules = [
+        Rule("other_measure", lambda m: m["n_words"] < 2_030),
+        Rule("same_measure", lambda m: m["n_distinct_words"] < 0),
+        Rule("dear", lambda m: m["n_distinct_words"] + m["n_repeat_words"] > 0),
+        Rule("dear_and_rare", lambda m: (m["n_repeat_words"] >= 0) & (np.arange(len(m)) % 20 == 0)),
+    ]
+    docs = documents(spark, [(n, prose(n, 2_000 + n)) for n in range(60)]).coalesce(1)
+
+    def costs(*chosen, report=()):
+        steps = plan_cascade(docs, [rules[i] for i in chosen], report=report).steps
+        return {step.rule.name: step.cost for step in steps}
+
+    assert 10 * costs(1, 2)["same_measure"] < costs(1)["same_measure"]
+    assert list(costs(3, 0)) == ["other_measure", "dear_and_rare"]
+    assert list(costs(0, 3, report=["n_repeat_words"])) == ["dear_and_rare", "other_measure"]
+
+
 def test_later_rules_see_only_what_passed_the_earlier_ones(spark):
     def picky(measures):
         if measures["n_words"].min() < 5:
