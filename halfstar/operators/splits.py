@@ -108,18 +108,31 @@ class Split:
         """The same split without losses: the rows that would be dropped go back."""
         return Holdout(dev=self.train.unionByName(self.dropped), validation=self.test)
 
+    def labelled(self, train: str, test: str, dropped: str | None = None) -> DataFrame:
+        """The rows with their part's label in ``subset``; the dropped ones only if they have one.
+
+        This reads the drawn rows just once, and so saves staging them with their flags.
+        """
+        label = F.when(F.col("unseen"), dropped).otherwise(test).alias("subset")
+        drawn = self._flags.select(*self.drawn.columns, label).where("subset IS NOT NULL")
+        return self.train.withColumn("subset", F.lit(train)).unionByName(drawn)
+
     @property
     def observations(self) -> list:
         return self._flagged[1]
 
     @cached_property
     def _flagged(self) -> tuple[DataFrame, list]:
+        return stage_observed(self._flags, self.observed)
+
+    @cached_property
+    def _flags(self) -> DataFrame:
         """Look up the keys that were drawn entirely, which are far fewer than the others."""
         keys = self.marked.selectExpr(_BOTH_KEYS, "drawn").groupBy("is_user", "id")
         lost = keys.agg(F.min("drawn").alias("lost")).where("lost")
         flagged = _find_keys(self.drawn, lost.drop("lost"))
         unseen = F.expr("_has_user_id IS NOT NULL OR _has_movie_id IS NOT NULL AS unseen")
-        return stage_observed(flagged.select(*self.drawn.columns, unseen), self.observed)
+        return flagged.select(*self.drawn.columns, unseen)
 
 
 def stratified_draw(ratings: DataFrame, draw: Draw = VALIDATION_DRAW) -> DataFrame:

@@ -24,14 +24,14 @@ def approx_stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_split(spark: SparkSession, data_dir: str, *, design: Design = Design()) -> DataFrame:
     """Split the ratings 90/10 into 'dev' and a 'validation' set that a dev model can score."""
-    sets = splits.holdout(read_ratings(spark, data_dir), design.draws[0])
-    return splits.label_subsets(**sets._asdict())
+    split = splits.train_test(read_ratings(spark, data_dir), design.draws[0])
+    return split.labelled(train="dev", test="validation", dropped="dev")
 
 
 def train_test_split(spark: SparkSession, data_dir: str, *, design: Design = Design()) -> DataFrame:
     """Split the development set 80/20 into 'train' and 'test', dropping unscorable test rows."""
     _, inner = splits.nested_split(read_ratings(spark, data_dir), *design.draws)
-    return splits.label_subsets(train=inner.train, test=inner.test)
+    return inner.labelled(train="train", test="test")
 
 
 def unseen_key_rows(spark: SparkSession, data_dir: str) -> DataFrame:

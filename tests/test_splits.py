@@ -102,6 +102,23 @@ def test_unseen_keys_are_dropped_or_returned_but_unseen_pairs_stay(spark):
     assert list(map(tuples, split.returning_unseen())) == [sorted(train + unseen), new_pair]
 
 
+def test_labelled_rows_equal_the_parts_without_staging_the_drawn_ones(
+    spark, awkward_dir, either_route, monkeypatch
+):
+    split = splits.train_test(read_ratings(spark, awkward_dir))
+    stage_observed, staged = splits.stage_observed, []
+
+    def recording(rows, *arguments):
+        staged.append(rows.columns)
+        return stage_observed(rows, *arguments)
+
+    monkeypatch.setattr(splits, "stage_observed", recording)
+    everything, scorable = tuples(split.labelled("a", "b", "c")), tuples(split.labelled("a", "b"))
+    assert staged == [["is_user", "id"]]
+    assert everything == tuples(splits.label_subsets(a=split.train, b=split.test, c=split.dropped))
+    assert scorable == [row for row in everything if row[-1] != "c"] != everything
+
+
 @pytest.mark.parametrize("fraction", [Fraction(0), Fraction(3, 2)])
 def test_impossible_fractions_are_refused(fraction):
     with pytest.raises(ValueError):
