@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.operators.ranking import with_least_before
+
 
 def with_next_event(
     rows: DataFrame, at: str, events: DataFrame, event_at: str, keys: Sequence[str]
@@ -17,38 +19,17 @@ def with_next_event(
     TIMESTAMP_NTZ and, like the keys, not null.
 
     Rows and events are merged into one timeline and never paired up, so the work stays linear for
-    a busy key. That timeline is cut into minutes: a window sees either one key's rows within one
-    minute, or one row for each of that key's minutes.
+    a busy key. That timeline is cut into runs of about equal length, which also spreads a burst of
+    one key at a single instant over the tasks.
     """
     fields = [event_at, *(name for name in events.columns if name not in (*keys, event_at))]
-    timeline = (
-        events.select(*keys, F.col(event_at).alias(at), F.struct(*fields).alias("_event"))
-        .unionByName(rows, allowMissingColumns=True)
-        .withColumn("_minute", _minute(at))
-    )
-
-    later_minutes = Window.partitionBy(*keys).orderBy(F.desc("_minute"))
-    first_later = F.min("_event").over(later_minutes.rowsBetween(Window.unboundedPreceding, -1))
-    carried = (
-        timeline.groupBy(*keys, "_minute")
-        .agg(F.min("_event").alias("_event"))
-        .withColumn("_event", first_later)
-        .where("_event IS NOT NULL")
-        .withColumn(at, F.col("_event")[event_at])
-    )
-
-    from_now_on = (
-        Window.partitionBy(*keys, "_minute")
-        .orderBy(F.desc(at), F.isnull("_event"))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return (
-        timeline.unionByName(carried, allowMissingColumns=True)
-        .withColumn("event", F.min("_event").over(from_now_on))
-        .where("_event IS NULL")
-        .select(*rows.columns, "event")
-    )
-
-
-def _minute(time: str) -> Column:
-    return F.expr(f"timestampdiff(MINUTE, TIMESTAMP_NTZ '1970-01-01 00:00:00', {time})")
+    timeline = events.select(*keys, F.col(event_at).alias(at), F.struct(*fields).alias("_event"))
+    # From the latest time backwards, with the events of an instant ahead of its rows.
+    order = {
+        "_age": F.expr(f"TIMESTAMP_NTZ '1970-01-01 00:00:00' - `{at}`"),
+        "_is_row": F.isnull("_event"),
+        "_scatter": F.hash(F.spark_partition_id(), "_event", *rows.columns),
+    }
+    timeline = timeline.unionByName(rows, allowMissingColumns=True).withColumns(order)
+    matched = with_least_before(timeline, list(order), {"event": F.col("_event")}, keys)
+    return matched.where("_is_row").select(*rows.columns, "event")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -64,17 +64,39 @@ def with_totals_before(
     """Add, under each name in ``amounts``, that amount's sum over the earlier rows of the group.
 
     Groups may be of any number and size, and null is a value like any other. ``order`` should tell
-    the rows of a group apart. The rows are cut into sorted runs, one for each task. Only the last
-    group of a run can reach into the next, so one row per run carries all that it has to pass on.
+    the rows of a group apart.
+    """
+    return _scan(rows, order, amounts, by, F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
+
+
+def with_least_before(
+    rows: DataFrame, order: Sequence[str], values: Mapping[str, Column], by: Sequence[str] = ()
+) -> DataFrame:
+    """As `with_totals_before`, but the least non-null value of the earlier rows, or else null."""
+    return _scan(rows, order, values, by, F.min, F.least)
+
+
+def _scan(
+    rows: DataFrame,
+    order: Sequence[str],
+    amounts: Mapping[str, Column],
+    by: Sequence[str],
+    aggregate: Callable[[Column | str], Column],
+    combine: Callable[[Column, Column], Column],
+) -> DataFrame:
+    """Add the ``aggregate`` of each amount over earlier rows; ``combine`` merges two partial ones.
+
+    The rows are cut into sorted runs, one for each task. Only the last group of a run can reach
+    into the next, so one row per run carries all that it has to pass on.
     """
     runs = stage(rows.repartitionByRange(*by, *order).withColumn("_run", F.spark_partition_id()))
     group = F.struct(F.lit(0), *by)
-    sums = (F.sum(amount).alias(name) for name, amount in amounts.items())
-    parts = runs.groupBy("_run", group.alias("_group")).agg(*sums)
+    of_run = (aggregate(amount).alias(name) for name, amount in amounts.items())
+    parts = runs.groupBy("_run", group.alias("_group")).agg(*of_run)
     tails = parts.groupBy("_run").agg(F.max(F.struct("_group", *amounts)).alias("tail"))
 
     by_run = Window.orderBy("_run")
-    so_far = (F.sum(name).over(by_run.partitionBy("_group")).alias(name) for name in amounts)
+    so_far = (aggregate(name).over(by_run.partitionBy("_group")).alias(name) for name in amounts)
     handed_on = tails.select("_run", "tail.*").select(
         F.lead("_run").over(by_run).alias("_run"), "_group", F.struct(*so_far).alias("_carried")
     )
@@ -82,7 +104,7 @@ def with_totals_before(
     in_run = Window.partitionBy("_run", *by).orderBy(*order)
     earlier = in_run.rowsBetween(Window.unboundedPreceding, -1)
     totals = (
-        (F.zeroifnull(carried[name]) + F.zeroifnull(F.sum(amount).over(earlier))).alias(name)
+        combine(carried[name], aggregate(amount).over(earlier)).alias(name)
         for name, amount in amounts.items()
     )
     dealt = runs.repartitionById(shuffle_partitions(rows.sparkSession), "_run")

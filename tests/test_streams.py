@@ -14,7 +14,14 @@ from halfstar.sources import files
 from halfstar.sources.tables import read_catalogue
 from halfstar.streaming import feed, line_stream, online, outcomes, results_sql, scoring
 from tests.awkward import awkward_tables
-from tests.support import add_rows, assert_matches_sql, sample_dir, tuples
+from tests.support import (
+    AS_IF_HUGE,
+    add_rows,
+    assert_matches_sql,
+    largest_partition_share,
+    sample_dir,
+    tuples,
+)
 
 STATEMENTS = {
     feed.stream_latest_ratings: results_sql.LATEST_RATINGS_SQL,
@@ -193,3 +200,21 @@ def test_the_next_event_is_found_within_and_across_minutes(spark):
         (number, min((e for e in events if e[0] == key and e[1] >= time), default=[None])[-1])
         for key, time, number in asks
     ]
+
+
+def test_a_burst_of_one_key_at_one_instant_is_spread_over_tasks(spark):
+    now, tick = datetime(2025, 3, 9, 2, 30), timedelta(microseconds=1)
+    asks = [(1, now, number) for number in range(2_000)]
+    asks += [(1, datetime.min, -1), (1, datetime.max, -2), (2, now, -3)]
+    events = [(1, now - tick, 7), (1, now + tick, 9), (1, now + tick, 8), (0, now, 6), (3, now, 5)]
+    with settings(spark, AS_IF_HUGE):
+        matched = with_next_event(
+            literal_frame(spark, asks, "key INT, asked TIMESTAMP_NTZ, ask_no INT"),
+            "asked",
+            literal_frame(spark, events, "key INT, logged TIMESTAMP_NTZ, event_no INT"),
+            "logged",
+            ["key"],
+        )
+        found = tuples(matched.select("ask_no", "event.event_no"))
+        assert found == [(-3, None), (-2, None), (-1, 7), *((i, 8) for i in range(2_000))]
+        assert largest_partition_share(matched) < 0.25
