@@ -9,11 +9,15 @@ of its counts and s the smoothing; so does the language as a whole. Two weights
 A term's share of that sum depends on its two counts alone. So two sources are compared by their
 *joint table*, the number of terms with each pair of counts, and each of its cells is priced once.
 `level_products` forms the tables tile by tile, so that sources are never joined term by term.
+
+Texts are counted in blocks, and a block sends on one row for each term of a language. A single
+shuffle by term adds those up and tells which terms are kept, so the vocabulary is never joined.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -24,29 +28,26 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from halfstar.llm import arrays
 from halfstar.llm.level_products import JOINT_CELLS, joint_cells
-from halfstar.llm.texts import Spans, byte_class, map_words, sliced
+from halfstar.llm.texts import SLICE_BYTES, Spans, byte_class, map_words, sliced
 from halfstar.operators.aggregates import sums
 from halfstar.operators.joins import lookup
 from halfstar.operators.ranking import top_k
 from halfstar.session import Setting, shuffle_partitions
-from halfstar.sources.scratch import release, stage
+from halfstar.sources.scratch import stage
 from halfstar.workers import map_batches, portable
 
 SCALE = 1_000_000_000
 # A tile has about this many sources in each of its two panels, and this many terms in its band.
 PANEL_SOURCES = Setting("spark.halfstar.panelSources", 32)
 BAND_TERMS = Setting("spark.halfstar.bandTerms", 1 << 14)
+# About how much text a task counts before it sends the counts on.
+TERM_BLOCK_BYTES = Setting("spark.halfstar.termBlockBytes", 24 << 20)
 
 _TERM_BYTES = byte_class(rb"[^\x00-\x40\x5B-\x60\x7B-\x7F]")
-_COUNTED_BYTES = 4 << 20
 _GROUP = ["lang", "source"]
 _DISTANCE = "(p - q) * (p - q) DIV (p + q)"
-_COUNTS = pa.schema(
-    [
-        *((name, pa.string()) for name in (*_GROUP, "term")),
-        *((name, pa.int64()) for name in ("count", "n_docs")),
-    ]
-)
+_USE = pa.struct({"source": pa.string(), "count": pa.int32(), "n_docs": pa.int32()})
+_TERM_USES = pa.schema({"lang": pa.string(), "term": pa.string(), "uses": pa.list_(_USE)})
 
 
 class TermWeights(NamedTuple):
@@ -99,7 +100,7 @@ class TermWeights(NamedTuple):
         n_bands = F.floor(F.col("vocabulary") / BAND_TERMS.get(spark)) + 1
         own_band = F.array(F.pmod(F.xxhash64("term"), n_bands))
         bands = F.when(F.isnull("term"), F.sequence(F.lit(0), n_bands - 1)).otherwise(own_band)
-        tile = ["lang", "low_panel", "high_panel", "band"]
+        tile = ["band", "low_panel", "high_panel", "lang"]
         dealt = (
             self.rows.withColumn("band", F.explode(bands))
             .withColumn("panel", F.pmod(F.xxhash64("source"), n_panels))
@@ -121,37 +122,57 @@ def weigh_terms(docs: DataFrame, min_docs: int = 10, smoothing: int = 2) -> Term
     if min_docs < 1 or smoothing < 1:
         raise ValueError("min_docs and smoothing must be positive.")
     fields = (F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in (*_GROUP, "text"))
-    counts = map_batches(docs.select(*fields), _count_terms, _COUNTS).groupBy(*_GROUP, "term")
-    counts = stage(counts.agg(*sums("count", "n_docs")), bulky=True)
+    kept = stage(_kept_counts(docs.select(*fields), min_docs), bulky=True)
+    weights = {
+        "p": term_weight("count", "total", smoothing),
+        "q": term_weight("lang_count", "lang_total", smoothing),
+    }
+    weighed = lookup(kept, stage(_group_sizes(kept)), _GROUP, "inner").withColumns(weights)
+    return TermWeights(weighed.drop("total", "lang_total", "lang_count", "opens_term"))
+
 
-    of_terms = counts.where("term IS NOT NULL")
-    terms = of_terms.groupBy("lang", "term").agg(*sums("count", "n_docs"))
-    terms = terms.where(F.col("n_docs") >= min_docs)
-    terms = stage(terms.selectExpr("lang", "term", "count AS lang_count"), bulky=True)
-    kept = lookup(of_terms, terms, ["lang", "term"], "inner")
-    kept = kept.unionByName(counts.where("term IS NULL"), allowMissingColumns=True)
-    kept = stage(kept.drop("n_docs"), bulky=True)
-    groups = _group_sizes(kept, terms)
-    release(counts, terms)
+def term_weight(count: str, total: str, smoothing: int) -> Column:
+    """The exact weight of a ``count`` within a ``total``, in rows that have a ``vocabulary``.
 
-    def weight(count: str, total: str) -> Column:
-        scaled = f"CAST({count} + {smoothing} AS DECIMAL(20)) * {SCALE}"
-        return F.expr(f"1 + {scaled} DIV greatest({total} + {smoothing} * vocabulary, {smoothing})")
+    Decimals are slow, so only a count that overflows 64 bits when it is scaled takes them.
+    """
+    smoothed = f"({count} + {smoothing})"
+    scaled = f"* {SCALE} DIV greatest({total} + {smoothing} * vocabulary, {smoothing})"
+    fits, wide = f"{smoothed} < {2**63 // SCALE}", f"CAST({smoothed} AS DECIMAL(20))"
+    return F.expr(f"1 + if({fits}, {smoothed} {scaled}, {wide} {scaled})")
 
-    weights = {"p": weight("count", "total"), "q": weight("lang_count", "lang_total")}
-    weighed = lookup(kept, groups, _GROUP, "inner").withColumns(weights)
-    return TermWeights(weighed.drop("total", "lang_total", "lang_count"))
 
+def _kept_counts(docs: DataFrame, min_docs: int) -> DataFrame:
+    """Each group's ``count`` of each kept term and of the null term, beside its ``lang_count``.
 
-def _group_sizes(kept: DataFrame, terms: DataFrame) -> DataFrame:
+    ``opens_term`` marks one row of every kept term. A term's window has one row for each source.
+    """
+    block_bytes = TERM_BLOCK_BYTES.get(docs.sparkSession)
+    blocks = map_batches(docs, _count_terms, _TERM_USES, block_bytes=block_bytes)
+    uses = blocks.repartition("term", "lang").select("lang", "term", F.inline("uses"))
+    counts = uses.groupBy(*_GROUP, "term").agg(*sums("count", "n_docs"))
+
+    of_term, is_term = Window.partitionBy("term", "lang"), F.isnotnull("term")
+    totals = {
+        "lang_count": F.sum("count").over(of_term),
+        "lang_docs": F.sum("n_docs").over(of_term),
+        "opens_term": is_term & (F.col("source") == F.min("source").over(of_term)),
+    }
+    kept = counts.withColumns(totals).where(~is_term | (F.col("lang_docs") >= min_docs))
+    return kept.drop("n_docs", "lang_docs")
+
+
+def _group_sizes(kept: DataFrame) -> DataFrame:
     """Each group's ``total``, beside ``lang_total``, ``n_sources`` and ``vocabulary``."""
-    groups = stage(kept.groupBy(_GROUP).agg(F.sum("count").alias("total")))
-    shares = groups.selectExpr("lang", "total AS lang_total", "1 AS n_sources", "0 AS vocabulary")
-    shares = shares.union(terms.selectExpr("lang", "0", "0", "1"))
-    languages = stage(shares.groupBy("lang").agg(*sums(*shares.columns[1:])))
-    sizes = stage(lookup(groups, languages, "lang", "inner"))
-    release(groups, languages)
-    return sizes
+    shares = F.sum("count").alias("total"), F.count_if("opens_term").alias("n_opened")
+    groups, of_lang = kept.groupBy(_GROUP).agg(*shares), Window.partitionBy("lang")
+    return groups.select(
+        *_GROUP,
+        "total",
+        F.sum("total").over(of_lang).alias("lang_total"),
+        F.count("*").over(of_lang).alias("n_sources"),
+        F.sum("n_opened").over(of_lang).alias("vocabulary"),
+    )
 
 
 def _both_ways(pairs: DataFrame, *names: str) -> DataFrame:
@@ -162,27 +183,51 @@ def _both_ways(pairs: DataFrame, *names: str) -> DataFrame:
     return pairs.select(F.inline(F.array(F.struct(*pairs.columns), mirrored)))
 
 
-def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for docs in sliced(batches, _COUNTED_BYTES):
-        yield _count_slice(docs.sort_by([(name, "ascending") for name in _GROUP]))
-
-
-def _count_slice(docs: pa.RecordBatch) -> pa.RecordBatch:
-    """The counts of documents that are sorted by group, and a row without a term for each group."""
-    langs, sources = (docs[name].dictionary_encode().indices.to_numpy() for name in _GROUP)
-    opens_group = arrays.changes(langs) | arrays.changes(sources)
-    openers = np.flatnonzero(opens_group)
-    opener_of = openers[np.cumsum(opens_group) - 1]
-
-    words, offsets = map_words(docs["text"], _TERM_BYTES, Spans.values)
-    coded = pa.concat_arrays(words).view(pa.string()).dictionary_encode()
-    uses = np.sort(coded.indices.to_numpy().astype(np.int64) << 32 | arrays.row_numbers(offsets))
-    term, opener = uses >> 32, opener_of[uses & 0xFFFFFFFF]
-    firsts = np.flatnonzero(arrays.changes(term) | arrays.changes(opener))
-    bounds = np.append(firsts, len(uses))
-
-    groups = docs.select(_GROUP).take(np.append(opener[firsts], openers))
-    terms = [coded.dictionary.take(term[firsts]), pa.nulls(len(openers), pa.string())]
-    counts = np.diff(bounds), arrays.row_sums(arrays.changes(uses), bounds)
-    counts = (np.pad(values, (0, len(openers))) for values in counts)
-    return pa.record_batch([*groups.columns, pa.concat_arrays(terms), *counts], _COUNTS)
+def _count_terms(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+    block, size = [], 0
+    for docs in sliced(batches, min(SLICE_BYTES, block_bytes)):
+        block.append(docs)
+        if (size := size + docs.nbytes) >= block_bytes:
+            yield from _count_block(pa.Table.from_batches(block))
+            block, size = [], 0
+    if block:
+        yield from _count_block(pa.Table.from_batches(block))
+
+
+def _count_block(docs: pa.Table) -> Iterator[pa.RecordBatch]:
+    (docs,) = docs.sort_by([(name, "ascending") for name in _GROUP]).combine_chunks().to_batches()
+    for start, end in pairwise([*_run_starts(docs["lang"]), len(docs)]):
+        yield _count_language(docs[start:end])
+
+
+def _count_language(docs: pa.RecordBatch) -> pa.RecordBatch:
+    """Each term's uses in documents sorted by source, and a null term that all use 0 times."""
+    openers = _run_starts(docs["source"])
+    opener_of = np.repeat(openers, np.diff(openers, append=len(docs))).astype(np.int32)
+    terms, term, doc = _occurrences(docs["text"])
+    opener, opens_term = opener_of[doc], arrays.changes(term)
+    firsts = np.flatnonzero(opens_term | arrays.changes(opener))
+    bounds = np.append(firsts, len(term))
+
+    counts = np.diff(bounds), arrays.row_sums(opens_term | arrays.changes(doc), bounds, np.int32)
+    counts = (np.pad(values.astype(np.int32), (0, len(openers))) for values in counts)
+    sources = docs["source"].take(np.append(opener[firsts], openers))
+    uses = pa.StructArray.from_arrays([sources, *counts], fields=list(_USE))
+    offsets = np.append(np.flatnonzero(opens_term[firsts]), [len(firsts), len(uses)])
+    terms = pa.concat_arrays([terms, pa.nulls(1, pa.string())])
+    langs = pa.repeat(docs["lang"][0], len(terms))
+    return pa.record_batch([langs, terms, pa.ListArray.from_arrays(offsets, uses)], _TERM_USES)
+
+
+def _occurrences(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct terms, and the numbers of each occurrence's term and text, in that order."""
+    words, offsets = map_words(texts, _TERM_BYTES, Spans.values)
+    words = pa.chunked_array(words).dictionary_encode().combine_chunks()
+    pairs = words.indices.to_numpy().astype("<i8") << 32 | arrays.row_numbers(offsets)
+    pairs.sort()
+    doc, term = pairs.view("<i4").reshape(-1, 2).T
+    return words.dictionary.view(pa.string()), term, doc
+
+
+def _run_starts(values: pa.Array) -> np.ndarray:
+    return np.flatnonzero(arrays.changes(values.dictionary_encode().indices.to_numpy()))

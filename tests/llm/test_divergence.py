@@ -4,7 +4,13 @@ from itertools import permutations
 
 import pytest
 
-from halfstar.llm.divergence import BAND_TERMS, PANEL_SOURCES, weigh_terms
+from halfstar.llm.divergence import (
+    BAND_TERMS,
+    PANEL_SOURCES,
+    TERM_BLOCK_BYTES,
+    term_weight,
+    weigh_terms,
+)
 from halfstar.llm.queries import source_divergence
 from halfstar.llm.queries_sql import SOURCE_DIVERGENCE_SQL
 from halfstar.session import settings
@@ -13,7 +19,7 @@ from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import AS_IF_HUGE, assert_matches_sql, sample_dir, tuples
 
 COLUMNS = "text STRING, lang STRING, source STRING"
-IN_SMALL_TILES = {**AS_IF_HUGE, PANEL_SOURCES.key: 3, BAND_TERMS.key: 16}
+IN_SMALL_TILES = {**AS_IF_HUGE, PANEL_SOURCES.key: 3, BAND_TERMS.key: 16, TERM_BLOCK_BYTES.key: 900}
 
 
 def mixed_rows():
@@ -90,6 +96,23 @@ def test_very_long_texts_with_more_levels_than_one_product_holds(spark):
     assert tuples(found) == audit_term_by_term(rows, 3, 2, 10)
 
 
+def test_weights_are_exact_on_both_sides_of_the_64_bit_limit(spark):
+    limit, total = 2**63 // 10**9, 3 * 10**13 + 1
+    counts = [0, *range(limit - 4, limit + 2), total]
+    rows = [(count, total, 7) for count in counts]
+    rows = documents(spark, rows, "n BIGINT, total BIGINT, vocabulary BIGINT")
+    found = tuples(rows.select("n", term_weight("n", "total", 2)))
+    assert found == sorted((n, 1 + 10**9 * (n + 2) // (total + 14)) for n in counts)
+
+
+def test_a_term_is_kept_by_its_documents_in_all_blocks_and_sources_together(spark):
+    rows = [("kept " + "lost " * 5 * (i > 0), "xx", f"source {i % 5}") for i in range(10)]
+    with settings(spark, {TERM_BLOCK_BYTES.key: 1}):
+        weights = weigh_terms(documents(spark, [*rows, ("lost", "yy", "a")], COLUMNS)).rows
+    used = weights.where("count > 0").select("term", "count", "vocabulary", "n_sources")
+    assert tuples(used) == [("kept", 2, 1, 5)] * 5
+
+
 def test_no_documents_and_no_smoothing(spark):
     assert weigh_terms(documents(spark, [], COLUMNS)).audit().collect() == []
     with pytest.raises(ValueError, match="positive"):
