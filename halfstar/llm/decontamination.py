@@ -8,7 +8,9 @@ Every match comes from a binary search for an item's suffixes in the word-level
 shard of documents. Hashes of the windows only decide what is searched where, so that the work grows
 with corpus plus benchmark, and not with their product:
 
-1. One pass over the corpus sets aside the *suspects*, which have words that pass a `sieve`.
+1. One pass over the corpus sets aside the *suspects*, which have words that pass a `sieve`. The
+   sieve also holds each window's first few words, its *head*, which rules out most places for
+   windows of many widths at once.
 2. The suspects are dealt into shards, and a join sends each item to the shards that may hold it.
 3. Each shard builds its suffix array once, and looks up every suffix of the items that it is sent.
 
@@ -20,6 +22,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from fractions import Fraction
+from functools import partial
 from itertools import groupby, pairwise
 
 import numpy as np
@@ -30,7 +33,7 @@ from pyspark.sql import functions as F
 
 from halfstar.llm import arrays
 from halfstar.llm.corpus import ids_and_texts, one_per_id
-from halfstar.llm.sieve import build_sieve
+from halfstar.llm.sieve import Sieve, build_sieve
 from halfstar.llm.suffix_search import WORD_BYTES, Hits, Matches, Shard, item_windows
 from halfstar.llm.texts import Spans, map_words, sliced
 from halfstar.operators.joins import lookup
@@ -45,7 +48,7 @@ SHARD_BYTES = Setting("spark.halfstar.suffixShardBytes", 2 << 20)
 # A window that more items share, as in a prompt template, is joined in parts of this many.
 ITEMS_PER_PART = Setting("spark.halfstar.itemsPerPart", 256)
 
-_WINDOWS = pa.schema({"key": pa.int64(), "hash": pa.int64(), "width": pa.int64()})
+_WINDOWS = pa.schema(dict.fromkeys(("key", "hash", "head", "width"), pa.int64()))
 _DOCUMENT = {"doc_id": pa.int64(), "n_words": pa.int64()}
 _SCREENED = pa.schema(_DOCUMENT | {"hashes": pa.list_(pa.int64()), "text": pa.string()})
 _SPAN = pa.struct(dict.fromkeys(Hits._fields[1:], pa.int64()))
@@ -91,8 +94,10 @@ def _overlap(docs: DataFrame, benchmark: DataFrame, window: int, min_share: floa
     windows = map_batches(items, _hash_windows, _WINDOWS, window=window)
     windows, (n_windows, widths) = stage_observed(windows, [F.count("*"), F.collect_set("width")])
 
-    sieve = docs.sparkSession.sparkContext.broadcast(build_sieve(windows, n_windows))
-    screened = map_batches(ids_and_texts(docs), _screen, _SCREENED, sieve=sieve, widths=[*widths])
+    sieve = build_sieve(windows.select("hash", "head"), 2 * n_windows)
+    sieve = docs.sparkSession.sparkContext.broadcast(sieve)
+    tiers = {head: [*own] for head, own in groupby(sorted(widths), partial(_head_width, window))}
+    screened = map_batches(ids_and_texts(docs), _screen, _SCREENED, sieve=sieve, tiers=tiers)
     screened, (n_bytes,) = stage_observed(screened, [F.sum(F.octet_length("text"))], bulky=True)
     sieve.destroy()
 
@@ -163,29 +168,36 @@ def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(hashes), offsets
 
 
+def _head_width(window: int, width: int) -> int:
+    """Over a third of ``width``. Few heads serve all widths: of 1, 2 and 5 words up to 13."""
+    head = window // 3 + 1
+    return head if head <= width else _head_width(head - 1, width)
+
+
 def _hash_windows(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """Each item's distinct windows."""
+    """Each item's distinct windows. A head's hash is inverted, or it would pass as a window."""
     for items in sliced(batches):
         words, offsets = _word_hashes(items["text"])
         starts, widths = item_windows(offsets[:-1], np.diff(offsets), window)
         for width in np.unique(widths):
             own = starts[widths == width]
             keys = items["key"].take(offsets.searchsorted(own, "right") - 1)
-            hashes = arrays.gram_hashes(words, width)[own].view(np.int64)
-            found = pa.table([keys, hashes, np.full(len(own), width)], _WINDOWS)
+            lengths = width, _head_width(window, width)
+            hashes, heads = (arrays.gram_hashes(words, n)[own].view(np.int64) for n in lengths)
+            found = pa.table([keys, hashes, ~heads, np.full(len(own), width)], _WINDOWS)
             yield from found.group_by(_WINDOWS.names, use_threads=False).aggregate([]).to_batches()
 
 
 def _screen(
-    batches: Iterable[pa.RecordBatch], sieve: Broadcast, widths: list[int]
+    batches: Iterable[pa.RecordBatch], sieve: Broadcast, tiers: dict[int, list[int]]
 ) -> Iterator[pa.RecordBatch]:
     """Each document's number of words and its hashes that pass, with the text if there are any."""
     for docs in sliced(batches):
         words, offsets = _word_hashes(docs["text"])
         places, hashes = np.empty((2, 0), np.int64)
-        for grams in arrays.grams_of_widths(words, widths):
-            passed = sieve.value.passing(grams)
-            places, hashes = np.append(places, passed), np.append(hashes, grams[passed].view("i8"))
+        for head, widths in tiers.items():
+            for passed, grams in _passing_windows(words, sieve.value, head, widths):
+                places, hashes = np.append(places, passed), np.append(hashes, grams.view(np.int64))
         order = np.argsort(places)
         bounds = places[order].searchsorted(offsets)
         lists = pa.ListArray.from_arrays(bounds, hashes[order])
@@ -193,6 +205,20 @@ def _screen(
         yield pa.record_batch([docs["doc_id"], np.diff(offsets), lists, texts], _SCREENED)
 
 
+def _passing_windows(
+    words: np.ndarray, sieve: Sieve, head: int, widths: list[int]
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each of ``widths``, the places and hashes of the windows that pass after their head."""
+    grams = arrays.gram_hashes(words, head)
+    grams = grams[places := sieve.passing(~grams)]
+    for width in range(head, max(widths) + 1):
+        if width in widths:
+            passed = sieve.passing(grams)
+            yield places[passed], grams[passed]
+        places = places[: places.searchsorted(len(words) - width)]
+        grams = grams[: len(places)] * arrays.GOLDEN + words[places + width]
+
+
 def _search_shards(
     batches: Iterable[pa.RecordBatch], window: int, block_bytes: int
 ) -> Iterator[pa.RecordBatch]:

@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from halfstar.llm.arrays import GOLDEN
+from halfstar.llm.arrays import GOLDEN, changes, pack, unpack
 from halfstar.session import Setting
-from halfstar.workers import portable
+from halfstar.workers import map_batches, portable
 
 # The largest sieve. More keys than it is sized for only let more other keys through.
 SIEVE_BYTES = Setting("spark.halfstar.sieveBytes", 64 << 20)
@@ -24,6 +23,7 @@ _N_PROBES = 8
 _SEGMENT_BITS = 19
 _SEGMENT_BYTES = 1 << _SEGMENT_BITS - 3
 _STEP_KEYS = 1 << 16
+_DEALT = pa.schema({"segment": pa.int64(), "hashes": pa.binary()})
 
 
 class Sieve(NamedTuple):
@@ -47,21 +47,32 @@ class Sieve(NamedTuple):
 
 
 def build_sieve(keys: DataFrame, n_keys: int) -> Sieve:
-    """A sieve for about ``n_keys`` well-mixed 64-bit values in the column ``hash``."""
+    """A sieve for about ``n_keys`` well-mixed 64-bit values: those in any column of ``keys``."""
     wanted = 1 << (n_keys * _BYTES_PER_KEY // _SEGMENT_BYTES).bit_length()
     room = max(SIEVE_BYTES.get(keys.sparkSession) // _SEGMENT_BYTES, 1)
     segments = np.zeros((min(wanted, 1 << room.bit_length() - 1), _SEGMENT_BYTES), np.uint8)
-    dealt = keys.select("hash").distinct().withColumn("segment", F.pmod("hash", len(segments)))
+    dealt = map_batches(keys, _by_segment, _DEALT, n_segments=len(segments))
     filled = dealt.groupBy("segment").applyInArrow(portable(_fill), "segment BIGINT, bits BINARY")
     for number, bits in filled.collect():
         segments[number] = np.frombuffer(bits, np.uint8)
     return Sieve(segments)
 
 
+def _by_segment(batches: Iterable[pa.RecordBatch], n_segments: int) -> Iterator[pa.RecordBatch]:
+    """The distinct keys of each batch, in one row for each segment."""
+    for batch in batches:
+        hashes = np.sort(np.concatenate([column.to_numpy() for column in batch.columns]))
+        hashes = hashes[changes(hashes)]
+        hashes = hashes[np.argsort(hashes % n_segments)]
+        firsts = np.flatnonzero(changes(hashes % n_segments))
+        packed = pack(hashes, np.append(firsts, len(hashes)))
+        yield pa.record_batch([hashes[firsts] % n_segments, packed], _DEALT)
+
+
 def _fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     is_set = np.zeros(8 * _SEGMENT_BYTES, bool)
     for batch in batches:
-        hashes = batch["hash"].to_numpy().view(np.uint64)
+        hashes, _ = unpack(batch["hashes"], np.uint64)
         for _ in range(_N_PROBES):
             hashes, bits = _next_probe(hashes)
             is_set[bits] = True

@@ -61,16 +61,31 @@ def test_hits_and_longest_matches_equal_brute_force(spark, sizes):
             assert (doc_start, item_start) == (in_doc.index(first), in_item.index(first))
 
 
-def test_a_large_benchmark_takes_one_pass_and_shards_get_only_their_own_items(spark, monkeypatch):
-    items = {i: prose(("item", i), 50) for i in range(20_000)}
-    corpus = {i: prose(i, 200) + f" {items[i]}" * (i % 10 == 0) for i in range(500)}
-    map_batches, n_rows = decontamination.map_batches, []
+@pytest.fixture
+def n_rows(monkeypatch):
+    """The name of each step that runs in Python, and the number of rows that it gets."""
+    map_batches, counts = decontamination.map_batches, []
 
     def counting(rows, function, *arguments, **options):
-        n_rows.append((function.__name__, rows.count()))
+        counts.append((function.__name__, rows.count()))
         return map_batches(rows, function, *arguments, **options)
 
     monkeypatch.setattr(decontamination, "map_batches", counting)
+    return counts
+
+
+def test_items_of_every_width_are_found_and_their_mere_beginnings_are_not_searched(spark, n_rows):
+    items = {width: " ".join(f"w{width}x{i}" for i in range(width)) for width in range(1, 14)}
+    corpus = {-width: text.rpartition(" ")[0] + " other" for width, text in items.items()}
+    corpus |= {width: f"{prose(width, width % 3)} {text}" for width, text in items.items()}
+    found = by_id(overlap_of(spark, corpus, items.items()).drop("matches"))
+    assert found == brute_force.overlap(corpus, items.items(), 13)
+    assert dict(n_rows)["_search_shards"] == 2 * len(items)
+
+
+def test_a_large_benchmark_takes_one_pass_and_shards_get_only_their_own_items(spark, n_rows):
+    items = {i: prose(("item", i), 50) for i in range(20_000)}
+    corpus = {i: prose(i, 200) + f" {items[i]}" * (i % 10 == 0) for i in range(500)}
     with settings(spark, {SHARD_BYTES.key: 5000}):
         found = by_id(overlap_of(spark, corpus, items.items()).drop("matches"))
     assert found == brute_force.overlap(corpus, items.items())
