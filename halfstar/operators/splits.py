@@ -20,7 +20,13 @@ from halfstar.functions.ratings import unseen_label
 from halfstar.operators.joins import lookup
 from halfstar.operators.quantiles import order_statistics
 from halfstar.operators.ranking import with_place
-from halfstar.operators.strata import CellCounts, count_cells, find_strata, read_cell_counts
+from halfstar.operators.strata import (
+    CellCounts,
+    count_cells,
+    find_strata,
+    rating_cell,
+    read_cell_counts,
+)
 from halfstar.sources.scratch import stage, stage_observed
 
 # A row's ticket is the number formed by the leading hex digits of its digest. Tickets sort like
@@ -32,6 +38,7 @@ _TICKET_BUCKETS = 32_768
 # The quotas of a large table end in the narrow middle one, so most passes can skip a zone or two,
 # and only the rows of that zone are ever hashed again.
 _NEAR_MARGIN = 0.01
+_ROW_AS_TEXT = "concat_ws(':', user_id, movie_id, ts, floor(rating * 2))"
 _BOTH_KEYS = "stack(2, false, movie_id, true, user_id) AS (is_user, id)"
 
 
@@ -52,10 +59,9 @@ class Draw:
         """The column that a table carries for this draw until it is made."""
         return f"ticket_zone_{self.name}"
 
-    def digest(self) -> Column:
+    def digest(self, row_as_text: str = _ROW_AS_TEXT) -> Column:
         """The hash by which the rows of a stratum queue to be drawn."""
-        salt, half_stars = F.lit(f"{self.seed}:{self.name}"), F.floor(F.col("rating") * 2)
-        return F.md5(F.concat_ws(":", salt, "user_id", "movie_id", "ts", half_stars))
+        return F.md5(F.concat(F.lit(f"{self.seed}:{self.name}:"), F.expr(row_as_text)))
 
     def zone(self, digest: Column) -> Column:
         edges = (int((self.fraction + side * _NEAR_MARGIN) * _TICKET_RANGE) for side in (-1, 1))
@@ -157,7 +163,7 @@ def nested_split(
     if outer.name == inner.name:
         raise ValueError("The two draws need different names.")
     zoned, outer_cells, inner_cells = _with_zones(ratings, outer, inner)
-    held_out = count_cells(F.when(~F.col("unseen"), F.col(inner.zone_column)))
+    held_out = count_cells(rating_cell(), F.when(~F.col("unseen"), F.col(inner.zone_column)))
     first = _split(zoned, outer_cells, outer, held_out)
     sets = first.returning_unseen()
     second = _split(sets.dev, inner_cells - read_cell_counts(*first.observations), inner)
@@ -216,13 +222,14 @@ def _find_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
 def _with_zones(ratings: DataFrame, *draws: Draw) -> tuple[DataFrame, *tuple[CellCounts, ...]]:
     """Stage the ratings with their zone in each draw, as hashing is the dearest step of a split.
 
-    The same pass counts the rows by rating and zone, for each draw.
+    The same pass counts the rows by rating and zone. A row's text and cell serve all draws.
     """
-    for draw in draws:
-        zone = draw.zone(F.col("_digest")).alias(draw.zone_column)
-        ratings = ratings.withColumn("_digest", draw.digest()).select(*ratings.columns, zone)
-    zones = [draw.zone_column for draw in draws]
-    zoned, cells = stage_observed(ratings, [count_cells(F.col(z)) for z in zones], by=zones)
+    digests = {draw.zone_column: draw.digest("_text") for draw in draws}
+    zones = {draw.zone_column: draw.zone(F.col(draw.zone_column)) for draw in draws}
+    rows = ratings.withColumns({"_text": F.expr(_ROW_AS_TEXT), "_cell": rating_cell()})
+    rows = rows.withColumns(digests).withColumns(zones).drop("_text")
+    counts = [count_cells(F.col("_cell"), F.col(zone)) for zone in zones]
+    zoned, cells = stage_observed(rows, counts, by=list(zones), without=["_cell"])
     return zoned, *map(read_cell_counts, cells)
 
 

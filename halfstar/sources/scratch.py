@@ -70,21 +70,29 @@ def stage(rows: DataFrame, *, bulky: bool = False, by: Sequence[str] = ()) -> Da
 
 
 def stage_observed(
-    rows: DataFrame, aggregates: Sequence[Column], *, bulky: bool = False, by: Sequence[str] = ()
+    rows: DataFrame,
+    aggregates: Sequence[Column],
+    *,
+    bulky: bool = False,
+    by: Sequence[str] = (),
+    without: Sequence[str] = (),
 ) -> tuple[DataFrame, list]:
     """`stage` the rows, and gather the values of some small aggregates while they are written.
 
-    They arrive as a listener event. If a busy driver has dropped that, the table is read instead.
+    They arrive as a listener event. If a busy driver has dropped that, the rows are read again.
+    Spark interprets observed expressions, so dear ones are best made columns beforehand; those
+    named in ``without`` are not stored.
     """
     if not aggregates:
-        return stage(rows, bulky=bulky, by=by), []
+        return stage(rows.drop(*without), bulky=bulky, by=by), []
     named = [aggregate.alias(f"_{i}") for i, aggregate in enumerate(aggregates)]
-    table = stage(rows.observe(observation := Observation(), *named), bulky=bulky, by=by)
+    observed = rows.observe(observation := Observation(), *named)
+    table = stage(observed.drop(*without), bulky=bulky, by=by)
     values = []
     listener = threading.Thread(target=lambda: values.extend(observation.get.values()), daemon=True)
     listener.start()
     listener.join(_OBSERVATION_SECONDS)
-    return table, list(values or table.agg(*named).first())
+    return table, list(values or (rows if without else table).agg(*named).first())
 
 
 def release(*tables: DataFrame) -> None:

@@ -58,6 +58,14 @@ def test_aggregates_that_do_not_arrive_are_read_from_the_table(spark, monkeypatc
     monkeypatch.setattr("halfstar.sources.scratch._OBSERVATION_SECONDS", 0.1)
     monkeypatch.setattr("pyspark.sql.Observation.get", property(lambda _: time.sleep(5) or {}))
     assert stage_observed(spark.range(5), [F.sum("id")])[1] == [10]
+    squares = spark.range(5).withColumn("square", F.expr("id * id"))
+    assert stage_observed(squares, [F.sum("square")], without=["square"])[1] == [30]
+
+
+def test_a_column_can_be_observed_without_being_stored(spark):
+    squares = spark.range(5).withColumn("square", F.expr("id * id"))
+    table, totals = stage_observed(squares, [F.sum("square")], without=["square"])
+    assert (table.columns, table.count(), totals) == (["id"], 5, [30])
 
 
 def test_a_shared_setting_lasts_until_its_last_user_leaves(spark):
