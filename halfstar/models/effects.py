@@ -20,7 +20,7 @@ from halfstar.functions.ratings import number, replace_out_of_range, shrunk_mean
 from halfstar.operators.joins import fits_broadcast, lookup, rows_for
 from halfstar.session import literal_frame, pin
 from halfstar.sources.outputs import Snapshot
-from halfstar.sources.scratch import stage
+from halfstar.sources.scratch import stage, stage_observed
 
 DEFAULT_PENALTY = 3.0
 
@@ -28,6 +28,7 @@ _PARAMETERS = (
     "n_ratings BIGINT, n_movies BIGINT, mu DOUBLE, lowest DOUBLE, highest DOUBLE, "
     "n_users BIGINT, penalty DOUBLE, has_years BOOLEAN"
 )
+_SUMMARY = ("zeroifnull(sum(n))", "count(*)", "sum(total) / sum(n)", "min(lowest)", "max(highest)")
 
 
 class TrainingSummary(NamedTuple):
@@ -56,6 +57,19 @@ class MovieResiduals(NamedTuple):
         return self.movies.withColumn("effect", F.col("residual_sum") / (F.col("n") + penalty))
 
 
+class MovieTotals(NamedTuple):
+    """Staged `movie_totals`, which can be centred on any mean without another pass."""
+
+    summary: TrainingSummary
+    movies: DataFrame
+
+    def centred(self, mu: float | None = None) -> MovieResiduals:
+        summary = self.summary if mu is None else self.summary._replace(mu=mu)
+        residual_sum = F.col("total") - F.col("n") * number(summary.mu)
+        movies = self.movies.withColumn("residual_sum", residual_sum)
+        return MovieResiduals(summary, movies.drop("total", "lowest", "highest"))
+
+
 def check_penalty(penalty: float) -> None:
     if not 0 <= penalty < float("inf"):
         raise ValueError(f"A penalty must be finite and not negative: {penalty}")
@@ -88,25 +102,23 @@ def add_movie_totals(first: DataFrame, second: DataFrame) -> DataFrame:
 def centre_movies(
     totals: DataFrame, catalogue: DataFrame | None = None, mu: float | None = None
 ) -> MovieResiduals:
-    """Centre `movie_totals` on ``mu``, which is the overall mean unless given.
+    """Centre `movie_totals` on ``mu``, which is the overall mean unless given."""
+    return summarise_movies(totals, catalogue).centred(mu)
+
+
+def summarise_movies(totals: DataFrame, catalogue: DataFrame | None = None) -> MovieTotals:
+    """Stage `movie_totals`, and add them up as they are written.
 
     With a catalogue, each movie also gets its ``movie_year``. Joining it here, once per movie,
     saves every later pass over the ratings a join of its own.
     """
     if catalogue is not None:
         totals = totals.join(catalogue.select("movie_id", "movie_year"), "movie_id", "left")
-    totals = stage(totals)
-    summary = TrainingSummary(
-        *totals.selectExpr(
-            "zeroifnull(sum(n))", "count(*)", "sum(total) / sum(n)", "min(lowest)", "max(highest)"
-        ).first()
-    )
+    totals, figures = stage_observed(totals, [F.expr(figure) for figure in _SUMMARY])
+    summary = TrainingSummary(*figures)
     if summary.mu is not None and math.isnan(summary.mu):
         raise ValueError("The training set holds null or NaN ratings; filter it by is_counted().")
-    if mu is not None:
-        summary = summary._replace(mu=mu)
-    movies = totals.withColumn("residual_sum", F.col("total") - F.col("n") * number(summary.mu))
-    return MovieResiduals(summary, movies.drop("total", "lowest", "highest"))
+    return MovieTotals(summary, totals)
 
 
 @dataclass(frozen=True)
@@ -271,5 +283,6 @@ def fit_users(
     """Fit user effects on what the given movie effects leave."""
     rated = lookup(train, movies.drop("movie_year"), "movie_id", max_rows=summary.n_movies)
     effect = shrunk_mean(F.col("rating") - number(summary.mu) - F.col("effect"), penalty)
-    users = stage(rated.groupBy("user_id").agg(F.count("*").alias("n"), effect.alias("effect")))
-    return EffectModel(summary, float(penalty), users.count(), movies, users)
+    users = rated.groupBy("user_id").agg(F.count("*").alias("n"), effect.alias("effect"))
+    users, (n_users,) = stage_observed(users, [F.count("*")])
+    return EffectModel(summary, float(penalty), n_users, movies, users)

@@ -8,7 +8,7 @@ from functools import cache, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.models import selection
-from halfstar.models.effects import EffectModel, movie_totals
+from halfstar.models.effects import EffectModel, movie_totals, summarise_movies
 from halfstar.models.selection import Design
 from halfstar.operators.profile import enrich, profile_columns
 from halfstar.operators.splits import Draw, holdout, label_subsets, train_test
@@ -119,7 +119,8 @@ def _model_stages(folder: Output, datasets: Snapshot, design: Design) -> None:
         return {"curves": curves, "settings": design.table(folder.spark)}
 
     def refit() -> Tables:
-        return selection.fit_final_model(dev, movie_totals(dev), catalogue, curves).tables()
+        totals = summarise_movies(movie_totals(dev), catalogue)
+        return selection.fit_final_model(dev, totals, curves).tables()
 
     curves = folder.publish_once("tuning", tag, tune)["curves"]
     folder.publish_once("effects", tag, lambda: effect_tables(inner().train, catalogue))
