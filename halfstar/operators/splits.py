@@ -27,6 +27,7 @@ from halfstar.operators.strata import (
     rating_cell,
     read_cell_counts,
 )
+from halfstar.session import ZONE_FOLDER_BYTES, estimated_bytes
 from halfstar.sources.scratch import stage, stage_observed
 
 # A row's ticket is the number formed by the leading hex digits of its digest. Tickets sort like
@@ -223,13 +224,15 @@ def _with_zones(ratings: DataFrame, *draws: Draw) -> tuple[DataFrame, *tuple[Cel
     """Stage the ratings with their zone in each draw, as hashing is the dearest step of a split.
 
     The same pass counts the rows by rating and zone. A row's text and cell serve all draws.
+    Only a large table gets a folder for each zone, as tiny files cost more than they save.
     """
     digests = {draw.zone_column: draw.digest("_text") for draw in draws}
     zones = {draw.zone_column: draw.zone(F.col(draw.zone_column)) for draw in draws}
     rows = ratings.withColumns({"_text": F.expr(_ROW_AS_TEXT), "_cell": rating_cell()})
     rows = rows.withColumns(digests).withColumns(zones).drop("_text")
     counts = [count_cells(F.col("_cell"), F.col(zone)) for zone in zones]
-    zoned, cells = stage_observed(rows, counts, by=list(zones), without=["_cell"])
+    is_large = estimated_bytes(ratings) >= ZONE_FOLDER_BYTES.get(ratings.sparkSession)
+    zoned, cells = stage_observed(rows, counts, by=[*zones] if is_large else [], without=["_cell"])
     return zoned, *map(read_cell_counts, cells)
 
 

@@ -32,6 +32,8 @@ BROADCAST_BYTES = Setting("spark.halfstar.broadcastBytes", 64 << 20)
 HOT_KEY_ROWS = Setting("spark.halfstar.hotKeyRows", 100_000)
 # About how many rows one NumPy step holds in memory.
 BLOCK_ROWS = Setting("spark.halfstar.blockRows", 2_000_000)
+# From this estimated input size on, a split stages its rows in folders that its passes can skip.
+ZONE_FOLDER_BYTES = Setting("spark.halfstar.zoneFolderBytes", 64 << 20)
 # About how much input one micro-batch of a stream takes.
 STREAM_BATCH_BYTES = Setting("spark.halfstar.streamBatchBytes", 8 << 30)
 
@@ -115,6 +117,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's guess at a frame's size. It runs no job, and is no bound."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def literal_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """Turn a few parameter rows into a DataFrame that needs no Python worker to be read."""
     fields = StructType.fromDDL(schema)

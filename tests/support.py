@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from halfstar.session import BLOCK_ROWS, BROADCAST_BYTES, HOT_KEY_ROWS
+from halfstar.session import BLOCK_ROWS, BROADCAST_BYTES, HOT_KEY_ROWS, ZONE_FOLDER_BYTES
 from halfstar.sources.tables import SCHEMAS, table_path
 
 RATING_SCHEMA = SCHEMAS["ratings"]
@@ -26,6 +26,7 @@ AS_IF_HUGE = {
     BROADCAST_BYTES.key: 0,
     HOT_KEY_ROWS.key: 60,
     BLOCK_ROWS.key: 200,
+    ZONE_FOLDER_BYTES.key: 0,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }

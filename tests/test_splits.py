@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from halfstar.operators import splits
 from halfstar.operators.strata import STRATUM_BREAKS
 from halfstar.plans.splitting import approx_stratified_sample
-from halfstar.session import literal_frame
+from halfstar.session import ZONE_FOLDER_BYTES, literal_frame, settings
 from halfstar.sources.tables import read_ratings
 from tests.support import RATING_SCHEMA, final_plan, sample_dir, tuples
 
@@ -75,9 +75,14 @@ def test_a_large_draw_is_exact_wherever_its_quotas_end(spark, monkeypatch, n_cop
     assert len(searches) == 1
 
 
-def test_each_side_of_a_split_skips_the_folders_of_the_other(spark):
+def test_each_side_of_a_large_split_skips_the_folders_of_the_other(spark):
     rows = [(i % 97, i % 31, i % 10 / 2, i) for i in range(40_000)]
-    split = splits.train_test(literal_frame(spark, rows, RATING_SCHEMA))
+    ratings = literal_frame(spark, rows, RATING_SCHEMA)
+    small = splits.train_test(ratings)
+    with settings(spark, {ZONE_FOLDER_BYTES.key: 100_000}):
+        split = splits.train_test(ratings)
+    assert not any("zone_inner=" in file for file in small.marked.inputFiles())
+    assert tuples(small.drawn) == tuples(split.drawn)
     assert re.search(r"PartitionFilters: \[[^]]*zone_inner#\d+ >= 1", final_plan(split.train))
     assert re.search(r"PartitionFilters: \[[^]]*zone_inner#\d+ <= 1", final_plan(split.drawn))
 
