@@ -72,3 +72,8 @@ def test_a_shuffled_lookup_takes_more_tasks_for_more_rows(spark):
         for n_rows in (1000, 2000):
             rows = spark.range(n_rows).selectExpr("id % 500 AS key")
             assert joins.lookup(rows, table, "key").rdd.getNumPartitions() == n_rows / 100
+
+
+def test_only_rated_neighbours_travel_on(plans_of):
+    plans = plans_of(serving.neighbour_predictions, serving_sql.NEIGHBOUR_PREDICTIONS_SQL)
+    assert not re.search(r"Join .*other_movie_id.*LeftOuter", plans)
