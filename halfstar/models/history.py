@@ -1,18 +1,27 @@
-"""Features that give each rating only what was known before it, so that no future leaks in."""
+"""Features that give each rating only what was known before it, so that no future leaks in.
+
+The ratings are sorted by user, by movie and by time in turn, and take running totals along. Time is
+cut into *eras* of about equally many ratings. A large group is summed era by era, in separate
+tasks, and a small table hands each of them the totals of the eras before.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.models.effects import DEFAULT_PENALTY, check_penalty
 from halfstar.operators.aggregates import rating_totals
-from halfstar.operators.joins import lookup
-from halfstar.operators.ranking import with_totals_before
-from halfstar.sources.scratch import stage, stage_observed
+from halfstar.operators.joins import hot_key_test, lookup
+from halfstar.session import tasks_for
+from halfstar.sources.scratch import stage
 
-# Each dimension's key. All ratings share the first one's, and a missing year has a key of its own.
-_KEYS = {"all": "0L", "movie": "movie_id", "user": "user_id", "year": "coalesce(movie_year, -1L)"}
+# Eras land on tasks at random, so it takes several per task to fill them evenly.
+_ERAS_PER_TASK = 4
 
 
 def with_past(
@@ -25,25 +34,72 @@ def with_past(
     Without a past, all means are null. A rating without a time has no past and is in none.
     """
     check_penalty(penalty)
-    years = catalogue.select("movie_id", "movie_year")
-    keys = {f"{name}_key": F.expr(key) for name, key in _KEYS.items()}
-    timed = lookup(ratings.where("ts IS NOT NULL"), years, "movie_id").withColumns(keys)
-    timed, (n_timed,) = stage_observed(timed, [F.count("*")])
-
-    # Ratings of the same moment are added up first, so that they never see each other.
-    stacked = timed.unpivot(["ts", "rating"], list(keys), "dimension", "key")
-    moments = stage(rating_totals(stacked, "dimension", "key", "ts"))
-    amounts = {"n_before": F.col("n"), "total_before": F.col("total")}
-    pasts = with_totals_before(moments, ["ts"], amounts, by=["dimension", "key"])
-    pasts = stage(pasts.drop("n", "total"), by=["dimension"])
-
-    rows, features = timed, {"mu": F.try_divide("all_total", "all_n")}
-    for name, key in zip(_KEYS, keys):
-        own = pasts.where(F.col("dimension") == key).select("key", "ts", *amounts)
-        own = own.toDF(key, "ts", f"{name}_n", f"{name}_total")
-        rows = lookup(rows, own, [key, "ts"], "inner", max_rows=n_timed, like=timed)
+    timed = ratings.where("ts IS NOT NULL")
+    n_tasks = tasks_for(ratings.sparkSession, timed.count())
+    era = _era(timed, _ERAS_PER_TASK * n_tasks)
+    # Ratings of the same moment never see each other, so such an era can be cut up at will.
+    scatter = F.pmod(F.hash(F.spark_partition_id(), *ratings.columns), F.lit(n_tasks))
+    salt = F.when(F.col("_era") % 2 == 1, scatter).otherwise(0)
+
+    years = catalogue.selectExpr("movie_id", "movie_year AS _year")
+    # A missing year has a key of its own.
+    rows = lookup(timed, years, "movie_id").fillna(-1, "_year")
+    rows = rows.withColumn("_era", era).withColumn("_piece", salt)
+    for name, key in (("movie", "movie_id"), ("user", "user_id")):
+        if (is_hot := hot_key_test(timed, [key])) is None:
+            rows = _with_earlier(rows.repartition(n_tasks, key), name, [key])
+            continue
+        rows = rows.withColumn("_part", F.when(is_hot, F.col("_era") * n_tasks + F.col("_piece")))
+        rows = _with_earlier(rows.repartition(n_tasks, key, "_part"), name, [key, "_part"])
+        hot = timed.where(is_hot).withColumn("_era", era)
+        rows = _with_earlier_eras(rows.drop("_part"), name, hot, [key])
+
+    keyed, piece = stage(rows, bulky=True), ["_era", "_piece"]
+    rows = keyed.repartition(n_tasks, *piece)
+    rows = _with_earlier(_with_earlier(rows, "all", piece), "year", [*piece, "_year"])
+    rows = _with_earlier_eras(_with_earlier_eras(rows, "all", keyed, []), "year", keyed, ["_year"])
+
+    features = {"mu": F.try_divide("all_total", "all_n")}
     for name in ("movie", "user", "year"):
         n, total = F.zeroifnull(f"{name}_n"), F.col(f"{name}_total") + penalty * features["mu"]
         features |= {f"{name}_n": n, f"{name}_mean": F.try_divide(total, n + penalty)}
     rows = rows.unionByName(ratings.where("ts IS NULL"), allowMissingColumns=True)
     return rows.select(*ratings.columns, *(value.alias(name) for name, value in features.items()))
+
+
+def _era(timed: DataFrame, n_eras: int) -> Column:
+    """A number that rises with ``ts``: odd for a moment that is a quantile, even between two.
+
+    A moment with very many ratings is always such a quantile, and so has an era to itself.
+    """
+    shares = [i / n_eras for i in range(1, n_eras)]
+    quantiles = timed.agg(F.percentile_approx("ts", shares, 10 * n_eras)).first()[0]
+    moments = np.unique(np.array(quantiles or [], dtype=np.int64))
+
+    @F.arrow_udf("long")
+    def era_of(ts: pa.Array) -> pa.Array:
+        times = ts.fill_null(0).to_numpy()
+        return pa.array(moments.searchsorted(times) + moments.searchsorted(times, side="right"))
+
+    return era_of("ts")
+
+
+def _with_earlier(rows: DataFrame, name: str, by: Sequence[str]) -> DataFrame:
+    """Add ``<name>_n`` and ``<name>_total``, over the group's ratings with a smaller ``ts``."""
+    in_order = Window.partitionBy(*by).orderBy("ts")
+    so_far = in_order.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    now = in_order.rangeBetween(Window.currentRow, Window.currentRow)
+    totals = {f"{name}_n": F.count("*"), f"{name}_total": F.sum("rating")}
+    return rows.withColumns({to: of.over(so_far) - of.over(now) for to, of in totals.items()})
+
+
+def _with_earlier_eras(
+    rows: DataFrame, name: str, source: DataFrame, by: Sequence[str]
+) -> DataFrame:
+    """Raise ``<name>_n`` and ``<name>_total`` by the group's ``source`` rows of earlier eras."""
+    keys, amounts = [*by, "_era"], ("n", "total")
+    earlier = Window.partitionBy(*by).orderBy("_era").rowsBetween(Window.unboundedPreceding, -1)
+    before = (F.sum(amount).over(earlier).alias(f"_{amount}") for amount in amounts)
+    carried = stage(rating_totals(source, *keys).select(*keys, *before))
+    raised = {f"{name}_{x}": F.col(f"{name}_{x}") + F.zeroifnull(f"_{x}") for x in amounts}
+    return lookup(rows, carried, keys).withColumns(raised).drop("_n", "_total")

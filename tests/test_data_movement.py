@@ -77,3 +77,13 @@ def test_a_shuffled_lookup_takes_more_tasks_for_more_rows(spark):
 def test_only_rated_neighbours_travel_on(plans_of):
     plans = plans_of(serving.neighbour_predictions, serving_sql.NEIGHBOUR_PREDICTIONS_SQL)
     assert not re.search(r"Join .*other_movie_id.*LeftOuter", plans)
+
+
+def test_pasts_are_not_joined_back_and_hold_for_bursts_and_extreme_times(spark, plans_of, tmp_path):
+    times = [7] * 200 + [*range(-100, 100), None, -(2**63), 2**63 - 2, 2**63 - 1]
+    rows = [(n % 2 * n % 9, n % 3 * n % 11, n % 50 / 10, ts) for n, ts in enumerate(times)]
+    support.add_rows(tmp_path, "ratings", rows)
+    support.add_rows(tmp_path, "movies", [(n, f"Movie (199{n % 2})", None) for n in range(8)])
+    job, sql = datasets.point_in_time_features, datasets_sql.POINT_IN_TIME_FEATURES_SQL
+    with settings(spark, {HOT_KEY_ROWS.key: 60}):
+        assert not re.search(r"Join .*\bts#", plans_of(job, sql, tmp_path))
