@@ -19,3 +19,13 @@ def genre_list(genres: Column | str = "genres") -> Column:
     """The distinct, trimmed, non-empty names in a '|'-separated list; null for a null list."""
     names = F.transform(F.split(genres, r"\|"), lambda name: F.trim(name))
     return F.array_distinct(F.array_remove(names, ""))
+
+
+def pack_genres(genres: Column | str = "genres") -> Column:
+    """The `genre_list` as one text, which is smaller in a shuffle; null without any genre."""
+    return F.nullif(F.array_join(genre_list(genres), "|"), F.lit(""))
+
+
+def unpack_genres(packed: Column | str = "genres") -> Column:
+    """The list that `pack_genres` was given."""
+    return F.split(packed, r"\|")

@@ -8,13 +8,14 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.catalogue import genre_list
+from halfstar.functions.catalogue import pack_genres
 from halfstar.functions.ratings import clamp_to_scale, number
 from halfstar.models.content import estimate_from_content
 from halfstar.models.effects import EffectModel
-from halfstar.operators.joins import lookup
+from halfstar.models.tastes import genre_count, summed_likings, user_tastes
+from halfstar.operators.joins import cluster_by, lookup
 from halfstar.session import concurrently
-from halfstar.sources.scratch import stage
+from halfstar.sources.scratch import release, stage
 
 # The regression's inputs. ``content`` is the movie's estimate from genres and year, less the mean.
 # A doubt is 1 for a movie or user without other ratings and falls towards 0 as these grow.
@@ -47,13 +48,16 @@ def predict_from_features(
     if model.penalty <= 0 or model.years is not None:
         raise ValueError("The features need a movie-and-user model with a positive penalty.")
     own = F.count("*").alias("own_n"), F.avg("rating").alias("own_rating")
+    pair = ["user_id", "movie_id"]
+    by_pair = cluster_by(ratings.select(*pair, "rating"), pair).groupBy(pair)
     rated, described = concurrently(
         ratings.sparkSession,
-        lambda: stage(ratings.groupBy("user_id", "movie_id").agg(*own)),
+        lambda: stage(by_pair.agg(*own), bulky=True),
         lambda: _with_content(model, catalogue),
     )
     tastes = _tastes(described, rated)
     correction = _fit_ridge(_describe(described, tastes, rated), target="own_rating - baseline")
+    release(rated)
 
     asked = pairs.selectExpr("user_id", "movie_id", "0 AS own_n", "0D AS own_rating").distinct()
     prediction = clamp_to_scale(F.col("baseline") + correction).alias("prediction")
@@ -67,20 +71,19 @@ def _with_content(model: EffectModel, catalogue: DataFrame) -> EffectModel:
     movies = model.movies.join(estimate_from_content(means, catalogue), "movie_id", "left").select(
         *model.movies.columns,
         F.zeroifnull(F.col("estimate") - mu).alias("content"),
-        genre_list().alias("genres"),
+        pack_genres().alias("genres"),
     )
     return replace(model, movies=stage(movies))
 
 
 def _tastes(model: EffectModel, rated: DataFrame) -> DataFrame:
-    """Per user and ``genre``, the count and the sum of what the movies' effects leave.
+    """Per user, for each genre, the count and the sum of what the movies' effects leave.
 
     A movie counts once for a user, so that rating it again and again is no liking for its genres.
     """
-    rated = lookup(rated, model.movies, "movie_id", max_rows=model.summary.n_movies)
+    rows = lookup(rated, model.movies, "movie_id", max_rows=model.summary.n_movies)
     left_over = F.col("own_rating") - number(model.summary.mu) - F.col("effect")
-    by_genre = rated.withColumn("genre", F.explode("genres")).groupBy("user_id", "genre")
-    return stage(by_genre.agg(F.count("*").alias("taste_n"), F.sum(left_over).alias("taste_total")))
+    return stage(user_tastes(rows, left_over, like=rated), bulky=True)
 
 
 def _describe(model: EffectModel, tastes: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -97,18 +100,17 @@ def _describe(model: EffectModel, tastes: DataFrame, pairs: DataFrame) -> DataFr
         without_own[f"{side}_effect"] = (effect * (n + penalty) - own_n * own) / weight
         without_own[f"{side}_doubt"] = penalty / weight
 
-    genre = F.explode_outer("genres")
-    by_genre = model.predict_seen(pairs).withColumns(without_own).withColumn("genre", genre)
-    n = F.col("taste_n") - F.sign(own_n)
-    beyond_effects = F.col("taste_total") - F.col("own_for_user") - n * F.col("user_effect")
-    return (
-        lookup(by_genre, tastes, ["user_id", "genre"])
-        .groupBy(*pairs.columns, *without_own, "content")
-        .agg(
-            F.zeroifnull(F.sum(beyond_effects / (n + penalty))).alias("liking"),
-            F.count("genre").alias("n_genres"),
-        )
-        .withColumn("baseline", mu + F.col("movie_effect") + F.col("user_effect"))
+    def liking(taste: Column) -> Column:
+        n = taste["n"] - F.sign(own_n)
+        return (taste["total"] - F.col("own_for_user") - n * F.col("user_effect")) / (n + penalty)
+
+    rows = lookup(model.predict_seen(pairs), tastes, "user_id", max_rows=model.n_users, like=pairs)
+    return rows.withColumns(without_own).withColumns(
+        {
+            "liking": summed_likings(liking),
+            "n_genres": genre_count(),
+            "baseline": mu + F.col("movie_effect") + F.col("user_effect"),
+        }
     )
 
 
@@ -116,7 +118,8 @@ def _fit_ridge(examples: DataFrame, target: str) -> Column:
     """The combination of `FEATURES` that best gives ``target``, from one pass of sums."""
     inputs = examples.selectExpr(*(f"{text} AS x{i}" for i, text in enumerate((*FEATURES, target))))
     upper = np.triu_indices(len(FEATURES) + 1)
-    sums = inputs.selectExpr(*(f"zeroifnull(sum(x{i} * x{j}))" for i, j in zip(*upper))).first()
+    products = (f"zeroifnull(sum(x{i} * x{j})) AS x{i}_x{j}" for i, j in zip(*upper))
+    sums = stage(inputs.selectExpr(*products), bulky=True).first()
     moments = np.zeros((len(FEATURES) + 1,) * 2)
     moments[upper] = moments.T[upper] = sums
     weights = np.linalg.solve(moments[:-1, :-1] + _RIDGE * np.eye(len(FEATURES)), moments[:-1, -1])

@@ -87,3 +87,8 @@ def test_pasts_are_not_joined_back_and_hold_for_bursts_and_extreme_times(spark,
     job, sql = datasets.point_in_time_features, datasets_sql.POINT_IN_TIME_FEATURES_SQL
     with settings(spark, {HOT_KEY_ROWS.key: 60}):
         assert not re.search(r"Join .*\bts#", plans_of(job, sql, tmp_path))
+
+
+def test_features_shuffle_no_row_for_each_genre_of_a_rating(plans_of):
+    plans = plans_of(learning.feature_model_predictions)
+    assert not re.search(r"Exchange .*user_id#.*genre#", plans)
