@@ -92,3 +92,7 @@ def test_pasts_are_not_joined_back_and_hold_for_bursts_and_extreme_times(spark,
 def test_features_shuffle_no_row_for_each_genre_of_a_rating(plans_of):
     plans = plans_of(learning.feature_model_predictions)
     assert not re.search(r"Exchange .*user_id#.*genre#", plans)
+
+
+def test_the_bands_of_ordinary_movies_are_not_shuffled(plans_of):
+    assert not re.search(r"Exchange .*band#", plans_of(sketches.approx_shared_audiences))
