@@ -5,19 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from halfstar.functions.catalogue import genre_list
+from halfstar.functions.catalogue import pack_genres, unpack_genres
 from halfstar.functions.dates import has_plausible_time, rating_date
 from halfstar.operators.aggregates import rating_totals, sums
-from halfstar.operators.joins import lookup
+from halfstar.operators.joins import cluster_by, lookup
 
 
 def summary_by_genre(ratings: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Counts, mean and spread per ``genre``. Ratings of movies without one count under null.
 
     Only the number of users needs the single ratings. Everything else adds up from the movies.
+    The ratings are dealt out by user first, so a task remembers the users of one block only.
     """
-    genres = catalogue.select("movie_id", genre_list().alias("genres"))
-    audiences = _by_genre(lookup(ratings, genres, "movie_id")).agg(F.count_distinct("user_id"))
+    genres = catalogue.select("movie_id", pack_genres().alias("genres"))
+    raters = lookup(ratings, genres, "movie_id").select("user_id", "genres")
+    audiences = _by_genre(cluster_by(raters, "user_id", ratings)).agg(F.count_distinct("user_id"))
 
     movies = ratings.groupBy("movie_id").agg(
         F.count("*").alias("n"),
@@ -60,4 +62,4 @@ def summary_by_month(ratings: DataFrame) -> DataFrame:
 
 
 def _by_genre(rows: DataFrame) -> GroupedData:
-    return rows.withColumn("genre", F.explode_outer("genres")).groupBy("genre")
+    return rows.withColumn("genre", F.explode_outer(unpack_genres())).groupBy("genre")

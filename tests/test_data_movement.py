@@ -96,3 +96,8 @@ def test_features_shuffle_no_row_for_each_genre_of_a_rating(plans_of):
 
 def test_the_bands_of_ordinary_movies_are_not_shuffled(plans_of):
     assert not re.search(r"Exchange .*band#", plans_of(sketches.approx_shared_audiences))
+
+
+def test_a_genre_summary_counts_each_user_within_one_task(plans_of):
+    plans = plans_of(exploration.genre_rating_summary, exploration_sql.GENRE_RATING_SUMMARY_SQL)
+    assert not re.search(r"Exchange .*genre#.*user_id#", plans)
