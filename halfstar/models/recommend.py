@@ -60,9 +60,14 @@ def recommend(
 
 def list_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The 'insert', 'update' or 'delete' for each ``place`` at which a user's movie has changed."""
-    old = old.selectExpr("user_id", "place", "movie_id AS old_movie_id")
-    new = new.selectExpr("user_id", "place", "movie_id AS new_movie_id")
-    both = old.join(new, ["user_id", "place"], "full")
+    # A list is short, and travels as one row.
+    movies = F.map_from_entries(F.collect_list(F.struct("place", "movie_id")))
+    old = old.groupBy("user_id").agg(movies.alias("old"))
+    new = new.groupBy("user_id").agg(movies.alias("new"))
+    places = "array_union(ifnull(map_keys(old), array()), ifnull(map_keys(new), array()))"
+    both = old.join(new, "user_id", "full").withColumn("place", F.explode(F.expr(places)))
+    held = (F.try_element_at(side, "place").alias(f"{side}_movie_id") for side in ("old", "new"))
+    both = both.select("user_id", "place", *held)
     kind = F.when(F.isnull("old_movie_id"), "insert").when(F.isnull("new_movie_id"), "delete")
     changed = both.where("old_movie_id IS DISTINCT FROM new_movie_id")
     return changed.withColumn("change_kind", kind.otherwise("update"))

@@ -101,3 +101,17 @@ def test_the_bands_of_ordinary_movies_are_not_shuffled(plans_of):
 def test_a_genre_summary_counts_each_user_within_one_task(plans_of):
     plans = plans_of(exploration.genre_rating_summary, exploration_sql.GENRE_RATING_SUMMARY_SQL)
     assert not re.search(r"Exchange .*genre#.*user_id#", plans)
+
+
+def test_lists_are_compared_as_one_row_for_each_user(spark):
+    schema = "user_id BIGINT, place INT, movie_id BIGINT"
+    old = literal_frame(spark, [(1, 1, 5), (1, 2, 6), (1, 3, 7), (2, 1, 5)], schema)
+    new = literal_frame(spark, [(1, 1, 5), (1, 2, 7), (3, 1, 6)], schema)
+    changes = list_changes(old, new)
+    assert not re.search(r"Exchange .*place#", support.final_plan(changes))
+    assert support.tuples(changes) == [
+        (1, 2, 6, 7, "update"),
+        (1, 3, 7, None, "delete"),
+        (2, 1, 5, None, "delete"),
+        (3, 1, None, 6, "insert"),
+    ]
