@@ -10,13 +10,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.operators.joins import lookup
+from halfstar.operators.joins import cluster_by, lookup
 from halfstar.session import BLOCK_ROWS
-from halfstar.sources.scratch import restage, stage, stage_observed
+from halfstar.sources.scratch import release, restage, stage, stage_observed
 from halfstar.workers import map_batches
 
 MIN_PARTNERS = 5
 
+# So many steps follow losses one link at a time, before chains are left to the blocks.
+_STEPS_ON_DEGREES = 8
 _ENDS = ("user_id", "movie_id")
 _PAIRS = pa.schema(dict.fromkeys(_ENDS, pa.int64()))
 
@@ -25,24 +27,51 @@ def dense_core(ratings: DataFrame, k: int = MIN_PARTNERS) -> DataFrame:
     """The ratings among the largest set of users and movies that all have ``k`` partners in it.
 
     Repeated ratings stay, but a pair counts once. Losing a user can cost a movie its place, and so
-    on through chains of any length. So a round does more than drop those below ``k``: it tells each
-    block of pairs the current degrees, and the block follows all losses that it can see. Pairs are
-    sorted into blocks by degree, which keeps the fragile ones, and with them the chains, together.
+    on through chains of any length. Most losses die down within a few steps on the degrees alone.
+    After those, a round tells each block of pairs the current degrees, and the block follows
+    all losses that it can see. Pairs are sorted into blocks by degree, which keeps the fragile
+    ones, and with them the chains, together.
     """
     if k < 1:
         raise ValueError(f"k must be positive: {k}")
-    pairs = stage(ratings.select(*_ENDS).distinct())
+    pairs = stage(cluster_by(ratings.select(*_ENDS), "user_id", ratings).distinct(), bulky=True)
+    n_steps = _STEPS_ON_DEGREES
     while True:
-        ends = pairs.unpivot([], list(_ENDS), "end", "id").groupBy("end", "id").count()
-        figures = [F.count("*"), F.sum("count") / 2, F.count_if(F.col("count") < k)]
-        degrees, (n_nodes, n_pairs, n_weak) = stage_observed(ends, figures)
+        degrees, n_nodes, n_pairs, n_weak = _count_down(pairs, k, n_steps)
         if n_weak == 0:
             return _with_degrees(ratings, degrees, n_nodes).select(ratings.columns)
         rated = restage(_with_degrees(pairs, degrees, n_nodes), pairs, degrees)
         n_blocks = math.ceil(n_pairs / BLOCK_ROWS.get(ratings.sparkSession))
         firmness = F.greatest(*(f"{end}_degree" for end in _ENDS))
         blocks = rated.repartitionByRange(n_blocks, firmness, *_ENDS)
-        pairs = restage(map_batches(blocks, _peel, _PAIRS, k=k), rated)
+        pairs, n_steps = restage(map_batches(blocks, _peel, _PAIRS, k=k), rated), 0
+
+
+def _count_down(pairs: DataFrame, k: int, n_steps: int) -> tuple[DataFrame, int, float, int]:
+    """Drop those below ``k`` from the degrees, up to ``n_steps`` times, and rewrite no pairs.
+
+    Returns the others' degrees among themselves, and their numbers of nodes, pairs and weak nodes.
+    """
+    is_weak = F.col("count") < k
+    figures = [F.count("*"), F.sum("count") / 2]
+    figures += [F.count_if(is_weak & (F.col("end") == end)) for end in _ENDS]
+    counted = pairs.unpivot([], list(_ENDS), "end", "id").groupBy("end", "id").count()
+    superseded = ()
+    while True:
+        degrees, (n_nodes, n_pairs, *n_weak) = stage_observed(counted, figures, bulky=True)
+        release(*superseded)
+        if n_steps == 0 or not any(n_weak):
+            return degrees, n_nodes, n_pairs, sum(n_weak)
+        partners = []
+        for end, other, n in zip(_ENDS, reversed(_ENDS), n_weak):
+            weak = degrees.where(is_weak & (F.col("end") == end)).selectExpr(f"id AS {end}")
+            lost = lookup(pairs, weak, end, "left_semi", max_rows=n)
+            partners.append(lost.select(F.lit(other).alias("end"), F.col(other).alias("id")))
+        losses = partners[0].union(partners[1]).groupBy("end", "id").agg(F.count("*").alias("lost"))
+        losses, (n_losers,) = stage_observed(losses, [F.count("*")], bulky=True)
+        counted = lookup(degrees.where(~is_weak), losses, ["end", "id"], max_rows=n_losers)
+        counted = counted.withColumn("count", F.col("count") - F.zeroifnull("lost")).drop("lost")
+        n_steps, superseded = n_steps - 1, (degrees, losses)
 
 
 def _with_degrees(rows: DataFrame, degrees: DataFrame, n_nodes: int) -> DataFrame:

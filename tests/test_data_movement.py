@@ -115,3 +115,12 @@ def test_lists_are_compared_as_one_row_for_each_user(spark):
         (2, 1, 5, None, "delete"),
         (3, 1, None, 6, "insert"),
     ]
+
+
+def test_losses_that_die_down_do_not_sort_the_pairs_into_blocks(spark, monkeypatch):
+    core = [(user, movie) for user in range(3) for movie in range(3)]
+    fringe = [(user, 0) for user in range(10, 20)] + [(20, 9), (21, 9), (21, 0)]
+    ratings = literal_frame(spark, core + fringe, "user_id BIGINT, movie_id BIGINT")
+    monkeypatch.delattr(cores, "_peel")
+    with settings(spark, NO_BROADCASTS):
+        assert support.tuples(cores.dense_core(ratings, 2)) == core
