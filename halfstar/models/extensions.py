@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.catalogue import genre_list
+from halfstar.functions.catalogue import pack_genres
 from halfstar.functions.dates import period_number
-from halfstar.functions.ratings import rmse
-from halfstar.models.effects import EffectModel
+from halfstar.functions.ratings import number, rmse
+from halfstar.models.effects import EffectModel, join_years
+from halfstar.models.tastes import genre_count, summed_likings, user_tastes
 from halfstar.operators.aggregates import aggregate_rows
-from halfstar.operators.joins import lookup
+from halfstar.operators.joins import lookup, salted_join
 from halfstar.sources.scratch import stage
 
 # The lengths of the periods that get a time effect: a week, a month and a year.
@@ -26,23 +28,26 @@ def try_genre_likings(
     model: EffectModel, train: DataFrame, test: DataFrame, catalogue: DataFrame
 ) -> DataFrame:
     """The error of the 'base' model, and with the user's mean liking for the movie's genres."""
-    genres = catalogue.select("movie_id", F.explode(genre_list()).alias("genre"))
-    # Equal test rows travel as one, so that each can be put together again from its genres.
-    row = ["user_id", "movie_id", "residual"]
-    tested = stage(model.residuals(test).groupBy(row).agg(F.count("*").alias("copies")))
+    genres = catalogue.select("movie_id", pack_genres().alias("genres"))
+    model = replace(model, movies=stage(model.movies.join(genres, "movie_id", "left")))
+    # A user's own effect is the same in all their ratings, so it is taken off the totals.
+    rated = lookup(train, model.movies, "movie_id", "inner", max_rows=model.summary.n_movies)
+    left_over = F.col("rating") - number(model.summary.mu) - F.col("effect")
+    if model.years is not None:
+        rated = join_years(rated, model.years.selectExpr("movie_year", "effect AS year_effect"))
+        left_over -= F.col("year_effect")
 
-    rated = lookup(model.residuals(train), genres, "movie_id", "inner", like=train)
-    likings = stage(model.next_effect(rated, ["user_id", "genre"]).drop("n"))
-    liked = lookup(lookup(tested, genres, "movie_id"), likings, ["user_id", "genre"])
-    rows = liked.groupBy(*row, "copies").agg(F.avg(F.zeroifnull("effect")).alias("liking"))
+    def liking(taste: Column) -> Column:
+        return (taste["total"] - taste["n"] * F.col("user_effect")) / (taste["n"] + model.penalty)
+
+    tested = model.residuals(test).select("user_id", "genres", "user_effect", "residual")
+    tastes = user_tastes(rated, left_over, like=train)
+    rows = salted_join(tested, tastes, ["user_id"], "left", like=test)
+    rows = rows.withColumn("liking", summed_likings(liking) / F.greatest(genre_count(), F.lit(1)))
 
     errors = {"base": F.col("residual"), "genre": F.col("residual") - F.col("liking")}
     scores = [
-        {
-            "model": F.lit(name),
-            "n": F.zeroifnull(F.sum("copies")),
-            "rmse": F.sqrt(F.sum(F.col("copies") * error * error) / F.sum("copies")),
-        }
+        {"model": F.lit(name), "n": F.count("*"), "rmse": F.sqrt(F.avg(error * error))}
         for name, error in errors.items()
     ]
     return aggregate_rows(rows, scores)

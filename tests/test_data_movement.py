@@ -124,3 +124,8 @@ def test_losses_that_die_down_do_not_sort_the_pairs_into_blocks(spark, monkeypat
     monkeypatch.delattr(cores, "_peel")
     with settings(spark, NO_BROADCASTS):
         assert support.tuples(cores.dense_core(ratings, 2)) == core
+
+
+def test_genre_likings_stay_in_the_task_that_sums_them(plans_of):
+    plans = plans_of(evaluation.genre_effect_gain, evaluation_sql.GENRE_EFFECT_GAIN_SQL)
+    assert not re.search(r"Exchange .*genre#", plans)
