@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import number, replace_out_of_range, shrunk_mean, unseen_label
-from halfstar.operators.joins import fits_broadcast, lookup, rows_for
+from halfstar.operators.joins import fits_broadcast, lookup, rows_for, summarise_by
 from halfstar.session import literal_frame, pin
 from halfstar.sources.outputs import Snapshot
 from halfstar.sources.scratch import stage, stage_observed
@@ -271,9 +271,12 @@ def fit_effects(
 def fit_after_movies(train: DataFrame, residuals: MovieResiduals, penalty: float) -> EffectModel:
     """Finish a fit whose per-movie sums over ``train`` are already known."""
     movies = residuals.shrunk(penalty).drop("residual_sum")
-    model = fit_users(train, residuals.summary, movies, penalty)
+    summary = residuals.summary
     if "movie_year" not in movies.columns:
-        return model
+        return fit_users(train, summary, movies, penalty)
+    if not fits_broadcast(movies, summary.n_movies):
+        return _fit_users_and_years(train, residuals, penalty)
+    model = fit_users(train, summary, movies, penalty)
     return replace(model, years=pin(model.next_effect(model.residuals(train), ["movie_year"])))
 
 
@@ -281,8 +284,52 @@ def fit_users(
     train: DataFrame, summary: TrainingSummary, movies: DataFrame, penalty: float
 ) -> EffectModel:
     """Fit user effects on what the given movie effects leave."""
-    rated = lookup(train, movies.drop("movie_year"), "movie_id", max_rows=summary.n_movies)
-    effect = shrunk_mean(F.col("rating") - number(summary.mu) - F.col("effect"), penalty)
-    users = rated.groupBy("user_id").agg(F.count("*").alias("n"), effect.alias("effect"))
-    users, (n_users,) = stage_observed(users, [F.count("*")])
+    effect = shrunk_mean("left_over", penalty).alias("effect")
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("user_id").agg(F.count("*").alias("n"), effect)
+
+    movies_alone = movies.drop("movie_year")
+    rated = _left_by_movies(train, summary, movies_alone)
+    # After a shuffle by movie, a task hardly sees a user twice, so partial sums would only spill.
+    is_shuffled = not fits_broadcast(movies_alone, summary.n_movies)
+    users = summarise_by(rated, "user_id", add_up, like=train) if is_shuffled else add_up(rated)
+    users, (n_users,) = stage_observed(users, [F.count("*")], bulky=True)
     return EffectModel(summary, float(penalty), n_users, movies, users)
+
+
+def _fit_users_and_years(
+    train: DataFrame, residuals: MovieResiduals, penalty: float
+) -> EffectModel:
+    """Fit both in one pass, for movies that are too many to be joined without a shuffle.
+
+    A year's sum is what its movies' effects leave, less the effect of the user of each rating. For
+    that, a user need only note how many of their ratings fall into each of the few years.
+    """
+    movies, n = residuals.shrunk(penalty), F.sum("n")
+    effect = (F.sum("left_over") / (n + float(penalty))).alias("effect")
+    counts = F.collect_list(F.struct("movie_year", "n")).alias("years")
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        by_year = rows.groupBy("user_id", "movie_year")
+        totals = by_year.agg(F.count("*").alias("n"), F.sum("left_over").alias("left_over"))
+        return totals.groupBy("user_id").agg(n.alias("n"), effect, counts)
+
+    rated = _left_by_movies(train, residuals.summary, movies, "movie_year")
+    users = summarise_by(rated, "user_id", add_up, like=train)
+    users, (n_users,) = stage_observed(users, [F.count("*")], bulky=True)
+    of_users = users.select("effect", F.inline("years"))
+    parts = movies.selectExpr("movie_year", "n", "residual_sum - n * effect AS left_over")
+    parts = parts.union(of_users.selectExpr("movie_year", "0L", "-n * effect"))
+    years = pin(parts.groupBy("movie_year").agg(n.alias("n"), effect))
+    tables = movies.drop("residual_sum"), users.drop("years"), years
+    return EffectModel(residuals.summary, float(penalty), n_users, *tables)
+
+
+def _left_by_movies(
+    train: DataFrame, summary: TrainingSummary, movies: DataFrame, *also: str
+) -> DataFrame:
+    """What is ``left_over`` of each rating after its movie's effect."""
+    rated = lookup(train.drop(*also), movies, "movie_id", max_rows=summary.n_movies, like=train)
+    left_over = F.col("rating") - number(summary.mu) - F.col("effect")
+    return rated.select("user_id", *also, left_over.alias("left_over"))

@@ -129,3 +129,17 @@ def test_losses_that_die_down_do_not_sort_the_pairs_into_blocks(spark, monkeypat
 def test_genre_likings_stay_in_the_task_that_sums_them(plans_of):
     plans = plans_of(evaluation.genre_effect_gain, evaluation_sql.GENRE_EFFECT_GAIN_SQL)
     assert not re.search(r"Exchange .*genre#", plans)
+
+
+def test_a_fit_with_years_joins_the_ratings_once(spark, awkward_dir, monkeypatch):
+    tables = read_ratings(spark, awkward_dir), read_catalogue(spark, awkward_dir)
+    expected, join, keys = fit_effects(*tables).effects().toArrow(), joins.salted_join, []
+
+    def recording(rows, table, on, *arguments, **options):
+        keys.append(on)
+        return join(rows, table, on, *arguments, **options)
+
+    monkeypatch.setattr(joins, "salted_join", recording)
+    with settings(spark, support.AS_IF_HUGE):
+        support.assert_same_table(fit_effects(*tables).effects().toArrow(), expected)
+    assert keys == [["movie_id"]]
