@@ -39,9 +39,9 @@ def recommend(
     order = [ranking_score("score").desc(), F.col("movie_id")]
     first_page = stage(first_rows(movies, order, _PAGE).withColumn("slot", F.col("place") - 1))
 
-    rated = ratings.join(F.broadcast(first_page), "movie_id", "left")
+    rated = ratings.join(F.broadcast(first_page), "movie_id")
     masks = rated.groupBy("user_id").agg(_mask().alias("mask"))
-    users = stage(masks.join(model.users, "user_id"))
+    users = stage(model.users.join(masks, "user_id", "left").fillna(0, "mask"))
     is_served = F.bit_count("mask") + k <= _PAGE
 
     picks = users.where(is_served).select(

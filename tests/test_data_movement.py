@@ -143,3 +143,8 @@ def test_a_fit_with_years_joins_the_ratings_once(spark, awkward_dir, monkeypatch
     with settings(spark, support.AS_IF_HUGE):
         support.assert_same_table(fit_effects(*tables).effects().toArrow(), expected)
     assert keys == [["movie_id"]]
+
+
+def test_only_ratings_of_the_first_page_are_gathered_by_user(plans_of):
+    plans = plans_of(serving.recommendation_hit_rate, serving_sql.RECOMMENDATION_HIT_RATE_SQL)
+    assert not re.search(r"BroadcastHashJoin \[movie_id.*LeftOuter", plans)
