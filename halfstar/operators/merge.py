@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.operators.joins import lookup
+from halfstar.operators.joins import fits_broadcast, lookup
 from halfstar.sources.outputs import Output, Snapshot, read_across
 
 _FULL = "full"
@@ -82,7 +82,7 @@ class UpsertTable:
         return full["rows"]
 
     def read(self) -> DataFrame:
-        """The current rows. Only keys with a pending change are resolved again."""
+        """The current rows. If few keys have a pending change, only they are resolved again."""
         full, changes = self._parts()
         if full is None:
             raise FileNotFoundError(f"Nothing has been merged into {self.output.path}/{self.name}")
@@ -91,6 +91,9 @@ class UpsertTable:
             return stored
         changed = read_across(changes, "rows")
         keys, n_changed = changed.select(*self.keys), changed.count()
+        if not fits_broadcast(keys, n_changed):
+            # Telling the changed keys apart would shuffle the stored rows twice, and this once.
+            return self.resolve(stored.unionByName(changed))
         settled = lookup(stored, keys, self.keys, "left_anti", max_rows=n_changed)
         contested = lookup(stored, keys, self.keys, "left_semi", max_rows=n_changed)
         return settled.unionByName(self.resolve(contested.unionByName(changed)))

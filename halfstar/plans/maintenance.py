@@ -12,6 +12,7 @@ from halfstar.functions.ratings import is_counted, number
 from halfstar.models.effects import fit_effects
 from halfstar.models.recommend import list_changes, recommend
 from halfstar.models.refresh import RefreshableModel
+from halfstar.operators.joins import cluster_by
 from halfstar.operators.merge import UpsertTable, newest_rows
 from halfstar.plans.serving import recommend_top_movies
 from halfstar.sources import files
@@ -127,6 +128,8 @@ def _merge_edits(output: Output, data_dir: str) -> DataFrame:
 
 
 def _current_ratings(rows: DataFrame) -> DataFrame:
+    # Few pairs repeat, so sorting the rows ahead of the shuffle too would save next to none.
+    rows = cluster_by(rows, _PAIR)
     return newest_rows(rows, _PAIR, ["ts", "event_id", "rating"], in_history=F.max("in_history"))
 
 

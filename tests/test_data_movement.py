@@ -148,3 +148,8 @@ def test_a_fit_with_years_joins_the_ratings_once(spark, awkward_dir, monkeypatch
 def test_only_ratings_of_the_first_page_are_gathered_by_user(plans_of):
     plans = plans_of(serving.recommendation_hit_rate, serving_sql.RECOMMENDATION_HIT_RATE_SQL)
     assert not re.search(r"BroadcastHashJoin \[movie_id.*LeftOuter", plans)
+
+
+def test_many_changes_are_merged_in_one_pass_over_the_stored_rows(plans_of):
+    plans = plans_of(maintenance.upsert_latest_ratings, maintenance_sql.UPSERT_LATEST_RATINGS_SQL)
+    assert "Join" not in plans
