@@ -13,7 +13,7 @@ from halfstar.functions.ratings import number
 from halfstar.models.effects import DEFAULT_PENALTY, check_penalty
 from halfstar.models.sweep import PENALTY_GRID, Grid, Sweep, user_totals
 from halfstar.operators.aggregates import rating_totals
-from halfstar.operators.joins import hot_key_test, lookup, with_group_totals
+from halfstar.operators.joins import hot_key_test, lookup, summarise_by, with_group_totals
 from halfstar.session import concurrently, literal_frame
 from halfstar.sources.scratch import stage
 
@@ -79,37 +79,51 @@ def backtest(ratings: DataFrame, penalty: float = DEFAULT_PENALTY) -> DataFrame:
     """Predict each calendar year but the first from a model fitted on all the years before it.
 
     All the models are fitted in the same passes: movies and users carry one figure per test year,
-    of which there are at most 129.
+    of which there are at most 129. A user's effect shifts all their errors of a year alike, so the
+    mean and the variance of those errors are all that is kept of the rows to be scored.
     """
     check_penalty(penalty)
     rows = ratings.where(has_plausible_time()).select(
         "user_id", "movie_id", "rating", F.year(rating_date()).alias("year")
     )
-    cells, is_hot = concurrently(
-        ratings.sparkSession,
-        lambda: stage(rating_totals(rows, "movie_id", "year")),
-        lambda: hot_key_test(rows, ["user_id"]),
-    )
+    cells = stage(rating_totals(rows, "movie_id", "year"), bulky=True)
     cutoffs = _cutoffs(cells)
     if not cutoffs:
         schema = "test_year INT, n_train BIGINT, n_scored BIGINT, n_unseen BIGINT, rmse DOUBLE"
         return literal_frame(ratings.sparkSession, [], schema)
 
     levels = cells.groupBy("movie_id").agg(*(_movie_level(cutoff, penalty) for cutoff in cutoffs))
-    rows = lookup(rows, stage(levels), "movie_id")
     years, n_train, _ = map(list, zip(*cutoffs))
+    # A rating has no use for the levels of earlier years, and nulls are cheaper to move.
+    needed = (f"if(year <= {year}, level_{year}, NULL) AS level_{year}" for year in years)
+    rated = lookup(rows, stage(levels), "movie_id").selectExpr("user_id", "rating", "year", *needed)
     position = (F.array_position(F.lit(years), F.col("year")) - 1).cast("int")
-    level = F.get(F.array(*(f"level_{year}" for year in years)), position).alias("level")
-    tested = rows.where(F.col("year") >= years[0]).select("user_id", "rating", "year", level)
-    user_effects = F.array(*(_user_effect(year, penalty) for year in years)).alias("user_effects")
-    scored = with_group_totals(tested, rows, ["user_id"], [user_effects], is_hot)
+    miss = F.get(F.array(*(f"level_{year}" for year in years)), position) - F.col("rating")
+
+    def add_up(some: DataFrame) -> DataFrame:
+        user_years = some.groupBy("user_id", "year").agg(
+            F.count("*").alias("n"),
+            F.count(miss).alias("n_known"),
+            F.avg(miss).alias("miss"),
+            F.var_pop(miss).alias("variance"),
+            *(F.expr(f"sum(rating - level_{year}) AS left_{year}") for year in years),
+        )
+        return user_years.groupBy("user_id").agg(
+            F.array(*(_user_effect(year, penalty) for year in years)).alias("user_effects"),
+            F.collect_list(F.struct("year", "n", "n_known", "miss", "variance")).alias("tests"),
+        )
+
+    users = summarise_by(rated, "user_id", add_up, like=rows)
+    scored = users.select("user_effects", F.inline("tests")).where(F.col("year") >= years[0])
 
-    error = F.col("level") + F.get("user_effects", position) - F.col("rating")
+    error = F.col("miss") + F.get("user_effects", position)
+    n_scored = F.sum(F.when(error.isNotNull(), F.col("n_known")).otherwise(0))
+    squares = F.sum(F.col("n_known") * (F.col("variance") + error * error))
     per_year = scored.groupBy("year").agg(
         F.get(F.lit(n_train), position).cast("long").alias("n_train"),
-        F.count(error).alias("n_scored"),
-        F.count_if(error.isNull()).alias("n_unseen"),
-        F.sqrt(F.avg(error * error)).alias("rmse"),
+        n_scored.alias("n_scored"),
+        (F.sum("n") - n_scored).alias("n_unseen"),
+        F.sqrt(F.try_divide(squares, n_scored)).alias("rmse"),
     )
     return per_year.withColumnRenamed("year", "test_year")
 
@@ -131,6 +145,6 @@ def _movie_level(cutoff: _Cutoff, penalty: float) -> Column:
 
 
 def _user_effect(year: int, penalty: float) -> Column:
-    """Aggregate over a user's ratings: their effect as of ``year``, or null if they had none."""
+    """Aggregate over a user's years: their effect as of ``year``, or null if they had none."""
     before = f"FILTER (WHERE year < {year})"
-    return F.expr(f"sum(rating - level_{year}) {before} / (count(*) {before} + {penalty!r}D)")
+    return F.expr(f"sum(left_{year}) {before} / (sum(n) {before} + {penalty!r}D)")

@@ -153,3 +153,8 @@ def test_only_ratings_of_the_first_page_are_gathered_by_user(plans_of):
 def test_many_changes_are_merged_in_one_pass_over_the_stored_rows(plans_of):
     plans = plans_of(maintenance.upsert_latest_ratings, maintenance_sql.UPSERT_LATEST_RATINGS_SQL)
     assert "Join" not in plans
+
+
+def test_a_backtest_joins_the_ratings_once(plans_of):
+    plans = plans_of(evaluation.yearly_backtest, evaluation_sql.YEARLY_BACKTEST_SQL)
+    assert plans.count("Join") == 1
