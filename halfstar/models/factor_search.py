@@ -3,42 +3,53 @@
 A movie's score for a user is ``bias + factors . taste``, which cannot exceed
 ``bias + |factors| * |taste|``. That *promise* is a close bound only for tastes of about the same
 length, so users are put on a few *shelves* by length, and each shelf has the catalogue in its own
-order of promise, cut into pages. Everybody is scored on their first page. Further rounds, each
-four times as long, open only the pages that could still beat a user's list as it then stands.
+order of promise, cut into pages. A task reads down a page only as far as a user's list could still
+change, so most users are done within their first. Further rounds, each four times as long, open
+only the pages that could still beat a user's list. No page is put in order before its round.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import clamp_to_scale, number
 from halfstar.models.factors import FactorModel, Side
 from halfstar.models.recommend import LIST_LENGTH
-from halfstar.operators.joins import lookup
-from halfstar.operators.ranking import top_k, with_place
+from halfstar.operators.joins import fits_broadcast, lookup, rows_for
+from halfstar.operators.ranking import with_place
+from halfstar.session import literal_frame, pin
 from halfstar.sources.scratch import stage
 from halfstar.workers import deal_groups, portable
 
-PAGE_SIZE = 512
+PAGE_SIZE = 8192
 
 # The most users that one task scores against a page at a time, and in one matrix product.
-_USERS_PER_SHARD = 50_000
+_USERS_PER_SHARD = 100_000
 _USERS_PER_PRODUCT = 512
+# A product covers this many movies of a page.
+_STRIP_SIZE = 128
 # Shelves are evenly spaced up to this quantile of the lengths. One more takes the longest tastes.
 _N_SHELVES = 32
 _SHELVED_SHARE = 0.999
 # Covers the rounding error of a score when it is compared with a bound.
 _SLACK = 1e-9
+# Movies are counted in bands of promise this wide, to tell which of them a round's pages need.
+_BAND_WIDTH = 1 / 256
 
-_PICK_SCHEMA = "user_id BIGINT, bias DOUBLE, place INT, movie_id BIGINT, score DOUBLE"
+# A pick's ``loss`` is its score negated, so that picks sort best first. Only a user whose list a
+# later page might still change keeps their ``factors``.
+_LIST_SCHEMA = (
+    "user_id BIGINT, bias DOUBLE, shelf INT, factors ARRAY<DOUBLE>, "
+    "picks ARRAY<STRUCT<loss: DOUBLE, movie_id: BIGINT>>"
+)
 
 
 def recommend_by_factors(
@@ -50,77 +61,94 @@ def recommend_by_factors(
     usual, longest = users.agg(*map(F.zeroifnull, lengths)).first()
     gap = usual / (_N_SHELVES - 1) + _SLACK
     limits = [gap * shelf for shelf in range(1, _N_SHELVES)] + [longest]
-    search = _PageSearch(_paged_charts(movies, limits, page_size), ratings, k, page_size)
 
     shelf = F.least(F.floor(F.col("length") / gap), F.lit(_N_SHELVES - 1)).cast("int")
-    users = users.select("user_id", "bias", "factors", shelf.alias("shelf"))
-    picks = search.run(users, model.users.n)
-    prediction = clamp_to_scale(number(model.mu) + F.col("bias") + F.col("score"))
-    return picks.select("user_id", "place", "movie_id", prediction.alias("prediction"))
+    users = users.select("user_id", "bias", shelf.alias("shelf"), "factors")
+    charts = _paged_charts(movies, dict(enumerate(limits)), pages := range(1), page_size)
+    requests = users.withColumns({"to_beat": F.lit(-math.inf), "page": F.lit(0).cast("long")})
+    lists = _PageSearch(charts, ratings, k, page_size).best(requests, model.users.n, pages)
+    settled = []
+    while True:
+        lists, pages = stage(lists, bulky=True), range(pages.stop, 4 * pages.stop)
+        waiting = lists.where("factors IS NOT NULL")
+        shelves = {row.shelf: limits[row.shelf] for row in waiting[["shelf"]].distinct().collect()}
+        if not shelves or pages.start * page_size >= model.movies.n:
+            break
+        charts = _paged_charts(movies, shelves, pages, page_size)
+        search = _PageSearch(charts, ratings, k, page_size)
+        requests = stage(search.requests(waiting, pages))
+        if (n_requests := requests.count()) == 0:
+            break
+        settled.append(lists.where("factors IS NULL"))
+        lists = search.merged(waiting, search.best(requests, n_requests, pages))
+
+    lists = reduce(DataFrame.unionByName, settled, lists)
+    picks = lists.select("user_id", "bias", F.posexplode("picks").alias("position", "pick"))
+    place = (F.col("position") + 1).alias("place")
+    prediction = clamp_to_scale(number(model.mu) + F.col("bias") - F.col("pick.loss"))
+    return picks.select("user_id", place, "pick.movie_id", prediction.alias("prediction"))
 
 
 @dataclass(frozen=True)
 class _PageSearch:
+    """One round of the search. ``charts`` has the pages that the round may open."""
+
     charts: DataFrame
     ratings: DataFrame
     k: int
     page_size: int
 
-    def run(self, users: DataFrame, n_users: int) -> DataFrame:
-        pages, settled = range(1), []
-        picks = stage(self.best(users.selectExpr("*", "0L AS page"), n_users, pages))
-        while True:
-            pages = range(pages.stop, 4 * pages.stop)
-            requests = stage(self._requests(users, picks, pages))
-            if (n_requests := requests.count()) == 0:
-                return reduce(DataFrame.unionByName, settled, picks)
-            # Promise only falls, so whoever wants any of these pages wants the first.
-            users = requests.where(F.col("page") == pages.start).drop("page")
-            ids = users.select("user_id")
-            settled.append(lookup(picks, ids, "user_id", "left_anti", max_rows=n_requests))
-            contested = lookup(picks, ids, "user_id", "left_semi", max_rows=n_requests)
-            rivals = contested.unionByName(self.best(requests, n_requests, pages))
-            picks = stage(top_k(rivals, ["user_id"], [F.desc("score"), "movie_id"], self.k))
-
     def best(self, requests: DataFrame, n_requests: int, pages: range) -> DataFrame:
         """The best unrated movies for each requested ``user_id`` and ``page`` of their shelf."""
-        charts = self._opened(pages)
-        shelves = requests.where(F.col("page") == pages.start).select("user_id", "shelf")
-        slots = charts.select("shelf", "movie_id", "page", "slot")
-        n_pages = _N_SHELVES * len(pages)
-        rated = lookup(self.ratings, shelves, "user_id", "inner", max_rows=n_requests)
-        rated = lookup(rated, slots, slots.columns[:2], "inner", max_rows=n_pages * self.page_size)
-        rated = rated.groupBy("user_id", "page").agg(F.collect_set("slot").alias("rated"))
-
-        n_shards = math.ceil(n_requests / _USERS_PER_SHARD) or 1
-        page_no = (F.col("page") - pages.start) * _N_SHELVES + F.col("shelf")
-        shard = F.pmod(F.xxhash64("user_id"), F.lit(n_shards))
-        requests = requests.withColumn("tile", page_no * n_shards + shard)
-        users = requests.join(rated, ["user_id", "page"], "left")
-        users = users.select("tile", "user_id", "bias", "factors", "rated")
-        tiles = requests.selectExpr("shelf", "page", "tile AS movie_tile").distinct()
-        movies = tiles.join(charts, ["shelf", "page"])
+        on, shards, n_tiles = ["shelf", "page"], [], 0
+        for *page, n_users in requests.groupBy(on).count().collect():
+            shards.append((*page, n_tiles, n_shards := math.ceil(n_users / _USERS_PER_SHARD)))
+            n_tiles += n_shards
+        schema = "shelf INT, page BIGINT, first_tile BIGINT, n_shards BIGINT"
+        opened = F.broadcast(literal_frame(requests.sparkSession, shards, schema))
+        charts = self.charts.join(opened, on)
+        tile = "first_tile + pmod(xxhash64(user_id), n_shards) AS tile"
+        tiles = "explode(sequence(first_tile, first_tile + n_shards - 1)) AS movie_tile"
+
+        # Promise only falls, so whoever wants any of these pages wants the first.
+        shelves = requests.where(F.col("page") == pages.start).select("user_id", "shelf", "to_beat")
+        slots = charts.select("shelf", "movie_id", "slot", "promise", "first_tile", "n_shards")
+        rated, n_slots = self.ratings.select("user_id", "movie_id"), len(shards) * self.page_size
+        if fits_broadcast(slots[["movie_id"]], n_slots) and not fits_broadcast(shelves, n_requests):
+            rated = rows_for(rated, slots, ["movie_id"], n_slots)
+        rated = lookup(rated, shelves, "user_id", "inner", max_rows=n_requests, like=self.ratings)
+        rated = lookup(rated, slots, slots.columns[:2], "inner", max_rows=n_slots)
+        # No other movie can be picked, and these all lie on pages that their user has requested.
+        rated = rated.where("promise >= to_beat").selectExpr("user_id", "slot", tile).distinct()
+
+        users = requests.join(opened, on)
+        users = users.selectExpr("user_id", "bias", "shelf", "factors", "to_beat", tile)
+        users = users.unionByName(rated, allowMissingColumns=True)
+        movies = charts.selectExpr("movie_id", "bias", "factors", "promise", "slot", tiles)
 
         best_of_page, k = portable(_best_of_page), self.k
 
         def score(users: pa.Table, movies: pa.Table) -> pa.Table:
             return best_of_page(users, movies, k)
 
-        users = deal_groups(users, F.col("tile"), n_pages * n_shards)
-        movies = deal_groups(movies, F.col("movie_tile"), n_pages * n_shards)
-        return users.cogroup(movies).applyInArrow(score, _PICK_SCHEMA)
+        users = deal_groups(users, F.col("tile"), n_tiles or 1, n_requests)
+        movies = deal_groups(movies, F.col("movie_tile"), n_tiles or 1, n_requests)
+        return users.cogroup(movies).applyInArrow(score, _LIST_SCHEMA)
 
-    def _requests(self, users: DataFrame, picks: DataFrame, pages: range) -> DataFrame:
+    def requests(self, lists: DataFrame, pages: range) -> DataFrame:
         """A row for each of ``pages`` on which a movie might beat the user's last pick."""
-        bounds = self._opened(pages).where("slot = 0").select("shelf", "page", "promise")
-        to_beat = picks.where(F.col("place") == self.k).selectExpr("user_id", "score AS to_beat")
-        waiting = users.join(to_beat, "user_id", "left")
-        n_bounds = _N_SHELVES * len(pages)
-        offers = lookup(waiting, bounds, "shelf", "inner", max_rows=n_bounds, like=users)
-        return offers.where("to_beat IS NULL OR promise >= to_beat").select(*users.columns, "page")
+        bounds = self.charts.where("slot = 0").select("shelf", "page", "promise")
+        to_beat = F.coalesce(-F.get("picks", self.k - 1)["loss"], F.lit(-math.inf))
+        waiting = lists.withColumn("to_beat", to_beat).drop("picks")
+        offers = lookup(waiting, bounds, "shelf", "inner", max_rows=_N_SHELVES * len(pages))
+        return offers.where("promise >= to_beat").drop("promise")
 
-    def _opened(self, pages: range) -> DataFrame:
-        return self.charts.where(F.col("page").between(pages.start, pages.stop - 1))
+    def merged(self, earlier: DataFrame, found: DataFrame) -> DataFrame:
+        """One list per user, from their earlier one and those of the pages that they opened."""
+        lists = found.unionByName(earlier.drop("factors"), allowMissingColumns=True)
+        picks = F.slice(F.sort_array(F.flatten(F.collect_list("picks"))), 1, self.k)
+        factors = F.first("factors", ignorenulls=True).alias("factors")
+        return lists.groupBy("user_id", "bias", "shelf").agg(factors, picks.alias("picks"))
 
 
 def _vectors(side: Side, model: FactorModel) -> DataFrame:
@@ -129,41 +157,91 @@ def _vectors(side: Side, model: FactorModel) -> DataFrame:
     return side.table.selectExpr(side.key, "bias", f"array({', '.join(names)}) AS factors", length)
 
 
-def _paged_charts(movies: DataFrame, limits: list[float], page_size: int) -> DataFrame:
-    """Each movie's ``promise``, ``page`` and ``slot`` on the ``shelf`` of every limit."""
-    shelved = movies.select("*", F.posexplode(F.lit(limits)).alias("shelf", "limit"))
+def _paged_charts(
+    movies: DataFrame, limits: Mapping[int, float], pages: range, page_size: int
+) -> DataFrame:
+    """The movies on ``pages`` of each given ``shelf``, with ``promise``, ``page`` and ``slot``."""
+    shelves = F.map_from_arrays(F.lit(list(limits)), F.lit(list(limits.values())))
+    shelved = movies.select("*", F.explode(shelves).alias("shelf", "limit"))
     promise = F.col("bias") + F.col("limit") * F.col("length") + _SLACK
     shelved = shelved.withColumn("promise", promise).drop("limit", "length")
-    charts = with_place(shelved, [F.desc("promise"), "movie_id"], by=["shelf"])
-    position = (f"(place - 1) div {page_size} AS page", f"(place - 1) % {page_size} AS slot")
-    return stage(charts.selectExpr(*shelved.columns, *position))
 
+    band = F.floor(F.col("promise") / _BAND_WIDTH)
+    above = F.sum("count").over(Window.partitionBy("shelf").orderBy(F.desc("band")))
+    bands = shelved.groupBy("shelf", band.alias("band")).count()
+    bands = bands.withColumn("above", above - F.col("count"))
+    needed = bands.where(F.col("above") < pages.stop * page_size)
+    floors = pin(needed.groupBy("shelf").agg(F.min("band").alias("floor")))
+    leading = shelved.join(F.broadcast(floors), "shelf").where(band >= F.col("floor"))
 
-def _best_of_page(users: pa.Table, movies: pa.Table, k: int) -> pa.Table:
-    """Score one shard of users against one page. Equal scores go to the smaller movie id."""
-    movies = movies.sort_by("movie_id")
-    column_of_slot = np.argsort(movies["slot"].to_numpy())
-    factors, biases = _matrix(movies["factors"]), movies["bias"].to_numpy()
-    picks = []
+    charts = with_place(leading.drop("floor"), [F.desc("promise"), "movie_id"], by=["shelf"])
+    position = (f"(place - 1) div {page_size} AS page", f"(place - 1) % {page_size} AS slot")
+    charts = charts.selectExpr(*shelved.columns, *position)
+    return charts.where(F.col("page").between(pages.start, pages.stop - 1))
+
+
+def _best_of_page(rows: pa.Table, movies: pa.Table, k: int) -> pa.Table:
+    """The lists of one shard of users on one page. Rows with a ``slot`` tell what they rated."""
+    users = rows.filter(rows["slot"].is_null()).sort_by("user_id")
+    rated = rows.select(["user_id", "slot"]).drop_null().sort_by("user_id")
+    raters = np.searchsorted(users["user_id"].to_numpy(), rated["user_id"].to_numpy())
+    rated_slots, to_beat = rated["slot"].to_numpy(), users["to_beat"].to_numpy()
+    tastes = np.column_stack([_matrix(users["factors"]), np.ones(users.num_rows)])
+    movies = movies.sort_by("slot")
+    vectors = np.column_stack([_matrix(movies["factors"]), movies["bias"].to_numpy()])
+    movie_ids, promises = movies["movie_id"].to_numpy(), movies["promise"].to_numpy()
+
+    lists, is_settled = [], []
     for start in range(0, users.num_rows, _USERS_PER_PRODUCT):
-        block = users.slice(start, _USERS_PER_PRODUCT)
-        scores = _matrix(block["factors"]) @ factors.T + biases
-        rated = block["rated"].combine_chunks()
-        rows = np.arange(block.num_rows)
-        raters = np.repeat(rows, pc.fill_null(rated.value_lengths(), 0).to_numpy())
-        scores[raters, column_of_slot[rated.flatten().to_numpy()]] = -np.inf
-        for place in range(1, k + 1):
-            best = scores.argmax(axis=1)
-            pick = {
-                "user_id": block["user_id"],
-                "bias": block["bias"],
-                "place": np.full(block.num_rows, place, dtype=np.int32),
-                "movie_id": movies["movie_id"].take(best),
-                "score": scores[rows, best],
-            }
-            picks.append(pa.table(pick).filter(np.isfinite(pick["score"])))
-            scores[rows, best] = -np.inf
-    return pa.concat_tables(picks).combine_chunks()
+        block = slice(start, min(start + _USERS_PER_PRODUCT, users.num_rows))
+        own = slice(*np.searchsorted(raters, [block.start, block.stop]))
+        seen = raters[own] - start, rated_slots[own]
+        user, slot, score, bar = _leaders(tastes[block], to_beat[block], seen, vectors, promises, k)
+        # Equal scores go to the smaller movie id.
+        order = np.lexsort((movie_ids[slot], -score, user))
+        counts = np.bincount(user, minlength=len(bar))
+        order = order[np.arange(len(order)) - np.repeat(counts.cumsum() - counts, counts) < k]
+        columns = -score[order], movie_ids[slot[order]]
+        picks = pa.StructArray.from_arrays(columns, ["loss", "movie_id"])
+        ends = np.append(0, np.minimum(counts, k).cumsum()).astype(np.int32)
+        lists.append(pa.ListArray.from_arrays(ends, picks))
+        is_settled.append(bar > promises[-1])
+    unsettled = pa.array(np.arange(users.num_rows), mask=np.concatenate(is_settled))
+    factors = users["factors"].take(unsettled).cast(pa.list_(pa.float64()))
+    users = users.select(["user_id", "bias", "shelf"]).append_column("factors", factors)
+    return users.append_column("picks", pa.concat_arrays(lists)).combine_chunks()
+
+
+def _leaders(
+    tastes: np.ndarray,
+    to_beat: np.ndarray,
+    rated: tuple[np.ndarray, np.ndarray],
+    vectors: np.ndarray,
+    promises: np.ndarray,
+    k: int,
+) -> tuple[np.ndarray, ...]:
+    """The user, slot and score of whatever reaches a user's *bar*, and then each user's bar.
+
+    The bar is the ``k``-th best score so far, or ``to_beat`` if that is higher.
+    """
+    best, bar = np.full((len(tastes), k), -np.inf), np.nan_to_num(to_beat)
+    found = [(np.empty(0, np.intp), np.empty(0, np.intp), np.empty(0))]
+    for start in range(0, len(vectors), _STRIP_SIZE):
+        is_open = bar <= promises[start]
+        if not len(users := np.flatnonzero(is_open)):
+            break
+        scores = tastes[users] @ vectors[start : start + _STRIP_SIZE].T
+        here = (rated[1] >= start) & (rated[1] < start + _STRIP_SIZE) & is_open[rated[0]]
+        scores[np.searchsorted(users, rated[0][here]), rated[1][here] - start] = -np.inf
+        gains = scores.max(axis=1) >= bar[users]
+        users, scores = users[gains], scores[gains]
+        best[users] = np.partition(np.hstack([best[users], scores]), -k, axis=1)[:, -k:]
+        bar[users] = np.maximum(bar[users], best[users, 0])
+        row, column = np.nonzero(scores >= bar[users, None])
+        found.append((users[row], start + column, scores[row, column]))
+    user, slot, score = map(np.concatenate, zip(*found))
+    kept = score >= bar[user]
+    return user[kept], slot[kept], score[kept], bar
 
 
 def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:

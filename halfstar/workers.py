@@ -11,7 +11,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from halfstar.session import shuffle_partitions
+from halfstar.session import tasks_for
 
 _BATCH_BYTES = 8 << 20
 
@@ -25,9 +25,12 @@ def portable(function: Callable) -> Callable:
     return function
 
 
-def deal_groups(rows: DataFrame, group_no: Column, n_groups: int) -> GroupedData:
-    """Group by a number, dealing the groups out to tasks in turn, as hashing a few clumps them."""
-    n_tasks = min(n_groups, shuffle_partitions(rows.sparkSession))
+def deal_groups(rows: DataFrame, group_no: Column, n_groups: int, n_rows: int = 0) -> GroupedData:
+    """Group by a number, dealing the groups out to tasks in turn, as hashing a few clumps them.
+
+    Given ``n_rows``, there are enough tasks for each to sort about one block of rows.
+    """
+    n_tasks = min(n_groups, tasks_for(rows.sparkSession, n_rows))
     dealt = rows.withColumns({"_task": (group_no % n_tasks).cast("int"), "_group": group_no})
     return dealt.repartitionById(n_tasks, "_task").groupBy("_task", "_group")
 
