@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import number, replace_out_of_range, shrunk_mean, unseen_label
+from halfstar.operators.bipartite import Axis, stage_axes
 from halfstar.operators.joins import fits_broadcast, lookup, rows_for, summarise_by
 from halfstar.session import literal_frame, pin
 from halfstar.sources.outputs import Snapshot
@@ -188,6 +189,11 @@ class EffectModel:
         summary = self.summary._replace(n_movies=n_movies)
         return replace(self, summary=summary, n_users=n_users, movies=movies, users=users)
 
+    def axes(self, train: DataFrame) -> dict[str, Axis]:
+        """The model's users and movies in blocks, for a fit that starts from their effects."""
+        users, movies = (self.users, self.n_users), (self.movies, self.summary.n_movies)
+        return stage_axes(train, self.summary.n_ratings, user_id=users, movie_id=movies)
+
     def effects(self) -> DataFrame:
         """All effects in one table: ``dimension``, ``group_id``, ``n`` and ``effect``."""
         tables = [("movie", "movie_id", self.movies), ("user", "user_id", self.users)]

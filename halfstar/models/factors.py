@@ -4,8 +4,8 @@ It is fitted by variational alternating least squares (Lim and Teh, 2007). Every
 keeps the variance of its factors beside their mean, and the other side discounts it accordingly.
 That matters where most users have a handful of ratings, and it lets unneeded factors fade out.
 
-Each side's normal equations are ordinary Spark sums, which combine map-side, so even a movie with
-a third of all ratings is never gathered in one task. NumPy only solves the small systems.
+Each side's normal equations are sums over `Links`, so the ratings are shuffled once for all
+iterations, and even a movie with a third of all ratings is never gathered in one task.
 
 How far to trust the factors is learned too. A trial fit leaves out a tenth of the pairs, and its
 success on those gives a weight between 0 and 1. The final fit, on all ratings, departs from the
@@ -14,9 +14,9 @@ additive effects by that weight, so the factors fade smoothly as the data gets t
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -25,10 +25,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import clamp_to_scale, number
-from halfstar.models.effects import EffectModel, fit_effects
-from halfstar.operators.joins import RepeatedLookup, cluster_by, fits_broadcast, lookup
-from halfstar.sources.scratch import release, restage, stage, temporary_tables
-from halfstar.workers import map_batches
+from halfstar.models.effects import EffectModel
+from halfstar.operators.bipartite import Axis, Links, Sums, stage_blocks
+from halfstar.operators.joins import lookup
+from halfstar.sources.scratch import release, temporary_tables
 
 # One pair in this many is left out of the trial fit.
 _ONE_HELD_OUT_IN = 10
@@ -36,6 +36,9 @@ _ONE_HELD_OUT_IN = 10
 _PRIOR_WEIGHT = 0.1
 # Rounding to half stars alone adds about this much variance.
 _LEAST_NOISE = 0.02
+# Every iteration writes both sides. One with more keys than this is stored in single precision,
+# which halves what a fit writes. Sums and solutions are always formed in double precision.
+_MOST_KEYS_IN_DOUBLES = 500_000
 
 
 class FactorSettings(NamedTuple):
@@ -50,7 +53,7 @@ class FactorSettings(NamedTuple):
 
 
 class Side(NamedTuple):
-    """The ``n`` users or movies: ``key``, ``bias``, means ``f1..`` and variances ``v1..``."""
+    """The ``n`` users or movies: ``key``, ``bias`` and the factors ``f1..``."""
 
     key: str
     n: int
@@ -95,52 +98,59 @@ def fit_factors(
     sizes = (settings.rank, settings.trial_iterations, settings.iterations)
     if min(*sizes, settings.factor_variance, effects.penalty) <= 0:
         raise ValueError("The rank, the iterations, the variance and the penalty must be positive.")
-    mu, n_movies, n_users = effects.summary.mu, effects.summary.n_movies, effects.n_users
-
-    def model_of(users: DataFrame, movies: DataFrame, weight: float = 1.0) -> FactorModel:
-        sides = Side("user_id", n_users, users), Side("movie_id", n_movies, movies)
-        return FactorModel(mu, settings.rank, *sides, weight)
-
-    is_held_out = F.pmod(F.xxhash64("user_id", "movie_id"), F.lit(_ONE_HELD_OUT_IN)) == 0
-    with _alternation(ratings, effects, _prior(ratings, effects, settings)) as alternate:
-        start = _starting_point(effects.movies, settings)
-        users, movies = alternate(start, ~is_held_out, settings.trial_iterations)
-        with temporary_tables():
-            rival = fit_effects(ratings.where(~is_held_out), penalty=effects.penalty, mu=mu)
-            weight = _learn_weight(model_of(users, movies), rival, ratings.where(is_held_out))
+    mu, n_ratings, rank = effects.summary.mu, effects.summary.n_ratings, settings.rank
+    is_kept = F.pmod(F.xxhash64("user_id", "movie_id"), F.lit(_ONE_HELD_OUT_IN)) != 0
+    centred = F.col("rating") - number(mu)
+    rows = ratings.select("user_id", "movie_id", centred.alias("centred"), is_kept.alias("is_kept"))
+    pairs = rows.where("NOT is_kept").groupBy("user_id", "movie_id")
+    pairs = pairs.agg(F.avg("centred").alias("centred"))
+
+    axes = effects.axes(ratings)
+    with Links(rows, axes, n_ratings) as links:
+        alternate = partial(_alternate, links, axes, _prior(links, axes, effects.penalty, settings))
+        start = stage_blocks(_starting_point(axes["movie_id"].table, settings))
+        users, movies = alternate(start, settings.trial_iterations, only="is_kept")
+        with temporary_tables(), Links(pairs, axes, n_ratings) as held_out:
+            rival = _fit_rival(links, effects.penalty)
+            weight = _learn_weight(held_out, (users, movies), rival, rank)
         release(users)
-        users, movies = alternate(movies, F.lit(True), settings.iterations)
-    users = _fade(users, effects.users, "user_id", weight, settings.rank)
-    return model_of(users, _fade(movies, effects.movies, "movie_id", weight, settings.rank), weight)
-
-
-@contextmanager
-def _alternation(ratings: DataFrame, effects: EffectModel, prior: _Prior) -> Iterator[Callable]:
-    """Gives a function that refits the users to the movies and the movies to them, in turn."""
-    centred = F.col("rating") - number(effects.summary.mu)
-    rows = ratings.select("user_id", "movie_id", centred.alias("centred"))
-    n_movies, n_users = effects.summary.n_movies, effects.n_users
-    by_movie = RepeatedLookup(rows, "movie_id", n_movies)
-    by_user = RepeatedLookup(rows, "user_id", n_users)
-
-    def alternate(movies: DataFrame, is_used: Column, times: int) -> tuple[DataFrame, DataFrame]:
-        # With very many keys on both sides a task hardly sees one twice. Shuffling the joined
-        # rows is then cheaper than shuffling a partial set of equations for each of them.
-        is_sparse = not fits_broadcast(movies, min(n_movies, n_users))
-
-        def refit(rated: DataFrame, key: str) -> DataFrame:
-            return _refit(cluster_by(rated, key, rows) if is_sparse else rated, key, is_used, prior)
+        users, movies = alternate(movies, settings.iterations, carried=("effect",))
+    release(*(axis.table for axis in axes.values()))
+    users = Side("user_id", effects.n_users, _fade(users, "user_id", weight, rank))
+    movies = Side("movie_id", effects.summary.n_movies, _fade(movies, "movie_id", weight, rank))
+    return FactorModel(mu, rank, users, movies, weight)
+
+
+def _alternate(
+    links: Links,
+    axes: Mapping[str, Axis],
+    prior: _Prior,
+    movies: DataFrame,
+    times: int,
+    only: str = "",
+    carried: tuple[str, ...] = (),
+) -> tuple[DataFrame, DataFrame]:
+    """Refit the users to the movies and the movies to them, in turn.
+
+    A refit solves one ridge regression per key on a constant and the other side's factors. The
+    last tables also get the columns ``carried`` of their axis.
+    """
+    rank = len(prior.penalties) - 1
+    names = ["bias", *_numbered("f", rank), *_numbered("v", rank)]
+    ridge = Sums(partial(_equations, rank=rank), names, partial(_solve, **prior._asdict()))
 
-        for remaining in reversed(range(times)):
-            users = refit(by_movie(movies), "user_id")
-            release(movies)
-            movies = refit(by_user(users), "movie_id")
-            if remaining:
-                release(users)
-        return users, movies
+    def refit(key: str, others: DataFrame, is_last: bool) -> DataFrame:
+        kind = pa.float64() if axes[key].n_keys <= _MOST_KEYS_IN_DOUBLES else pa.float32()
+        sums, own = ridge._replace(kind=kind), {axes[key].table: carried if is_last else ()}
+        return stage_blocks(links.add_up(key, sums, {others: names}, own, only))
 
-    with by_movie, by_user:
-        yield alternate
+    for remaining in reversed(range(times)):
+        users = refit("user_id", movies, not remaining)
+        release(movies)
+        movies = refit("movie_id", users, not remaining)
+        if remaining:
+            release(users)
+    return users, movies
 
 
 class _Prior(NamedTuple):
@@ -150,10 +160,17 @@ class _Prior(NamedTuple):
     penalties: list[float]
 
 
-def _prior(ratings: DataFrame, effects: EffectModel, settings: FactorSettings) -> _Prior:
-    left_over = effects.residuals(ratings).selectExpr("avg(residual * residual)").first()[0]
+def _prior(
+    links: Links, axes: Mapping[str, Axis], penalty: float, settings: FactorSettings
+) -> _Prior:
+    def terms(rated: Callable, own: Callable) -> tuple:
+        return None, (rated("centred") - rated("effect") - own("effect")) ** 2
+
+    movies, users = ({axes[key].table: ["effect"]} for key in ("movie_id", "user_id"))
+    errors = links.add_up("user_id", Sums(terms, ["n", "squares"]), movies, users)
+    left_over = errors.selectExpr("sum(squares) / sum(n)").first()[0]
     noise = max(settings.noise_share * (left_over or 0.0), _LEAST_NOISE)
-    return _Prior(noise, [effects.penalty] + [noise / settings.factor_variance] * settings.rank)
+    return _Prior(noise, [penalty] + [noise / settings.factor_variance] * settings.rank)
 
 
 def _starting_point(movies: DataFrame, settings: FactorSettings) -> DataFrame:
@@ -163,15 +180,40 @@ def _starting_point(movies: DataFrame, settings: FactorSettings) -> DataFrame:
         for i, name in enumerate(_numbered("f", settings.rank))
     ]
     variances = [f"0D AS {name}" for name in _numbered("v", settings.rank)]
-    return movies.selectExpr("movie_id", "effect AS bias", *means, *variances)
+    return movies.selectExpr("movie_id", "effect AS bias", *means, *variances, "block")
+
 
+def _fit_rival(links: Links, penalty: float) -> tuple[DataFrame, DataFrame]:
+    """The users' and movies' additive effects on the trial's rows; null for a key without any."""
+    effect = F.when(F.col("n") > 0, F.col("total") / (F.col("n") + penalty)).alias("rival")
 
-def _learn_weight(trial: FactorModel, rival: EffectModel, held_out: DataFrame) -> float:
+    def fit(key: str, left_over: Callable, others: Mapping) -> DataFrame:
+        sums = Sums(lambda rated, _: (None, left_over(rated)), ["n", "total"])
+        totals = links.add_up(key, sums, others, only="is_kept")
+        return stage_blocks(totals.select(key, effect, "block"))
+
+    movies = fit("movie_id", lambda rated: rated("centred"), {})
+    users = fit("user_id", lambda rated: rated("centred") - rated("rival"), {movies: ["rival"]})
+    return users, movies
+
+
+def _learn_weight(
+    held_out: Links, trial: tuple[DataFrame, ...], rival: tuple[DataFrame, ...], rank: int
+) -> float:
     """The posterior mean of how much of the trial's departure from its rival comes true."""
-    pairs = held_out.groupBy("user_id", "movie_id").agg(F.avg("rating").alias("rating"))
-    scored = trial.explain(rival.predict_seen(pairs).select(*pairs.columns, "raw_prediction"))
-    miss, gap = F.expr("rating - raw_prediction"), F.expr("by_biases + by_taste - raw_prediction")
-    moments = (F.sum(gap * miss), F.sum(gap * gap), F.avg(miss * miss))
+    factors = _numbered("f", rank)
+
+    def terms(rated: Callable, own: Callable) -> Iterator[np.ndarray]:
+        by_rival = rated("rival") + own("rival")
+        by_trial = rated("bias") + own("bias") + sum(rated(name) * own(name) for name in factors)
+        miss, gap = rated("centred") - by_rival, by_trial - by_rival
+        # Pairs that the rival cannot score are NaN, and count for nothing.
+        return map(np.nan_to_num, (gap * miss, gap * gap, miss * miss, 1.0 * np.isfinite(miss)))
+
+    users, movies = ({a: ["bias", *factors], b: ["rival"]} for a, b in zip(trial, rival))
+    sums = Sums(terms, ["agreement", "spread", "squares", "n"])
+    scored = held_out.add_up("user_id", sums, movies, users)
+    moments = (F.sum("agreement"), F.sum("spread"), F.try_divide(F.sum("squares"), F.sum("n")))
     agreement, spread, noise = scored.agg(*map(F.zeroifnull, moments)).first()
 
     weights = np.linspace(0, 1, 1001)[1:]
@@ -180,51 +222,40 @@ def _learn_weight(trial: FactorModel, rival: EffectModel, held_out: DataFrame) -
     return float(np.average(weights, weights=np.exp(log_posterior - log_posterior.max())))
 
 
-def _fade(side: DataFrame, effects: DataFrame, key: str, weight: float, rank: int) -> DataFrame:
+def _fade(side: DataFrame, key: str, weight: float, rank: int) -> DataFrame:
     """Move the biases towards the additive effects, and the factors' products towards zero."""
     bias = weight * F.col("bias") + (1 - weight) * F.col("effect")
     factors = ((weight**0.5 * F.col(name)).alias(name) for name in _numbered("f", rank))
-    return restage(side.join(effects, key).select(key, bias.alias("bias"), *factors), side)
-
+    return side.select(key, bias.alias("bias"), *factors)
 
-def _refit(rated: DataFrame, key: str, is_used: Column, prior: _Prior) -> DataFrame:
-    """Solve one ridge regression per ``key`` on a constant and the other side's factors.
-
-    Unused rows are zeroed and not dropped, so that a key with no others still gets a solution.
-    """
-    rank = len(prior.penalties) - 1
-    means, variances = _numbered("f", rank), _numbered("v", rank)
-    rated = rated.withColumn("used", is_used.cast("double"))
-    rated = rated.withColumns({name: F.expr(f"used * {name}") for name in means + variances})
-
-    inputs = ["used", *means]
-    gram = [
-        f"sum(f{i} * f{i} + v{i})" if i == j > 0 else f"sum({inputs[i]} * {inputs[j]})"
-        for i, j in zip(*np.triu_indices(rank + 1))
-    ]
-    targets = [f"sum({name} * (centred - bias))" for name in inputs]
-    totals = (F.expr(f"{total} AS sum_{i}") for i, total in enumerate(gram + targets))
-    equations = rated.groupBy(key).agg(*totals)
 
-    solution = dict.fromkeys(["bias", *means, *variances], pa.float64())
-    schema = pa.schema({key: pa.int64(), **solution})
-    return stage(map_batches(equations, _solve, schema, names=schema.names, **prior._asdict()))
+def _equations(rated: Callable, _: Callable, rank: int) -> Iterator[np.ndarray | None]:
+    """A rating's part in the upper triangle of the normal equations, then in their targets."""
+    means, target = [rated(name) for name in _numbered("f", rank)], rated("centred") - rated("bias")
+    yield from (None, *means)
+    for i, mean in enumerate(means, start=1):
+        yield mean * mean + rated(f"v{i}")
+        yield from (mean * later for later in means[i:])
+    yield target
+    yield from (mean * target for mean in means)
 
 
-def _solve(
-    batches: Iterable[pa.RecordBatch], names: list[str], penalties: list[float], noise: float
-) -> Iterator[pa.RecordBatch]:
+def _solve(sums: np.ndarray, penalties: list[float], noise: float) -> np.ndarray:
+    """The bias, means and variances for each column of `_equations` that have been added up."""
     size = len(penalties)
     upper = np.triu_indices(size)
-    for batch in batches:
-        keys, *columns = batch.columns
-        sums = np.column_stack([column.to_numpy() for column in columns])
-        gram = np.empty((len(keys), size, size))
-        gram[:, upper[0], upper[1]] = gram[:, upper[1], upper[0]] = sums[:, :-size]
-        inverse = np.linalg.inv(gram + np.diag(penalties))
-        means = np.einsum("nij,nj->in", inverse, sums[:, -size:])
-        variances = noise * np.einsum("nii->in", inverse)
-        yield pa.record_batch([keys, *means, *variances[1:]], names=names)
+    matrix = np.empty((size, size, sums.shape[1]))
+    matrix[upper] = matrix[upper[::-1]] = sums[:-size]
+    matrix += np.diag(penalties)[:, :, None]
+    # Gauss-Jordan inverts all the matrices at once. Being positive definite, they need no pivoting.
+    for i in range(size):
+        column = matrix[:, i].copy()
+        matrix[:, i], matrix[i, i] = 0, 1
+        matrix[i] /= column[i]
+        for j in (*range(i), *range(i + 1, size)):
+            matrix[j] -= column[j] * matrix[i]
+    means = np.einsum("ijn,jn->in", matrix, sums[-size:])
+    return np.vstack([means, noise * np.einsum("iin->in", matrix)[1:]])
 
 
 def _numbered(prefix: str, rank: int) -> list[str]:

@@ -95,6 +95,11 @@ def stage_observed(
     return table, list(values or (rows if without else table).agg(*named).first())
 
 
+def staged_path(table: DataFrame) -> str:
+    """Where tasks find the files of a table that `stage` returned."""
+    return files.qualified(table.sparkSession, _staged[table])
+
+
 def release(*tables: DataFrame) -> None:
     """Free the space of tables that `stage` returned. Any other frame is left alone."""
     for table in tables:
