@@ -3,6 +3,7 @@
 For given movie effects the best user effects are plain shrunk means. What is left is a linear
 system in the movie effects alone, which is solved by preconditioned conjugate gradients. A step
 reads the ratings twice, like one step of refitting each side in turn, but far fewer are needed.
+The ratings are shuffled once for all steps.
 """
 
 from __future__ import annotations
@@ -13,10 +14,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.ratings import shrunk_mean
 from halfstar.models.effects import DEFAULT_PENALTY, EffectModel, fit_effects, fit_users
-from halfstar.operators.joins import RepeatedLookup
-from halfstar.sources.scratch import restage
+from halfstar.operators.bipartite import Links, Sums, stage_blocks
+from halfstar.sources.scratch import release, stage_result
 
 # The effects are settled once refitting any one of them would move it by less than this.
 TOLERANCE = 0.0009
@@ -31,31 +31,39 @@ def fit_jointly(
     if penalty <= 0:
         raise ValueError("The joint fit has a unique answer only with a positive penalty.")
     start = fit_effects(ratings, penalty=penalty)
-    links, latest = ratings.select("user_id", "movie_id"), start.movies
-    with (
-        RepeatedLookup(links, "movie_id", start.summary.n_movies) as by_movie,
-        RepeatedLookup(links, "user_id", start.n_users) as by_user,
-    ):
+    movies = stage_result(lambda: _settled_movies(ratings, start, tolerance))
+    return fit_users(ratings, start.summary, movies, penalty)
+
+
+def _settled_movies(ratings: DataFrame, start: EffectModel, tolerance: float) -> DataFrame:
+    axes, penalty = start.axes(ratings), start.penalty
+    raters = Sums(lambda rated, _: [rated("effect")], ["raters"])
+    shifts = Sums(lambda rated, _: [None, rated("direction")], ["n", "shift"])
+    follow = (F.col("shift") / (F.col("n") + penalty)).alias("effect")
+    with Links(ratings.select("user_id", "movie_id"), axes, start.summary.n_ratings) as links:
 
         def with_raters(movies: DataFrame, users: DataFrame) -> DataFrame:
             """Add ``raters``: the sum of the users' ``effect`` over each movie's ratings."""
-            nonlocal latest
-            totals = by_user(users).groupBy("movie_id").agg(F.sum("effect").alias("raters"))
-            latest = restage(movies.join(totals, "movie_id"), latest)
-            return latest
+            own = {movies: movies.drop("movie_id", "block").columns}
+            return stage_blocks(links.add_up("movie_id", raters, {users: ["effect"]}, own))
 
         def with_response(movies: DataFrame) -> DataFrame:
             """Add how far each pull falls if movies move by ``direction`` and users follow."""
-            shifted = by_movie(movies.select("movie_id", "direction")).groupBy("user_id")
-            users = shifted.agg(shrunk_mean("direction", penalty).alias("effect"))
+            nonlocal latest
+            movies = stage_blocks(movies)
+            release(latest)
+            shifted = links.add_up("user_id", shifts, {movies: ["direction"]})
+            users = stage_blocks(shifted.select("user_id", follow, "block"))
+            latest = with_raters(movies, users)
+            release(movies, users)
             response = (F.col("n") + penalty) * F.col("direction") - F.col("raters")
-            return with_raters(movies, users).withColumn("response", response).drop("raters")
+            return latest.withColumn("response", response).drop("raters")
 
         # The movies were at rest before the users were fitted, so only the users pull on them.
-        movies = with_raters(start.movies, start.users)
-        movies = movies.withColumn("pull", -F.col("raters")).drop("raters")
+        latest = with_raters(axes["movie_id"].table, axes["user_id"].table)
+        movies = latest.withColumn("pull", -F.col("raters")).drop("raters")
         movies = _conjugate_gradients(movies, with_response, penalty, tolerance)
-    return fit_users(ratings, start.summary, movies.select(start.movies.columns), penalty)
+    return movies.select(start.movies.columns)
 
 
 def _conjugate_gradients(

@@ -5,8 +5,9 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from halfstar.models import factors
+from halfstar.models.converged import fit_jointly
 from halfstar.models.effects import fit_effects
-from halfstar.session import literal_frame, settings
+from halfstar.session import BLOCK_ROWS, literal_frame, settings
 from tests.support import AS_IF_HUGE, final_plan, tuples
 
 N_USERS, N_MOVIES = 120, 60
@@ -79,3 +80,15 @@ def test_factors_equal_one_regression_per_key(spark, rows, ratings, plans, monke
         expected = np.column_stack([range(side.n), bias, model.weight**0.5 * exact[:, 1:3]])
         tolerance = 1e-6 if layout == "single_precision" else 1e-11
         np.testing.assert_allclose(tuples(side.table), expected, 0, tolerance)
+
+
+def test_the_steps_of_a_joint_fit_move_no_ratings(spark, rows, ratings, plans):
+    user, movie, stars = rows
+    with settings(spark, {**AS_IF_HUGE, BLOCK_ROWS.key: 400, "spark.sql.shuffle.partitions": 2}):
+        model = fit_jointly(ratings)
+    # Only the first and the last fit of the users join them.
+    assert len([plan for plan in plans if "Join" in plan]) == 2
+    by_user, by_movie = (np.array(tuples(side))[:, -1] for side in (model.users, model.movies))
+    for keys, own, held in ((user, by_user, by_movie[movie]), (movie, by_movie, by_user[user])):
+        refitted = np.bincount(keys, stars - stars.mean() - held) / (np.bincount(keys) + 3)
+        np.testing.assert_allclose(own, refitted, 0, 0.001)
