@@ -17,8 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import number, replace_out_of_range, shrunk_mean, unseen_label
+from halfstar.models.user_blocks import user_effects
 from halfstar.operators.bipartite import Axis, stage_axes
-from halfstar.operators.joins import fits_broadcast, lookup, rows_for, summarise_by
+from halfstar.operators.bundles import narrow_batches
+from halfstar.operators.joins import counted_lookup, fits_broadcast, lookup, rows_for
 from halfstar.session import literal_frame, pin
 from halfstar.sources.outputs import Snapshot
 from halfstar.sources.scratch import stage, stage_observed
@@ -290,17 +292,16 @@ def fit_users(
     train: DataFrame, summary: TrainingSummary, movies: DataFrame, penalty: float
 ) -> EffectModel:
     """Fit user effects on what the given movie effects leave."""
-    effect = shrunk_mean("left_over", penalty).alias("effect")
-
-    def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("user_id").agg(F.count("*").alias("n"), effect)
-
     movies_alone = movies.drop("movie_year")
     rated = _left_by_movies(train, summary, movies_alone)
-    # After a shuffle by movie, a task hardly sees a user twice, so partial sums would only spill.
-    is_shuffled = not fits_broadcast(movies_alone, summary.n_movies)
-    users = summarise_by(rated, "user_id", add_up, like=train) if is_shuffled else add_up(rated)
-    users, (n_users,) = stage_observed(users, [F.count("*")], bulky=True)
+    if fits_broadcast(movies_alone, summary.n_movies):
+        effect = shrunk_mean("left_over", penalty).alias("effect")
+        users = rated.groupBy("user_id").agg(F.count("*").alias("n"), effect)
+    else:
+        rated = rated.withColumn("movie_year", F.lit(0))
+        users = user_effects(rated, summary.n_ratings, penalty).where("n > 0").drop("movie_year")
+    with narrow_batches(train.sparkSession):
+        users, (n_users,) = stage_observed(users, [F.count("*")], bulky=True)
     return EffectModel(summary, float(penalty), n_users, movies, users)
 
 
@@ -312,30 +313,24 @@ def _fit_users_and_years(
     A year's sum is what its movies' effects leave, less the effect of the user of each rating. For
     that, a user need only note how many of their ratings fall into each of the few years.
     """
-    movies, n = residuals.shrunk(penalty), F.sum("n")
-    effect = (F.sum("left_over") / (n + float(penalty))).alias("effect")
-    counts = F.collect_list(F.struct("movie_year", "n")).alias("years")
-
-    def add_up(rows: DataFrame) -> DataFrame:
-        by_year = rows.groupBy("user_id", "movie_year")
-        totals = by_year.agg(F.count("*").alias("n"), F.sum("left_over").alias("left_over"))
-        return totals.groupBy("user_id").agg(n.alias("n"), effect, counts)
-
-    rated = _left_by_movies(train, residuals.summary, movies, "movie_year")
-    users = summarise_by(rated, "user_id", add_up, like=train)
-    users, (n_users,) = stage_observed(users, [F.count("*")], bulky=True)
-    of_users = users.select("effect", F.inline("years"))
+    summary, movies, n = residuals.summary, residuals.shrunk(penalty), F.sum("n")
+    rated = _left_by_movies(train, summary, movies.drop("residual_sum"), "movie_year")
+    fitted = user_effects(rated, summary.n_ratings, penalty)
+    with narrow_batches(train.sparkSession):
+        fitted, (n_users,) = stage_observed(fitted, [F.count("n")], bulky=True)
     parts = movies.selectExpr("movie_year", "n", "residual_sum - n * effect AS left_over")
-    parts = parts.union(of_users.selectExpr("movie_year", "0L", "-n * effect"))
+    parts = parts.union(fitted.where("n IS NULL").selectExpr("movie_year", "0L", "-effect"))
+    effect = (F.sum("left_over") / (n + float(penalty))).alias("effect")
     years = pin(parts.groupBy("movie_year").agg(n.alias("n"), effect))
-    tables = movies.drop("residual_sum"), users.drop("years"), years
-    return EffectModel(residuals.summary, float(penalty), n_users, *tables)
+    tables = movies.drop("residual_sum"), fitted.where("n > 0").drop("movie_year"), years
+    return EffectModel(summary, float(penalty), n_users, *tables)
 
 
 def _left_by_movies(
     train: DataFrame, summary: TrainingSummary, movies: DataFrame, *also: str
 ) -> DataFrame:
     """What is ``left_over`` of each rating after its movie's effect."""
-    rated = lookup(train.drop(*also), movies, "movie_id", max_rows=summary.n_movies, like=train)
+    rows = train.drop(*also) if also else train
+    rated = counted_lookup(rows, movies, "movie_id", count="n", max_rows=summary.n_movies)
     left_over = F.col("rating") - number(summary.mu) - F.col("effect")
     return rated.select("user_id", *also, left_over.alias("left_over"))

@@ -14,6 +14,41 @@ from halfstar.operators.bundles import Batches, bundle_by, in_chunks, unpack
 from halfstar.workers import map_batches
 
 
+def user_effects(rated: DataFrame, n_ratings: int, penalty: float) -> DataFrame:
+    """Shrunk means of ``left_over`` by ``user_id``, and what they add up to by ``movie_year``.
+
+    A user's row has ``n`` and ``effect``. A row without ``n`` is a block's sum of user effects
+    over the ratings of a year. Rows are added up before they are sent, so no user can be hot.
+    """
+    fields = {**_kinds(rated, "user_id", "movie_year"), "n": pa.int64(), "effect": pa.float64()}
+    blocks, schema = bundle_by(rated, "user_id", n_ratings, _add_up_cells), pa.schema(fields)
+    return map_batches(blocks, _fit_block, schema, penalty=float(penalty), fields=schema)
+
+
+def _add_up_cells(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """Count each user's rows by year. The first of a user's cells takes all their ``left_over``."""
+    (users, user_ids), (years, year_values) = map(_numbered, (rows["user_id"], rows["movie_year"]))
+    cells, n = np.unique(users * len(year_values) + years, return_counts=True)
+    user, year = np.divmod(cells, len(year_values))
+    routes, left_over = np.empty(len(user_ids), np.int32), np.zeros(len(cells))
+    routes[users] = rows["route"].to_numpy()
+    left_over[np.diff(user, prepend=-1) > 0] = np.bincount(users, rows["left_over"].fill_null(0.0))
+    keys = {"user_id": user_ids.take(user), "movie_year": year_values.take(year)}
+    totals = {"n": n.astype(np.int32), "left_over": left_over}
+    return pa.record_batch({"route": routes[user], **keys, **totals})
+
+
+def _fit_block(batches: Batches, penalty: float, fields: pa.Schema) -> Batches:
+    for cells in in_chunks(unpack(batches)):
+        users, user_ids = _numbered(cells["user_id"])
+        years, year_values = _numbered(cells["movie_year"])
+        n = np.bincount(users, counts := cells["n"].to_numpy()).astype(np.int64)
+        effects = np.bincount(users, cells["left_over"]) / (n + penalty)
+        yield pa.record_batch([user_ids, pa.nulls(len(n)), n, effects], schema=fields)
+        blank, by_year = pa.nulls(len(year_values)), np.bincount(years, counts * effects[users])
+        yield pa.record_batch([blank, year_values, blank, by_year], schema=fields)
+
+
 def _kinds(rows: DataFrame, *names: str) -> dict[str, pa.DataType]:
     return {name: to_arrow_type(rows.schema[name].dataType) for name in names}
 

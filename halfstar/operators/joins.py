@@ -58,6 +58,31 @@ def lookup(
     return salted_join(rows, table, keys, how, like=like)
 
 
+def counted_lookup(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "left", *, count: str, max_rows: int
+) -> DataFrame:
+    """A 'left' or 'inner' `lookup` in a table whose ``count`` tells how many rows have each key.
+
+    Of a table that is too large to broadcast, the most frequent keys still are. Only the rows of
+    the other keys are shuffled, and the counts show that none of those is hot.
+    """
+    if fits_broadcast(table, max_rows):
+        return rows.join(F.broadcast(table), key, how)
+    bands = table.groupBy(F.length(F.bin(count))).agg(F.min(count), F.count("*"), F.sum(count))
+    bands, spark = sorted(bands.collect(), reverse=True), rows.sparkSession
+    least, n_keys, n_others = None, 0, sum(n_rows for *_, n_rows in bands)
+    for _, lowest, more_keys, n_rows in bands:
+        if not fits_broadcast(table.where(F.col(count) >= lowest), n_keys := n_keys + more_keys):
+            break
+        least, n_others = lowest, n_others - n_rows
+    if least is None or least > HOT_KEY_ROWS.get(spark):
+        return salted_join(rows, table, [key], how)
+    frequent, n_tasks = table.where(F.col(count) >= least), tasks_for(spark, n_others)
+    others = rows.join(F.broadcast(frequent[[key]]), key, "left_anti").repartition(n_tasks, key)
+    rare = table.where(F.col(count) < least).repartition(n_tasks, key).hint("shuffle_hash")
+    return rows.join(F.broadcast(frequent), key).unionByName(others.join(rare, key, how))
+
+
 def salted_join(
     rows: DataFrame,
     table: DataFrame,

@@ -4,11 +4,16 @@ import re
 
 import pytest
 
+from halfstar.models.effects import fit_effects
 from halfstar.models.sweep import penalty_grid, sweep_effects
-from halfstar.session import BLOCK_ROWS, HOT_KEY_ROWS, settings
+from halfstar.operators import joins
+from halfstar.session import BLOCK_ROWS, BROADCAST_BYTES, HOT_KEY_ROWS, settings
 from halfstar.sources.tables import read_catalogue, read_probe, read_ratings
 from tests.support import add_rows, assert_same_table, final_plan
 
+# Of the 300 movies, only the few that are rated most fit a broadcast.
+SOME_BROADCASTS = {BROADCAST_BYTES.key: 2000, "spark.sql.autoBroadcastJoinThreshold": -1}
+
 
 @pytest.fixture(scope="module")
 def tables(spark, tmp_path_factory):
@@ -24,6 +29,23 @@ def tables(spark, tmp_path_factory):
     return [read(spark, folder) for read in (read_ratings, read_probe, read_catalogue)]
 
 
+@pytest.mark.parametrize("has_years", [True, False])
+def test_a_fit_shuffles_sums_by_user_and_not_ratings(spark, tables, monkeypatch, has_years):
+    ratings, _, catalogue = tables
+    given = (ratings, catalogue if has_years else None)
+    expected, plans = fit_effects(*given).effects().toArrow(), []
+    writer, write = type(ratings.write), type(ratings.write).parquet
+
+    def recording(own, *arguments, **options):
+        plans.append(final_plan(own._df))
+        write(own, *arguments, **options)
+
+    monkeypatch.setattr(writer, "parquet", recording)
+    with settings(spark, {**SOME_BROADCASTS, BLOCK_ROWS.key: 500}):
+        assert_same_table(fit_effects(*given).effects().toArrow(), expected)
+    assert not re.search(r"Exchange .*user_id#", "\n".join(plans))
+
+
 @pytest.mark.parametrize(
     ("last", "keep_unseen", "hot_key_rows"),
     [("4", False, 100_000), ("20", True, 500), ("20", False, 100_000)],
@@ -37,3 +59,11 @@ def test_a_sweep_shuffles_by_user_once(spark, tables, last, keep_unseen, hot_key
     with settings(spark, {BLOCK_ROWS.key: 500, HOT_KEY_ROWS.key: hot_key_rows}):
         assert_same_table((found := curve()).toArrow(), expected)
     assert len(re.findall(r"- Exchange .*REPARTITION", final_plan(found))) == 1
+
+
+def test_a_fit_does_not_shuffle_the_ratings_of_popular_movies(spark, tables, monkeypatch):
+    ratings, _, catalogue = tables
+    expected = fit_effects(ratings, catalogue).effects().toArrow()
+    monkeypatch.delattr(joins, "salted_join")
+    with settings(spark, SOME_BROADCASTS):
+        assert_same_table(fit_effects(ratings, catalogue).effects().toArrow(), expected)
