@@ -4,12 +4,14 @@ import re
 
 import pytest
 
+from halfstar.models import selection
 from halfstar.models.effects import fit_effects
 from halfstar.models.sweep import penalty_grid, sweep_effects
 from halfstar.operators import joins
+from halfstar.plans import training, training_sql
 from halfstar.session import BLOCK_ROWS, BROADCAST_BYTES, HOT_KEY_ROWS, settings
 from halfstar.sources.tables import read_catalogue, read_probe, read_ratings
-from tests.support import add_rows, assert_same_table, final_plan
+from tests.support import add_rows, assert_matches_sql, assert_same_table, final_plan
 
 # Of the 300 movies, only the few that are rated most fit a broadcast.
 SOME_BROADCASTS = {BROADCAST_BYTES.key: 2000, "spark.sql.autoBroadcastJoinThreshold": -1}
@@ -67,3 +69,17 @@ def test_a_fit_does_not_shuffle_the_ratings_of_popular_movies(spark, tables, mon
     monkeypatch.delattr(joins, "salted_join")
     with settings(spark, SOME_BROADCASTS):
         assert_same_table(fit_effects(ratings, catalogue).effects().toArrow(), expected)
+
+
+def test_tuning_hands_rows_to_numpy_without_weighing_each(spark, awkward_dir, monkeypatch):
+    key, pin, limits = "spark.sql.execution.arrow.maxBytesPerBatch", selection.pin, []
+
+    def recording(rows):
+        limits.append(spark.conf.get(key))
+        return pin(rows)
+
+    monkeypatch.setattr(selection, "pin", recording)
+    with settings(spark, {BLOCK_ROWS.key: 200, key: 1 << 20}):
+        found = training.final_validation(spark, awkward_dir)
+        assert limits == [str(2**31 - 1)] and spark.conf.get(key) == str(1 << 20)
+    assert_matches_sql(found, training_sql.FINAL_VALIDATION_SQL, awkward_dir)
