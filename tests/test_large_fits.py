@@ -83,3 +83,20 @@ def test_tuning_hands_rows_to_numpy_without_weighing_each(spark, awkward_dir, mo
         found = training.final_validation(spark, awkward_dir)
         assert limits == [str(2**31 - 1)] and spark.conf.get(key) == str(1 << 20)
     assert_matches_sql(found, training_sql.FINAL_VALIDATION_SQL, awkward_dir)
+
+
+def test_a_sweep_does_not_shuffle_the_ratings_of_popular_movies(spark, tables, monkeypatch):
+    def curve():
+        sweep = sweep_effects(*tables, [0.0, 3.0], keep_unseen=True)
+        return sweep.curve({"rmse": sweep.prediction("year")}).toArrow()
+
+    expected, join, n_joined = curve(), joins.salted_join, []
+
+    def counting(rows, *arguments, **options):
+        n_joined.append(rows.count())
+        return join(rows, *arguments, **options)
+
+    monkeypatch.setattr(joins, "salted_join", counting)
+    with settings(spark, {**SOME_BROADCASTS, BLOCK_ROWS.key: 500}):
+        assert_same_table(curve(), expected)
+    assert set(n_joined) == {tables[1].count()}
